@@ -37,6 +37,13 @@ def lookup(expression: str, mapping: Mapping[Value, Value], result_type: str) ->
     return f"CASE {expression} {arms} END" if arms else f"CAST(NULL AS {result_type})"
 
 
+def number_of_rows(count: str | None = None, where: str | None = None) -> str:
+    """An aggregate that counts respondents; a row stands for as many as its ``count`` column says."""
+    if count is None:
+        return f"count_if({where})" if where else "count(*)"
+    return f"coalesce(sum(IF({where or 'true'}, {quoted(count)}, 0)), 0L)"
+
+
 def finite(name: str) -> str:
     """A numeric column as a double, with NULL for NaN and the infinities."""
     value = f"double({quoted(name)})"

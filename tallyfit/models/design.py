@@ -80,15 +80,16 @@ class Design:
     def width(self) -> int:
         return len(self.columns)
 
-    def names(self, level_sign: str = "=", product_sign: str = ":") -> list[str]:
-        """Column names such as ``urban=2`` or ``treatment=1:child=1``."""
-
-        def name(part: Part) -> str:
-            if part.position is None:
-                return part.name
-            return f"{part.name}{level_sign}{self.variables[part.name].levels[part.position]}"
+    def name(self, part: Part, level_sign: str = "=") -> str:
+        """A part's name, such as ``age`` or ``urban=2``."""
+        if part.position is None:
+            return part.name
+        return f"{part.name}{level_sign}{self.variables[part.name].levels[part.position]}"
 
-        return [product_sign.join(map(name, column)) or INTERCEPT for column in self.columns]
+    def names(self, level_sign: str = "=", product_sign: str = ":") -> list[str]:
+        """Column names, such as ``treatment=1:child=1``."""
+        parts = ([self.name(part, level_sign) for part in column] for column in self.columns)
+        return [product_sign.join(names) or INTERCEPT for names in parts]
 
     def label(self, part: Part) -> str:
         """A part in the words of the variable's and the level's label."""

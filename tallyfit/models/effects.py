@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.inference import CONFIDENCE
@@ -16,26 +15,43 @@ from tallyfit.models.algebra import ordered_inverse
 from tallyfit.models.design import Part
 from tallyfit.models.fit import ESTIMATE_TYPES, INFERENCE_COLUMNS, Fit, with_inference
 from tallyfit.models.logistic import probabilities
-from tallyfit.models.sample import Batch, Sums
+from tallyfit.models.sample import Batch
+from tallyfit.models.summation import Sums
 from tallyfit.session import small_frame
 
 _ESTIMABLE_TOLERANCE = 1e-7
+# A slope is the central difference over this share of the number's spread to either side.
+_NUDGE = 1e-4
 
 
 class _Contrast(NamedTuple):
-    """The move of a factor from the level at position ``base`` to that at ``position``."""
+    """A predictor's move from ``low`` to ``high``: level positions, or offsets for a number."""
 
-    name: str
-    base: int
-    position: int
+    part: Part
+    low: float
+    high: float
 
+    def setting(self, end: float, batch: Batch) -> dict[str, np.ndarray | float]:
+        name, position = self.part
+        return {name: batch.values[name] + end if position is None else end}
 
-def _contrasts(fit: Fit, factors: Sequence[str]) -> list[_Contrast]:
+    @property
+    def length(self) -> float:
+        return self.high - self.low if self.part.position is None else 1.0
+
+
+def _contrasts(fit: Fit, names: Sequence[str]) -> list[_Contrast]:
+    spreads = dict(zip(fit.design.columns, fit.moments.column_sizes(fit.design)))
     contrasts = []
-    for name in factors:
+    for name in names:
         variable = fit.design.variables[name]
-        base = min(fit.moments.seen[name], default=0) if variable.open else 0
-        contrasts += [_Contrast(name, base, i) for i in range(base + 1, len(variable.levels))]
+        if variable.is_factor:
+            base = min(fit.moments.seen[name], default=0) if variable.open else 0
+            others = range(base + 1, len(variable.levels))
+            contrasts += [_Contrast(Part(name, position), base, position) for position in others]
+        else:
+            nudge = _NUDGE * spreads.get((Part(name),), 1.0)
+            contrasts.append(_Contrast(Part(name), -nudge, nudge))
     return contrasts
 
 
@@ -56,19 +72,20 @@ def _estimability(fit: Fit) -> Callable[[np.ndarray], bool]:
 
 
 def effect_records(
-    fit: Fit, factors: Sequence[str] | None = None, by: str | None = None, at: str | None = None
+    fit: Fit, predictors: Sequence[str] | None = None, by: str | None = None, at: str | None = None
 ) -> list[dict[str, Any]]:
     """The results of ``marginal_effects`` as records, from one pass over the fit's sample."""
-    factors = list(fit.moments.seen) if factors is None else factors
+    predictors = list(fit.design.variables) if predictors is None else predictors
     moderator = by or at
     if by and at:
         raise ValueError("average either by observed groups or at fixed levels")
-    for name in [*factors, *filter(None, [moderator])]:
-        if name not in fit.moments.seen:
-            raise ValueError(f"{name} is not a factor of the model")
+    if unknown := set(predictors) - set(fit.design.variables):
+        raise ValueError(f"not in the model: {', '.join(sorted(unknown))}")
+    if moderator and moderator not in fit.moments.seen:
+        raise ValueError(f"{moderator} is not a factor of the model")
     design, beta, logistic = fit.design, fit.beta, fit.logistic
     groups = design.variables[moderator].levels if moderator else [None]
-    contrasts = _contrasts(fit, factors)
+    contrasts = _contrasts(fit, predictors)
 
     def predicted(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The weighted sum of the predictions, followed by its gradient."""
@@ -84,19 +101,22 @@ def effect_records(
             member = batch.values[by] == group if by else 1
             weight, fixed = batch.weight * member, {at: group} if at else {}
             sizes[group] = (batch.count * member).sum(), weight.sum()
-            for change, (name, base, position) in zip(changes[group], contrasts):
-                change += predicted(batch.matrix({**fixed, name: position}), weight)
-                change -= predicted(batch.matrix({**fixed, name: base}), weight)
+            for place, contrast in enumerate(contrasts):
+                low, high = (
+                    predicted(batch.matrix(fixed | contrast.setting(end, batch)), weight)
+                    for end in (contrast.low, contrast.high)
+                )
+                changes[group, place] = (high - low) / contrast.length
         return sizes, changes
 
     sizes, changes = fit.sample.total(design, fit.outcome, summands)
     is_estimable = _estimability(fit)
     records = []
     for group, (n, weight), of_group in zip(groups, sizes, changes):
-        for (name, _, position), change in zip(contrasts, of_group):
+        for contrast, change in zip(contrasts, of_group):
             record = {
-                "term": f"{name}={design.variables[name].levels[position]}",
-                "label": design.label(Part(name, position)),
+                "term": design.name(contrast.part),
+                "label": design.label(contrast.part),
                 "group": group,
                 "n": int(n),
                 "dof": fit.dof,
@@ -111,20 +131,20 @@ def effect_records(
 
 def marginal_effects(
     fit: Fit,
-    factors: Sequence[str] | None = None,
+    predictors: Sequence[str] | None = None,
     by: str | None = None,
     at: str | None = None,
     use_t: bool = False,
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """The mean change in the prediction if a factor moves from its base to each other level.
+    """The mean change in the prediction per unit of a number, or from a factor's base to a level.
 
-    Products with the factor follow suit, and all other predictors stay as observed. ``by`` averages
-    within the observed groups of another factor of the model; ``at`` averages over everybody with
-    that factor set to each of its levels. The two agree for a linear model but not for a logistic
-    one. An effect that the data cannot determine is NULL. Inference is normal unless ``use_t``.
+    Products with the predictor follow suit, and all others stay as observed. ``by`` averages within
+    the observed groups of a factor of the model; ``at`` averages over everybody with that factor
+    set to each of its levels. The two agree for a linear model but not for a logistic one. An
+    effect that the data cannot determine is NULL. Inference is normal unless ``use_t``.
     """
-    records = effect_records(fit, factors, by, at)
+    records = effect_records(fit, predictors, by, at)
     types, keys = dict(ESTIMATE_TYPES), ["term"]
     if moderator := by or at:
         types["group"] = fit.design.variables[moderator].level_type

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import with_interval, with_test
 from tallyfit.functions.inference import CONFIDENCE
-from tallyfit.functions.sql_text import Value, is_in, literal
+from tallyfit.functions.sql_text import Value, finite, literal, lookup, quoted
 from tallyfit.models.algebra import diagonal, ratio
 from tallyfit.models.design import Design
-from tallyfit.models.sample import Batch, Sample, Sums
+from tallyfit.models.sample import Batch, Sample
+from tallyfit.models.summation import Sums
 from tallyfit.session import small_frame
 
 INFERENCE_COLUMNS = ("estimate", "std_error", "statistic", "p_value", "conf_low", "conf_high")
@@ -153,15 +154,23 @@ class Fit:
         ``fixed`` sets predictors to one level or number for everybody. The result is NULL where a
         predictor is missing or has a level that the fit never saw.
         """
-        inputs = self.design.inputs_sql()
-        for name, value in (fixed or {}).items():
-            variable, constant = self.design.variables[name], literal(value)
-            inputs[name] = variable.position_sql(constant) if variable.is_factor else constant
-        known = [
-            is_in(sql, self.moments.seen[name]) if name in self.moments.seen else f"isnotnull({sql})"
-            for name, sql in inputs.items()
-        ]
-        terms = zip(self.beta, self.design.columns_sql(inputs), self.estimated)
-        linear = " + ".join(f"{literal(b)} * {sql}" for b, sql, used in terms if used) or "NULL"
-        mean = f"1 / (1 + exp(-({linear})))" if self.logistic else linear
-        return F.expr(f"IF({' AND '.join(known) or 'true'}, double({mean}), NULL)")
+        variables, seen = self.design.variables, self.moments.seen
+        inputs = {name: quoted(name) if name in seen else finite(name) for name in variables}
+        inputs |= {name: literal(value) for name, value in (fixed or {}).items()}
+        # One lookup per factor covers its main effect and its unseen levels, which keeps the
+        # generated code short enough for the JVM to compile.
+        by_level = {n: {variables[n].levels[place]: 0.0 for place in seen[n]} for n in seen}
+        summands = []
+        for column, b in zip(self.design.columns, np.nan_to_num(self.estimates).tolist()):
+            levels = [None if at is None else variables[name].levels[at] for name, at in column]
+            if len(column) == 1 and levels[0] in by_level.get(column[0].name, ()):
+                by_level[column[0].name][levels[0]] = b
+            else:
+                parts = [
+                    inputs[name] if level is None else f"int({inputs[name]} = {literal(level)})"
+                    for (name, _), level in zip(column, levels)
+                ]
+                summands.append(" * ".join([literal(b), *parts]))
+        summands += [lookup(inputs[name], effects, "DOUBLE") for name, effects in by_level.items()]
+        linear = " + ".join(summands) if self.rank else "double(NULL)"
+        return F.expr(f"1 / (1 + exp(-({linear})))" if self.logistic else linear)

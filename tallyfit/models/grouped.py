@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,9 @@ from tallyfit.functions.sql_text import literal, quoted
 from tallyfit.models.algebra import diagonal, least_squares, ordered_inverse, ratio, total_squares
 from tallyfit.models.design import Design, Term, names_in
 from tallyfit.models.logistic import fit_logistic
-from tallyfit.models.sample import Sample, Sums, count_patterns, sum_batches, typical_values
+from tallyfit.models.sample import COUNT, Sample, count_patterns, typical_values
+from tallyfit.models.summation import Sums, sum_batches
+from tallyfit.operators import complete_cases
 from tallyfit.session import small_frame
 from tallyfit.variables import Variable, with_observed_levels
 
@@ -212,8 +214,10 @@ def logit_by(
 
     results = StructType.fromDDL(f"n long, converged boolean, {_COEFFICIENTS}")
     schema = StructType([*(df.schema[name] for name in by), *results])
-    patterns = count_patterns(df, list(dict.fromkeys([*by, outcome, *variables])), weight)
-    return patterns.groupBy(*by).applyInArrow(fit_group, schema).filter(f"n >= {min_rows}")
+    rows = complete_cases(df, [outcome, *variables])
+    patterns = count_patterns(rows, list(dict.fromkeys([*by, outcome, *variables])), weight)
+    sized = patterns.withColumn("_size", F.sum(COUNT).over(Window.partitionBy(*by)))
+    return sized.filter(f"_size >= {min_rows}").groupBy(*by).applyInArrow(fit_group, schema)
 
 
 def compare_slopes(

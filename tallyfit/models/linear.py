@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tallyfit.models.algebra import least_squares, ordered_inverse, ratio, total_squares
 from tallyfit.models.design import Term
 from tallyfit.models.fit import Fit, Moments
-from tallyfit.models.sample import Batch, Sample, Sums, as_sample
+from tallyfit.models.sample import Batch, Sample, as_sample
+from tallyfit.models.summation import Sums
 
 
 def ols(

@@ -15,13 +15,15 @@ from tallyfit.models.algebra import ordered_inverse, ratio
 from tallyfit.models.design import Term
 from tallyfit.models.fit import Fit
 from tallyfit.models.linear import fit_linear
-from tallyfit.models.sample import Batch, Sample, Sums, as_sample
+from tallyfit.models.sample import Batch, Sample, as_sample
+from tallyfit.models.summation import Sums
 from tallyfit.operators import annotate
 from tallyfit.variables import Variable
 
 MAX_STEPS = 50
 # Newton's method has converged once no coefficient moves the log-odds by more than this.
 TOLERANCE = 1e-9
+_CLEAR_MOVE = 0.5
 _MEASURES = ("log_likelihood", "null_log_likelihood", "mcfadden", "nagelkerke")
 
 
@@ -90,18 +92,23 @@ class _Maximum(NamedTuple):
     log_likelihood: float
 
 
-def _likelihood(linear: Fit, beta: np.ndarray) -> Sums:
-    """One pass: the log-likelihood at ``beta``, its gradient and the information."""
+def _likelihood(linear: Fit, beta: np.ndarray, step: np.ndarray) -> Sums:
+    """One pass: the log-likelihood at ``beta``, its gradient and the information.
+
+    Last comes the number of rows that the ``step`` to ``beta`` has moved toward and away from
+    their own outcome.
+    """
 
     def summands(batch: Batch) -> Sums:
         x = batch.matrix()
         sign = 2 * batch.y - 1
-        margin = sign * (x @ beta)
+        margin, moved = sign * (x @ beta), sign * (x @ step)
         hit, miss = probabilities(margin)
         return (
             -batch.weight @ np.logaddexp(0, -margin),
             (batch.weight * sign * miss) @ x,
             (x.T * (batch.weight * hit * miss)) @ x,
+            [np.count_nonzero(moved > _CLEAR_MOVE), np.count_nonzero(moved < -TOLERANCE)],
         )
 
     return linear.sample.total(linear.design, linear.outcome, summands)
@@ -110,7 +117,8 @@ def _likelihood(linear: Fit, beta: np.ndarray) -> Sums:
 def _maximise(linear: Fit) -> _Maximum | None:
     """Newton's method with step halving; None if the coefficients run off to infinity.
 
-    Under separation the steps never shrink, or the information loses rank on the way.
+    They do if a step helps some rows and harms none, since it could be repeated forever. Separation
+    also shows in steps that never shrink, or in an information matrix that loses rank.
     """
     sizes = linear.moments.column_sizes(linear.design)
     best, best_value = np.zeros_like(linear.beta), -linear.moments.gram[0, 0] * math.log(2)
@@ -118,7 +126,9 @@ def _maximise(linear: Fit) -> _Maximum | None:
     beta = 4 * linear.beta
     beta[0] -= 2
     for _ in range(MAX_STEPS):
-        value, score, information = _likelihood(linear, beta)
+        value, score, information, (helped, harmed) = _likelihood(linear, beta, beta - best)
+        if helped and not harmed:
+            return None
         if not value >= best_value * (1 + TOLERANCE):
             beta = (best + beta) / 2
             continue

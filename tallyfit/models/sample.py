@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyfit.functions import has_usable_weight, sql_text
 from tallyfit.functions.sql_text import Value, quoted
 from tallyfit.models.design import Design, Term, names_in
+from tallyfit.models.summation import Packed, Sums, sum_batches
 from tallyfit.operators import complete_cases
 from tallyfit.session import cached, checkpointed, fetch
 from tallyfit.variables import Variable, require_columns, with_observed_levels
@@ -32,8 +32,6 @@ COUNT, WEIGHT, SQUARED_WEIGHT = "_count", "_weight", "_squared_weight"
 BATCH_ENTRIES = 4_000_000
 _TYPICAL_ROWS = 101
 
-Sums = Sequence[np.ndarray]
-
 
 def _numbers(column: pa.Array) -> np.ndarray:
     return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
@@ -72,47 +70,12 @@ class Batch:
         return self.design.matrix({**self.values, **(changes or {})}, len(self.y))
 
 
-def sum_batches(
-    rows: DataFrame | pa.Table, summands: Callable[[pa.RecordBatch], Sums], batch_rows: int
-) -> list[np.ndarray]:
-    """Add up the arrays that ``summands`` gives for each batch of at most ``batch_rows`` rows.
-
-    On a DataFrame each task emits one partial total and Spark adds them entry by entry, so what
-    comes back has the size of one result however many tasks there are.
-    """
-    local = isinstance(rows, pa.Table)
-    schema = rows.schema if local else to_arrow_schema(rows.schema)
-    shapes = [np.shape(part) for part in summands(pa.RecordBatch.from_pylist([], schema))]
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(ends[-1])
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                total += np.concatenate(summands(batch.slice(start, batch_rows)), axis=None)
-        return total
-
-    def partial_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = add_up(batches)
-        entries = np.flatnonzero(total)
-        yield pa.record_batch({"entry": entries, "amount": total[entries]})
-
-    if local:
-        flat = add_up(rows.to_batches())
-    else:
-        partial = rows.mapInArrow(partial_total, "entry long, amount double")
-        added = fetch(partial.groupBy("entry").sum("amount"), int(ends[-1]), "sums")
-        flat = np.zeros(ends[-1])
-        flat[added[0].to_numpy()] = added[1].to_numpy()
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
-
-
 @dataclass(frozen=True, eq=False)
 class Sample:
     """Respondents prepared for estimation by ``tally``. Each model drops its own incomplete rows."""
 
     spark: SparkSession | None
-    rows: DataFrame | pa.Table
+    rows: DataFrame | Packed | pa.Table
     variables: Mapping[str, Variable]
     typical: Mapping[str, float] = field(default_factory=dict)
 
@@ -141,8 +104,12 @@ class Sample:
 
     @contextmanager
     def for_many_passes(self) -> Iterator[Sample]:
-        """Keep distributed rows on the executors while the block runs."""
-        with nullcontext() if isinstance(self.rows, pa.Table) else cached(self.rows):
+        """The sample for repeated totals: distributed rows stay on the executors meanwhile."""
+        if isinstance(self.rows, DataFrame):
+            packed = Packed.of(self.rows)
+            with cached(packed.blocks):
+                yield replace(self, rows=packed)
+        else:
             yield self
 
 

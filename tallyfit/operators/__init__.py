@@ -1,4 +1,8 @@
-"""DataFrame-in, DataFrame-out operators that prepare and describe respondent tables."""
+"""DataFrame-in, DataFrame-out operators that prepare and describe respondent tables.
+
+Operators that count also take a table that is counted already: ``count`` then names the column
+that says how many respondents a row stands for. One tally of a large table can so feed many reports.
+"""
 
 from tallyfit.operators.describe import (
     approximate_distinct,
@@ -23,7 +27,7 @@ from tallyfit.operators.labels import (
     level_position,
 )
 from tallyfit.operators.ordering import first_rows, number_rows, order_by_level
-from tallyfit.operators.quantiles import codebook, profile
+from tallyfit.operators.profiles import codebook, profile
 from tallyfit.operators.recoding import Between, Level, Recode, dichotomize, recode, recode_audit
 from tallyfit.operators.reshape import widen
 from tallyfit.operators.rows import (
@@ -44,7 +48,12 @@ from tallyfit.operators.tabulate import (
     frequencies,
     frequency,
 )
-from tallyfit.operators.weighted import survey_proportion, weighted_total, with_shares
+from tallyfit.operators.weighted import (
+    proportions_of_totals,
+    survey_proportion,
+    weighted_total,
+    with_shares,
+)
 
 __all__ = [
     "Between",
@@ -83,6 +92,7 @@ __all__ = [
     "number_rows",
     "order_by_level",
     "profile",
+    "proportions_of_totals",
     "recode",
     "recode_audit",
     "sample_size",

@@ -6,11 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from tallyfit.functions import sql_text, with_interval
 from tallyfit.functions.inference import CONFIDENCE
-from tallyfit.functions.sql_text import literal, quoted
-from tallyfit.variables import missing_sql
+from tallyfit.functions.sql_text import literal, number_of_rows, quoted
+from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.variables import is_fractional, missing_sql
 
 # A sketch of 2**15 registers counts distinct values with a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -32,34 +34,38 @@ def _per_column(
 
 
 def missing_count(
-    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    count: str | None = None,
 ) -> DataFrame:
     """Per column, by default all: ``n_rows`` and the ``n_missing`` that are NULL or NaN."""
-    columns = columns or [name for name in df.columns if name not in by]
+    columns = columns or [name for name in df.columns if name not in (*by, count)]
 
     def statistics(name: str) -> dict[str, str]:
-        return {"n_rows": "count(*)", "n_missing": f"count_if({missing_sql(df, name)})"}
+        n_missing = number_of_rows(count, missing_sql(df, name))
+        return {"n_rows": number_of_rows(count), "n_missing": n_missing}
 
     return _per_column(df, columns, by, statistics)
 
 
 def summarize(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column, over its finite values: ``n``, ``mean``, sample ``sd`` and the extremes."""
-    functions = {
-        "n": "count",
-        "mean": "avg",
-        "sd": "stddev_samp",
-        "min_value": "min",
-        "max_value": "max",
-    }
-
-    def statistics(name: str) -> dict[str, str]:
-        return {field: f"{function}({quoted(name)})" for field, function in functions.items()}
-
-    values = df.selectExpr(
-        *map(quoted, by), *(f"{sql_text.finite(name)} AS {quoted(name)}" for name in columns)
+    keys = [quoted(name) for name in by]
+    long = lengthen(df, [sql_text.finite(name) for name in columns], "value", keys)
+    if not by:
+        # A missing value per column keeps it in the result even if the table has no rows.
+        padding = f"SELECT posexplode(array_repeat(double(NULL), {len(columns)}))"
+        long = long.union(df.sparkSession.sql(padding))
+    summaries = long.groupBy(*keys, PLACE).agg(
+        F.expr("count(value) AS n"),
+        F.expr("avg(value) AS mean"),
+        F.expr("stddev_samp(value) AS sd"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
     )
-    return _per_column(values, columns, by, statistics)
+    others = f"* EXCEPT ({', '.join([*keys, PLACE])})"
+    return summaries.selectExpr(*keys, f"{name_of_place(columns)} AS var_name", others)
 
 
 def approximate_quartiles(
@@ -82,12 +88,16 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str] | None = None) ->
     """Per column, by default all: exact ``n_rows`` and ``n_missing``, estimated ``n_distinct``."""
 
     def statistics(name: str) -> dict[str, str]:
-        missing = missing_sql(df, name)
-        sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64({quoted(name)})), {_SKETCH_BITS})"
+        value, missing = quoted(name), missing_sql(df, name)
+        present = f"count_if(NOT {missing})" if is_fractional(df, name) else f"count({value})"
+        # The sketch takes only whole numbers as they are, and would ignore empty text.
+        whole = isinstance(df.schema[name].dataType, (IntegerType, LongType))
+        item = value if whole else f"IF({missing}, NULL, xxhash64({value}))"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({item}, {_SKETCH_BITS}))"
         return {
             "n_rows": "count(*)",
-            "n_missing": f"count_if({missing})",
-            "n_distinct": f"least(hll_sketch_estimate({sketch}), count(*) - count_if({missing}))",
+            "n_missing": f"count(*) - {present}",
+            "n_distinct": f"least({estimate}, {present})",
         }
 
     return _per_column(df, columns or df.columns, (), statistics)
@@ -99,6 +109,7 @@ def group_mean(
     by: Sequence[str],
     interval: bool = False,
     confidence: float = CONFIDENCE,
+    count: str | None = None,
 ) -> DataFrame:
     """Per group: ``n_rows``, the ``n`` finite values of ``column`` and their ``mean``.
 
@@ -106,10 +117,16 @@ def group_mean(
     all groups together.
     """
     value = sql_text.finite(column)
-    statistics = ["count(*) AS n_rows", f"count({value}) AS n", f"avg({value}) AS mean"]
+    n = number_of_rows(count, f"{value} IS NOT NULL")
+    mean, variance = f"avg({value})", f"var_samp({value})"
+    if count:
+        total, squares = (f"sum({quoted(count)} * pow({value}, {power}))" for power in (1, 2))
+        mean = f"try_divide({total}, {n})"
+        variance = f"try_divide(abs({squares} - {total} * {mean}), {n} - 1)"
+    statistics = [f"{number_of_rows(count)} AS n_rows", f"{n} AS n", f"{mean} AS mean"]
     if not interval:
         return df.groupBy(*by).agg(*map(F.expr, statistics))
-    statistics.append(f"sqrt(try_divide(var_samp({value}), count({value}))) AS std_error")
+    statistics.append(f"sqrt(try_divide({variance}, {n})) AS std_error")
     means = df.groupBy(*by).agg(*map(F.expr, statistics))
     means = means.withColumn("_dof", F.sum("n").over(Window.partitionBy()) - 1)
     return with_interval(means, "_dof", "mean", confidence).drop("_dof")

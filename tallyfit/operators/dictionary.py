@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tallyfit.functions.sql_text import is_in, literal, quoted
+from tallyfit.functions.sql_text import is_in, quoted
 from tallyfit.operators.labels import annotate, label_variables
+from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
 from tallyfit.session import fetch
 from tallyfit.variables import ValueLabel, Variable
 
@@ -55,21 +56,25 @@ def undeclared_codes(df: DataFrame, spread_over: str) -> DataFrame:
     ``problem`` ('undeclared' or 'missing_code'), ``n`` rows, and ``n_groups``, the number of
     distinct ``spread_over`` values among them. Sound codes are dropped before any grouping.
     """
-    kind = "struct<var_name: string, value_code: int, problem: string>"
-    findings = [f"CAST(NULL AS {kind})"]
-    for field in df.schema:
-        dictionary = Variable.of(df, field.name).dictionary
-        if dictionary and isinstance(field.dataType, IntegerType):
-            code = quoted(field.name)
-            sound = is_in(code, (entry.code for entry in dictionary if not entry.missing))
-            missing = is_in(code, (entry.code for entry in dictionary if entry.missing))
-            finding = f"({literal(field.name)}, {code}, IF({missing}, 'missing_code', 'undeclared'))"
-            findings.append(f"IF({code} IS NULL OR {sound}, NULL, CAST({finding} AS {kind}))")
-    found = df.selectExpr(
-        f"{quoted(spread_over)} AS _group", f"stack({len(findings)}, {', '.join(findings)}) AS found"
-    )
-    return (
-        found.filter("found IS NOT NULL")
-        .groupBy("found.var_name", "found.value_code", "found.problem")
+    integers = [field.name for field in df.schema if isinstance(field.dataType, IntegerType)]
+    checked = [v for v in (Variable.of(df, name) for name in integers) if v.dictionary]
+    suspects, marked = [], []
+    for place, variable in enumerate(checked):
+        code, entries = quoted(variable.name), variable.dictionary
+        sound = is_in(code, (entry.code for entry in entries if not entry.missing))
+        missing = is_in("value_code", (entry.code for entry in entries if entry.missing))
+        suspects.append(f"IF({sound}, NULL, {code})")
+        marked.append(f"{PLACE} = {place} AND {missing}")
+    long = lengthen(df, suspects or ["int(NULL)"], "value_code", [f"{quoted(spread_over)} AS _group"])
+    counts = (
+        long.filter("value_code IS NOT NULL")
+        .groupBy(PLACE, "value_code")
         .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT _group) AS n_groups"))
     )
+    return counts.selectExpr(
+        f"string({name_of_place([variable.name for variable in checked])}) AS var_name",
+        "value_code",
+        f"IF({' OR '.join(marked) or 'false'}, 'missing_code', 'undeclared') AS problem",
+        "n",
+        "n_groups",
+    )

@@ -12,54 +12,64 @@ from tallyfit.functions.sql_text import quoted
 from tallyfit.session import checkpointed, fetch
 from tallyfit.variables import Variable
 
-BLOCK = "_block"
-_PLACE = "_place"
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _PLACE_BITS = 33
 
 
-def level_order(df: DataFrame, columns: Iterable[str]) -> list[Column]:
-    """Sort keys: for each column its declared levels, then other values ascending, then NULL."""
+def _sort_keys(df: DataFrame, columns: Iterable[str]) -> list[str]:
     keys = []
     for name in columns:
         variable = Variable.of(df, name)
         if variable.levels:
             keys.append(variable.position_sql())
         keys.append(quoted(name))
+    return keys
+
+
+def _ascending(keys: Iterable[str]) -> list[Column]:
     return [F.expr(key).asc_nulls_last() for key in keys]
 
 
+def level_order(df: DataFrame, columns: Iterable[str]) -> list[Column]:
+    """Sort keys: for each column its declared levels, then other values ascending, then NULL."""
+    return _ascending(_sort_keys(df, columns))
+
+
 def order_by_level(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Sort by the columns, following declared level orders, with missing values last."""
     return df.orderBy(*level_order(df, columns))
 
 
-def sorted_blocks(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort ``df`` into consecutive blocks of similar size, numbered in the column ``BLOCK``.
+def _sorted_blocks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort into consecutive partitions of similar size; ``_id`` holds each row's block and place.
 
     Ties are cut by the partition they come from, so a long run of equal rows spans several blocks.
     The bounds come from a sample; the checkpoint makes all later passes see the same ones.
     """
-    ranged = (
-        df.withColumn(BLOCK, F.spark_partition_id())
-        .repartitionByRange(*order, BLOCK)
+    keys = _sort_keys(df, columns)
+    # Positions become columns, or the sort would work them out anew for every comparison.
+    computed = {key: f"_key{i}" for i, key in enumerate(keys) if key not in map(quoted, columns)}
+    order = _ascending(computed.get(key, key) for key in keys)
+    extra = [f"{key} AS {name}" for key, name in computed.items()]
+    blocks = (
+        df.selectExpr("*", *extra, "spark_partition_id() AS _source")
+        .repartitionByRange(*order, "_source")
         .sortWithinPartitions(*order)
+        .selectExpr(*map(quoted, df.columns), "monotonically_increasing_id() AS _id")
     )
-    place = F.expr(f"monotonically_increasing_id() & {2**_PLACE_BITS - 1}")
-    return checkpointed(ranged.withColumns({BLOCK: F.spark_partition_id(), _PLACE: place}))
+    return checkpointed(blocks)
 
 
-def number_rows(df: DataFrame, columns: Iterable[str], name: str = "row_no") -> DataFrame:
+def number_rows(df: DataFrame, columns: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in level order: a row's place in its block plus the blocks before."""
-    blocks = sorted_blocks(df, level_order(df, columns))
+    blocks = _sorted_blocks(df, columns)
     n_blocks = blocks.rdd.getNumPartitions()
-    counted = fetch(blocks.groupBy(BLOCK).count(), n_blocks, "sorted blocks").to_pydict()
-    sizes = dict(zip(counted[BLOCK], counted["count"]))
-    starts = accumulate((sizes.get(block, 0) for block in range(n_blocks)), initial=1)
-    start = f"array({', '.join(f'{first}L' for first in starts)})[{BLOCK}]"
-    return blocks.selectExpr(
-        f"{start} + {_PLACE} AS {quoted(name)}", f"* EXCEPT ({BLOCK}, {_PLACE})"
-    )
+    block, place = f"int(shiftright(_id, {_PLACE_BITS}))", f"(_id & {2**_PLACE_BITS - 1})"
+    counted = fetch(blocks.groupBy(F.expr(block)).count(), n_blocks, "sorted blocks")
+    sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
+    starts = accumulate((sizes.get(i, 0) for i in range(n_blocks)), initial=1)
+    start = f"array({', '.join(f'{first}L' for first in starts)})[{block}]"
+    return blocks.selectExpr(f"{start} + {place} AS {quoted(name)}", "* EXCEPT (_id)")
 
 
 def first_rows(df: DataFrame, columns: Sequence[str], n: int, name: str = "row_no") -> DataFrame:

@@ -1,147 +1,142 @@
-"""Column profiles with exact quantiles.
+"""Exact quantiles without sorting.
 
-Spark's own ``percentile`` gathers all distinct values of a column in one task. Here they are
-counted, sorted into blocks across the cluster, and only the few blocks that hold a wanted rank
-are walked through.
+Spark's own ``percentile`` gathers all distinct values of a column in one task. Here a histogram
+shows which bin holds a wanted rank, and further passes split only that bin until it holds one
+value. Every pass is a plain aggregation into a bounded number of bins. Coded answers need one pass,
+millions of distinct values two or three, and trillions four.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import sql_text
-from tallyfit.functions.sql_text import literal, lookup, quoted
-from tallyfit.operators.ordering import BLOCK, sorted_blocks
-from tallyfit.operators.tabulate import count_each
-from tallyfit.variables import Variable
+from tallyfit.functions.sql_text import literal, quoted
+from tallyfit.operators.reshape import PLACE, lengthen
+from tallyfit.session import fetch
 
-CODEBOOK_PERCENTILES = (10, 25, 50, 75, 90)
-MAX_TABULATED_VALUES = 9
+SPLIT = 4_096
+# First bins: values rounded to 9 significant bits (Veltkamp's splitting), which needs no knowledge
+# of their range. There are at most 256 such numbers per sign and binary exponent.
+_CLAMPED = "greatest(least(value, 1e290), -1e290)"
+_SCALED = f"({_CLAMPED} * {2**44 + 1}D)"
+_FIRST_BIN = f"IF(value IS NULL, NULL, {_SCALED} - ({_SCALED} - {_CLAMPED}))"
+_MAX_FIRST_BINS = 256 * 2 * 2_100
 
-# For a percentage, SQL over ``total`` for two ranks and the share of the way from one to the other.
-RankRule = Callable[[int], tuple[str, str, str]]
 
+class Bin(NamedTuple):
+    """``size`` values from ``low`` to ``high`` that add up to ``total``; ``before`` are smaller."""
 
-def _interpolated(point: int) -> tuple[str, str, str]:
-    """Type 7 of Hyndman and Fan (1996): linear between the neighbours of 1 + (n - 1) p."""
-    scaled = f"(total - 1) * {point}"
-    return f"{scaled} DIV 100 + 1", f"({scaled} + 99) DIV 100 + 1", f"{scaled} % 100 / 100"
+    low: float
+    high: float
+    size: int
+    total: float
+    before: int
 
 
-def _averaged(point: int) -> tuple[str, str, str]:
-    """Type 2: the value at rank n p rounded up, or midway to the next if n p is whole."""
-    scaled = f"total * {point}"
-    return f"({scaled} + 99) DIV 100", f"{scaled} DIV 100 + 1", "0.5D"
-
-
-def _sorted_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``var_name``, ``value`` (NULL unless finite) and ``n`` in sorted blocks."""
-    values = df.selectExpr(*(f"{sql_text.finite(name)} AS {quoted(name)}" for name in columns))
-    counts = count_each(values, columns).toDF("var_name", "value", "n")
-    # An empty count keeps a column in the result even if the table has no rows.
-    empty = ", ".join(f"({literal(name)}, double(NULL), 0L)" for name in columns)
-    counts = counts.union(df.sparkSession.sql(f"SELECT inline(array({empty}))"))
-    return sorted_blocks(counts, [F.col("var_name"), F.col("value")])
-
-
-def _quantiles(counts: DataFrame, points: Mapping[str, int], rule: RankRule) -> DataFrame:
-    """Per ``var_name`` that has values, one column for each named percentage."""
-    counts = counts.filter("value IS NOT NULL")
-    ranks = {name: rule(point) for name, point in points.items()}
-    spans = (
-        counts.groupBy("var_name", BLOCK)
-        .agg(F.expr("sum(n) AS size"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY var_name ORDER BY {BLOCK}) - size AS before",
-            "sum(size) OVER (PARTITION BY var_name) AS total",
-        )
-    )
-    holds_a_rank = " OR ".join(
-        f"{rank} - before BETWEEN 1 AND size" for pair in ranks.values() for rank in pair[:2]
-    )
-    # At most two blocks per column and percentage are left to broadcast.
-    walked = counts.join(F.broadcast(spans.filter(holds_a_rank)), ["var_name", BLOCK]).selectExpr(
-        "*", f"before + sum(n) OVER (PARTITION BY var_name, {BLOCK} ORDER BY value) AS reached"
-    )
-    results = []
-    for name, (low_rank, high_rank, share) in ranks.items():
-        low, high = (f"min(IF(reached >= {rank}, value, NULL))" for rank in (low_rank, high_rank))
-        results.append(F.expr(f"{low} + ({high} - {low}) * ({share}) AS {quoted(name)}"))
-    return walked.groupBy("var_name", "total").agg(*results).drop("total")
-
-
-def _overview(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("var_name").agg(
-        F.expr("sum(IF(value IS NULL, 0, n)) AS n"),
-        F.expr("sum(IF(value IS NULL, n, 0)) AS n_missing"),
-        F.expr("count(value) AS n_distinct"),
-        F.expr("min(value) AS min_value"),
-        F.expr("try_divide(sum(value * n), sum(IF(value IS NULL, 0, n))) AS mean"),
-        F.expr("max(value) AS max_value"),
-    )
+class Histogram(NamedTuple):
+    """A column's finite values in ascending bins, and the number of its other rows."""
 
+    bins: list[Bin]
+    n_missing: int
 
-def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: counts, extremes, mean and exact, interpolated quartiles."""
-    counts = _sorted_counts(df, columns)
-    quartiles = _quantiles(counts, {"q1": 25, "median": 50, "q3": 75}, _interpolated)
-    return (
-        _overview(counts)
-        .join(F.broadcast(quartiles), "var_name", "left")
-        .select("var_name", "n", "n_missing", "min_value", "q1", "median", "mean", "q3", "max_value")
-    )
+    @property
+    def n(self) -> int:
+        return sum(part.size for part in self.bins)
 
 
-def codebook(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Document numeric columns with their labels, range, missing and distinct counts.
+# For a count and a percentage: two ranks, and the share of the way from the first to the second.
+RankRule = Callable[[int, int], tuple[int, int, float]]
 
-    A column with few distinct values gets a row for each (``entry`` 'count': ``point`` is the value
-    and ``amount`` its frequency). One with many gets percentiles (``entry`` 'percentile'), and one
-    without values a single row (``entry`` 'none').
-    """
-    counts = _sorted_counts(df, columns)
-    overview = _overview(counts).drop("n", "mean")
-    few = F.col("n_distinct") <= MAX_TABULATED_VALUES
-    tabulated = counts.filter("value IS NOT NULL").selectExpr(
-        "var_name", "'count' AS entry", "value AS point", "double(n) AS amount"
-    )
-    points = {f"p{point}": point for point in CODEBOOK_PERCENTILES}
-    listed = ", ".join(f"{point}D, {name}" for name, point in points.items())
-    percentiles = _quantiles(counts, points, _averaged).selectExpr(
-        "var_name", "'percentile' AS entry", f"stack({len(points)}, {listed}) AS (point, amount)"
-    )
-    placeholders = counts.filter("n = 0").selectExpr("var_name", "'none'", "NULL", "NULL")
-    wanted_entry = (
-        F.when(F.col("n_distinct") == 0, "none").when(few, "count").otherwise("percentile")
-    )
-    entries = (
-        tabulated.union(percentiles)
-        .union(placeholders)
-        .join(F.broadcast(overview.withColumn("entry", wanted_entry)), ["var_name", "entry"])
-    )
-    return _with_labels(entries, [Variable.of(df, name) for name in columns])
 
+def interpolated(n: int, point: int) -> tuple[int, int, float]:
+    """Type 7 of Hyndman and Fan (1996): linear between the neighbours of 1 + (n - 1) p."""
+    whole, rest = divmod((n - 1) * point, 100)
+    return whole + 1, min(whole + 2, n), rest / 100
 
-def _with_labels(entries: DataFrame, variables: Sequence[Variable]) -> DataFrame:
-    names = {v.name: v.label for v in variables if v.label is not None}
-    arms = " ".join(
-        f"WHEN {literal(v.name)} THEN "
-        + lookup("point", {e.code: e.text for e in v.dictionary if e.text is not None}, "STRING")
-        for v in variables
-    )
-    return entries.selectExpr(
-        "var_name",
-        "entry",
-        "point",
-        "amount",
-        f"IF(entry = 'count', CASE var_name {arms} END, NULL) AS value_label",
-        f"{lookup('var_name', names, 'STRING')} AS var_label",
-        "n_missing",
-        "n_distinct",
-        "min_value",
-        "max_value",
+
+def averaged(n: int, point: int) -> tuple[int, int, float]:
+    """Type 2: the value at rank n p rounded up, or midway to the next if n p is whole."""
+    whole, rest = divmod(n * point, 100)
+    return max(whole + (rest > 0), 1), min(whole + 1, n), 0.5
+
+
+def _binned(
+    df: DataFrame, values: Sequence[str], bin_sql: str, count: str | None, max_bins: int
+) -> list[Histogram]:
+    """One pass: a histogram for each of the SQL expressions ``values``."""
+    long = lengthen(df, values, "value", [f"{quoted(count) if count else '1L'} AS n"])
+    statistics = ("min(value) AS low", "max(value) AS high", "sum(n) AS size")
+    bins = long.groupBy(PLACE, F.expr(f"{bin_sql} AS bin")).agg(
+        *map(F.expr, statistics), F.expr("sum(value * n) AS total")
     )
+    rows = fetch(bins.filter("size > 0"), len(values) * max_bins, "bins").sort_by("low").to_pylist()
+    found = [Histogram([], 0) for _ in values]
+    for row in rows:
+        so_far = found[row[PLACE]].bins
+        if row["low"] is None:
+            found[row[PLACE]] = Histogram(so_far, row["size"])
+        else:
+            before = so_far[-1].before + so_far[-1].size if so_far else 0
+            so_far.append(Bin(row["low"], row["high"], row["size"], row["total"], before))
+    return found
+
+
+def histograms(
+    df: DataFrame, columns: Sequence[str], count: str | None = None
+) -> dict[str, Histogram]:
+    """A first histogram of each numeric column, from one scan."""
+    values = [sql_text.finite(name) for name in columns]
+    return dict(zip(columns, _binned(df, values, _FIRST_BIN, count, _MAX_FIRST_BINS)))
+
+
+def _split(
+    df: DataFrame, spans: Sequence[tuple[str, Bin]], count: str | None
+) -> dict[tuple[str, Bin], list[Bin]]:
+    """Cut bins into finer ones, or into their single values if these are few, in one scan."""
+    tests, values, arms = [], [], []
+    for place, (name, span) in enumerate(spans):
+        value, low = f"double({quoted(name)})", literal(span.low)
+        tests.append(f"{value} >= {low} AND {value} <= {literal(span.high)}")
+        values.append(f"IF({tests[-1]}, {value}, NULL)")
+        finer = f"floor((value - {low}) / {literal(span.high - span.low)} * {SPLIT})"
+        arms.append(f"WHEN {place} THEN {'value' if span.size <= SPLIT else finer}")
+    rows, bin_sql = df.filter(" OR ".join(tests)), f"CASE {PLACE} {' '.join(arms)} END"
+    return {
+        (name, span): [part._replace(before=span.before + part.before) for part in histogram.bins]
+        for (name, span), histogram in zip(spans, _binned(rows, values, bin_sql, count, SPLIT + 2))
+    }
+
+
+def _holding(bins: Sequence[Bin], rank: int) -> Bin:
+    return bins[bisect_left(bins, rank, key=lambda part: part.before + part.size)]
+
+
+def quantiles(
+    df: DataFrame,
+    first: Mapping[str, Histogram],
+    points: Iterable[int],
+    rule: RankRule = interpolated,
+    count: str | None = None,
+) -> dict[tuple[str, int], float]:
+    """The exact percentiles, by column and point, of those columns in ``first`` that have values."""
+    ranks = {(name, p): rule(first[name].n, p) for p in points for name in first if first[name].bins}
+    where = {
+        (name, rank): _holding(first[name].bins, rank)
+        for (name, _), (low, high, _) in ranks.items()
+        for rank in (low, high)
+    }
+    while mixed := {(name, span) for (name, _), span in where.items() if span.low < span.high}:
+        finer = _split(df, sorted(mixed), count)
+        for (name, rank), span in where.items():
+            where[name, rank] = _holding(finer.get((name, span), [span]), rank)
+    results = {}
+    for (name, point), (low, high, share) in ranks.items():
+        a, b = where[name, low].low, where[name, high].low
+        results[name, point] = a if a == b else a * (1 - share) + b * share
+    return results

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import sql_text
 from tallyfit.functions.sql_text import Value, literal, quoted
+from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.operators.tabulate import count_by
 from tallyfit.variables import Variable, is_fractional, require_columns
 
 
@@ -98,26 +100,29 @@ def dichotomize(
     return recode(df, [Recode(name, source, levels)])
 
 
-def recode_audit(df: DataFrame, rules: Iterable[Recode]) -> DataFrame:
+def recode_audit(df: DataFrame, rules: Iterable[Recode], count: str | None = None) -> DataFrame:
     """Count each pair of numeric source value and level, to expose values that no rule takes.
 
-    Returns ``factor``, ``source_value``, ``level``, ``n`` and ``unmapped``, from one scan.
+    Returns ``factor``, ``source_value``, ``level``, ``n`` and ``unmapped``. One scan counts the
+    source values; the rules are then applied to these counts. A truncated source is shown as an
+    int, or NULL beyond that range.
     """
     rules = list(rules)
     require_columns(df, (rule.source for rule in rules))
-    pairs = []
-    for rule in rules:
-        source = rule.source_sql(df)
-        shown = f"try_cast({source} AS INT)" if rule.truncate else source
-        pairs.append(f"{literal(rule.name)}, double({shown}), bigint({rule.level_sql(source)})")
-    matched = " OR ".join(
-        f"factor = {literal(rule.name)} AND {level.matches('source_value')}"
-        for rule in rules
-        for level in rule.levels
-    )
-    return (
-        df.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (factor, source_value, level)")
-        .groupBy("factor", "source_value", "level")
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("unmapped", F.expr(f"source_value IS NOT NULL AND NOT ({matched})"))
+    sources = [f"double({rule.source_sql(df)})" for rule in rules]
+    long = lengthen(df, sources, "value", [quoted(count)] if count else [])
+
+    def by_rule(expressions: Iterable[str]) -> str:
+        return f"array({', '.join(expressions)})[{PLACE}]"
+
+    shown = by_rule("try_cast(value AS INT)" if rule.truncate else "value" for rule in rules)
+    matched = by_rule(replace(rule, keep_unmatched=False).level_sql("value") for rule in rules)
+    pairs = count_by(long, [PLACE, "value"], count).selectExpr(
+        f"{name_of_place([rule.name for rule in rules])} AS factor",
+        f"double({shown}) AS source_value",
+        f"double({by_rule(rule.level_sql('value') for rule in rules)}) AS level",
+        f"{shown} IS NOT NULL AND {matched} IS NULL AS unmapped",
+        "n",
     )
+    merged = count_by(pairs, ["factor", "source_value", "level", "unmapped"], "n")
+    return merged.select("factor", "source_value", "level", "n", "unmapped")

@@ -1,4 +1,4 @@
-"""Long tables to wide ones."""
+"""Long tables to wide ones, and back."""
 
 from __future__ import annotations
 
@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 from tallyfit.functions.sql_text import Value, literal, quoted
 from tallyfit.variables import Variable, with_observed_levels
 
+PLACE = "_place"
+
+
+def lengthen(df: DataFrame, values: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and SQL expression in ``values``, whose index is in the column ``PLACE``.
+
+    Grouping by that index is much cheaper than by a name, so names are put back after aggregating.
+    """
+    return df.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS ({PLACE}, {name})")
+
+
+def name_of_place(names: Sequence[str]) -> str:
+    """SQL for the name that belongs to a row's ``PLACE``."""
+    return f"array({', '.join(map(literal, names))})[{PLACE}]"
+
 
 def widen(
     df: DataFrame,

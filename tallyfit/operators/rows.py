@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import Value, is_in, quoted
+from tallyfit.functions.sql_text import Value, is_in, number_of_rows, quoted
 from tallyfit.variables import Variable, missing_sql
 
 
@@ -52,18 +54,16 @@ def sample_size(
     steps: Mapping[str, Column],
     side_counts: Mapping[str, Column] | None = None,
     by: Sequence[str] = (),
+    count: str | None = None,
 ) -> DataFrame:
     """Count, in one scan, all rows (``n_loaded``) and those left after each successive step.
 
     A side count is taken over all rows and restricts nothing.
     """
-    counts = [F.expr("count(*) AS n_loaded")]
-    remaining = F.lit(True)
-    for name, condition in steps.items():
-        remaining &= condition
-        counts.append(F.count_if(remaining).alias(name))
-    counts += [F.count_if(test).alias(name) for name, test in (side_counts or {}).items()]
-    return df.groupBy(*by).agg(*counts)
+    flags = dict(zip(steps, accumulate(steps.values(), operator.and_))) | dict(side_counts or {})
+    counts = [f"{number_of_rows(count)} AS n_loaded"]
+    counts += [f"{number_of_rows(count, name)} AS {name}" for name in map(quoted, flags)]
+    return df.withColumns(flags).groupBy(*by).agg(*map(F.expr, counts))
 
 
 def stack_tables(tables: Mapping[Value, DataFrame], name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """One-way and two-way tables.
 
 Each makes one scan and counts before it shuffles. Percentages and totals are then taken from the
-counts, whose number depends on the categories and not on the rows.
+counts, whose number depends on the categories and not on the rows. Input that is counted already
+names its count column in ``count``.
 """
 
 from __future__ import annotations
@@ -12,21 +13,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import has_usable_weight, percent
-from tallyfit.functions.sql_text import literal, quoted
+from tallyfit.functions.sql_text import literal, number_of_rows, quoted
 from tallyfit.operators.ordering import level_order
+from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
 from tallyfit.operators.rows import complete_cases, is_complete
 from tallyfit.variables import Variable
 
 
-def count_by(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+def count_by(df: DataFrame, columns: Sequence[str | Column], count: str | None = None) -> DataFrame:
     """The number of rows, ``n``, for each observed combination. NULL is a category."""
-    return df.groupBy(*columns).agg(F.expr("count(*) AS n"))
+    return df.groupBy(*columns).agg(F.expr(f"{number_of_rows(count)} AS n"))
 
 
-def count_each(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def count_each(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), count: str | None = None
+) -> DataFrame:
     """``count_by`` for each of several columns of a common type, as ``factor`` and ``level``."""
-    long = df.unpivot(list(by), list(columns), "factor", "level")
-    return count_by(long, ["factor", "level", *by])
+    keep = [quoted(name) for name in (*by, count) if name]
+    long = lengthen(df, [quoted(name) for name in columns], "level", keep)
+    counts = count_by(long, [PLACE, "level", *by], count)
+    return counts.selectExpr(f"{name_of_place(columns)} AS factor", f"* EXCEPT ({PLACE})")
 
 
 def _with_running_shares(
@@ -49,25 +55,29 @@ def _with_running_shares(
 
 
 def frequency(
-    df: DataFrame, column: str, by: Sequence[str] = (), missing: bool = True
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    missing: bool = True,
+    count: str | None = None,
 ) -> DataFrame:
     """A one-way table: ``n``, ``pct`` and ``cum_pct`` in level order, with missing values last.
 
     ``valid_pct`` and ``valid_cum_pct`` leave missing values out of the base; ``missing=False``
     leaves them out altogether.
     """
-    counts = count_by(df if missing else complete_cases(df, [column]), [*by, column])
+    counts = count_by(df if missing else complete_cases(df, [column]), [*by, column], count)
     return _with_running_shares(counts, column, by, level_order(df, [column]))
 
 
-def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def frequencies(df: DataFrame, columns: Sequence[str], count: str | None = None) -> DataFrame:
     """The one-way tables of several columns below each other, keyed by ``factor`` and ``level``."""
     positions = " ".join(
         f"WHEN {literal(name)} THEN {Variable.of(df, name).position_sql('level')}"
         for name in columns
     )
     order = [F.expr(key).asc_nulls_last() for key in (f"CASE factor {positions} END", "level")]
-    return _with_running_shares(count_each(df, columns), "level", ["factor"], order)
+    return _with_running_shares(count_each(df, columns, count=count), "level", ["factor"], order)
 
 
 def crosstab(
@@ -78,6 +88,7 @@ def crosstab(
     weight: str | None = None,
     missing: bool = True,
     decimals: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """A two-way table in long form: ``n``, ``col_pct``, ``row_pct`` and ``cell_pct``.
 
@@ -91,12 +102,13 @@ def crosstab(
     n = size = F.col("n")
     shares = {}
     if weight is None:
-        counts = count_by(rows, [*by, row, column])
+        counts = count_by(rows, [*by, row, column], count)
     else:
+        weights = f"sum(double({quoted(weight)}) * {quoted(count) if count else 1})"
         counts = (
             rows.filter(has_usable_weight(weight))
             .groupBy(*by, row, column)
-            .agg(F.expr("count(*) AS n"), F.sum(weight).alias("weighted_n"))
+            .agg(F.expr(f"{number_of_rows(count)} AS n"), F.expr(f"{weights} AS weighted_n"))
         )
         size = F.col("weighted_n")
         shares["weighted_n"] = size / F.sum(size).over(table) * F.sum(n).over(table)
@@ -112,13 +124,15 @@ def crosstab(
     return counts.withColumns(shares)
 
 
-def crosstab_totals(df: DataFrame, row: str, column: str, missing: bool = True) -> DataFrame:
+def crosstab_totals(
+    df: DataFrame, row: str, column: str, missing: bool = True, count: str | None = None
+) -> DataFrame:
     """Two-way counts with their margins.
 
     ``kind`` is 'cell', 'row_total', 'column_total' or 'total', which keeps a margin apart from the
     category of missing values.
     """
-    counts = count_by(df if missing else complete_cases(df, [row, column]), [row, column])
+    counts = count_by(df if missing else complete_cases(df, [row, column]), [row, column], count)
     # An empty cell gives even a table without rows its grand total.
     empty_cell = df.sparkSession.sql("SELECT 0L AS n")
     kind = "elt(int(grouping_id()) + 1, 'cell', 'row_total', 'column_total', 'total') AS kind"
@@ -137,9 +151,10 @@ def crosstabs(
     columns: Sequence[str],
     missing: bool = True,
     decimals: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """``row`` against each of several columns: ``n`` and the column percentage ``pct``."""
-    counts = count_each(df, columns, [row])
+    counts = count_each(df, columns, [row], count)
     if not missing:
         counts = complete_cases(counts, ["level", row])
     in_column = F.sum("n").over(Window.partitionBy("factor", "level"))

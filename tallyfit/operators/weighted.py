@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import has_usable_weight, percent, sql_text, with_interval
 from tallyfit.functions.inference import CONFIDENCE
+from tallyfit.functions.sql_text import quoted
 
 
 def weighted_total(df: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n`` rows, the ``n_weighted`` with a usable weight, and their ``weight_sum``."""
+    """Per group: ``n`` rows, the ``n_weighted`` with a usable weight, and that weight's sums.
+
+    These are ``weight_sum`` and, for standard errors, ``weight_squares``.
+    """
     usable = sql_text.usable_weight(weight)
     return df.groupBy(*by).agg(
         F.expr("count(*) AS n"),
         F.expr(f"count({usable}) AS n_weighted"),
         F.expr(f"coalesce(sum({usable}), 0D) AS weight_sum"),
+        F.expr(f"coalesce(sum({usable} * {usable}), 0D) AS weight_squares"),
     )
 
 
@@ -36,22 +41,24 @@ def survey_proportion(
     The error is the linearisation of a ratio in a domain (Lumley 2004), which needs only the sums
     of weights and squared weights per cell. The t interval is not clipped to 0-100.
     """
-    w = f"double({sql_text.quoted(weight)})"
-    cells = (
-        df.filter(has_usable_weight(weight))
-        .groupBy(*by, column)
-        .agg(*map(F.expr, ("count(*) AS n", f"sum({w}) AS _w", f"sum({w} * {w}) AS _q")))
-    )
-    group = Window.partitionBy(*by)
-    sums = cells.withColumns(
-        {
-            "_dof": F.sum("n").over(Window.partitionBy()) - 1,
-            "_group_w": F.sum("_w").over(group),
-            "_group_q": F.sum("_q").over(group),
-        }
-    )
+    totals = weighted_total(df.filter(has_usable_weight(weight)), weight, [*by, column])
+    return proportions_of_totals(totals, column, by, confidence)
+
+
+def proportions_of_totals(
+    totals: DataFrame, column: str, by: Sequence[str], confidence: float = CONFIDENCE
+) -> DataFrame:
+    """``survey_proportion`` from a ``weighted_total`` by these columns and possibly more."""
+    sums = ("sum(n_weighted) AS n", "sum(weight_sum) AS _w", "sum(weight_squares) AS _q")
+    cells = totals.filter("n_weighted > 0").groupBy(*by, column).agg(*map(F.expr, sums))
+    group = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     squares = "pow(1 - _w / _group_w, 2) * _q + pow(_w / _group_w, 2) * (_group_q - _q)"
-    estimates = sums.selectExpr(
+    estimates = cells.selectExpr(
+        "*",
+        "sum(n) OVER () - 1 AS _dof",
+        f"sum(_w) OVER ({group}) AS _group_w",
+        f"sum(_q) OVER ({group}) AS _group_q",
+    ).selectExpr(
         "* EXCEPT (_w, _q, _group_w, _group_q)",
         "100 * _w / _group_w AS pct",
         f"100 * sqrt(try_divide(_dof + 1, _dof) * ({squares})) / _group_w AS std_error",

@@ -44,10 +44,12 @@ def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.summarize(inputs.respondents(spark, data_dir), ["aftjbyc", "age", WEIGHT, *ITEMS])
 
 
+# Here and below, one added row of NULLs keeps every variable in the result of an empty table.
 NUMERIC_SUMMARIES_SQL = """
 WITH long AS (
     SELECT var_name, CASE WHEN isfinite(v) THEN v END AS v
-    FROM (SELECT COLUMNS('^(aftjbyc|age|pspwght|item..)$')::DOUBLE FROM survey_round3)
+    FROM (SELECT COLUMNS('^(aftjbyc|age|pspwght|item..)$')::DOUBLE
+          FROM (FROM survey_round3 UNION ALL BY NAME SELECT NULL AS age))
     UNPIVOT INCLUDE NULLS (v FOR var_name IN (COLUMNS(*)))
 )
 SELECT var_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS sd, min(v) AS min_value,
@@ -64,10 +66,11 @@ def summary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARTILE_PROFILE_SQL = """
 WITH long AS (
     SELECT var_name, CASE WHEN isfinite(v) THEN v END AS v
-    FROM (SELECT COLUMNS('^(gndr|age|edulvla|domicil|bthcld|pspwght)$')::DOUBLE FROM survey_round3)
+    FROM (SELECT COLUMNS('^(gndr|age|edulvla|domicil|bthcld|pspwght)$')::DOUBLE
+          FROM (FROM survey_round3 UNION ALL BY NAME SELECT NULL AS age))
     UNPIVOT INCLUDE NULLS (v FOR var_name IN (COLUMNS(*)))
 )
-SELECT var_name, count(v) AS n, count(*) - count(v) AS n_missing, min(v) AS min_value,
+SELECT var_name, count(v) AS n, count(*) - 1 - count(v) AS n_missing, min(v) AS min_value,
        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean,
        quantile_cont(v, 0.75) AS q3, max(v) AS max_value
 FROM long GROUP BY ALL

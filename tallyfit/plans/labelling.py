@@ -148,13 +148,15 @@ def codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.codebook(inputs.with_all_labels(spark, data_dir), CODINGS[3].profiled)
 
 
+# One added row of NULLs keeps every variable in the result of an empty table.
 CODEBOOK_SQL = """
 WITH long AS (
     SELECT var_name, CASE WHEN isfinite(v) THEN v END AS v
-    FROM (SELECT COLUMNS('^(gndr|age|edulvla|domicil|bthcld)$')::DOUBLE FROM survey_round3)
+    FROM (SELECT COLUMNS('^(gndr|age|edulvla|domicil|bthcld)$')::DOUBLE
+          FROM (FROM survey_round3 UNION ALL BY NAME SELECT NULL AS age))
     UNPIVOT INCLUDE NULLS (v FOR var_name IN (gndr, age, edulvla, domicil, bthcld))
 ), overview AS (
-    SELECT var_name, count(*) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct,
+    SELECT var_name, count(*) - 1 - count(v) AS n_missing, count(DISTINCT v) AS n_distinct,
            min(v) AS min_value, max(v) AS max_value, count(v) AS n,
            list(v ORDER BY v) FILTER (v IS NOT NULL) AS sorted
     FROM long GROUP BY ALL

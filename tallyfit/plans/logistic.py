@@ -73,6 +73,12 @@ def logit_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.logit(rows, BINARY_OUTCOME, NUMERIC_MODEL).coefficients()
 
 
+def ame_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric model's effects on the probability: per year of age, per item point, treated."""
+    fit = models.logit(inputs.numeric_sample(spark, data_dir), BINARY_OUTCOME, NUMERIC_MODEL)
+    return models.marginal_effects(fit)
+
+
 def logit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model of every country. One without a solution is flagged, not an error."""
     rows = inputs.recoded(spark, data_dir).filter("cntry IS NOT NULL")

@@ -13,6 +13,7 @@ from tallyfit.session import checkpointed, concurrently, work_folder
 from tallyfit.study.archive import ROUND, recode_rounds
 from tallyfit.study.coding import ESSENTIAL, OUTCOME, WEIGHT
 
+_ANSWER_LABEL = f"{OUTCOME}_label AS answer_label"
 _ANSWER_LABEL_SQL = (
     "['sehr dafür', 'dafür', 'unentschieden', 'dagegen', 'sehr dagegen'][trad_family + 1]"
 )
@@ -48,7 +49,7 @@ FROM recoded3
 def weighted_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of weights per answer and treatment in the analytic sample."""
     sample = inputs.analytic_sample(spark, data_dir)
-    return ops.weighted_total(sample, WEIGHT, [OUTCOME, "treatment"])
+    return ops.weighted_total(sample, WEIGHT, [OUTCOME, "treatment"]).drop("weight_squares")
 
 
 WEIGHT_SUMS_SQL = f"""{RECODED_SQL}
@@ -107,8 +108,10 @@ def distribution_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     respondents = inputs.all_respondents(spark, data_dir)
     rows = recode_rounds(respondents, [*ESSENTIAL, "treatment", WEIGHT])
     sample = ops.complete_cases(rows, ESSENTIAL)
-    chart = models.distribution_chart(sample, OUTCOME, "treatment", WEIGHT, by=[ROUND])
-    return chart.withColumnRenamed(f"{OUTCOME}_label", "answer_label").drop("n")
+    shares = ops.survey_proportion(sample, OUTCOME, [ROUND, "treatment"], WEIGHT)
+    return models.distribution_chart(shares, OUTCOME, "treatment").selectExpr(
+        ROUND, "treatment", OUTCOME, "treatment_label", _ANSWER_LABEL, "pct", "bar_position"
+    )
 
 
 DISTRIBUTION_BARS_SQL = f"""{RECODED_SQL}
@@ -129,9 +132,10 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     respondents = inputs.all_respondents(spark, data_dir)
     rows = recode_rounds(respondents, ["cntry", "treatment", OUTCOME, WEIGHT])
-    shares = models.distribution_chart(rows, OUTCOME, "treatment", WEIGHT, by=[ROUND, "cntry"])
-    label = f"{OUTCOME}_label AS answer_label"
-    table = checkpointed(shares.selectExpr(ROUND, "cntry", "treatment", OUTCOME, label, "n", "pct"))
+    answered = ops.complete_cases(rows, ["treatment", OUTCOME])
+    groups = [ROUND, "cntry", "treatment"]
+    shares = ops.decode(ops.survey_proportion(answered, OUTCOME, groups, WEIGHT), [OUTCOME])
+    table = checkpointed(shares.selectExpr(*groups, OUTCOME, _ANSWER_LABEL, "n", "pct"))
     output = work_folder(spark, "results")
 
     def publish(file_format: str) -> DataFrame:

@@ -27,11 +27,7 @@ def get_session(
     master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """A session for the library's jobs. Without ``master``, spark-submit decides."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-    }
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     builder = SparkSession.builder.appName("tallyfit").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

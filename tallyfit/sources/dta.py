@@ -61,7 +61,10 @@ def _column(files: Sequence[DtaFile], field: pa.Field) -> pa.Array:
     values = np.concatenate([np.empty(0), *(file.numbers(field.name) for file in files)])
     with np.errstate(invalid="ignore", over="ignore"):
         converted = values.astype(field.type.to_pandas_dtype())
-    return pa.array(converted, mask=converted != values)
+    exact = converted == values
+    if pa.types.is_integer(field.type):
+        exact &= values < 2.0 ** (field.type.bit_width - 1)
+    return pa.array(converted, mask=~exact)
 
 
 def _records(files: Sequence[DtaFile | None], record_type: pa.StructType) -> pa.ListArray:

@@ -7,17 +7,18 @@ children, and whether that gap is wider among respondents who have a child thems
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit import models, sources
 from tallyfit import operators as ops
 from tallyfit.models import Fit, Sample
-from tallyfit.session import cached, concurrently, small_frame
+from tallyfit.session import checkpointed, concurrently, small_frame
 from tallyfit.study.coding import (
     BINARY_OUTCOME,
     CHILD_AXIS,
@@ -40,6 +41,7 @@ log = logging.getLogger(__name__)
 # The tables to save, by name. Each is built in the thread that writes it.
 Reports = dict[str, Callable[[], DataFrame]]
 
+_AGE_BAND = "alter_gr"
 _FINDING_TYPES = {
     "result": pa.string(),
     "item": pa.string(),
@@ -58,6 +60,45 @@ def read_respondents(spark: SparkSession, source: str, coding: Coding) -> DataFr
     return respondents.select(*coding.required)
 
 
+class Tallies(NamedTuple):
+    """All that the reports need of the respondents. In each table, ``n`` counts them.
+
+    ``answers`` has a row per combination of stored codes and age band in the country, with the
+    factors and the sums of the weights. Exact ages would multiply its rows, so they are in ``ages``.
+    """
+
+    countries: DataFrame
+    ages: DataFrame
+    answers: DataFrame
+
+    @classmethod
+    def of(cls, respondents: DataFrame, coding: Coding, country: str) -> Tallies:
+        age, in_country = coding.source(_AGE_BAND), F.col("cntry") == country
+        codes = [name for name in coding.required if name not in ("cntry", age, WEIGHT)]
+        own_age = F.when(in_country, F.col(age)).alias(age, metadata=respondents.schema[age].metadata)
+        banded = coding.recode(respondents.filter(in_country), [_AGE_BAND])
+        tallies = [
+            ops.count_by(respondents, ["cntry", own_age]),
+            ops.weighted_total(banded, WEIGHT, [*codes, _AGE_BAND]),
+        ]
+        by_age, by_codes = concurrently(respondents.sparkSession, checkpointed, tallies)
+        answers = coding.recode(by_codes, [name for name in coding.rules if name != _AGE_BAND])
+        return cls(by_age.drop(age), by_age.filter(in_country).drop("cntry"), answers)
+
+    @property
+    def analytic(self) -> DataFrame:
+        """The part of ``answers`` that is left after listwise deletion."""
+        return ops.complete_cases(self.answers, ESSENTIAL)
+
+    def per_column(self, report: Callable[..., DataFrame], columns: Sequence[str]) -> DataFrame:
+        """A report with rows per stored column, each taken from the tally that has the column."""
+        of_answers, of_ages = (
+            report(tally, [name for name in columns if name in tally.columns], count="n")
+            for tally in (self.answers, self.ages)
+        )
+        return of_answers.unionByName(of_ages)
+
+
 @dataclass(frozen=True)
 class Study:
     """The study as run on one coding. Missing values show in its tables as a category."""
@@ -71,68 +112,68 @@ class Study:
     def run(self, spark: SparkSession, source: str, country: str, output: str) -> DataFrame:
         """Analyse one country, save every report, and return the main findings as saved.
 
-        The reports go to ``self.folder(output, country)``. A rerun replaces them and leaves other
-        studies and countries alone. The country's rows are read once and kept on the executors.
+        The respondents are only tallied; all reports and models come from these tallies, which do
+        not grow with the table. They go to ``self.folder(output, country)``. A rerun replaces them
+        and leaves other studies and countries alone.
         """
-        respondents = read_respondents(spark, source, self.coding)
+        tallies = Tallies.of(read_respondents(spark, source, self.coding), self.coding, country)
+        sample = models.tally(tallies.analytic, [OUTCOME, BINARY_OUTCOME, *FACTORS], count="n")
+        fits = self._fits(sample)
+        shares = ops.proportions_of_totals(tallies.analytic, OUTCOME, ["treatment"])
+        bars = models.distribution_chart(shares, OUTCOME, "treatment")
+        findings = self._findings(fits, bars)
+        reports = {
+            **self._raw_profile(tallies),
+            **self._recoding_checks(tallies),
+            **self._model_reports(fits),
+            **self._comparison_of_sexes(sample.where("geschlecht", list(SEXES))),
+            "weighted_shares": lambda: shares,
+            "distribution_chart": lambda: bars,
+            "findings": lambda: findings,
+        }
         folder = self.folder(output, country)
-        with cached(ops.keep_level(respondents, "cntry", country).drop("cntry")) as raw:
-            recoded = self.coding.recode(raw)
-            analytic = ops.complete_cases(recoded, ESSENTIAL)
-            sample = models.tally(analytic, [OUTCOME, BINARY_OUTCOME, *FACTORS])
-            fits = self._fits(sample)
-            findings = self._findings(fits, analytic)
-            reports = {
-                **self._raw_profile(raw),
-                "countries": lambda: ops.frequency(respondents, "cntry"),
-                **self._recoding_checks(raw, recoded),
-                **self._answers_by_treatment(analytic),
-                **self._model_reports(fits),
-                **self._comparison_of_sexes(sample.where("geschlecht", list(SEXES))),
-                "findings": lambda: findings,
-            }
-
-            def save(name: str) -> None:
-                sources.write_results(reports[name](), f"{folder}/{name}")
-
-            concurrently(spark, save, reports)
+
+        def save(name: str) -> None:
+            sources.write_results(reports[name](), f"{folder}/{name}")
+
+        concurrently(spark, save, reports)
         return sources.read_results(spark, f"{folder}/findings", findings.schema)
 
     def folder(self, output: str, country: str) -> str:
         """Where this study's reports on a country lie."""
         return sources.partition_path(output, study=self.name, country=country)
 
-    def _raw_profile(self, raw: DataFrame) -> Reports:
+    def _raw_profile(self, tallies: Tallies) -> Reports:
         answer, half, education, residence = self._sources()
+        raw = tallies.answers
         return {
-            "raw_summaries": lambda: ops.profile(raw, self.coding.profiled),
-            "raw_frequencies": lambda: ops.frequencies(raw, [answer, half]),
-            "raw_missing": lambda: ops.missing_count(raw),
-            "raw_answer_by_education": lambda: ops.crosstab(raw, answer, education),
-            "raw_means_by_residence": lambda: ops.group_mean(raw, answer, [residence]),
+            "raw_summaries": lambda: tallies.per_column(ops.profile, self.coding.profiled),
+            "raw_missing": lambda: tallies.per_column(ops.missing_count, self.coding.required),
+            "raw_countries": lambda: ops.frequency(tallies.countries, "cntry", count="n"),
+            "raw_frequencies": lambda: ops.frequencies(raw, [answer, half], count="n"),
+            "raw_answer_by_education": lambda: ops.crosstab(raw, answer, education, count="n"),
+            "raw_means_by_residence": lambda: ops.group_mean(raw, answer, [residence], count="n"),
         }
 
     def _sources(self) -> list[str]:
         return [self.coding.source(name) for name in (OUTCOME, "treatment", "bildung", "urban")]
 
-    def _recoding_checks(self, raw: DataFrame, recoded: DataFrame) -> Reports:
-        deletion = {"n_sample": ops.is_complete(recoded, ESSENTIAL)}
-        return {
-            "recode_audit": lambda: ops.recode_audit(raw, self.coding.rules.values()),
-            "factor_frequencies": lambda: ops.frequencies(recoded, [OUTCOME, *CONTROLS]),
-            "answer_by_factors": lambda: ops.crosstabs(recoded, OUTCOME, CONTROLS, decimals=1),
-            "sample_sizes": lambda: ops.sample_size(recoded, deletion),
-        }
+    def _recoding_checks(self, tallies: Tallies) -> Reports:
+        def audit(tally: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+            rules = [rule for rule in self.coding.rules.values() if rule.source in columns]
+            return ops.recode_audit(tally, rules, count)
+
+        def answer_by(tally: DataFrame, factors: Sequence[str]) -> DataFrame:
+            return ops.crosstabs(tally, OUTCOME, factors, decimals=1, count="n")
 
-    def _answers_by_treatment(self, analytic: DataFrame) -> Reports:
+        recoded = tallies.answers
+        deletion = {"n_sample": ops.is_complete(recoded, ESSENTIAL)}
         return {
-            "answer_by_treatment": lambda: ops.crosstab(analytic, OUTCOME, "treatment", decimals=1),
-            "weighted_shares": lambda: ops.survey_proportion(
-                analytic, OUTCOME, ["treatment"], WEIGHT
-            ),
-            "distribution_chart": lambda: models.distribution_chart(
-                analytic, OUTCOME, "treatment", WEIGHT
-            ),
+            "recode_audit": lambda: tallies.per_column(audit, self.coding.required),
+            "factor_frequencies": lambda: ops.frequencies(recoded, [OUTCOME, *CONTROLS], count="n"),
+            "answer_by_controls": lambda: answer_by(recoded, CONTROLS),
+            "sample_sizes": lambda: ops.sample_size(recoded, deletion, count="n"),
+            "answer_by_treatment": lambda: answer_by(tallies.analytic, ["treatment"]),
         }
 
     def _fits(self, sample: Sample) -> dict[str, Fit]:
@@ -175,13 +216,13 @@ class Study:
             ),
         }
 
-    def _findings(self, fits: Mapping[str, Fit], analytic: DataFrame) -> DataFrame:
+    def _findings(self, fits: Mapping[str, Fit], bars: DataFrame) -> DataFrame:
         """All coefficients, the treatment's effect by child status, and the weighted shares."""
         effects = [
             {**effect, "result": "effect", "item": f"child={effect['group']}"}
             for effect in models.effect_records(fits["m3"], ["treatment"], at="child")
         ]
-        shares = models.distribution_chart(analytic, OUTCOME, "treatment", WEIGHT).selectExpr(
+        shares = bars.selectExpr(
             "'share' AS result",
             f"concat('treatment=', treatment, ',y=', {OUTCOME}) AS item",
             "pct AS estimate",
@@ -189,7 +230,7 @@ class Study:
             "sum(n) OVER () AS n",
         )
         records = _coefficient_records(fits) + effects
-        return small_frame(analytic.sparkSession, records, _FINDING_TYPES).unionByName(shares)
+        return small_frame(bars.sparkSession, records, _FINDING_TYPES).unionByName(shares)
 
 
 class KeptCodesStudy(Study):
@@ -202,25 +243,29 @@ class KeptCodesStudy(Study):
     comparison = "stacked"
     effects_use_t = True
 
-    def _raw_profile(self, raw: DataFrame) -> Reports:
+    def _raw_profile(self, tallies: Tallies) -> Reports:
         answer, half, education, residence = self._sources()
+        raw, valid = tallies.answers, {"missing": False, "count": "n"}
         answered = ops.complete_cases(raw, [answer, residence])
         return {
-            "raw_codebook": lambda: ops.codebook(raw, self.coding.profiled),
-            "raw_frequencies": lambda: ops.frequencies(raw, [answer, half]),
-            "raw_answer_by_education": lambda: ops.crosstab_totals(raw, answer, education, False),
-            "raw_answer_by_residence": lambda: ops.crosstab_totals(raw, answer, residence, False),
-            "raw_percentages": lambda: ops.crosstabs(raw, answer, [education, residence], False),
-            "raw_means_by_residence": lambda: ops.group_mean(answered, answer, [residence], True),
+            "raw_codebook": lambda: tallies.per_column(ops.codebook, self.coding.profiled),
+            "raw_countries": lambda: ops.frequency(tallies.countries, "cntry", **valid),
+            "raw_frequencies": lambda: ops.frequencies(raw, [answer, half], count="n"),
+            "raw_answer_by_education": lambda: ops.crosstab_totals(raw, answer, education, **valid),
+            "raw_answer_by_residence": lambda: ops.crosstab_totals(raw, answer, residence, **valid),
+            "raw_percentages": lambda: ops.crosstabs(raw, answer, [education, residence], **valid),
+            "raw_means_by_residence": lambda: ops.group_mean(
+                answered, answer, [residence], interval=True, count="n"
+            ),
         }
 
     def _logit_sample(self, sample: Sample) -> Sample:
         return models.without_perfect_levels(sample, BINARY_OUTCOME, FACTORS)
 
-    def _findings(self, fits: Mapping[str, Fit], analytic: DataFrame) -> DataFrame:
+    def _findings(self, fits: Mapping[str, Fit], bars: DataFrame) -> DataFrame:
         """The estimated coefficients of the three nested models."""
         records = _coefficient_records({name: fits[name] for name in NESTED_MODELS})
-        return small_frame(analytic.sparkSession, records, _FINDING_TYPES).dropna(subset="estimate")
+        return small_frame(bars.sparkSession, records, _FINDING_TYPES).dropna(subset="estimate")
 
 
 def _coefficient_records(fits: Mapping[str, Fit]) -> list[dict]:

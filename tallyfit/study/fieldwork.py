@@ -40,7 +40,7 @@ def keep_distribution(
     totals = ops.weighted_total(rows.filter(has_usable_weight(WEIGHT)), WEIGHT, [*groups, OUTCOME])
 
     def shares(current: DataFrame) -> DataFrame:
-        return ops.with_shares(current, groups).drop("n_weighted", "total")
+        return ops.with_shares(current, groups).select(*groups, OUTCOME, "n", "weight_sum", "pct")
 
     return streaming.publish_view(totals, output, shares, every)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -32,6 +33,11 @@ def column(df: DataFrame, name: str) -> list:
     return df.toArrow()[name].to_pylist()
 
 
+def rows_of(df: DataFrame) -> list[tuple]:
+    """All rows as tuples, with timestamps that know their time zone."""
+    return list(zip(*(values.to_pylist() for values in df.toArrow().columns)))
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -56,10 +62,8 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
     """The rows are these, in any order. NULL and NaN are different values."""
-    table = df.toArrow()
-    is_float = [pa.types.is_floating(kind) for kind in table.schema.types]
-    actual = zip(*(values.to_pylist() for values in table.columns))
-    actual, expected = (sorted(r, key=lambda x: _sort_key(x, is_float)) for r in (actual, expected))
+    order = partial(_sort_key, is_float=[kind in ("float", "double") for _, kind in df.dtypes])
+    actual, expected = sorted(rows_of(df), key=order), sorted(expected, key=order)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         same = all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))

@@ -247,3 +247,24 @@ def write_data_set(name: str, folder: Path) -> None:
         f"{key}, var_label string",
         folder / "variable_labels.parquet",
     )
+
+
+MIXED_LEVELS = {"arm": [0, 1, 2], "site": ["a", "b", "c"]}
+
+
+def mixed_rows(n: int = 900) -> pd.DataFrame:
+    """Factors, a number, a weight and two outcomes, each with a few missing values."""
+    random = np.random.default_rng(7)
+    arm, x = random.integers(0, 3, n), random.normal(1, 2, n)
+    y = 1 + 0.5 * arm + 0.4 * x + random.normal(0, 1 + arm, n)
+    table = pd.DataFrame(
+        {
+            "arm": arm,
+            "site": random.choice(MIXED_LEVELS["site"], n),
+            "x": x,
+            "w": random.lognormal(0, 0.7, n) - 0.2,
+            "y": y,
+            "hit": (y > 2).astype(int),
+        }
+    )
+    return table.mask(random.random(table.shape) < 0.02)
