@@ -10,6 +10,9 @@ from collections.abc import Iterable, Mapping
 
 Value = int | float | str
 
+# A longer CASE would make the generated code too large for the JVM to compile.
+_MAX_CASE_ARMS = 16
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -33,6 +36,9 @@ def is_in(expression: str, values: Iterable[Value]) -> str:
 
 def lookup(expression: str, mapping: Mapping[Value, Value], result_type: str) -> str:
     """``mapping[expression]``, or NULL where there is no such key."""
+    if len(mapping) > _MAX_CASE_ARMS:
+        entries = ", ".join(f"{literal(key)}, {literal(to)}" for key, to in mapping.items())
+        return f"try_element_at(map({entries}), {expression})"
     arms = " ".join(f"WHEN {literal(key)} THEN {literal(to)}" for key, to in mapping.items())
     return f"CASE {expression} {arms} END" if arms else f"CAST(NULL AS {result_type})"
 

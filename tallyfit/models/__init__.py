@@ -1,10 +1,13 @@
 """Linear and logistic regression, marginal effects, group comparisons and result tables."""
 
 from tallyfit.models.compare import coefficients_by, compare_groups, split_fits, stack
+from tallyfit.models.cross_products import group_sums
 from tallyfit.models.design import Term, cross, design_columns
-from tallyfit.models.effects import effect_records, marginal_effects
-from tallyfit.models.fit import INFERENCE_COLUMNS, Fit
-from tallyfit.models.grouped import by_term, compare_slopes, group_sums, logit_by, ols_by
+from tallyfit.models.effects import average_effects, marginal_effects
+from tallyfit.models.estimates import INFERENCE_COLUMNS, Estimate
+from tallyfit.models.fit import Fit
+from tallyfit.models.group_effects import compare_slopes, ols_with_group_effects
+from tallyfit.models.grouped import by_term, logit_by, ols_by, solve_groups
 from tallyfit.models.linear import ols
 from tallyfit.models.logistic import logit, without_perfect_levels
 from tallyfit.models.report import (
@@ -17,9 +20,11 @@ from tallyfit.models.sample import Sample, tally
 
 __all__ = [
     "INFERENCE_COLUMNS",
+    "Estimate",
     "Fit",
     "Sample",
     "Term",
+    "average_effects",
     "binary_model_table",
     "by_term",
     "coefficients_by",
@@ -29,7 +34,6 @@ __all__ = [
     "design_columns",
     "distribution_chart",
     "effect_chart",
-    "effect_records",
     "group_sums",
     "logit",
     "logit_by",
@@ -37,6 +41,8 @@ __all__ = [
     "model_table",
     "ols",
     "ols_by",
+    "ols_with_group_effects",
+    "solve_groups",
     "split_fits",
     "stack",
     "tally",

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.errors import IncomparableGroupsError
-from tallyfit.functions import distributions, with_p_values
-from tallyfit.functions.sql_text import Value, quoted
+from tallyfit.functions import distributions, with_interval, with_p_values, with_test
+from tallyfit.functions.sql_text import Value
 from tallyfit.models.algebra import ordered_inverse, ratio
 from tallyfit.models.design import Term, cross, factors_of
-from tallyfit.models.fit import ESTIMATE_TYPES, INFERENCE_COLUMNS, Fit, with_inference
-from tallyfit.models.linear import ols, with_sandwich
+from tallyfit.models.estimates import inference_table
+from tallyfit.models.fit import Fit
+from tallyfit.models.linear import ols
 from tallyfit.models.sample import Sample, as_sample
 from tallyfit.session import small_frame
 from tallyfit.variables import Variable
@@ -56,16 +57,15 @@ def stack(fits: Mapping[Value, Fit]) -> dict[Value, Fit]:
     No respondent is in two groups, so that covariance has one block per fit and zeros elsewhere.
     """
     n = sum(fit.n for fit in fits.values())
-    return {level: with_sandwich(fit, ratio(n, n - 1)) for level, fit in fits.items()}
+    return {level: fit.with_sandwich(ratio(n, n - 1)) for level, fit in fits.items()}
 
 
 def coefficients_by(fits: Mapping[Value, Fit], name: str) -> DataFrame:
     """The coefficient tables of fits of one kind below each other, keyed in the column ``name``."""
     first = next(iter(fits.values()))
-    records = [{**record, name: key} for key, fit in fits.items() for record in fit.records()]
-    types = {name: Variable(name).with_levels(fits).level_type, **ESTIMATE_TYPES}
-    table = with_inference(small_frame(first.sample.spark, records, types), not first.logistic)
-    return table.selectExpr(quoted(name), "term", *INFERENCE_COLUMNS, "n")
+    terms = [term._replace(group=key) for key, fit in fits.items() for term in fit.terms()]
+    keys = Variable(name).with_levels(fits)
+    return inference_table(first.sample.spark, terms, not first.logistic, group=keys)
 
 
 def compare_groups(
@@ -145,4 +145,4 @@ def _wald_test(fits: Sequence[Fit], differences: np.ndarray, cov: np.ndarray) ->
         p_chi2=distributions.chi2_tail("chi2", "df1"),
         p_f=distributions.f_tail("f", "df1", "df2"),
     )
-    return with_inference(test, use_t=False)
+    return with_interval(with_test(test))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyfit.errors import SizeLimitError
-from tallyfit.functions import sql_text
+from tallyfit.functions.sql_text import Value, finite, literal, quoted
 from tallyfit.variables import Variable, with_observed_levels
 
 # A column name, or a tuple of names for their product.
@@ -78,13 +78,21 @@ class Design:
 
     @property
     def width(self) -> int:
+        """The number of columns."""
         return len(self.columns)
 
+    @property
+    def factors(self) -> list[str]:
+        """The names of the variables that are factors."""
+        return [name for name, variable in self.variables.items() if variable.is_factor]
+
+    def level(self, part: Part) -> Value:
+        """The level that an indicator stands for."""
+        return self.variables[part.name].levels[part.position]
+
     def name(self, part: Part, level_sign: str = "=") -> str:
         """A part's name, such as ``age`` or ``urban=2``."""
-        if part.position is None:
-            return part.name
-        return f"{part.name}{level_sign}{self.variables[part.name].levels[part.position]}"
+        return part.name if part.position is None else f"{part.name}{level_sign}{self.level(part)}"
 
     def names(self, level_sign: str = "=", product_sign: str = ":") -> list[str]:
         """Column names, such as ``treatment=1:child=1``."""
@@ -147,23 +155,24 @@ class Design:
         return matrix
 
     def inputs_sql(self) -> dict[str, str]:
-        """SQL for each variable's level position or finite number; NULL where it is missing."""
+        """SQL for each variable, NULL unless it is one of the levels or a finite number."""
         return {
-            name: variable.position_sql() if variable.is_factor else sql_text.finite(name)
+            name: variable.level_sql() if variable.is_factor else finite(name)
             for name, variable in self.variables.items()
         }
 
     def columns_sql(self, inputs: Mapping[str, str]) -> list[str]:
-        """SQL for each column, given SQL for the numbers and level positions."""
-        expressions = []
-        for column, origin in zip(self.columns, self.origin()):
-            parts = [
-                inputs[name] if position is None else f"int({inputs[name]} = {position})"
-                for name, position in column
-            ]
-            shift = f" - {sql_text.literal(origin)}" if origin else ""
-            expressions.append(f"({' * '.join(parts) or 1}{shift})")
-        return expressions
+        """SQL for each column, given SQL for the variables."""
+
+        def of_part(part: Part) -> str:
+            value = inputs[part.name]
+            return value if part.position is None else f"int({value} = {literal(self.level(part))})"
+
+        products = (" * ".join(map(of_part, column)) or "1" for column in self.columns)
+        return [
+            f"({sql} - {literal(origin)})" if origin else f"({sql})"
+            for sql, origin in zip(products, self.origin())
+        ]
 
 
 def design_columns(df: DataFrame, terms: Sequence[Term], keep: Sequence[str] = ()) -> DataFrame:
@@ -174,5 +183,5 @@ def design_columns(df: DataFrame, terms: Sequence[Term], keep: Sequence[str] = (
     variables = with_observed_levels(df, (Variable.of(df, name) for name in names_in(terms)))
     design = Design.of(variables, terms)
     named = zip(design.columns_sql(design.inputs_sql()), design.names("_", "_x_"))
-    expanded = [f"{sql} AS {sql_text.quoted(name)}" for sql, name in named]
-    return df.selectExpr(*map(sql_text.quoted, keep), *expanded[1:])
+    expanded = [f"{sql} AS {quoted(name)}" for sql, name in named]
+    return df.selectExpr(*map(quoted, keep), *expanded[1:])

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.inference import CONFIDENCE
-from tallyfit.functions.sql_text import quoted
-from tallyfit.models.algebra import ordered_inverse
+from tallyfit.models.algebra import ordered_inverse, probabilities
 from tallyfit.models.design import Part
-from tallyfit.models.fit import ESTIMATE_TYPES, INFERENCE_COLUMNS, Fit, with_inference
-from tallyfit.models.logistic import probabilities
+from tallyfit.models.estimates import Estimate, inference_table
+from tallyfit.models.fit import Fit
 from tallyfit.models.sample import Batch
 from tallyfit.models.summation import Sums
-from tallyfit.session import small_frame
 
 _ESTIMABLE_TOLERANCE = 1e-7
 # A slope is the central difference over this share of the number's spread to either side.
@@ -30,14 +28,56 @@ class _Contrast(NamedTuple):
     part: Part
     low: float
     high: float
+    length: float = 1.0
 
     def setting(self, end: float, batch: Batch) -> dict[str, np.ndarray | float]:
         name, position = self.part
         return {name: batch.values[name] + end if position is None else end}
 
-    @property
-    def length(self) -> float:
-        return self.high - self.low if self.part.position is None else 1.0
+
+def marginal_effects(
+    fit: Fit,
+    predictors: Sequence[str] | None = None,
+    by: str | None = None,
+    at: str | None = None,
+    use_t: bool = False,
+    confidence: float = CONFIDENCE,
+) -> DataFrame:
+    """The mean change in the prediction per unit of a number, or from a factor's base to a level.
+
+    Products with the predictor follow suit, and all others stay as observed. ``by`` averages within
+    each group of a factor of the model; ``at`` averages over everybody with that factor set to each
+    of its levels. The two agree for a linear model but not for a logistic one. An effect that the
+    data cannot determine is NULL. Inference is normal unless ``use_t``.
+    """
+    effects = average_effects(fit, predictors, by, at)
+    moderator = fit.design.variables.get(by or at)
+    return inference_table(fit.sample.spark, effects, use_t, confidence, moderator)
+
+
+def average_effects(
+    fit: Fit, predictors: Sequence[str] | None = None, by: str | None = None, at: str | None = None
+) -> list[Estimate]:
+    """The estimates behind ``marginal_effects``, all from one pass over the fit's sample."""
+    design, moderator = fit.design, by or at
+    predictors = list(design.variables) if predictors is None else predictors
+    if by and at:
+        raise ValueError("average either by observed groups or at fixed levels")
+    if unknown := set(predictors) - set(design.variables):
+        raise ValueError(f"not in the model: {', '.join(sorted(unknown))}")
+    if moderator and moderator not in design.factors:
+        raise ValueError(f"{moderator} is not a factor of the model")
+    groups = design.variables[moderator].levels if moderator else [None]
+    contrasts, is_estimable = _contrasts(fit, predictors), _estimability(fit)
+    effects = []
+    for group, n, weight, changes in zip(groups, *_sums(fit, contrasts, len(groups), by, at)):
+        for contrast, change in zip(contrasts, changes):
+            value = error = math.nan
+            if n and is_estimable(gradient := change[1:] / weight):
+                value, error = change[0] / weight, math.sqrt(abs(gradient @ fit.cov @ gradient))
+            names = design.name(contrast.part), design.label(contrast.part)
+            effects.append(Estimate(*names, value, error, int(n), fit.dof, group))
+    return effects
 
 
 def _contrasts(fit: Fit, names: Sequence[str]) -> list[_Contrast]:
@@ -51,103 +91,51 @@ def _contrasts(fit: Fit, names: Sequence[str]) -> list[_Contrast]:
             contrasts += [_Contrast(Part(name, position), base, position) for position in others]
         else:
             nudge = _NUDGE * spreads.get((Part(name),), 1.0)
-            contrasts.append(_Contrast(Part(name), -nudge, nudge))
+            contrasts.append(_Contrast(Part(name), -nudge, nudge, 2 * nudge))
     return contrasts
 
 
-def _estimability(fit: Fit) -> Callable[[np.ndarray], bool]:
-    """A test of whether the data determine a linear combination of the coefficients.
-
-    They do if it comes out the same whichever of the collinear columns had been left out.
-    """
-    gram = fit.moments.gram[:-1, :-1]
-    undetermined = np.eye(len(gram)) - ordered_inverse(gram, fit.estimated)[0] @ gram
-    sizes = fit.moments.column_sizes(fit.design)
-
-    def is_estimable(gradient: np.ndarray) -> bool:
-        largest = np.abs(gradient / sizes).max()
-        return np.abs(gradient @ undetermined / sizes).max() <= _ESTIMABLE_TOLERANCE * largest
-
-    return is_estimable
-
-
-def effect_records(
-    fit: Fit, predictors: Sequence[str] | None = None, by: str | None = None, at: str | None = None
-) -> list[dict[str, Any]]:
-    """The results of ``marginal_effects`` as records, from one pass over the fit's sample."""
-    predictors = list(fit.design.variables) if predictors is None else predictors
-    moderator = by or at
-    if by and at:
-        raise ValueError("average either by observed groups or at fixed levels")
-    if unknown := set(predictors) - set(fit.design.variables):
-        raise ValueError(f"not in the model: {', '.join(sorted(unknown))}")
-    if moderator and moderator not in fit.moments.seen:
-        raise ValueError(f"{moderator} is not a factor of the model")
-    design, beta, logistic = fit.design, fit.beta, fit.logistic
-    groups = design.variables[moderator].levels if moderator else [None]
-    contrasts = _contrasts(fit, predictors)
+def _sums(
+    fit: Fit, contrasts: Sequence[_Contrast], n_groups: int, by: str | None, at: str | None
+) -> Sums:
+    """Per group: respondents, weight, and for each contrast the summed change and its gradient."""
+    beta, logistic = fit.beta, fit.logistic
 
     def predicted(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The weighted sum of the predictions, followed by its gradient."""
         if not logistic:
             return np.append(weight @ x @ beta, weight @ x)
         one, zero = probabilities(x @ beta)
         return np.append(weight @ one, (weight * one * zero) @ x)
 
     def summands(batch: Batch) -> Sums:
-        sizes = np.zeros((len(groups), 2))
-        changes = np.zeros((len(groups), len(contrasts), 1 + design.width))
-        for group in range(len(groups)):
+        counts, weights = np.zeros((2, n_groups))
+        changes = np.zeros((n_groups, len(contrasts), 1 + len(beta)))
+        for group in range(n_groups):
             member = batch.values[by] == group if by else 1
             weight, fixed = batch.weight * member, {at: group} if at else {}
-            sizes[group] = (batch.count * member).sum(), weight.sum()
+            counts[group], weights[group] = (batch.count * member).sum(), weight.sum()
             for place, contrast in enumerate(contrasts):
                 low, high = (
                     predicted(batch.matrix(fixed | contrast.setting(end, batch)), weight)
                     for end in (contrast.low, contrast.high)
                 )
                 changes[group, place] = (high - low) / contrast.length
-        return sizes, changes
-
-    sizes, changes = fit.sample.total(design, fit.outcome, summands)
-    is_estimable = _estimability(fit)
-    records = []
-    for group, (n, weight), of_group in zip(groups, sizes, changes):
-        for contrast, change in zip(contrasts, of_group):
-            record = {
-                "term": design.name(contrast.part),
-                "label": design.label(contrast.part),
-                "group": group,
-                "n": int(n),
-                "dof": fit.dof,
-            }
-            if n and is_estimable(gradient := change[1:] / weight):
-                record["estimate"] = change[0] / weight
-                record["std_error"] = math.sqrt(abs(gradient @ fit.cov @ gradient))
-            if n or not by:
-                records.append(record)
-    return records
+        return counts, weights, changes
 
+    return fit.sample.total(fit.design, fit.outcome, summands)
 
-def marginal_effects(
-    fit: Fit,
-    predictors: Sequence[str] | None = None,
-    by: str | None = None,
-    at: str | None = None,
-    use_t: bool = False,
-    confidence: float = CONFIDENCE,
-) -> DataFrame:
-    """The mean change in the prediction per unit of a number, or from a factor's base to a level.
 
-    Products with the predictor follow suit, and all others stay as observed. ``by`` averages within
-    the observed groups of a factor of the model; ``at`` averages over everybody with that factor
-    set to each of its levels. The two agree for a linear model but not for a logistic one. An
-    effect that the data cannot determine is NULL. Inference is normal unless ``use_t``.
+def _estimability(fit: Fit) -> Callable[[np.ndarray], bool]:
+    """A test of whether the data determine a linear combination of the coefficients.
+
+    They do if it comes out the same whichever of the collinear columns had been left out.
     """
-    records = effect_records(fit, predictors, by, at)
-    types, keys = dict(ESTIMATE_TYPES), ["term"]
-    if moderator := by or at:
-        types["group"] = fit.design.variables[moderator].level_type
-        keys.append(f"`group` AS {quoted(moderator)}")
-    effects = with_inference(small_frame(fit.sample.spark, records, types), use_t, confidence)
-    return effects.selectExpr(*keys, *INFERENCE_COLUMNS, "n")
+    gram = fit.moments.gram[:-1, :-1]
+    undetermined = np.eye(len(gram)) - ordered_inverse(gram, fit.estimated)[0] @ gram
+    sizes = fit.moments.column_sizes(fit.design)
+
+    def is_estimable(gradient: np.ndarray) -> bool:
+        largest = np.abs(gradient / sizes).max()
+        return np.abs(gradient @ undetermined / sizes).max() <= _ESTIMABLE_TOLERANCE * largest
+
+    return is_estimable

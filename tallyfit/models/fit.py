@@ -3,36 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions import with_interval, with_test
 from tallyfit.functions.inference import CONFIDENCE
 from tallyfit.functions.sql_text import Value, finite, literal, lookup, quoted
-from tallyfit.models.algebra import diagonal, ratio
-from tallyfit.models.design import Design
+from tallyfit.models.algebra import diagonal, probabilities, ratio
+from tallyfit.models.design import Design, Part
+from tallyfit.models.estimates import Estimate, inference_table
 from tallyfit.models.sample import Batch, Sample
 from tallyfit.models.summation import Sums
 from tallyfit.session import small_frame
 
-INFERENCE_COLUMNS = ("estimate", "std_error", "statistic", "p_value", "conf_low", "conf_high")
-ESTIMATE_TYPES = {
-    "term": pa.string(),
-    "estimate": pa.float64(),
-    "std_error": pa.float64(),
-    "n": pa.int64(),
-    "dof": pa.int64(),
-}
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The first pass of every fit.
+    """What the first pass of every fit finds.
 
     ``gram`` holds the weighted cross-products of the design columns and, last, the outcome.
     ``seen`` has the level positions that occur, per factor.
@@ -45,20 +35,17 @@ class Moments:
 
     @classmethod
     def of(cls, sample: Sample, design: Design, outcome: str) -> Moments:
-        sizes = {name: len(v.levels) for name, v in design.variables.items() if v.is_factor}
+        """Make the pass."""
 
         def summands(batch: Batch) -> Sums:
             z = np.column_stack([batch.matrix(), batch.y - design.typical.get(outcome, 0.0)])
-            levels = [
-                np.bincount(batch.values[name].astype(int), batch.count, size)
-                for name, size in sizes.items()
-            ]
-            not_binary = np.count_nonzero(batch.y * (1 - batch.y))
-            return batch.count.sum(), not_binary, (z.T * batch.weight) @ z, *levels
+            per_level = [batch.count_by_level(name) for name in design.factors]
+            other_outcomes = np.count_nonzero(batch.y * (1 - batch.y))
+            return batch.count.sum(), other_outcomes, (z.T * batch.weight) @ z, *per_level
 
-        n, not_binary, gram, *levels = sample.total(design, outcome, summands)
-        seen = {name: np.flatnonzero(counts).tolist() for name, counts in zip(sizes, levels)}
-        return cls(int(n), gram, seen, not not_binary)
+        n, other_outcomes, gram, *per_level = sample.total(design, outcome, summands)
+        seen = dict(zip(design.factors, (np.flatnonzero(counts).tolist() for counts in per_level)))
+        return cls(int(n), gram, seen, binary_outcome=bool(other_outcomes == 0))
 
     def candidates(self, design: Design) -> np.ndarray:
         """The columns left when each factor's lowest observed level is its base."""
@@ -67,39 +54,37 @@ class Moments:
     def column_sizes(self, design: Design) -> np.ndarray:
         """How large each column's values are: 1 for an indicator, else the root mean square."""
         sizes = np.sqrt(ratio(diagonal(self.gram)[:-1], self.gram[0, 0]))
-        return np.where(design.is_indicator() | ~(sizes > 0), 1.0, sizes)
-
-
-def with_inference(estimates: DataFrame, use_t: bool, confidence: float = CONFIDENCE) -> DataFrame:
-    """Add test and interval to estimates, by t with their column ``dof`` or by the normal."""
-    dof = "dof" if use_t else None
-    return with_interval(with_test(estimates, dof), dof, confidence=confidence)
+        return np.where(~design.is_indicator() & (sizes > 0), sizes, 1.0)
 
 
 @dataclass(frozen=True, eq=False)
 class Fit:
     """A linear or logistic model, with the sample that it was estimated on.
 
-    ``beta`` and ``cov`` belong to the design's shifted columns and are zero where a column is not
-    ``estimated``, because it is a base level, absent, or collinear with earlier columns.
+    ``beta``, its covariance ``cov`` and the inverse information ``bread`` belong to the design's
+    shifted columns. They are zero where a column is not ``estimated``, because it is a base level,
+    absent, or collinear with earlier columns.
     """
 
     sample: Sample
     outcome: str
     design: Design
     moments: Moments
-    logistic: bool
     beta: np.ndarray
     cov: np.ndarray
+    bread: np.ndarray
     estimated: np.ndarray
     measures: Mapping[str, float]
+    logistic: bool = False
 
     @property
     def n(self) -> int:
+        """The number of respondents used."""
         return self.moments.n
 
     @property
     def rank(self) -> int:
+        """The number of estimated coefficients."""
         return int(self.estimated.sum())
 
     @property
@@ -119,34 +104,47 @@ class Fit:
         both = np.outer(self.estimated, self.estimated)
         return np.where(both, transform @ self.cov @ transform.T, np.nan)
 
-    def records(self) -> list[dict[str, Any]]:
-        """One record per term, with NaN for what is not estimated."""
-        errors = np.sqrt(np.maximum(diagonal(self.covariance), 0))
-        terms = zip(self.design.names(), self.design.labels(), self.estimates, errors)
-        return [
-            dict(term=term, label=label, estimate=value, std_error=error, n=self.n, dof=self.dof)
-            for term, label, value, error in terms
-        ]
+    @property
+    def std_errors(self) -> np.ndarray:
+        """The standard errors of ``estimates``."""
+        return np.sqrt(np.maximum(diagonal(self.covariance), 0))
+
+    def terms(self) -> list[Estimate]:
+        """Every column of the design with its coefficient."""
+        columns = zip(self.design.names(), self.design.labels(), self.estimates, self.std_errors)
+        return [Estimate(*column, self.n, self.dof) for column in columns]
 
     def coefficients(self, exponentiate: bool = False, confidence: float = CONFIDENCE) -> DataFrame:
         """One row per term with estimate, error, test and interval: t if linear, else normal.
 
         ``exponentiate`` turns log-odds into odds ratios. The test stays that of the coefficient.
         """
-        estimates = small_frame(self.sample.spark, self.records(), ESTIMATE_TYPES)
-        table = with_inference(estimates, not self.logistic, confidence)
-        if exponentiate:
-            ratios = {name: F.exp(name) for name in ("estimate", "conf_low", "conf_high")}
-            table = table.withColumns({**ratios, "std_error": F.expr("exp(estimate) * std_error")})
-        return table.selectExpr("term", *INFERENCE_COLUMNS, "n")
+        table = inference_table(self.sample.spark, self.terms(), not self.logistic, confidence)
+        if not exponentiate:
+            return table
+        ratios = {name: F.exp(name) for name in ("estimate", "conf_low", "conf_high")}
+        return table.withColumns({**ratios, "std_error": F.expr("exp(estimate) * std_error")})
 
     def stats(self) -> DataFrame:
         """One row with ``n``, ``model_rank`` and the measures of fit."""
         record = {"n": self.n, "model_rank": self.rank, **self.measures}
-        types = {"n": pa.int64(), "model_rank": pa.int32()}
-        return small_frame(
-            self.sample.spark, [record], types | dict.fromkeys(self.measures, pa.float64())
-        )
+        types = dict.fromkeys(record, pa.float64()) | {"n": pa.int64(), "model_rank": pa.int32()}
+        return small_frame(self.sample.spark, [record], types)
+
+    def with_sandwich(self, correction: float) -> Fit:
+        """The fit with White's (1980) covariance times a small-sample ``correction``; one pass."""
+        beta, logistic = self.beta, self.logistic
+
+        def summands(batch: Batch) -> Sums:
+            x = batch.matrix()
+            residual = batch.y - (probabilities(x @ beta)[0] if logistic else x @ beta)
+            return [(x.T * (batch.squared_weight * residual**2)) @ x]
+
+        if self.measures.get("rss") == 0:
+            meat = np.zeros_like(self.bread)
+        else:
+            (meat,) = self.sample.total(self.design, self.outcome, summands)
+        return replace(self, cov=correction * self.bread @ meat @ self.bread)
 
     def predict(self, fixed: Mapping[str, Value] | None = None) -> Column:
         """The expected outcome as a column of any table that has the predictors.
@@ -154,23 +152,19 @@ class Fit:
         ``fixed`` sets predictors to one level or number for everybody. The result is NULL where a
         predictor is missing or has a level that the fit never saw.
         """
-        variables, seen = self.design.variables, self.moments.seen
-        inputs = {name: quoted(name) if name in seen else finite(name) for name in variables}
+        design, seen = self.design, self.moments.seen
+        inputs = {name: quoted(name) if name in seen else finite(name) for name in design.variables}
         inputs |= {name: literal(value) for name, value in (fixed or {}).items()}
+        remaining = dict(zip(design.columns, self.beta.tolist()))
+        summands = []
         # One lookup per factor covers its main effect and its unseen levels, which keeps the
         # generated code short enough for the JVM to compile.
-        by_level = {n: {variables[n].levels[place]: 0.0 for place in seen[n]} for n in seen}
-        summands = []
-        for column, b in zip(self.design.columns, np.nan_to_num(self.estimates).tolist()):
-            levels = [None if at is None else variables[name].levels[at] for name, at in column]
-            if len(column) == 1 and levels[0] in by_level.get(column[0].name, ()):
-                by_level[column[0].name][levels[0]] = b
-            else:
-                parts = [
-                    inputs[name] if level is None else f"int({inputs[name]} = {literal(level)})"
-                    for (name, _), level in zip(column, levels)
-                ]
-                summands.append(" * ".join([literal(b), *parts]))
-        summands += [lookup(inputs[name], effects, "DOUBLE") for name, effects in by_level.items()]
+        for name, positions in seen.items():
+            parts = [Part(name, position) for position in positions]
+            effects = {design.level(part): remaining.pop((part,), 0.0) for part in parts}
+            summands.append(lookup(inputs[name], effects, "DOUBLE"))
+        for column, sql in zip(design.columns, design.columns_sql(inputs)):
+            if column in remaining:
+                summands.append(f"{literal(remaining[column])} * {sql}")
         linear = " + ".join(summands) if self.rank else "double(NULL)"
         return F.expr(f"1 / (1 + exp(-({linear})))" if self.logistic else linear)

@@ -1,14 +1,15 @@
 """Fit one model in every group of a table, however many and however uneven the groups are.
 
-Spark reduces each group to a summary of fixed size before anything is shuffled, so a group with
-a third of all rows costs no more than any other. The summaries are solved inside the tasks.
+Spark reduces each group to a summary of bounded size, and the tasks solve these summaries. A fit
+is one row, with a map ``coefficients`` from each term to its ``estimate`` and ``std_error``. Base
+levels and collinearity are the group's own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.errors import SizeLimitError
-from tallyfit.functions import distributions, sql_text, with_p_values
-from tallyfit.functions.sql_text import literal, quoted
-from tallyfit.models.algebra import diagonal, least_squares, ordered_inverse, ratio, total_squares
-from tallyfit.models.design import Design, Term, names_in
+from tallyfit.functions.sql_text import quoted
+from tallyfit.models.algebra import least_squares, ratio, total_squares
+from tallyfit.models.cross_products import LOWEST, SUMS, Layout, group_sums
+from tallyfit.models.design import Term, names_in
 from tallyfit.models.logistic import fit_logistic
-from tallyfit.models.sample import COUNT, Sample, count_patterns, typical_values
-from tallyfit.models.summation import Sums, sum_batches
+from tallyfit.models.sample import COUNT, Sample, count_patterns
 from tallyfit.operators import complete_cases
-from tallyfit.session import small_frame
 from tallyfit.variables import Variable, with_observed_levels
 
-MAX_COLUMNS_PER_GROUP = 64
 MAX_PATTERNS_PER_GROUP = 1_000_000
-_GROUPS_PER_BATCH = 1_000
 _COEFFICIENTS = "coefficients map<string, struct<estimate double, std_error double>>"
 
 
-def _rows_of(lists: pa.ListArray, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
-
-
-def _coefficient_maps(terms: list[str], estimates: np.ndarray, errors: np.ndarray) -> pa.MapArray:
+def _coefficient_maps(terms: Iterable[str], estimates: np.ndarray, errors: np.ndarray) -> pa.Array:
     """For each row of ``estimates``, a map from term to estimate and error. NaN becomes NULL."""
-    values = [pa.array(np.ravel(numbers), from_pandas=True) for numbers in (estimates, errors)]
+    n_fits, n_terms = estimates.shape
+    values = [pa.array(numbers.ravel(), from_pandas=True) for numbers in (estimates, errors)]
     return pa.MapArray.from_arrays(
-        np.arange(len(estimates) + 1) * len(terms),
-        pa.array(terms).take(np.tile(np.arange(len(terms)), len(estimates))),
+        np.arange(n_fits + 1) * n_terms,
+        pa.array(terms).take(np.tile(np.arange(n_terms), n_fits)),
         pa.StructArray.from_arrays(values, ["estimate", "std_error"]),
     )
 
@@ -54,112 +48,31 @@ def by_term(fits: DataFrame) -> DataFrame:
     return long.selectExpr("* EXCEPT (_value)", "_value.*")
 
 
-def _distinct_products(design: Design) -> tuple[list[tuple[int, int] | None], np.ndarray]:
-    """The column pairs whose products have to be summed, and where each sum goes in the matrix.
-
-    An indicator is its own square and two levels of a factor never meet (the pair None), which
-    spares a good part of the sums. The outcome is the column after the design's last.
-    """
-    indicator = [*design.is_indicator(), False]
-    pairs: dict[object, tuple[int, int] | None] = {None: None}
-    layout = np.zeros((len(indicator), len(indicator)), int)
-    for i, j in zip(*np.triu_indices(len(indicator))):
-        key: object = (i, j)
-        if indicator[i] and indicator[j]:
-            parts = frozenset(design.columns[i] + design.columns[j])
-            key = parts if len({part.name for part in parts}) == len(parts) else None
-        pairs.setdefault(key, (i, j))
-        layout[i, j] = layout[j, i] = list(pairs).index(key)
-    return list(pairs.values()), layout
-
-
-@dataclass(frozen=True, eq=False)
-class GroupSums:
-    """The cross-products of a linear model for every group.
+def solve_groups(layout: Layout, terms: Sequence[Term]) -> Column:
+    """A column for a table of ``group_sums``: each group's fit on all or some of its terms.
 
-    ``table`` has the group's keys, its ``n_rows``, the ``n`` complete ones, and their sums.
+    It is a struct of ``model_rank``, ``r_squared`` and ``coefficients`` with classical errors.
     """
-
-    table: DataFrame
-    outcome: str
-    design: Design
-    layout: np.ndarray
-
-    def fit(self, terms: Sequence[Term] | None = None) -> Column:
-        """Each group's least-squares fit on ``terms``, by default all, as a column of ``table``.
-
-        It is a struct of ``model_rank``, ``r_squared`` and ``coefficients``, a map from term to
-        ``estimate`` and classical ``std_error``. Base levels and collinearity are the group's own.
-        """
-        design, layout = self.design, self.layout
-        outcome_origin = design.typical.get(self.outcome, 0.0)
-        factors = [name for name, variable in design.variables.items() if variable.is_factor]
-        used = np.ones(design.width, bool) if terms is None else design.belongs_to([(), *terms])
-
-        @F.arrow_udf(f"model_rank int, r_squared double, {_COEFFICIENTS}")
-        def solve(n: pa.Array, lowest: pa.Array, sums: pa.Array) -> pa.Array:
-            gram = _rows_of(sums, layout.max() + 1)[:, layout]
-            bases = dict(zip(factors, _rows_of(lowest, len(factors)).T))
-            beta, inverse, kept, rss = least_squares(gram, used & design.above(bases))
-            rank, transform = kept.sum(1), design.to_own_scales()
-            beta[:, 0] += outcome_origin
-            variances = ((transform @ inverse) * transform).sum(-1)
-            errors = np.sqrt(np.abs(variances) * ratio(rss, n.to_numpy() - rank)[:, None])
-            coefficients = _coefficient_maps(
-                [name for name, wanted in zip(design.names(), used) if wanted],
-                np.where(kept, beta @ transform.T, np.nan)[:, used],
-                np.where(kept, errors, np.nan)[:, used],
-            )
-            r_squared = pa.array(1 - ratio(rss, total_squares(gram)), from_pandas=True)
-            return pa.StructArray.from_arrays(
-                [pa.array(rank, pa.int32()), r_squared, coefficients],
-                ["model_rank", "r_squared", "coefficients"],
-            )
-
-        return solve("n", "_lowest", "_sums")
-
-
-def group_sums(
-    df: DataFrame, outcome: str, terms: Sequence[Term], by: Sequence[str], weight: str | None = None
-) -> GroupSums:
-    """Sum a linear model's cross-products per group, in one scan and one shuffle."""
-    declared = [Variable.of(df, name) for name in (outcome, *names_in(terms))]
-    typical = typical_values(df, [variable.name for variable in declared if not variable.is_factor])
-    design = Design.of(with_observed_levels(df, declared[1:]), terms, typical)
-    if design.width > MAX_COLUMNS_PER_GROUP:
-        raise SizeLimitError(f"a model per group may have {MAX_COLUMNS_PER_GROUP} columns")
-    keys = [quoted(name) for name in by]
-    inputs = {name: f"_input{i}" for i, name in enumerate(design.variables)}
-    prepared = df.selectExpr(
-        *keys,
-        *(f"{sql} AS {inputs[name]}" for name, sql in design.inputs_sql().items()),
-        f"{sql_text.finite(outcome)} - {literal(typical.get(outcome, 0.0))} AS _y",
-        f"{sql_text.usable_weight(weight) if weight else '1D'} AS _w",
-    )
-    complete = " AND ".join(f"isnotnull({name})" for name in ("_y", "_w", *inputs.values()))
-    # An incomplete row becomes all zeros: it is counted in n_rows and adds nothing to any sum.
-    scale = " * sqrt(_w)" if weight else ""
-    rows = prepared.selectExpr("*", f"{complete} AS _complete").selectExpr(
-        "*",
-        *(
-            f"coalesce(IF(_complete, {sql}{scale}, NULL), 0D) AS _z{i}"
-            for i, sql in enumerate([*design.columns_sql(inputs), "_y"])
-        ),
-    )
-    pairs, layout = _distinct_products(design)
-    sums = ", ".join("sum(_z{} * _z{})".format(*pair) if pair else "0D" for pair in pairs)
-    lowest = ", ".join(
-        f"min(IF(_complete, {inputs[name]}, NULL))"
-        for name, variable in design.variables.items()
-        if variable.is_factor
-    )
-    table = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(_complete) AS n"),
-        F.expr(f"CAST(array({lowest}) AS array<int>) AS _lowest"),
-        F.expr(f"array({sums}) AS _sums"),
-    )
-    return GroupSums(table, outcome, design, layout)
+    used = layout.design.belongs_to([(), *terms])
+    names, transform = list(compress(layout.design.names(), used)), layout.design.to_own_scales()
+
+    @F.arrow_udf(f"model_rank int, r_squared double, {_COEFFICIENTS}")
+    def solve(n: pa.Array, lowest: pa.Array, sums: pa.Array) -> pa.Array:
+        grams = layout.grams(sums)
+        beta, inverse, kept, rss = least_squares(grams, used & layout.candidates(lowest))
+        beta[:, 0] += layout.outcome_origin
+        rank = kept.sum(1, dtype=np.int32)
+        variances = ((transform @ inverse) * transform).sum(-1)
+        errors = np.sqrt(np.abs(variances) * ratio(rss, n.to_numpy() - rank)[:, None])
+        estimates, errors = (np.where(kept, v, np.nan)[:, used] for v in (beta @ transform.T, errors))
+        fields = {
+            "model_rank": pa.array(rank),
+            "r_squared": pa.array(1 - ratio(rss, total_squares(grams)), from_pandas=True),
+            "coefficients": _coefficient_maps(names, estimates, errors),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return solve("n", LOWEST, SUMS)
 
 
 def ols_by(
@@ -172,10 +85,10 @@ def ols_by(
 ) -> DataFrame:
     """One linear fit per group with at least ``min_rows`` complete rows.
 
-    Each row has the keys, ``n``, ``model_rank``, ``r_squared`` and the map ``coefficients``.
+    Each row has the keys, ``n``, ``model_rank``, ``r_squared`` and ``coefficients``.
     """
-    sums = group_sums(df, outcome, terms, by, weight)
-    fitted = sums.table.filter(f"n >= {min_rows}").withColumn("_fit", sums.fit())
+    sums, layout = group_sums(df, outcome, terms, by, weight)
+    fitted = sums.filter(f"n >= {min_rows}").withColumn("_fit", solve_groups(layout, terms))
     return fitted.selectExpr(*map(quoted, by), "n", "_fit.*")
 
 
@@ -190,27 +103,21 @@ def logit_by(
 ) -> DataFrame:
     """One logistic fit on factors per group with at least ``min_rows`` complete rows.
 
-    Each row has the keys, ``n``, ``converged`` and the map ``coefficients``. A group without a
-    finite maximum is flagged and has NULL estimates; it does not stop the others. All Newton steps
-    run in one task on the group's tally of answer patterns, so the table is read once.
+    Each row has the keys, ``n``, ``converged`` and ``coefficients``. A group without a finite
+    maximum is flagged and has NULL estimates; it does not stop the others. All Newton steps run in
+    a task on the group's tally of answer patterns, so the table is read once.
     """
     variables = with_observed_levels(df, (Variable.of(df, name) for name in names_in(terms)))
     if not all(variable.is_factor for variable in variables.values()):
         raise ValueError("a logistic fit per group takes factors only; band the numbers first")
-    if 3 * math.prod(len(v.levels) + 1 for v in variables.values()) > MAX_PATTERNS_PER_GROUP:
+    if 2 * math.prod(len(v.levels) for v in variables.values()) > MAX_PATTERNS_PER_GROUP:
         raise SizeLimitError(f"more than {MAX_PATTERNS_PER_GROUP:,} possible patterns per group")
 
     def fit_group(patterns: pa.Table) -> pa.Table:
         fit = fit_logistic(Sample(None, patterns, variables), outcome, terms, robust)
-        errors = np.sqrt(diagonal(fit.covariance))
-        return pa.table(
-            {
-                **{name: patterns[name][:1] for name in by},
-                "n": [fit.n],
-                "converged": [fit.rank > 0],
-                "coefficients": _coefficient_maps(fit.design.names(), fit.estimates[None], errors),
-            }
-        )
+        keys = {name: patterns[name][:1] for name in by}
+        coefficients = _coefficient_maps(fit.design.names(), fit.estimates[None], fit.std_errors)
+        return pa.table(dict(keys, n=[fit.n], converged=[fit.rank > 0], coefficients=coefficients))
 
     results = StructType.fromDDL(f"n long, converged boolean, {_COEFFICIENTS}")
     schema = StructType([*(df.schema[name] for name in by), *results])
@@ -218,46 +125,3 @@ def logit_by(
     patterns = count_patterns(rows, list(dict.fromkeys([*by, outcome, *variables])), weight)
     sized = patterns.withColumn("_size", F.sum(COUNT).over(Window.partitionBy(*by)))
     return sized.filter(f"_size >= {min_rows}").groupBy(*by).applyInArrow(fit_group, schema)
-
-
-def compare_slopes(
-    df: DataFrame,
-    outcome: str,
-    terms: Sequence[Term],
-    by: Sequence[str],
-    hypotheses: Mapping[str, Sequence[Term]],
-) -> DataFrame:
-    """F tests of whether slopes differ between any number of groups.
-
-    The base model has common slopes and an intercept per group. Each named hypothesis compares it
-    with the model in which the listed terms have a slope per group. Every group projects out its
-    own columns and Spark adds up what remains, so no matrix grows with the number of groups.
-    """
-    sums = group_sums(df, outcome, terms, by)
-    layout = sums.layout
-    own_columns = [sums.design.belongs_to([(), *own]) for own in ([], *hypotheses.values())]
-
-    def summands(groups: pa.RecordBatch) -> Sums:
-        gram = _rows_of(groups["_sums"], layout.max() + 1)[:, layout]
-        ranks, remainders = [], []
-        for own in own_columns:
-            inverse, kept = ordered_inverse(gram[:, :-1, :-1], own)
-            ranks.append(kept.sum())
-            remainders.append((gram - gram[:, :, :-1] @ inverse @ gram[:, :-1, :]).sum(0))
-        return groups["n"].to_numpy().sum(), diagonal(gram).sum(0), ranks, remainders
-
-    n, squares, own_ranks, remainders = sum_batches(
-        sums.table.select("n", "_sums"), summands, _GROUPS_PER_BATCH
-    )
-    common = least_squares(remainders, ~np.array(own_columns), squares)
-    ranks = own_ranks.astype(int) + common.kept.sum(1)
-    df1, df2 = ranks[1:] - ranks[0], int(n) - ranks[1:]
-    gain = np.maximum(common.rss[0] - common.rss[1:], 0)
-    f = ratio(ratio(gain, df1), ratio(common.rss[1:], df2))
-    records = [
-        {"hypothesis": name, "n": int(n), "df1": df1[i], "df2": df2[i], "f": f[i]}
-        for i, name in enumerate(hypotheses)
-    ]
-    types = {"hypothesis": pa.string(), **dict.fromkeys(("n", "df1", "df2"), pa.int64())}
-    tests = small_frame(df.sparkSession, records, {**types, "f": pa.float64()})
-    return with_p_values(tests, p_value=distributions.f_tail("f", "df1", "df2"))

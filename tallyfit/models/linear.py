@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyfit.models.algebra import least_squares, ordered_inverse, ratio, total_squares
+from tallyfit.models.algebra import least_squares, ratio, total_squares
 from tallyfit.models.design import Term
 from tallyfit.models.fit import Fit, Moments
-from tallyfit.models.sample import Batch, Sample, as_sample
-from tallyfit.models.summation import Sums
+from tallyfit.models.sample import Sample, as_sample
 
 
 def ols(
@@ -29,7 +27,7 @@ def ols(
     sampling weights; on rows that cannot be tallied they take a second pass.
     """
     fit = fit_linear(as_sample(data, outcome, terms, weight), outcome, terms)
-    return with_sandwich(fit, ratio(fit.n, fit.dof)) if robust else fit
+    return fit.with_sandwich(ratio(fit.n, fit.dof)) if robust else fit
 
 
 def fit_linear(sample: Sample, outcome: str, terms: Sequence[Term]) -> Fit:
@@ -47,19 +45,4 @@ def fit_linear(sample: Sample, outcome: str, terms: Sequence[Term]) -> Fit:
         "adj_r_squared": float(1 - ratio(rss, tss) * ratio(n - 1, dof)),
     }
     cov = inverse * ratio(rss, dof)
-    return Fit(sample, outcome, design, moments, False, beta, cov, kept, measures)
-
-
-def with_sandwich(fit: Fit, correction: float) -> Fit:
-    """A linear fit with White's (1980) covariance, times a small-sample ``correction``."""
-    beta = fit.beta
-
-    def summands(batch: Batch) -> Sums:
-        x = batch.matrix()
-        return [(x.T * (batch.squared_weight * (batch.y - x @ beta) ** 2)) @ x]
-
-    (meat,) = fit.sample.total(fit.design, fit.outcome, summands)
-    if fit.measures["rss"] == 0:
-        meat = np.zeros_like(meat)
-    bread, _ = ordered_inverse(fit.moments.gram[:-1, :-1], fit.estimated)
-    return replace(fit, cov=correction * bread @ meat @ bread)
+    return Fit(sample, outcome, design, moments, beta, cov, inverse, kept, measures)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from typing import NamedTuple
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyfit.errors import ConvergenceError
-from tallyfit.models.algebra import ordered_inverse, ratio
+from tallyfit.models.algebra import NOISE, ordered_inverse, probabilities
 from tallyfit.models.design import Term
 from tallyfit.models.fit import Fit
 from tallyfit.models.linear import fit_linear
@@ -23,23 +23,11 @@ from tallyfit.variables import Variable
 MAX_STEPS = 50
 # Newton's method has converged once no coefficient moves the log-odds by more than this.
 TOLERANCE = 1e-9
+# Under separation, every step moves some log-odds by about 1.
 _CLEAR_MOVE = 0.5
 _MEASURES = ("log_likelihood", "null_log_likelihood", "mcfadden", "nagelkerke")
 
 
-def probabilities(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probabilities of 1 and of 0, each accurate even where the other is almost certain."""
-    odds = np.exp(-np.abs(log_odds))
-    likely, unlikely = 1 / (1 + odds), odds / (1 + odds)
-    return np.where(log_odds >= 0, likely, unlikely), np.where(log_odds >= 0, unlikely, likely)
-
-
-def as_binary(df: DataFrame, outcome: str) -> DataFrame:
-    """Declare a plain 0/1 column a factor, so that rows can be tallied by it."""
-    variable = Variable.of(df, outcome)
-    return df if variable.is_factor else annotate(df, [variable.with_levels((0, 1))])
-
-
 def logit(
     data: DataFrame | Sample,
     outcome: str,
@@ -55,7 +43,7 @@ def logit(
     ``strict``, gives a fit in which nothing is estimated.
     """
     if isinstance(data, DataFrame):
-        data = as_binary(data, outcome)
+        data = _as_binary(data, outcome)
     fit = fit_logistic(as_sample(data, outcome, terms, weight), outcome, terms, robust)
     if strict and not fit.rank:
         raise ConvergenceError(
@@ -64,32 +52,28 @@ def logit(
     return fit
 
 
+def _as_binary(df: DataFrame, outcome: str) -> DataFrame:
+    """Declare a plain 0/1 column a factor, so that rows can be tallied by it."""
+    variable = Variable.of(df, outcome)
+    return df if variable.is_factor else annotate(df, [variable.with_levels((0, 1))])
+
+
 def fit_logistic(sample: Sample, outcome: str, terms: Sequence[Term], robust: bool) -> Fit:
     """The logistic fit on a sample, of rank 0 if there is no finite maximum."""
     with sample.for_many_passes() as held:
         linear = fit_linear(held, outcome, terms)
         if not linear.moments.binary_outcome:
             raise ValueError(f"{outcome} has values other than 0 and 1")
-        maximum = _maximise(linear) if linear.n else None
-        if maximum and robust:
-            maximum = maximum._replace(cov=_sandwich(linear, maximum))
-    fit = replace(linear, sample=sample, logistic=True)
-    if maximum:
-        measures = _pseudo_r_squared(linear, maximum.log_likelihood)
-        return replace(fit, beta=maximum.beta, cov=maximum.cov, measures=measures)
-    return replace(
-        fit,
-        beta=np.zeros_like(fit.beta),
-        cov=np.zeros_like(fit.cov),
-        estimated=np.zeros_like(fit.estimated),
-        measures=dict.fromkeys(_MEASURES, math.nan),
-    )
-
-
-class _Maximum(NamedTuple):
-    beta: np.ndarray
-    cov: np.ndarray
-    log_likelihood: float
+        fit = _maximise(linear) if linear.n else None
+        if fit and robust:
+            fit = fit.with_sandwich(fit.n / (fit.n - 1))
+    return replace(fit or _unsolved(linear), sample=sample)
+
+
+def _unsolved(linear: Fit) -> Fit:
+    fields = ("beta", "cov", "bread", "estimated")
+    zeros = {name: np.zeros_like(getattr(linear, name)) for name in fields}
+    return replace(linear, logistic=True, measures=dict.fromkeys(_MEASURES, math.nan), **zeros)
 
 
 def _likelihood(linear: Fit, beta: np.ndarray, step: np.ndarray) -> Sums:
@@ -108,13 +92,13 @@ def _likelihood(linear: Fit, beta: np.ndarray, step: np.ndarray) -> Sums:
             -batch.weight @ np.logaddexp(0, -margin),
             (batch.weight * sign * miss) @ x,
             (x.T * (batch.weight * hit * miss)) @ x,
-            [np.count_nonzero(moved > _CLEAR_MOVE), np.count_nonzero(moved < -TOLERANCE)],
+            [np.count_nonzero(moved > _CLEAR_MOVE), np.count_nonzero(moved < -NOISE)],
         )
 
     return linear.sample.total(linear.design, linear.outcome, summands)
 
 
-def _maximise(linear: Fit) -> _Maximum | None:
+def _maximise(linear: Fit) -> Fit | None:
     """Newton's method with step halving; None if the coefficients run off to infinity.
 
     They do if a step helps some rows and harms none, since it could be repeated forever. Separation
@@ -137,23 +121,12 @@ def _maximise(linear: Fit) -> _Maximum | None:
             return None
         step = inverse @ score
         if np.abs(step * sizes).max() < TOLERANCE:
-            return _Maximum(beta + step, inverse, float(value))
+            solved = replace(linear, logistic=True, beta=beta + step, cov=inverse, bread=inverse)
+            return replace(solved, measures=_pseudo_r_squared(linear, float(value)))
         best, best_value, beta = beta, value, beta + step
     return None
 
 
-def _sandwich(linear: Fit, maximum: _Maximum) -> np.ndarray:
-    beta = maximum.beta
-
-    def summands(batch: Batch) -> Sums:
-        x = batch.matrix()
-        residual = batch.y - probabilities(x @ beta)[0]
-        return [(x.T * (batch.squared_weight * residual**2)) @ x]
-
-    (meat,) = linear.sample.total(linear.design, linear.outcome, summands)
-    return ratio(linear.n, linear.n - 1) * maximum.cov @ meat @ maximum.cov
-
-
 def _pseudo_r_squared(linear: Fit, log_likelihood: float) -> dict[str, float]:
     """McFadden's (1974) and Nagelkerke's (1991) measures, with weights scaled to average 1."""
     gram = linear.moments.gram
@@ -170,24 +143,13 @@ def without_perfect_levels(sample: Sample, outcome: str, factors: Sequence[str])
     Such a level has no finite log-odds. Removing its rows can make another level perfect, so this
     repeats until none is left.
     """
-    while True:
-        design = sample.design(factors)
-
-        def summands(batch: Batch) -> Sums:
-            return [
-                [
-                    np.bincount(batch.values[name].astype(int), batch.y == y, len(factor.levels))
-                    for y in (0, 1)
-                ]
-                for name, factor in batch.design.variables.items()
-            ]
-
-        narrowed = sample
-        for name, counts in zip(design.variables, sample.total(design, outcome, summands)):
-            perfect = np.count_nonzero(counts, axis=0) == 1
-            if perfect.any():
-                levels = design.variables[name].levels
-                narrowed = narrowed.where(name, [v for v, out in zip(levels, perfect) if not out])
-        if narrowed is sample:
-            return sample
-        sample = narrowed
+
+    def summands(batch: Batch) -> Sums:
+        return [[batch.count_by_level(name, batch.y == y) for y in (0, 1)] for name in factors]
+
+    narrowed = sample
+    for name, counts in zip(factors, sample.total(sample.design(factors), outcome, summands)):
+        perfect = np.count_nonzero(counts, axis=0) == 1
+        if perfect.any():
+            narrowed = narrowed.where(name, list(compress(sample.variables[name].levels, ~perfect)))
+    return sample if narrowed is sample else without_perfect_levels(narrowed, outcome, factors)

@@ -69,10 +69,15 @@ class Batch:
         """The design matrix, as observed or with some variables changed for everybody."""
         return self.design.matrix({**self.values, **(changes or {})}, len(self.y))
 
+    def count_by_level(self, factor: str, where: np.ndarray | bool = True) -> np.ndarray:
+        """The number of respondents at each level of a factor."""
+        n_levels = len(self.design.variables[factor].levels)
+        return np.bincount(self.values[factor].astype(int), self.count * where, n_levels)
+
 
 @dataclass(frozen=True, eq=False)
 class Sample:
-    """Respondents prepared for estimation by ``tally``. Each model drops its own incomplete rows."""
+    """Respondents as prepared by ``tally``. Each model on them drops its own incomplete rows."""
 
     spark: SparkSession | None
     rows: DataFrame | Packed | pa.Table
@@ -155,10 +160,13 @@ def tally(
         *(quoted(variable.name) for variable in declared),
         *(f"{sql} AS {name}" for name, sql in measures.items()),
     )
-    return _of_rows(rows, declared)
+    typical = typical_values(rows, [v.name for v in declared if not v.is_factor])
+    return Sample(df.sparkSession, rows, with_observed_levels(rows, declared), typical)
 
 
 def _of_patterns(patterns: DataFrame, declared: Sequence[Variable]) -> Sample:
+    """Hold the tally locally if the declared levels, or else a count, show it to be small."""
+
     def capacity(variables: Iterable[Variable]) -> int:
         return BATCH_ENTRIES // (1 + sum(len(variable.levels) for variable in variables))
 
@@ -172,11 +180,6 @@ def _of_patterns(patterns: DataFrame, declared: Sequence[Variable]) -> Sample:
     return Sample(patterns.sparkSession, rows, variables)
 
 
-def _of_rows(rows: DataFrame, declared: Sequence[Variable]) -> Sample:
-    typical = typical_values(rows, [v.name for v in declared if not v.is_factor])
-    return Sample(rows.sparkSession, rows, with_observed_levels(rows, declared), typical)
-
-
 def typical_values(df: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
     """A value from within the range of each numeric column, to measure it from.
 

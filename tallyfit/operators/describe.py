@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType
 from tallyfit.functions import sql_text, with_interval
 from tallyfit.functions.inference import CONFIDENCE
 from tallyfit.functions.sql_text import literal, number_of_rows, quoted
-from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.variables import is_fractional, missing_sql
 
 # A sketch of 2**15 registers counts distinct values with a standard error of 0.6%.
@@ -65,7 +65,7 @@ def summarize(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         F.expr("max(value) AS max_value"),
     )
     others = f"* EXCEPT ({', '.join([*keys, PLACE])})"
-    return summaries.selectExpr(*keys, f"{name_of_place(columns)} AS var_name", others)
+    return summaries.selectExpr(*keys, f"{by_place(map(literal, columns))} AS var_name", others)
 
 
 def approximate_quartiles(

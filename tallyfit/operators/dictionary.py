@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tallyfit.functions.sql_text import is_in, quoted
+from tallyfit.functions.sql_text import is_in, literal, quoted
 from tallyfit.operators.labels import annotate, label_variables
-from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.session import fetch
 from tallyfit.variables import ValueLabel, Variable
 
@@ -65,14 +65,14 @@ def undeclared_codes(df: DataFrame, spread_over: str) -> DataFrame:
         missing = is_in("value_code", (entry.code for entry in entries if entry.missing))
         suspects.append(f"IF({sound}, NULL, {code})")
         marked.append(f"{PLACE} = {place} AND {missing}")
-    long = lengthen(df, suspects or ["int(NULL)"], "value_code", [f"{quoted(spread_over)} AS _group"])
     counts = (
-        long.filter("value_code IS NOT NULL")
+        lengthen(df, suspects or ["int(NULL)"], "value_code", [f"{quoted(spread_over)} AS _group"])
+        .filter("value_code IS NOT NULL")
         .groupBy(PLACE, "value_code")
         .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT _group) AS n_groups"))
     )
     return counts.selectExpr(
-        f"string({name_of_place([variable.name for variable in checked])}) AS var_name",
+        f"string({by_place(literal(variable.name) for variable in checked)}) AS var_name",
         "value_code",
         f"IF({' OR '.join(marked) or 'false'}, 'missing_code', 'undeclared') AS problem",
         "n",

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import Value, is_in, lookup, quoted
+from tallyfit.functions.sql_text import Value, lookup, quoted
 from tallyfit.variables import Variable
 
 
@@ -51,7 +51,7 @@ def as_factor(
     factor = replace(variable, levels=tuple(levels), labels=tuple(labels), open=keep_others)
     if keep_others:
         return annotate(df, [factor])
-    declared = F.expr(f"IF({is_in(quoted(column), levels)}, {quoted(column)}, NULL)")
+    declared = F.expr(factor.level_sql())
     return df.withColumn(column, declared.alias(column, metadata=factor.metadata()))
 
 

@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyfit.functions import sql_text
 from tallyfit.functions.sql_text import Value, literal, quoted
-from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.operators.tabulate import count_by
 from tallyfit.variables import Variable, is_fractional, require_columns
 
 
 @dataclass(frozen=True)
 class Between:
-    """An inclusive range. An end that is None is open."""
+    """An inclusive range of finite numbers. An end that is None is open."""
 
     low: float | None = None
     high: float | None = None
 
+    def contains_sql(self, value: str, truncate: bool) -> str:
+        """SQL that is true where ``value``, or its whole part, is in the range.
+
+        Truncation moves the bounds instead of the value, so the test stays a plain comparison that
+        a scan can apply. NaN fails it, because Spark ranks NaN above infinity.
+        """
+        if self.low is None:
+            lower = f"> {literal(-math.inf)}"
+        elif truncate and self.low <= 0:
+            lower = f"> {math.ceil(self.low) - 1}"
+        else:
+            lower = f">= {literal(math.ceil(self.low) if truncate else self.low)}"
+        if self.high is None:
+            upper = f"< {literal(math.inf)}"
+        elif truncate and self.high >= 0:
+            upper = f"< {math.floor(self.high) + 1}"
+        else:
+            upper = f"<= {literal(math.floor(self.high) if truncate else self.high)}"
+        return f"{value} {lower} AND {value} {upper}"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -31,14 +53,6 @@ class Level:
     label: str
     values: Sequence[Value] | Between
 
-    def matches(self, source: str) -> str:
-        """SQL that is true where ``source`` belongs to this level."""
-        if not isinstance(self.values, Between):
-            return sql_text.is_in(source, self.values)
-        ends = ((">=", self.values.low), ("<=", self.values.high))
-        tests = [f"{source} {sign} {literal(end)}" for sign, end in ends if end is not None]
-        return " AND ".join(tests) or f"{source} IS NOT NULL"
-
 
 @dataclass(frozen=True)
 class Recode:
@@ -63,28 +77,57 @@ class Recode:
             self.name, self.label, tuple(labels), tuple(labels.values()), self.keep_unmatched
         )
 
-    def source_sql(self, df: DataFrame) -> str:
-        """SQL for the value that the levels are tested on."""
-        if not is_fractional(df, self.source) and not self.truncate:
-            return quoted(self.source)
-        return sql_text.truncated(self.source) if self.truncate else sql_text.finite(self.source)
-
-    def level_sql(self, source: str) -> str:
-        """SQL for the level of the value ``source``."""
-        arms = " ".join(f"WHEN {level.matches(source)} THEN {level.code}" for level in self.levels)
-        return f"CASE {arms} ELSE {source if self.keep_unmatched else 'NULL'} END"
-
     def column(self, df: DataFrame) -> Column:
         """The factor as a named and labelled column of ``df``."""
-        level = F.expr(self.level_sql(self.source_sql(df)))
+        otherwise = self.source_sql(df) if self.keep_unmatched else "NULL"
+        level = F.expr(self.level_sql(quoted(self.source), otherwise))
         return level.alias(self.name, metadata=self.variable.metadata())
 
-
-def recode(df: DataFrame, rules: Iterable[Recode]) -> DataFrame:
-    """Add or replace one factor per rule. All rules see the columns as they were before."""
-    rules = list(rules)
-    require_columns(df, (rule.source for rule in rules))
-    return df.withColumns({rule.name: rule.column(df) for rule in rules})
+    def source_sql(self, df: DataFrame) -> str:
+        """SQL for the source as the rule sees it: finite, and truncated if so declared."""
+        if self.truncate:
+            return sql_text.truncated(self.source)
+        return (sql_text.finite if is_fractional(df, self.source) else quoted)(self.source)
+
+    def level_sql(self, value: str, otherwise: str = "NULL") -> str:
+        """SQL for the code of the first level that takes ``value``."""
+        arms = (f"WHEN {self._takes([level], value)} THEN {level.code}" for level in self.levels)
+        return f"CASE {' '.join(arms)} ELSE {otherwise} END"
+
+    def present_sql(self, df: DataFrame) -> str:
+        """SQL on the source alone that is true where the factor will have a level."""
+        if self.keep_unmatched:
+            return f"{self.source_sql(df)} IS NOT NULL"
+        whole = isinstance(df.schema[self.source].dataType, IntegralType)
+        return self._takes(self.levels, quoted(self.source), whole)
+
+    def _takes(self, levels: Sequence[Level], value: str, whole: bool = False) -> str:
+        ranges, listed = [], []
+        for level in levels:
+            if isinstance(level.values, Between):
+                ranges.append(level.values)
+            elif self.truncate:
+                ranges += [Between(code, code) for code in level.values]
+            else:
+                listed += level.values
+        # On whole numbers, one range is a cheaper test than a run of codes.
+        if whole and listed and {min(listed) + i for i in range(len(listed))} == set(listed):
+            ranges, listed = [*ranges, Between(min(listed), max(listed))], []
+        tests = [between.contains_sql(value, self.truncate) for between in ranges]
+        return f"({' OR '.join([sql_text.is_in(value, listed), *tests])})"
+
+
+def recode(df: DataFrame, rules: Iterable[Recode], complete_in: Sequence[str] = ()) -> DataFrame:
+    """Add or replace one factor per rule. All rules see the columns as they were before.
+
+    Rows that would lack one of the factors ``complete_in`` are deleted. Unlike ``complete_cases``
+    afterwards, this tests the stored values, so the filter reaches the scan.
+    """
+    named = {rule.name: rule for rule in rules}
+    require_columns(df, (rule.source for rule in named.values()))
+    tests = [named[name].present_sql(df) for name in complete_in]
+    rows = df.filter(" AND ".join(tests)) if tests else df
+    return rows.withColumns({name: rule.column(df) for name, rule in named.items()})
 
 
 def dichotomize(
@@ -111,16 +154,13 @@ def recode_audit(df: DataFrame, rules: Iterable[Recode], count: str | None = Non
     require_columns(df, (rule.source for rule in rules))
     sources = [f"double({rule.source_sql(df)})" for rule in rules]
     long = lengthen(df, sources, "value", [quoted(count)] if count else [])
-
-    def by_rule(expressions: Iterable[str]) -> str:
-        return f"array({', '.join(expressions)})[{PLACE}]"
-
-    shown = by_rule("try_cast(value AS INT)" if rule.truncate else "value" for rule in rules)
-    matched = by_rule(replace(rule, keep_unmatched=False).level_sql("value") for rule in rules)
+    shown = by_place("try_cast(value AS INT)" if rule.truncate else "value" for rule in rules)
+    matched = by_place(rule.level_sql("value") for rule in rules)
+    kept = by_place("value" if rule.keep_unmatched else "NULL" for rule in rules)
     pairs = count_by(long, [PLACE, "value"], count).selectExpr(
-        f"{name_of_place([rule.name for rule in rules])} AS factor",
+        f"{by_place(literal(rule.name) for rule in rules)} AS factor",
         f"double({shown}) AS source_value",
-        f"double({by_rule(rule.level_sql('value') for rule in rules)}) AS level",
+        f"double(coalesce({matched}, {kept})) AS level",
         f"{shown} IS NOT NULL AND {matched} IS NULL AS unmapped",
         "n",
     )

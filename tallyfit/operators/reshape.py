@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,9 @@ from tallyfit.variables import Variable, with_observed_levels
 PLACE = "_place"
 
 
-def lengthen(df: DataFrame, values: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+def lengthen(
+    df: DataFrame, values: Sequence[str], name: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per row and SQL expression in ``values``, whose index is in the column ``PLACE``.
 
     Grouping by that index is much cheaper than by a name, so names are put back after aggregating.
@@ -22,9 +24,9 @@ def lengthen(df: DataFrame, values: Sequence[str], name: str, keep: Sequence[str
     return df.selectExpr(*keep, f"posexplode(array({', '.join(values)})) AS ({PLACE}, {name})")
 
 
-def name_of_place(names: Sequence[str]) -> str:
-    """SQL for the name that belongs to a row's ``PLACE``."""
-    return f"array({', '.join(map(literal, names))})[{PLACE}]"
+def by_place(expressions: Iterable[str]) -> str:
+    """SQL for the expression that belongs to a row's ``PLACE``."""
+    return f"array({', '.join(expressions)})[{PLACE}]"
 
 
 def widen(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions import has_usable_weight, percent
 from tallyfit.functions.sql_text import literal, number_of_rows, quoted
 from tallyfit.operators.ordering import level_order
-from tallyfit.operators.reshape import PLACE, lengthen, name_of_place
+from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.operators.rows import complete_cases, is_complete
 from tallyfit.variables import Variable
 
@@ -32,7 +32,7 @@ def count_each(
     keep = [quoted(name) for name in (*by, count) if name]
     long = lengthen(df, [quoted(name) for name in columns], "level", keep)
     counts = count_by(long, [PLACE, "level", *by], count)
-    return counts.selectExpr(f"{name_of_place(columns)} AS factor", f"* EXCEPT ({PLACE})")
+    return counts.selectExpr(f"{by_place(map(literal, columns))} AS factor", f"* EXCEPT ({PLACE})")
 
 
 def _with_running_shares(

@@ -9,13 +9,14 @@ from tallyfit import models
 from tallyfit import operators as ops
 from tallyfit.functions import with_test
 from tallyfit.plans import inputs
-from tallyfit.study.archive import MIN_GROUP_SIZE, ROUND, recode_rounds
 from tallyfit.study.coding import (
     BIVARIATE_MODEL,
     FACTORS,
     INTERACTION_MODEL,
+    MIN_GROUP_SIZE,
     OUTCOME,
     RETIRED,
+    ROUND,
     SEXES,
 )
 
@@ -23,13 +24,13 @@ _TREATMENT = "coefficients['treatment=1']"
 
 
 def _fits_by_sex(spark: SparkSession, data_dir: str) -> dict[int, models.Fit]:
-    return models.split_fits(inputs.recoded(spark, data_dir), OUTCOME, FACTORS, "geschlecht")
+    return models.split_fits(inputs.model_sample(spark, data_dir), OUTCOME, FACTORS, "geschlecht")
 
 
 def _test_of_sexes(
     spark: SparkSession, data_dir: str, method: str, only: list[str] | None = None
 ) -> DataFrame:
-    rows = inputs.recoded(spark, data_dir)
+    rows = inputs.model_sample(spark, data_dir)
     return models.compare_groups(rows, OUTCOME, FACTORS, "geschlecht", method, only)
 
 
@@ -53,7 +54,7 @@ def stacked_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model in which every term is crossed with the respondent's sex."""
     terms = models.cross(FACTORS, "geschlecht")
-    return models.ols(inputs.recoded(spark, data_dir), OUTCOME, terms).coefficients()
+    return models.ols(inputs.model_sample(spark, data_dir), OUTCOME, terms).coefficients()
 
 
 def wald_joint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def cross_model_single(spark: SparkSession, data_dir: str) -> DataFrame:
 def retiree_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 3 with and without the retired, and how far each estimate shifts, from one scan."""
     active = F.expr(f"int(mnactic != {RETIRED})")
-    rows = inputs.recoded(spark, data_dir).withColumn("active", active)
+    rows = inputs.model_sample(spark, data_dir).withColumn("active", active)
     sample = models.tally(ops.as_factor(rows, "active", [1]), [OUTCOME, *FACTORS, "active"])
     fits = {
         "all": models.ols(sample, OUTCOME, INTERACTION_MODEL),
@@ -96,7 +97,7 @@ def retiree_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 2 for every country, each with the base levels and terms that its own data allow."""
-    rows = inputs.recoded(spark, data_dir).filter("cntry IS NOT NULL")
+    rows = inputs.model_sample(spark, data_dir).filter("cntry IS NOT NULL")
     fits = models.ols_by(rows, OUTCOME, FACTORS, ["cntry"], min_rows=MIN_GROUP_SIZE)
     terms = with_test(models.by_term(fits).selectExpr("*", "n - model_rank AS dof"), "dof")
     return terms.select("cntry", "term", "estimate", "std_error", "p_value", "n", "r_squared")
@@ -104,7 +105,7 @@ def ols_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_by_interviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment's effect in model 2 for every interviewer, to find unusual ones."""
-    rows = inputs.recoded(spark, data_dir).filter("intnum IS NOT NULL")
+    rows = inputs.model_sample(spark, data_dir).filter("intnum IS NOT NULL")
     results = {
         "model_rank": "model_rank",
         "estimate": f"{_TREATMENT}.estimate",
@@ -117,7 +118,7 @@ def ols_by_interviewer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the treatment's effect, or any slope, differ between the countries?"""
-    rows = inputs.recoded(spark, data_dir).filter("cntry IS NOT NULL")
+    rows = inputs.model_sample(spark, data_dir).filter("cntry IS NOT NULL")
     hypotheses = {"treatment": ["treatment"], "all_slopes": FACTORS}
     return models.compare_slopes(rows, OUTCOME, FACTORS, ["cntry"], hypotheses)
 
@@ -127,7 +128,7 @@ def compare_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It uses model 1, because the controls are not asked alike in both.
     """
-    rows = recode_rounds(inputs.all_respondents(spark, data_dir), ["cntry", OUTCOME, "treatment"])
+    rows = inputs.both_rounds(spark, data_dir, inputs.recoded, ["cntry", OUTCOME, "treatment"])
     known = rows.filter("cntry IS NOT NULL")
     effects = models.ols_by(known, OUTCOME, BIVARIATE_MODEL, [ROUND, "cntry"]).selectExpr(
         ROUND,

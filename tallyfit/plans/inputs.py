@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit import operators as ops
 from tallyfit.sources import read_table
-from tallyfit.study.coding import CODINGS, VALID_RANGES
+from tallyfit.study.coding import CODINGS, ROUND, VALID_RANGES
 
 RESPONDENT = ("idno", "cntry")
 
@@ -21,6 +23,14 @@ def all_respondents(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     return {number: respondents(spark, data_dir, number) for number in CODINGS}
 
 
+def both_rounds(
+    spark: SparkSession, data_dir: str, table: Callable[..., DataFrame], columns: Sequence[str]
+) -> DataFrame:
+    """Some columns of one of the tables below, for all survey rounds, marked by ``survey_round``."""
+    tables = {number: table(spark, data_dir, number).select(*columns) for number in CODINGS}
+    return ops.stack_tables(tables, ROUND)
+
+
 def recoded(spark: SparkSession, data_dir: str, survey_round: int = 3) -> DataFrame:
     """All interview records of a survey round with the study's factors added."""
     return CODINGS[survey_round].recode(respondents(spark, data_dir, survey_round))
@@ -31,6 +41,11 @@ def analytic_sample(spark: SparkSession, data_dir: str, survey_round: int = 3) -
     return CODINGS[survey_round].analytic_sample(respondents(spark, data_dir, survey_round))
 
 
+def model_sample(spark: SparkSession, data_dir: str, survey_round: int = 3) -> DataFrame:
+    """The recoded records that have the outcome and all factors."""
+    return CODINGS[survey_round].model_sample(respondents(spark, data_dir, survey_round))
+
+
 def numeric_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recoded records of survey round 3 whose age and attitude items are all real answers."""
     valid = (f"{name} BETWEEN {low} AND {high}" for name, (low, high) in VALID_RANGES.items())

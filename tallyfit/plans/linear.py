@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit import models
 from tallyfit import operators as ops
 from tallyfit.plans import inputs
-from tallyfit.study.archive import ROUND, recode_rounds
 from tallyfit.study.coding import (
     BINARY_OUTCOME,
     BIVARIATE_MODEL,
@@ -17,6 +16,7 @@ from tallyfit.study.coding import (
     NESTED_MODELS,
     NUMERIC_MODEL,
     OUTCOME,
+    ROUND,
     WEIGHT,
 )
 
@@ -29,17 +29,18 @@ def ols_bivariate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 2: disapproval on the treatment and all control factors."""
-    return models.ols(inputs.recoded(spark, data_dir), OUTCOME, FACTORS).coefficients()
+    return models.ols(inputs.model_sample(spark, data_dir), OUTCOME, FACTORS).coefficients()
 
 
 def ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 3, in which the treatment's effect may differ with a child at home."""
-    return models.ols(inputs.recoded(spark, data_dir), OUTCOME, INTERACTION_MODEL).coefficients()
+    rows = inputs.model_sample(spark, data_dir)
+    return models.ols(rows, OUTCOME, INTERACTION_MODEL).coefficients()
 
 
 def ols_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 2 with survey weights, with classical next to robust standard errors."""
-    sample = models.tally(inputs.recoded(spark, data_dir), [OUTCOME, *FACTORS], WEIGHT)
+    sample = models.tally(inputs.model_sample(spark, data_dir), [OUTCOME, *FACTORS], WEIGHT)
     fits = {
         "classical": models.ols(sample, OUTCOME, FACTORS),
         "robust": models.ols(sample, OUTCOME, FACTORS, robust=True),
@@ -57,7 +58,7 @@ def ols_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 2 for disapproving at all, whose coefficients are differences in probability."""
-    return models.ols(inputs.recoded(spark, data_dir), BINARY_OUTCOME, FACTORS).coefficients()
+    return models.ols(inputs.model_sample(spark, data_dir), BINARY_OUTCOME, FACTORS).coefficients()
 
 
 def ols_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +67,10 @@ def ols_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model 2 with an indicator for every district, a design of several hundred columns."""
-    fit = models.ols(inputs.recoded(spark, data_dir), OUTCOME, [*FACTORS, "region_code"])
-    return fit.coefficients().select("term", "estimate", "std_error", "n")
+    """Model 2 with an indicator for every district, however many there are."""
+    rows = inputs.model_sample(spark, data_dir)
+    table = models.ols_with_group_effects(rows, OUTCOME, FACTORS, "region_code")
+    return table.select("term", "estimate", "std_error", "n")
 
 
 def _nested_fits(spark: SparkSession, data_dir: str) -> dict[str, models.Fit]:
@@ -89,13 +91,13 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ame_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment's average marginal effect with and without a child at home."""
-    fit = models.ols(inputs.recoded(spark, data_dir), OUTCOME, INTERACTION_MODEL)
-    return models.marginal_effects(fit, ["treatment"], by="child").drop("term")
+    fit = models.ols(inputs.model_sample(spark, data_dir), OUTCOME, INTERACTION_MODEL)
+    return models.marginal_effects(fit, ["treatment"], by="child").filter("n > 0").drop("term")
 
 
 def effect_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and intervals of the treatment's effect by child status, per survey round."""
-    rows = recode_rounds(inputs.all_respondents(spark, data_dir), [OUTCOME, *FACTORS])
+    rows = inputs.both_rounds(spark, data_dir, inputs.model_sample, [OUTCOME, *FACTORS])
     charts = {
         number: models.effect_chart(fit, "treatment", "child", CHILD_AXIS)
         for number, fit in models.split_fits(rows, OUTCOME, INTERACTION_MODEL, ROUND).items()

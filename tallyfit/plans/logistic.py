@@ -12,12 +12,18 @@ from tallyfit import models
 from tallyfit import operators as ops
 from tallyfit.plans import inputs
 from tallyfit.plans.inputs import RESPONDENT
-from tallyfit.study.archive import MIN_GROUP_SIZE
-from tallyfit.study.coding import BINARY_OUTCOME, FACTORS, INTERACTION_MODEL, NUMERIC_MODEL, WEIGHT
+from tallyfit.study.coding import (
+    BINARY_OUTCOME,
+    FACTORS,
+    INTERACTION_MODEL,
+    MIN_GROUP_SIZE,
+    NUMERIC_MODEL,
+    WEIGHT,
+)
 
 
 def _main_fit(spark: SparkSession, data_dir: str) -> models.Fit:
-    return models.logit(inputs.recoded(spark, data_dir), BINARY_OUTCOME, FACTORS)
+    return models.logit(inputs.model_sample(spark, data_dir), BINARY_OUTCOME, FACTORS)
 
 
 def logit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +49,7 @@ def ame_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ame_logit_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment's effect per child status: within the observed groups, and for everybody."""
-    fit = models.logit(inputs.recoded(spark, data_dir), BINARY_OUTCOME, INTERACTION_MODEL)
+    fit = models.logit(inputs.model_sample(spark, data_dir), BINARY_OUTCOME, INTERACTION_MODEL)
     effects = {
         "by": models.marginal_effects(fit, ["treatment"], by="child"),
         "at": models.marginal_effects(fit, ["treatment"], at="child"),
@@ -54,7 +60,7 @@ def ame_logit_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-odds, odds ratios, marginal effects and the linear probability model side by side."""
-    sample = models.tally(inputs.recoded(spark, data_dir), [BINARY_OUTCOME, *FACTORS])
+    sample = models.tally(inputs.model_sample(spark, data_dir), [BINARY_OUTCOME, *FACTORS])
     logistic = models.logit(sample, BINARY_OUTCOME, FACTORS)
     linear = models.ols(sample, BINARY_OUTCOME, FACTORS)
     return models.binary_model_table(logistic, linear).drop("position", "label")
@@ -62,7 +68,7 @@ def binary_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logit_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with survey weights and robust standard errors."""
-    rows = inputs.recoded(spark, data_dir)
+    rows = inputs.model_sample(spark, data_dir)
     table = models.logit(rows, BINARY_OUTCOME, FACTORS, WEIGHT, robust=True).coefficients()
     return table.selectExpr("term", "estimate", "std_error AS robust_std_error", "n")
 
@@ -81,7 +87,7 @@ def ame_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model of every country. One without a solution is flagged, not an error."""
-    rows = inputs.recoded(spark, data_dir).filter("cntry IS NOT NULL")
+    rows = inputs.model_sample(spark, data_dir).filter("cntry IS NOT NULL")
     fits = models.logit_by(rows, BINARY_OUTCOME, FACTORS, ["cntry"], min_rows=MIN_GROUP_SIZE)
     return models.by_term(fits).select("cntry", "term", "estimate", "std_error", "n", "converged")
 

@@ -10,8 +10,7 @@ from tallyfit.functions import weight_or_zero
 from tallyfit.plans import inputs
 from tallyfit.plans.inputs import RECODED_SQL, RESPONDENT
 from tallyfit.session import checkpointed, concurrently, work_folder
-from tallyfit.study.archive import ROUND, recode_rounds
-from tallyfit.study.coding import ESSENTIAL, OUTCOME, WEIGHT
+from tallyfit.study.coding import CODINGS, OUTCOME, ROUND, WEIGHT
 
 _ANSWER_LABEL = f"{OUTCOME}_label AS answer_label"
 _ANSWER_LABEL_SQL = (
@@ -105,9 +104,8 @@ def survey_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the weighted answers by the sex of the person judged, per survey round."""
-    respondents = inputs.all_respondents(spark, data_dir)
-    rows = recode_rounds(respondents, [*ESSENTIAL, "treatment", WEIGHT])
-    sample = ops.complete_cases(rows, ESSENTIAL)
+    columns = [OUTCOME, "treatment", WEIGHT]
+    sample = inputs.both_rounds(spark, data_dir, inputs.analytic_sample, columns)
     shares = ops.survey_proportion(sample, OUTCOME, [ROUND, "treatment"], WEIGHT)
     return models.distribution_chart(shares, OUTCOME, "treatment").selectExpr(
         ROUND, "treatment", OUTCOME, "treatment_label", _ANSWER_LABEL, "pct", "bar_position"
@@ -130,8 +128,8 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     After the first save the latest survey round is published again on its own, as after a
     correction. That replaces its partition and leaves the other one.
     """
-    respondents = inputs.all_respondents(spark, data_dir)
-    rows = recode_rounds(respondents, ["cntry", "treatment", OUTCOME, WEIGHT])
+    columns = ["cntry", "treatment", OUTCOME, WEIGHT]
+    rows = inputs.both_rounds(spark, data_dir, inputs.recoded, columns)
     answered = ops.complete_cases(rows, ["treatment", OUTCOME])
     groups = [ROUND, "cntry", "treatment"]
     shares = ops.decode(ops.survey_proportion(answered, OUTCOME, groups, WEIGHT), [OUTCOME])
@@ -140,7 +138,7 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def publish(file_format: str) -> DataFrame:
         path = f"{output}/{file_format}"
-        for part in (table, table.filter(f"{ROUND} = {max(respondents)}")):
+        for part in (table, table.filter(f"{ROUND} = {max(CODINGS)}")):
             sources.write_results(part, path, file_format, [ROUND])
         return sources.read_results(spark, path, table.schema, file_format)
 

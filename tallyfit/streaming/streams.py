@@ -16,14 +16,23 @@ from pyspark.sql.types import StructType
 
 from tallyfit.streaming.table import StoredTable
 
+INCREMENT_BYTES_PER_CORE = 2**30
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_increment: int | None = None
 ) -> DataFrame:
-    """A folder that Parquet files arrive in, or one such file, as a stream with this schema."""
+    """A folder that Parquet files arrive in, or one such file, as a stream with this schema.
+
+    A backlog is taken in increments, so a stop loses little work. Their size follows that of the
+    cluster unless ``files_per_increment`` sets it.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * INCREMENT_BYTES_PER_CORE)
     # Spark follows a single file only if it is given as a pattern.
     parent, name = posixpath.split(path.rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.errors import StorageError
@@ -69,13 +70,20 @@ class StoredTable:
             self._commit(merge(rows), increment, [], version)
             return
         with cached(merge(rows)) as changes:
-            stored_keys = self._read(version.files, version).select(*keys, "_metadata.file_name")
-            hit = stored_keys.join(changes, list(keys), "left_semi").select("file_name").distinct()
-            names = set(fetch(hit, len(version.files), "stored files")["file_name"].to_pylist())
-            touched = {file for file in version.files if posixpath.basename(file) in names}
-            if touched:
-                changes = merge(self._read(sorted(touched), version).unionByName(changes))
-            self._commit(changes, increment, sorted(set(version.files) - touched), version)
+            touched = self._files_with_keys(changes.select(*keys), version)
+            merged = merge(self._read(touched, version).unionByName(changes)) if touched else changes
+            self._commit(merged, increment, sorted(set(version.files) - set(touched)), version)
+
+    def _files_with_keys(self, arriving: DataFrame, version: _Version) -> list[str]:
+        """The range of the arriving keys lets the scan skip most files by their statistics."""
+        keys = arriving.columns
+        ranges = arriving.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+        stored = self._read(version.files, version).select(*keys, "_metadata.file_name")
+        for key, (low, high) in zip(keys, ranges):
+            stored = stored.filter(F.col(key).between(low, high))
+        hit = stored.join(arriving, keys, "left_semi").select("file_name").distinct()
+        names = set(fetch(hit, len(version.files), "stored files")["file_name"].to_pylist())
+        return [file for file in version.files if posixpath.basename(file) in names]
 
     def _current(self) -> _Version:
         lists = self._folder.names("versions", ".json")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyfit import models, sources
 from tallyfit import operators as ops
-from tallyfit.models import Fit, Sample
+from tallyfit.models import Estimate, Fit, Sample
 from tallyfit.session import checkpointed, concurrently, small_frame
 from tallyfit.study.coding import (
     BINARY_OUTCOME,
@@ -218,10 +218,9 @@ class Study:
 
     def _findings(self, fits: Mapping[str, Fit], bars: DataFrame) -> DataFrame:
         """All coefficients, the treatment's effect by child status, and the weighted shares."""
-        effects = [
-            {**effect, "result": "effect", "item": f"child={effect['group']}"}
-            for effect in models.effect_records(fits["m3"], ["treatment"], at="child")
-        ]
+        effects = models.average_effects(fits["m3"], ["treatment"], at="child")
+        results = {name: fit.terms() for name, fit in fits.items()}
+        results["effect"] = [effect._replace(term=f"child={effect.group}") for effect in effects]
         shares = bars.selectExpr(
             "'share' AS result",
             f"concat('treatment=', treatment, ',y=', {OUTCOME}) AS item",
@@ -229,8 +228,7 @@ class Study:
             "double(NULL) AS std_error",
             "sum(n) OVER () AS n",
         )
-        records = _coefficient_records(fits) + effects
-        return small_frame(bars.sparkSession, records, _FINDING_TYPES).unionByName(shares)
+        return _as_findings(bars.sparkSession, results).unionByName(shares)
 
 
 class KeptCodesStudy(Study):
@@ -264,16 +262,17 @@ class KeptCodesStudy(Study):
 
     def _findings(self, fits: Mapping[str, Fit], bars: DataFrame) -> DataFrame:
         """The estimated coefficients of the three nested models."""
-        records = _coefficient_records({name: fits[name] for name in NESTED_MODELS})
-        return small_frame(bars.sparkSession, records, _FINDING_TYPES).dropna(subset="estimate")
+        results = {name: fits[name].terms() for name in NESTED_MODELS}
+        return _as_findings(bars.sparkSession, results).dropna(subset="estimate")
 
 
-def _coefficient_records(fits: Mapping[str, Fit]) -> list[dict]:
-    return [
-        {**record, "result": name, "item": record["term"]}
-        for name, fit in fits.items()
-        for record in fit.records()
+def _as_findings(spark: SparkSession, results: Mapping[str, Sequence[Estimate]]) -> DataFrame:
+    records = [
+        dict(estimate._asdict(), result=name, item=estimate.term)
+        for name, estimates in results.items()
+        for estimate in estimates
     ]
+    return small_frame(spark, records, _FINDING_TYPES)
 
 
 STUDY_ROUND_3 = Study("round3", ROUND_3)

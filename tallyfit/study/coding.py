@@ -18,9 +18,12 @@ from tallyfit.study.schemas import ITEMS
 from tallyfit.variables import require_columns
 
 HOME_COUNTRY = "AT"
+ROUND = "survey_round"
 WEIGHT = "pspwght"
 # The code of ``mnactic``, the main activity, for retired people.
 RETIRED = 6
+# A country or interviewer with fewer complete respondents gets no estimates.
+MIN_GROUP_SIZE = 30
 
 OUTCOME = "trad_family"
 BINARY_OUTCOME = "trad_family_bin"
@@ -73,8 +76,12 @@ class Coding:
         return ops.recode(df, (self.rules[name] for name in factors or self.rules))
 
     def analytic_sample(self, df: DataFrame) -> DataFrame:
-        """Recode, then delete the rows that lack the outcome, education or child status."""
-        return ops.complete_cases(self.recode(df), ESSENTIAL)
+        """The recoded rows that have the outcome, education and child status."""
+        return ops.recode(df, self.rules.values(), complete_in=ESSENTIAL)
+
+    def model_sample(self, df: DataFrame) -> DataFrame:
+        """The recoded rows that have the outcome and all factors."""
+        return ops.recode(df, self.rules.values(), complete_in=(OUTCOME, *FACTORS))
 
     def harmonize(self, df: DataFrame) -> DataFrame:
         """All respondents in the labelled layout that is common to the survey rounds."""

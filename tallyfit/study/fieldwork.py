@@ -67,7 +67,7 @@ def keep_interaction_model(
     The state is the tally of answer patterns, so a refit never goes back to earlier interviews.
     """
     columns = [OUTCOME, *FACTORS]
-    patterns = ops.count_by(ops.complete_cases(coding.recode(interviews), columns), columns)
+    patterns = ops.count_by(coding.model_sample(interviews), columns)
 
     def refit(current: DataFrame) -> DataFrame:
         sample = models.tally(current, columns, count="n")

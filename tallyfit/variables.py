@@ -79,6 +79,7 @@ class Variable:
 
     @property
     def is_factor(self) -> bool:
+        """Whether the column counts as categories rather than as a number."""
         return self.levels is not None
 
     @property
@@ -97,6 +98,11 @@ class Variable:
         levels = tuple(levels)
         return replace(self, levels=levels, labels=tuple(map(self.label_of, levels)))
 
+    def level_sql(self) -> str:
+        """SQL for the column's value if that is one of the levels, else NULL."""
+        value = quoted(self.name)
+        return f"IF({sql_text.is_in(value, self.levels)}, {value}, NULL)"
+
     def position_sql(self, expression: str | None = None) -> str:
         """SQL for a value's place among the levels, from 0; NULL if it is not a level."""
         places = {level: place for place, level in enumerate(self.levels or ())}

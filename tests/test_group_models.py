@@ -50,6 +50,27 @@ def test_logistic_fits_per_group_refuse_numbers(df):
         models.logit_by(df, "hit", TERMS, ["site"])
 
 
+@pytest.mark.parametrize(
+    "terms",
+    [[], ["x"], ["arm", "x", ("arm", "x")], ["site", "x"], ["size", "arm", "site", "x"]],
+    ids=str,
+)
+def test_group_effects_equal_a_fit_with_one_indicator_per_group(df, terms):
+    # The last two designs have terms that are constant within every group.
+    nested = df.selectExpr("*", "pmod(hash(x), 7) AS part").selectExpr(
+        "*", "site || part AS unit", "100 + part * part / 3 AS size"
+    )
+    expected = models.ols(nested, "y", [*terms, "unit"]).coefficients().collect()
+    assert_rows(models.ols_with_group_effects(nested, "y", terms, "unit"), expected)
+
+
+def test_group_effects_for_more_groups_than_a_design_could_hold(spark):
+    rows = spark.range(30_000).selectExpr("id DIV 3 AS unit", "id % 5 AS x", "2 * x + unit AS y")
+    table = models.ols_with_group_effects(rows, "y", ["x"], "unit").select("term", "estimate")
+    units = [(f"unit={unit}", unit) for unit in range(1, 10_000)]
+    assert_rows(table, [("intercept", 0), ("x", 2), *units], tolerance=1e-6)
+
+
 def test_pooled_interactions_are_the_differences_of_split_fits(df):
     split = models.split_fits(df, "y", TERMS, "site")
     pooled = models.ols(df, "y", models.cross(TERMS, "site"))
