@@ -44,7 +44,7 @@ def lookup(expression: str, mapping: Mapping[Value, Value], result_type: str) ->
 
 
 def number_of_rows(count: str | None = None, where: str | None = None) -> str:
-    """An aggregate that counts respondents; a row stands for as many as its ``count`` column says."""
+    """An aggregate that counts respondents; the column ``count`` says how many a row stands for."""
     if count is None:
         return f"count_if({where})" if where else "count(*)"
     return f"coalesce(sum(IF({where or 'true'}, {quoted(count)}, 0)), 0L)"

@@ -30,7 +30,7 @@ def _as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 class Layout(NamedTuple):
-    """How to read the columns ``SUMS`` and ``LOWEST``; entry i, j is the sum at ``places[i, j]``."""
+    """How to read the columns ``SUMS`` and ``LOWEST``. ``places`` arranges the sums as a matrix."""
 
     design: Design
     outcome_origin: float

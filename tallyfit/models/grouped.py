@@ -63,12 +63,13 @@ def solve_groups(layout: Layout, terms: Sequence[Term]) -> Column:
         beta[:, 0] += layout.outcome_origin
         rank = kept.sum(1, dtype=np.int32)
         variances = ((transform @ inverse) * transform).sum(-1)
-        errors = np.sqrt(np.abs(variances) * ratio(rss, n.to_numpy() - rank)[:, None])
-        estimates, errors = (np.where(kept, v, np.nan)[:, used] for v in (beta @ transform.T, errors))
+        variances *= ratio(rss, n.to_numpy() - rank)[:, None]
+        estimates = np.where(kept, beta @ transform.T, np.nan)
+        errors = np.where(kept, np.sqrt(np.abs(variances)), np.nan)
         fields = {
             "model_rank": pa.array(rank),
             "r_squared": pa.array(1 - ratio(rss, total_squares(grams)), from_pandas=True),
-            "coefficients": _coefficient_maps(names, estimates, errors),
+            "coefficients": _coefficient_maps(names, estimates[:, used], errors[:, used]),
         }
         return pa.record_batch(fields).to_struct_array()
 

@@ -1,7 +1,7 @@
 """DataFrame-in, DataFrame-out operators that prepare and describe respondent tables.
 
 Operators that count also take a table that is counted already: ``count`` then names the column
-that says how many respondents a row stands for. One tally of a large table can so feed many reports.
+that says how many respondents a row stands for. So one tally can feed many reports.
 """
 
 from tallyfit.operators.describe import (

@@ -13,13 +13,14 @@ from tallyfit.functions import finite
 from tallyfit.functions.sql_text import is_in, literal, quoted
 from tallyfit.operators.quantiles import Histogram, averaged, histograms, quantiles
 from tallyfit.operators.tabulate import count_each
-from tallyfit.session import cached, fetch, small_frame
+from tallyfit.session import checkpointed, fetch, small_frame
 from tallyfit.variables import Variable
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 CODEBOOK_PERCENTILES = (10, 25, 50, 75, 90)
 MAX_TABULATED_VALUES = 9
 
+_NO_ROWS = {"n_missing": 0, "n_distinct": 0}
 _PROFILE_TYPES = {
     "var_name": pa.string(),
     **dict.fromkeys(("n", "n_missing"), pa.int64()),
@@ -62,20 +63,20 @@ def codebook(df: DataFrame, columns: Sequence[str], count: str | None = None) ->
     from these counts.
     """
     values = df.withColumns({name: finite(name) for name in columns})
-    with cached(count_each(values, columns, count=count)) as counts:
-        found = fetch(_overview_of_counts(counts), len(columns), "columns").to_pylist()
-        overview = {row["var_name"]: row for row in found}
-        many = [name for name in overview if overview[name]["n_distinct"] > MAX_TABULATED_VALUES]
-        few = [name for name in overview if name not in many]
-        entries = _tabulations(counts, few) + _percentiles(counts, many)
+    counts = checkpointed(count_each(values, columns, count=count))
+    found = fetch(_overview_of_counts(counts), len(columns), "columns").to_pylist()
+    overview = {row["var_name"]: row for row in found}
+    many = [name for name in overview if overview[name]["n_distinct"] > MAX_TABULATED_VALUES]
+    few = [name for name in overview if name not in many]
+    entries = _tabulations(counts, few) + _percentiles(counts, many)
     records = []
     for name in columns:
         variable = Variable.of(df, name)
         texts = {("count", entry.code): entry.text for entry in variable.dictionary}
-        about = overview.get(name, {"var_name": name, "n_missing": 0, "n_distinct": 0})
+        about = dict(overview.get(name, _NO_ROWS), var_label=variable.label)
         for entry in [e for e in entries if e.var_name == name] or [_Entry(name, "none")]:
             text = texts.get((entry.entry, entry.point))
-            records.append(dict(about, **entry._asdict(), var_label=variable.label, value_label=text))
+            records.append(dict(about | entry._asdict(), value_label=text))
     return small_frame(df.sparkSession, records, _CODEBOOK_TYPES)
 
 

@@ -124,8 +124,9 @@ def quantiles(
     rule: RankRule = interpolated,
     count: str | None = None,
 ) -> dict[tuple[str, int], float]:
-    """The exact percentiles, by column and point, of those columns in ``first`` that have values."""
-    ranks = {(name, p): rule(first[name].n, p) for p in points for name in first if first[name].bins}
+    """Exact percentiles, by column and point, of those columns in ``first`` that have values."""
+    sizes = {name: histogram.n for name, histogram in first.items() if histogram.bins}
+    ranks = {(name, point): rule(n, point) for point in points for name, n in sizes.items()}
     where = {
         (name, rank): _holding(first[name].bins, rank)
         for (name, _), (low, high, _) in ranks.items()

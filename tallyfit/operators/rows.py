@@ -19,9 +19,11 @@ def keep_level(df: DataFrame, column: str, value: Value) -> DataFrame:
     variable = Variable.of(df, column)
     levels = variable.levels or ()
     labelled = [level for level, label in zip(levels, variable.labels) if label == value]
-    if isinstance(value, str) and not labelled and dict(df.dtypes)[column] != "string":
+    if labelled and value not in levels:
+        return df.filter(is_in(quoted(column), labelled))
+    if isinstance(value, str) and dict(df.dtypes)[column] != "string":
         raise ValueError(f"{column} has no level labelled {value!r}")
-    return df.filter(is_in(quoted(column), [value] if value in levels or not labelled else labelled))
+    return df.filter(is_in(quoted(column), [value]))
 
 
 def exclude_rows(df: DataFrame, condition: Column, keep_unknown: bool = False) -> DataFrame:
@@ -69,7 +71,5 @@ def sample_size(
 def stack_tables(tables: Mapping[Value, DataFrame], name: str) -> DataFrame:
     """Put tables below each other. The new first column, a factor, tells them apart."""
     metadata = Variable(name).with_levels(tables).metadata()
-    marked = [
-        table.select(F.lit(key).alias(name, metadata=metadata), "*") for key, table in tables.items()
-    ]
+    marked = [tables[key].select(F.lit(key).alias(name, metadata=metadata), "*") for key in tables]
     return reduce(DataFrame.unionByName, marked)

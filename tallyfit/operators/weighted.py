@@ -27,7 +27,7 @@ def weighted_total(df: DataFrame, weight: str, by: Sequence[str]) -> DataFrame:
 
 
 def with_shares(totals: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add to a ``weighted_total`` the ``total`` of each wider group and each row's ``pct`` of it."""
+    """Add to a ``weighted_total`` each wider group's ``total`` and each row's ``pct`` of it."""
     total = F.sum("weight_sum").over(Window.partitionBy(*within))
     return totals.withColumns({"total": total, "pct": percent(F.col("weight_sum"), total)})
 

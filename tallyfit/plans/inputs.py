@@ -26,7 +26,7 @@ def all_respondents(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 def both_rounds(
     spark: SparkSession, data_dir: str, table: Callable[..., DataFrame], columns: Sequence[str]
 ) -> DataFrame:
-    """Some columns of one of the tables below, for all survey rounds, marked by ``survey_round``."""
+    """Some columns of one of the tables below for all survey rounds, marked by their number."""
     tables = {number: table(spark, data_dir, number).select(*columns) for number in CODINGS}
     return ops.stack_tables(tables, ROUND)
 

@@ -251,7 +251,8 @@ SELECT survey_round, count(received_at) AS n_loaded,
        count(*) FILTER (cntry = 'AT') AS n_country,
        count(*) FILTER (cntry = 'AT' AND mnactic <> 6) AS n_not_retired,
        count(*) FILTER (cntry = 'AT' AND insample) AS n_sample,
-       count(treatment + geschlecht + alter_gr + urban) FILTER (cntry = 'AT' AND insample) AS n_model
+       count(treatment + geschlecht + alter_gr + urban) FILTER (cntry = 'AT' AND insample)
+           AS n_model
 FROM (VALUES (3), (9)) AS listed(survey_round) LEFT JOIN recoded USING (survey_round)
 GROUP BY ALL
 """

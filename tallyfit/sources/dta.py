@@ -78,12 +78,12 @@ def _records(files: Sequence[DtaFile | None], record_type: pa.StructType) -> pa.
 def decode_files(
     files: DataFrame, parts: Sequence[str] = (), records: StructType | str | None = None
 ) -> DataFrame:
-    """Replace ``file_bytes`` by what the file holds, keeping one row per file and all other columns.
+    """Replace ``file_bytes`` by what the file holds. All rows and all other columns stay.
 
     ``problem`` says why a file is unreadable and is NULL otherwise. ``parts`` adds any of
-    ``dta_format``, ``n_records``, ``variables``, ``labels`` and ``missing``. A schema in ``records``
-    adds the records as an array: each field is the stored variable of that name, NULL if missing
-    or absent. Spark cannot prune inside a Python task, so only what is asked for is decoded.
+    ``dta_format``, ``n_records``, ``variables``, ``labels`` and ``missing``. A schema in
+    ``records`` adds the records as an array: each field is the stored variable of that name, NULL
+    if missing or absent. Spark cannot prune inside a Python task, so ask only for what is needed.
     """
     described = ["problem string", *(f"{part} {_PARTS[part][0]}" for part in parts)]
     added = StructType.fromDDL(", ".join(described))
@@ -158,7 +158,7 @@ def missing_reasons(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.expr("sum(n) AS n"))
     )
     records = F.sum("n").over(Window.partitionBy(*by, "var_name"))
-    return counted.withColumn("pct", percent(F.col("n"), records)).filter("missing_code IS NOT NULL")
+    return counted.withColumn("pct", percent(F.col("n"), records)).dropna(subset="missing_code")
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -170,13 +170,11 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def _common_schema(decoded: DataFrame, columns: Sequence[str] | None) -> str:
     """Columns in file order, each a double or text if any file stores it so, else an int."""
+    widest = "max_by(variable.type, find_in_set(variable.type, 'int,double,string'))"
     found = (
         decoded.selectExpr("posexplode(variables) AS (place, variable)")
         .groupBy("variable.name")
-        .agg(
-            F.expr("min(place) AS place"),
-            F.expr("max_by(variable.type, find_in_set(variable.type, 'int,double,string')) AS type"),
-        )
+        .agg(F.expr("min(place) AS place"), F.expr(f"{widest} AS type"))
     )
     variables = fetch(found, MAX_DICTIONARY_ENTRIES, "variables").to_pylist()
     types = {v["name"]: v["type"] for v in sorted(variables, key=lambda v: (v["place"], v["name"]))}
@@ -200,4 +198,5 @@ def read_dta(
         if broken := catalogue.filter("problem IS NOT NULL").select("path", "problem").first():
             raise StorageError(f"cannot read {broken.path}: {broken.problem}")
         decoded = decode_files(files.select(CONTENT), records=_common_schema(catalogue, columns))
-        return attach_file_labels(decoded.selectExpr("inline(records)"), label_dictionary(catalogue))
+        records = decoded.selectExpr("inline(records)")
+        return attach_file_labels(records, label_dictionary(catalogue))

@@ -49,7 +49,7 @@ def _resumable(writer: DataStreamWriter, output: str, every: str | None) -> Data
 
 
 def append_rows(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's log of the written files makes it exactly once."""
+    """Append a stream to a Parquet table. Spark's log of written files makes it exactly once."""
     return _resumable(rows.writeStream, output, every).start(table_folder(output), "parquet")
 
 

@@ -71,7 +71,9 @@ class StoredTable:
             return
         with cached(merge(rows)) as changes:
             touched = self._files_with_keys(changes.select(*keys), version)
-            merged = merge(self._read(touched, version).unionByName(changes)) if touched else changes
+            merged = changes
+            if touched:
+                merged = merge(self._read(touched, version).unionByName(changes))
             self._commit(merged, increment, sorted(set(version.files) - set(touched)), version)
 
     def _files_with_keys(self, arriving: DataFrame, version: _Version) -> list[str]:

@@ -64,7 +64,7 @@ class Tallies(NamedTuple):
     """All that the reports need of the respondents. In each table, ``n`` counts them.
 
     ``answers`` has a row per combination of stored codes and age band in the country, with the
-    factors and the sums of the weights. Exact ages would multiply its rows, so they are in ``ages``.
+    factors and the sums of the weights. Exact ages would multiply its rows; they are in ``ages``.
     """
 
     countries: DataFrame
@@ -75,7 +75,8 @@ class Tallies(NamedTuple):
     def of(cls, respondents: DataFrame, coding: Coding, country: str) -> Tallies:
         age, in_country = coding.source(_AGE_BAND), F.col("cntry") == country
         codes = [name for name in coding.required if name not in ("cntry", age, WEIGHT)]
-        own_age = F.when(in_country, F.col(age)).alias(age, metadata=respondents.schema[age].metadata)
+        labels = respondents.schema[age].metadata
+        own_age = F.when(in_country, F.col(age)).alias(age, metadata=labels)
         banded = coding.recode(respondents.filter(in_country), [_AGE_BAND])
         tallies = [
             ops.count_by(respondents, ["cntry", own_age]),

@@ -162,9 +162,8 @@ class Model:
     def measures(self) -> dict:
         n, y = self.n, self.y
         if self.logistic:
-            fitted, null = (
-                np.log(np.where(y == 1, p, 1 - p)).sum() for p in (self.predict(self.rows), y.mean())
-            )
+            chances = self.predict(self.rows), y.mean()
+            fitted, null = (np.log(np.where(y == 1, p, 1 - p)).sum() for p in chances)
             return {
                 "n": n,
                 "log_likelihood": fitted,

@@ -103,7 +103,8 @@ def test_values_that_do_not_fit_the_column_become_null(spark, monkeypatch):
     files = frame(spark, "id int, file_bytes binary", [(1, content), (2, None), (3, content)])
     decoded = sources.decode_files(files.coalesce(1), records="x int, y bigint")
     records = [(1, 7, 2**31), (2, None, None), (3, None, -1)]
-    assert_rows(sources.explode_records(decoded, ["id"]), [(i, *r) for i in (1, 3) for r in records])
+    expected = [(file_id, *record) for file_id in (1, 3) for record in records]
+    assert_rows(sources.explode_records(decoded, ["id"]), expected)
 
 
 def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
@@ -114,7 +115,8 @@ def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
     table = sources.read_dta(spark, str(tmp_path))
     assert table.dtypes == [("code", "double"), ("text", "string")]
     assert_rows(table, [(1.0, None), (2.0, None)] * 2 + [(1.5, "x")])
-    assert Variable.of(table, "code") == Variable("code", "Größe", dictionary=(ValueLabel(1, "dafür"),))
+    of_majority = Variable("code", "Größe", dictionary=(ValueLabel(1, "dafür"),))
+    assert Variable.of(table, "code") == of_majority
     with pytest.raises(MissingColumnError):
         sources.read_dta(spark, str(tmp_path), ["absent"])
     (tmp_path / "d.dta").write_bytes(b"not a data file")
@@ -135,7 +137,7 @@ def test_ingest_keeps_labels_lists_problems_and_can_be_rerun(spark, data_folder,
 
 
 def read_with_pandas(content):
-    """The file through pandas' public reader, or None if that or the file's end says it is broken."""
+    """The file through pandas' public reader, or None if that or its end shows it broken."""
     try:
         options = {"convert_categoricals": False, "convert_missing": True}
         with StataReader(io.BytesIO(content), **options) as reader:
@@ -159,7 +161,8 @@ def read_with_pandas(content):
 @cache
 def delivered(data_dir):
     files = pd.read_parquet(f"{data_dir}/survey_files.parquet").sort_values("file_id")
-    return [SimpleNamespace(**f, read=read_with_pandas(f["file_bytes"])) for f in files.to_dict("records")]
+    rows = files.to_dict("records")
+    return [SimpleNamespace(**row, read=read_with_pandas(row["file_bytes"])) for row in rows]
 
 
 def readable(data_dir):
@@ -172,7 +175,7 @@ def newest(data_dir):
 
 
 def records_of(files):
-    return [vars(file) | record for file in files for record in file.read.records.to_dict("records")]
+    return [vars(file) | row for file in files for row in file.read.records.to_dict("records")]
 
 
 def test_ingested_records_equal_those_that_pandas_reads(spark, data_dir):
@@ -187,7 +190,8 @@ def test_the_model_from_files_equals_a_fit_on_their_records(spark, data_dir):
     records = pd.DataFrame(records_of(newest(data_dir)), columns=["survey_round", *RECORD_TYPES])
     expected = []
     for number in (3, 9):
-        rows = brute_force.recode(records.query(f"cntry == 'AT' and survey_round == {number}"), number)
+        at_home = records.query(f"cntry == 'AT' and survey_round == {number}")
+        rows = brute_force.recode(at_home, number)
         model = brute_force.ols(rows, "y", [*brute_force.FACTORS, ("treatment", "child")])
         expected += [{"survey_round": number, **record} for record in model.table()]
     assert_records(studies.study_from_files(spark, data_dir), expected)

@@ -18,8 +18,8 @@ def evaluate(spark, sql):
 
 
 def test_whole_numbers_are_cut_toward_zero(spark):
-    ages = frame(spark, "x double", [29.9, -0.9, -3.5, 2.0**31 - 0.5, 2.0**31, 1e300, NAN, INF, None])
-    result = column(ages.select(fn.whole_number("x").alias("x")), "x")
+    ages = [29.9, -0.9, -3.5, 2.0**31 - 0.5, 2.0**31, 1e300, NAN, INF, None]
+    result = column(frame(spark, "x double", ages).select(fn.whole_number("x").alias("x")), "x")
     assert result == [29, 0, -3, 2**31 - 1, None, None, None, None, None]
 
 

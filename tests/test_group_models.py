@@ -98,7 +98,8 @@ def test_the_stacked_test_of_three_groups(df, rows):
 
 
 @pytest.mark.parametrize(
-    ("kept", "reason"), [("site != 'b'", "is empty"), ("site != 'b' OR arm > 0", "base level of arm")]
+    ("kept", "reason"),
+    [("site != 'b'", "is empty"), ("site != 'b' OR arm > 0", "base level of arm")],
 )
 def test_groups_that_measure_different_things_are_not_compared(df, kept, reason):
     sample = models.tally(ops.as_factor(df.filter(kept), "hit", [0, 1]), ["hit", "arm", "site"])

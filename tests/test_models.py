@@ -127,7 +127,8 @@ def test_a_separated_outcome_is_an_error(spark, name, as_factor):
 
 
 def test_extreme_but_finite_odds_are_not_mistaken_for_separation(spark):
-    tally = frame(spark, "x int, y int, n long", [(0, 0, 10**9), (0, 1, 1), (1, 0, 1), (1, 1, 10**6)])
+    counts = [(0, 0, 10**9), (0, 1, 1), (1, 0, 1), (1, 1, 10**6)]
+    tally = frame(spark, "x int, y int, n long", counts)
     declared = ops.as_factor(ops.as_factor(tally, "x", [0, 1]), "y", [0, 1])
     fit = models.logit(models.tally(declared, ["x", "y"], count="n"), "y", ["x"])
     assert fit.estimates == pytest.approx(np.log([1e-9, 1e15]))
@@ -180,7 +181,8 @@ def test_a_factor_with_a_level_per_row_is_refused(spark):
 
 def test_a_model_table_is_ordered_and_labelled(df):
     labelled = ops.label_variables(ops.as_factor(df, "arm", [0, 1], ["off", "on"]), {"arm": "Arm"})
-    small, large = (models.ols(labelled, "y", terms) for terms in (["x"], models.cross(["x"], "arm")))
+    small = models.ols(labelled, "y", ["x"])
+    large = models.ols(labelled, "y", models.cross(["x"], "arm"))
     table = models.model_table({"small": small, "large": large}, ["n"]).orderBy("position")
     assert column(table, "label") == ["Intercept", "x", "Arm: on", "x × Arm: on", "N"]
     assert column(table, "small_stars")[1:] == ["***", None, None, None]

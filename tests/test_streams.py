@@ -67,7 +67,8 @@ def test_stored_tables_survive_crashes(spark, tmp_path, job):
     pieces, whole = run_in_pieces_and_at_once(
         spark, tmp_path, INTERVIEWS, SCHEMA, lambda rows, out: job(rows, ROUND_9, out), crashes=2
     )
-    assert_rows(streaming.stored_table(spark, pieces), rows_of(streaming.stored_table(spark, whole)))
+    expected = rows_of(streaming.stored_table(spark, whole))
+    assert_rows(streaming.stored_table(spark, pieces), expected)
     if job is fieldwork.keep_latest_respondents:
         without_key = sum(r["cntry"] is None or r["idno"] is None for r in INTERVIEWS)
         assert spark.read.parquet(f"{pieces}/without_key").count() == without_key > 0

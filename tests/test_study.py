@@ -53,7 +53,8 @@ def test_the_study_saves_every_report(spark, source, raw, tmp_path):
     assert_rows(saved["raw_summaries"].select("var_name", "median"), medians)
     means = raw.groupby("domicil").aftjbyc.mean().items()
     assert_rows(saved["raw_means_by_residence"].select("domicil", "mean").dropna(), means)
-    assert_rows(saved["tests_by_sex"].select("hypothesis", "df1"), [("all_slopes", 9), ("child", 1)])
+    tests = saved["tests_by_sex"].select("hypothesis", "df1")
+    assert_rows(tests, [("all_slopes", 9), ("child", 1)])
     assert "Wohnortgröße: Land" in column(saved["binary_models"], "label")
 
 

@@ -86,7 +86,8 @@ def test_shares_agree_between_operators_and_ignore_the_scale_of_weights(spark, r
 
 
 def test_unit_weights_change_nothing(spark):
-    table = ops.crosstab(frame(spark, ANSWERS, ROWS).withColumn("w", F.lit(1)), "a", "b", weight="w")
+    rows = frame(spark, ANSWERS, ROWS).withColumn("w", F.lit(1))
+    table = ops.crosstab(rows, "a", "b", weight="w")
     unweighted = table.select("n", "unweighted_col_pct").collect()
     assert_rows(table.select("weighted_n", "col_pct"), unweighted)
 
