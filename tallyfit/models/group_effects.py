@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import distributions, with_interval, with_p_values, with_test
 from tallyfit.functions.sql_text import Value, is_in, literal, quoted
-from tallyfit.models.algebra import diagonal, least_squares, ordered_inverse, ratio
+from tallyfit.models.algebra import LeastSquares, diagonal, least_squares, ordered_inverse, ratio
 from tallyfit.models.cross_products import (
     GROUPS_PER_BATCH,
     LOWEST,
@@ -30,6 +30,7 @@ from tallyfit.models.estimates import Estimate, inference_table
 from tallyfit.models.summation import Sums, sum_batches
 from tallyfit.session import checkpointed, small_frame
 
+_GROUP = "_group"
 _DIFFERENCE_TOLERANCE = 1e-7
 
 
@@ -89,25 +90,71 @@ def compare_slopes(
     return with_p_values(tests, p_value=distributions.f_tail("f", "df1", "df2"))
 
 
+def _means(grams: np.ndarray) -> np.ndarray:
+    return ratio(grams[..., 0, :], grams[..., 0, :1])
+
+
 class _Base(NamedTuple):
-    """The groups that share the model's intercept, and the fit within groups that results."""
+    """The groups that share the model's intercept, and all variation ``within`` groups given so."""
 
     levels: list[Value]
     gram: np.ndarray
     within: np.ndarray
 
+    @property
+    def size(self) -> float:
+        return self.gram[0, 0]
+
     @property
     def means(self) -> np.ndarray:
-        return ratio(self.gram[0], self.gram[0, 0])
+        return _means(self.gram)
 
     def joined_by(self, level: Value, gram: np.ndarray) -> _Base:
         """Pooling two groups turns the difference of their means into variation within."""
-        apart = np.nan_to_num(self.means - gram[0] / gram[0, 0])
-        weight = self.gram[0, 0] * gram[0, 0] / (self.gram[0, 0] + gram[0, 0])
+        apart = np.nan_to_num(self.means - _means(gram))
+        weight = self.size * gram[0, 0] / (self.size + gram[0, 0])
         within = self.within + weight * np.outer(apart, apart)
         return _Base([*self.levels, level], self.gram + gram, within)
 
 
+class _WithinFit(NamedTuple):
+    """The common slopes, from which the intercept and the groups' effects follow."""
+
+    layout: Layout
+    base: _Base
+    slopes: LeastSquares
+    n: int
+    dof: int
+
+    def _error(self, variance_factor: np.ndarray) -> np.ndarray:
+        return np.sqrt(ratio(self.slopes.rss, self.dof) * variance_factor)
+
+    def common_terms(self) -> list[Estimate]:
+        """The slopes, and the intercept that makes the fit pass through the base's means."""
+        design, (beta, inverse, kept, _) = self.layout.design, self.slopes
+        values, factors = np.where(kept, [beta, diagonal(inverse)], np.nan)
+        x = self.base.means[:-1] + design.origin()
+        values[0] = self.base.means[-1] + self.layout.outcome_origin - x @ beta
+        factors[0] = ratio(1, self.base.size) + x @ inverse @ x
+        columns = zip(design.names(), design.labels(), values, self._error(factors))
+        return [Estimate(*column, self.n, self.dof) for column in columns]
+
+    def group_effect(self) -> Column:
+        """How far a group's mean outcome is from the base's, beyond what the slopes explain."""
+
+        @F.arrow_udf("estimate double, std_error double")
+        def effect(sums: pa.Array) -> pa.Array:
+            grams = self.layout.grams(sums)
+            apart = _means(grams) - self.base.means
+            x, y = apart[:, :-1], apart[:, -1]
+            factor = 1 / grams[:, 0, 0] + 1 / self.base.size + (x @ self.slopes.inverse * x).sum(1)
+            errors = pa.array(self._error(factor), from_pandas=True)
+            fields = {"estimate": y - x @ self.slopes.beta, "std_error": errors}
+            return pa.record_batch(fields).to_struct_array()
+
+        return effect(SUMS)
+
+
 def ols_with_group_effects(
     df: DataFrame, outcome: str, terms: Sequence[Term], group: str
 ) -> DataFrame:
@@ -116,87 +163,59 @@ def ols_with_group_effects(
     The lowest value of ``group`` is the base. As there, a group's indicator is NULL if it is
     collinear with the terms and the indicators before it.
     """
-    table, layout = group_sums(df.dropna(subset=group), outcome, terms, [group])
-    sums = GroupSums(checkpointed(table.filter("n > 0")), layout)
-    design, intercept = layout.design, layout.design.belongs_to([()])
-    totals = _totals(sums, [intercept])
-    slopes = ordered_inverse(totals.gram[:-1, :-1], _overall_candidates(sums))[1] & ~intercept
-    base = _find_base(sums, group, totals, slopes)
-    beta, inverse, _, rss = least_squares(base.within, slopes, diagonal(totals.gram))
-    dof = totals.n - int(slopes.sum() + totals.ranks[0]) + max(len(base.levels) - 1, 0)
-    variance = float(ratio(rss, dof))
-
-    centre = np.where(slopes, base.means[:-1] + design.origin(), 0)
-    values, spreads = np.where(slopes, beta, np.nan), np.where(slopes, diagonal(inverse), np.nan)
-    values[0] = base.means[-1] + layout.outcome_origin - centre @ beta
-    spreads[0] = ratio(1, base.gram[0, 0]) + centre @ inverse @ centre
-    columns = zip(design.names(), design.labels(), values, np.sqrt(variance * spreads))
-    common = inference_table(df.sparkSession, (Estimate(*c, totals.n, dof) for c in columns), True)
-
-    effect = _effect_against(base, layout, beta, inverse, variance)
+    table, layout = group_sums(df.filter(f"{quoted(group)} IS NOT NULL"), outcome, terms, [group])
+    table = checkpointed(table.filter("n > 0").withColumnRenamed(group, _GROUP))
+    fit = _fit_within(GroupSums(table, layout))
     effects = (
-        sums.table.filter(f"NOT {is_in(quoted(group), base.levels[:1])}")
-        .withColumn("_effect", F.when(~F.expr(is_in(quoted(group), base.levels)), effect))
-        .selectExpr(
-            f"{literal(group + '=')} || {quoted(group)} AS term",
-            "_effect.*",
-            f"{totals.n}L AS n",
-            f"{dof}L AS dof",
-        )
+        table.filter(f"NOT {is_in(_GROUP, fit.base.levels[:1])}")
+        .withColumn("effect", F.when(~F.expr(is_in(_GROUP, fit.base.levels)), fit.group_effect()))
+        .selectExpr(f"{literal(group + '=')} || {_GROUP} AS term", "effect.*")
+        .selectExpr("*", f"{fit.n}L AS n", f"{fit.dof}L AS dof")
     )
+    common = inference_table(df.sparkSession, fit.common_terms(), use_t=True)
     return common.union(with_interval(with_test(effects, "dof"), "dof").select(common.columns))
 
 
-def _overall_candidates(sums: GroupSums) -> np.ndarray:
-    """The columns left when each factor's lowest level in any group is its base."""
-    lowest = ", ".join(f"min({LOWEST}[{i}])" for i in range(len(sums.layout.design.factors)))
-    found = sums.table.selectExpr(f"array({lowest})", "count(*)").first()[0]
-    return sums.layout.candidates(pa.array([found], pa.list_(pa.int32())))[0]
-
-
-def _find_base(sums: GroupSums, group: str, totals: _Totals, slopes: np.ndarray) -> _Base:
-    """The first group, and one more for each combination of terms that is constant within groups.
+def _fit_within(sums: GroupSums) -> _WithinFit:
+    """Fit the slopes on the variation within groups.
 
-    Such a combination makes one indicator redundant: that of the last group in which it differs
-    from the base. That group then shares the intercept, which determines the combination's slope.
+    A combination of terms that is constant within groups has none. It makes one indicator
+    redundant, that of the last group in which it differs from the base. That group joins the base,
+    which gives the combination variation, until all slopes are determined.
     """
+    table, layout = sums
+    intercept = layout.design.belongs_to([()])
+    totals = _totals(sums, [intercept])
+    wanted = ordered_inverse(totals.gram[:-1, :-1], _overall_candidates(sums))[1] & ~intercept
     base = _Base([], np.zeros_like(totals.gram), totals.remainders[0])
-    choices = sums.table.orderBy(group)
-    while found := choices.select(group, SUMS).first():
-        base = base.joined_by(found[group], sums.layout.grams(pa.array([found[SUMS]]))[0])
-        _, inverse, kept, _ = least_squares(base.within, slopes, diagonal(totals.gram))
-        constant = (np.eye(len(kept)) - inverse @ base.within[:-1, :-1])[:, slopes & ~kept]
-        if not constant.size:
+    joining = table.orderBy(_GROUP).first()
+    while True:
+        if joining:
+            base = base.joined_by(joining[_GROUP], layout.grams(pa.array([joining[SUMS]]))[0])
+        slopes = least_squares(base.within, wanted, diagonal(totals.gram))
+        undetermined = wanted & ~slopes.kept
+        if not joining or not undetermined.any():
             break
-        others = sums.table.filter(f"NOT {is_in(quoted(group), base.levels)}")
-        choices = others.filter(_differs(base, sums.layout, constant)).orderBy(F.desc(group))
-    return base
+        constant = (np.eye(len(wanted)) - slopes.inverse @ base.within[:-1, :-1])[:, undetermined]
+        constant /= np.sqrt(diagonal(totals.gram)[:-1][undetermined] / totals.n)
+        joining = table.filter(_differs(base, layout, constant)).orderBy(F.desc(_GROUP)).first()
+    n_intercepts = totals.ranks[0] - len(base.levels[1:])
+    return _WithinFit(layout, base, slopes, totals.n, totals.n - slopes.kept.sum() - n_intercepts)
+
+
+def _overall_candidates(sums: GroupSums) -> np.ndarray:
+    """The columns left when each factor's lowest level in any group is its base."""
+    lowest = ", ".join(f"min({LOWEST}[{i}])" for i in range(len(sums.layout.design.factors)))
+    found = sums.table.agg(F.expr(f"array({lowest})")).first()
+    return sums.layout.candidates(pa.array(found, pa.list_(pa.int32())))[0]
 
 
 def _differs(base: _Base, layout: Layout, combinations: np.ndarray) -> Column:
-    """Whether a group's mean of any of these combinations of columns is not that of the base."""
+    """Whether a group outside the base has another mean of any of these combinations of columns."""
 
     @F.arrow_udf("boolean")
     def differs(sums: pa.Array) -> pa.Array:
-        totals = layout.grams(sums)[:, 0, :-1]
-        apart = totals / totals[:, :1] - base.means[:-1]
+        apart = (_means(layout.grams(sums)) - base.means)[:, :-1]
         return pa.array((np.abs(apart @ combinations) > _DIFFERENCE_TOLERANCE).any(1))
 
-    return differs(SUMS)
-
-
-def _effect_against(
-    base: _Base, layout: Layout, beta: np.ndarray, inverse: np.ndarray, variance: float
-) -> Column:
-    """How far a group's mean outcome is from the base's, beyond what the common slopes explain."""
-
-    @F.arrow_udf("estimate double, std_error double")
-    def effect(sums: pa.Array) -> pa.Array:
-        totals = layout.grams(sums)[:, 0]
-        apart = totals / totals[:, :1] - base.means
-        x, y = apart[:, :-1], apart[:, -1]
-        spread = 1 / totals[:, 0] + 1 / base.gram[0, 0] + (x @ inverse * x).sum(1)
-        errors = pa.array(np.sqrt(variance * spread), from_pandas=True)
-        return pa.record_batch({"estimate": y - x @ beta, "std_error": errors}).to_struct_array()
-
-    return effect(SUMS)
+    return ~F.expr(is_in(_GROUP, base.levels)) & differs(SUMS)

@@ -8,13 +8,14 @@ levels and collinearity are the group's own.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.errors import SizeLimitError
@@ -31,13 +32,13 @@ MAX_PATTERNS_PER_GROUP = 1_000_000
 _COEFFICIENTS = "coefficients map<string, struct<estimate double, std_error double>>"
 
 
-def _coefficient_maps(terms: Iterable[str], estimates: np.ndarray, errors: np.ndarray) -> pa.Array:
+def _coefficient_maps(terms: list[str], estimates: np.ndarray, errors: np.ndarray) -> pa.Array:
     """For each row of ``estimates``, a map from term to estimate and error. NaN becomes NULL."""
     n_fits, n_terms = estimates.shape
     values = [pa.array(numbers.ravel(), from_pandas=True) for numbers in (estimates, errors)]
     return pa.MapArray.from_arrays(
         np.arange(n_fits + 1) * n_terms,
-        pa.array(terms).take(np.tile(np.arange(n_terms), n_fits)),
+        pa.array(terms * n_fits, pa.string()),
         pa.StructArray.from_arrays(values, ["estimate", "std_error"]),
     )
 
@@ -113,15 +114,16 @@ def logit_by(
         raise ValueError("a logistic fit per group takes factors only; band the numbers first")
     if 2 * math.prod(len(v.levels) for v in variables.values()) > MAX_PATTERNS_PER_GROUP:
         raise SizeLimitError(f"more than {MAX_PATTERNS_PER_GROUP:,} possible patterns per group")
+    results = StructType.fromDDL(f"n long, converged boolean, {_COEFFICIENTS}")
+    schema = StructType([*(df.schema[name] for name in by), *results])
+    arrow_schema = to_arrow_schema(schema)
 
     def fit_group(patterns: pa.Table) -> pa.Table:
         fit = fit_logistic(Sample(None, patterns, variables), outcome, terms, robust)
-        keys = {name: patterns[name][:1] for name in by}
+        keys = [patterns[name][:1] for name in by]
         coefficients = _coefficient_maps(fit.design.names(), fit.estimates[None], fit.std_errors)
-        return pa.table(dict(keys, n=[fit.n], converged=[fit.rank > 0], coefficients=coefficients))
+        return pa.table([*keys, [fit.n], [fit.rank > 0], coefficients], schema=arrow_schema)
 
-    results = StructType.fromDDL(f"n long, converged boolean, {_COEFFICIENTS}")
-    schema = StructType([*(df.schema[name] for name in by), *results])
     rows = complete_cases(df, [outcome, *variables])
     patterns = count_patterns(rows, list(dict.fromkeys([*by, outcome, *variables])), weight)
     sized = patterns.withColumn("_size", F.sum(COUNT).over(Window.partitionBy(*by)))

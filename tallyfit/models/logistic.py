@@ -99,7 +99,7 @@ def _likelihood(linear: Fit, beta: np.ndarray, step: np.ndarray) -> Sums:
 
 
 def _maximise(linear: Fit) -> Fit | None:
-    """Newton's method with step halving; None if the coefficients run off to infinity.
+    """Newton's method with damped steps; None if the coefficients run off to infinity.
 
     They do if a step helps some rows and harms none, since it could be repeated forever. Separation
     also shows in steps that never shrink, or in an information matrix that loses rank.
@@ -120,10 +120,13 @@ def _maximise(linear: Fit) -> Fit | None:
         if kept.sum() < linear.rank:
             return None
         step = inverse @ score
-        if np.abs(step * sizes).max() < TOLERANCE:
+        length = np.abs(step * sizes).max()
+        if length < TOLERANCE:
             solved = replace(linear, logistic=True, beta=beta + step, cov=inverse, bread=inverse)
             return replace(solved, measures=_pseudo_r_squared(linear, float(value)))
-        best, best_value, beta = beta, value, beta + step
+        # A leap could push some probabilities to 0 or 1, from where no step finds back.
+        reach = 2 + np.abs(beta * sizes).max() / 2
+        best, best_value, beta = beta, value, beta + step * min(1, reach / length)
     return None
 
 

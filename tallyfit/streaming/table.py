@@ -21,6 +21,10 @@ class _Version(NamedTuple):
     files: list[str]
     schema: dict | None
 
+    @property
+    def listing(self) -> str:
+        return f"versions/{self.increment:012d}.json"
+
 
 class StoredTable:
     """Parquet files, and per increment a small list of the files that are current.
@@ -98,13 +102,17 @@ class StoredTable:
         return reader.parquet(*map(self._folder.path, files))
 
     def _commit(self, df: DataFrame, increment: int, kept: list[str], before: _Version) -> None:
-        data, listing = f"data/{increment:012d}", f"versions/{increment:012d}.json"
+        data = f"data/{increment:012d}"
         df.write.mode("overwrite").parquet(self._folder.path(data))
         added = self._folder.names(data, ".parquet")
         version = _Version(increment, kept + added, df.schema.jsonValue())
-        self._folder.create_text(listing, json.dumps(version._asdict()))
-        self._written.update(added)
-        # Files of this run go once two versions lack them; a reader may still be on the last one.
-        for file in self._written.difference(version.files, before.files):
+        self._folder.create_text(version.listing, json.dumps(version._asdict()))
+        self._written.update([*added, version.listing])
+        self._remove_own_files_except(before, version)
+
+    def _remove_own_files_except(self, *versions: _Version) -> None:
+        """Only files that this run wrote are removed. A reader may still use the last version."""
+        in_use = {file for version in versions for file in (*version.files, version.listing)}
+        for file in self._written - in_use:
             self._folder.remove_file(file)
             self._written.remove(file)

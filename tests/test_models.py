@@ -134,6 +134,18 @@ def test_extreme_but_finite_odds_are_not_mistaken_for_separation(spark):
     assert fit.estimates == pytest.approx(np.log([1e-9, 1e15]))
 
 
+def test_very_uneven_weights_do_not_hide_a_finite_maximum(spark):
+    random, n, terms = np.random.default_rng(3), 6_000, list("abcde")
+    table = pd.DataFrame(random.integers(0, 3, (n, len(terms))), columns=terms).assign(
+        group=np.arange(n) // 40, y=random.integers(0, 2, n), w=10 ** random.uniform(0, 5, n)
+    )
+    rows = from_pandas(spark, table)
+    for name in terms:
+        rows = ops.as_factor(rows, name, range(3))
+    plain, weighted = (models.logit_by(rows, "y", terms, ["group"], w) for w in (None, "w"))
+    assert_rows(weighted.drop("coefficients"), plain.drop("coefficients").collect())
+
+
 def test_the_logistic_outcome_must_be_zero_or_one(spark):
     with pytest.raises(ValueError, match="other than 0 and 1"):
         models.logit(frame(spark, "x int, y int", [(0, 1), (1, 2)]), "y", ["x"])
