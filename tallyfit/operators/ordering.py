@@ -51,9 +51,11 @@ def _sorted_blocks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     computed = {key: f"_key{i}" for i, key in enumerate(keys) if key not in map(quoted, columns)}
     order = _ascending(computed.get(key, key) for key in keys)
     extra = [f"{key} AS {name}" for key, name in computed.items()]
+    # Given no number, Spark would merge the blocks of equal rows again: they compress to nothing.
+    n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         df.selectExpr("*", *extra, "spark_partition_id() AS _source")
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(n_blocks, *order, "_source")
         .sortWithinPartitions(*order)
         .selectExpr(*map(quoted, df.columns), "monotonically_increasing_id() AS _id")
     )

@@ -15,10 +15,15 @@ N = 12_000
 @pytest.fixture
 def skewed(spark):
     """Half the rows have the key NULL, a sixth the key 'hot', and the rest one of 500 others."""
+    key = "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 1000) END"
+    return spark.range(N, numPartitions=16).selectExpr(f"{key} AS k", "double(id % 7) AS w")
+
+
+@pytest.fixture
+def small_partitions_kept_apart(spark):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, False)
-    key = "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 3 = 0 THEN 'hot' ELSE string(id % 1000) END"
-    yield spark.range(N, numPartitions=16).selectExpr(f"{key} AS k", "double(id % 7) AS w")
+    yield
     spark.conf.unset(setting)
 
 
@@ -26,6 +31,7 @@ def largest_partition(df):
     return max(column(df.groupBy(F.spark_partition_id()).count(), "count"))
 
 
+@pytest.mark.usefixtures("small_partitions_kept_apart")
 @pytest.mark.parametrize("budget", [2**20, 1_000], ids=["all_broadcast", "large_ones_broadcast"])
 def test_group_values_equal_a_window_without_gathering_a_group(skewed, budget):
     result = ops.with_group_values(skewed, ["k"], {"total": F.sum("w")}, budget)
