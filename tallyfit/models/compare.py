@@ -37,6 +37,15 @@ def _within(terms: Sequence[Term], by: str) -> list[Term]:
     return [term for term in terms if by not in factors_of(term)]
 
 
+def _sample_with_groups(
+    data: DataFrame | Sample, outcome: str, terms: Sequence[Term], by: str
+) -> Sample:
+    sample = as_sample(data, outcome, [*terms, by])
+    if not sample.variables[by].is_factor:
+        raise ValueError(f"{by} has to be a factor; declare its levels with as_factor")
+    return sample
+
+
 def split_fits(
     data: DataFrame | Sample, outcome: str, terms: Sequence[Term], by: str
 ) -> dict[Value, Fit]:
@@ -44,7 +53,7 @@ def split_fits(
 
     Terms that involve ``by`` are left out. For groups that are many or unknown, see ``ols_by``.
     """
-    sample = as_sample(data, outcome, [*terms, by])
+    sample = _sample_with_groups(data, outcome, terms, by)
     return {
         level: ols(sample.where(by, [level]), outcome, _within(terms, by))
         for level in sample.variables[by].levels
@@ -91,7 +100,9 @@ def compare_groups(
     """
     if method not in ("pooled", "stacked"):
         raise ValueError(f"unknown method {method!r}")
-    sample = as_sample(data, outcome, [*terms, by])
+    if not set(only or ()) <= set(terms):
+        raise ValueError("only terms of the model can be tested")
+    sample = _sample_with_groups(data, outcome, terms, by)
     tested = _within(only or terms, by)
     if method == "pooled":
         fit = ols(sample, outcome, cross(terms, by))

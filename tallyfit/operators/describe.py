@@ -16,6 +16,8 @@ from tallyfit.variables import is_fractional, missing_sql
 
 # A sketch of 2**15 registers counts distinct values with a standard error of 0.6%.
 _SKETCH_BITS = 15
+# One task merges all sketches of a group, so their number must not grow with the table.
+_MAX_SKETCHING_TASKS = 20_000
 
 
 def _per_column(
@@ -81,7 +83,7 @@ def approximate_quartiles(
         quartiles = {field: f"{sketch}[{i}]" for i, field in enumerate(("q1", "median", "q3"))}
         return {"n": f"count({value})", **quartiles}
 
-    return _per_column(df, columns, by, statistics)
+    return _per_column(df.coalesce(_MAX_SKETCHING_TASKS), columns, by, statistics)
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -100,7 +102,7 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str] | None = None) ->
             "n_distinct": f"least({estimate}, {present})",
         }
 
-    return _per_column(df, columns or df.columns, (), statistics)
+    return _per_column(df.coalesce(_MAX_SKETCHING_TASKS), columns or df.columns, (), statistics)
 
 
 def group_mean(

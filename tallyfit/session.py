@@ -20,6 +20,16 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CONCURRENT_JOBS = 8
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The JVM does not compile longer methods; for a very wide model, Spark should split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A study runs many small plans, more than Spark's cache of generated code holds by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression takes several trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _folder_lock = threading.Lock()
 
 
@@ -27,8 +37,7 @@ def get_session(
     master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """A session for the library's jobs. Without ``master``, spark-submit decides."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    builder = SparkSession.builder.appName("tallyfit").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyfit").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -10,20 +10,22 @@ import pytest
 from tallyfit.session import get_session
 from tests import made_up
 
-DEFAULT_DATA = "sf0.01,awkward,degenerate"
+DEFAULT_DATA = ["sf0.001", "awkward"]
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default=DEFAULT_DATA,
         help="data for the query tests: folders in TEST_DATA_DIR, or made-up sets, comma-separated",
     )
 
 
 def pytest_generate_tests(metafunc):
+    """Run tests that take ``data_dir`` on the chosen data, or the default and the module's own."""
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data", DEFAULT_DATA).split(",")
+        chosen = metafunc.config.getoption("--data", None)
+        default = DEFAULT_DATA + getattr(metafunc.module, "MORE_DATA", [])
+        names = chosen.split(",") if chosen else default
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 

@@ -86,6 +86,19 @@ def test_the_pooled_wald_test_is_the_f_test_for_many_groups(df):
     assert_rows(nested.drop("hypothesis"), wald.collect())
 
 
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [
+        ({"by": "hit"}, "has to be a factor"),
+        ({"by": "site", "method": "other"}, "unknown method"),
+        ({"by": "site", "only": ["w"]}, "only terms of the model"),
+    ],
+)
+def test_a_comparison_that_makes_no_sense_is_refused(df, options, message):
+    with pytest.raises(ValueError, match=message):
+        models.compare_groups(df, "y", TERMS, **options)
+
+
 def test_the_stacked_test_of_three_groups(df, rows):
     fits = [brute_force.ols(g, "y", TERMS, levels=MIXED_LEVELS) for _, g in rows.groupby("site")]
     n = sum(fit.n for fit in fits)

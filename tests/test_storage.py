@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -31,17 +31,21 @@ def test_no_partition_value_leads_out_of_the_folder():
     assert sources.partition_path("/out/", country="../..", n=3) == "/out/country=..%2F../n=3"
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    named = spark.conf.get("spark.checkpoint.dir")
-    first, second = session.work_folder(spark, "x"), session.work_folder(spark, "x")
-    assert first != second and first.startswith(named)
-    assert named in spark.sparkContext.getCheckpointDir()
+def cluster_session(settings):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, conf=settings)
+
+
+def test_work_goes_to_the_folder_that_the_session_names():
+    cluster = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    first, second = session.work_folder(cluster, "x"), session.work_folder(cluster, "x")
+    assert first != second and first.startswith("hdfs:///shared/x")
+    cluster.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        session.shared_folder(cluster_session({}))
 
 
 def test_fetching_is_all_or_nothing(spark):
