@@ -21,7 +21,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 class Packed(NamedTuple):
-    """A table with each Arrow batch in one binary value.
+    """A table with each Arrow batch compressed into one binary value.
 
     Turning Spark's rows into Arrow columns takes most of the time of a pass. Caching the table in
     this form pays that price once for all steps of an iteration.
@@ -36,9 +36,10 @@ class Packed(NamedTuple):
 
 
 def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
         yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 

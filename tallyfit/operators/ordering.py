@@ -12,8 +12,12 @@ from tallyfit.functions.sql_text import quoted
 from tallyfit.session import checkpointed, fetch
 from tallyfit.variables import Variable
 
-# monotonically_increasing_id counts a partition's rows in this many low bits.
-_PLACE_BITS = 33
+# How far apart monotonically_increasing_id starts the partitions.
+_IDS_PER_PARTITION = 2**33
+_SHUFFLE_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def _sort_keys(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -40,8 +44,8 @@ def order_by_level(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.orderBy(*level_order(df, columns))
 
 
-def _sorted_blocks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort into consecutive partitions of similar size; ``_id`` holds each row's block and place.
+def _sorted_blocks(df: DataFrame, columns: Sequence[str], n_blocks: int) -> DataFrame:
+    """Sort into consecutive blocks of similar size, giving each row its ``_block`` and ``_place``.
 
     Ties are cut by the partition they come from, so a long run of equal rows spans several blocks.
     The bounds come from a sample; the checkpoint makes all later passes see the same ones.
@@ -51,27 +55,27 @@ def _sorted_blocks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     computed = {key: f"_key{i}" for i, key in enumerate(keys) if key not in map(quoted, columns)}
     order = _ascending(computed.get(key, key) for key in keys)
     extra = [f"{key} AS {name}" for key, name in computed.items()]
-    # Given no number, Spark would merge the blocks of equal rows again: they compress to nothing.
-    n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = f"monotonically_increasing_id() - spark_partition_id() * {_IDS_PER_PARTITION}L"
     blocks = (
         df.selectExpr("*", *extra, "spark_partition_id() AS _source")
         .repartitionByRange(n_blocks, *order, "_source")
         .sortWithinPartitions(*order)
-        .selectExpr(*map(quoted, df.columns), "monotonically_increasing_id() AS _id")
+        .drop("_source", *computed.values())
+        .selectExpr("*", "spark_partition_id() AS _block", f"{place} AS _place")
     )
     return checkpointed(blocks)
 
 
 def number_rows(df: DataFrame, columns: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in level order: a row's place in its block plus the blocks before."""
-    blocks = _sorted_blocks(df, columns)
-    n_blocks = blocks.rdd.getNumPartitions()
-    block, place = f"int(shiftright(_id, {_PLACE_BITS}))", f"(_id & {2**_PLACE_BITS - 1})"
-    counted = fetch(blocks.groupBy(F.expr(block)).count(), n_blocks, "sorted blocks")
-    sizes = dict(zip(counted[0].to_pylist(), counted[1].to_pylist()))
+    # Given no number, Spark would merge the blocks of equal rows again: they compress to nothing.
+    n_blocks = max(int(df.sparkSession.conf.get(key) or 1) for key in _SHUFFLE_SETTINGS)
+    blocks = _sorted_blocks(df, columns, n_blocks)
+    counted = fetch(blocks.groupBy("_block").count(), n_blocks, "sorted blocks").to_pydict()
+    sizes = dict(zip(counted["_block"], counted["count"]))
     starts = accumulate((sizes.get(i, 0) for i in range(n_blocks)), initial=1)
-    start = f"array({', '.join(f'{first}L' for first in starts)})[{block}]"
-    return blocks.selectExpr(f"{start} + {place} AS {quoted(name)}", "* EXCEPT (_id)")
+    start = f"array({', '.join(f'{first}L' for first in starts)})[_block]"
+    return blocks.selectExpr(f"{start} + _place AS {quoted(name)}", "* EXCEPT (_block, _place)")
 
 
 def first_rows(df: DataFrame, columns: Sequence[str], n: int, name: str = "row_no") -> DataFrame:
