@@ -27,7 +27,7 @@ _INTERVIEW_STREAMS = {
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole study for one country, from a Parquet table or .dta files."""
     findings = analysis.STUDIES[args.version].run(spark, args.input, args.country, args.output)
-    findings.show(_SHOWN_ROWS, truncate=False)
+    findings.orderBy("result", "item").show(_SHOWN_ROWS, truncate=False)
 
 
 def _study_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import compress
 from typing import Literal
 
 import numpy as np
@@ -14,7 +15,7 @@ from tallyfit.errors import IncomparableGroupsError
 from tallyfit.functions import distributions, with_interval, with_p_values, with_test
 from tallyfit.functions.sql_text import Value
 from tallyfit.models.algebra import ordered_inverse, ratio
-from tallyfit.models.design import Term, cross, factors_of
+from tallyfit.models.design import Design, Term, cross, factors_of
 from tallyfit.models.estimates import inference_table
 from tallyfit.models.fit import Fit
 from tallyfit.models.linear import ols
@@ -86,7 +87,9 @@ def compare_groups(
     only: Sequence[Term] | None = None,
     strict: bool = True,
 ) -> DataFrame:
-    """A Wald test that the slopes, or ``only`` those of some terms, are equal in all groups.
+    """A Wald test that the slopes are equal in all groups.
+
+    ``only`` narrows it to some terms, such as ``urban``, or coefficients, such as ``urban=2``.
 
     'pooled' crosses every term with ``by`` in one model and uses its classical covariance.
     'stacked' fits the groups separately and uses the robust one. Both find the same differences,
@@ -100,13 +103,14 @@ def compare_groups(
     """
     if method not in ("pooled", "stacked"):
         raise ValueError(f"unknown method {method!r}")
-    if not set(only or ()) <= set(terms):
-        raise ValueError("only terms of the model can be tested")
     sample = _sample_with_groups(data, outcome, terms, by)
-    tested = _within(only or terms, by)
+    design = sample.design(_within(terms, by))
+    tested = _columns_named(design, only) if only else ~design.belongs_to([()])
     if method == "pooled":
         fit = ols(sample, outcome, cross(terms, by))
-        products = fit.estimated & fit.design.belongs_to((*factors_of(t), by) for t in tested)
+        slopes = set(compress(design.columns, tested))
+        crossed = [column[:-1] in slopes and column[-1].name == by for column in fit.design.columns]
+        products = fit.estimated & crossed
         return _wald_test([fit], fit.beta[products], fit.cov[np.ix_(products, products)])
     fits = list(stack(split_fits(sample, outcome, terms, by)).values())
     obstacle = _obstacle_to_comparison(fits)
@@ -117,6 +121,16 @@ def compare_groups(
     return _wald_test(fits, *_differences_from_first(fits, tested))
 
 
+def _columns_named(design: Design, wanted: Sequence[Term]) -> np.ndarray:
+    columns = np.zeros(design.width, bool)
+    for term in wanted:
+        found = design.belongs_to([term]) | [name == term for name in design.names()]
+        if not found.any():
+            raise ValueError(f"the groups' model has no term {term}")
+        columns |= found
+    return columns
+
+
 def _obstacle_to_comparison(fits: Sequence[Fit]) -> str | None:
     if len(fits) < 2 or not all(fit.n for fit in fits):
         return "a group is empty"
@@ -127,11 +141,11 @@ def _obstacle_to_comparison(fits: Sequence[Fit]) -> str | None:
 
 
 def _differences_from_first(
-    fits: Sequence[Fit], terms: Sequence[Term]
+    fits: Sequence[Fit], tested: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For the slopes that all fits estimate: each later fit minus the first, and the covariance."""
     first, *others = fits
-    shared = first.design.belongs_to(terms) & np.all([fit.estimated for fit in fits], axis=0)
+    shared = tested & np.all([fit.estimated for fit in fits], axis=0)
     block, places = np.ix_(shared, shared), np.eye(len(others))
     cov = np.kron(np.ones_like(places), first.cov[block])
     for place, fit in zip(places, others):

@@ -25,7 +25,7 @@ from tallyfit.functions.sql_text import is_in, quoted
 from tallyfit.operators.dictionary import MAX_DICTIONARY_ENTRIES
 from tallyfit.session import cached, fetch
 from tallyfit.sources.dta_file import MISSING_CODES, VARIABLE_LABEL, DtaFile, UnreadableFile
-from tallyfit.variables import ValueLabel, Variable
+from tallyfit.variables import MAX_LEVELS, ValueLabel, Variable
 
 CONTENT = "file_bytes"
 # What ``decode_files`` can say about a file: its type, and how to get it.
@@ -128,15 +128,20 @@ def label_dictionary(decoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def attach_file_labels(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Label the columns from a ``label_dictionary``. Where files disagree, the majority decides."""
+    """Label the columns from a ``label_dictionary``. Where files disagree, the majority decides.
+
+    The value labels of a variable that has too many for a schema stay in the dictionary only.
+    """
     prevailing = (
         dictionary.filter(is_in("var_name", df.columns))
         .filter(f"NOT {is_in('code', MISSING_CODES)}")
         .groupBy("var_name", "code")
         .agg(F.expr("max_by(label, (n_files, label)) AS label"))
+        .withColumn("n_codes", F.count("*").over(Window.partitionBy("var_name")))
+        .filter((F.col("n_codes") <= MAX_LEVELS) | (F.col("code") == VARIABLE_LABEL))
     )
     texts: dict[str, dict[str, str]] = defaultdict(dict)
-    for entry in fetch(prevailing, MAX_DICTIONARY_ENTRIES, "labelled codes").to_pylist():
+    for entry in fetch(prevailing, MAX_LEVELS * len(df.columns), "labelled codes").to_pylist():
         texts[entry["var_name"]][entry["code"]] = entry["label"]
     variables = []
     for name, of_code in texts.items():

@@ -25,6 +25,12 @@ class _Version(NamedTuple):
     def listing(self) -> str:
         return f"versions/{self.increment:012d}.json"
 
+    def includes(self, increment: int) -> bool:
+        """Only the last increment can come again. An earlier one means lost stream progress."""
+        if increment < self.increment:
+            raise StorageError(f"the table is at increment {self.increment}, ahead of its stream")
+        return increment == self.increment
+
 
 class StoredTable:
     """Parquet files, and per increment a small list of the files that are current.
@@ -49,11 +55,11 @@ class StoredTable:
     def replace(self, df: DataFrame, increment: int) -> None:
         """Make ``df`` the whole table."""
         version = self._current()
-        if increment > version.increment:
-            self._commit(df, increment, [], version)
-        else:
-            # Stored already, but a repeated increment must still run for Spark to save its state.
+        if version.includes(increment):
+            # A repeated increment must still run, for Spark to save the stream's state.
             df.write.mode("overwrite").format("noop").save()
+        else:
+            self._commit(df, increment, [], version)
 
     def upsert(
         self,
@@ -65,10 +71,10 @@ class StoredTable:
         """Merge rows into the table. ``merge`` reduces any rows, also its own, to one per key.
 
         Of the stored table only the key columns are scanned, and only the files that hold one of
-        the arriving keys are rewritten. New keys therefore cost no more than appending them.
+        the arriving keys are rewritten, so new keys are simply appended. No key may be NULL.
         """
         version = self._current()
-        if increment <= version.increment:
+        if version.includes(increment):
             return
         if not version.files:
             self._commit(merge(rows), increment, [], version)

@@ -210,12 +210,11 @@ class Study:
                 sample, OUTCOME, FACTORS, "geschlecht", self.comparison, only, strict=False
             )
 
-        return {
-            "models_by_sex": table,
-            "tests_by_sex": lambda: ops.stack_tables(
-                {"all_slopes": test(None), "child": test(["child"])}, "hypothesis"
-            ),
-        }
+        def tests() -> DataFrame:
+            hypotheses = {"all_slopes": test(None), "child": test(["child=1"])}
+            return ops.stack_tables(hypotheses, "hypothesis")
+
+        return {"models_by_sex": table, "tests_by_sex": tests}
 
     def _findings(self, fits: Mapping[str, Fit], bars: DataFrame) -> DataFrame:
         """All coefficients, the treatment's effect by child status, and the weighted shares."""

@@ -124,6 +124,14 @@ def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
         sources.read_dta(spark, str(tmp_path))
 
 
+def test_too_many_value_labels_stay_out_of_the_schema(spark, monkeypatch):
+    monkeypatch.setattr(dta, "MAX_LEVELS", 1)
+    files = frame(spark, "file_bytes binary", [dta_bytes(TABLE, **LABELS)])
+    dictionary = sources.label_dictionary(sources.decode_files(files, ["labels"]))
+    labelled = sources.attach_file_labels(frame(spark, "code int", []), dictionary)
+    assert Variable.of(labelled, "code") == Variable("code", "Größe")
+
+
 def test_ingest_keeps_labels_lists_problems_and_can_be_rerun(spark, data_folder, tmp_path):
     files = sources.read_table(spark, data_folder("awkward"), "survey_files")
     n_records = sources.ingest_files(files, str(tmp_path), record_schema()).count()

@@ -91,7 +91,7 @@ def test_the_pooled_wald_test_is_the_f_test_for_many_groups(df):
     [
         ({"by": "hit"}, "has to be a factor"),
         ({"by": "site", "method": "other"}, "unknown method"),
-        ({"by": "site", "only": ["w"]}, "only terms of the model"),
+        ({"by": "site", "only": ["w"]}, "has no term w"),
     ],
 )
 def test_a_comparison_that_makes_no_sense_is_refused(df, options, message):
@@ -99,6 +99,14 @@ def test_a_comparison_that_makes_no_sense_is_refused(df, options, message):
         models.compare_groups(df, "y", TERMS, **options)
 
 
+@pytest.mark.parametrize("method", ["pooled", "stacked"])
+def test_a_single_coefficient_can_be_tested(df, method):
+    sample = models.tally(df, ["y", *TERMS, "site"]).where("site", ["a", "b"])
+    first, second = models.split_fits(sample, "y", TERMS, "site").values()
+    test = models.compare_groups(sample, "y", TERMS, "site", method, only=["arm=2"])
+    assert_rows(test.select("df1", "estimate"), [(1, second.estimates[2] - first.estimates[2])])
+
+
 def test_the_stacked_test_of_three_groups(df, rows):
     fits = [brute_force.ols(g, "y", TERMS, levels=MIXED_LEVELS) for _, g in rows.groupby("site")]
     n = sum(fit.n for fit in fits)

@@ -121,6 +121,15 @@ def test_a_run_removes_only_its_own_superseded_files(spark, tmp_path):
     assert_rows(table.read(), [(1, 5)])
 
 
+def test_a_repeated_increment_is_skipped_and_an_earlier_one_refused(spark, tmp_path):
+    table = streaming.StoredTable(spark, str(tmp_path))
+    for increment, rows in ((0, [(1, 1)]), (1, []), (2, [(1, 1)]), (2, [(1, 1)])):
+        add(spark, table, increment, rows)
+    assert_rows(table.read(), [(1, 2)])
+    with pytest.raises(StorageError, match="ahead of its stream"):
+        add(spark, table, 0, [(5, 5)])
+
+
 def test_a_table_without_increments_cannot_be_read(spark, tmp_path):
     with pytest.raises(StorageError):
         streaming.stored_table(spark, str(tmp_path))

@@ -59,7 +59,8 @@ def test_the_study_saves_every_report(spark, source, raw, tmp_path):
 
 
 def test_with_kept_codes_perfect_levels_leave_only_the_logistic_model(spark, tmp_path):
-    records = made_up.interviews(400, 1) + made_up.interviews(3, 2, edulvla=55, aftjbyc=1)
+    records = made_up.interviews(370, 1) + made_up.interviews(30, 2, chldhm=8)
+    records += made_up.interviews(3, 3, edulvla=55, aftjbyc=1)
     made_up.write_table(records, interview_schema(3), tmp_path / "in.parquet")
     STUDY_ROUND_3_KEPT_CODES.run(spark, f"{tmp_path}/in.parquet", "AT", str(tmp_path))
     folder = tmp_path / "study=round3_kept_codes" / "country=AT"
@@ -68,6 +69,8 @@ def test_with_kept_codes_perfect_levels_leave_only_the_logistic_model(spark, tmp
     assert (table["n"].logit_estimate, table["n"].lpm_estimate) == (400, 403)
     assert table["bildung=55"].logit_estimate is None and table["bildung=55"].lpm_estimate > 0
     assert 0 < table["mcfadden"].logit_estimate < 1
+    tests = spark.read.parquet(f"{folder}/tests_by_sex").select("hypothesis", "df1")
+    assert ("child", 1) in rows_of(tests)
 
 
 def test_a_rerun_replaces_its_own_reports_and_no_others(spark, source, tmp_path):
