@@ -52,16 +52,22 @@ def numeric_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoded(spark, data_dir).filter(" AND ".join(valid))
 
 
-def with_value_labels(spark: SparkSession, data_dir: str, survey_round: int = 3) -> DataFrame:
-    """The interview records with their survey round's dictionary attached."""
-    labels = read_table(spark, data_dir, "value_labels").filter(f"survey_round = {survey_round}")
-    return ops.attach_value_labels(respondents(spark, data_dir, survey_round), labels)
+def with_value_labels(
+    spark: SparkSession, data_dir: str, survey_round: int = 3, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Columns of the interview records with their survey round's dictionary attached."""
+    rows = respondents(spark, data_dir, survey_round).select(*columns)
+    labels = read_table(spark, data_dir, "value_labels").filter(f"{ROUND} = {survey_round}")
+    return ops.attach_value_labels(rows, labels)
 
 
-def with_all_labels(spark: SparkSession, data_dir: str, survey_round: int = 3) -> DataFrame:
-    """The interview records with their survey round's dictionary and display names attached."""
-    names = read_table(spark, data_dir, "variable_labels").filter(f"survey_round = {survey_round}")
-    return ops.attach_variable_labels(with_value_labels(spark, data_dir, survey_round), names)
+def with_all_labels(
+    spark: SparkSession, data_dir: str, survey_round: int = 3, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Like ``with_value_labels``, with the columns' display names as well."""
+    rows = with_value_labels(spark, data_dir, survey_round, columns)
+    names = read_table(spark, data_dir, "variable_labels").filter(f"{ROUND} = {survey_round}")
+    return ops.attach_variable_labels(rows, names)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

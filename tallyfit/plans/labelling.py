@@ -15,7 +15,7 @@ from tallyfit.study.coding import CODINGS
 def as_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four coded answers as their labels; missing and undeclared codes are NULL."""
     columns = ["aftjbyc", "edulvla", "domicil", "mnactic"]
-    rows = inputs.with_value_labels(spark, data_dir).select(*RESPONDENT, *columns)
+    rows = inputs.with_value_labels(spark, data_dir, 3, [*RESPONDENT, *columns])
     for column in columns:
         rows = ops.as_factor(rows, column)
     return ops.decode(rows, columns).drop(*columns)
@@ -44,7 +44,7 @@ LEFT JOIN levels m ON m.survey_round = 3 AND m.var_name = 'mnactic' AND m.code =
 
 def factor_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two labelled columns both as stored codes and as positions in the declared order."""
-    rows = inputs.with_value_labels(spark, data_dir, 9)
+    rows = inputs.with_value_labels(spark, data_dir, 9, [*RESPONDENT, "eisced", "mnactic"])
     return rows.select(
         *RESPONDENT,
         "eisced",
@@ -97,10 +97,8 @@ GROUP BY ALL
 def order_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """All respondents numbered by main activity in its declared order, then country and number."""
     columns = ["mnactic", "cntry", "idno"]
-    rows = ops.as_factor(
-        inputs.with_value_labels(spark, data_dir).select(*columns), "mnactic", keep_others=True
-    )
-    return ops.number_rows(rows, columns)
+    rows = inputs.with_value_labels(spark, data_dir, 3, columns)
+    return ops.number_rows(ops.as_factor(rows, "mnactic", keep_others=True), columns)
 
 
 NUMBERED_BY_LEVEL_SQL = f"""{_LEVELS_SQL}
@@ -145,7 +143,8 @@ GROUP BY ALL
 
 def codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw predictors' labels, ranges and counts, each with a tabulation or percentiles."""
-    return ops.codebook(inputs.with_all_labels(spark, data_dir), CODINGS[3].profiled)
+    columns = CODINGS[3].profiled
+    return ops.codebook(inputs.with_all_labels(spark, data_dir, 3, columns), columns)
 
 
 # One added row of NULLs keeps every variable in the result of an empty table.

@@ -20,7 +20,7 @@ _CSV = {
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # NULL is written as an empty field and empty text as "". The reader keeps them apart only if its
 # own marker for NULL is something else, so it gets a character that Unicode bars from text.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "￿"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
 
 
 def table_path(folder: str, name: str) -> str:

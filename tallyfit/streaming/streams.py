@@ -8,7 +8,8 @@ tells it to keep looking for more.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tallyfit.streaming.table import StoredTable
 
 INCREMENT_BYTES_PER_CORE = 2**30
+MAX_STATE_PARTITIONS = 64
 
 
 def read_stream(
@@ -74,7 +76,24 @@ def publish_view(
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(
         lambda totals, increment: table.replace(view(totals), increment)
     )
-    return _resumable(writer, output, every).start()
+    with _few_state_partitions(aggregate.sparkSession):
+        return _resumable(writer, output, every).start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Every state partition writes a file per increment, so a small state should not have many.
+
+    A stream takes their number from the shuffle setting at the moment that it starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, min(int(configured), cores, MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def stored_table(spark: SparkSession, output: str) -> DataFrame:

@@ -95,6 +95,32 @@ def test_editions_merge_in_any_order(spark, tmp_path, order):
     assert spark.read.parquet(f"{outputs[0]}/unreadable_files").count() == 6
 
 
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(setting, 5_000)
+    made_up.write_table(INTERVIEWS, SCHEMA, tmp_path / "in.parquet")
+    interviews = streaming.read_stream(session, f"{tmp_path}/in.parquet", SCHEMA)
+    query = fieldwork.keep_daily_sample_size(interviews, ROUND_9, f"{tmp_path}/out")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= 64
+    assert session.conf.get(setting) == "5000"
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    made_up.write_table(INTERVIEWS[:100], SCHEMA, tmp_path / "in" / "first.parquet")
+    made_up.write_table(INTERVIEWS[100:], SCHEMA, tmp_path / "second.parquet")
+    interviews, output = streaming.read_stream(spark, f"{tmp_path}/in", SCHEMA), f"{tmp_path}/out"
+    query = fieldwork.keep_daily_sample_size(interviews, ROUND_9, output, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "in" / "second.parquet").hardlink_to(tmp_path / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counted = streaming.stored_table(spark, output).selectExpr("sum(n_rows)")
+    assert_rows(counted, [(len(INTERVIEWS),)])
+
+
 def add(spark, table, increment, rows):
     def merge(df):
         return df.groupBy("k").sum("v").toDF("k", "v")
