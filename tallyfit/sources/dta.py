@@ -1,7 +1,7 @@
 """Jobs over tables of labelled ``.dta`` files, one file per row in the column ``file_bytes``.
 
-Files are decoded where the scan finds them: their bytes are never shuffled or collected, and a
-file that cannot be read is reported in a column instead of stopping the job.
+A large table is decoded where the scan finds it, without shuffling any file. A file that cannot
+be read is reported in a column instead of stopping the job.
 """
 
 from __future__ import annotations
@@ -75,6 +75,13 @@ def _records(files: Sequence[DtaFile | None], record_type: pa.StructType) -> pa.
     return pa.ListArray.from_arrays(ends, records)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Decoding costs far more than reading, so share out a table too small to occupy the cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    small = not files.isStreaming and files.rdd.getNumPartitions() < cores * 2 / 3
+    return files.repartition(cores) if small else files
+
+
 def decode_files(
     files: DataFrame, parts: Sequence[str] = (), records: StructType | str | None = None
 ) -> DataFrame:
@@ -105,7 +112,7 @@ def decode_files(
             yield pa.record_batch(kept | columns)
 
     kept_fields = [field for field in files.schema if field.name != CONTENT]
-    return files.mapInArrow(decode, StructType([*kept_fields, *added]))
+    return _spread(files).mapInArrow(decode, StructType([*kept_fields, *added]))
 
 
 def explode_records(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
