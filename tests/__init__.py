@@ -1,0 +1,4 @@
+import os
+
+# NumPy's own threads would only compete with Spark for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

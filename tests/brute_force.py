@@ -25,10 +25,17 @@ class NoSolution(Exception):
     """The data admit no answer, so the library has to stop with an error too."""
 
 
+@cache
+def _quadrature() -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and weights for an integral from 0 to infinity, by the double exponential rule."""
+    u, width = np.linspace(-4.5, 4.5, 3_001, retstep=True)
+    nodes = np.exp(np.pi / 2 * np.sinh(u))
+    return nodes, nodes * np.pi / 2 * np.cosh(u) * width
+
+
 def _upper_tail(log_density, start: float) -> float:
-    u, width = np.linspace(-5, 5, 20_001, retstep=True)
-    offsets = np.exp(np.pi / 2 * np.sinh(u))
-    return float(np.exp(log_density(start + offsets)) @ (offsets * np.pi / 2 * np.cosh(u)) * width)
+    nodes, weights = _quadrature()
+    return float((np.exp(log_density(start + nodes)) * weights).sum())
 
 
 def f_tail(f: float, d1: float, d2: float) -> float:

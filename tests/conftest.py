@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyfit.session import get_session
 from tests import made_up
+from tests.helpers import SESSION_SETTINGS
 
 DEFAULT_DATA = ["sf0.001", "awkward"]
 
@@ -31,15 +33,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.log.level": "ERROR",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # No result may depend on the session's time zone.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    return get_session("local[*]", settings)
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    return get_session("local[*]", SESSION_SETTINGS | shared)
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +56,17 @@ def data_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, data_folder):
     return data_folder(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Gives a query's result on ``data_dir``. The module's selected queries run side by side."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    queries = (test.callspec.params["query"] for test in tests if "result_of" in test.fixturenames)
+
+    def run(query):
+        return spark.createDataFrame(query(spark, data_dir).toArrow())
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {query: pool.submit(run, query) for query in dict.fromkeys(queries)}
+        yield lambda query: running[query].result()
