@@ -95,7 +95,10 @@ def _means(grams: np.ndarray) -> np.ndarray:
 
 
 class _Base(NamedTuple):
-    """The groups that share the model's intercept, and all variation ``within`` groups given so."""
+    """The groups that share the model's intercept, with their cross-products.
+
+    ``within`` is the variation within all groups of the table, counting these as a single one.
+    """
 
     levels: list[Value]
     gram: np.ndarray
