@@ -23,6 +23,8 @@ CONCURRENT_JOBS = 8
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A checkpoint is removed once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods; for a very wide model, Spark should split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A study runs many small plans, more than Spark's cache of generated code holds by default.
@@ -30,6 +32,7 @@ _DEFAULTS = {
     # Recording the call site of every column expression takes several trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_WRITE_AND_RELEASE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folder_lock = threading.Lock()
 
 
@@ -70,6 +73,39 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """``df`` in a session of its own, which has the caller's settings apart from these.
+
+    The caller's session is not changed, so jobs planned at the same time are not affected.
+    """
+    spark, own = df.sparkSession, df.sparkSession.newSession()
+    defaults = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            own.conf.set(key, value)
+    view = f"tallyfit_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new Parquet table and read it back. Its shuffle files are freed at once."""
+    writer = with_settings(df, _WRITE_AND_RELEASE).write.partitionBy(*partition_by)
+    writer.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint it is compressed, and readers can skip columns.
+    """
+    return store(df, work_folder(df.sparkSession, purpose))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes made inside the block."""
