@@ -1,0 +1,54 @@
+"""Files that tasks read and write themselves, on any file system that PyArrow can reach."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within that system."""
+    scheme, separator, rest = path.partition(":/")
+    if not separator or scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/") if separator else path
+    return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else path)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """A file opened for reading at any offset."""
+    system, within = locate(path)
+    return system.open_input_file(within)
+
+
+def read_parquet(folder: str, columns: list[str]) -> pa.Table | None:
+    """The rows of one partition of a table that Spark wrote, or None if it has none."""
+    system, within = locate(folder)
+    entries = system.get_file_info(fs.FileSelector(within, allow_not_found=True))
+    parts = []
+    for path in sorted(entry.path for entry in entries if entry.extension == "parquet"):
+        with pq.ParquetFile(path, filesystem=system) as file:
+            parts.append(file.read(columns, use_threads=False))
+    return pa.concat_tables(parts) if parts else None
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once it is whole, so a lost task leaves no part of it."""
+    system, within = locate(path)
+    folder = posixpath.dirname(within)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
+    stream = system.open_output_stream(draft, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, within)
