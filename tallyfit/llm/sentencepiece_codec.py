@@ -1,13 +1,12 @@
 """Encode texts to SentencePiece ids with the ``tokenizers`` library, and decode ids to text.
 
 Where the vocabulary allows it, a batch of texts is cut into words and each distinct word is encoded
-once. The same words also go through the SentencePiece library, which verifies every row.
+once. The SentencePiece library verifies every row: its normalised text, and the ids of its words.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,13 @@ from tallyfit.llm.support import arrays, files, texts
 from tallyfit.llm.support.arrays import Ragged
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-_CHUNK_BYTES = 8 * 2**20
-_UNITS_AT_ONCE = 2**13
+_CHUNK_BYTES = 4 * 2**20
+_UNITS_AT_ONCE = 2**10
+_REMEMBERED_BYTES = 32 * 2**20
+_UNITS = pa.schema({"unit": pa.large_binary(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 _SPACE = ord(" ")
+# Appended to a model file, these fields turn off its character map, prefix and trimming of spaces.
+_NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _ENCODED = "struct<token_ids array<int>, parity boolean, round_trip boolean>"
 
 
@@ -35,50 +38,64 @@ class Codec:
         model = PieceModel.parse(content)
         self._tokenizer, self._normaliser = model.tokenizer(), model.normaliser()
         self._original = SentencePieceProcessor(model_proto=content)
-        self._adds_prefix, self._by_word = model.adds_prefix, model.keeps_words_apart
+        self._original_pieces = SentencePieceProcessor(model_proto=content + _NO_NORMALISING)
+        self._prefix, self._by_word = " " * model.adds_prefix, model.keeps_words_apart
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         drops_marker = model.adds_prefix or model.trims_spaces
         self._opens_text = np.array([drops_marker and p.text[0] == MARKER for p in model.pieces])
-        self._threads = threads
-
-    def _units(self, chunk: Ragged) -> tuple[pa.Array, np.ndarray]:
-        """The normalised words with the spaces before them, and the offsets of each text's words."""
-        if self._normaliser:
-            strings = map(self._normaliser.normalize_str, arrays.as_text(chunk.to_binary()).to_pylist())
-            chunk = Ragged.from_arrow(pa.array(strings, pa.string()))
-        prefixed = (chunk.lengths > 0) & self._adds_prefix
-        data = np.insert(chunk.values, chunk.offsets[:-1][prefixed], _SPACE)
-        offsets = chunk.offsets + arrays.offsets_of(prefixed)
+        self._threads, self._remembered = threads, _UNITS.empty_table()
+
+    def _normalise(self, chunk: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The texts as the model sees them, with spaces for markers, and which are verified."""
+        originals = arrays.as_text(chunk.to_binary()).to_pylist()
+        mapped = map(self._normaliser.normalize_str, originals) if self._normaliser else originals
+        ours = [text and self._prefix + text.replace(MARKER, " ") for text in mapped]
+        theirs = (self._original.normalize(text).replace(MARKER, " ") for text in originals)
+        verified = np.fromiter(map(str.__eq__, ours, theirs), bool)
+        return Ragged.from_arrow(pa.array(ours, pa.large_string())), verified
+
+    def _units(self, normalised: Ragged) -> tuple[pa.Array, np.ndarray]:
+        """The words with the spaces before them, and the offsets of each text's words."""
+        data, offsets = normalised.values, normalised.offsets
         begins = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            # A space after the last byte of a marker in the text may belong to the same piece.
-            begins[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & (data[:-1] != MARKER.encode()[-1])
+            begins[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         begins[offsets] = True
         starts = np.flatnonzero(begins)
         return Ragged(data, starts).to_binary(), np.searchsorted(starts, offsets)
 
-    def _encode_distinct(self, units: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of each unit, and whether the SentencePiece library gives other ones."""
+    def _encode_units(self, units: pa.Array) -> pa.Table:
+        """Each unit's ids, and whether the SentencePiece library gives other ones."""
         # The library sizes its thread pool when it is first used in a process.
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-        encoded, differs = [pa.array([], pa.list_(pa.int32()))], []
-        for start in range(0, len(units), _UNITS_AT_ONCE):
-            strings = arrays.as_text(units[start : start + _UNITS_AT_ONCE]).to_pylist()
-            batch = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in batch]
-            expected = self._original.encode(strings, num_threads=self._threads)
-            encoded.append(pa.array(ids, pa.list_(pa.int32())))
-            differs.append([ours != theirs for ours, theirs in zip(ids, expected)])
-        return pa.concat_arrays(encoded), np.fromiter(chain.from_iterable(differs), bool)
+        strings = arrays.as_text(units).to_pylist()
+        batch = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in batch]
+        expected = self._original_pieces.encode(strings, num_threads=1)
+        differs = [ours != theirs for ours, theirs in zip(ids, expected)]
+        return pa.table([units, ids, differs], schema=_UNITS)
+
+    def _look_up(self, units: pa.Array) -> pa.Table:
+        """``_encode_units`` for distinct units, from a bounded memory of earlier ones if possible."""
+        places = pc.index_in(units, self._remembered["unit"].combine_chunks())
+        new = units.filter(places.is_null())
+        batches = (new[at : at + _UNITS_AT_ONCE] for at in range(0, len(new), _UNITS_AT_ONCE))
+        known = pa.concat_tables([self._remembered, *map(self._encode_units, batches)])
+        places = places.fill_null(-1).to_numpy().copy()
+        places[places < 0] = np.arange(len(self._remembered), len(known))
+        if known.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = known = known.combine_chunks()
+        return known.take(places)
 
     def encode(self, chunk: Ragged) -> pa.StructArray:
         """Each text's ids, whether they are verified, and whether they decode to the text."""
-        units, offsets = self._units(chunk)
+        normalised, same_text = self._normalise(chunk)
+        units, offsets = self._units(normalised)
         distinct, numbers = arrays.distinct_strings(units)
-        distinct_ids, differs = self._encode_distinct(distinct)
-        by_unit = Ragged.from_arrow(distinct_ids.take(numbers))
+        encoded = self._look_up(distinct).drop_columns("unit").take(numbers)
+        by_unit = Ragged.from_arrow(encoded["ids"])
         ids = Ragged(by_unit.values, by_unit.offsets[offsets])
-        parity = pa.array(arrays.sums(differs[numbers], offsets) == 0)
+        parity = pa.array(same_text & (arrays.sums(encoded["differs"].to_numpy(), offsets) == 0))
         round_trip = pc.equal(self.decode(ids), chunk.to_binary())
         columns = {"token_ids": ids.to_lists(), "parity": parity, "round_trip": round_trip}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
