@@ -22,7 +22,8 @@ from tallyfit.llm.support.arrays import Ragged
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNK_BYTES = 4 * 2**20
-_UNITS_AT_ONCE = 2**10
+_UNITS_AT_ONCE = 2**15
+_WORDS_PER_STRING = 32
 _REMEMBERED_BYTES = 32 * 2**20
 _UNITS = pa.schema({"unit": pa.large_binary(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 _SPACE = ord(" ")
@@ -41,8 +42,11 @@ class Codec:
         self._original_pieces = SentencePieceProcessor(model_proto=content + _NO_NORMALISING)
         self._prefix, self._by_word = " " * model.adds_prefix, model.keeps_words_apart
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
-        drops_marker = model.adds_prefix or model.trims_spaces
-        self._opens_text = np.array([drops_marker and p.text[0] == MARKER for p in model.pieces])
+        self._is_marked = np.array([piece.text[0] == MARKER for piece in model.pieces])
+        self._only_markers = np.array([not piece.text.strip(MARKER) for piece in model.pieces])
+        self._opens_text = self._is_marked & (model.adds_prefix or model.trims_spaces)
+        trimmed = np.array([model.trims_spaces and p.text == MARKER for p in model.pieces])
+        self._blank_at_start = trimmed | (Ragged.from_arrow(self._surfaces).lengths == 0)
         self._threads, self._remembered = threads, _UNITS.empty_table()
 
     def _normalise(self, chunk: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -64,16 +68,36 @@ class Codec:
         starts = np.flatnonzero(begins)
         return Ragged(data, starts).to_binary(), np.searchsorted(starts, offsets)
 
-    def _encode_units(self, units: pa.Array) -> pa.Table:
-        """Each unit's ids, and whether the SentencePiece library gives other ones."""
+    def _encode_strings(self, batch: pa.Array) -> tuple[pa.ListArray, list[bool]]:
+        """Each string's ids, and whether the SentencePiece library gives other ones."""
         # The library sizes its thread pool when it is first used in a process.
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-        strings = arrays.as_text(units).to_pylist()
-        batch = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in batch]
+        strings = arrays.as_text(batch).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         expected = self._original_pieces.encode(strings, num_threads=1)
-        differs = [ours != theirs for ours, theirs in zip(ids, expected)]
-        return pa.table([units, ids, differs], schema=_UNITS)
+        return pa.array(ids, pa.list_(pa.int32())), list(map(list.__ne__, ids, expected))
+
+    def _encode_units(self, units: pa.Array) -> pa.Table:
+        """A table of ``_UNITS``. Words go several to a string, as each string has a fixed cost."""
+        if self._by_word:
+            words = Ragged.from_arrow(units)
+            inner, is_space = words.offsets[1:-1], words.values == _SPACE
+            joins = is_space[inner] & ~is_space[inner - 1]
+            joins[::_WORDS_PER_STRING] = False
+            strings = Ragged(words.values, np.delete(words.offsets, np.flatnonzero(joins) + 1))
+            joined, differs = self._encode_strings(strings.to_binary())
+            if not any(differs):
+                ids = self._per_word(Ragged.from_arrow(joined)).to_lists()
+                return pa.table([units, ids, np.zeros(len(units), bool)], schema=_UNITS)
+        return pa.table([units, *self._encode_strings(units)], schema=_UNITS)
+
+    def _per_word(self, ids: Ragged) -> Ragged:
+        """A word starts with a marked piece, unless the piece before consists of markers alone."""
+        begins = np.zeros(len(ids.values) + 1, bool)
+        begins[1:-1] = self._is_marked[ids.values[1:]] & ~self._only_markers[ids.values[:-1]]
+        begins[ids.offsets] = True
+        return Ragged(ids.values, np.flatnonzero(begins))
 
     def _look_up(self, units: pa.Array) -> pa.Table:
         """``_encode_units`` for distinct units, from a bounded memory of earlier ones if possible."""
@@ -103,11 +127,12 @@ class Codec:
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each sequence of ids, without the space that encoding put in front."""
         pieces = Ragged.from_arrow(self._surfaces.take(ids.values))
-        joined = Ragged(pieces.values, pieces.offsets[ids.offsets])
-        trimmed = joined.lengths > 0
-        trimmed[trimmed] = self._opens_text[ids.values[pieces.owner_of(joined.offsets[:-1][trimmed])]]
-        data = np.delete(joined.values, joined.offsets[:-1][trimmed])
-        return Ragged(data, joined.offsets - arrays.offsets_of(trimmed)).to_binary()
+        visible = np.append(np.flatnonzero(~self._blank_at_start[ids.values]), len(ids.values))
+        firsts, ends = visible[visible.searchsorted(ids.offsets[:-1])], ids.offsets[1:]
+        starts, stops = pieces.offsets[np.minimum(firsts, ends)], pieces.offsets[ends]
+        starts[firsts < ends] += self._opens_text[ids.values[firsts[firsts < ends]]]
+        data = pieces.values[arrays.span_mask(starts, stops, len(pieces.values))]
+        return Ragged(data, arrays.offsets_of(stops - starts)).to_binary()
 
     def __len__(self) -> int:
         return len(self._surfaces)

@@ -108,19 +108,21 @@ class PieceModel:
 
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text that already has its leading space."""
+        steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # Text that spells a byte piece would otherwise be taken for that piece.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         return tokenizer
 
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
     def _unigram(self) -> models.Model:
-        """Special pieces must never match text: bytes score too low, others get a raw space."""
-        too_low = 10 * min(piece.score for piece in self.pieces) - 100
-        renamed = {UNKNOWN: " {}", CONTROL: " {}"}
+        """Special pieces get a raw space, so that they match no text once spaces are markers."""
         scored = [
-            (renamed.get(kind, "{}").format(text), too_low if kind == BYTE else score)
+            (f" {text}" if kind in (UNKNOWN, CONTROL) else text, score)
             for text, score, kind in self.pieces
         ]
         return models.Unigram(scored, self._unknown_id(), self.byte_fallback)
