@@ -32,7 +32,6 @@ from tallyfit.session import work_folder
 MAX_PIECES_PER_ANCHOR = 2_000
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _WINDOWS_AT_ONCE = 2**16
-_BYTES_AT_ONCE = 2**21
 _RESULT = (
     "n_bytes bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, kept binary"
 )
@@ -50,15 +49,7 @@ class _Pieces(NamedTuple):
         return _Pieces(*(column[chosen] for column in self))
 
     def anchors(self, data: np.ndarray) -> np.ndarray:
-        return _hashes(data, self.starts + self.leads, self.anchor_bytes)
-
-
-def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Span hashes, a bounded amount at a time: overlapping spans can far exceed the data."""
-    hashes = np.empty(len(starts), np.uint64)
-    for part in arrays.bounded_slices(lengths, _BYTES_AT_ONCE):
-        hashes[part] = hashing.span_hashes(data, starts[part], lengths[part])
-    return hashes
+        return hashing.span_hashes(data, self.starts + self.leads, self.anchor_bytes)
 
 
 def _anchor_positions(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
@@ -91,7 +82,8 @@ def _cut_into_pieces(texts: Ragged, window: int) -> _Pieces:
 def _census(data: np.ndarray, pieces: _Pieces, window: int) -> Request:
     """Each distinct piece's anchor, content hash and copies; the notes list the pieces in turn."""
     anchors = pieces.anchors(data)
-    contents = _hashes(data, pieces.starts, pieces.n_windows + window - 1).astype(np.uint16)
+    sizes = pieces.n_windows + window - 1
+    contents = hashing.span_hashes(data, pieces.starts, sizes).astype(np.uint16)
     order = np.lexsort((contents, anchors))
     runs = arrays.run_offsets(anchors[order], contents[order])
     first, copies = order[runs[:-1]], np.diff(runs)

@@ -22,6 +22,7 @@ from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.support import packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.hashing import shard_of
+from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.llm.support.packets import Columns
 
 BLOCK_BYTES = 4 * 2**20
@@ -64,6 +65,7 @@ def parts_for(docs: DataFrame, size: float, part_size: float) -> int:
 
 
 def _opened(rows: pa.Table) -> tuple[pa.Table, Block]:
+    reuse_freed_memory()
     rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
     ids = rows["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
     return rows, Block(ids, Ragged.from_arrow(rows["text"]))
@@ -137,6 +139,7 @@ class Blocks:
             return sent.append_column("is_note", pa.array(is_note))
 
         def respond(messages: pa.Table) -> pa.Table:
+            reuse_freed_memory()
             asked, notes = _split(messages, "block")
             if len(asked) == 0:
                 return notes

@@ -7,12 +7,14 @@ from collections.abc import Callable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyfit.llm.support.arrays import Ragged, offsets_of, ranges
+from tallyfit.llm.support.arrays import Ragged, bounded_slices, offsets_of, owners_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+# Few enough for the temporary arrays to stay in a processor's cache.
+_READS_AT_ONCE = 2**14
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -32,12 +34,15 @@ def span_hashes(
     """The hash of each span of bytes, read eight at a time. Spans may overlap or be empty."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = sliding_window_view(padded, 8).view("<u8")[:, 0]
-    n_reads = np.maximum((lengths + 7) >> 3, 1)
-    skipped = ranges(0, n_reads) << 3
-    remaining = np.repeat(lengths, n_reads) - skipped
-    reads = eight_bytes_at[np.repeat(starts, n_reads) + skipped]
-    reads &= _LOW_BYTES[np.minimum(remaining, 8)]
-    return np.add.reduceat(mix(reads ^ mix(remaining, seed)), offsets_of(n_reads)[:-1])
+    hashes, n_reads = np.empty(len(starts), np.uint64), np.maximum((lengths + 7) >> 3, 1)
+    for part in bounded_slices(n_reads, _READS_AT_ONCE):
+        owners, offsets = owners_of(n_reads[part]), offsets_of(n_reads[part])
+        skipped = (np.arange(offsets[-1]) - offsets[owners]) << 3
+        remaining = lengths[part][owners] - skipped
+        reads = eight_bytes_at[starts[part][owners] + skipped]
+        reads &= _LOW_BYTES.take(remaining, mode="clip")
+        hashes[part] = np.add.reduceat(mix(reads ^ mix(remaining, seed)), offsets[:-1])
+    return hashes
 
 
 def string_hashes(strings: Ragged, seed: int = 0) -> np.ndarray:
