@@ -87,8 +87,12 @@ def _block_probability(model: UrlModel) -> Column:
     # One text constant, which Spark folds into an array once, instead of a constant per weight.
     weights = F.split(F.lit(",".join(f"{w:g}" for w in model.weights)), ",").cast("array<double>")
     buckets = _buckets(model.gram_sizes, len(model.weights))
-    log_odds = F.aggregate(buckets, F.lit(model.intercept), lambda total, b: total + weights[b])
-    return 1 / (1 + F.exp(-log_odds))
+
+    def log_odds(table: Column) -> Column:
+        return F.aggregate(buckets, F.lit(model.intercept), lambda total, b: total + table[b])
+
+    # Binding the array to a variable keeps it out of the loop even where Spark does not fold it.
+    return 1 / (1 + F.exp(-F.transform(F.array(weights), log_odds)[0]))
 
 
 def _longest_fitting(rules: Mapping[str, str]) -> Column:
