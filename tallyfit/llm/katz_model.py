@@ -6,8 +6,10 @@ count of its context. Any other has the context's backoff weight times the proba
 next shorter context, and what the unigrams leave over is the probability of an unknown word
 (Katz 1987). Nothing is pruned.
 
-Each order has a Parquet table of n-grams and one of backoff weights, partitioned by a hash of the
-whole n-gram, so a frequent context is spread over all partitions. ``katz_scoring`` evaluates them.
+Each order has three Parquet tables with matching rows: ``grams``, ``probabilities`` and, below the
+highest order, ``backoffs``. They are partitioned by a hash of the whole n-gram, so a frequent
+context is spread over all partitions. The task that Spark gives a partition's records writes or
+reads that partition whole, and writing it again gives the same file. ``katz_scoring`` uses them.
 """
 
 from __future__ import annotations
@@ -19,22 +21,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.support import arrays, files, hashing, packets, texts
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import parts_for, text_bytes
-from tallyfit.session import store, work_folder
+from tallyfit.llm.support.memory import reuse_freed_memory
+from tallyfit.session import stored, work_folder
 
 END = "\n"
 SHARD_BYTES = 8 * 2**20
 CHUNK_BYTES = 4 * 2**20
 # Taken from counts that Good-Turing leaves whole, so that no context rules out a continuation.
 RESERVE = 0.01
+# ``token_count`` is how often the n-gram's last token occurs at all.
+_TABLES = {
+    "grams": pa.schema({"gram": pa.large_binary(), "count": pa.int64()}),
+    "probabilities": pa.schema({"log_prob": pa.float64(), "token_count": pa.int64()}),
+    "backoffs": pa.schema({"log_backoff": pa.float64()}),
+}
 _PACKETS = "shard bigint, packet binary"
-_GRAM_TABLE = "shard bigint, gram string, count bigint, context_count bigint, shorter_log_prob double"
+_MESSAGES = f"{_PACKETS}, sender bigint, is_note boolean"
 
 
 @dataclass(frozen=True)
@@ -53,25 +62,22 @@ class Level:
     heavy_shards: Mapping[int, float]
     """The share of the tokens in each partition that has more than twice its due."""
 
-    def look_up(self, shard: int, grams: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The counts and log10 probabilities of a partition's n-grams; 0 and NaN if unseen."""
-        rows = self._rows("grams", shard, grams, ["count", "context_count"])
-        counts = rows["count"].fill_null(0).to_numpy()
-        kept = counts - np.take(self.discounts, counts - 1, mode="clip")
-        totals = rows["context_count"].fill_null(max(self.n_tokens, 1)).to_numpy()
-        return counts, np.log10(np.where(counts > 0, kept / totals, np.nan))
+    def column(self, shard: int, name: str) -> pa.Array:
+        """A column of one partition, from the table that has it."""
+        table = next(table for table, schema in _TABLES.items() if name in schema.names)
+        return files.read_parquet(_path(self.folder, table, shard), [name])[0].combine_chunks()
 
-    def log_backoffs(self, shard: int, contexts: pa.Array) -> np.ndarray:
-        """The log10 backoff weights of a partition's n-grams as contexts; 0 if unseen."""
-        rows = self._rows("backoffs", shard, contexts, ["log_backoff"])
-        return rows["log_backoff"].fill_null(0).to_numpy()
+    def discounts_of(self, counts: np.ndarray) -> np.ndarray:
+        """What is taken from each of these counts."""
+        return np.take(self.discounts, counts - 1, mode="clip")
 
-    def _rows(self, table: str, shard: int, grams: pa.Array, columns: list[str]) -> pa.Table:
-        found = files.read_parquet(f"{self.folder}/{table}/shard={shard}", ["gram", *columns])
-        if found is None:
-            return pa.table({name: pa.nulls(len(grams), pa.int64()) for name in columns})
-        known = found["gram"].cast(pa.large_binary()).combine_chunks()
-        return found.select(columns).take(pc.index_in(grams, known))
+
+def _path(folder: str, table: str, shard: int) -> str:
+    return f"{folder}/{table}/shard={shard}/rows.parquet"
+
+
+def _write(folder: str, table: str, shard: int, *columns: pa.Array | np.ndarray) -> None:
+    files.write_parquet(_path(folder, table, shard), pa.table(list(columns), schema=_TABLES[table]))
 
 
 def shards_of(grams: pa.Array, n_shards: int) -> np.ndarray:
@@ -91,6 +97,8 @@ def shortened(grams: pa.Array) -> pa.Array:
 
 def has_order(grams: pa.Array, order: int) -> np.ndarray:
     """Which n-grams have this many tokens. Those at the start of a text can have fewer."""
+    if order <= 2:
+        return np.ones(len(grams), bool)
     return pc.count_substring(grams, " ").to_numpy() == order - 1
 
 
@@ -118,74 +126,115 @@ def grams_of(chunk: Ragged, order: int) -> tuple[pa.Array, Ragged]:
     return grams, Ragged(numbers, arrays.offsets_of(words.counts + 1))
 
 
-def _dealt(grams: pa.Array, n_shards: int, *values: np.ndarray) -> dict[str, pa.Array]:
-    shards = shards_of(grams, n_shards)
-    order = np.argsort(shards << 32 | np.arange(len(shards)))
-    records = [Ragged.from_arrow(grams.take(order)), *(column[order] for column in values)]
-    return packets.deal(shards[order], records)
+def _by_shard(grams: pa.Array, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts n-grams by partition and otherwise leaves them, and those partitions."""
+    keys = np.sort(shards_of(grams, n_shards) << 32 | np.arange(len(grams)))
+    return keys & 0xFFFFFFFF, keys >> 32
 
 
-def _count(batches: Iterable[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterable[pa.RecordBatch], order: int, n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     for batch in batches:
         for chunk in Ragged.from_arrow(batch["text"]).chunks(CHUNK_BYTES):
             grams, numbers = grams_of(chunk, order)
             whole = has_order(grams, order)
-            counts = np.bincount(numbers.values)[whole].astype(np.uint32)
-            yield pa.record_batch(_dealt(grams.filter(whole), n_shards, counts))
+            grams, counts = grams.filter(whole), np.bincount(numbers.values)[whole]
+            places, shards = _by_shard(grams, n_shards)
+            records = [Ragged.from_arrow(grams.take(places)), counts[places].astype(np.uint32)]
+            yield pa.record_batch(packets.deal(shards, records))
 
 
-def _merged(partial_counts: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    (grams, counts), _ = packets.gather(partial_counts["packet"])
+def _store_counts(partial_counts: pa.Table, folder: str, max_count: int) -> pa.Table:
+    """Write a partition, and tally its tokens, its n-grams, and those with each small count."""
+    reuse_freed_memory()
+    shard = partial_counts["shard"][0].as_py()
+    (grams, counts), _ = packets.gather(partial_counts.sort_by("packet")["packet"])
     distinct, numbers = arrays.distinct_strings(grams.to_binary())
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+    counts = np.bincount(numbers, counts).astype(np.int64)
+    _write(folder, "grams", shard, distinct, counts)
+    n_small = np.bincount(counts[counts <= max_count + 1], minlength=max_count + 2)[1:]
+    return pa.table({"shard": [shard], "tallies": [[counts.sum(), len(counts), *n_small]]})
 
 
-def _ask_for_parts(partial_counts: pa.Table, n_shards: int) -> pa.Table:
-    """The distinct contexts and shortened forms of a partition's n-grams, for the order below."""
-    grams, _ = _merged(partial_counts)
-    parts = pa.concat_arrays([contexts_of(grams), shortened(grams)]).unique()
-    asked = pa.table(_dealt(parts, n_shards))
-    return asked.append_column("sender", pa.repeat(partial_counts["shard"][0], len(asked)))
+def _messages(shards: pa.Array, contents: pa.Array, sender: int, is_note: bool = False) -> pa.Table:
+    columns = [shards, contents, pa.repeat(sender, len(shards)), pa.repeat(is_note, len(shards))]
+    return pa.table(columns, ["shard", "packet", "sender", "is_note"])
 
 
-def _describe_parts(asked: pa.Table, below: Level) -> pa.Table:
-    (parts,), offsets = packets.gather(asked["packet"])
-    found = below.look_up(asked["shard"][0].as_py(), parts.to_binary())
-    return pa.table({"shard": asked["sender"], "packet": packets.pack_runs([parts, *found], offsets)})
-
-
-def _partition(partial_counts: pa.Table, described: pa.Table | None = None) -> pa.Table:
-    grams, counts = _merged(partial_counts)
-    context_counts, shorter = pa.nulls(len(grams), pa.int64()), pa.nulls(len(grams), pa.float64())
-    if described is not None:
-        (parts, part_counts, log_probs), _ = packets.gather(described["packet"])
-        wanted = pa.concat_arrays([contexts_of(grams), shortened(grams)])
-        contexts, rests = np.split(pc.index_in(wanted, parts.to_binary()).to_numpy(), 2)
-        context_counts, shorter = part_counts[contexts], log_probs[rests]
-    return pa.table(
-        {
-            "shard": pa.repeat(partial_counts["shard"][0], len(grams)),
-            "gram": arrays.as_text(grams),
-            "count": counts,
-            "context_count": context_counts,
-            "shorter_log_prob": shorter,
-        }
-    )
-
+def _ask_for_parts(shard: int, level: Level) -> pa.Table:
+    """Send the distinct contexts and shortened forms of a partition to those of the order below.
 
-def _gram_table(corpus: DataFrame, order: int, n_shards: int, below: Level | None) -> DataFrame:
-    """Every n-gram with its count and with what the order below knows about its two parts."""
-    counts = corpus.mapInArrow(partial(_count, order=order, n_shards=n_shards), _PACKETS)
-    if below is None:
-        return counts.groupBy("shard").applyInArrow(lambda rows: _partition(rows), _GRAM_TABLE)
-    asked = counts.groupBy("shard").applyInArrow(
-        lambda rows: _ask_for_parts(rows, below.n_shards), f"{_PACKETS}, sender bigint"
+    A note to the partition itself says which two of them each n-gram has.
+    """
+    reuse_freed_memory()
+    grams = level.column(shard, "gram")
+    parts, numbers = arrays.distinct_strings(
+        pa.concat_arrays([contexts_of(grams), shortened(grams)])
     )
-    described = asked.groupBy("shard").applyInArrow(
-        lambda rows: _describe_parts(rows, below), _PACKETS
+    places, shards = _by_shard(parts, level.n_shards)
+    asked = packets.deal(shards, [Ragged.from_arrow(parts.take(places))])
+    note = packets.pack(np.split(np.argsort(places).astype(np.uint32)[numbers], 2))
+    return pa.concat_tables(
+        [
+            _messages(*asked.values(), shard),
+            _messages(pa.array([shard]), pa.array([note]), shard, True),
+        ]
     )
-    both = counts.toDF(*counts.columns).groupBy("shard").cogroup(described.groupBy("shard"))
-    return both.applyInArrow(lambda rows, parts: _partition(rows, parts), _GRAM_TABLE)
+
+
+def _describe_parts(messages: pa.Table, below: Level) -> pa.Table:
+    """Answer with each part's row in this partition, its count, probability and token count."""
+    shard, (asked, notes) = messages["shard"][0].as_py(), packets.split_notes(messages, "sender")
+    if len(asked) == 0:
+        return notes
+    (parts,), offsets = packets.gather(asked["packet"])
+    rows = pc.index_in(parts.to_binary(), below.column(shard, "gram")).to_numpy()
+    known = (below.column(shard, name).to_numpy() for name in ("count", "log_prob", "token_count"))
+    answers = packets.pack_runs([rows, *(column[rows] for column in known)], offsets)
+    return pa.concat_tables([_messages(asked["sender"], answers, shard), notes])
+
+
+def _store_probabilities(messages: pa.Table, level: Level) -> pa.Table:
+    """Write a partition's probabilities, and send each context two sums for its backoff weight.
+
+    They are the mass that the discounts free, and what the order below gives the same tokens.
+    """
+    shard, (answers, notes) = messages["shard"][0].as_py(), packets.split_notes(messages, "sender")
+    if len(answers) == 0:
+        _write(level.folder, "probabilities", shard, [], [])
+        return answers.select(["shard", "packet"])
+    (rows, part_counts, log_probs, token_counts), offsets = packets.gather(answers["packet"])
+    contexts, rests = packets.unpack(notes["packet"][0].as_py())
+    counts = level.column(shard, "count").to_numpy()
+    discounts = level.discounts_of(counts)
+    own_log_probs = np.log10((counts - discounts) / part_counts[contexts])
+    _write(level.folder, "probabilities", shard, own_log_probs, token_counts[rests])
+
+    freed = np.bincount(contexts, discounts, len(rows)) / part_counts
+    covered = np.bincount(contexts, (10**log_probs)[rests], len(rows))
+    used = np.flatnonzero(freed)
+    sums = packets.pack_runs([rows[used], freed[used], covered[used]], used.searchsorted(offsets))
+    return pa.table({"shard": answers["sender"], "packet": sums})
+
+
+def _store_backoffs(sums: pa.Table, below: Level) -> pa.Table:
+    """A context's weight is its freed mass over what the order below leaves for unseen tokens."""
+    shard = sums["shard"][0].as_py()
+    (rows, *shares), _ = packets.gather(sums.sort_by("packet")["packet"])
+    n_rows = len(below.column(shard, "count"))
+    freed, covered = (np.bincount(rows, share, n_rows) for share in shares)
+    weights = np.where(freed > 0, freed, 1) / np.maximum(1 - covered, np.finfo(float).eps)
+    _write(below.folder, "backoffs", shard, np.log10(weights))
+    return pa.table({"shard": [shard]})
+
+
+def _store_unigram_probabilities(shard: int, level: Level) -> pa.Table:
+    counts = level.column(shard, "count").to_numpy()
+    log_probs = np.log10((counts - level.discounts_of(counts)) / level.n_tokens)
+    _write(level.folder, "probabilities", shard, log_probs, counts)
+    return pa.table({"shard": [shard]})
 
 
 def good_turing_discounts(n_with_count: Mapping[int, int], max_count: int) -> tuple[float, ...]:
@@ -202,31 +251,48 @@ def good_turing_discounts(n_with_count: Mapping[int, int], max_count: int) -> tu
     return (*np.where(usable, counts * (1 - ratios), RESERVE).tolist(), RESERVE)
 
 
-def _level(grams: DataFrame, order: int, folder: str, n_shards: int, max_count: int) -> Level:
-    small = range(1, max_count + 2)
-    tallies = ["sum(count)", "count(*)", *(f"count_if(count = {count})" for count in small)]
-    by_shard = np.array(grams.groupBy("shard").agg(*map(F.expr, tallies)).toArrow(), np.int64)
-    n_tokens, n_distinct, *n_small = by_shard[:, 1:].sum(axis=0).tolist()
-    discounts = good_turing_discounts(dict(zip(small, n_small)), max_count)
+def _with_every_shard(
+    messages: DataFrame, n_shards: int, *no_records: np.ndarray | Ragged
+) -> GroupedData:
+    """Packets grouped by partition, with an empty one for each so that all are written."""
+    shards = messages.sparkSession.range(n_shards).toDF("shard")
+    return messages.union(shards.select("*", F.lit(packets.pack(no_records)))).groupBy("shard")
+
+
+def _counted(corpus: DataFrame, order: int, folder: str, n_shards: int, max_count: int) -> Level:
+    counts = corpus.mapInArrow(partial(_count, order=order, n_shards=n_shards), _PACKETS)
+    no_grams = Ragged.from_arrow(pa.array([], pa.binary()))
+    tallies = _with_every_shard(counts, n_shards, no_grams, np.empty(0, np.uint32)).applyInArrow(
+        lambda rows: _store_counts(rows, folder, max_count), "shard bigint, tallies array<bigint>"
+    )
+    by_shard = np.array(stored(tallies, "gram-tallies").toArrow().sort_by("shard")[1].to_pylist())
+    n_tokens, n_distinct, *n_small = by_shard.sum(axis=0).tolist()
+    discounts = good_turing_discounts(dict(enumerate(n_small, 1)), max_count)
     taken = np.dot(discounts, [*n_small[:-1], n_distinct - sum(n_small[:-1])])
-    heavy = by_shard[by_shard[:, 1] > 2 * n_tokens / n_shards, :2].tolist()
-    shares = {shard: size / n_tokens for shard, size in heavy}
+    shares = (by_shard[:, 0] / max(n_tokens, 1)).tolist()
+    heavy = {shard: share for shard, share in enumerate(shares) if share > 2 / n_shards}
     left_over = taken / n_tokens if n_tokens else 1.0
-    return Level(order, folder, n_shards, n_tokens, n_distinct, discounts, left_over, shares)
+    return Level(order, folder, n_shards, n_tokens, n_distinct, discounts, left_over, heavy)
 
 
-def _backoff_table(grams: DataFrame, level: Level, n_shards: int) -> DataFrame:
-    """Per context, the mass its discounts free over the shorter context's mass for unseen tokens."""
-    rank = F.least("count", F.lit(len(level.discounts))).cast("int")
-    freed = F.sum(F.element_at(F.lit(list(level.discounts)), rank)) / F.sum("count")
-    unseen = F.greatest(1 - F.sum(F.pow(10, "shorter_log_prob")), F.lit(np.finfo(float).eps))
-    weights = grams.groupBy(F.substring_index("gram", " ", level.order - 1).alias("gram")).agg(
-        F.log10(freed / unseen).alias("log_backoff")
-    )
-    shard = texts.per_text(
-        lambda contexts: pa.array(shards_of(contexts.to_binary(), n_shards)), "bigint", F.col("gram")
-    )
-    return weights.withColumn("shard", shard).repartition("shard")
+def _normalise(spark: SparkSession, level: Level, below: Level | None) -> None:
+    """Write the probabilities of one order and the backoff weights of the order below."""
+    shards = spark.range(level.n_shards).repartitionByRange(level.n_shards, "id").groupBy("id")
+    if below is None:
+        done = shards.applyInArrow(
+            lambda key, _: _store_unigram_probabilities(key[0].as_py(), level), "shard bigint"
+        )
+    else:
+        asked = shards.applyInArrow(lambda key, _: _ask_for_parts(key[0].as_py(), level), _MESSAGES)
+        answers = asked.groupBy("shard").applyInArrow(
+            lambda m: _describe_parts(m, below), _MESSAGES
+        )
+        sums = answers.groupBy("shard").applyInArrow(
+            lambda m: _store_probabilities(m, level), _PACKETS
+        )
+        grouped = _with_every_shard(sums, level.n_shards, np.empty(0, np.int32), *np.empty((2, 0)))
+        done = grouped.applyInArrow(lambda rows: _store_backoffs(rows, below), "shard bigint")
+    stored(done, "written-partitions")
 
 
 def fit_katz_model(
@@ -250,9 +316,7 @@ def fit_katz_model(
     n_shards = parts_for(corpus, text_bytes(corpus, F.col("text")), shard_bytes)
     levels: list[Level] = []
     for n in range(1, order + 1):
-        below, own = levels[-1] if levels else None, f"{folder}/order-{n}"
-        grams = store(_gram_table(corpus, n, n_shards, below), f"{own}/grams", ["shard"])
-        levels.append(_level(grams, n, own, n_shards, max_discounted_count))
-        if below:
-            store(_backoff_table(grams, levels[-1], n_shards), f"{below.folder}/backoffs", ["shard"])
+        level = _counted(corpus, n, f"{folder}/order-{n}", n_shards, max_discounted_count)
+        _normalise(docs.sparkSession, level, levels[-1] if levels else None)
+        levels.append(level)
     return tuple(levels)

@@ -9,11 +9,12 @@ of a partition that is asked much more than others are spread over several tasks
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +31,15 @@ from tallyfit.llm.katz_model import (
 from tallyfit.llm.support import arrays, hashing, packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import text_bytes
+from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.session import stored
 
 LANE_BYTES = 32 * 2**20
 _PACKET_BYTES_AT_ONCE = 8 * 2**20
+_SUMMING_SHARDS_PER_LANE = 2
 _NO_ID = np.iinfo(np.int64).max
 _REQUESTS = "shard bigint, lane bigint, packet binary"
-_TERMS = "terms array<struct<id bigint, score double>>"
-_ADDITIVE_TERMS = "terms array<struct<id bigint, n_tokens double, n_known double, score double>>"
-# What a task makes of some requests to a partition: its number, the n-grams, whether each is asked
-# for as a context, and for each the ids of the documents that ask, one per token.
-_Evaluate = Callable[[int, pa.Array, np.ndarray, Ragged], pa.Table]
+_RESULT = "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _requests(
@@ -64,7 +63,9 @@ def _requests(
     lanes, numbers = lanes[order], numbers[order]
     runs = arrays.run_offsets(lanes, numbers)
     lanes, numbers = lanes[runs[:-1]], numbers[runs[:-1]]
-    records = [Ragged.from_arrow(grams.take(numbers)), as_context[numbers], Ragged(ids[order], runs)]
+    records = [
+        Ragged.from_arrow(grams.take(numbers)), as_context[numbers], Ragged(ids[order], runs)
+    ]
     offsets = arrays.run_offsets(lanes, shards[numbers])
     places = {"shard": shards[numbers[offsets[:-1]]], "lane": lanes[offsets[:-1]]}
     return pa.table(places | {"packet": packets.pack_runs(records, offsets)})
@@ -78,6 +79,7 @@ def _first_requests(
     n_lanes = text_bytes(corpus, F.col("text")) / lane_bytes
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             texts = Ragged.from_arrow(batch["text"])
             for part in arrays.bounded_slices(texts.lengths + 1, CHUNK_BYTES):
@@ -89,56 +91,69 @@ def _first_requests(
     return corpus.mapInArrow(ask, _REQUESTS), n_lanes
 
 
-def _answered(requests: DataFrame, evaluate: _Evaluate, schema: str) -> DataFrame:
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = Ragged.from_arrow(batch["packet"]).lengths
-            for part in arrays.bounded_slices(sizes, _PACKET_BYTES_AT_ONCE):
-                (grams, as_context, ids), _ = packets.gather(batch["packet"][part])
-                shard = batch["shard"][0].as_py()
-                yield from evaluate(shard, grams.to_binary(), as_context, ids).to_batches()
+def _per_document(ids: np.ndarray, terms: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The distinct ids, followed by their sums of each kind of term."""
+    encoded = pa.array(ids).dictionary_encode()
+    documents = encoded.indices.to_numpy().astype(np.int64)
+    sums = (np.bincount(documents, values).astype(values.dtype) for values in terms)
+    return [encoded.dictionary.to_numpy(), *sums]
 
-    return requests.groupBy("shard", "lane").applyInArrow(answer, schema)
 
+def _settled(ids: Ragged, per_gram: Sequence[np.ndarray], n_lanes: float) -> pa.Table:
+    """Packets of each document's sums over its tokens, addressed by document."""
+    grams = arrays.owners_of(ids.lengths)
+    sums = _per_document(ids.values, (values[grams] for values in per_gram))
+    shards = hashing.shard_of(hashing.mix(sums[0]), math.ceil(_SUMMING_SHARDS_PER_LANE * n_lanes))
+    order = np.lexsort((sums[0], shards))
+    return pa.table(packets.deal(shards[order], [column[order] for column in sums]))
 
-def _terms(ids: Ragged, **per_gram: np.ndarray) -> pa.Table:
-    """One row that lists, per document, the sums of some values over its tokens."""
-    documents, numbers = np.unique(ids.values, return_inverse=True)
-    sums = {
-        name: np.bincount(numbers, np.repeat(values, ids.lengths))
-        for name, values in per_gram.items()
-    }
-    only_row = np.zeros(len(documents), np.int64)
-    return pa.table({"terms": arrays.struct_lists(only_row, 1, id=documents, **sums)})
 
+def _added_up(settled: pa.Table) -> pa.Table:
+    (ids, *terms), _ = packets.gather(settled["packet"])
+    return pa.table(_per_document(ids, terms), ["id", "n_tokens", "n_known", "base_score", "score"])
 
-def _back_off(
-    shard: int, grams: pa.Array, as_context: np.ndarray, ids: Ragged, model: Sequence[Level], n_lanes: float
-) -> pa.Table:
-    """The terms that the model's highest order settles, and the requests to the order below."""
-    *lower, level = model
-    counts, log_probs = level.look_up(shard, grams)
-    unseen_term = 0 if lower else math.log10(level.left_over)
-    scores = np.where(counts > 0, log_probs, unseen_term)
+
+def _back_off(shard: int, requests: pa.Array, model: Sequence[Level], n_lanes: float) -> pa.Table:
+    """The terms that the highest order settles, which have no lane, and the requests onward."""
+    (grams, as_context, ids), _ = packets.gather(requests)
+    (*lower, level), grams = model, grams.to_binary()
+    rows = pc.index_in(grams, level.column(shard, "gram"))
+
+    def look_up(name: str) -> np.ndarray:
+        return level.column(shard, name).take(rows).fill_null(0).to_numpy()
+
+    token_counts = look_up("token_count") * ~as_context
+    known = token_counts > 0
+    settled = known if lower else ~as_context
+    scores = np.where(known, look_up("log_prob"), settled * math.log10(level.left_over))
     if as_context.any():
-        scores[as_context] = level.log_backoffs(shard, grams.filter(as_context))
+        scores += as_context * look_up("log_backoff")
+    smoothed_total = model[0].n_tokens + model[0].n_distinct + 1
+    baseline = settled * np.log10((token_counts + 1) / smoothed_total)
+    terms = _settled(ids, [1 * settled, 1 * known, baseline, scores], n_lanes)
+    terms = terms.add_column(1, "lane", pa.nulls(len(terms), pa.int64()))
     if not lower:
-        return _terms(ids, score=scores)
+        return terms
+
     whole = has_order(grams, level.order)
-    short, unseen = np.flatnonzero(~whole), np.flatnonzero(whole & (counts == 0) & ~as_context)
+    short, unseen = np.flatnonzero(~whole), np.flatnonzero(whole & ~known & ~as_context)
     missed = grams.take(unseen)
-    passed = pa.concat_arrays(
-        [contexts_of(missed), shortened(missed), grams.take(short)]
-    )
+    passed = pa.concat_arrays([contexts_of(missed), shortened(missed), grams.take(short)])
     askers = ids[np.concatenate([unseen, unseen, short])]
     contexts, numbers = np.arange(len(passed)) < len(unseen), arrays.owners_of(askers.lengths)
     onward = _requests(lower[-1], n_lanes, passed, contexts, numbers, askers.values)
-    return pa.concat_tables([_terms(ids, score=scores), onward], promote_options="default")
+    return pa.concat_tables([terms, onward])
+
 
+def _answered(requests: DataFrame, model: Sequence[Level], n_lanes: float) -> DataFrame:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        for batch in batches:
+            shard, sizes = batch["shard"][0].as_py(), pc.binary_length(batch["packet"]).to_numpy()
+            for part in arrays.bounded_slices(sizes, _PACKET_BYTES_AT_ONCE):
+                yield from _back_off(shard, batch["packet"][part], model, n_lanes).to_batches()
 
-def _per_document(terms: DataFrame, id_column: str, *totals: str) -> DataFrame:
-    ids = F.nullif("id", F.lit(_NO_ID)).alias(id_column)
-    return terms.selectExpr("inline(terms)").groupBy(ids).agg(*map(F.expr, totals))
+    return requests.groupBy("shard", "lane").applyInArrow(answer, _REQUESTS)
 
 
 def katz_scores(
@@ -148,46 +163,19 @@ def katz_scores(
     text_column: str = "text",
     lane_bytes: int = LANE_BYTES,
 ) -> DataFrame:
-    """Each integer id with ``score``, the log10 probability of its text and the end mark.
+    """Each integer id with ``score``, the log10 probability of its words and the end mark.
+
+    ``n_known`` of these ``n_tokens`` were seen in training. ``base_score`` is a baseline: the log10
+    probability without context, when one is added to the count of every token and of the unknown.
 
     A NULL text is empty. Rows with the same id, or without one, are parts of one document: each
-    is scored as a text of its own, and the scores are added. Other columns are ignored.
+    is scored as a text of its own, and the results are added. Other columns are ignored.
     """
     requests, n_lanes = _first_requests(docs, model[-1], id_column, text_column, lane_bytes)
-    terms = []
-    for order in range(len(model), 1, -1):
-        evaluate = partial(_back_off, model=model[:order], n_lanes=n_lanes)
-        step = stored(_answered(requests, evaluate, f"{_TERMS}, {_REQUESTS}"), "backoff")
-        terms.append(step.select("terms"))
-        requests = step.drop("terms").dropna()
-    terms.append(_answered(requests, partial(_back_off, model=model[:1], n_lanes=n_lanes), _TERMS))
-    return _per_document(reduce(DataFrame.union, terms), id_column, "sum(score) AS score")
-
-
-def add_one_scores(
-    docs: DataFrame,
-    model: Sequence[Level],
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    lane_bytes: int = LANE_BYTES,
-) -> DataFrame:
-    """A baseline for ``katz_scores``, per id in the same way, from the model's unigram counts.
-
-    ``n_known`` of the ``n_tokens`` were seen in training. ``base_score`` is the log10 probability
-    when one is added to the count of every token and of the unknown word.
-    """
-    unigrams = model[0]
-
-    def evaluate(shard: int, tokens: pa.Array, _: np.ndarray, ids: Ragged) -> pa.Table:
-        counts = unigrams.look_up(shard, tokens)[0]
-        scores = np.log10((counts + 1) / (unigrams.n_tokens + unigrams.n_distinct + 1))
-        return _terms(ids, n_tokens=np.ones(len(counts)), n_known=counts > 0, score=scores)
-
-    requests, _ = _first_requests(docs, unigrams, id_column, text_column, lane_bytes)
-    return _per_document(
-        _answered(requests, evaluate, _ADDITIVE_TERMS),
-        id_column,
-        "bigint(sum(n_tokens)) AS n_tokens",
-        "bigint(sum(n_known)) AS n_known",
-        "sum(score) AS base_score",
-    )
+    steps = []
+    for order in range(len(model), 0, -1):
+        steps.append(stored(_answered(requests, model[:order], n_lanes), "backoff"))
+        requests = steps[-1].filter("lane IS NOT NULL")
+    settled = reduce(DataFrame.union, steps).filter("lane IS NULL")
+    scores = settled.groupBy("shard").applyInArrow(_added_up, _RESULT)
+    return scores.select(F.nullif("id", F.lit(_NO_ID)).alias(id_column), *scores.columns[1:])

@@ -13,7 +13,7 @@ from tallyfit.llm import warc
 from tallyfit.llm.decontamination import find_benchmark_passages
 from tallyfit.llm.jaccard_join import similar_documents
 from tallyfit.llm.katz_model import fit_katz_model
-from tallyfit.llm.katz_scoring import add_one_scores, katz_scores
+from tallyfit.llm.katz_scoring import katz_scores
 from tallyfit.llm.quality_classifier import fit_line_classifier, score_quality
 from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
 from tallyfit.llm.sentencepiece_codec import encode_texts
@@ -51,10 +51,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a bigram model of six sevenths of them, and under a baseline."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
     model = fit_katz_model(docs.filter(~held_out))
-    baseline = stored(add_one_scores(docs, model), "baseline-scores").alias("baseline")
-    scores = katz_scores(docs, model).alias("scores")
-    both = baseline.join(scores, F.expr("baseline.doc_id <=> scores.doc_id"))
-    return both.select("baseline.*", "score").select(
+    return katz_scores(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

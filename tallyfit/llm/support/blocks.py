@@ -71,14 +71,8 @@ def _opened(rows: pa.Table) -> tuple[pa.Table, Block]:
     return rows, Block(ids, Ragged.from_arrow(rows["text"]))
 
 
-def _split(messages: pa.Table, order: str) -> tuple[pa.Table, pa.Table]:
-    """The messages that hold records, sorted by ``order``, and those that hold notes."""
-    is_note = messages["is_note"].to_numpy()
-    return messages.filter(~is_note).sort_by(order), messages.filter(is_note)
-
-
 def _reply(messages: pa.Table) -> Reply:
-    answers, notes = _split(messages, "shard")
+    answers, notes = packets.split_notes(messages, "shard")
     values = packets.gather(answers["packet"])[0][0] if len(answers) else None
     return Reply(values, packets.unpack(notes["packet"][0].as_py()) if len(notes) else ())
 
@@ -140,7 +134,7 @@ class Blocks:
 
         def respond(messages: pa.Table) -> pa.Table:
             reuse_freed_memory()
-            asked, notes = _split(messages, "block")
+            asked, notes = packets.split_notes(messages, "block")
             if len(asked) == 0:
                 return notes
             records, offsets = packets.gather(asked["packet"])
@@ -160,7 +154,9 @@ class Blocks:
 
         def finish(rows: pa.Table, reply: Reply) -> pa.Table:
             rows, block = _opened(rows)
-            return pa.table({"text": rows["text"], "others": rows["others"], **compute(block, reply)})
+            return pa.table(
+                {"text": rows["text"], "others": rows["others"], **compute(block, reply)}
+            )
 
         carried = [self._rows.schema[name] for name in ("text", "others")]
         finished = self._each(finish, StructType([*carried, *added]), replies)

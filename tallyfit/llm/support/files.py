@@ -26,17 +26,6 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(within)
 
 
-def read_parquet(folder: str, columns: list[str]) -> pa.Table | None:
-    """The rows of one partition of a table that Spark wrote, or None if it has none."""
-    system, within = locate(folder)
-    entries = system.get_file_info(fs.FileSelector(within, allow_not_found=True))
-    parts = []
-    for path in sorted(entry.path for entry in entries if entry.extension == "parquet"):
-        with pq.ParquetFile(path, filesystem=system) as file:
-            parts.append(file.read(columns, use_threads=False))
-    return pa.concat_tables(parts) if parts else None
-
-
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """A file that gets its name only once it is whole, so a lost task leaves no part of it."""
@@ -52,3 +41,18 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
         system.delete_file(draft)
         raise
     system.move(draft, within)
+
+
+def read_parquet(path: str, columns: list[str]) -> pa.Table:
+    """Some columns of one Parquet file."""
+    with open_file(path) as file:
+        return pq.ParquetFile(file).read(columns, use_threads=False)
+
+
+def write_parquet(path: str, table: pa.Table) -> None:
+    """Write one Parquet file, whose numbers may repeat and whose other values are distinct."""
+    numbers = [field.name for field in table.schema if pa.types.is_primitive(field.type)]
+    with create_file(path) as file:
+        pq.write_table(
+            table, file, compression="zstd", use_dictionary=numbers, write_statistics=False
+        )

@@ -84,3 +84,9 @@ def gather(packets: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray | Ragge
         for parts in zip(*opened)
     ]
     return columns, offsets_of([len(packet[0]) for packet in opened])
+
+
+def split_notes(messages: pa.Table, order: str) -> tuple[pa.Table, pa.Table]:
+    """The packets of records, sorted by ``order``, and the notes that only pass through a task."""
+    is_note = messages["is_note"].to_numpy()
+    return messages.filter(~is_note).sort_by(order), messages.filter(is_note)

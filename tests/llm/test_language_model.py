@@ -10,7 +10,7 @@ from functools import cache
 import pytest
 
 from tallyfit.llm.katz_model import RESERVE, fit_katz_model, good_turing_discounts
-from tallyfit.llm.katz_scoring import add_one_scores, katz_scores
+from tallyfit.llm.katz_scoring import katz_scores
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, words_of
 
@@ -75,14 +75,18 @@ def test_scores_equal_the_textbook_recursion(spark, model, order):
     assert model[0].heavy_shards
     probability = textbook_model(TRAINING, order)
     expected = [(i, textbook_score(text, probability, order)) for i, text in enumerate(SCORED)]
-    assert_rows(katz_scores(documents(spark, SCORED), model[:order], lane_bytes=20_000), expected)
+    found = katz_scores(documents(spark, SCORED), model[:order], lane_bytes=20_000)
+    assert_rows(found.select("doc_id", "score"), expected)
 
 
-@pytest.mark.parametrize("context", [(), (None,), ("the",), ("la", "la"), ("of", "the"), ("?", "a")])
+@pytest.mark.parametrize(
+    "context", [(), (None,), ("the",), ("la", "la"), ("of", "the"), ("?", "a")]
+)
 def test_that_recursion_is_a_distribution_over_the_vocabulary_and_the_unknown_word(context):
     probability = textbook_model(TRAINING, 3)
     vocabulary = {token for text in TRAINING for token in tokens_of(text)} | {"unknown word"}
-    assert sum(probability((*context, token)) for token in vocabulary) == pytest.approx(1, abs=1e-12)
+    total = sum(probability((*context, token)) for token in vocabulary)
+    assert total == pytest.approx(1, abs=1e-12)
 
 
 def test_discounts_by_hand():
@@ -98,17 +102,18 @@ def test_the_baseline_adds_one_to_every_count(spark, model):
         found = [counts[token] for token in tokens_of(text)[1:]]
         score = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in found)
         expected.append((number, len(found), sum(n > 0 for n in found), score))
-    assert_rows(add_one_scores(documents(spark, SCORED), model), expected)
+    assert_rows(katz_scores(documents(spark, SCORED), model).drop("score"), expected)
 
 
 def test_rows_of_one_id_are_added_and_other_columns_ignored(spark, model):
     rows = [(1, "the la", "x"), (1, "the la", "x"), (None, "the la", None)]
     once = textbook_score("the la", textbook_model(TRAINING, 2), 2)
     scores = katz_scores(frame(spark, "doc_id bigint, text string, score string", rows), model[:2])
-    assert_rows(scores, [(1, 2 * once), (None, once)])
+    assert_rows(scores.select("doc_id", "score"), [(1, 2 * once), (None, once)])
 
 
 def test_empty_tables(spark, model):
     assert_rows(katz_scores(documents(spark, []), model[:2]), [])
     ignorant = fit_katz_model(documents(spark, []))
-    assert_rows(katz_scores(documents(spark, ["any words", None]), ignorant), [(0, 0.0), (1, 0.0)])
+    scores = katz_scores(documents(spark, ["any words", None]), ignorant)
+    assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
