@@ -161,7 +161,7 @@ class PassageIndex:
         lanes, lengths = np.arange(width), self.passages.lengths[passages]
         places = diagonals[:, None] + np.arange(lengths.max() + width)
         inside = (places >= 0) & (places < texts.lengths[owners, None])
-        region = np.where(inside, texts.values.take(texts.offsets[owners, None] + places, mode="clip"), 0)
+        region = inside * texts.values.take(texts.offsets[owners, None] + places, mode="clip")
         cells = np.tile(lanes, (len(owners), 1))
         for row in range(lengths.max()):
             wanted = self.passages.values.take(self.passages.offsets[passages] + row, mode="clip")

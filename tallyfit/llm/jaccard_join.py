@@ -43,7 +43,8 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, Ragged]:
     # A text with too few words is filled up, so that it has exactly one shingle.
     missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
     filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-    _, shingles = hashing.window_hashes(Ragged(filled, words.offsets + arrays.offsets_of(missing)), width)
+    offsets = words.offsets + arrays.offsets_of(missing)
+    _, shingles = hashing.window_hashes(Ragged(filled, offsets), width)
     hashes, numbers = np.unique(shingles.values, return_inverse=True)
     pairs = np.sort(arrays.owners_of(shingles.lengths) << 32 | numbers)
     pairs = pairs[arrays.run_starts(pairs)]
@@ -93,7 +94,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     if counting := "copies" in tile.column_names:
         earlier = Ragged.from_arrow(tile["earlier_leaders"])
         weights = tile["copies"].to_numpy() * tile["is_target"].to_numpy()
-    for member, partners in SetCollection(sizes, Ragged.from_arrow(tile["shared"]), threshold).answers():
+    sets = SetCollection(sizes, Ragged.from_arrow(tile["shared"]), threshold)
+    for member, partners in sets.answers():
         if (roots[partners] != roots[member]).any():
             merged = np.append(roots[partners], roots[member])
             roots[np.isin(roots, merged)] = merged.min()
@@ -114,7 +116,9 @@ class _Neighbourhoods:
             f"size(shared) + {_SET_WEIGHT} AS weight",
             "explode(slice(shared, 1, int(n_prefix))) AS shingle",
         )
-        lists = postings.groupBy("shingle").agg(F.expr("min(set_id) AS leader"), F.expr("count(*) AS n"))
+        lists = postings.groupBy("shingle").agg(
+            F.expr("min(set_id) AS leader"), F.expr("count(*) AS n")
+        )
         leaders = stored(lists.filter("n > 1").drop("n"), "index-lists")
         led = attach(postings, leaders, "shingle").dropna(subset="leader").drop("shingle")
         members = stored(led.distinct(), "neighbourhoods")
@@ -198,7 +202,8 @@ def _grouped_rows(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("need at least one word per shingle and a threshold in (0, 1]")
     exact = Fraction(threshold).limit_denominator(10**6)
-    blocks = Blocks(docs.select(quoted(id_column), quoted(text_column)), id_column, text_column, block_bytes)
+    narrow = docs.select(quoted(id_column), quoted(text_column))
+    blocks = Blocks(narrow, id_column, text_column, block_bytes)
     count = partial(_count_shingles, width=shingle_words)
     counted = blocks.ask(count, _frequencies, _BLOCKS_PER_SHARD * block_bytes)
     describe = partial(_describe, width=shingle_words, threshold=exact)
@@ -249,9 +254,8 @@ def similar_documents(
     A text that is NULL or has no words links with nothing. Every row is a document, so repeated
     rows link with each other; a component without any id has a NULL one. Other columns are ignored.
     """
-    rows = _grouped_rows(
-        docs, shingle_words, threshold, id_column, text_column, count_links, slice_shingles, block_bytes
-    )
+    options = count_links, slice_shingles, block_bytes
+    rows = _grouped_rows(docs, shingle_words, threshold, id_column, text_column, *options)
     return rows.selectExpr(
         f"rank.id AS {quoted(id_column)}",
         "n_shingles",

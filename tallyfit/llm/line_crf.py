@@ -21,7 +21,11 @@ class ChainModel(NamedTuple):
 
 
 def _messages(
-    evidence: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, step: int, transitions: np.ndarray
+    evidence: np.ndarray,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+    step: int,
+    transitions: np.ndarray,
 ) -> np.ndarray:
     """The log-odds that each item gets from those passed on a walk along its chain."""
     order = np.argsort(-lengths)
@@ -70,7 +74,8 @@ def negative_log_likelihood(
     seen_pairs = np.bincount(2 * labels[inner] + labels[inner + 1], minlength=4)
     loss = log_partition - evidence @ labels - transitions.ravel() @ seen_pairs
 
-    pair_scores = np.stack([np.zeros_like(left), right, left, left + right]) + transitions.reshape(4, 1)
+    pair_scores = np.stack([np.zeros_like(left), right, left, left + right])
+    pair_scores += transitions.reshape(4, 1)
     pair_odds = np.exp(pair_scores - pair_scores.max(axis=0))
     expected_pairs = (pair_odds / pair_odds.sum(axis=0)).sum(axis=1)
     errors = logistic(evidence + forward + backward) - labels

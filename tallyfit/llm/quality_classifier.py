@@ -115,7 +115,9 @@ def _scores(chunk: Ragged, model: ChainModel) -> pa.StructArray:
     good = marginals(model, _with_neighbours(features, lines.offsets), lines.offsets)
     owners, sizes = arrays.owners_of(lines.counts), lines.ends - lines.starts
     good_bytes, all_bytes = (np.bincount(owners, n, len(chunk)) for n in (good * sizes, sizes))
-    columns = [pa.array(good_bytes / np.maximum(all_bytes, 1)), Ragged(good, lines.offsets).to_lists()]
+    columns = [
+        pa.array(good_bytes / np.maximum(all_bytes, 1)), Ragged(good, lines.offsets).to_lists()
+    ]
     return pa.StructArray.from_arrays(columns, ["score", "line_scores"])
 
 

@@ -58,7 +58,10 @@ def _statistics(chunk: Ragged) -> pa.StructArray:
         "n_dup_lines": arrays.sums(has_word & line_seen, lines.offsets),
         "n_repeat_words": arrays.sums(repeated, words.offsets),
         "n_lines": arrays.sums(has_word, lines.offsets),
-        **{name: arrays.sums(kind.take(data), chunk.offsets) for name, kind in _BYTE_CLASSES.items()},
+        **{
+            name: arrays.sums(kind.take(data), chunk.offsets)
+            for name, kind in _BYTE_CLASSES.items()
+        },
     }
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
@@ -100,7 +103,8 @@ def apply_quality_rules(
     ``by``; if that is too small as well, the distance is NULL and the document is kept. Columns of
     the added names are replaced.
     """
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = f"n_words < {max(min_words, 1)} OR {repetitive}"
     rows = measured.select(
         F.struct("*").alias("row"),
         F.expr(failed).alias("base_failed"),

@@ -35,7 +35,7 @@ _ESTIMATE = (
 
 
 def chi_square_cdf(x: float, dimensions: int) -> float:
-    """The probability that a squared standard normal vector is at most ``x``, for positive ``x``."""
+    """The probability that a standard normal vector's squared length is at most ``x`` > 0."""
     total = 0.0
     for shape in count(dimensions / 2):
         term = math.exp(shape * math.log(x / 2) - x / 2 - math.lgamma(shape + 1))
@@ -65,7 +65,9 @@ def _estimate(bins: pa.Table, dimensions: int, support: float, inflation: float)
     center, products = moments[:dimensions], np.empty((dimensions, dimensions))
     upper = np.triu_indices(dimensions)
     products[upper] = products.T[upper] = moments[dimensions:]
-    root = np.linalg.cholesky(inflation * (products - np.outer(center, center)) + np.eye(dimensions))
+    root = np.linalg.cholesky(
+        inflation * (products - np.outer(center, center)) + np.eye(dimensions)
+    )
     log_determinant = 2 * np.log(root.diagonal()).sum()
     return pa.table(
         {
@@ -86,10 +88,14 @@ def _concentrate(
     inflation = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
     terms = [*features, *map(" * ".join, combinations_with_replacement(features, 2))]
     bins = binned.groupBy("stratum", "bin", "previous").agg(
-        F.expr("count(*) AS n"), F.array(*(F.expr(f"sum({term})") for term in terms)).alias("moments")
+        F.expr("count(*) AS n"), F.array(
+            *(F.expr(f"sum({term})") for term in terms)
+        ).alias("moments")
     )
     groups = bins.filter(F.col("n") >= min_rows).groupBy("stratum")
-    estimates = groups.applyInArrow(lambda b: _estimate(b, dimensions, support, inflation), _ESTIMATE)
+    estimates = groups.applyInArrow(
+        lambda b: _estimate(b, dimensions, support, inflation), _ESTIMATE
+    )
     return stored(estimates, "covariances")
 
 

@@ -100,7 +100,7 @@ class Codec:
         return Ragged(ids.values, np.flatnonzero(begins))
 
     def _look_up(self, units: pa.Array) -> pa.Table:
-        """``_encode_units`` for distinct units, from a bounded memory of earlier ones if possible."""
+        """``_encode_units`` for distinct units, with a bounded memory of earlier ones."""
         places = pc.index_in(units, self._remembered["unit"].combine_chunks())
         new = units.filter(places.is_null())
         batches = (new[at : at + _UNITS_AT_ONCE] for at in range(0, len(new), _UNITS_AT_ONCE))

@@ -64,7 +64,11 @@ class PieceModel:
         fields = list(_fields(content))
         entries = (dict(_fields(value)) for number, value in fields if number == 1)
         pieces = tuple(
-            Piece(entry[1].decode(), *struct.unpack("<f", entry.get(2, bytes(4))), entry.get(3, NORMAL))
+            Piece(
+                entry[1].decode(),
+                *struct.unpack("<f", entry.get(2, bytes(4))),
+                entry.get(3, NORMAL),
+            )
             for entry in entries
         )
         trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
@@ -79,7 +83,9 @@ class PieceModel:
         )
         marks_word_starts = normaliser.get(5, True) and not trainer.get(24, False)
         if model.algorithm not in (UNIGRAM, BPE) or not marks_word_starts:
-            raise ValueError("only unigram and BPE models that mark the starts of words are supported")
+            raise ValueError(
+                "only unigram and BPE models that mark the starts of words are supported"
+            )
         if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
         return model

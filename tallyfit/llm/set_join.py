@@ -55,7 +55,8 @@ class SetCollection:
         other_sizes = self._blocks[blocks] % self._stride
         needed = self._needed(member, other_sizes)
         reachable = len(tokens) - owners_of(ends - firsts) >= needed
-        origins, last_positions = blocks[reachable] * self._stride, (other_sizes - needed)[reachable]
+        origins = blocks[reachable] * self._stride
+        last_positions = (other_sizes - needed)[reachable]
         starts = self._entries.searchsorted(origins)
         stops = self._entries.searchsorted(origins + last_positions, side="right")
         found = np.zeros(len(self._sizes), bool)

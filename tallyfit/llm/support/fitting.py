@@ -16,7 +16,9 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * log_odds))
 
 
-def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _direction(
+    gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
     """The descent direction under the curvature that recent steps have shown."""
     direction, shares = -gradient, []
     for step, change in reversed(history):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.support.arrays import Ragged, offsets_of, owners_of, span_mask
 from tallyfit.llm.support.hashing import mix, span_hashes
+from tallyfit.llm.support.memory import reuse_freed_memory
 
 CHUNK_BYTES = 2**20
 
@@ -81,7 +82,7 @@ def lower_ascii(texts: Ragged) -> Ragged:
 
 
 def repeats_within(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each hash occurs earlier in its own sequence, and whether it does so anywhere else."""
+    """Whether each hash occurs earlier in its own sequence, and whether anywhere else in it."""
     keys = hashes.values ^ mix(owners_of(hashes.lengths))
     _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
     places, first = np.arange(len(keys)), np.full(len(counts), len(keys))
@@ -99,6 +100,7 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def computed(texts: pa.Array) -> pa.Array:
+        reuse_freed_memory()
         chunks = Ragged.from_arrow(texts).chunks(chunk_bytes)
         return pa.concat_arrays([compute(chunk) for chunk in chunks])
 

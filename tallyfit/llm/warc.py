@@ -39,7 +39,9 @@ PAGE_ID_FIELD = "Page-ID"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _ROWS_AT_ONCE = 256
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The characters that an address may hold besides letters, digits and "-._~".
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _INDEX = "archive string, offset bigint, length bigint, size bigint, record_type string, url string"
@@ -72,7 +74,9 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if original is None:
         return warc_records.record_bytes(fields, head + page["payload"])
-    reference = {"WARC-Refers-To": _record_id(original, page["digest"]), "WARC-Profile": _REVISIT_PROFILE}
+    reference = {
+        "WARC-Refers-To": _record_id(original, page["digest"]), "WARC-Profile": _REVISIT_PROFILE
+    }
     return warc_records.record_bytes(fields | reference, head)
 
 
@@ -91,7 +95,7 @@ def _write_streams(records: Iterator[bytes], folder: str, archive_bytes: int) ->
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, archive_bytes: int = ARCHIVE_BYTES
 ) -> DataFrame:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``, in one gzip stream per file.
+    """Write a record per row of ``page_id``, ``url`` and ``html``, in one gzip stream per file.
 
     Of the pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id
     is a response and the others revisit it. Rows that tie for it are all responses, and a missing
@@ -115,7 +119,9 @@ def write_archives(
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE))
+        parts = (
+            b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE)
+        )
         records = (_page_record(page, date) for part in parts for page in part.to_pylist())
         for written in _write_streams(records, folder, archive_bytes):
             yield pa.RecordBatch.from_pylist([written])
@@ -223,20 +229,22 @@ def read_archives(index: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Replace ``payload`` by ``payload_bytes`` and ``payload_digest`` (SHA-1), and add ``refers_to``.
+    """Replace ``payload`` by ``payload_bytes`` and ``payload_digest`` (SHA-1); add ``refers_to``.
 
     For a revisit these are the size, digest and page id of the response that it refers to, and
     NULL if that is not among the records.
     """
     sized = records.selectExpr(
-        "* EXCEPT (payload)", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
+        "* EXCEPT (payload)",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
     )
     described = stored(sized, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = described.filter(is_revisit).drop("payload_bytes", "payload_digest")
     wanted = revisits.selectExpr("refers_to_record AS record_id").distinct()
-    originals = described.filter(~is_revisit).dropDuplicates(["record_id"]).join(wanted, "record_id")
-    targets = originals.selectExpr(
+    originals = described.filter(~is_revisit).dropDuplicates(["record_id"])
+    targets = originals.join(wanted, "record_id").selectExpr(
         "record_id AS refers_to_record", "payload_bytes", "payload_digest", "page_id AS refers_to"
     )
     resolved = attach(revisits, stored(targets, "revisited"), "refers_to_record")

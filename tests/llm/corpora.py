@@ -44,7 +44,9 @@ def prose(rng: random.Random, n_words: int) -> str:
 def junk(rng: random.Random) -> str:
     """Prose that is spoilt on purpose: by symbols, by shouting, or by turning it into a menu."""
     text = prose(rng, rng.randint(60, 200))
-    return rng.choice([text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | ")])
+    return rng.choice(
+        [text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | ")]
+    )
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:

@@ -84,7 +84,9 @@ def test_one_row_of_each_group_stays_with_odd_rows_and_a_very_long_text(spark):
     long, other = prose(random.Random(3), 60_000), prose(random.Random(4), 60_000)
     kept = [(1, long, "x"), (3, f"{long} {other}", None), (4, "same row", "y"), (5, None, "z")]
     kept += [(6, "", "z"), (7, "has an id", ""), (None, "has no id at all", "")]
-    dropped = [(2, f"{long} more", "x"), (4, "same row", "y"), (5, None, "z"), (None, "has an id", "")]
+    dropped = [
+        (2, f"{long} more", "x"), (4, "same row", "y"), (5, None, "z"), (None, "has an id", "")
+    ]
     docs = frame(spark, "doc_id bigint, text string, rank string", dropped + kept)
     assert_rows(drop_near_duplicates(docs), kept)
 

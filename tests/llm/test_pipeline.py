@@ -26,7 +26,9 @@ def test_planted_cases_are_caught_and_clean_documents_stay_whole(spark, tmp_path
     rng = random.Random(1)
     clean = dict(enumerate(prose(rng, n_words) for n_words in [40_000, *range(150, 200)]))
     item, passage = prose(rng, 25), prose(rng, 55)
-    around = {100 + i: (prose(rng, 80) + mark, mark + prose(rng, 80)) for i, mark in enumerate("é;")}
+    around = {
+        100 + i: (prose(rng, 80) + mark, mark + prose(rng, 80)) for i, mark in enumerate("é;")
+    }
     planted = [
         *((doc_id, passage.join(parts)) for doc_id, parts in around.items()),
         *((110 + i, junk(rng)) for i in range(4)),

@@ -28,7 +28,9 @@ def counted_by_hand(text):
 
 def test_statistics_agree_with_counting_by_hand(spark):
     rng = random.Random(1)
-    texts = [*repetitive_texts(1), *(junk(rng) for _ in range(9)), " \n \nx\nx ", prose(rng, 250_000)]
+    texts = [
+        *repetitive_texts(1), *(junk(rng) for _ in range(9)), " \n \nx\nx ", prose(rng, 250_000)
+    ]
     measured = measure_texts(documents(spark, texts)).select("doc_id", *BASE)
     assert_rows(measured, [(i, *counted_by_hand(text)) for i, text in enumerate(texts)])
 
@@ -50,7 +52,9 @@ def concentrated_by_sorting(points, support, inflation):
 def test_estimates_equal_those_from_sorting_all_rows_and_ignore_a_far_cluster(spark):
     rng = np.random.default_rng(1)
     core = rng.multivariate_normal([5, -5], [[100, 60], [60, 100]], 3_400)
-    groups = {1: np.vstack([core, rng.normal([150, -90], 5, (600, 2))]), 2: core[:800] * 3, 3: core[:9]}
+    groups = {
+        1: np.vstack([core, rng.normal([150, -90], 5, (600, 2))]), 2: core[:800] * 3, 3: core[:9]
+    }
     rows = [(key, *point) for key, points in groups.items() for point in points.tolist()]
     table = frame(spark, "stratum bigint, x double, y double", rows).repartition(3)
     estimates = by_id(fit_robust_covariances(table, ["x", "y"], min_rows=10), "stratum")

@@ -38,13 +38,15 @@ def unigram_model(byte_fallback, normaliser=b"", more_pieces=()):
     rng = random.Random(1)
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), ("</s>", CONTROL), *more_pieces]
     pieces += [(f"<0x{byte:02X}>", BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(text, NORMAL) for text in "▁ a b c t h e ab abc bc ▁a ▁the th é == =".split()]
+    pieces += [(text, NORMAL) for text in "▁ a b c t h e ab abc bc ▁a ▁the th é =".split()]
     scores = (struct.pack("<f", -rng.uniform(1, 9) * (kind == NORMAL)) for _, kind in pieces)
     entries = (
         field(1, field(1, text.encode()) + b"\x15" + score + bytes([0x18, kind]))
         for (text, kind), score in zip(pieces, scores)
     )
-    return b"".join([*entries, field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback])), field(3, normaliser)])
+    return b"".join(
+        [*entries, field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback])), field(3, normaliser)]
+    )
 
 
 MODELS = {
@@ -59,7 +61,7 @@ MODELS = {
 @pytest.mark.parametrize("name", MODELS)
 def test_ids_and_decoding_equal_the_original_library(name):
     codec, original = Codec(MODELS[name]), SentencePieceProcessor(model_proto=MODELS[name])
-    texts = tricky_texts(2_000) if name == "bpe" else [t for t in tricky_texts(2_000) if "===" not in t]
+    texts = tricky_texts(2_000)
     encoded = codec.encode(Ragged.from_arrow(pa.array(texts)))
     assert encoded.field("token_ids").to_pylist() == original.encode(texts)
     assert encoded.field("parity").false_count == 0
@@ -69,10 +71,15 @@ def test_ids_and_decoding_equal_the_original_library(name):
 
 def test_a_table_makes_the_round_trip(spark):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, *(prose(rng, 50) for _ in range(20)), prose(rng, 100_000), "twice", "twice"]
-    docs = documents(spark, texts).selectExpr("*", "'x' AS token_ids", "1 AS parity", "2 AS decoded")
+    texts = [
+        *ODD_TEXTS, *(prose(rng, 50) for _ in range(20)), prose(rng, 100_000), "twice", "twice"
+    ]
+    docs = documents(spark, texts).selectExpr(
+        "*", "'x' AS token_ids", "1 AS parity", "2 AS decoded"
+    )
     rows, whole = by_id(decode_tokens(encode_texts(docs))), [text or "" for text in texts]
-    assert [row["token_ids"] for row in rows] == SentencePieceProcessor(model_proto=CONTENT).encode(whole)
+    original = SentencePieceProcessor(model_proto=CONTENT)
+    assert [row["token_ids"] for row in rows] == original.encode(whole)
     assert [row["decoded"] for row in rows] == whole
     assert all(row["parity"] and row["round_trip"] for row in rows)
 

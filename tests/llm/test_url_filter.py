@@ -10,7 +10,9 @@ from tallyfit.llm.url_filter import fit_url_model, judge_urls
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import word
 
-RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+RULES = {
+    "net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"
+}
 LABELLED = "url string, blocked boolean"
 
 
@@ -40,7 +42,13 @@ def test_held_out_addresses_are_classified_without_python_or_a_shuffle(spark, mo
 def test_hosts_paths_and_the_longest_rule(spark, model):
     long_path = "/" + "é" * 200_000
     expected = [
-        ("http://WWW.Example.NET/en/1?x=/de/", "www.example.net", "/en/1", "example.net/en/", "allow"),
+        (
+            "http://WWW.Example.NET/en/1?x=/de/",
+            "www.example.net",
+            "/en/1",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://casino.example.org/fr/#top", "casino.example.org", "/fr/", "org/fr/", "allow"),
@@ -52,8 +60,12 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
         ("", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
     ]
-    pages = frame(spark, "url string, host int, rule int, gram int", [(r[0], 1, 2, 3) for r in expected])
-    assert_rows(judge_urls(pages, model, RULES).select("url", "host", "path", "rule", "verdict"), expected)
+    pages = frame(
+        spark, "url string, host int, rule int, gram int", [(r[0], 1, 2, 3) for r in expected]
+    )
+    assert_rows(
+        judge_urls(pages, model, RULES).select("url", "host", "path", "rule", "verdict"), expected
+    )
 
 
 def test_empty_tables(spark, model):

@@ -37,7 +37,8 @@ def test_each_record_becomes_a_member_at_its_indexed_offset(tmp_path):
     for content in (gzip.compress(b"".join(RECORDS)), b"".join(map(gzip.compress, RECORDS))):
         outcome, entries, members = normalised(tmp_path, content)
         assert members == RECORDS and (outcome["n_records"], outcome["problem"]) == (4, None)
-        assert [e["record_type"] for e in entries] == ["warcinfo", "resource", "metadata", "resource"]
+        kinds = [entry["record_type"] for entry in entries]
+        assert kinds == ["warcinfo", "resource", "metadata", "resource"]
     assert len(list((tmp_path / "out").iterdir())) == 2
 
 
@@ -66,7 +67,8 @@ def round_trip(spark, rows, folder):
 
 
 def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path):
-    at_limit, below, long, tied = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" * 300_000, "t" * 2_000
+    at_limit, below, tied = "é" * 500, "x" * 999, "t" * 2_000
+    long = "\r\n\r\nWARC/1.1\r\n" * 300_000
     pages = [
         (1, at_limit, 7),
         (7, at_limit, None),
