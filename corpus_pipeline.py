@@ -22,7 +22,7 @@ MIN_PASSAGE_BYTES = 200
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and the whole row where no added column can replace it."""
+    """The columns an operator needs, and the whole row where no added column can replace it."""
     return docs.select(*needed, F.struct("*").alias("document"))
 
 
@@ -42,7 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted again where text was cut. Other rows, also those without text, stay.
     """
-    wrapped = _wrapped(docs, "doc_id", "text").withColumn("document", F.col("document").withField("text", F.lit("")))
+    without_text = F.col("document").withField("text", F.lit(""))
+    wrapped = _wrapped(docs, "doc_id", "text").withColumn("document", without_text)
     cut = remove_repeated_bytes(wrapped, MIN_PASSAGE_BYTES, whole_characters=True)
     text = F.expr("IF(n_removed = 0, text, string(kept))")
     n_chars = F.when(F.col("n_removed") == 0, F.col("document.n_chars")).otherwise(F.length(text))
