@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from tallyfit.llm import warc_records
 from tallyfit.llm.support import arrays, files
+from tallyfit.llm.support.blocks import parts_for
 from tallyfit.llm.support.joins import attach
 from tallyfit.llm.warc_records import DamagedArchive
 from tallyfit.session import stored
@@ -38,6 +39,7 @@ INDEX_SUFFIX = ".idx"
 PAGE_ID_FIELD = "Page-ID"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _ROWS_AT_ONCE = 256
+_TASK_BYTES = 128 * 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -224,8 +226,11 @@ def read_archives(index: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _read_members(pa.Table.from_batches(batches), folder, schema)
 
+    # The entries are tiny next to their records, so Spark would give them too few tasks.
+    n_tasks = parts_for(index, index.agg(F.sum("length")).first()[0] or 0, _TASK_BYTES)
     splits = index.withColumn("split", F.floor(F.col("offset") / split_bytes))
-    return splits.groupBy("archive", "split").applyInArrow(read, _RECORDS)
+    spread = splits.repartition(n_tasks, "archive", "split")
+    return spread.groupBy("archive", "split").applyInArrow(read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
