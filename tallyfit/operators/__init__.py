@@ -42,11 +42,13 @@ from tallyfit.operators.rows import (
 )
 from tallyfit.operators.tabulate import (
     count_by,
+    count_each,
     crosstab,
     crosstab_totals,
     crosstabs,
     frequencies,
     frequency,
+    label_levels,
 )
 from tallyfit.operators.weighted import (
     proportions_of_totals,
@@ -68,6 +70,7 @@ __all__ = [
     "codebook",
     "complete_cases",
     "count_by",
+    "count_each",
     "crosstab",
     "crosstab_totals",
     "crosstabs",
@@ -83,6 +86,7 @@ __all__ = [
     "group_total",
     "is_complete",
     "keep_level",
+    "label_levels",
     "label_variables",
     "level_label",
     "level_position",

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tallyfit.functions.sql_text import is_in, literal, quoted
+from tallyfit.limits import DICTIONARY_ENTRIES
 from tallyfit.operators.labels import annotate, label_variables
 from tallyfit.operators.reshape import PLACE, by_place, lengthen
-from tallyfit.session import fetch
 from tallyfit.variables import ValueLabel, Variable
 
-MAX_DICTIONARY_ENTRIES = 100_000
-
 
 def _entries(df: DataFrame, table: DataFrame, *columns: str) -> list[dict]:
     relevant = table.filter(is_in("var_name", df.columns)).select("var_name", *columns)
-    return fetch(relevant, MAX_DICTIONARY_ENTRIES, "dictionary entries").to_pylist()
+    return DICTIONARY_ENTRIES.fetch(relevant).to_pylist()
 
 
 def attach_variable_labels(df: DataFrame, variable_labels: DataFrame) -> DataFrame:

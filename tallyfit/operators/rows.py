@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import Value, is_in, number_of_rows, quoted
+from tallyfit.operators.labels import annotate
 from tallyfit.variables import Variable, missing_sql
 
 
@@ -69,7 +70,12 @@ def sample_size(
 
 
 def stack_tables(tables: Mapping[Value, DataFrame], name: str) -> DataFrame:
-    """Put tables below each other. The new first column, a factor, tells them apart."""
+    """Put tables below each other. The new first column, a factor, tells them apart.
+
+    A column keeps only those labels and levels on which all tables agree.
+    """
     metadata = Variable(name).with_levels(tables).metadata()
     marked = [tables[key].select(F.lit(key).alias(name, metadata=metadata), "*") for key in tables]
-    return reduce(DataFrame.unionByName, marked)
+    described = ([Variable.of(table, column) for table in marked] for column in marked[0].columns)
+    disputed = [reduce(Variable.shared_with, found) for found in described if len(set(found)) > 1]
+    return annotate(reduce(DataFrame.unionByName, marked), disputed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import has_usable_weight, percent
-from tallyfit.functions.sql_text import literal, number_of_rows, quoted
+from tallyfit.functions.sql_text import literal, lookup, number_of_rows, quoted
 from tallyfit.operators.ordering import level_order
 from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.operators.rows import complete_cases, is_complete
@@ -35,6 +35,19 @@ def count_each(
     return counts.selectExpr(f"{by_place(map(literal, columns))} AS factor", f"* EXCEPT ({PLACE})")
 
 
+def label_levels(table: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``factor_label`` and ``level_label`` to a table of these factors of ``df``.
+
+    A factor without a display name shows its name, and a level without a label its code.
+    """
+    factors = [Variable.of(df, name) for name in columns]
+    titles = lookup("factor", {v.name: v.label or v.name for v in factors}, "STRING")
+    texts = (lookup("level", dict(zip(v.levels or (), v.labels)), "STRING") for v in factors)
+    arms = " ".join(f"WHEN {literal(name)} THEN {text}" for name, text in zip(columns, texts))
+    labels = f"coalesce(CASE factor {arms} END, string(level))"
+    return table.selectExpr("*", f"{titles} AS factor_label", f"{labels} AS level_label")
+
+
 def _with_running_shares(
     counts: DataFrame, value: str, table: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

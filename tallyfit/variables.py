@@ -17,9 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from tallyfit.errors import MissingColumnError
 from tallyfit.functions import sql_text
 from tallyfit.functions.sql_text import Value, quoted
-from tallyfit.session import fetch
-
-MAX_LEVELS = 5_000
+from tallyfit.limits import LEVELS
 
 
 class ValueLabel(NamedTuple):
@@ -98,6 +96,22 @@ class Variable:
         levels = tuple(levels)
         return replace(self, levels=levels, labels=tuple(map(self.label_of, levels)))
 
+    def shared_with(self, other: Variable) -> Variable:
+        """What two descriptions of a column agree on."""
+        agreed = Variable(
+            self.name,
+            self.label if self.label == other.label else None,
+            dictionary=tuple(filter(set(other.dictionary).__contains__, self.dictionary)),
+        )
+        if not (self.is_factor and other.is_factor):
+            return agreed
+        levels = tuple(dict.fromkeys(self.levels + other.levels))
+        labels = tuple(
+            self.label_of(level) if self.label_of(level) == other.label_of(level) else str(level)
+            for level in levels
+        )
+        return replace(agreed, levels=levels, labels=labels, open=self.open or other.open)
+
     def level_sql(self) -> str:
         """SQL for the column's value if that is one of the levels, else NULL."""
         value = quoted(self.name)
@@ -137,7 +151,7 @@ def with_observed_levels(df: DataFrame, variables: Iterable[Variable]) -> dict[s
     if not names:
         return described
     values = df.groupingSets([[name] for name in names], *names).count()
-    found = fetch(values, MAX_LEVELS, f"levels in {', '.join(names)}")
+    found = LEVELS.fetch(values)
     for name in names:
         observed = {_plain(value) for value in found[name].drop_null().to_pylist()}
         variable = described[name]
