@@ -7,7 +7,7 @@ from tallyfit.models.effects import average_effects, marginal_effects
 from tallyfit.models.estimates import INFERENCE_COLUMNS, Estimate
 from tallyfit.models.fit import Fit
 from tallyfit.models.group_effects import compare_slopes, ols_with_group_effects
-from tallyfit.models.grouped import by_term, logit_by, ols_by, solve_groups
+from tallyfit.models.grouped import by_term, logit_by, ols_by, robust_ols_by, solve_groups
 from tallyfit.models.linear import ols
 from tallyfit.models.logistic import logit, without_perfect_levels
 from tallyfit.models.report import (
@@ -42,6 +42,7 @@ __all__ = [
     "ols",
     "ols_by",
     "ols_with_group_effects",
+    "robust_ols_by",
     "solve_groups",
     "split_fits",
     "stack",

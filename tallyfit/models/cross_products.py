@@ -6,23 +6,28 @@ group with a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyfit.errors import SizeLimitError
 from tallyfit.functions.sql_text import finite, literal, quoted, usable_weight
 from tallyfit.models.design import Design, Term, names_in
-from tallyfit.models.sample import typical_values
+from tallyfit.operators.quantiles import histograms
 from tallyfit.variables import Variable, with_observed_levels
 
-MAX_COLUMNS_PER_GROUP = 64
+# Up to this width each product is an SQL sum. Beyond it, tasks multiply matrices instead.
+_COLUMNS_AS_SQL = 64
 GROUPS_PER_BATCH = 1_000
 LOWEST, SUMS = "_lowest", "_sums"
+_Pairs = list[tuple[int, int] | None]
 
 
 def _as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -57,24 +62,79 @@ class GroupSums(NamedTuple):
 def group_sums(
     df: DataFrame, outcome: str, terms: Sequence[Term], by: Sequence[str], weight: str | None = None
 ) -> GroupSums:
-    """Sum a linear model's cross-products per group, in one scan and one shuffle."""
+    """Sum a linear model's cross-products per group, in one scan and one shuffle.
+
+    A model with numbers takes one scan more, to find their middle.
+    """
     declared = [Variable.of(df, name) for name in (outcome, *names_in(terms))]
-    typical = typical_values(df, [variable.name for variable in declared if not variable.is_factor])
-    design = Design.of(with_observed_levels(df, declared[1:]), terms, typical)
-    if design.width > MAX_COLUMNS_PER_GROUP:
-        raise SizeLimitError(f"a model per group may have {MAX_COLUMNS_PER_GROUP} columns")
+    design = Design.of(with_observed_levels(df, declared[1:]), terms, df.sparkSession)
+    if numbers := [variable.name for variable in declared if not variable.is_factor]:
+        needed = [
+            *design.inputs_sql().values(), finite(outcome), usable_weight(weight) if weight else 1
+        ]
+        fitted = df.filter(" AND ".join(f"isnotnull({sql})" for sql in needed))
+        # Unlike a mean, this stays near most groups even if one of them lies far away.
+        middles = {name: found.middle for name, found in histograms(fitted, numbers).items()}
+        design = replace(design, typical=middles)
     pairs, places = _distinct_products(design)
-    layout = Layout(design, typical.get(outcome, 0.0), places)
+    layout = Layout(design, design.typical.get(outcome, 0.0), places)
+    rows = _design_rows(df, outcome, layout, by, weight)
+    summed = _summed_as_sql if design.width <= _COLUMNS_AS_SQL else _summed_as_matrices
+    return GroupSums(summed(rows, design, pairs, by), layout)
+
+
+def _summed_as_sql(rows: DataFrame, design: Design, pairs: _Pairs, by: Sequence[str]) -> DataFrame:
     sums = ", ".join("sum(_z{} * _z{})".format(*pair) if pair else "0D" for pair in pairs)
     lowest = ", ".join(f"min(_position{i})" for i in range(len(design.factors)))
-    rows = _design_rows(df, outcome, layout, by, weight)
-    table = rows.groupBy(*by).agg(
+    return rows.groupBy(*by).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(_complete) AS n"),
         F.expr(f"CAST(array({lowest}) AS array<int>) AS {LOWEST}"),
         F.expr(f"array({sums}) AS {SUMS}"),
     )
-    return GroupSums(table, layout)
+
+
+def _summed_as_matrices(
+    rows: DataFrame, design: Design, pairs: _Pairs, by: Sequence[str]
+) -> DataFrame:
+    """The same table, from one matrix product per batch and group, added up after the shuffle."""
+    totals = f"n_rows bigint, n bigint, {LOWEST} array<int>, {SUMS} array<double>"
+    schema = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(totals)])
+    columns = [f"_z{i}" for i in range(design.width + 1)]
+    positions = [f"_position{i}" for i in range(len(design.factors))]
+    left, right = np.array(pairs[1:]).T
+
+    def summary(
+        group: pa.RecordBatch, counts: Sequence[int], lowest: Sequence[
+            float | None
+        ], sums: np.ndarray
+    ) -> pa.RecordBatch:
+        bases = pa.array(
+            [lowest], pa.list_(pa.float64()), from_pandas=True
+        ).cast(pa.list_(pa.int32()))
+        values = [*(group[name][:1] for name in by), *([n] for n in counts), bases, [sums]]
+        return pa.record_batch(values, schema.names)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["_group"]).run_ends.to_pylist()
+            for group in (batch[start:end] for start, end in pairwise([0, *ends])):
+                z = np.array([group[name].to_numpy() for name in columns])
+                lowest = [pc.min(group[name]).as_py() for name in positions]
+                counts = len(group), group["_complete"].true_count
+                yield summary(group, counts, lowest, np.append(0, (z @ z.T)[left, right]))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, lowest, sums = 0, np.nan, 0
+        for batch in batches:
+            counts += np.array([batch[name].to_numpy().sum() for name in ("n_rows", "n")])
+            lowest = np.fmin(lowest, np.fmin.reduce(_as_matrix(batch[LOWEST], len(positions))))
+            sums += _as_matrix(batch[SUMS], len(pairs)).sum(axis=0)
+        yield summary(batch, counts, lowest.tolist(), sums)
+
+    keyed = rows.withColumn("_group", F.to_json(F.struct(*map(quoted, by))))
+    partial = keyed.sortWithinPartitions("_group").mapInArrow(multiply, schema)
+    return partial.groupBy(*by).applyInArrow(add, schema)
 
 
 def _design_rows(
@@ -103,20 +163,22 @@ def _design_rows(
     )
 
 
-def _distinct_products(design: Design) -> tuple[list[tuple[int, int] | None], np.ndarray]:
+def _distinct_products(design: Design) -> tuple[_Pairs, np.ndarray]:
     """The column pairs whose products have to be summed, and where each sum goes in the matrix.
 
     An indicator is its own square and two levels of a factor never meet (the pair None), which
     spares a good part of the sums.
     """
     indicator = [*design.is_indicator(), False]
-    pairs: dict[object, tuple[int, int] | None] = {None: None}
+    pairs: _Pairs = [None]
+    known: dict[object, int] = {None: 0}
     places = np.zeros((len(indicator), len(indicator)), int)
     for i, j in zip(*np.triu_indices(len(indicator))):
         product: object = (i, j)
         if indicator[i] and indicator[j]:
             parts = frozenset(design.columns[i] + design.columns[j])
             product = parts if len({part.name for part in parts}) == len(parts) else None
-        pairs.setdefault(product, (i, j))
-        places[i, j] = places[j, i] = list(pairs).index(product)
-    return list(pairs.values()), places
+        if known.setdefault(product, len(pairs)) == len(pairs):
+            pairs.append((i, j))
+        places[i, j] = places[j, i] = known[product]
+    return pairs, places

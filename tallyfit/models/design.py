@@ -9,17 +9,16 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.errors import SizeLimitError
 from tallyfit.functions.sql_text import Value, finite, literal, quoted
+from tallyfit.limits import MODEL_COLUMNS
 from tallyfit.variables import Variable, with_observed_levels
 
 # A column name, or a tuple of names for their product.
 Term = str | tuple[str, ...]
 
 INTERCEPT = "intercept"
-MAX_COLUMNS = 2_000
 
 
 def factors_of(term: Term) -> tuple[str, ...]:
@@ -59,22 +58,22 @@ class Design:
 
     @classmethod
     def of(
-        cls,
-        variables: Mapping[str, Variable],
-        terms: Sequence[Term],
-        typical: Mapping[str, float] | None = None,
+        cls, variables: Mapping[str, Variable], terms: Sequence[Term], spark: SparkSession | None
     ) -> Design:
-        """Expand the terms; each factor gives an indicator for every level but its first."""
+        """Expand the terms; each factor gives an indicator for every level but its first.
+
+        The session limits the number of columns. A task has none, and works on a checked design.
+        """
         used = {name: variables[name] for name in names_in(terms)}
         parts = {
             name: [Part(name, i) for i in range(1, len(v.levels))] if v.is_factor else [Part(name)]
             for name, v in used.items()
         }
         expanded = [[parts[name] for name in factors_of(term)] for term in terms]
-        if sum(math.prod(map(len, term)) for term in expanded) >= MAX_COLUMNS:
-            raise SizeLimitError(f"the model has more than {MAX_COLUMNS:,} columns")
+        if spark:
+            MODEL_COLUMNS.check(spark, 1 + sum(math.prod(map(len, term)) for term in expanded))
         columns = dict.fromkeys(column for term in expanded for column in product(*term))
-        return cls(used, ((), *columns), dict(typical or {}))
+        return cls(used, ((), *columns))
 
     @property
     def width(self) -> int:
@@ -181,7 +180,7 @@ def design_columns(df: DataFrame, terms: Sequence[Term], keep: Sequence[str] = (
     A factor's first level is the base and has no column. A column is NULL if any of its parts is.
     """
     variables = with_observed_levels(df, (Variable.of(df, name) for name in names_in(terms)))
-    design = Design.of(variables, terms)
+    design = Design.of(variables, terms, df.sparkSession)
     named = zip(design.columns_sql(design.inputs_sql()), design.names("_", "_x_"))
     expanded = [f"{sql} AS {quoted(name)}" for sql, name in named]
     return df.selectExpr(*map(quoted, keep), *expanded[1:])

@@ -7,8 +7,7 @@ levels and collinearity are the group's own.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import compress
 
 import numpy as np
@@ -18,28 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfit.errors import SizeLimitError
 from tallyfit.functions.sql_text import quoted
 from tallyfit.models.algebra import least_squares, ratio, total_squares
 from tallyfit.models.cross_products import LOWEST, SUMS, Layout, group_sums
-from tallyfit.models.design import Term, names_in
+from tallyfit.models.design import Design, Term, names_in
+from tallyfit.models.linear import fit_linear
 from tallyfit.models.logistic import fit_logistic
 from tallyfit.models.sample import COUNT, Sample, count_patterns
 from tallyfit.operators import complete_cases
 from tallyfit.variables import Variable, with_observed_levels
 
-MAX_PATTERNS_PER_GROUP = 1_000_000
 _COEFFICIENTS = "coefficients map<string, struct<estimate double, std_error double>>"
 
 
-def _coefficient_maps(terms: list[str], estimates: np.ndarray, errors: np.ndarray) -> pa.Array:
-    """For each row of ``estimates``, a map from term to estimate and error. NaN becomes NULL."""
-    n_fits, n_terms = estimates.shape
-    values = [pa.array(numbers.ravel(), from_pandas=True) for numbers in (estimates, errors)]
+def _coefficient_maps(terms: list[str], **fields: np.ndarray) -> pa.Array:
+    """For each fit, a row of the ``fields``, a map from term to its numbers. NaN becomes NULL."""
+    values = [pa.array(numbers.ravel(), from_pandas=True) for numbers in fields.values()]
+    n_fits, n_terms = len(values[0]) // len(terms), len(terms)
     return pa.MapArray.from_arrays(
         np.arange(n_fits + 1) * n_terms,
         pa.array(terms * n_fits, pa.string()),
-        pa.StructArray.from_arrays(values, ["estimate", "std_error"]),
+        pa.StructArray.from_arrays(values, list(fields)),
     )
 
 
@@ -70,7 +68,9 @@ def solve_groups(layout: Layout, terms: Sequence[Term]) -> Column:
         fields = {
             "model_rank": pa.array(rank),
             "r_squared": pa.array(1 - ratio(rss, total_squares(grams)), from_pandas=True),
-            "coefficients": _coefficient_maps(names, estimates[:, used], errors[:, used]),
+            "coefficients": _coefficient_maps(
+                names, estimate=estimates[:, used], std_error=errors[:, used]
+            ),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -109,20 +109,65 @@ def logit_by(
     maximum is flagged and has NULL estimates; it does not stop the others. All Newton steps run in
     a task on the group's tally of answer patterns, so the table is read once.
     """
+
+    def solve(sample: Sample) -> list:
+        fit = fit_logistic(sample, outcome, terms, robust)
+        numbers = {"estimate": fit.estimates, "std_error": fit.std_errors}
+        return [[fit.n], [fit.rank > 0], _coefficient_maps(fit.design.names(), **numbers)]
+
+    results = f"n long, converged boolean, {_COEFFICIENTS}"
+    return _solve_tallies(df, outcome, terms, by, weight, min_rows, solve, results)
+
+
+def robust_ols_by(
+    df: DataFrame,
+    outcome: str,
+    terms: Sequence[Term],
+    by: Sequence[str],
+    weight: str | None = None,
+    min_rows: int = 1,
+) -> DataFrame:
+    """One linear fit of a coded outcome on factors per group, with both kinds of standard error.
+
+    Each row has the keys, ``n``, ``model_rank`` and ``coefficients``, which hold the classical
+    ``std_error`` and the ``robust_std_error`` (HC1) that sampling weights call for.
+    """
+
+    def solve(sample: Sample) -> list:
+        fit = fit_linear(sample, outcome, terms)
+        coefficients = _coefficient_maps(
+            fit.design.names(),
+            estimate=fit.estimates,
+            std_error=fit.std_errors,
+            robust_std_error=fit.with_sandwich(ratio(fit.n, fit.dof)).std_errors,
+        )
+        return [[fit.n], [fit.rank], coefficients]
+
+    numbers = "estimate double, std_error double, robust_std_error double"
+    results = f"n long, model_rank int, coefficients map<string, struct<{numbers}>>"
+    return _solve_tallies(df, outcome, terms, by, weight, min_rows, solve, results)
+
+
+def _solve_tallies(
+    df: DataFrame,
+    outcome: str,
+    terms: Sequence[Term],
+    by: Sequence[str],
+    weight: str | None,
+    min_rows: int,
+    solve: Callable[[Sample], list],
+    results: str,
+) -> DataFrame:
+    """Tally the answer patterns that occur in each group, and solve each tally in a task."""
     variables = with_observed_levels(df, (Variable.of(df, name) for name in names_in(terms)))
-    if not all(variable.is_factor for variable in variables.values()):
-        raise ValueError("a logistic fit per group takes factors only; band the numbers first")
-    if 2 * math.prod(len(v.levels) for v in variables.values()) > MAX_PATTERNS_PER_GROUP:
-        raise SizeLimitError(f"more than {MAX_PATTERNS_PER_GROUP:,} possible patterns per group")
-    results = StructType.fromDDL(f"n long, converged boolean, {_COEFFICIENTS}")
-    schema = StructType([*(df.schema[name] for name in by), *results])
+    if len(Design.of(variables, terms, df.sparkSession).factors) < len(variables):
+        raise ValueError("this fit per group takes factors only; band the numbers first")
+    schema = StructType([*(df.schema[name] for name in by), *StructType.fromDDL(results)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(patterns: pa.Table) -> pa.Table:
-        fit = fit_logistic(Sample(None, patterns, variables), outcome, terms, robust)
         keys = [patterns[name][:1] for name in by]
-        coefficients = _coefficient_maps(fit.design.names(), fit.estimates[None], fit.std_errors)
-        return pa.table([*keys, [fit.n], [fit.rank > 0], coefficients], schema=arrow_schema)
+        return pa.table([*keys, *solve(Sample(None, patterns, variables))], schema=arrow_schema)
 
     rows = complete_cases(df, [outcome, *variables])
     patterns = count_patterns(rows, list(dict.fromkeys([*by, outcome, *variables])), weight)

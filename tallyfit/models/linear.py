@@ -24,15 +24,15 @@ def ols(
 
     A factor's lowest observed level is its base, and a column that is collinear with earlier ones
     is left out. ``robust`` gives heteroskedasticity-consistent errors (HC1), the ones to use with
-    sampling weights; on rows that cannot be tallied they take a second pass.
+    sampling weights; on rows that cannot be tallied they take a further pass.
     """
     fit = fit_linear(as_sample(data, outcome, terms, weight), outcome, terms)
     return fit.with_sandwich(ratio(fit.n, fit.dof)) if robust else fit
 
 
 def fit_linear(sample: Sample, outcome: str, terms: Sequence[Term]) -> Fit:
-    """Least squares with the classical covariance, in one pass over a sample."""
-    design = sample.design(terms)
+    """Least squares with the classical covariance, in one pass after any for the means."""
+    design = sample.centred_design(outcome, terms)
     moments = Moments.of(sample, design, outcome)
     beta, inverse, kept, rss = least_squares(moments.gram, moments.candidates(design))
     beta[0] += design.typical.get(outcome, 0.0)

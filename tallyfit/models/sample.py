@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from tallyfit.variables import Variable, require_columns, with_observed_levels
 COUNT, WEIGHT, SQUARED_WEIGHT = "_count", "_weight", "_squared_weight"
 # The most numbers in one design matrix (32 MB). A tally that fits in one is held locally.
 BATCH_ENTRIES = 4_000_000
-_TYPICAL_ROWS = 101
 
 
 def _numbers(column: pa.Array) -> np.ndarray:
@@ -82,11 +81,25 @@ class Sample:
     spark: SparkSession | None
     rows: DataFrame | Packed | pa.Table
     variables: Mapping[str, Variable]
-    typical: Mapping[str, float] = field(default_factory=dict)
 
     def design(self, terms: Sequence[Term]) -> Design:
         """The columns of a model on this sample."""
-        return Design.of(self.variables, terms, self.typical)
+        return Design.of(self.variables, terms, self.spark)
+
+    def centred_design(self, outcome: str, terms: Sequence[Term]) -> Design:
+        """The design with each number measured from its mean over the rows of this very fit."""
+        design = self.design(terms)
+        used = [v for name, v in self.variables.items() if name in (outcome, *design.variables)]
+        numbers = [variable.name for variable in used if not variable.is_factor]
+        if not numbers:
+            return design
+
+        def summands(batch: Batch) -> Sums:
+            values = batch.values | {outcome: batch.y}
+            return batch.weight.sum(), [batch.weight @ values[name] for name in numbers]
+
+        weight, totals = self.total(design, outcome, summands)
+        return replace(design, typical=dict(zip(numbers, (totals / (weight or 1)).tolist())))
 
     def where(self, name: str, levels: Sequence[Value]) -> Sample:
         """The part of the sample in which the factor ``name`` has one of ``levels``."""
@@ -160,8 +173,7 @@ def tally(
         *(quoted(variable.name) for variable in declared),
         *(f"{sql} AS {name}" for name, sql in measures.items()),
     )
-    typical = typical_values(rows, [v.name for v in declared if not v.is_factor])
-    return Sample(df.sparkSession, rows, with_observed_levels(rows, declared), typical)
+    return Sample(df.sparkSession, rows, with_observed_levels(rows, declared))
 
 
 def _of_patterns(patterns: DataFrame, declared: Sequence[Variable]) -> Sample:
@@ -180,18 +192,6 @@ def _of_patterns(patterns: DataFrame, declared: Sequence[Variable]) -> Sample:
     return Sample(patterns.sparkSession, rows, variables)
 
 
-def typical_values(df: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
-    """A value from within the range of each numeric column, to measure it from.
-
-    Any such value gives the same estimates, so a look at the first rows saves a whole pass.
-    """
-    if not numbers:
-        return {}
-    values = df.selectExpr(*(f"{sql_text.finite(name)} AS {quoted(name)}" for name in numbers))
-    first = values.dropna().head(_TYPICAL_ROWS)
-    return dict(zip(numbers, np.median(first, axis=0).tolist())) if first else {}
-
-
 def as_sample(
     data: DataFrame | Sample, outcome: str, terms: Sequence[Term], weight: str | None = None
 ) -> Sample:

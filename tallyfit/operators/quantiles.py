@@ -49,6 +49,14 @@ class Histogram(NamedTuple):
     def n(self) -> int:
         return sum(part.size for part in self.bins)
 
+    @property
+    def middle(self) -> float:
+        """The mean of the bin that holds the median, or 0 if there are no values."""
+        if not self.bins:
+            return 0.0
+        central = _holding(self.bins, (self.n + 1) // 2)
+        return central.total / central.size
+
 
 # For a count and a percentage: two ranks, and the share of the way from the first to the second.
 RankRule = Callable[[int, int], tuple[int, int, float]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyfit import models
@@ -45,6 +46,42 @@ def test_weighted_logistic_fits_per_group(df, rows):
     assert_records(models.by_term(fits), expected)
 
 
+def test_logistic_fits_per_group_on_six_long_scales(spark):
+    random, items = np.random.default_rng(1), list("abcdef")
+    rows = pd.DataFrame(random.integers(0, 11, (1_500, 6)), columns=items)
+    rows = rows.assign(hit=random.integers(0, 2, len(rows)), site=1)
+    df = from_pandas(spark, rows)
+    for item in items:
+        df = ops.as_factor(df, item, range(11))
+    model = brute_force.logit(rows, "hit", items, levels=dict.fromkeys(items, range(11)))
+    expected = [{"site": 1, "converged": True, **record} for record in model.table()]
+    assert_records(models.by_term(models.logit_by(df, "hit", items, ["site"])), expected)
+
+
+def test_linear_fits_per_group_with_a_hundred_columns(spark):
+    random, n = np.random.default_rng(2), 3_000
+    rows = pd.DataFrame({"job": random.integers(0, 99, n), "x": random.normal(size=n)})
+    rows = rows.assign(y=rows.x + random.normal(size=n), site=random.choice(["a", "b", None], n))
+    rows.loc[(rows.site == "b") & (rows.job == 0), "x"] = np.nan
+    expected = []
+    for site, group in rows.groupby("site", dropna=False):
+        model = brute_force.ols(group, "y", ["job", "x"], levels={"job": range(99)})
+        expected += [{"site": site, **model.measures(), **record} for record in model.table()]
+    df = ops.as_factor(from_pandas(spark, rows).repartition(3), "job", range(99))
+    assert_records(models.by_term(models.ols_by(df, "y", ["job", "x"], ["site"])), expected)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["stray rows first", "stray rows last"])
+def test_rows_outside_the_fit_do_not_affect_it_wherever_they_lie(spark, rows, order):
+    stray = pd.DataFrame({"x": [999_999_999.0] * 101, "y": 1.0})
+    table = from_pandas(spark, pd.concat([stray, rows][::order]).assign(part=1))
+    df = ops.as_factor(table, "arm", [0, 1, 2])
+    expected = brute_force.ols(rows, "y", TERMS, levels={"arm": range(3)}).table()
+    assert_records(models.ols(df, "y", TERMS).coefficients(), expected)
+    grouped = models.by_term(models.ols_by(df, "y", TERMS, ["part"]))
+    assert_records(grouped.select("term", "estimate", "std_error"), expected)
+
+
 def test_logistic_fits_per_group_refuse_numbers(df):
     with pytest.raises(ValueError, match="factors only"):
         models.logit_by(df, "hit", TERMS, ["site"])
