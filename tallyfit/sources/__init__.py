@@ -2,7 +2,9 @@
 
 from tallyfit.sources.deliveries import (
     DELIVERY_SCHEMA,
+    delivered_rounds,
     ingest_files,
+    list_unreadable,
     newest_editions,
     validate_files,
 )
@@ -17,9 +19,11 @@ from tallyfit.sources.dta import (
 )
 from tallyfit.sources.tables import (
     partition_path,
+    read_partition,
     read_results,
     read_table,
     table_path,
+    write_partitions,
     write_results,
 )
 
@@ -27,17 +31,21 @@ __all__ = [
     "DELIVERY_SCHEMA",
     "attach_file_labels",
     "decode_files",
+    "delivered_rounds",
     "explode_records",
     "ingest_files",
     "label_dictionary",
     "list_files",
+    "list_unreadable",
     "missing_reasons",
     "newest_editions",
     "partition_path",
     "read_dta",
+    "read_partition",
     "read_results",
     "read_table",
     "table_path",
     "validate_files",
+    "write_partitions",
     "write_results",
 ]

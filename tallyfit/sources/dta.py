@@ -22,12 +22,13 @@ from tallyfit import operators as ops
 from tallyfit.errors import MissingColumnError, StorageError
 from tallyfit.functions import percent
 from tallyfit.functions.sql_text import is_in, quoted
-from tallyfit.operators.dictionary import MAX_DICTIONARY_ENTRIES
-from tallyfit.session import cached, fetch
+from tallyfit.limits import DICTIONARY_ENTRIES
+from tallyfit.session import cached
 from tallyfit.sources.dta_file import MISSING_CODES, VARIABLE_LABEL, DtaFile, UnreadableFile
-from tallyfit.variables import MAX_LEVELS, ValueLabel, Variable
+from tallyfit.variables import ValueLabel, Variable
 
 CONTENT = "file_bytes"
+CODE_SUFFIX = "__missing_code"
 # What ``decode_files`` can say about a file: its type, and how to get it.
 _PARTS = {
     "dta_format": ("int", lambda file: file.dta_format),
@@ -56,6 +57,9 @@ def _open(content: bytes | None) -> tuple[DtaFile | None, str | None]:
 
 def _column(files: Sequence[DtaFile], field: pa.Field) -> pa.Array:
     """One variable across files. A value that the column's type cannot hold exactly is NULL."""
+    if field.name.endswith(CODE_SUFFIX):
+        name = field.name.removesuffix(CODE_SUFFIX)
+        return pa.array(list(chain(*(file.missing_codes(name) for file in files))), field.type)
     if pa.types.is_string(field.type):
         return pa.array(list(chain(*(file.texts(field.name) for file in files))), field.type)
     values = np.concatenate([np.empty(0), *(file.numbers(field.name) for file in files)])
@@ -90,7 +94,8 @@ def decode_files(
     ``problem`` says why a file is unreadable and is NULL otherwise. ``parts`` adds any of
     ``dta_format``, ``n_records``, ``variables``, ``labels`` and ``missing``. A schema in
     ``records`` adds the records as an array: each field is the stored variable of that name, NULL
-    if missing or absent. Spark cannot prune inside a Python task, so ask only for what is needed.
+    if missing or absent. A text field named with ``CODE_SUFFIX`` says which of the two, and how.
+    Spark cannot prune inside a Python task, so ask only for what is needed.
     """
     described = ["problem string", *(f"{part} {_PARTS[part][0]}" for part in parts)]
     added = StructType.fromDDL(", ".join(described))
@@ -135,20 +140,15 @@ def label_dictionary(decoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def attach_file_labels(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Label the columns from a ``label_dictionary``. Where files disagree, the majority decides.
-
-    The value labels of a variable that has too many for a schema stay in the dictionary only.
-    """
+    """Label the columns from a ``label_dictionary``; where files disagree, by the majority."""
     prevailing = (
         dictionary.filter(is_in("var_name", df.columns))
         .filter(f"NOT {is_in('code', MISSING_CODES)}")
         .groupBy("var_name", "code")
         .agg(F.expr("max_by(label, (n_files, label)) AS label"))
-        .withColumn("n_codes", F.count("*").over(Window.partitionBy("var_name")))
-        .filter((F.col("n_codes") <= MAX_LEVELS) | (F.col("code") == VARIABLE_LABEL))
     )
     texts: dict[str, dict[str, str]] = defaultdict(dict)
-    for entry in fetch(prevailing, MAX_LEVELS * len(df.columns), "labelled codes").to_pylist():
+    for entry in DICTIONARY_ENTRIES.fetch(prevailing).to_pylist():
         texts[entry["var_name"]][entry["code"]] = entry["label"]
     variables = []
     for name, of_code in texts.items():
@@ -188,7 +188,7 @@ def _common_schema(decoded: DataFrame, columns: Sequence[str] | None) -> str:
         .groupBy("variable.name")
         .agg(F.expr("min(place) AS place"), F.expr(f"{widest} AS type"))
     )
-    variables = fetch(found, MAX_DICTIONARY_ENTRIES, "variables").to_pylist()
+    variables = DICTIONARY_ENTRIES.fetch(found).to_pylist()
     types = {v["name"]: v["type"] for v in sorted(variables, key=lambda v: (v["place"], v["name"]))}
     if absent := sorted(set(columns or ()) - set(types)):
         raise MissingColumnError(f"no file has these variables: {', '.join(absent)}")

@@ -23,13 +23,17 @@ class Folder:
         """The full path of ``name``."""
         return f"{self._root}/{name}"
 
-    def names(self, subfolder: str, suffix: str) -> list[str]:
+    def names(self, subfolder: str, suffix: str = "") -> list[str]:
         """The names in a subfolder that end in ``suffix``, sorted; none if it does not exist."""
         path = self._new_path(self.path(subfolder))
         entries = self._files.listStatus(path) if self._files.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(f"{subfolder}/{name}" for name in names if name.endswith(suffix))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._new_path(self.path(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The text of a small file."""
         stream = self._files.open(self._new_path(self.path(name)))

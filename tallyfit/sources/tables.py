@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyfit.functions.sql_text import Value, is_in, quoted
+from tallyfit.operators import stack_tables
+from tallyfit.session import concurrently, fetch
+
 _CSV = {
     "header": "true",
     "encoding": "UTF-8",
@@ -40,16 +44,51 @@ def partition_path(folder: str, **values: object) -> str:
 
 
 def write_results(
-    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    replacing: Collection[Value] = (),
 ) -> None:
     """Save a table as Parquet, which keeps its labels, or as UTF-8 CSV with headers.
 
-    With ``partition_by`` only the partitions that occur in ``df`` are replaced, and only once the
-    job has succeeded. Without it the table at ``path`` is replaced.
+    Without ``partition_by`` the table at ``path`` is replaced. With it, only the partitions that
+    occur in ``df`` are, once the job has succeeded, and those that ``replacing`` lists by their
+    value in the first partition column, even if they now have no rows.
     """
     df.write.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS[file_format]).save(
         path, file_format, "overwrite", list(partition_by) or None
     )
+    if replacing:
+        name, *inner = partition_by
+        listed = df.select(quoted(name)).filter(is_in(quoted(name), replacing)).distinct()
+        no_rows = df.drop(name).limit(0).write.option("partitionOverwriteMode", "static")
+        written = fetch(listed, len(replacing), "partitions")[0].to_pylist()
+        for value in set(replacing) - set(written):
+            no_rows.options(**_WRITE_OPTIONS[file_format]).save(
+                partition_path(path, **{name: value}), file_format, "overwrite", inner or None
+            )
+
+
+def write_partitions(tables: Mapping[Value, DataFrame], path: str, name: str) -> DataFrame:
+    """Save each table, even an empty one, as a Parquet partition with labels of its own.
+
+    Returns these partitions as saved, keyed in the column ``name``, with only those labels on which
+    they agree. ``read_partition`` gives one of them with all its labels.
+    """
+    stacked = stack_tables(tables, name)
+
+    def save(value: Value) -> None:
+        write_results(tables[value], partition_path(path, **{name: value}))
+
+    concurrently(stacked.sparkSession, save, tables)
+    saved = read_results(stacked.sparkSession, path, stacked.schema)
+    return saved.filter(is_in(quoted(name), tables))
+
+
+def read_partition(spark: SparkSession, path: str, **values: Value) -> DataFrame:
+    """One partition of a Parquet table, such as ``survey_round=9``, with the labels it carries."""
+    return spark.read.parquet(partition_path(path, **values))
 
 
 def read_results(

@@ -16,12 +16,13 @@ from pandas.io.stata import StataMissingValue, StataReader
 from tallyfit import sources
 from tallyfit.errors import MissingColumnError, StorageError
 from tallyfit.plans import deliveries, studies
+from tallyfit.session import concurrently
 from tallyfit.sources import dta
 from tallyfit.sources.dta_file import DtaFile, UnreadableFile
 from tallyfit.study.schemas import RECORD_TYPES, record_schema
 from tallyfit.variables import ValueLabel, Variable
-from tests import brute_force
-from tests.helpers import NAN, assert_records, assert_rows, frame
+from tests import brute_force, made_up
+from tests.helpers import NAN, assert_records, assert_rows, frame, rows_of
 from tests.made_up import dta_bytes
 
 FORMATS = (114, 117, 118, 119)
@@ -124,12 +125,85 @@ def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
         sources.read_dta(spark, str(tmp_path))
 
 
-def test_too_many_value_labels_stay_out_of_the_schema(spark, monkeypatch):
-    monkeypatch.setattr(dta, "MAX_LEVELS", 1)
-    files = frame(spark, "file_bytes binary", [dta_bytes(TABLE, **LABELS)])
-    dictionary = sources.label_dictionary(sources.decode_files(files, ["labels"]))
-    labelled = sources.attach_file_labels(frame(spark, "code int", []), dictionary)
-    assert Variable.of(labelled, "code") == Variable("code", "Größe")
+def test_a_variable_keeps_thousands_of_value_labels(spark, tmp_path):
+    labels = {"code": {code: f"{code:x}" for code in range(6_000)}}
+    (tmp_path / "a.dta").write_bytes(dta_bytes(TABLE, value_labels=labels))
+    dictionary = Variable.of(sources.read_dta(spark, str(tmp_path)), "code").dictionary
+    assert {entry.code: entry.text for entry in dictionary} == labels["code"]
+
+
+def with_data_offset(content, change):
+    """A little-endian file whose map gives another place for the records."""
+    at = content.index(b"<map>") + 77
+    (offset,) = struct.unpack_from("<q", content, at)
+    return content[:at] + struct.pack("<q", change(offset)) + content[at + 8 :]
+
+
+OFFSET_DAMAGE = {
+    "far below zero": lambda offset: -(2**40),
+    "just below zero": lambda offset: -4096,
+    "zero": lambda offset: 0,
+    "top byte set": lambda offset: offset - 2**56,
+    "off by one": lambda offset: offset - 1,
+}
+
+
+@pytest.mark.parametrize("damage", OFFSET_DAMAGE)
+@pytest.mark.parametrize("version", FORMATS[1:])
+def test_a_wrong_data_offset_makes_a_file_unreadable(version, damage):
+    with pytest.raises(UnreadableFile):
+        DtaFile(with_data_offset(dta_bytes(TABLE, version, byteorder="<"), OFFSET_DAMAGE[damage]))
+
+
+def test_every_job_goes_on_past_files_with_a_wrong_data_offset(spark, tmp_path):
+    content = made_up.delivered_file(made_up.interviews(90, 1, mnactic=NAN), byteorder="<")
+    contents = [content, *(with_data_offset(content, change) for change in OFFSET_DAMAGE.values())]
+    files = [
+        made_up.delivery(number, 1, number, content) for number, content in enumerate(contents)
+    ]
+    for name, rows in {"sound": files[:1], "mixed": files}.items():
+        made_up.write_table(rows, sources.DELIVERY_SCHEMA, tmp_path / name / "survey_files.parquet")
+
+    def compare(query):
+        assert_rows(query(spark, f"{tmp_path}/mixed"), rows_of(query(spark, f"{tmp_path}/sound")))
+
+    queries = [deliveries.ingest_dta, deliveries.ingest_dta_dictionary, deliveries.missing_reasons]
+    concurrently(
+        spark, compare, [*queries, deliveries.merge_dta_editions, studies.study_from_files]
+    )
+    statuses = deliveries.validate_dta_files(spark, f"{tmp_path}/mixed").groupBy("status").count()
+    assert_rows(statuses, [("ok", 1), ("unreadable", len(OFFSET_DAMAGE))])
+
+
+def test_each_ingested_round_has_its_own_labels_and_can_become_empty(spark, tmp_path):
+    def ingest(*titles):
+        rows = [
+            (i, "a.dta", number, title and dta_bytes(TABLE, variable_labels={"code": title}))
+            for i, (number, title) in enumerate(titles)
+        ]
+        files = frame(
+            spark, "file_id int, file_name string, survey_round int, file_bytes binary", rows
+        )
+        return sources.ingest_files(files, str(tmp_path), "code int")
+
+    assert Variable.of(ingest((3, "old"), (3, "old"), (9, "new")), "code").label is None
+    for number, title in ((3, "old"), (9, "new")):
+        partition = sources.read_partition(spark, f"{tmp_path}/records", survey_round=number)
+        assert Variable.of(partition, "code").label == title
+    assert_rows(ingest((9, None)).groupBy("survey_round").count(), [(3, 4)])
+
+
+def test_ingest_reads_every_file_once(spark, data_folder, tmp_path):
+    files = sources.read_table(spark, data_folder("awkward"), "survey_files")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    sources.ingest_files(files.mapInArrow(counted, files.schema), str(tmp_path), record_schema())
+    assert n_read.value == files.count()
 
 
 def test_ingest_keeps_labels_lists_problems_and_can_be_rerun(spark, data_folder, tmp_path):

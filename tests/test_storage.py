@@ -25,6 +25,8 @@ def test_a_round_trip_is_exact_and_a_rerun_replaces_one_partition(spark, tmp_pat
         sources.write_results(table, str(tmp_path), file_format, ["part"])
     saved = sources.read_results(spark, str(tmp_path), table.schema, file_format)
     assert_rows(saved, first[: len(TEXTS)] + second, tolerance=0)
+    sources.write_results(table, str(tmp_path), file_format, ["part"], replacing=[3, 9])
+    assert_rows(sources.read_results(spark, str(tmp_path), table.schema, file_format), second)
 
 
 def test_no_partition_value_leads_out_of_the_folder():
@@ -48,6 +50,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         session.shared_folder(cluster_session({}))
 
 
+def test_other_settings_apply_to_a_session_of_their_own(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    moved = session.with_settings(spark.range(3), {setting: 3})
+    assert (moved.sparkSession.conf.get(setting), spark.conf.get(setting)) == ("3", before)
+    zone = "spark.sql.session.timeZone"
+    assert moved.sparkSession.conf.get(zone) == spark.conf.get(zone)
+    assert_rows(session.stored(moved, "numbers"), [(0,), (1,), (2,)])
+
+
 def test_fetching_is_all_or_nothing(spark):
     assert session.fetch(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(SizeLimitError, match="more than 4 rows"):
