@@ -8,9 +8,10 @@ from tallyfit.streaming.streams import (
     stored_table,
     table_folder,
 )
-from tallyfit.streaming.table import StoredTable
+from tallyfit.streaming.table import MergeRule, StoredTable
 
 __all__ = [
+    "MergeRule",
     "StoredTable",
     "append_rows",
     "for_each_increment",

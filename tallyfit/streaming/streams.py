@@ -8,13 +8,13 @@ tells it to keep looking for more.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyfit.session import with_settings
 from tallyfit.streaming.table import StoredTable
 
 INCREMENT_BYTES_PER_CORE = 2**30
@@ -73,27 +73,19 @@ def publish_view(
     There is no watermark, so a row counts however late it comes.
     """
     table = StoredTable(aggregate.sparkSession, table_folder(output))
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(
-        lambda totals, increment: table.replace(view(totals), increment)
-    )
-    with _few_state_partitions(aggregate.sparkSession):
-        return _resumable(writer, output, every).start()
+    writer = _with_few_state_partitions(aggregate).writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda totals, increment: table.replace(view(totals), increment))
+    return _resumable(writer, output, every).start()
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+def _with_few_state_partitions(aggregate: DataFrame) -> DataFrame:
     """Every state partition writes a file per increment, so a small state should not have many.
 
-    A stream takes their number from the shuffle setting at the moment that it starts.
+    A stream takes their number from its session, so it gets a session of its own.
     """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(setting, min(int(configured), cores, MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    spark, setting = aggregate.sparkSession, "spark.sql.shuffle.partitions"
+    configured, cores = int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism
+    return with_settings(aggregate, {setting: min(configured, cores, MAX_STATE_PARTITIONS)})
 
 
 def stored_table(spark: SparkSession, output: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.errors import StorageError
-from tallyfit.session import cached, fetch
+from tallyfit.session import cached
 from tallyfit.sources.folder import Folder
 
+MIN_PARTS_TO_COMPACT = 8
+
+
+class MergeRule(NamedTuple):
+    """How the rows of a key become one: the highest in ``newest_by`` wins; ``summed`` add up."""
+
+    keys: Sequence[str]
+    newest_by: Sequence[str]
+    summed: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Merging rows that were merged before gives the same as all at once."""
+        named = (*self.keys, *self.newest_by, *self.summed)
+        record = F.struct(*self.newest_by, *(name for name in rows.columns if name not in named))
+        sums = (F.sum(name).alias(name) for name in self.summed)
+        merged = rows.groupBy(*self.keys).agg(F.max(record).alias("_newest"), *sums)
+        return merged.select(*self.keys, "_newest.*", *self.summed)
+
 
 class _Version(NamedTuple):
     increment: int
-    files: list[str]
+    parts: dict[str, int]
+    """The folders that hold the table, oldest first, with their sizes in bytes."""
     schema: dict | None
+    rule: Sequence | None
 
     @property
     def listing(self) -> str:
@@ -31,11 +50,21 @@ class _Version(NamedTuple):
             raise StorageError(f"the table is at increment {self.increment}, ahead of its stream")
         return increment == self.increment
 
+    def due_for_compaction(self) -> list[str]:
+        """The longest run of latest parts whose oldest is no larger than the rest together.
+
+        A part is thus rewritten only once as much has arrived after it, and the number of parts
+        grows with the logarithm of the table's size.
+        """
+        names, sizes = list(self.parts), list(self.parts.values())
+        starts = range(len(names) - MIN_PARTS_TO_COMPACT + 1)
+        return next((names[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), [])
+
 
 class StoredTable:
-    """Parquet files, and per increment a small list of the files that are current.
+    """Folders of Parquet files, and per increment a short list of the folders that are current.
 
-    An increment writes new files and then its list, so readers never see half of one. If the
+    An increment writes a new folder and then its list, so readers never see half of one. If the
     stream stops before the list is there, the increment is redone; if after, it is skipped.
     One stream writes a table at a time.
     """
@@ -43,14 +72,15 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._written: set[str] = set()
+        self._written: dict[str, list[str]] = {}
 
     def read(self) -> DataFrame:
         """The table as of the last finished increment."""
         version = self._current()
         if version.schema is None:
             raise StorageError(f"no increment has been stored in {self._folder.path('')}")
-        return self._read(version.files, version)
+        rows = self._read(list(version.parts), version)
+        return MergeRule(*version.rule).apply(rows) if len(version.parts) > 1 else rows
 
     def replace(self, df: DataFrame, increment: int) -> None:
         """Make ``df`` the whole table."""
@@ -59,66 +89,69 @@ class StoredTable:
             # A repeated increment must still run, for Spark to save the stream's state.
             df.write.mode("overwrite").format("noop").save()
         else:
-            self._commit(df, increment, [], version)
+            self._commit(df, increment, list(version.parts), version)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        increment: int,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Merge rows into the table. ``merge`` reduces any rows, also its own, to one per key.
+    def upsert(self, rows: DataFrame, increment: int, rule: MergeRule) -> None:
+        """Merge rows into the table, at a cost that follows their number and not the table's size.
 
-        Of the stored table only the key columns are scanned, and only the files that hold one of
-        the arriving keys are rewritten, so new keys are simply appended. No key may be NULL.
+        They are reduced and appended, and ``read`` settles the keys that several parts hold. From
+        time to time the latest parts are rewritten along with them, into files ranged by key.
         """
         version = self._current()
         if version.includes(increment):
             return
-        if not version.files:
-            self._commit(merge(rows), increment, [], version)
-            return
-        with cached(merge(rows)) as changes:
-            touched = self._files_with_keys(changes.select(*keys), version)
-            merged = changes
-            if touched:
-                merged = merge(self._read(touched, version).unionByName(changes))
-            self._commit(merged, increment, sorted(set(version.files) - set(touched)), version)
-
-    def _files_with_keys(self, arriving: DataFrame, version: _Version) -> list[str]:
-        """The range of the arriving keys lets the scan skip most files by their statistics."""
-        keys = arriving.columns
-        ranges = arriving.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
-        stored = self._read(version.files, version).select(*keys, "_metadata.file_name")
-        for key, (low, high) in zip(keys, ranges):
-            stored = stored.filter(F.col(key).between(low, high))
-        hit = stored.join(arriving, keys, "left_semi").select("file_name").distinct()
-        names = set(fetch(hit, len(version.files), "stored files")["file_name"].to_pylist())
-        return [file for file in version.files if posixpath.basename(file) in names]
+        if due := version.due_for_compaction():
+            with cached(rule.apply(self._read(due, version).unionByName(rows))) as merged:
+                self._commit(merged.orderBy(*rule.keys), increment, due, version, rule)
+        else:
+            self._commit(rule.apply(rows), increment, [], version, rule)
+
+    def superseded(self) -> list[str]:
+        """The folders whose files are no longer part of the table.
+
+        A run removes the superseded files that it wrote itself. Those of earlier runs are left to
+        the table's owner, who alone knows whether a reader still uses them.
+        """
+        version = self._current()
+        earlier = (name for name in self._folder.names("data") if name < _part(version.increment))
+        unused = (name for name in earlier if name not in version.parts)
+        return [self._folder.path(name) for name in unused if self._folder.names(name, ".parquet")]
 
     def _current(self) -> _Version:
         lists = self._folder.names("versions", ".json")
         if not lists:
-            return _Version(-1, [], None)
+            return _Version(-1, {}, None, None)
         return _Version(**json.loads(self._folder.read_text(lists[-1])))
 
-    def _read(self, files: Sequence[str], version: _Version) -> DataFrame:
+    def _read(self, parts: Sequence[str], version: _Version) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*map(self._folder.path, files))
+        return reader.parquet(*map(self._folder.path, parts))
 
-    def _commit(self, df: DataFrame, increment: int, kept: list[str], before: _Version) -> None:
-        data = f"data/{increment:012d}"
-        df.write.mode("overwrite").parquet(self._folder.path(data))
-        added = self._folder.names(data, ".parquet")
-        version = _Version(increment, kept + added, df.schema.jsonValue())
+    def _commit(
+        self,
+        df: DataFrame,
+        increment: int,
+        replaced: Sequence[str],
+        before: _Version,
+        rule: MergeRule | None = None,
+    ) -> None:
+        part = _part(increment)
+        df.write.mode("overwrite").parquet(self._folder.path(part))
+        parts = {name: size for name, size in before.parts.items() if name not in replaced}
+        parts[part] = self._folder.size(part)
+        version = _Version(increment, parts, df.schema.jsonValue(), rule)
         self._folder.create_text(version.listing, json.dumps(version._asdict()))
-        self._written.update([*added, version.listing])
+        self._written[part] = self._folder.names(part, ".parquet")
+        self._written[version.listing] = [version.listing]
         self._remove_own_files_except(before, version)
 
     def _remove_own_files_except(self, *versions: _Version) -> None:
         """Only files that this run wrote are removed. A reader may still use the last version."""
-        in_use = {file for version in versions for file in (*version.files, version.listing)}
-        for file in self._written - in_use:
-            self._folder.remove_file(file)
-            self._written.remove(file)
+        in_use = {name for version in versions for name in (*version.parts, version.listing)}
+        for name in self._written.keys() - in_use:
+            for file in self._written.pop(name):
+                self._folder.remove_file(file)
+
+
+def _part(increment: int) -> str:
+    return f"data/{increment:012d}"

@@ -19,6 +19,7 @@ from tallyfit.study.schemas import record_schema
 
 LATE_AFTER_HOURS = 168
 RESPONDENT_KEY = ("cntry", "idno")
+_NEWEST_EDITION = streaming.MergeRule(["batch_id"], newest_by=["edition", "file_id"])
 
 
 def keep_analytic_sample(
@@ -87,21 +88,15 @@ def keep_latest_respondents(
     """
     table = streaming.StoredTable(interviews.sparkSession, streaming.table_folder(output))
     deciding = ["received_at", coding.source(OUTCOME), coding.source("treatment")]
-    others = [name for name in interviews.columns if name not in (*RESPONDENT_KEY, *deciding)]
     has_key = ops.is_complete(interviews, RESPONDENT_KEY)
+    rule = streaming.MergeRule(RESPONDENT_KEY, deciding, summed=["n_received"])
 
-    def latest(records: DataFrame) -> DataFrame:
-        merged = records.groupBy(*RESPONDENT_KEY).agg(
-            F.max(F.struct(*deciding, *others)).alias("latest"),
-            F.sum("n_received").alias("n_received"),
-        )
-        return merged.select(*RESPONDENT_KEY, "latest.*", "n_received")
-
-    def apply(records: DataFrame, increment: int) -> None:
+    def apply(arrived: DataFrame, increment: int) -> None:
         apart = sources.partition_path(f"{output}/without_key", increment=increment)
-        sources.write_results(records.filter(~has_key), apart)
-        keyed = records.filter(has_key).selectExpr("*", "1L AS n_received")
-        table.upsert(keyed, increment, RESPONDENT_KEY, latest)
+        with cached(arrived) as records:
+            sources.write_results(records.filter(~has_key), apart)
+            keyed = records.filter(has_key).selectExpr("*", "1L AS n_received")
+            table.upsert(keyed, increment, rule)
 
     return streaming.for_each_increment(interviews, output, apply, every)
 
@@ -118,8 +113,7 @@ def keep_newest_editions(files: DataFrame, output: str, every: str | None = None
         listing = sources.partition_path(f"{output}/unreadable_files", increment=increment)
         with cached(sources.decode_files(arrived, records=record_schema())) as decoded:
             sources.write_results(decoded.filter("problem IS NOT NULL").drop("records"), listing)
-            readable = decoded.filter("problem IS NULL").drop("problem")
-            table.upsert(readable, increment, ["batch_id"], sources.newest_editions)
+            table.upsert(sources.newest_editions(decoded), increment, _NEWEST_EDITION)
 
     return streaming.for_each_increment(files, output, apply, every)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfit import sources, streaming
 from tallyfit.errors import StorageError
+from tallyfit.session import concurrently
 from tallyfit.sources.folder import Folder
 from tallyfit.study import fieldwork
 from tallyfit.study.coding import ROUND_9
@@ -95,14 +98,18 @@ def test_editions_merge_in_any_order(spark, tmp_path, order):
     assert spark.read.parquet(f"{outputs[0]}/unreadable_files").count() == 6
 
 
-def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark, tmp_path):
+def test_small_states_get_few_partitions_and_the_session_keeps_its_setting(spark, tmp_path):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     session.conf.set(setting, 5_000)
     made_up.write_table(INTERVIEWS, SCHEMA, tmp_path / "in.parquet")
     interviews = streaming.read_stream(session, f"{tmp_path}/in.parquet", SCHEMA)
-    query = fieldwork.keep_daily_sample_size(interviews, ROUND_9, f"{tmp_path}/out")
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions <= 64
+
+    def start(name):
+        return fieldwork.keep_daily_sample_size(interviews, ROUND_9, f"{tmp_path}/{name}")
+
+    for query in concurrently(session, start, ["first", "second"]):
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions <= 64
     assert session.conf.get(setting) == "5000"
 
 
@@ -121,37 +128,49 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_rows(counted, [(len(INTERVIEWS),)])
 
 
+SUM_BY_KEY = streaming.MergeRule(["k"], newest_by=["increment"], summed=["v"])
+
+
 def add(spark, table, increment, rows):
-    def merge(df):
-        return df.groupBy("k").sum("v").toDF("k", "v")
+    arriving = frame(spark, "k int, v long", rows).selectExpr("*", f"{increment} AS increment")
+    table.upsert(arriving, increment, SUM_BY_KEY)
 
-    table.upsert(frame(spark, "k int, v long", rows), increment, ["k"], merge)
 
+def rows_on_disk(folder):
+    """The number of rows in the files that are left, by the increment that wrote them."""
+    counts = Counter()
+    for file in folder.glob("data/*/*.parquet"):
+        counts[int(file.parent.name)] += pq.read_metadata(file).num_rows
+    return counts
 
-def test_an_upsert_rewrites_only_the_files_with_arriving_keys(spark, tmp_path):
-    table = streaming.StoredTable(spark, str(tmp_path))
-    add(spark, table, 0, [(1, 1)])
-    untouched = set(table.read().inputFiles())
-    add(spark, table, 1, [(2, 1)])
-    add(spark, table, 2, [(2, 5), (3, 1)])
-    assert_rows(table.read(), [(1, 1), (2, 6), (3, 1)])
-    assert untouched < set(table.read().inputFiles())
+
+def test_scattered_corrections_cost_their_own_size_also_across_restarts(spark, tmp_path):
+    expected = Counter(range(40_000))
+    add(spark, streaming.StoredTable(spark, str(tmp_path)), 0, expected.items())
+    for increment in range(1, 11):
+        corrections = Counter(range(increment, 40_000, 100))
+        table = streaming.StoredTable(spark, str(tmp_path))
+        add(spark, table, increment, corrections.items())
+        expected += corrections
+    assert_rows(table.read().select("k", "v"), expected.items())
+    assert rows_on_disk(tmp_path) == {0: 40_000, **dict.fromkeys(range(1, 11), 400), 9: 3_600}
+    assert table.superseded() == [f"{tmp_path}/data/{number:012d}" for number in range(1, 9)]
 
 
 def test_a_run_removes_only_its_own_superseded_files(spark, tmp_path):
-    add(spark, streaming.StoredTable(spark, str(tmp_path)), 0, [(1, 1)])
+    streaming.StoredTable(spark, str(tmp_path)).replace(spark.range(1), 0)
     table = streaming.StoredTable(spark, str(tmp_path))
     for increment in (1, 2, 3, 4):
-        add(spark, table, increment, [(1, 1)])
-    assert {int(file.parent.name) for file in tmp_path.glob("data/*/*.parquet")} == {0, 3, 4}
-    assert_rows(table.read(), [(1, 5)])
+        table.replace(spark.range(increment), increment)
+    assert rows_on_disk(tmp_path) == {0: 1, 3: 3, 4: 4}
+    assert table.read().count() == 4
 
 
 def test_a_repeated_increment_is_skipped_and_an_earlier_one_refused(spark, tmp_path):
     table = streaming.StoredTable(spark, str(tmp_path))
     for increment, rows in ((0, [(1, 1)]), (1, []), (2, [(1, 1)]), (2, [(1, 1)])):
         add(spark, table, increment, rows)
-    assert_rows(table.read(), [(1, 2)])
+    assert_rows(table.read(), [(1, 2, 2)])
     with pytest.raises(StorageError, match="ahead of its stream"):
         add(spark, table, 0, [(5, 5)])
 
