@@ -16,8 +16,9 @@ from tallyfit.variables import is_fractional, missing_sql
 
 # A sketch of 2**15 registers counts distinct values with a standard error of 0.6%.
 _SKETCH_BITS = 15
-# One task merges all sketches of a group, so their number must not grow with the table.
-_MAX_SKETCHING_TASKS = 20_000
+# Sketches are merged per block of input splits and then across the blocks. Up to a million splits,
+# no task therefore merges more than this many.
+SPLITS_PER_BLOCK = 1_024
 
 
 def _per_column(
@@ -70,20 +71,50 @@ def summarize(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     return summaries.selectExpr(*keys, f"{by_place(map(literal, columns))} AS var_name", others)
 
 
+def _per_block_and_column(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    statistics: Callable[[str], Mapping[str, str]],
+) -> DataFrame:
+    blocks = df.withColumn("_block", F.expr(f"spark_partition_id() div {SPLITS_PER_BLOCK}"))
+    return _per_column(blocks, columns, [*by, "_block"], statistics)
+
+
+def _with_every_column(summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """An empty summary per column keeps it in the result even if the table has no rows."""
+    names = f"SELECT explode(array({', '.join(map(literal, columns))})) AS var_name"
+    return summaries.unionByName(summaries.sparkSession.sql(names), allowMissingColumns=True)
+
+
 def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:
-    """Per column: ``n`` finite values, and quartiles off by at most ``rank_error`` of them."""
-    # Asking for half the error leaves room for the rounding of ranks when sketches are merged.
-    accuracy = round(2 / rank_error)
+    """Per column: ``n`` finite values, and quartiles off by at most ``rank_error`` of them.
+
+    Each block's sketch is turned into evenly spaced quantiles, which stand for its values when the
+    blocks are merged. Both steps together use half of the error; the rest is room for rounding.
+    """
+    n_points = round(2 / rank_error)
+    points = ",".join(str((place + 0.5) / n_points) for place in range(n_points))
+    shares = f"CAST(split('{points}', ',') AS array<double>)"
 
     def statistics(name: str) -> dict[str, str]:
         value = sql_text.finite(name)
-        sketch = f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {accuracy})"
-        quartiles = {field: f"{sketch}[{i}]" for i, field in enumerate(("q1", "median", "q3"))}
-        return {"n": f"count({value})", **quartiles}
+        return {
+            "n": f"count({value})",
+            "points": f"percentile_approx({value}, {shares}, {2 * n_points})",
+        }
 
-    return _per_column(df.coalesce(_MAX_SKETCHING_TASKS), columns, by, statistics)
+    blocks = _per_block_and_column(df, columns, by, statistics)
+    long = (blocks if by else _with_every_column(blocks, columns)).selectExpr(
+        "* EXCEPT (points)", "posexplode_outer(points) AS (_point, _value)"
+    )
+    quartiles = "percentile(_value, array(0.25D, 0.5D, 0.75D), n)"
+    return long.groupBy(*by, "var_name").agg(
+        F.expr("sum(IF(_point = 0, n, 0)) AS n"),
+        *(F.expr(f"{quartiles}[{i}] AS {name}") for i, name in enumerate(("q1", "median", "q3"))),
+    )
 
 
 def approximate_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -95,14 +126,18 @@ def approximate_distinct(df: DataFrame, columns: Sequence[str] | None = None) ->
         # The sketch takes only whole numbers as they are, and would ignore empty text.
         whole = isinstance(df.schema[name].dataType, (IntegerType, LongType))
         item = value if whole else f"IF({missing}, NULL, xxhash64({value}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({item}, {_SKETCH_BITS}))"
         return {
-            "n_rows": "count(*)",
-            "n_missing": f"count(*) - {present}",
-            "n_distinct": f"least({estimate}, {present})",
+            "n": "count(*)", "present": present, "sketch": f"hll_sketch_agg({item}, {_SKETCH_BITS})"
         }
 
-    return _per_column(df.coalesce(_MAX_SKETCHING_TASKS), columns or df.columns, (), statistics)
+    columns = columns or df.columns
+    blocks = _with_every_column(_per_block_and_column(df, columns, (), statistics), columns)
+    n_rows, n_present = number_of_rows("n"), number_of_rows("present")
+    return blocks.groupBy("var_name").agg(
+        F.expr(f"{n_rows} AS n_rows"),
+        F.expr(f"{n_rows} - {n_present} AS n_missing"),
+        F.expr(f"least(hll_sketch_estimate(hll_union_agg(sketch)), {n_present}) AS n_distinct"),
+    )
 
 
 def group_mean(
