@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from tallyfit import sources, streaming
 from tallyfit.errors import TallyfitError
 from tallyfit.session import get_session
-from tallyfit.study import analysis, archive, fieldwork
+from tallyfit.study import analysis, archive, fieldwork, missing_answers, respondents
 from tallyfit.study.coding import CODINGS, HOME_COUNTRY
 from tallyfit.study.schemas import interview_schema, record_schema
 
-_SHOWN_ROWS = 200
 _INTERVIEW_STREAMS = {
     "analytic-sample": fieldwork.keep_analytic_sample,
     "distribution": fieldwork.keep_distribution,
@@ -27,13 +26,13 @@ _INTERVIEW_STREAMS = {
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole study for one country, from a Parquet table or .dta files."""
     findings = analysis.STUDIES[args.version].run(spark, args.input, args.country, args.output)
-    findings.orderBy("result", "item").show(_SHOWN_ROWS, truncate=False)
+    findings.orderBy("result", "item").show(findings.count(), truncate=False)
 
 
 def _study_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the interaction model per survey round from a table of delivered files."""
     table = archive.study_deliveries(spark, args.input, args.country, args.output)
-    table.show(_SHOWN_ROWS, truncate=False)
+    table.show(table.count(), truncate=False)
 
 
 def _respondents(spark: SparkSession, args: argparse.Namespace) -> archive.Respondents:
@@ -53,6 +52,23 @@ def _harmonize(spark: SparkSession, args: argparse.Namespace) -> None:
     archive.harmonize_rounds(_respondents(spark, args), args.output)
 
 
+def _appendix(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the labelled factor tables of every country of the given survey rounds."""
+    archive.publish_appendix(_respondents(spark, args), args.output)
+
+
+def _missing_answers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the kinds of missing answer in a table of delivered files."""
+    missing_answers.report_missing_answers(spark.read.parquet(args.input), args.output)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build one row per person from the given survey rounds and a table of delivered files."""
+    respondents.build_archive(
+        _respondents(spark, args), spark.read.parquet(args.files), args.output
+    )
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a table of delivered .dta files to labelled Parquet."""
     sources.ingest_files(spark.read.parquet(args.input), args.output, record_schema())
@@ -94,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--country", default=HOME_COUNTRY)
     command("study-countries", _study_countries, one_input=False)
     command("harmonize", _harmonize, one_input=False)
+    command("appendix", _appendix, one_input=False)
+    command("archive", _archive, one_input=False).add_argument("--files", required=True)
+    command("missing-answers", _missing_answers)
     command("ingest", _ingest)
     interviews = command("follow-interviews", _follow_interviews)
     interviews.add_argument("table", choices=_INTERVIEW_STREAMS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfit import models
 from tallyfit import operators as ops
-from tallyfit.functions import with_test
+from tallyfit.functions import distributions, with_p_values, with_test
 from tallyfit.plans import inputs
 from tallyfit.study.coding import (
     BIVARIATE_MODEL,
@@ -18,6 +18,7 @@ from tallyfit.study.coding import (
     RETIRED,
     ROUND,
     SEXES,
+    WEIGHT,
 )
 
 _TREATMENT = "coefficients['treatment=1']"
@@ -103,6 +104,19 @@ def ols_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.select("cntry", "term", "estimate", "std_error", "p_value", "n", "r_squared")
 
 
+def ols_weighted_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model 2 with survey weights for every country, tested with robust standard errors."""
+    rows = inputs.model_sample(spark, data_dir).filter("cntry IS NOT NULL")
+    fits = models.robust_ols_by(rows, OUTCOME, FACTORS, ["cntry"], WEIGHT, MIN_GROUP_SIZE)
+    terms = models.by_term(fits).selectExpr(
+        "*", "n - model_rank AS dof", "try_divide(estimate, robust_std_error) AS statistic"
+    )
+    tested = with_p_values(terms, p_value=distributions.t_tails("statistic", "dof"))
+    return tested.select(
+        "cntry", "term", "estimate", "std_error", "robust_std_error", "p_value", "n"
+    )
+
+
 def ols_by_interviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatment's effect in model 2 for every interviewer, to find unusual ones."""
     rows = inputs.model_sample(spark, data_dir).filter("intnum IS NOT NULL")

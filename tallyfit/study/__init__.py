@@ -2,4 +2,5 @@
 
 ``coding`` defines its variables and models, ``analysis`` runs it for one country, ``archive`` for
 all countries and for delivered files, and ``fieldwork`` keeps its tables current from streams.
+``respondents`` builds one row per person, and ``missing_answers`` says why answers are missing.
 """

@@ -34,6 +34,7 @@ from tallyfit.study.coding import (
     WEIGHT,
     Coding,
 )
+from tallyfit.study.missing_answers import answer_states, decode_with_reasons
 from tallyfit.variables import require_columns
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ log = logging.getLogger(__name__)
 Reports = dict[str, Callable[[], DataFrame]]
 
 _AGE_BAND = "alter_gr"
+_FILE_SUFFIX = ".dta"
 _FINDING_TYPES = {
     "result": pa.string(),
     "item": pa.string(),
@@ -53,7 +55,7 @@ _FINDING_TYPES = {
 
 def read_respondents(spark: SparkSession, source: str, coding: Coding) -> DataFrame:
     """The study's columns from a Parquet table or ``.dta`` files. A missing one is an error."""
-    if source.endswith(".dta"):
+    if source.endswith(_FILE_SUFFIX):
         return sources.read_dta(spark, source, coding.required)
     respondents = spark.read.parquet(source)
     require_columns(respondents, coding.required)
@@ -132,6 +134,8 @@ class Study:
             "distribution_chart": lambda: bars,
             "findings": lambda: findings,
         }
+        if source.endswith(_FILE_SUFFIX):
+            reports["missing_answers"] = lambda: self._missing_answers(spark, source, country)
         folder = self.folder(output, country)
 
         def save(name: str) -> None:
@@ -156,6 +160,11 @@ class Study:
             "raw_means_by_residence": lambda: ops.group_mean(raw, answer, [residence], count="n"),
         }
 
+    def _missing_answers(self, spark: SparkSession, source: str, country: str) -> DataFrame:
+        """Only the delivered files still say in which way an answer is missing."""
+        decoded = decode_with_reasons(sources.list_files(spark, source), [self.coding])
+        return answer_states(decoded, self.coding).filter(F.col("cntry") == country)
+
     def _sources(self) -> list[str]:
         return [self.coding.source(name) for name in (OUTCOME, "treatment", "bildung", "urban")]
 
@@ -165,13 +174,17 @@ class Study:
             return ops.recode_audit(tally, rules, count)
 
         def answer_by(tally: DataFrame, factors: Sequence[str]) -> DataFrame:
-            return ops.crosstabs(tally, OUTCOME, factors, decimals=1, count="n")
+            table = ops.crosstabs(tally, OUTCOME, factors, decimals=1, count="n")
+            return ops.decode(ops.label_levels(table, tally, factors), [OUTCOME])
+
+        def one_way(tally: DataFrame, factors: Sequence[str]) -> DataFrame:
+            return ops.label_levels(ops.frequencies(tally, factors, count="n"), tally, factors)
 
         recoded = tallies.answers
         deletion = {"n_sample": ops.is_complete(recoded, ESSENTIAL)}
         return {
             "recode_audit": lambda: tallies.per_column(audit, self.coding.required),
-            "factor_frequencies": lambda: ops.frequencies(recoded, [OUTCOME, *CONTROLS], count="n"),
+            "factor_frequencies": lambda: one_way(recoded, [OUTCOME, *CONTROLS]),
             "answer_by_controls": lambda: answer_by(recoded, CONTROLS),
             "sample_sizes": lambda: ops.sample_size(recoded, deletion, count="n"),
             "answer_by_treatment": lambda: answer_by(tallies.analytic, ["treatment"]),

@@ -169,7 +169,7 @@ ROUND_3 = Coding.of(
 )
 
 # Survey round 9 renames two questions. It also measures education on another scale and asks about
-# ever having had a child, so these two factors get labels of their own and are not comparable.
+# ever having had a child, so these two factors are not comparable between the rounds.
 ROUND_9 = Coding.of(
     9,
     *ROUND_3.rules.values(),
@@ -186,9 +186,9 @@ ROUND_9 = Coding.of(
         source="eisced",
         label="Höchster Bildungsabschluss",
         levels=(
-            Level(0, "Stufe 1-4", [1, 2, 3, 4]),
-            Level(1, "Stufe 5-6", [5, 6]),
-            Level(2, "Stufe 7-8", [7, 8]),
+            Level(0, "<= Sekundarstufe I", [1, 2, 3, 4]),
+            Level(1, "Sekundarstufe II", [5, 6]),
+            Level(2, "post-sek., tertiär", [7, 8]),
         ),
     ),
 )

@@ -56,6 +56,9 @@ def test_the_study_saves_every_report(spark, source, raw, tmp_path):
     tests = saved["tests_by_sex"].select("hypothesis", "df1")
     assert_rows(tests, [("all_slopes", 9), ("child", 1)])
     assert "Wohnortgröße: Land" in column(saved["binary_models"], "label")
+    assert "Land" in column(saved["factor_frequencies"], "level_label")
+    labels = saved["answer_by_controls"].select("factor_label", "level_label", "trad_family_label")
+    assert ("Wohnortgröße", "Land", "dagegen") in rows_of(labels)
 
 
 def test_with_kept_codes_perfect_levels_leave_only_the_logistic_model(spark, tmp_path):
@@ -96,6 +99,8 @@ def test_the_study_reads_a_dta_file_like_a_table(spark, tmp_path):
     assert_rows(from_file, rows_of(from_table))
     folder = STUDY_ROUND_3_KEPT_CODES.folder(f"{tmp_path}/dta", "AT")
     assert "Weiblich" in column(spark.read.parquet(f"{folder}/raw_codebook"), "value_label")
+    states = spark.read.parquet(f"{folder}/missing_answers").select("cntry", "state", "n")
+    assert_rows(states, [("AT", "usable", 300)] * 7)
 
 
 def test_an_absent_column_stops_the_jobs_before_they_write(spark, source, tmp_path):
@@ -107,7 +112,9 @@ def test_an_absent_column_stops_the_jobs_before_they_write(spark, source, tmp_pa
     assert not files_in(tmp_path)
 
 
-@pytest.mark.parametrize("job", [archive.harmonize_rounds, archive.study_countries])
+@pytest.mark.parametrize(
+    "job", [archive.harmonize_rounds, archive.study_countries, archive.publish_appendix]
+)
 def test_rewriting_one_survey_round_leaves_the_other(spark, data_folder, tmp_path, job):
     respondents = inputs.all_respondents(spark, data_folder("awkward"))
     job(respondents, str(tmp_path))
@@ -127,6 +134,13 @@ def test_each_harmonized_survey_round_carries_its_own_labels(spark, data_folder,
     assert Variable.of(later, "child").label == "Eigenes Kind"
 
 
+def test_stacked_survey_rounds_keep_only_the_labels_that_they_share(spark, data_folder, tmp_path):
+    respondents = inputs.all_respondents(spark, data_folder("awkward"))
+    stacked = archive.harmonize_rounds(respondents, str(tmp_path))
+    assert Variable.of(stacked, "child") == Variable("child").with_levels([0, 1])
+    assert Variable.of(stacked, "urban").label_of(2) == "Land"
+
+
 def test_the_study_on_deliveries_replaces_only_delivered_survey_rounds(spark, tmp_path):
     def run(name, files):
         made_up.write_table(files, sources.DELIVERY_SCHEMA, tmp_path / name)
