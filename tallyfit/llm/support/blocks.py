@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.support import packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.hashing import shard_of
 from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.llm.support.packets import Columns
+from tallyfit.llm.support.routing import MESSAGE, Answer, Route, received
 
 BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
-_MESSAGE = "block bigint, shard bigint, packet binary, is_note boolean"
 
 
 class Block(NamedTuple):
@@ -71,12 +70,6 @@ def _opened(rows: pa.Table) -> tuple[pa.Table, Block]:
     return rows, Block(ids, Ragged.from_arrow(rows["text"]))
 
 
-def _reply(messages: pa.Table) -> Reply:
-    answers, notes = packets.split_notes(messages, "shard")
-    values = packets.gather(answers["packet"])[0][0] if len(answers) else None
-    return Reply(values, packets.unpack(notes["packet"][0].as_py()) if len(notes) else ())
-
-
 class Blocks:
     """A table of documents, divided by a hash of id and text into blocks of bounded size."""
 
@@ -106,12 +99,12 @@ class Blocks:
         if replies is None:
             return blocks.applyInArrow(lambda rows: work(rows, None), schema)
         both = blocks.cogroup(replies.groupBy("block"))
-        return both.applyInArrow(lambda rows, messages: work(rows, _reply(messages)), schema)
+        return both.applyInArrow(lambda rows, back: work(rows, Reply(*received(back))), schema)
 
     def ask(
         self,
         request: Callable[[Block, Reply | None], Request],
-        answer: Callable[..., np.ndarray | Ragged],
+        answer: Answer,
         shard_bytes: int,
         replies: DataFrame | None = None,
     ) -> DataFrame:
@@ -121,27 +114,13 @@ class Blocks:
         records and returns a value for each.
         """
         n_shards = parts_for(self._docs, self._size, shard_bytes)
+        route = Route.to(n_shards)
 
         def send(rows: pa.Table, reply: Reply | None) -> pa.Table:
-            number = rows["block"][0].as_py()
             keys, records, notes = request(_opened(rows)[1], reply)
-            dealt = pa.table(packets.deal(shard_of(keys, n_shards), records))
-            note = {"shard": [number % n_shards], "packet": [packets.pack(notes)]}
-            sent = pa.concat_tables([dealt, pa.table(note)]) if notes else dealt
-            is_note = np.arange(len(sent)) >= len(dealt)
-            sent = sent.add_column(0, "block", pa.repeat(number, len(sent)))
-            return sent.append_column("is_note", pa.array(is_note))
-
-        def respond(messages: pa.Table) -> pa.Table:
-            reuse_freed_memory()
-            asked, notes = packets.split_notes(messages, "block")
-            if len(asked) == 0:
-                return notes
-            records, offsets = packets.gather(asked["packet"])
-            answers = packets.pack_runs([answer(*records)], offsets)
-            return pa.concat_tables([asked.set_column(2, asked.field("packet"), answers), notes])
-
-        return self._each(send, _MESSAGE, replies).groupBy("shard").applyInArrow(respond, _MESSAGE)
+            return route.send(rows["block"][0].as_py(), shard_of(keys, n_shards), records, notes)
+
+        return route.answered(self._each(send, MESSAGE, replies), answer)
 
     def with_columns(
         self,
