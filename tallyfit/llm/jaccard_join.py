@@ -276,6 +276,13 @@ def drop_near_duplicates(
     All columns stay as they are. Rows with the same id and text are kept once, even if empty.
     """
     rows = _grouped_rows(docs, shingle_words, threshold, id_column, text_column)
-    keepers = rows.filter("first IS NULL OR first = rank").select("rank").distinct()
+    # With plain columns as the key, the join reuses the shuffle that merges repeated rows.
+    key = {
+        "lacks_id": F.col("rank.lacks_id"),
+        "id": F.expr("coalesce(bigint(rank.id), 0)"),
+        "text": F.col("rank.text"),
+    }
+    keepers = rows.filter("first IS NULL OR first = rank").withColumns(key).select(*key).distinct()
     ranked = docs.selectExpr(f"{_rank(id_column, text_column)} AS rank", "struct(*) AS row")
-    return ranked.join(keepers, "rank", "left_semi").dropDuplicates(["rank"]).select("row.*")
+    once = ranked.withColumns(key).groupBy(*key).agg(F.first("row").alias("row"))
+    return once.join(keepers.hint("shuffle_hash"), list(key), "left_semi").select("row.*")
