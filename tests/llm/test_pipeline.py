@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
+from tests.helpers import assert_rows, frame
 from tests.llm.corpora import by_id, edited, junk, prose
 from tests.made_up import write_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
+# Names that the stages and their operators use for columns of their own.
+CLASHING = ["document", "row", "rank", "id", "block", "n_words", "n_removed", "matches", "distance"]
 
 
 def run(spark, folder, numbered_texts, items):
@@ -50,3 +55,41 @@ def test_planted_cases_are_caught_and_clean_documents_stay_whole(spark, tmp_path
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == []
+
+
+@pytest.fixture
+def odd_rows():
+    """Rows that the first stage would drop, so that a whole run never shows them to the others."""
+    long = prose(random.Random(2), 30_000)
+    numbered = [(1, long), (2, None), (3, ""), (4, "twice"), (4, "twice"), (None, "no id")]
+    return [(*row, None, None, None, "own", *CLASHING) for row in numbered]
+
+
+def apply_alone(spark, folder, stage, rows):
+    benchmark = [{"item_id": 1, "text": prose(random.Random(3), 25)}, {"item_id": None}]
+    write_table(benchmark, "item_id bigint, text string", folder / "benchmark.parquet")
+    schema = ", ".join([DOCUMENTS, *(f"{name} string" for name in CLASHING)])
+    return stage(spark, frame(spark, schema, rows), str(folder))
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.keep_usual_documents, [0]),
+        (corpus_pipeline.keep_one_of_each_group, [0, 1, 2, 3, 5]),
+        (corpus_pipeline.cut_repeated_passages, range(6)),
+        (corpus_pipeline.drop_benchmark_leaks, range(6)),
+    ],
+)
+def test_a_stage_alone_leaves_the_odd_rows_it_keeps_as_they_were(
+    spark, tmp_path, odd_rows, stage, staying
+):
+    kept = apply_alone(spark, tmp_path, stage, odd_rows)
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars", "kept", *CLASHING]
+    assert_rows(kept, [odd_rows[number] for number in staying])
+
+
+def test_the_last_stage_alone_gives_tokens_to_every_row_with_text(spark, tmp_path, odd_rows):
+    encoded = apply_alone(spark, tmp_path, corpus_pipeline.encode_documents, odd_rows)
+    found = encoded.selectExpr("doc_id", "n_tokens > 0", "parity AND round_trip", "document")
+    assert_rows(found, [(doc_id, bool(text), True, "document") for doc_id, text, *_ in odd_rows])
