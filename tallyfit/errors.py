@@ -22,4 +22,8 @@ class IncomparableGroupsError(TallyfitError):
 
 
 class StorageError(TallyfitError):
-    """A folder or stored table that the job depends on is not there."""
+    """A folder, file or stored table that the job depends on is missing or damaged."""
+
+
+class ConvergenceWarning(UserWarning):
+    """An iterative fit reached its limit on steps while it was still improving."""

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ _DEFAULTS = {
 }
 _WRITE_AND_RELEASE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folder_lock = threading.Lock()
+_new_folders: ContextVar[list[str]] = ContextVar("new_folders")
 
 
 def get_session(
@@ -64,7 +66,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _new_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def noting_work_folders() -> Iterator[list[str]]:
+    """Gives a list that fills with the work folders which this thread takes inside the block."""
+    token = _new_folders.set([])
+    try:
+        yield _new_folders.get()
+    finally:
+        _new_folders.reset(token)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

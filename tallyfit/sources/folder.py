@@ -5,9 +5,12 @@ PySpark has no public way to the Hadoop file API, so this module alone goes thro
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.errors import StorageError
+from tallyfit.session import noting_work_folders, store, work_folder
 
 
 class Folder:
@@ -23,6 +26,22 @@ class Folder:
         """The full path of ``name``."""
         return f"{self._root}/{name}"
 
+    def location(self) -> str:
+        """Where the folder is or will be, as a path with a scheme that other readers understand.
+
+        Spark looks for a path without a scheme on its default file system, and follows the mount
+        table of a view. A task that opens files itself knows of neither.
+        """
+        path, missing = self._files.makeQualified(self._new_path(self._root or "/")), []
+        while not self._files.exists(path):
+            path, missing = path.getParent(), [path.getName(), *missing]
+        return "/".join([self._files.resolvePath(path).toString().rstrip("/"), *missing])
+
+    def create(self) -> None:
+        """Make the folder if it is not there."""
+        if not self._files.mkdirs(self._new_path(self._root)):
+            raise StorageError(f"could not create {self._root}")
+
     def names(self, subfolder: str, suffix: str = "") -> list[str]:
         """The names in a subfolder that end in ``suffix``, sorted; none if it does not exist."""
         path = self._new_path(self.path(subfolder))
@@ -56,3 +75,16 @@ class Folder:
     def remove_file(self, name: str) -> None:
         """Remove one file, never a folder's contents."""
         self._files.delete(self._new_path(self.path(name)), False)
+
+    def _remove(self) -> None:
+        self._files.delete(self._new_path(self._root), True)
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of ``build``, then remove the work folders that it made on the way."""
+    path = work_folder(spark, purpose)
+    with noting_work_folders() as intermediate:
+        result = store(build(), path)
+    for folder in intermediate:
+        Folder(spark, folder)._remove()
+    return result

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ import pytest
 
 from tallyfit import session, sources
 from tallyfit.errors import SizeLimitError, StorageError
+from tallyfit.sources.folder import Folder, stored_alone
 from tests.helpers import assert_rows, frame
 
 TEXTS = [None, "", " ", "AT ", " ü", "\\N", "null", '"', '""', "a,b", "x\ny", "x\r\ny", "\\", "#"]
@@ -64,3 +66,23 @@ def test_fetching_is_all_or_nothing(spark):
     assert session.fetch(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(SizeLimitError, match="more than 4 rows"):
         session.fetch(spark.range(5), 4, "rows")
+
+
+def test_a_result_stored_alone_leaves_none_of_its_own_steps_and_all_of_the_others(spark):
+    earlier = session.stored(spark.range(3), "alone-earlier")
+
+    def build():
+        inner = stored_alone(spark, lambda: session.stored(earlier, "alone-step"), "alone-inner")
+        return session.stored(inner.selectExpr("id + 1 AS id"), "alone-step")
+
+    assert_rows(stored_alone(spark, build, "alone-result"), [(1,), (2,), (3,)])
+    left = [name.rpartition("-")[0] for name in os.listdir(session.shared_folder(spark))]
+    assert sorted(name for name in left if "alone" in name) == ["alone-earlier", "alone-result"]
+
+
+def test_a_location_follows_the_default_file_system_and_its_mounts(spark, tmp_path):
+    viewing = spark.newSession()
+    viewing.conf.set("fs.defaultFS", "viewfs://located/")
+    viewing.conf.set("fs.viewfs.mounttable.located.link./data", tmp_path.as_uri())
+    assert Folder(viewing, "/data/not yet/made").location() == f"file:{tmp_path}/not yet/made"
+    assert Folder(spark, str(tmp_path)).location() == f"file:{tmp_path}"
