@@ -15,9 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
+from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.support import arrays, hashing, texts
 from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
+from tallyfit.llm.support.routing import Combined
 
 SKETCH_ROWS = 3
 COUNTERS_PER_WINDOW = 4
@@ -71,22 +74,30 @@ def _suspects(block: Block, estimates: Reply, window: int) -> Request:
     return Request(keys[first], records, [is_first, is_later])
 
 
-def _occurs_earlier(addresses: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    order = np.lexsort((ids, checks, addresses))
-    earlier = np.empty(len(order), bool)
-    earlier[order] = ~arrays.run_starts(addresses[order], checks[order])
-    return earlier
+def _keep_earliest(
+    shards: np.ndarray, addresses: np.ndarray, checks: np.ndarray, ids: np.ndarray
+) -> Combined:
+    """Only the earliest of equal windows goes on; for the others the answer is already no."""
+    order = np.lexsort((ids, checks, addresses, shards))
+    first = order[arrays.run_starts(shards[order], addresses[order], checks[order])]
+    numbers = np.full(len(order), -1)
+    numbers[first] = np.arange(len(first))
+    return Combined(shards[first], [addresses[first], checks[first], ids[first]], numbers)
 
 
-def _cut(block: Block, earlier: Reply, window: int) -> dict[str, pa.Array | np.ndarray]:
+def _is_earliest(addresses: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return _keep_earliest(np.zeros(len(ids), np.uint8), addresses, checks, ids).numbers >= 0
+
+
+def _cut(block: Block, earliest: Reply, window: int) -> dict[str, pa.Array | np.ndarray]:
     words = texts.words(block.texts)
-    is_first, is_later = earlier.notes
+    is_first, is_later = earliest.notes
     repeats = np.flatnonzero(is_later)
-    if earlier.values is not None:
+    if earliest.values is not None:
         starts, hashes = hashing.window_hashes(words.hashes(), window)
         asked = is_first[starts]
         as_asked = starts[asked][np.argsort(hashes.values[asked], kind="stable")]
-        repeats = np.sort(np.concatenate([repeats, as_asked[earlier.values]]))
+        repeats = np.sort(np.concatenate([repeats, as_asked[~earliest.values]]))
     spans = arrays.merge_spans(repeats, repeats + window, np.zeros_like(repeats))
     kept = ~arrays.span_mask(*spans[:2], len(words.starts))
     n_kept = arrays.sums(kept, words.offsets)
@@ -112,13 +123,17 @@ def remove_repeated_windows(
     Windows are compared by a fingerprint of 96 bits within their hash range.
 
     A NULL text has no words, and a text shorter than the window keeps all. Every row is a document:
-    of rows with the same id one counts as the earliest, and rows without an id come last.
+    of rows with the same id one counts as the earliest, and rows without an id come last. A very
+    long text is handled whole, by one task, whose memory follows its size. An empty table stays so.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    if not isinstance(docs.select(quoted(id_column)).schema[0].dataType, IntegralType):
+        raise ValueError(f"{id_column} orders the documents, so it must be an integer column")
     blocks = Blocks(docs, id_column, text_column, block_bytes)
     shard_bytes = _BLOCKS_PER_SHARD * block_bytes
     merge = partial(estimate_counts, rows=sketch_rows, counters_per_window=counters_per_window)
     estimates = blocks.ask(partial(_sketch, window=window), merge, shard_bytes)
-    earlier = blocks.ask(partial(_suspects, window=window), _occurs_earlier, shard_bytes, estimates)
-    return blocks.with_columns(partial(_cut, window=window), _RESULT, earlier)
+    suspects = partial(_suspects, window=window)
+    earliest = blocks.ask(suspects, _is_earliest, shard_bytes, estimates, _keep_earliest)
+    return blocks.with_columns(partial(_cut, window=window), _RESULT, earliest)

@@ -2,8 +2,8 @@
 
 A pass reduces its block to distinct keys, such as window hashes, and Spark groups the keys of all
 blocks into shards by hash range. Each shard computes a value per key, which Spark joins back to
-the blocks for the next pass. A key that is everywhere thus costs one record per block, and the
-texts are shuffled once, since every pass reuses that exchange.
+the blocks for the next pass. A key that is everywhere costs one record per block, which ``routing``
+combines further on the way. The texts are shuffled once, since every pass reuses that exchange.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.hashing import shard_of
 from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.llm.support.packets import Columns
-from tallyfit.llm.support.routing import MESSAGE, Answer, Route, received
+from tallyfit.llm.support.routing import MESSAGE, Answer, Combine, Route, add_up, received
 
 BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
@@ -107,11 +107,13 @@ class Blocks:
         answer: Answer,
         shard_bytes: int,
         replies: DataFrame | None = None,
+        combine: Combine = add_up,
     ) -> DataFrame:
         """One pass and its aggregation; the result is the ``replies`` of the next pass.
 
         There is a shard for every ``shard_bytes`` of text. ``answer`` gets the columns of all its
-        records and returns a value for each.
+        records and returns a value for each. It may get them after ``combine``, which by default
+        adds the last column of the records that agree in the others.
         """
         n_shards = parts_for(self._docs, self._size, shard_bytes)
         route = Route.to(n_shards)
@@ -120,7 +122,7 @@ class Blocks:
             keys, records, notes = request(_opened(rows)[1], reply)
             return route.send(rows["block"][0].as_py(), shard_of(keys, n_shards), records, notes)
 
-        return route.answered(self._each(send, MESSAGE, replies), answer)
+        return route.answered(self._each(send, MESSAGE, replies), answer, combine)
 
     def with_columns(
         self,

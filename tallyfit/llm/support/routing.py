@@ -1,10 +1,11 @@
-"""Carry packets from blocks to shards and their answers back, for any number of either.
+"""Carry packets from blocks to shards, and answers back, for any number of either.
 
 If every block wrote to every shard, the number of packets would grow with the square of the corpus
 until each held a single record. So no sender addresses more than ``MAX_FAN_OUT`` destinations.
-With more shards than that, a destination is a range of shards, and a relay merges what a group of
-senders has for one range and deals it to narrower ranges. A relay holds about as many records as
-one block, and a shard gets the same records in the same order however many hops they took.
+With more shards than that, a destination is a range of shards, and a relay gathers what a group of
+senders has for one range and deals it to narrower ranges. This is a tree aggregation: each relay
+combines the records with equal keys, so however common a key is, no task gets it from more than
+about ``MAX_FAN_OUT`` senders.
 """
 
 from __future__ import annotations
@@ -19,16 +20,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.support import packets
-from tallyfit.llm.support.arrays import Ragged, offsets_of
+from tallyfit.llm.support import arrays, packets
+from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.llm.support.packets import Columns
 
 MAX_FAN_OUT = 1024
+PACKETS = "shard bigint, packet binary"
 # A note is not read on the way. It returns to its sender along with the answers.
 MESSAGE = "block bigint, shard bigint, packet binary, is_note boolean"
 
+
+class Combined(NamedTuple):
+    """Records, sorted by shard, that stand for a larger number of them."""
+
+    shards: np.ndarray
+    records: Columns
+    numbers: np.ndarray | None = None
+    """Whose answer each of the original records gets; with -1 it gets a zero."""
+
+
 Answer = Callable[..., np.ndarray | Ragged]
+Combine = Callable[..., Combined]
+
+
+def add_up(shards: np.ndarray, *records: np.ndarray | Ragged, n_sums: int = 1) -> Combined:
+    """Combine the records that agree in all but their last ``n_sums`` columns, and add those."""
+    keys = [shards] + [
+        arrays.distinct_strings(column.to_binary())[1] if isinstance(column, Ragged) else column
+        for column in records[:-n_sums]
+    ]
+    order = np.lexsort(keys[::-1])
+    begins = arrays.run_starts(*(key[order] for key in keys))
+    first, numbers = order[begins], np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(begins) - 1
+    totals = [
+        np.add.reduceat(column[order], np.flatnonzero(begins), dtype=np.result_type(column, "i8"))
+        for column in records[-n_sums:]
+    ]
+    return Combined(shards[first], [*(c[first] for c in records[:-n_sums]), *totals], numbers)
 
 
 def _messages(
@@ -64,29 +94,30 @@ def _respond(messages: pa.Table, answer: Answer) -> pa.Table:
     return pa.concat_tables([asked.set_column(2, asked.field("packet"), answers), notes])
 
 
-def _pass_on(messages: pa.Table, onward: Route) -> pa.Table:
-    """Deal a relay's records anew. Its note says where they came from and holds those it got."""
+def _pass_on(messages: pa.Table, onward: Route, combine: Combine) -> pa.Table:
+    """Combine and deal a relay's records. Its note says whose they were and holds those it got."""
     relay, destination = (messages[name][0].as_py() for name in ("relay", "shard"))
     asked, notes = packets.split_notes(messages, "block")
-    records, shards, offsets = [], np.empty(0, np.uint32), offsets_of([])
+    nothing = np.empty(0, np.int64)
+    combined, offsets = Combined(nothing, [], nothing), arrays.offsets_of([])
     if len(asked):
         (*records, shards), offsets = packets.gather(asked["packet"])
+        combined = combine(shards, *records)
     carried = [notes["block"].to_numpy(), Ragged.from_arrow(notes["packet"])]
-    note = [asked["block"].to_numpy(), offsets, shards, *carried]
-    order = np.argsort(shards, kind="stable")
-    return onward.send(relay, shards[order], [part[order] for part in records], note, destination)
+    note = [asked["block"].to_numpy(), offsets, combined.numbers, *carried]
+    return onward.send(relay, combined.shards, combined.records, note, destination)
 
 
 def _pass_back(messages: pa.Table) -> pa.Table:
     """Give each of a relay's senders its answers, in the order of its records, and its note."""
     destination = messages["relay"][0].as_py()
-    values, (senders, offsets, shards, note_senders, notes) = received(messages)
+    values, (senders, offsets, numbers, note_senders, notes) = received(messages)
     returned = _messages(note_senders, destination, notes.to_binary(), is_note=True)
     if values is None:
         return returned
-    places = np.empty(len(shards), np.int64)
-    places[np.argsort(shards, kind="stable")] = np.arange(len(shards))
-    answers = packets.pack_runs([values[places]], offsets)
+    if isinstance(values, np.ndarray):
+        values = np.pad(values, (0, 1))
+    answers = packets.pack_runs([values[numbers]], offsets)
     return pa.concat_tables([_messages(senders, destination, answers), returned])
 
 
@@ -103,12 +134,39 @@ class Route(NamedTuple):
         fan_out = next(n for n in count(math.floor(n_shards ** (1 / hops))) if n**hops >= n_shards)
         return Route(fan_out, fan_out ** (hops - 1))
 
+    @property
+    def onward(self) -> Route:
+        """The rest of the route, after the first relay."""
+        return Route(self.fan_out, self.stride // self.fan_out)
+
+    def deal(self, shards: np.ndarray, records: Columns) -> dict[str, pa.Array]:
+        """The columns of ``PACKETS`` for records that are sorted by shard."""
+        columns = records if self.stride == 1 else [*records, shards.astype(np.uint32)]
+        return packets.deal(shards.astype(np.int64) // self.stride, columns)
+
+    def delivered(self, dealt: DataFrame, combine: Combine) -> DataFrame:
+        """Packets that need no answer, addressed to their final shards."""
+        relay = F.pmod(F.spark_partition_id(), F.lit(self.stride)).cast("bigint")
+        return self._relayed(dealt.withColumn("relay", relay), combine)
+
+    def _relayed(self, dealt: DataFrame, combine: Combine) -> DataFrame:
+        if self.stride == 1:
+            return dealt.drop("relay")
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            (*records, shards), _ = packets.gather(rows.sort_by("packet")["packet"])
+            sent = self.onward.deal(*combine(shards, *records)[:2])
+            relay = rows["relay"][0].as_py() // self.fan_out
+            return pa.table(sent | {"relay": np.full(len(sent["shard"]), relay)})
+
+        sent = dealt.groupBy("relay", "shard").applyInArrow(pass_on, f"{PACKETS}, relay bigint")
+        return self.onward._relayed(sent, combine)
+
     def send(
         self, sender: int, shards: np.ndarray, records: Columns, notes: Columns, within: int = 0
     ) -> pa.Table:
         """Messages for records sorted by shard, all ``within`` one range of the hop before."""
-        columns = records if self.stride == 1 else [*records, shards.astype(np.uint32)]
-        dealt = packets.deal(shards // self.stride, columns)
+        dealt = self.deal(shards, records)
         sent = _messages(sender, dealt["shard"].to_numpy(), dealt["packet"])
         if not notes:
             return sent
@@ -116,12 +174,14 @@ class Route(NamedTuple):
         note = _messages(sender, keeper, [packets.pack(notes)], is_note=True)
         return pa.concat_tables([sent, note])
 
-    def answered(self, messages: DataFrame, answer: Answer) -> DataFrame:
+    def answered(self, messages: DataFrame, answer: Answer, combine: Combine) -> DataFrame:
         """The messages, with each packet of records replaced by the shards' values for them."""
         if self.stride == 1:
             return messages.groupBy("shard").applyInArrow(lambda m: _respond(m, answer), MESSAGE)
-        onward = Route(self.fan_out, self.stride // self.fan_out)
         there = messages.withColumn("relay", F.expr(f"block DIV {self.fan_out}"))
-        sent = there.groupBy("relay", "shard").applyInArrow(lambda m: _pass_on(m, onward), MESSAGE)
-        back = onward.answered(sent, answer).selectExpr("*", f"shard DIV {self.fan_out} AS relay")
+        sent = there.groupBy("relay", "shard").applyInArrow(
+            lambda m: _pass_on(m, self.onward, combine), MESSAGE
+        )
+        back = self.onward.answered(sent, answer, combine)
+        back = back.selectExpr("*", f"shard DIV {self.fan_out} AS relay")
         return back.groupBy("block", "relay").applyInArrow(lambda m: _pass_back(m), MESSAGE)

@@ -1,14 +1,17 @@
-"""Relays bound how many packets a sender writes and leave every result as it is."""
+"""Relays bound how many packets a sender writes, combine hot keys, and change no result."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tallyfit.llm.substring_dedup import remove_repeated_windows
 from tallyfit.llm.suffix_dedup import remove_repeated_bytes
 from tallyfit.llm.support import routing
+from tallyfit.llm.support.blocks import Blocks, Request
+from tests.llm.corpora import documents
 
 
 @pytest.mark.parametrize("n_shards", [1, 1024, 1025, 1024**2, 1024**2 + 1, 25_000_000])
@@ -35,3 +38,19 @@ def test_relays_do_not_change_the_result(spark, monkeypatch, operator, width):
     monkeypatch.setattr(routing, "MAX_FAN_OUT", 3)
     assert result() == direct
     assert sum(row.n_removed > 0 for row in direct) >= 19
+
+
+def test_a_key_that_is_in_every_block_is_combined_before_it_reaches_its_shard(spark, monkeypatch):
+    def ask(block, _):
+        return Request(np.zeros(1, np.uint64), [np.zeros(1, np.uint32), np.array([len(block.ids)])])
+
+    def answer(keys, counts):
+        return np.full(len(keys), counts.sum() * 1_000 + len(keys))
+
+    def finish(block, reply):
+        return {"seen": np.repeat(reply.values, len(block.ids))}
+
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", 4)
+    blocks = Blocks(documents(spark, [""] * 640), "doc_id", "text", block_bytes=640)
+    seen = blocks.with_columns(finish, "seen bigint", blocks.ask(ask, answer, 640))
+    assert {divmod(row.seen, 1_000) for row in seen.collect()} == {(640, 4)}

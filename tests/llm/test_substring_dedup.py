@@ -78,3 +78,8 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
 def test_tables_without_rows_or_without_windows(spark):
     assert results(remove_repeated_windows(documents(spark, []))) == []
     assert results(remove_repeated_windows(documents(spark, [None]))) == [(0, 0, "")]
+
+
+def test_ids_that_give_no_order_are_refused(spark):
+    with pytest.raises(ValueError, match="integer"):
+        remove_repeated_windows(frame(spark, "doc_id string, text string", [("first", "a b")]))
