@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import warc
+from tallyfit.llm.collocations import best_collocations, score_collocations
 from tallyfit.llm.decontamination import find_benchmark_passages
 from tallyfit.llm.jaccard_join import similar_documents
 from tallyfit.llm.katz_model import fit_katz_model
@@ -120,3 +121,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return best_collocations(score_collocations(_documents(spark, data_dir, "lang")), 2_000)
