@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +48,7 @@ def _sorted_blocks(df: DataFrame, columns: Sequence[str], n_blocks: int) -> Data
     """Sort into consecutive blocks of similar size, giving each row its ``_block`` and ``_place``.
 
     Ties are cut by the partition they come from, so a long run of equal rows spans several blocks.
-    The bounds come from a sample; the checkpoint makes all later passes see the same ones.
+    The bounds come from a sample, so the result has to be kept for later passes to see the same.
     """
     keys = _sort_keys(df, columns)
     # Positions become columns, or the sort would work them out anew for every comparison.
@@ -56,21 +56,28 @@ def _sorted_blocks(df: DataFrame, columns: Sequence[str], n_blocks: int) -> Data
     order = _ascending(computed.get(key, key) for key in keys)
     extra = [f"{key} AS {name}" for key, name in computed.items()]
     place = f"monotonically_increasing_id() - spark_partition_id() * {_IDS_PER_PARTITION}L"
-    blocks = (
+    return (
         df.selectExpr("*", *extra, "spark_partition_id() AS _source")
         .repartitionByRange(n_blocks, *order, "_source")
         .sortWithinPartitions(*order)
         .drop("_source", *computed.values())
         .selectExpr("*", "spark_partition_id() AS _block", f"{place} AS _place")
     )
-    return checkpointed(blocks)
 
 
-def number_rows(df: DataFrame, columns: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Number all rows from 1 in level order: a row's place in its block plus the blocks before."""
+def number_rows(
+    df: DataFrame,
+    columns: Sequence[str],
+    name: str = "row_no",
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
+    """Number all rows from 1 in level order: a row's place in its block plus the blocks before.
+
+    ``keep`` saves the sorted rows; long texts take less room in a stored table than a checkpoint.
+    """
     # Given no number, Spark would merge the blocks of equal rows again: they compress to nothing.
     n_blocks = max(int(df.sparkSession.conf.get(key) or 1) for key in _SHUFFLE_SETTINGS)
-    blocks = _sorted_blocks(df, columns, n_blocks)
+    blocks = keep(_sorted_blocks(df, columns, n_blocks))
     counted = fetch(blocks.groupBy("_block").count(), n_blocks, "sorted blocks").to_pydict()
     sizes = dict(zip(counted["_block"], counted["count"]))
     starts = accumulate((sizes.get(i, 0) for i in range(n_blocks)), initial=1)
