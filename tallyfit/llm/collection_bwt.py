@@ -1,66 +1,68 @@
-"""The suffix array, Burrows-Wheeler transform and common prefixes of many short strings.
+"""The suffix array, Burrows-Wheeler transform and common prefixes of many strings.
 
 They are built column by column (Bauer, Cox and Rosone 2013; Cox, Garofalo, Rosone and Sciortino
 2016): each round extends every string by one symbol to the left and inserts that suffix where the
-transform so far says it belongs. No suffixes are ever compared. Between rounds the arrays lie in a
-file, which the next round reads from front to back while it writes the following one.
+transform so far says it belongs. No suffixes are ever compared. The rows lie in a file, which a
+round only reads from front to back, a buffer at a time, and merges into the next file. So a round
+holds one buffer and a few numbers per string, however many rows there are.
 
-A symbol is eight bytes, which takes an eighth of the rounds over an eighth of the rows. Common
+A symbol may be many bytes wide, which divides both the rounds and the rows by that width. Common
 prefixes are still counted in bytes.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from itertools import chain
 
 import numpy as np
 
 from tallyfit.llm.support import files
 from tallyfit.llm.support.arrays import Ragged
 
-SYMBOL_BYTES = 8
-_ROW_BITS = 32
+BUFFER_ROWS = 2**16
+_ROW_BITS = 36
 _ROW_MASK = 2**_ROW_BITS - 1
-_BYTE_STEPS = np.array([256**n for n in range(SYMBOL_BYTES)], np.uint64)
-# The arrays in the order of the file: links, common prefixes, suffix array, transform.
-_ARRAY_TYPES = (np.int64, np.int32, np.int32, np.int32)
+_HIGHEST = np.iinfo(np.int64).max
 
+Buffers = Iterable[tuple[int, np.ndarray]]
 
-class SuffixIndex(NamedTuple):
-    """One row per suffix that is not empty, in sorted order."""
 
-    suffixes: np.ndarray
-    """Where the suffix starts among the symbols of all strings."""
-    preceding: np.ndarray
-    """The transform: the symbol before the suffix, or 0 at the start of a string."""
-    common: np.ndarray
-    """How many bytes the suffix shares with the one in the row before."""
+def _rows(symbols: np.ndarray, firsts: np.ndarray, cursors: np.ndarray) -> np.ndarray:
+    """The rows of the suffixes that start at ``cursors``, in strings that start at ``firsts``."""
+    fields = [("suffix", "i8"), ("common", "i4"), ("is_whole", "?"), ("preceding", symbols.dtype)]
+    rows, inner = np.zeros(len(cursors), fields), cursors > firsts
+    rows["suffix"], rows["is_whole"] = cursors, ~inner
+    rows["preceding"][inner] = symbols[cursors[inner] - 1]
+    return rows
 
 
 class _RoundFiles:
-    """The arrays of the latest round, in a file that is replaced round by round."""
+    """The rows of the latest round, in a file that is replaced round by round."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, row_type: np.dtype, buffer_rows: int) -> None:
         self._system, self._folder = files.locate(folder)
         self._system.create_dir(self._folder)
+        self._row_type, self._buffer_bytes = row_type, buffer_rows * row_type.itemsize
         self._own: list[str] = []
 
-    def read(self, n_rows: int) -> Iterator[np.ndarray]:
-        """The arrays, one after the other."""
+    def read(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each buffer of rows, after the number of its first row."""
         with self._system.open_input_stream(self._own[0], compression=None) as source:
-            for kind in map(np.dtype, _ARRAY_TYPES):
-                yield np.frombuffer(source.read_buffer(n_rows * kind.itemsize), kind)
+            start = 0
+            while len(rows := np.frombuffer(source.read(self._buffer_bytes), self._row_type)):
+                yield start, rows
+                start += len(rows)
 
-    @contextmanager
-    def next_round(self) -> Iterator[Callable[[np.ndarray], int]]:
-        """Gives a function that appends an array to the file that then becomes the latest."""
+    def replace(self, buffers: Iterable[np.ndarray]) -> None:
+        """Write the next round's rows, which may be made while the latest are being read."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         with self._system.open_output_stream(path, compression=None) as sink:
             self._own.append(path)
-            yield sink.write
+            for rows in buffers:
+                sink.write(rows.view(np.uint8))
         if len(self._own) > 1:
             self._system.delete_file(self._own.pop(0))
 
@@ -70,6 +72,17 @@ class _RoundFiles:
             self._system.delete_file(self._own.pop())
 
 
+def bytes_of(symbols: np.ndarray) -> np.ndarray:
+    """A row of bytes for each symbol."""
+    return np.ascontiguousarray(symbols).view(np.uint8).reshape(-1, symbols.itemsize)
+
+
+def shared_bytes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """In how many leading bytes each pair of symbols agrees."""
+    differs = bytes_of(first) != bytes_of(second)
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), first.itemsize)
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value in each range, from two overlapping runs whose length is a power of two."""
     levels = np.frexp(ends - starts)[1] - 1
@@ -81,80 +94,85 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return minima
 
 
-def _common_bytes(
-    upper: np.ndarray, lower: np.ndarray, common: np.ndarray, alphabet: np.ndarray
-) -> np.ndarray:
-    """The common prefix of neighbouring suffixes, from their links into the previous round."""
-    first, second = upper >> _ROW_BITS, lower >> _ROW_BITS
-    differing = np.searchsorted(_BYTE_STEPS, alphabet[first] ^ alphabet[second], side="right")
-    lengths = np.where(first == 0, 0, SYMBOL_BYTES - differing)
-    same = np.flatnonzero(first == second)
-    starts, ends = (upper[same] & _ROW_MASK) + 1, (lower[same] & _ROW_MASK) + 1
-    lengths[same] += _range_minima(common, starts, ends)
-    return lengths
-
-
-def _insert(
-    old: Iterator[np.ndarray],
-    write: Callable[[np.ndarray], int],
-    new_links: np.ndarray,
-    new_values: tuple[np.ndarray, np.ndarray],
-    alphabet: np.ndarray,
-) -> np.ndarray:
-    """Copy the arrays with one more suffix per string, and return the rows of those suffixes.
-
-    A link is a suffix's first symbol together with the row of its remainder. The sorted links list
-    the transform's occurrences of each symbol in turn, so a link's rank among them is the
-    last-to-first mapping.
-    """
-    links = next(old)
-    ranks = np.searchsorted(links, new_links)
-    rows = ranks + np.arange(len(ranks))
-    is_old = np.ones(len(links) + len(rows), bool)
-    is_old[rows] = False
-
-    def merged(values: np.ndarray, added: np.ndarray | int) -> np.ndarray:
-        result = np.empty(len(is_old), values.dtype)
-        result[is_old], result[rows] = values, added
-        return result
-
-    links = merged(links, new_links)
-    write(links & ~_ROW_MASK | np.flatnonzero(is_old)[links & _ROW_MASK])
-    common = next(old)
-    changed = np.concatenate([rows, rows[rows < len(links) - 1] + 1])
-    lengths = _common_bytes(links[changed - 1], links[changed], common, alphabet)
-    common = merged(common, 0)
-    common[changed] = lengths
-    write(common)
-    for values, added in zip(old, new_values):
-        write(merged(values, added))
-    return rows
-
+def _locate(
+    buffers: Buffers, alphabet: np.ndarray, links: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of some ascending links among those of all rows, and their neighbours there.
 
-def build_index(strings: Ragged, folder: str) -> SuffixIndex:
-    """Index strings of big-endian 64-bit symbols. Equal suffixes are in the order of the strings.
-
-    The files of the rounds are made in ``folder`` under names of their own and removed again.
+    A row's link is its preceding symbol and then its number, so the links sort like the suffixes
+    that are one symbol longer. A symbol of ``alphabet`` has an odd code, any other an even one.
+    """
+    ranks, neighbours = np.zeros_like(links), np.tile([[-1], [_HIGHEST]], len(links))
+    for start, rows in buffers:
+        inner = np.flatnonzero(~rows["is_whole"])
+        symbols = rows["preceding"][inner]
+        slots = alphabet.searchsorted(symbols)
+        codes = 2 * slots + (alphabet.take(slots, mode="clip") == symbols)
+        known = np.sort(np.append(codes << _ROW_BITS | start + inner, [-1, _HIGHEST]))
+        places = known.searchsorted(links)
+        ranks += places - 1
+        np.maximum(neighbours[0], known[places - 1], out=neighbours[0])
+        np.minimum(neighbours[1], known[places + (known[places] == links)], out=neighbours[1])
+    return ranks, neighbours
+
+
+def _common_remainders(buffers: Buffers, links: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """What each new suffix shares with either neighbour after an equal first symbol, or else 0."""
+    same = neighbours >> _ROW_BITS == links >> _ROW_BITS
+    starts = (np.minimum(neighbours, links)[same] & _ROW_MASK) + 1
+    ends = (np.maximum(neighbours, links)[same] & _ROW_MASK) + 1
+    minima, common = np.full(len(starts), _HIGHEST), np.zeros_like(neighbours)
+    for start, rows in buffers:
+        within = np.flatnonzero((starts < start + len(rows)) & (ends > start))
+        bounds = (np.clip(edges[within] - start, 0, len(rows)) for edges in (starts, ends))
+        minima[within] = np.minimum(minima[within], _range_minima(rows["common"], *bounds))
+    common[same] = minima
+    return common
+
+
+def _merge(
+    buffers: Buffers, added: np.ndarray, numbers: np.ndarray, deeper: np.ndarray, strings: Ragged
+) -> Iterator[np.ndarray]:
+    """The rows with those ``added`` under their ``numbers``, and the prefixes around them renewed."""
+    n_old_before, last_suffix, start = numbers - np.arange(len(numbers)), 0, 0
+    for old in chain((rows for _, rows in buffers), [added[:0]]):
+        part = slice(*n_old_before.searchsorted([start, start + max(len(old), 1)]))
+        rows, first = np.insert(old, n_old_before[part] - start, added[part]), start + part.start
+        suffixes = np.append(last_suffix, rows["suffix"])
+        for step in (1, 0):
+            changed = numbers[part] + step
+            # The first rows are those of the empty suffixes, which share nothing.
+            wanted = (changed > len(strings)) & (changed < first + len(rows))
+            at = changed[wanted] - first
+            leading = shared_bytes(strings.values[suffixes[at]], strings.values[suffixes[at + 1]])
+            rows["common"][at] = leading + deeper[step, part][wanted]
+        yield rows
+        last_suffix, start = suffixes[-1], start + len(old)
+
+
+def build_index(
+    strings: Ragged, folder: str, buffer_rows: int = BUFFER_ROWS
+) -> Iterator[np.ndarray]:
+    """A row per non-empty suffix of strings of fixed-width symbols, sorted, a buffer at a time.
+
+    ``suffix`` is where it starts among the symbols of all strings, and equal suffixes are in that
+    order. ``preceding`` is the transform: the symbol before it, or zeros if it ``is_whole``.
+    ``common`` counts the bytes that it shares with the suffix in the row before. The files of the
+    rounds are made in ``folder`` under names of their own and removed again.
     """
-    symbols, codes = np.unique(strings.values, return_inverse=True)
-    alphabet = np.concatenate([np.zeros(1, np.uint64), symbols])
-    code_before = np.concatenate([[0], codes + 1])
-    firsts, cursors = strings.offsets[:-1], strings.offsets[1:]
-    rows, n_rows = np.arange(len(strings)), len(strings)
-    column = np.where(cursors > firsts, code_before[cursors], 0)
-
-    with closing(_RoundFiles(folder)) as rounds:
-        with rounds.next_round() as write:
-            for kind, values in zip(_ARRAY_TYPES, (0, 0, cursors, column)):
-                write(np.full(n_rows, values, kind))
-        while n_unfinished := np.count_nonzero(column):
-            links = column << _ROW_BITS | rows
-            order = np.argsort(links)[-n_unfinished:]
+    symbols, firsts, cursors = strings.values, strings.offsets[:-1], strings.offsets[1:]
+    numbers, added = np.arange(len(strings)), _rows(symbols, firsts, cursors)
+    with closing(_RoundFiles(folder, added.dtype, buffer_rows)) as rounds:
+        rounds.replace([added])
+        while len(unfinished := np.flatnonzero(cursors > firsts)):
+            alphabet, codes = np.unique(added["preceding"][unfinished], return_inverse=True)
+            links = (2 * codes + 1) << _ROW_BITS | numbers[unfinished]
+            order, links = unfinished[links.argsort()], np.sort(links)
+            ranks, neighbours = _locate(rounds.read(), alphabet, links)
+            deeper = _common_remainders(rounds.read(), links, neighbours)
             firsts, cursors = firsts[order], cursors[order] - 1
-            column = np.where(cursors > firsts, code_before[cursors], 0)
-            with rounds.next_round() as write:
-                old = rounds.read(n_rows)
-                rows = _insert(old, write, links[order], (cursors, column), alphabet)
-            n_rows += n_unfinished
-        _, common, suffixes, transform = (array[len(strings) :] for array in rounds.read(n_rows))
-    return SuffixIndex(suffixes.astype(np.int64), alphabet[transform], common)
+            numbers, added = len(strings) + ranks, _rows(symbols, firsts, cursors)
+            rounds.replace(_merge(rounds.read(), added, numbers, deeper, strings))
+        for start, rows in rounds.read():
+            if start + len(rows) > len(strings):
+                yield rows[max(len(strings) - start, 0) :]

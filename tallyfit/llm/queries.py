@@ -15,11 +15,12 @@ from tallyfit.llm.decontamination import find_benchmark_passages
 from tallyfit.llm.jaccard_join import similar_documents
 from tallyfit.llm.katz_model import fit_katz_model
 from tallyfit.llm.katz_scoring import katz_scores
+from tallyfit.llm.minhash_dedup import near_duplicates
 from tallyfit.llm.quality_classifier import fit_line_classifier, score_quality
 from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
 from tallyfit.llm.sentencepiece_codec import encode_texts
 from tallyfit.llm.substring_dedup import remove_repeated_windows
-from tallyfit.llm.suffix_dedup import remove_repeated_bytes
+from tallyfit.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
 from tallyfit.session import stored, work_folder
 from tallyfit.sources.tables import read_table
 
@@ -65,13 +66,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice."""
-    return remove_repeated_bytes(_documents(spark, data_dir), min_bytes=400).selectExpr(
+    """What is left of each document without the 400-byte strings that occur twice.
+
+    A passage of fifty words can be shorter than that, so ``n_repeated`` also counts what is covered
+    by repeats of ``PASSAGE_BYTES``.
+    """
+    docs = _documents(spark, data_dir)
+    return remove_repeated_bytes(docs, min_bytes=400, measured_bytes=PASSAGE_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated",
+        "n_repeated > 0 AS has_repeated_passage",
+        "removed",
+        "make_valid_utf8(string(kept)) AS kept_text",
     )
 
 
@@ -126,3 +136,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 phrases of two or three words that hold together best."""
     return best_collocations(score_collocations(_documents(spark, data_dir, "lang")), 2_000)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 between sets of 5-word shingles."""
+    return near_duplicates(_documents(spark, data_dir), shingle_words=5, threshold=0.85)

@@ -15,6 +15,7 @@ Hashes only route the pieces. Whether a window repeats is decided on its bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,35 +23,53 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfit.llm.collection_bwt import SYMBOL_BYTES, build_index
+from tallyfit.llm.collection_bwt import build_index, bytes_of, shared_bytes
 from tallyfit.llm.support import arrays, hashing
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
+from tallyfit.llm.support.routing import add_up
 from tallyfit.llm.support.texts import starts_character
 from tallyfit.session import work_folder
+from tallyfit.sources.folder import Folder
 
+# Short enough for a passage of fifty words, even if they average only three letters.
+PASSAGE_BYTES = 200
 MAX_PIECES_PER_ANCHOR = 2_000
+SYMBOL_BYTES = 32
+_BLOCKS_PER_SHARD = 2
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _WINDOWS_AT_ONCE = 2**16
 _RESULT = (
-    "n_bytes bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+    "n_bytes bigint, n_removed bigint, n_repeated bigint, "
+    "removed array<struct<start bigint, end bigint>>, kept binary"
 )
 
+_Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class _Pieces(NamedTuple):
     """Runs of windows in a block's bytes. ``leads`` says where in the piece the anchor starts."""
 
     starts: np.ndarray
     n_windows: np.ndarray
+    window_bytes: np.ndarray
     leads: np.ndarray
     anchor_bytes: np.ndarray
 
+    @staticmethod
+    def joined(parts: Iterable[Sequence[np.ndarray]]) -> _Pieces:
+        return _Pieces(*map(np.concatenate, zip(*parts)))
+
     def take(self, chosen: np.ndarray) -> _Pieces:
         return _Pieces(*(column[chosen] for column in self))
 
     def anchors(self, data: np.ndarray) -> np.ndarray:
         return hashing.span_hashes(data, self.starts + self.leads, self.anchor_bytes)
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.n_windows + self.window_bytes - 1
+
 
 def _anchor_positions(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
     """For each window of ``data``, where its leftmost stretch with the lowest hash starts."""
@@ -76,14 +95,14 @@ def _cut_into_pieces(texts: Ragged, window: int) -> _Pieces:
     last_of_text = texts.offsets[texts.owner_of(starts) + 1] - window
     n_windows = np.minimum(np.diff(starts, append=len(begins)), last_of_text + 1 - starts)
     leads = positions[starts] - starts
-    return _Pieces(starts, n_windows, leads, np.full_like(starts, anchor_bytes)).take(n_windows > 0)
+    windows, anchors = (np.full_like(starts, size) for size in (window, anchor_bytes))
+    return _Pieces(starts, n_windows, windows, leads, anchors).take(n_windows > 0)
 
 
-def _census(data: np.ndarray, pieces: _Pieces, window: int) -> Request:
+def _census(data: np.ndarray, pieces: _Pieces) -> Request:
     """Each distinct piece's anchor, content hash and copies; the notes list the pieces in turn."""
     anchors = pieces.anchors(data)
-    sizes = pieces.n_windows + window - 1
-    contents = hashing.span_hashes(data, pieces.starts, sizes).astype(np.uint16)
+    contents = hashing.span_hashes(data, pieces.starts, pieces.sizes).astype(np.uint16)
     order = np.lexsort((contents, anchors))
     runs = arrays.run_offsets(anchors[order], contents[order])
     first, copies = order[runs[:-1]], np.diff(runs)
@@ -102,82 +121,115 @@ def _classify(
 
 
 def _classified(census: Reply) -> tuple[_Pieces, np.ndarray]:
-    copies, pieces = census.notes[0], _Pieces(*census.notes[1:5])
+    copies, *columns = census.notes
+    pieces = _Pieces(*columns[: len(_Pieces._fields)])
     return pieces, np.repeat([] if census.values is None else census.values, copies)
 
 
-def _count_anchors(block: Block, _: None, window: int) -> Request:
-    return _census(block.texts.values, _cut_into_pieces(block.texts, window), window)
+def _count_anchors(block: Block, _: None, windows: Iterable[int]) -> Request:
+    pieces = _Pieces.joined(_cut_into_pieces(block.texts, window) for window in windows)
+    return _census(block.texts.values, pieces)
 
 
-def _split_crowded(block: Block, census: Reply, window: int) -> Request:
+def _split_crowded(block: Block, census: Reply) -> Request:
     """Count the single windows of crowded anchors; the other shared pieces wait in the notes."""
     pieces, classes = _classified(census)
     crowded = pieces.take(classes == _CROWDED)
     starts = arrays.ranges(crowded.starts, crowded.n_windows)
-    singles = _Pieces(starts, *(np.full_like(starts, value) for value in (1, 0, window)))
-    request = _census(block.texts.values, singles, window)
+    sizes = np.repeat(crowded.window_bytes, crowded.n_windows)
+    singles = _Pieces(starts, np.ones_like(starts), sizes, np.zeros_like(starts), sizes)
+    request = _census(block.texts.values, singles)
     return request._replace(notes=[*request.notes, *pieces.take(classes == _SHARED)])
 
 
-def _send_pieces(block: Block, census: Reply, window: int) -> Request:
+def _send_pieces(block: Block, census: Reply) -> Request:
     """The bytes of each distinct piece that may hold a repeat."""
     singles, classes = _classified(census)
-    pieces = _Pieces(*map(np.concatenate, zip(singles.take(classes != _UNIQUE), census.notes[5:])))
+    pieces = _Pieces.joined([singles.take(classes != _UNIQUE), census.notes[-len(singles) :]])
     anchors = pieces.anchors(block.texts.values)
     order = np.argsort(anchors)
     pieces, data, distinct = pieces.take(order), block.texts.values.tobytes(), {}
-    bounds = zip(pieces.starts, pieces.starts + pieces.n_windows + window - 1)
-    found = (distinct.setdefault(data[start:end], len(distinct)) for start, end in bounds)
+    bounds = zip(pieces.starts.tolist(), pieces.sizes.tolist(), pieces.window_bytes.tolist())
+    found = (distinct.setdefault((data[at : at + n], w), len(distinct)) for at, n, w in bounds)
     numbers = np.fromiter(found, np.int64, len(order))
     _, first, copies = np.unique(numbers, return_index=True, return_counts=True)
-    contents = Ragged.from_arrow(pa.array(list(distinct), pa.large_binary()))
-    records = [contents, pieces.leads[first], copies]
-    return Request(anchors[order][first], records, [pieces.starts, numbers])
+    contents = Ragged.from_arrow(pa.array([piece for piece, _ in distinct], pa.large_binary()))
+    records = [contents, pieces.window_bytes[first], pieces.leads[first], copies]
+    return Request(anchors[order][first], records, [pieces.starts, pieces.window_bytes, numbers])
 
 
-def _as_symbols(contents: Ragged, margins: np.ndarray) -> Ragged:
+def _as_symbols(contents: Ragged, margins: np.ndarray, width: int) -> Ragged:
     """Each piece after a margin of zeros, filled up to whole symbols."""
-    offsets = arrays.offsets_of(-(-(margins + contents.lengths) // SYMBOL_BYTES))
-    padded = np.zeros(offsets[-1] * SYMBOL_BYTES, np.uint8)
-    starts = offsets[:-1] * SYMBOL_BYTES + margins
+    offsets = arrays.offsets_of(-(-(margins + contents.lengths) // width))
+    padded = np.zeros(offsets[-1] * width, np.uint8)
+    starts = offsets[:-1] * width + margins
     padded[arrays.span_mask(starts, starts + contents.lengths, len(padded))] = contents.values
-    return Ragged(padded.view(">u8").astype(np.uint64), offsets)
+    return Ragged(padded.view(f"S{width}"), offsets)
+
+
+def _only(buffers: Iterable[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The index's rows of the ``wanted`` suffixes, with the common prefixes between those.
+
+    The last row of each buffer stays too, and so carries the common prefix over to the next.
+    """
+    parts = []
+    for rows in buffers:
+        kept = np.append(np.flatnonzero(wanted[rows["suffix"][:-1]]), len(rows) - 1)
+        parts.append(rows[kept])
+        parts[-1]["common"] = np.minimum.reduceat(rows["common"], np.append(0, kept[:-1] + 1))
+    return np.concatenate(parts)
+
+
+def _by_ending(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's rank if read backwards, and how many last bytes each rank shares with the last."""
+    backwards = np.ascontiguousarray(bytes_of(symbols)[:, ::-1]).view(symbols.dtype)[:, 0]
+    distinct, ranks = np.unique(backwards, return_inverse=True)
+    return ranks, np.append(0, shared_bytes(distinct[:-1], distinct[1:]))
 
 
-def _repeated_windows(
-    contents: Ragged, leads: np.ndarray, copies: np.ndarray, window: int, folder: str
-) -> Ragged:
+def _repeated_windows(*records: np.ndarray | Ragged, folder: str) -> Ragged:
     """For each piece of a shard, whether each of its windows occurs twice.
 
     Symbols are aligned on the anchors, so equal windows start equally far before a symbol. Their
     suffixes then lie in one run of rows with long common prefixes, and agree in that many bytes of
     the transform. Equal pieces are indexed once and count as often as they occur.
     """
-    strings, numbers = arrays.distinct_strings(contents.to_binary())
-    contents, copies = Ragged.from_arrow(strings), np.bincount(numbers, copies)
-    margins = -leads[np.unique(numbers, return_index=True)[1]] % SYMBOL_BYTES
-    symbols = _as_symbols(contents, margins)
-    index = build_index(symbols, folder)
-
-    owners = arrays.owners_of(symbols.lengths)[index.suffixes]
-    places = (index.suffixes - symbols.offsets[owners]) * SYMBOL_BYTES - margins[owners]
-    n_windows = contents.lengths - window + 1
+    _, (contents, windows, leads, copies), numbers = add_up(np.zeros(len(records[0])), *records)
+    width, n_windows = min(SYMBOL_BYTES, windows.min()), contents.lengths - windows + 1
+    margins = -leads % width
+    symbols = _as_symbols(contents, margins, width)
+    owners = arrays.owners_of(symbols.lengths)
+    places = arrays.ranges(0, symbols.lengths) * width - margins[owners]
+    index = _only(build_index(symbols, folder), (places >= 0) & (places - width < n_windows[owners]))
+
+    owners, places, common = owners[index["suffix"]], places[index["suffix"]], index["common"].copy()
+    endings, shared_ends = _by_ending(index["preceding"])
     repeated = Ragged(np.zeros(n_windows.sum(), bool), arrays.offsets_of(n_windows))
-    for before in range(SYMBOL_BYTES):
-        rows = np.flatnonzero((places >= before) & (places - before < n_windows[owners]))
-        runs = np.cumsum(index.common < window - before)[rows]
-        heads = index.preceding[rows] & (256**before - 1)
-        order = np.lexsort((heads, runs))
-        rows, groups = rows[order], np.cumsum(arrays.run_starts(runs[order], heads[order]))
-        rows = rows[np.bincount(groups, copies[owners[rows]])[groups] > 1]
-        repeated.values[repeated.offsets[owners[rows]] + places[rows] - before] = True
+    for window in np.unique(windows):
+        limits = np.where(windows == window, n_windows, 0)[owners]
+        for before in range(width):
+            rows = np.flatnonzero((places >= before) & (places - before < limits))
+            runs = np.cumsum(common < window - before)[rows]
+            heads = np.cumsum(shared_ends < before)[endings[rows]]
+            _, groups = np.unique(runs << 32 | heads, return_inverse=True)
+            rows = rows[np.bincount(groups, copies[owners[rows]])[groups] > 1]
+            repeated.values[repeated.offsets[owners[rows]] + places[rows] - before] = True
     return repeated[numbers]
 
 
-def _widened(
-    texts: Ragged, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _covered(texts: Ragged, repeats: Reply, window: int) -> _Spans:
+    """The starts, ends and texts of the runs that repeated windows of one length cover."""
+    piece_starts, windows, numbers = repeats.notes
+    found = np.empty(0, np.int64)
+    if repeats.values is not None:
+        chosen = np.flatnonzero(windows == window)
+        chosen = chosen[np.argsort(piece_starts[chosen])]
+        flags = repeats.values[numbers[chosen]]
+        found = arrays.ranges(piece_starts[chosen], flags.lengths)[flags.values]
+    return arrays.merge_spans(found, found + window, texts.owner_of(found))
+
+
+def _widened(texts: Ragged, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> _Spans:
     """Spans extended over the characters that they would cut in two."""
     boundary = np.append(starts_character(texts.values), True)
     boundary[texts.offsets] = True
@@ -186,27 +238,24 @@ def _widened(
     return arrays.merge_spans(starts, ends, owners)
 
 
+def _sizes(texts: Ragged, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
+
+
 def _cut(
-    block: Block, repeats: Reply, window: int, whole_characters: bool
+    block: Block, repeats: Reply, window: int, measured: int, whole_characters: bool
 ) -> dict[str, pa.Array | np.ndarray]:
-    texts, (piece_starts, numbers) = block.texts, repeats.notes
-    found = np.empty(0, np.int64)
-    if repeats.values is not None:
-        order = np.argsort(piece_starts)
-        flags = repeats.values[numbers[order]]
-        found = arrays.ranges(piece_starts[order], flags.lengths)[flags.values]
-    spans = arrays.merge_spans(found, found + window, texts.owner_of(found))
+    texts, spans = block.texts, _covered(block.texts, repeats, window)
     starts, ends, owners = _widened(texts, *spans) if whole_characters else spans
-    n_removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
-    kept = texts.values[~arrays.span_mask(starts, ends, len(texts.values))]
-    base = texts.offsets[owners]
+    n_removed = _sizes(texts, starts, ends, owners)
+    left = texts.values[~arrays.span_mask(starts, ends, len(texts.values))]
+    kept, base = Ragged(left, arrays.offsets_of(texts.lengths - n_removed)), texts.offsets[owners]
     return {
         "n_bytes": texts.lengths,
         "n_removed": n_removed,
+        "n_repeated": _sizes(texts, *_covered(texts, repeats, measured)),
         "removed": arrays.struct_lists(owners, len(texts), start=starts - base, end=ends - base),
-        "kept": Ragged(kept, arrays.offsets_of(texts.lengths - n_removed))
-        .to_binary()
-        .cast(pa.binary()),
+        "kept": kept.to_binary().cast(pa.binary()),
     }
 
 
@@ -214,6 +263,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 400,
     whole_characters: bool = False,
+    measured_bytes: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     scratch_folder: str | None = None,
@@ -224,21 +274,26 @@ def remove_repeated_bytes(
 
     All occurrences go, also overlapping ones within a document; no match crosses documents. Adds
     ``n_bytes``, ``n_removed``, ``removed`` (the longest removed runs, as byte offsets) and ``kept``
-    (the other bytes), which replace columns of those names. With ``whole_characters`` a character
-    that loses one byte loses all, so ``kept`` is text again.
-
-    A NULL text is empty. Every row is a document, whatever its id, so a repeated row repeats its
-    own text. The index files pass through ``scratch_folder``, by default in the shared folder.
-    ``max_pieces_per_anchor`` (below 65,536) and ``block_bytes`` bound a task, not the result.
+    (the other bytes). With ``whole_characters`` a character that loses one byte loses all, so
+    ``kept`` is text again. ``n_repeated`` counts the bytes covered by repeats of ``measured_bytes``
+    (by default ``min_bytes``), so the same index can show the passages that are too short to cut.
+    The added columns replace those of their names.
+
+    A NULL text is empty, and an empty table stays so. Every row is a document, whatever its id, so
+    a repeated row repeats its own text. A very long text is cut up by one task, whose memory
+    follows its size. The index files pass through ``scratch_folder``, by default in the shared
+    folder. ``max_pieces_per_anchor`` (below 65,536) and ``block_bytes`` bound a task, not the result.
     """
-    if min_bytes < SYMBOL_BYTES:
-        raise ValueError(f"min_bytes must be at least {SYMBOL_BYTES}")
-    folder = scratch_folder or work_folder(docs.sparkSession, "suffix-rounds")
+    measured = min_bytes if measured_bytes is None else measured_bytes
+    if min(min_bytes, measured) < 1:
+        raise ValueError("a repeat has at least one byte")
+    spark = docs.sparkSession
+    folder = Folder(spark, scratch_folder or work_folder(spark, "suffix-rounds")).location()
+    count = partial(_count_anchors, windows=sorted({min_bytes, measured}))
     classify = partial(_classify, max_pieces=max_pieces_per_anchor)
-    search = partial(_repeated_windows, window=min_bytes, folder=folder)
-    passes = ((_count_anchors, classify), (_split_crowded, classify), (_send_pieces, search))
+    search = partial(_repeated_windows, folder=folder)
     blocks, replies = Blocks(docs, id_column, text_column, block_bytes), None
-    for request, answer in passes:
-        replies = blocks.ask(partial(request, window=min_bytes), answer, block_bytes, replies)
-    cut = partial(_cut, window=min_bytes, whole_characters=whole_characters)
+    for request, answer in ((count, classify), (_split_crowded, classify), (_send_pieces, search)):
+        replies = blocks.ask(request, answer, _BLOCKS_PER_SHARD * block_bytes, replies)
+    cut = partial(_cut, window=min_bytes, measured=measured, whole_characters=whole_characters)
     return blocks.with_columns(cut, _RESULT, replies)

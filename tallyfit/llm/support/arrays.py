@@ -105,6 +105,11 @@ class Ragged:
         if isinstance(chosen, slice):
             offsets = self.offsets[chosen.start : chosen.stop + 1]
             return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+        if self.values.itemsize == 1 and len(chosen):
+            # Arrow copies whole sequences, where NumPy would need an index of eight bytes per value.
+            as_bytes = Ragged(np.ascontiguousarray(self.values).view(np.uint8), self.offsets)
+            taken = Ragged.from_arrow(as_bytes.to_binary().take(chosen))
+            return Ragged(taken.values.view(self.values.dtype), taken.offsets)
         lengths = self.offsets[chosen + 1] - self.offsets[chosen]
         return Ragged(self.values[ranges(self.offsets[chosen], lengths)], offsets_of(lengths))
 

@@ -1,4 +1,7 @@
-"""Files that tasks read and write themselves, on any file system that PyArrow can reach."""
+"""Files that tasks read and write themselves, on any file system that PyArrow can reach.
+
+Their paths must come from ``Folder.location``, so that a task finds them where Spark would.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,11 +17,21 @@ from pyarrow import fs
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, and the path within that system."""
+    """The file system of a path, and the path within that system."""
     scheme, separator, rest = path.partition(":/")
-    if not separator or scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/") if separator else path
-    return fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else path)
+    if not separator:
+        raise ValueError(f"{path} names no file system, so each machine would use its own disk")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
+
+
+def mapped(path: str) -> pa.Buffer:
+    """A file's bytes. On a mounted file system, all workers of a machine share one copy of them."""
+    system, within = locate(path)
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    with pa.memory_map(within) if is_mounted else system.open_input_file(within) as file:
+        return file.read_buffer(file.size())
 
 
 def open_file(path: str) -> pa.NativeFile:

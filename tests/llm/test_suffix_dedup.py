@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -39,39 +40,58 @@ def results(df):
     ]
 
 
+@pytest.mark.parametrize("buffer_rows", [1, 7, 1_000])
 @pytest.mark.parametrize("seed", range(8))
-def test_the_index_is_that_of_sorting_all_suffixes(seed, tmp_path):
-    rng = random.Random(seed)
-    alphabet = [bytes(rng.choices(b"\x00a\xff", k=8)) for _ in range(seed + 1)] + [bytes(8)]
+def test_the_index_is_that_of_sorting_all_suffixes(seed, buffer_rows, tmp_path):
+    rng, width = random.Random(seed), [8, 1, 32, 3][seed % 4]
+    alphabet = [bytes(rng.choices(b"\x00 a\xff", k=width)) for _ in range(seed + 1)] + [bytes(width)]
     strings = [rng.choices(alphabet, k=rng.randint(0, 12)) for _ in range(30)]
     offsets = offsets_of([len(string) for string in strings])
-    symbols = np.frombuffer(b"".join(map(b"".join, strings)), ">u8").astype(np.uint64)
-    index = build_index(Ragged(symbols, offsets), str(tmp_path))
+    symbols = np.frombuffer(b"".join(map(b"".join, strings)), f"S{width}")
+    index = np.concatenate([*build_index(Ragged(symbols, offsets), f"file:{tmp_path}", buffer_rows)])
 
     expected = sorted(
-        (b"".join(string[at:]), offsets[number] + at, int.from_bytes(string[at - 1]) if at else 0)
+        (b"".join(string[at:]), offsets[number] + at, string[at - 1].rstrip(b"\0") if at else b"")
         for number, string in enumerate(strings)
         for at in range(len(string))
     )
     suffixes, starts, preceding = map(list, zip(*expected))
     common = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
-    assert [column.tolist() for column in index] == [starts, preceding, common]
+    found = [index[name].tolist() for name in ("suffix", "preceding", "common")]
+    assert found == [starts, preceding, common]
     assert not list(tmp_path.iterdir())
 
 
+def test_the_memory_of_a_round_does_not_follow_the_number_of_rows(tmp_path):
+    def peak(length):
+        symbols = np.frombuffer(random.Random(1).randbytes(500 * length * 8), "S8")
+        strings = Ragged(symbols, np.arange(501) * length)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, build_index(strings, f"file:{tmp_path}", 1_000))) == len(symbols)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.2 * peak(10) > peak(60)
+
+
 @pytest.mark.parametrize(
     ("size", "options"),
     [
         (400, {}),
-        (400, {"block_bytes": 8_000, "max_pieces_per_anchor": 2}),
+        (400, {"block_bytes": 8_000, "max_pieces_per_anchor": 2, "measured_bytes": 133}),
         (37, {"block_bytes": 10_000, "max_pieces_per_anchor": 3}),
-        (8, {"block_bytes": 20_000}),
+        (8, {"block_bytes": 20_000, "measured_bytes": 24}),
     ],
 )
 def test_agrees_with_brute_force_however_the_work_is_split(spark, size, options):
     texts = repetitive_texts(size)
     found = remove_repeated_bytes(documents(spark, texts), size, **options)
+    found = spark.createDataFrame(found.toArrow())
     assert results(found) == brute_force(texts, size)
+    measured = brute_force(texts, options.get("measured_bytes", size))
+    assert [row["n_repeated"] for row in by_id(found)] == [row[1] for row in measured]
 
 
 def test_repeats_of_every_length_around_the_minimum_and_at_every_alignment(spark):

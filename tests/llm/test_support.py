@@ -37,7 +37,7 @@ def test_folded_windows_cover_exactly_their_width(width):
 
 
 def test_a_file_that_was_not_finished_leaves_nothing(tmp_path):
-    with pytest.raises(KeyboardInterrupt), files.create_file(f"{tmp_path}/file") as file:
+    with pytest.raises(KeyboardInterrupt), files.create_file(f"file:{tmp_path}/file") as file:
         file.write(b"half")
         raise KeyboardInterrupt
     assert not list(tmp_path.iterdir())
