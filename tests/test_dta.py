@@ -6,6 +6,7 @@ import io
 import struct
 from collections import Counter
 from functools import cache
+from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
@@ -132,9 +133,20 @@ def test_a_variable_keeps_thousands_of_value_labels(spark, tmp_path):
     assert {entry.code: entry.text for entry in dictionary} == labels["code"]
 
 
-def with_data_offset(content, change):
-    """A little-endian file whose map gives another place for the records."""
-    at = content.index(b"<map>") + 77
+# The sections that a reader needs, with their places in a file's map.
+SECTIONS = {
+    "variable_types": 2,
+    "varnames": 3,
+    "value_label_names": 6,
+    "data": 9,
+    "strls": 10,
+    "value_labels": 11,
+}
+
+
+def with_offset(content, section, change):
+    """A little-endian file whose map gives another place for one section."""
+    at = content.index(b"<map>") + 5 + 8 * SECTIONS[section]
     (offset,) = struct.unpack_from("<q", content, at)
     return content[:at] + struct.pack("<q", change(offset)) + content[at + 8 :]
 
@@ -145,19 +157,39 @@ OFFSET_DAMAGE = {
     "zero": lambda offset: 0,
     "top byte set": lambda offset: offset - 2**56,
     "off by one": lambda offset: offset - 1,
+    "past the end": lambda offset: 2**40,
 }
 
 
-@pytest.mark.parametrize("damage", OFFSET_DAMAGE)
+@pytest.mark.filterwarnings("ignore::UnicodeWarning")
+@pytest.mark.parametrize("section", SECTIONS)
 @pytest.mark.parametrize("version", FORMATS[1:])
-def test_a_wrong_data_offset_makes_a_file_unreadable(version, damage):
-    with pytest.raises(UnreadableFile):
-        DtaFile(with_data_offset(dta_bytes(TABLE, version, byteorder="<"), OFFSET_DAMAGE[damage]))
+def test_a_wrong_offset_makes_a_file_unreadable(version, section):
+    content = dta_bytes(TABLE, version, byteorder="<", **LABELS)
+    for change in OFFSET_DAMAGE.values():
+        with pytest.raises(UnreadableFile):
+            DtaFile(with_offset(content, section, change))
+
+
+@pytest.mark.parametrize("byteorder", "<>")
+@pytest.mark.parametrize("version", FORMATS)
+def test_any_damage_to_the_tags_sizes_or_offsets_of_value_labels_is_noticed(version, byteorder):
+    content = dta_bytes(TABLE, version, byteorder=byteorder, **LABELS)
+    name = content.rindex(b"code\0")
+    sizes = name + (36 if version < 118 else 132)
+    places = [*range(name - 4, name), *range(sizes, sizes + 16)]
+    if version > 114:
+        places += range(content.index(b"<value_labels>"), name - 4)
+        places += range(content.index(b"</lbl>") - 1, len(content))
+    for place in places:
+        with pytest.raises(UnreadableFile):
+            DtaFile(content[:place] + bytes([content[place] ^ 2]) + content[place + 1 :])
 
 
-def test_every_job_goes_on_past_files_with_a_wrong_data_offset(spark, tmp_path):
+def test_every_job_goes_on_past_files_with_a_wrong_offset(spark, tmp_path):
     content = made_up.delivered_file(made_up.interviews(90, 1, mnactic=NAN), byteorder="<")
-    contents = [content, *(with_data_offset(content, change) for change in OFFSET_DAMAGE.values())]
+    damage = list(product(["data", "value_labels"], OFFSET_DAMAGE.values()))
+    contents = [content, *(with_offset(content, *how) for how in damage)]
     files = [
         made_up.delivery(number, 1, number, content) for number, content in enumerate(contents)
     ]
@@ -172,7 +204,7 @@ def test_every_job_goes_on_past_files_with_a_wrong_data_offset(spark, tmp_path):
         spark, compare, [*queries, deliveries.merge_dta_editions, studies.study_from_files]
     )
     statuses = deliveries.validate_dta_files(spark, f"{tmp_path}/mixed").groupBy("status").count()
-    assert_rows(statuses, [("ok", 1), ("unreadable", len(OFFSET_DAMAGE))])
+    assert_rows(statuses, [("ok", 1), ("unreadable", len(damage))])
 
 
 def test_each_ingested_round_has_its_own_labels_and_can_become_empty(spark, tmp_path):
