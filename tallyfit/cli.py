@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyfit import sources, streaming
 from tallyfit.errors import TallyfitError
 from tallyfit.session import get_session
-from tallyfit.study import analysis, archive, fieldwork, missing_answers, respondents
+from tallyfit.study import analysis, archive, fieldwork, missing_answers, publication, respondents
 from tallyfit.study.coding import CODINGS, HOME_COUNTRY
 from tallyfit.study.schemas import interview_schema, record_schema
 
@@ -74,6 +74,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     sources.ingest_files(spark.read.parquet(args.input), args.output, record_schema())
 
 
+def _compare_editions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what each new edition in a table of delivered files changed."""
+    sources.compare_editions(spark.read.parquet(args.input), args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the given survey rounds as labelled .dta files per country, with their codebook."""
+    labels = map(spark.read.parquet, (args.variable_labels, args.value_labels))
+    publication.publish_country_files(_respondents(spark, args), *labels, args.output)
+
+
 def _follow_interviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the study's tables current from a folder in which interviews arrive."""
     schema = interview_schema(args.survey_round)
@@ -114,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     command("archive", _archive, one_input=False).add_argument("--files", required=True)
     command("missing-answers", _missing_answers)
     command("ingest", _ingest)
+    command("compare-editions", _compare_editions)
+    publish = command("publish", _publish, one_input=False)
+    for table in ("--variable-labels", "--value-labels"):
+        publish.add_argument(table, metavar="TABLE", required=True)
     interviews = command("follow-interviews", _follow_interviews)
     interviews.add_argument("table", choices=_INTERVIEW_STREAMS)
     interviews.add_argument("--survey-round", type=int, choices=CODINGS, default=max(CODINGS))

@@ -45,3 +45,9 @@ def merge_dta_editions(spark: SparkSession, data_dir: str) -> DataFrame:
         *("batch_id", "row_no", "file_id", "survey_round", "edition"),
         *("idno", "cntry", "aftjbyc", "pspwght"),
     )
+
+
+def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was added or withdrawn in each new edition of a file, and which answers were revised."""
+    files, output = inputs.deliveries(spark, data_dir), work_folder(spark, "edition-changes")
+    return sources.compare_editions(files, output)

@@ -17,6 +17,8 @@ from tallyfit.sources.dta import (
     missing_reasons,
     read_dta,
 )
+from tallyfit.sources.dta_writer import write_dta
+from tallyfit.sources.editions import compare_editions
 from tallyfit.sources.tables import (
     partition_path,
     read_partition,
@@ -30,6 +32,7 @@ from tallyfit.sources.tables import (
 __all__ = [
     "DELIVERY_SCHEMA",
     "attach_file_labels",
+    "compare_editions",
     "decode_files",
     "delivered_rounds",
     "explode_records",
@@ -46,6 +49,7 @@ __all__ = [
     "read_table",
     "table_path",
     "validate_files",
+    "write_dta",
     "write_partitions",
     "write_results",
 ]

@@ -36,6 +36,7 @@ _PARTS = {
     "variables": ("array<struct<name string, type string>>", DtaFile.variables),
     "labels": ("array<struct<var_name string, code string, label string>>", DtaFile.labels),
     "missing": ("array<struct<var_name string, code string, n bigint>>", DtaFile.missing_counts),
+    "numbers": ("struct<names array<string>, rows array<array<double>>>", DtaFile.all_numbers),
 }
 _BYTES_AT_ONCE = 8 * 2**20
 
@@ -92,10 +93,10 @@ def decode_files(
     """Replace ``file_bytes`` by what the file holds. All rows and all other columns stay.
 
     ``problem`` says why a file is unreadable and is NULL otherwise. ``parts`` adds any of
-    ``dta_format``, ``n_records``, ``variables``, ``labels`` and ``missing``. A schema in
-    ``records`` adds the records as an array: each field is the stored variable of that name, NULL
-    if missing or absent. A text field named with ``CODE_SUFFIX`` says which of the two, and how.
-    Spark cannot prune inside a Python task, so ask only for what is needed.
+    ``dta_format``, ``n_records``, ``variables``, ``labels``, ``missing`` and ``numbers``. A schema
+    in ``records`` adds the records as an array: each field is the stored variable of that name,
+    NULL if missing or absent. A text field named with ``CODE_SUFFIX`` says which of the two, and
+    how. Spark cannot prune inside a Python task, so ask only for what is needed.
     """
     described = ["problem string", *(f"{part} {_PARTS[part][0]}" for part in parts)]
     added = StructType.fromDDL(", ".join(described))

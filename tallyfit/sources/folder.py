@@ -37,6 +37,10 @@ class Folder:
             path, missing = path.getParent(), [path.getName(), *missing]
         return "/".join([self._files.resolvePath(path).toString().rstrip("/"), *missing])
 
+    def exists(self) -> bool:
+        """Whether anything is at the folder's path."""
+        return self._files.exists(self._new_path(self._root))
+
     def create(self) -> None:
         """Make the folder if it is not there."""
         if not self._files.mkdirs(self._new_path(self._root)):
