@@ -19,8 +19,8 @@ from itertools import chain
 
 import numpy as np
 
-from tallyfit.llm.support import files
 from tallyfit.llm.support.arrays import Ragged
+from tallyfit.sources import task_files
 
 BUFFER_ROWS = 2**16
 _ROW_BITS = 36
@@ -43,7 +43,7 @@ class _RoundFiles:
     """The rows of the latest round, in a file that is replaced round by round."""
 
     def __init__(self, folder: str, row_type: np.dtype, buffer_rows: int) -> None:
-        self._system, self._folder = files.locate(folder)
+        self._system, self._folder = task_files.locate(folder)
         self._system.create_dir(self._folder)
         self._row_type, self._buffer_bytes = row_type, buffer_rows * row_type.itemsize
         self._own: list[str] = []

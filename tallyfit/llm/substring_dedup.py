@@ -131,9 +131,9 @@ def remove_repeated_windows(
     if not isinstance(docs.select(quoted(id_column)).schema[0].dataType, IntegralType):
         raise ValueError(f"{id_column} orders the documents, so it must be an integer column")
     blocks = Blocks(docs, id_column, text_column, block_bytes)
-    shard_bytes = _BLOCKS_PER_SHARD * block_bytes
+    n_shards = blocks.n_shards(_BLOCKS_PER_SHARD * block_bytes)
     merge = partial(estimate_counts, rows=sketch_rows, counters_per_window=counters_per_window)
-    estimates = blocks.ask(partial(_sketch, window=window), merge, shard_bytes)
+    estimates = blocks.ask(partial(_sketch, window=window), merge, n_shards)
     suspects = partial(_suspects, window=window)
-    earliest = blocks.ask(suspects, _is_earliest, shard_bytes, estimates, _keep_earliest)
+    earliest = blocks.ask(suspects, _is_earliest, n_shards, estimates, _keep_earliest)
     return blocks.with_columns(partial(_cut, window=window), _RESULT, earliest)

@@ -293,7 +293,8 @@ def remove_repeated_bytes(
     classify = partial(_classify, max_pieces=max_pieces_per_anchor)
     search = partial(_repeated_windows, folder=folder)
     blocks, replies = Blocks(docs, id_column, text_column, block_bytes), None
+    n_shards = blocks.n_shards(_BLOCKS_PER_SHARD * block_bytes)
     for request, answer in ((count, classify), (_split_crowded, classify), (_send_pieces, search)):
-        replies = blocks.ask(request, answer, _BLOCKS_PER_SHARD * block_bytes, replies)
+        replies = blocks.ask(request, answer, n_shards, replies)
     cut = partial(_cut, window=min_bytes, measured=measured, whole_characters=whole_characters)
     return blocks.with_columns(cut, _RESULT, replies)

@@ -47,6 +47,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def sorted_stably(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts numbers below 2**31 and leaves equal ones as they are; and the numbers."""
+    tagged = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    return tagged & 0xFFFFFFFF, tagged >> 32
+
+
 def span_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in spans that are in order and do not overlap."""
     edges = np.column_stack([starts, ends]).ravel()

@@ -37,7 +37,7 @@ class Block(NamedTuple):
 
 
 class Request(NamedTuple):
-    """Records with their ascending 64-bit ``keys``, and ``notes`` for the block's own next pass."""
+    """Records with 64-bit ``keys`` in the order of their shards, and ``notes`` for the next pass."""
 
     keys: np.ndarray
     records: Columns
@@ -79,8 +79,8 @@ class Blocks:
         ids, text = docs[quoted(id_column)], docs[quoted(text_column)]
         self._docs, self._text_column = docs, text_column
         self._others = [name for name in docs.columns if name != text_column]
-        self._size = text_bytes(docs, text)
-        n_blocks = parts_for(docs, self._size, block_bytes)
+        self.size = text_bytes(docs, text)
+        n_blocks = parts_for(docs, self.size, block_bytes)
         self._rows = docs.select(
             F.pmod(F.xxhash64(ids, text), F.lit(n_blocks)).alias("block"),
             ids.try_cast("bigint").alias("id"),
@@ -101,21 +101,24 @@ class Blocks:
         both = blocks.cogroup(replies.groupBy("block"))
         return both.applyInArrow(lambda rows, back: work(rows, Reply(*received(back))), schema)
 
+    def n_shards(self, shard_bytes: int) -> int:
+        """How many shards it takes to have one for every ``shard_bytes`` of text."""
+        return parts_for(self._docs, self.size, shard_bytes)
+
     def ask(
         self,
         request: Callable[[Block, Reply | None], Request],
         answer: Answer,
-        shard_bytes: int,
+        n_shards: int,
         replies: DataFrame | None = None,
         combine: Combine = add_up,
     ) -> DataFrame:
         """One pass and its aggregation; the result is the ``replies`` of the next pass.
 
-        There is a shard for every ``shard_bytes`` of text. ``answer`` gets the columns of all its
-        records and returns a value for each. It may get them after ``combine``, which by default
-        adds the last column of the records that agree in the others.
+        ``answer`` gets the columns of all records of a shard and returns a value for each. It may
+        get them after ``combine``, which by default adds the last column of the records that agree
+        in the others.
         """
-        n_shards = parts_for(self._docs, self._size, shard_bytes)
         route = Route.to(n_shards)
 
         def send(rows: pa.Table, reply: Reply | None) -> pa.Table:
@@ -129,21 +132,19 @@ class Blocks:
         compute: Callable[[Block, Reply], Mapping[str, pa.Array | np.ndarray]],
         schema: str,
         replies: DataFrame,
+        keep_text: bool = True,
     ) -> DataFrame:
         """The documents with the columns of a last pass, which replace any of the same name."""
-        added = StructType.fromDDL(schema)
+        added, carried = StructType.fromDDL(schema), ["others", *["text"] * keep_text]
 
         def finish(rows: pa.Table, reply: Reply) -> pa.Table:
             rows, block = _opened(rows)
-            return pa.table(
-                {"text": rows["text"], "others": rows["others"], **compute(block, reply)}
-            )
+            return pa.table({name: rows[name] for name in carried} | compute(block, reply))
 
-        carried = [self._rows.schema[name] for name in ("text", "others")]
-        finished = self._each(finish, StructType([*carried, *added]), replies)
+        fields = [*(self._rows.schema[name] for name in carried), *added]
         kept = [
             (F.col("text") if name == self._text_column else F.col("others")[name]).alias(name)
-            for name in self._docs.columns
+            for name in (self._docs.columns if keep_text else self._others)
             if name.lower() not in added.names
         ]
-        return finished.select(*kept, *added.names)
+        return self._each(finish, StructType(fields), replies).select(*kept, *added.names)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from tallyfit.errors import ConvergenceWarning
+
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _REMEMBERED_STEPS = 10
 
@@ -33,10 +36,10 @@ def _direction(
     return direction
 
 
-def minimise(loss: Loss, n_weights: int, penalty: float, max_steps: int = 200) -> np.ndarray:
+def minimise(loss: Loss, n_weights: int, penalty: float, max_steps: int = 1_000) -> np.ndarray:
     """The weights that minimise ``loss`` plus ``penalty / 2`` times their squared length (L-BFGS).
 
-    ``loss`` returns its value and its gradient.
+    ``loss`` returns its value and its gradient. Reaching ``max_steps`` first gives a warning.
     """
 
     def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -55,4 +58,6 @@ def minimise(loss: Loss, n_weights: int, penalty: float, max_steps: int = 200) -
             step = step / 2
         history.append((step, trial[1] - gradient))
         weights, (value, gradient) = weights + step, trial
+    else:
+        warnings.warn(f"the loss still fell at step {max_steps}", ConvergenceWarning, stacklevel=2)
     return weights

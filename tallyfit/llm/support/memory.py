@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import ctypes
+import os
 import sys
 
+KEPT_MB_VARIABLE = "TALLYFIT_KEPT_HEAP_MB"
 # The options of glibc's mallopt: up to which size an allocation comes from the heap, and how much
 # free heap is kept.
-_ALLOCATOR_OPTIONS = {-3: 32 * 2**20, -1: 256 * 2**20}
+_HEAP_ALLOCATIONS, _KEPT_HEAP = -3, -1
 
 
 def reuse_freed_memory() -> None:
     """Have a worker keep the memory of one batch's arrays for the next. Call it inside a task.
 
     By default it goes back to the system after every batch, and mapping it in again can cost more
-    than the computation, above all in a virtual machine. The worker's peak stays the same.
+    than the computation, above all in a virtual machine. The worker's peak stays the same. The
+    executors' environment may name another amount in ``KEPT_MB_VARIABLE``, or 0 to turn this off.
     """
-    if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
-        for option, value in _ALLOCATOR_OPTIONS.items():
-            mallopt(option, value)
+    kept_bytes = int(os.environ.get(KEPT_MB_VARIABLE, 128)) * 2**20
+    if kept_bytes and sys.platform == "linux":
+        if mallopt := getattr(ctypes.CDLL(None), "mallopt", None):
+            mallopt(_HEAP_ALLOCATIONS, 32 * 2**20)
+            mallopt(_KEPT_HEAP, kept_bytes)

@@ -17,8 +17,14 @@ import zstandard
 from tallyfit.llm.support.arrays import Ragged, offsets_of, run_offsets
 
 Columns = Sequence[np.ndarray | Ragged]
-# Before each array: whether it holds the lengths of a ragged column, its type and its size.
-_HEAD = "<?cI"
+# Before each array: whether it holds the lengths of a ragged column, its size, and its type; or
+# the types of up to four fields.
+_HEAD = "<?I4s"
+
+
+def fields(records: np.ndarray) -> list[np.ndarray]:
+    """The columns of an array with several numbers per record, or else the array itself."""
+    return [records[name] for name in records.dtype.names or ()] or [records]
 
 
 def _arrays(columns: Columns) -> Iterator[tuple[bool, np.ndarray]]:
@@ -37,8 +43,8 @@ def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj(size)
     parts = []
     for is_lengths, array in arrays:
-        head = struct.pack(_HEAD, is_lengths, array.dtype.char.encode(), len(array))
-        parts.append(stream.compress(head))
+        codes = "".join(field.dtype.char for field in fields(array))
+        parts.append(stream.compress(struct.pack(_HEAD, is_lengths, len(array), codes.encode())))
         for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -49,8 +55,9 @@ def unpack(packet: bytes) -> list[np.ndarray | Ragged]:
     """The columns that ``pack`` was given."""
     content, at, columns, offsets = zstandard.decompress(packet), 0, [], None
     while at < len(content):
-        is_lengths, code, size = struct.unpack_from(_HEAD, content, at)
-        kind = np.dtype(code.decode())
+        is_lengths, size, codes = struct.unpack_from(_HEAD, content, at)
+        codes = codes.rstrip(b"\0").decode()
+        kind = np.dtype(codes if len(codes) == 1 else [("", code) for code in codes])
         at += struct.calcsize(_HEAD)
         planes = np.frombuffer(content, np.uint8, size * kind.itemsize, at)
         at += len(planes)

@@ -46,9 +46,10 @@ Combine = Callable[..., Combined]
 
 def add_up(shards: np.ndarray, *records: np.ndarray | Ragged, n_sums: int = 1) -> Combined:
     """Combine the records that agree in all but their last ``n_sums`` columns, and add those."""
+    named, summed = records[: len(records) - n_sums], records[len(records) - n_sums :]
     keys = [shards] + [
         arrays.distinct_strings(column.to_binary())[1] if isinstance(column, Ragged) else column
-        for column in records[:-n_sums]
+        for column in named
     ]
     order = np.lexsort(keys[::-1])
     begins = arrays.run_starts(*(key[order] for key in keys))
@@ -56,9 +57,9 @@ def add_up(shards: np.ndarray, *records: np.ndarray | Ragged, n_sums: int = 1) -
     numbers[order] = np.cumsum(begins) - 1
     totals = [
         np.add.reduceat(column[order], np.flatnonzero(begins), dtype=np.result_type(column, "i8"))
-        for column in records[-n_sums:]
+        for column in summed
     ]
-    return Combined(shards[first], [*(c[first] for c in records[:-n_sums]), *totals], numbers)
+    return Combined(shards[first], [*(column[first] for column in named), *totals], numbers)
 
 
 def _messages(
@@ -116,7 +117,7 @@ def _pass_back(messages: pa.Table) -> pa.Table:
     if values is None:
         return returned
     if isinstance(values, np.ndarray):
-        values = np.pad(values, (0, 1))
+        values = np.append(values, np.zeros(1, values.dtype))
     answers = packets.pack_runs([values[numbers]], offsets)
     return pa.concat_tables([_messages(senders, destination, answers), returned])
 

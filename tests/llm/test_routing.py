@@ -52,5 +52,5 @@ def test_a_key_that_is_in_every_block_is_combined_before_it_reaches_its_shard(sp
 
     monkeypatch.setattr(routing, "MAX_FAN_OUT", 4)
     blocks = Blocks(documents(spark, [""] * 640), "doc_id", "text", block_bytes=640)
-    seen = blocks.with_columns(finish, "seen bigint", blocks.ask(ask, answer, 640))
+    seen = blocks.with_columns(finish, "seen bigint", blocks.ask(ask, answer, 64))
     assert {divmod(row.seen, 1_000) for row in seen.collect()} == {(640, 4)}

@@ -11,10 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfit.llm.support import files, hashing, packets
+from tallyfit.errors import ConvergenceWarning
+from tallyfit.llm.support import hashing, packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.components import connected_components
+from tallyfit.llm.support.fitting import minimise
 from tallyfit.llm.support.joins import attach
+from tallyfit.sources import task_files
 from tests.helpers import assert_rows, frame, plan_of
 
 
@@ -37,7 +40,7 @@ def test_folded_windows_cover_exactly_their_width(width):
 
 
 def test_a_file_that_was_not_finished_leaves_nothing(tmp_path):
-    with pytest.raises(KeyboardInterrupt), files.create_file(f"file:{tmp_path}/file") as file:
+    with pytest.raises(KeyboardInterrupt), task_files.create_file(f"file:{tmp_path}/file") as file:
         file.write(b"half")
         raise KeyboardInterrupt
     assert not list(tmp_path.iterdir())
@@ -56,3 +59,15 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [*pairwise(chain), *((199, node) for node in range(100, 199)), (500, 500), (100, 199)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 200)]
     assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
+
+
+@pytest.mark.filterwarnings("error")
+def test_a_fit_warns_exactly_if_it_runs_out_of_steps():
+    scales = np.array([1.0, 30.0, 900.0])
+
+    def loss(weights):
+        return scales @ (weights - 1) ** 2, 2 * scales * (weights - 1)
+
+    assert minimise(loss, 3, penalty=0) == pytest.approx([1, 1, 1], abs=1e-2)
+    with pytest.warns(ConvergenceWarning):
+        minimise(loss, 3, penalty=0, max_steps=2)
