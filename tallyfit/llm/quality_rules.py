@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm import robust_covariance
+from tallyfit.llm.robust_covariance import (
+    Estimator,
+    chi_square_quantile,
+    fit_robust_covariances,
+    with_squared_distance,
+)
 from tallyfit.llm.support import arrays, hashing, texts
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.session import stored
@@ -26,17 +31,18 @@ STATISTICS = (
     "n_capitals",
     "n_punctuation",
 )
+MIN_WORDS = 50
+_REPEAT_WINDOW = 3
 # The statistics as roughly normal features: a logarithm for the ratio and square roots for the
-# shares. Each is divided by a spread that is unremarkable for prose from any origin.
+# shares. Each has its count, and the least by which that count can grow from 0.
 FEATURES = {
-    "word_length": "ln(word_chars / n_words) / 0.06D",
-    "symbols": "sqrt(n_symbols / word_chars) / 0.04D",
-    "capitals": "sqrt(n_capitals / word_chars) / 0.07D",
-    "punctuation": "sqrt(n_punctuation / word_chars) / 0.05D",
-    "duplicate_lines": "sqrt(n_dup_lines / n_lines) / 0.2D",
-    "repeated_words": "sqrt(n_repeat_words / n_words) / 0.2D",
+    "word_length": ("ln({} / n_words)", "word_chars", 1),
+    "symbols": ("sqrt({} / word_chars)", "n_symbols", 1),
+    "capitals": ("sqrt({} / word_chars)", "n_capitals", 1),
+    "punctuation": ("sqrt({} / word_chars)", "n_punctuation", 1),
+    "duplicate_lines": ("sqrt({} / n_lines)", "n_dup_lines", 1),
+    "repeated_words": ("sqrt({} / n_words)", "n_repeat_words", 2 * _REPEAT_WINDOW),
 }
-_REPEAT_WINDOW = 3
 _BYTE_CLASSES = {
     "n_symbols": texts.byte_set(b"#*$%&|<>"),
     "n_capitals": texts.byte_set(string.ascii_uppercase.encode()),
@@ -72,6 +78,7 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``#*$%&|<>``.
     ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
     lie in three consecutive words that occur twice. Capitals and punctuation are those of ASCII.
+    A very long text is measured whole, by one task, whose memory follows its size.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
     measured = texts.per_text(_statistics, f"struct<{fields}>", F.col(quoted(text_column)))
@@ -82,51 +89,57 @@ def _stratum(by: Sequence[str]) -> Column:
     return F.xxhash64(F.to_json(F.struct(F.lit(len(by)), *map(quoted, by))))
 
 
+def _resolutions(measured: DataFrame) -> list[float]:
+    """For each feature, half the step that one more occurrence makes in the average document."""
+    steps = (
+        f"coalesce(avg({sql.format(f'({count} + {step})')} - {sql.format(count)}) / 2, 1)"
+        for sql, count, step in FEATURES.values()
+    )
+    return list(measured.selectExpr(*steps).first())
+
+
 def apply_quality_rules(
     measured: DataFrame,
     by: Sequence[str] = ("lang", "source"),
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
     false_alarm_rate: float = 1e-6,
     support: float = 0.75,
-    min_group_rows: int = 30,
+    prior_rows: float = 30,
 ) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to the result of ``measure_texts``.
 
     A document fails the base rules with fewer than ``min_words`` words (an empty one always does)
     or with more than ``max_repeat_percent`` of them repeated. All others enter a robust estimate
-    of the ``FEATURES`` of their group. They are kept unless their Mahalanobis ``distance`` is one
-    that a normal distribution exceeds with probability ``false_alarm_rate``.
-
-    NULL is a group value like any other, and repeated rows count as often as they occur. A group
-    with fewer than ``min_group_rows`` is judged by the wider group without the last column of
-    ``by``; if that is too small as well, the distance is NULL and the document is kept. Columns of
-    the added names are replaced.
+    of the ``FEATURES`` of their group and get a Mahalanobis ``distance`` from it. They are kept
+    unless a normal distribution exceeds that distance with probability ``false_alarm_rate``.
+
+    Every group has its own estimate, shrunk by ``prior_rows`` towards that of the group without the
+    last column of ``by``, and so on up to the whole table. NULL is a group value like any other.
+    Rows with the same group and statistics count once in the estimates, so that copies cannot set
+    the norm, and each gets the verdict. Columns of the added names are replaced, and an empty table
+    stays so.
     """
     repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
     failed = f"n_words < {max(min_words, 1)} OR {repetitive}"
+    strata = {f"stratum{depth}": _stratum(by[:depth]) for depth in range(len(by) + 1)}
+    features = {
+        name: F.expr(f"IF({failed}, NULL, {sql.format(count)})")
+        for name, (sql, count, _) in FEATURES.items()
+    }
     rows = measured.select(
-        F.struct("*").alias("row"),
-        F.expr(failed).alias("base_failed"),
-        *(F.expr(f"IF({failed}, NULL, {sql})").alias(name) for name, sql in FEATURES.items()),
-        _stratum(by).alias("own"),
-        _stratum(by[:-1]).alias("wider"),
+        F.struct("*").alias("row"), *STATISTICS, *(key.alias(name) for name, key in strata.items())
     )
-    passed = stored(rows.filter("NOT base_failed").select(*FEATURES, "own", "wider"), "features")
-    estimates = robust_covariance.fit_robust_covariances(
-        passed.selectExpr(*FEATURES, "explode(array(own, wider)) AS stratum"),
-        list(FEATURES),
-        support,
-        min_group_rows,
-    ).drop("log_determinant")
-    for group in ("own", "wider"):
-        keyed = rows.withColumn("stratum", F.col(group))
-        rows = robust_covariance.with_squared_distance(keyed, estimates, list(FEATURES), group)
-    limit = robust_covariance.chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
+    passed = stored(rows.filter(f"NOT ({failed})").drop("row").distinct(), "distinct-statistics")
+    estimator = Estimator(list(FEATURES), _resolutions(passed), support, prior_rows)
+    estimates = fit_robust_covariances(passed.withColumns(features), list(strata), estimator)
+    keyed = rows.withColumns(features | {"stratum": F.col(f"stratum{len(by)}")})
+    limit = chi_square_quantile(1 - false_alarm_rate, len(FEATURES))
     verdicts = {
-        "base_failed": "base_failed",
-        "distance": "sqrt(coalesce(own, wider))",
-        "kept": f"NOT base_failed AND coalesce(own, wider, 0) <= {limit}D",
+        "base_failed": failed,
+        "distance": "sqrt(squared_distance)",
+        "kept": f"NOT ({failed}) AND squared_distance <= {limit}D",
     }
     others = [f"row.{quoted(name)}" for name in measured.columns if name.lower() not in verdicts]
-    return rows.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in verdicts.items()))
+    judged = with_squared_distance(keyed, estimates, list(FEATURES))
+    return judged.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in verdicts.items()))

@@ -1,18 +1,23 @@
-"""Minimum-covariance-determinant estimates for any number of groups of any size.
+"""Regularised minimum-covariance-determinant estimates for nested groups of any number and size.
 
-A concentration step keeps the rows nearest to the current estimate and estimates again from those,
-which never raises the determinant (Rousseeuw and Van Driessen 1999). Here a step is one Spark
-aggregation: all rows add their moments to narrow bins of distance, and each group then sums its
-nearest bins. No group's rows meet in one task.
+Each group starts from its medians and quartiles. A concentration step keeps the rows nearest to the
+current estimate and estimates again from those (Rousseeuw and Van Driessen 1999). Here a step is one
+Spark aggregation: all rows add their moments to narrow bins of distance, and each group then sums
+its nearest bins. No group's rows meet in one task, and a group whose determinant has stopped
+falling takes no part in later steps.
 
-Every covariance gets the identity added, so features must be scaled such that a spread of 1 is
-unremarkable. Without that, a feature that is constant in most rows would reject all others.
+Few rows say little about a covariance, so each estimate is finally mixed with that of the next wider
+group, which weighs as much as ``prior_rows`` rows. A small group also rests on a smaller share of
+its own rows, so that a lone outlier cannot vouch for itself. Both change smoothly with its size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement, count
 
 import numpy as np
@@ -20,17 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.errors import ConvergenceWarning
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.joins import attach
 from tallyfit.session import stored
 
-MAX_STEPS = 30
 _BINS_PER_DOUBLING = 32
-_SETTLED_LOG_DETERMINANT = 0.01
+_BINS_PER_UNIT = 512
+_NORMAL_QUARTILE_RANGE = 1.349
+_SETTLED_LOG_DETERMINANT = 0.05
 _BROADCAST_GROUPS = 50_000
 _ESTIMATE = (
-    "stratum bigint, center array<double>, whitener array<double>, log_determinant double, "
-    "change double"
+    "stratum bigint, n_used double, center array<double>, covariance array<double>, "
+    "whitener array<double>, log_determinant double, settled boolean"
 )
 
 
@@ -55,84 +62,158 @@ def chi_square_quantile(probability: float, dimensions: int) -> float:
     return high
 
 
-def _estimate(bins: pa.Table, dimensions: int, support: float, inflation: float) -> pa.Table:
-    """A group's estimate from the nearest ``support`` of its rows; the last bin counts in part."""
-    bins = bins.sort_by("bin")
-    sizes = bins["n"].to_numpy()
-    wanted = math.ceil(support * sizes.sum())
-    weights = np.clip((wanted - (sizes.cumsum() - sizes)) / sizes, 0, 1)
-    moments = weights @ Ragged.from_arrow(bins["moments"]).values.reshape(len(bins), -1) / wanted
-    center, products = moments[:dimensions], np.empty((dimensions, dimensions))
-    upper = np.triu_indices(dimensions)
-    products[upper] = products.T[upper] = moments[dimensions:]
-    root = np.linalg.cholesky(
-        inflation * (products - np.outer(center, center)) + np.eye(dimensions)
-    )
-    log_determinant = 2 * np.log(root.diagonal()).sum()
-    return pa.table(
-        {
-            "stratum": bins["stratum"][:1],
-            "center": [center],
-            "whitener": [np.linalg.inv(root).ravel()],
-            "log_determinant": [log_determinant],
-            "change": [abs(bins["previous"][0].as_py() - log_determinant)],
-        }
-    )
+def _inflation(share: float, dimensions: int) -> float:
+    """By how much keeping only the nearest ``share`` of a normal distribution lowers its variance."""
+    return share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
 
 
-def _concentrate(
-    binned: DataFrame, features: Sequence[str], support: float, min_rows: int = 1
-) -> DataFrame:
-    dimensions = len(features)
-    # Trimming narrows a normal distribution by a known factor.
-    inflation = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
-    terms = [*features, *map(" * ".join, combinations_with_replacement(features, 2))]
-    bins = binned.groupBy("stratum", "bin", "previous").agg(
-        F.expr("count(*) AS n"), F.array(
-            *(F.expr(f"sum({term})") for term in terms)
-        ).alias("moments")
-    )
-    groups = bins.filter(F.col("n") >= min_rows).groupBy("stratum")
-    estimates = groups.applyInArrow(
-        lambda b: _estimate(b, dimensions, support, inflation), _ESTIMATE
-    )
-    return stored(estimates, "covariances")
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return Ragged.from_arrow(column).values.reshape(len(column), -1)
+
+
+def _described(centers: np.ndarray, covariances: np.ndarray) -> dict[str, Sequence]:
+    """The columns for some estimates; ``whitener`` is the inverse Cholesky factor, row by row."""
+    roots = np.linalg.cholesky(covariances)
+    return {
+        "center": list(centers),
+        "covariance": list(covariances.reshape(len(centers), -1)),
+        "whitener": list(np.linalg.inv(roots).reshape(len(centers), -1)),
+        "log_determinant": 2 * np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1),
+    }
 
 
 def with_squared_distance(
-    rows: DataFrame, estimates: DataFrame, features: Sequence[str], name: str
+    rows: DataFrame, estimates: DataFrame, features: Sequence[str], *carried: str
 ) -> DataFrame:
-    """Add the squared Mahalanobis distance from the row's ``stratum``; NULL without an estimate."""
+    """Add the ``squared_distance`` from the row's ``stratum``; NULL if that has no estimate."""
     deviations = [f"({feature} - center[{i}])" for i, feature in enumerate(features)]
     whitened = (
         " + ".join(f"whitener[{i * len(features) + j}] * {deviations[j]}" for j in range(i + 1))
         for i in range(len(features))
     )
     distance = F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
-    joined = attach(rows, estimates.drop("change"), "stratum", _BROADCAST_GROUPS)
-    return joined.withColumn(name, distance).drop("center", "whitener")
+    needed = estimates.select("stratum", "center", "whitener", *carried)
+    joined = attach(rows, needed, "stratum", _BROADCAST_GROUPS)
+    return joined.withColumn("squared_distance", distance).drop("center", "whitener")
+
+
+@dataclass(frozen=True)
+class Estimator:
+    """How to estimate from some columns of finite doubles, each on a scale of about one."""
+
+    features: Sequence[str]
+    resolutions: Sequence[float]
+    """How finely each feature is measured. Its square is added to the feature's variance, or one
+    that is constant in most rows would put all other rows infinitely far away."""
+    support: float = 0.75
+    """The share of a large group's rows on which its estimate rests."""
+    prior_rows: float = 30
+    max_steps: int = 50
+
+    def _estimate(
+        self, rows: pa.Table, n_used: float, center: np.ndarray, covariance: np.ndarray
+    ) -> dict[str, Sequence]:
+        regularised = covariance + np.diag(np.square(self.resolutions))
+        known = {"stratum": rows["stratum"][:1], "n_used": [n_used]}
+        return known | _described(center[None], regularised[None])
+
+    def from_quartiles(self, histogram: pa.Table) -> pa.Table:
+        """A group's first estimate, from the counts in fine bins of each feature."""
+        histogram = histogram.sort_by([("feature", "ascending"), ("bin", "ascending")])
+        below = histogram["count"].to_numpy().cumsum()
+        shares = np.arange(len(self.features)) + np.array([[0.25], [0.5], [0.75]])
+        bins = histogram["bin"].to_numpy()[below.searchsorted(shares * below[-1] / shares.shape[1])]
+        lower, median, upper = bins / _BINS_PER_UNIT
+        variances = ((upper - lower) / _NORMAL_QUARTILE_RANGE) ** 2
+        start = self._estimate(histogram, 0.0, median, np.diag(variances))
+        return pa.table(start | {"log_determinant": [math.inf], "settled": [False]})
+
+    def from_nearest(self, bins: pa.Table) -> pa.Table:
+        """A group's estimate from its nearest rows; the last bin counts in part."""
+        bins, dimensions = bins.sort_by("bin"), len(self.features)
+        sizes = bins["n"].to_numpy()
+        share = self.support * sizes.sum() / (sizes.sum() + self.prior_rows)
+        n_used = share * sizes.sum()
+        weights = np.clip((n_used - (sizes.cumsum() - sizes)) / sizes, 0, 1)
+        moments = weights @ _matrix(bins["moments"]) / n_used
+        center, products = moments[:dimensions], np.empty((dimensions, dimensions))
+        upper = np.triu_indices(dimensions)
+        products[upper] = products.T[upper] = moments[dimensions:]
+        covariance = _inflation(share, dimensions) * (products - np.outer(center, center))
+        estimate = self._estimate(bins, n_used, center, covariance)
+        fall = bins["previous"][0].as_py() - estimate["log_determinant"]
+        settled = fall * n_used / (n_used + self.prior_rows) <= _SETTLED_LOG_DETERMINANT
+        return pa.table(estimate | {"settled": settled})
+
+    def mixed(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The moments of mixing each level of a group into the result of the wider ones."""
+        dimensions = len(self.features)
+        for batch in batches:
+            levels = batch["levels"].flatten()
+            n_used = levels.field("n_used").to_numpy().reshape(len(batch), -1, 1, 1)
+            centers = _matrix(levels.field("center")).reshape(len(batch), -1, dimensions, 1)
+            covariances = _matrix(levels.field("covariance")).reshape(*centers.shape[:3], -1)
+            center, covariance = centers[:, 0], covariances[:, 0]
+            for level in range(1, n_used.shape[1]):
+                own = n_used[:, level] / (n_used[:, level] + self.prior_rows)
+                gap = centers[:, level] - center
+                between = own * gap * gap.transpose(0, 2, 1)
+                covariance = own * covariances[:, level] + (1 - own) * (covariance + between)
+                center = center + own * gap
+            known = {"stratum": batch["stratum"], "n_used": n_used[:, -1].ravel()}
+            settled = np.array(levels.field("settled")).reshape(len(batch), -1).all(axis=1)
+            yield pa.record_batch(known | _described(center[..., 0], covariance) | {"settled": settled})
+
+
+def _start(rows: DataFrame, estimator: Estimator) -> DataFrame:
+    bins = ", ".join(f"floor({name} * {_BINS_PER_UNIT} + 0.5D)" for name in estimator.features)
+    binned = rows.selectExpr("stratum", f"posexplode(array({bins})) AS (feature, bin)")
+    groups = binned.groupBy("stratum", "feature", "bin").count().groupBy("stratum")
+    return groups.applyInArrow(lambda histogram: estimator.from_quartiles(histogram), _ESTIMATE)
+
+
+def _concentrate(rows: DataFrame, estimates: DataFrame, estimator: Estimator) -> DataFrame:
+    features = estimator.features
+    measured = with_squared_distance(rows, estimates, features, "log_determinant")
+    terms = [*features, *map(" * ".join, combinations_with_replacement(features, 2))]
+    bins = measured.dropna(subset="log_determinant").groupBy(
+        "stratum",
+        F.expr(f"floor({_BINS_PER_DOUBLING} * log2(squared_distance + 0.01D)) AS bin"),
+        F.expr("log_determinant AS previous"),
+    )
+    moments = f"array({', '.join(f'sum({term})' for term in terms)}) AS moments"
+    groups = bins.agg(F.expr("count(*) AS n"), F.expr(moments)).groupBy("stratum")
+    return groups.applyInArrow(lambda summed: estimator.from_nearest(summed), _ESTIMATE)
+
+
+def _fit_each(rows: DataFrame, estimator: Estimator) -> DataFrame:
+    """The estimate of each ``stratum`` from its own rows."""
+    steps = [stored(_start(rows, estimator), "covariances")]
+    while n_unsettled := (unsettled := steps[-1].filter("NOT settled")).count():
+        if len(steps) > estimator.max_steps:
+            message = f"{n_unsettled:,} covariances still change after {estimator.max_steps} steps"
+            warnings.warn(message, ConvergenceWarning, stacklevel=3)
+            break
+        steps.append(stored(_concentrate(rows, unsettled, estimator), "covariances"))
+    finished = (step.filter("settled") for step in steps[1:-1])
+    return stored(reduce(DataFrame.union, finished, steps[-1]), "covariances")
 
 
 def fit_robust_covariances(
-    rows: DataFrame, features: Sequence[str], support: float = 0.75, min_rows: int = 1
+    rows: DataFrame, strata: Sequence[str], estimator: Estimator
 ) -> DataFrame:
-    """Estimate ``center`` and spread for each ``stratum`` that has at least ``min_rows`` rows.
+    """The ``center`` and ``covariance`` of each ``stratum`` of a stored table, even of one row.
 
-    ``features`` name columns of finite doubles. The estimate rests on the ``support`` share of the
-    group's rows. It starts from all of them and stops once no group's determinant still changes,
-    or after ``MAX_STEPS``. ``whitener`` is the covariance's inverse Cholesky factor, row by row.
+    ``strata`` names the integer columns that identify a row's groups, from the widest to its own;
+    no two share a value. A fit that is not ``settled`` after ``max_steps`` also gives a warning.
     """
-    everything = rows.withColumns({"bin": F.lit(0), "previous": F.lit(math.inf)})
-    estimates = _concentrate(everything, features, 1.0, min_rows)
-    for _ in range(MAX_STEPS):
-        if estimates.filter(F.col("change") > _SETTLED_LOG_DETERMINANT).count() == 0:
-            break
-        measured = with_squared_distance(rows, estimates, features, "distance")
-        binned = measured.dropna(subset="log_determinant").selectExpr(
-            "stratum",
-            *features,
-            f"floor({_BINS_PER_DOUBLING} * log2(distance + 0.01D)) AS bin",
-            "log_determinant AS previous",
-        )
-        estimates = _concentrate(binned, features, support)
-    return estimates
+    each = f"explode(array({', '.join(strata)})) AS stratum"
+    estimates = _fit_each(rows.selectExpr(*estimator.features, each), estimator)
+    groups = rows.select(*strata).distinct()
+    for name in strata:
+        level = F.struct("n_used", "center", "covariance", "settled").alias(f"of_{name}")
+        keyed = estimates.select(F.col("stratum").alias(name), level)
+        groups = attach(groups, keyed, name, _BROADCAST_GROUPS)
+    levels = F.array(*(f"of_{name}" for name in strata)).alias("levels")
+    nested = groups.select(F.col(strata[-1]).alias("stratum"), levels)
+    return stored(nested.mapInArrow(estimator.mixed, _ESTIMATE), "covariances")

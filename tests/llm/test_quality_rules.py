@@ -7,9 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfit.errors import ConvergenceWarning
+from tallyfit.llm import quality_rules
 from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
-from tallyfit.llm.robust_covariance import chi_square_quantile, fit_robust_covariances
+from tallyfit.llm.robust_covariance import Estimator, chi_square_quantile, fit_robust_covariances
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import by_id, documents, junk, prose, repetitive_texts, words_of
 
@@ -43,23 +46,44 @@ def test_chi_square_quantiles_match_the_tables():
 def concentrated_by_sorting(points, support, inflation):
     chosen = points
     for _ in range(30):
-        center, spread = chosen.mean(0), inflation * np.cov(chosen.T, bias=True) + np.eye(2)
+        center, spread = chosen.mean(0), inflation * np.cov(chosen.T, bias=True)
         distances = ((points - center) @ np.linalg.inv(spread) * (points - center)).sum(1)
         chosen = points[np.argsort(distances)[: int(support * len(points))]]
     return center, spread
 
 
-def test_estimates_equal_those_from_sorting_all_rows_and_ignore_a_far_cluster(spark):
+def point_groups(spark):
     rng = np.random.default_rng(1)
-    core = rng.multivariate_normal([5, -5], [[100, 60], [60, 100]], 3_400)
-    groups = {
-        1: np.vstack([core, rng.normal([150, -90], 5, (600, 2))]), 2: core[:800] * 3, 3: core[:9]
-    }
+    core = rng.multivariate_normal([0.05, -0.05], [[0.01, 0.006], [0.006, 0.01]], 3_400)
+    groups = {1: np.vstack([core, rng.normal([1.5, -0.9], 0.05, (600, 2))]), 2: core[:800] * 3}
     rows = [(key, *point) for key, points in groups.items() for point in points.tolist()]
-    table = frame(spark, "stratum bigint, x double, y double", rows).repartition(3)
-    estimates = by_id(fit_robust_covariances(table, ["x", "y"], min_rows=10), "stratum")
+    return groups, frame(spark, "own bigint, x double, y double", rows).repartition(3)
+
+
+def test_a_fit_that_reaches_its_limit_on_steps_says_so(spark):
+    estimator = Estimator(["x", "y"], [0.001] * 2, max_steps=1)
+    with pytest.warns(ConvergenceWarning, match="2 covariances"):
+        estimates = fit_robust_covariances(point_groups(spark)[1], ["own"], estimator)
+    assert_rows(estimates.select("settled"), [(False,)] * 2)
+
+
+def test_an_estimate_moves_smoothly_from_the_pooled_one_to_its_own_as_its_group_grows(spark):
+    rng, sizes = np.random.default_rng(2), [1, 5, 28, 29, 30, 31, 32, 100, 600]
+    rows = [(0, -1, x) for x in rng.normal(0, 0.1, 8_000).tolist()]
+    rows += [(0, size, 1.0) for size in sizes for _ in range(size)]
+    table = frame(spark, "pooled bigint, own bigint, x double", rows)
+    estimates = fit_robust_covariances(table, ["pooled", "own"], Estimator(["x"], [0.001]))
+    centers = np.array([estimate["center"][0] for estimate in by_id(estimates, "stratum")[1:]])
+    assert centers[0] < 0.01 and centers[-1] > 0.9 and (np.diff(centers) > 0).all()
+    assert np.diff(centers[2:7]).max() < 0.015
+
+
+def test_estimates_equal_those_from_sorting_all_rows_and_ignore_a_far_cluster(spark):
+    groups, table = point_groups(spark)
+    estimator = Estimator(["x", "y"], [0.001] * 2, prior_rows=0)
+    estimates = by_id(fit_robust_covariances(table, ["own"], estimator), "stratum")
     assert [estimate["stratum"] for estimate in estimates] == [1, 2]
-    assert estimates[0]["center"] == pytest.approx([5, -5], abs=0.7)
+    assert estimates[0]["center"] == pytest.approx([0.05, -0.05], abs=0.007)
     for estimate in estimates:
         center, spread = concentrated_by_sorting(groups[estimate["stratum"]], 0.75, 1.8591)
         whitener = np.reshape(estimate["whitener"], (2, 2))
@@ -82,11 +106,46 @@ def test_junk_goes_and_prose_stays_judged_by_its_own_origin(spark):
         *rows(3, lambda: junk(rng), "en", None, "goes"),
         *rows(1, lambda: prose(rng, 100), "fr", "copies", "stays") * 50,
         *rows(2, lambda: prose(rng, 100), "rare", "rare", "stays"),
+        *rows(1, lambda: prose(rng, 100), "alone", "a", "stays"),
+        *rows(1, lambda: junk(rng), "also alone", "a", "goes"),
         *rows(2, lambda: None, "en", "books", "goes"),
     ]
     docs = frame(spark, SCHEMA, table).selectExpr("*", "kept AS row")
-    verdicts = apply_quality_rules(measure_texts(docs)).groupBy("row", "kept").count()
-    assert_rows(verdicts, [("stays", True, 295), ("goes", False, 38)])
+    judged = apply_quality_rules(measure_texts(docs))
+    verdicts = judged.groupBy("row", "kept", F.expr("base_failed OR distance >= 0")).count()
+    assert_rows(verdicts, [("stays", True, True, 296), ("goes", False, True, 39)])
+
+
+def sentences(rng, capitals_share, stops_share):
+    """Made-up words, of which such shares start with a capital and end with a full stop."""
+    tokens = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(600)]
+    for place in rng.sample(range(600), round(600 * capitals_share)):
+        tokens[place] = tokens[place].capitalize()
+    for place in rng.sample(range(600), round(600 * stops_share)):
+        tokens[place] += "."
+    return " ".join(tokens)
+
+
+def test_a_text_that_is_usual_in_each_feature_but_breaks_their_correlation_goes(spark, monkeypatch):
+    rng, fitted = random.Random(3), []
+    shares = [rng.uniform(0.04, 0.2) for _ in range(200)]
+    texts = [sentences(rng, share, share * rng.uniform(0.95, 1.05)) for share in shares]
+    texts += [sentences(rng, 0.08, 0.16), sentences(rng, 0.16, 0.08)]
+    measured, distances = measure_texts(documents(spark, texts)), quality_rules.with_squared_distance
+
+    def recorded(*arguments):
+        fitted.extend(arguments)
+        return distances(*arguments)
+
+    monkeypatch.setattr(quality_rules, "with_squared_distance", recorded)
+    rejected = apply_quality_rules(measured, by=[]).filter("NOT kept")
+    assert_rows(rejected.select("doc_id"), [(200,), (201,)])
+
+    rows, estimates, features = fitted
+    for scale in ("1D", "pow(entry, -0.5D)"):
+        diagonal = F.expr(f"transform(covariance, (entry, at) -> IF(at % 7 = 0, {scale}, 0D))")
+        uncorrelated = distances(rows, estimates.withColumn("whitener", diagonal), features)
+        assert uncorrelated.filter("row.doc_id >= 200 AND squared_distance < 9").count() == 2
 
 
 def test_the_base_rules_at_their_limits(spark):
