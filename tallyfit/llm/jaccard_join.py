@@ -2,13 +2,12 @@
 
 1. Shingles are counted over the corpus, and each set is ordered from rare to common. Linked sets
    share one of their first few shingles, so a set whose first few are unique is settled.
-2. Equal sets are merged. The sets that have a prefix shingle in common form its index list, and
-   all lists with the same first set, their leader, form a neighbourhood. A set is thus copied once
-   per leader, not once per shingle.
-3. Neighbourhoods are joined in tiles of bounded size (``set_join``), which return one edge per set.
-   A large one is first joined as a chain of overlapping tiles. Only the sets that this leaves
-   outside its main component are then compared with all others, so the work for a large group of
-   near copies grows with its size, not with its number of pairs.
+2. Equal sets are merged. The sets that have a prefix shingle in common form its index list. Each
+   entry knows its set's size and how many shingles follow, so the entries that lie too far back
+   for any partner in the list are skipped before a set is moved. A list without a central entry,
+   such as that of a template's shingle, is skipped whole.
+3. All lists with the same first central set, their leader, form a neighbourhood, so a set is copied
+   once per leader, not once per shingle. Neighbourhoods are joined in ``tiles`` by ``set_join``.
 """
 
 from __future__ import annotations
@@ -23,36 +22,28 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.set_join import SetCollection, prefix_lengths
-from tallyfit.llm.support import arrays, hashing, texts
+from tallyfit.llm.support import arrays
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
 from tallyfit.llm.support.components import connected_components
 from tallyfit.llm.support.joins import attach
+from tallyfit.llm.support.shingles import (
+    distinct_sets,
+    exact_threshold,
+    row_rank,
+    set_keys,
+    shingle_sets,
+    with_first_of_group,
+)
+from tallyfit.llm.support.tiles import CENTRAL, EDGES, SLICE_SHINGLES, Tiles, reach_sql, unite
 from tallyfit.session import stored
 
-SLICE_SHINGLES = 2**18
-# What a set weighs besides its shingles, which bounds the number of sets in a tile.
-_SET_WEIGHT = 256
 _BLOCKS_PER_SHARD = 2
 _SETS = "n_shingles bigint, set_key binary, n_prefix bigint, shared array<bigint>"
 
 
-def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, Ragged]:
-    """The block's distinct shingle hashes, ascending, and each text's set as numbers of those."""
-    words = texts.words(texts.lower_ascii(block.texts)).hashes()
-    # A text with too few words is filled up, so that it has exactly one shingle.
-    missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-    offsets = words.offsets + arrays.offsets_of(missing)
-    _, shingles = hashing.window_hashes(Ragged(filled, offsets), width)
-    hashes, numbers = np.unique(shingles.values, return_inverse=True)
-    pairs = np.sort(arrays.owners_of(shingles.lengths) << 32 | numbers)
-    pairs = pairs[arrays.run_starts(pairs)]
-    return hashes, Ragged(pairs & 0xFFFFFFFF, pairs.searchsorted(np.arange(len(words) + 1) << 32))
-
-
 def _count_shingles(block: Block, _: None, width: int) -> Request:
-    hashes, sets = _shingle_sets(block, width)
+    hashes, sets = shingle_sets(block.texts, width)
     return Request(hashes, [hashes.astype(np.uint32), np.bincount(sets.values).astype(np.uint32)])
 
 
@@ -66,7 +57,7 @@ def _describe(
     block: Block, counted: Reply, width: int, threshold: Fraction
 ) -> dict[str, pa.Array | np.ndarray]:
     """Each text's set size and, if it can have a partner, its digest and shared shingles."""
-    hashes, sets = _shingle_sets(block, width)
+    hashes, sets = shingle_sets(block.texts, width)
     frequencies = np.empty(0) if counted.values is None else counted.values[sets.values]
     n_shared = arrays.sums(frequencies > 1, sets.offsets)
     n_prefix = prefix_lengths(sets.lengths, n_shared, threshold)
@@ -74,118 +65,69 @@ def _describe(
     kept = np.flatnonzero((frequencies > 1) & (n_prefix > 0)[owners])
     kept = kept[np.lexsort((frequencies[kept], owners[kept]))]
     shared = Ragged(members[kept].view(np.int64), arrays.offsets_of(n_shared * (n_prefix > 0)))
-    halves = [arrays.sums(hashing.mix(members, n).view(np.int64), sets.offsets) for n in range(2)]
-    digests = [digest.tobytes() for digest in np.column_stack(halves)]
     return {
         "n_shingles": sets.lengths,
-        "set_key": pa.array(digests, pa.binary(), mask=n_prefix == 0),
+        "set_key": set_keys(Ragged(members, sets.offsets), n_prefix > 0),
         "n_prefix": n_prefix,
         "shared": shared.to_lists(),
     }
 
 
+def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of each neighbourhood: the entries that a central one in their list can meet."""
+    postings = sets.selectExpr(
+        "set_id",
+        "n_shingles",
+        "size(shared) AS n_shared",
+        "posexplode(slice(shared, 1, int(n_prefix))) AS (place, shingle)",
+    ).withColumn("reach", F.expr(reach_sql("n_shared - place", threshold)))
+    lists = postings.groupBy("shingle").agg(
+        F.expr(f"min(IF({CENTRAL}, set_id, NULL)) AS leader"),
+        F.expr(f"min(IF({CENTRAL}, n_shingles, NULL)) AS smallest"),
+        F.expr(f"max(IF({CENTRAL}, reach, NULL)) AS farthest"),
+        F.expr("count(*) AS n"),
+    )
+    lists = stored(lists.filter("n > 1 AND leader IS NOT NULL").drop("n"), "index-lists")
+    led = attach(postings, lists, "shingle").filter("reach >= smallest AND n_shingles <= farthest")
+    members = led.groupBy("leader", "set_id", "n_shingles").agg(F.max("reach").alias("reach"))
+    return stored(members, "neighbourhoods")
+
+
+def _have_in_common(own: np.ndarray, theirs: Ragged) -> np.ndarray:
+    return arrays.sums(np.isin(theirs.values, own), theirs.offsets) > 0
+
+
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each set with the smallest that it reaches in the tile, and its links if they are counted.
+    """Each set with the smallest root it reaches in the tile, and its links if they are counted.
 
-    A pair can meet in several neighbourhoods; it counts in the one with the smallest leader.
+    A pair meets in each common neighbourhood in which one of the two is central. It counts in the
+    one with the smallest leader.
     """
-    ids, sizes = tile["set_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-    if counting := "copies" in tile.column_names:
-        earlier = Ragged.from_arrow(tile["earlier_leaders"])
+    roots, n_links = tile["root"].to_numpy().copy(), np.zeros(len(tile), np.int64)
+    if counting := "earlier" in tile.column_names:
+        earlier, central = (Ragged.from_arrow(tile[name]) for name in ("earlier", "earlier_central"))
         weights = tile["copies"].to_numpy() * tile["is_target"].to_numpy()
-    sets = SetCollection(sizes, Ragged.from_arrow(tile["shared"]), threshold)
+    sets = SetCollection(tile["n_shingles"].to_numpy(), Ragged.from_arrow(tile["shared"]), threshold)
     for member, partners in sets.answers():
-        if (roots[partners] != roots[member]).any():
-            merged = np.append(roots[partners], roots[member])
-            roots[np.isin(roots, merged)] = merged.min()
+        unite(roots, member, partners)
         if counting and tile["is_probe"][member].as_py():
-            theirs = earlier[partners]
-            met = arrays.sums(np.isin(theirs.values, earlier.item(member)), theirs.offsets)
-            n_links[member] = weights[partners[met == 0]].sum()
-    return pa.table({"set_id": ids, "root": roots, "n_links": n_links})
-
-
-class _Neighbourhoods:
-    """The stored distinct sets, and which of them have to be compared."""
-
-    def __init__(self, sets: DataFrame, threshold: Fraction, slice_shingles: int) -> None:
-        self._sets, self._threshold, self._slice_shingles = sets, threshold, slice_shingles
-        postings = sets.selectExpr(
-            "set_id",
-            f"size(shared) + {_SET_WEIGHT} AS weight",
-            "explode(slice(shared, 1, int(n_prefix))) AS shingle",
-        )
-        lists = postings.groupBy("shingle").agg(
-            F.expr("min(set_id) AS leader"), F.expr("count(*) AS n")
-        )
-        leaders = stored(lists.filter("n > 1").drop("n"), "index-lists")
-        led = attach(postings, leaders, "shingle").dropna(subset="leader").drop("shingle")
-        members = stored(led.distinct(), "neighbourhoods")
-        self._members = attach(members, self._slices(members, "n_slices"), "leader").withColumn(
-            "slice", F.expr("pmod(xxhash64(set_id), n_slices)")
-        )
-
-    def _slices(self, members: DataFrame, name: str) -> DataFrame:
-        needed = F.least(F.ceil(F.sum("weight") / self._slice_shingles), F.count("*"))
-        return stored(members.groupBy("leader").agg(needed.alias(name)), "slices")
-
-    def _join(self, placed: DataFrame, *more_columns: str) -> DataFrame:
-        """Join the tiles that the members are placed in by their column ``tiles``."""
-        sets = self._sets.select("set_id", "n_shingles", "shared", *more_columns)
-        tiles = placed.join(sets, "set_id").selectExpr("* EXCEPT (tiles)", "inline(tiles)")
-        threshold = self._threshold
-        joined = tiles.groupBy("leader", "tile").applyInArrow(
-            lambda tile: _join_tile(tile, threshold), "set_id bigint, root bigint, n_links bigint"
-        )
-        return stored(joined, "tiles")
-
-    def _against_all(self, members: DataFrame) -> DataFrame:
-        """Place members so that each one that ``probes`` shares a tile with every other."""
-        probing = self._slices(members.filter("probes"), "n_probing")
-        sized = attach(members, probing, "leader").dropna(subset="n_probing")
-        own = "pmod(xxhash64(set_id), n_probing) * n_slices"
-        as_probe = f"IF(probes, sequence({own}, {own} + n_slices - 1), array())"
-        as_target = "sequence(slice, n_probing * n_slices - 1, n_slices)"
-        described = f"""named_struct(
-            'tile', tile,
-            'is_probe', probes AND tile - tile % n_slices = {own},
-            'is_target', tile % n_slices = slice)"""
-        tiles = f"transform(array_union({as_probe}, {as_target}), tile -> {described})"
-        return sized.withColumn("tiles", F.expr(tiles))
-
-    def components(self) -> DataFrame:
-        """Each set that reaches a smaller one, as ``node``, with the smallest, as ``root``."""
-        chain = "sequence(greatest(slice - 1, 0), least(slice, greatest(n_slices - 2, 0)))"
-        tiles = F.expr(f"transform({chain}, tile -> named_struct('tile', tile))")
-        edges = self._join(self._members.withColumn("tiles", tiles)).select("set_id", "root")
-        found = connected_components(edges)
-        unfinished = self._members.filter("n_slices > 2")
-        if unfinished.isEmpty():
-            return found
-        rooted = unfinished.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-        rooted = stored(rooted.withColumn("root", F.coalesce("root", "set_id")), "chained")
-        sizes = rooted.groupBy("leader", "root").count()
-        mains = sizes.groupBy("leader").agg(F.expr("max_by(root, (count, root)) AS main"))
-        members = attach(rooted, stored(mains, "main-components"), "leader")
-        placed = self._against_all(members.withColumn("probes", F.expr("root != main")))
-        return connected_components(self._join(placed).select("set_id", "root").union(found))
-
-    def all_links(self) -> DataFrame:
-        """Edges from ``set_id`` to ``root``, whose ``n_links`` add up to those of the set."""
-        leaders = F.collect_list("leader").over(Window.partitionBy("set_id"))
-        members = self._members.withColumn("leaders", leaders).selectExpr(
-            "* EXCEPT (leaders)",
-            "filter(leaders, other -> other < leader) AS earlier_leaders",
-            "true AS probes",
-        )
-        return self._join(self._against_all(members), "copies")
-
-
-def _rank(id_column: str, text_column: str) -> str:
-    """SQL for what identifies a row and orders those of a group, with missing ids last."""
-    doc_id, text = quoted(id_column), quoted(text_column)
-    return f"named_struct('lacks_id', {doc_id} IS NULL, 'id', {doc_id}, 'text', xxhash64({text}))"
+            met = _have_in_common(central.item(member), earlier[partners])
+            met |= _have_in_common(earlier.item(member), central[partners])
+            n_links[member] = weights[partners[~met]].sum()
+    return pa.table({"set_id": tile["set_id"], "root": roots, "n_links": n_links})
+
+
+def _all_links(joiner: Tiles, members: DataFrame) -> DataFrame:
+    """Edges from ``set_id`` to ``root``, whose ``n_links`` add up to those of the set."""
+    before = Window.partitionBy("set_id").orderBy("leader")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    described = {
+        "root": F.col("set_id"),
+        "earlier": F.collect_list("leader").over(before),
+        "earlier_central": F.expr(f"collect_list(IF({CENTRAL}, leader, NULL))").over(before),
+    }
+    roles = (CENTRAL, "true"), (f"NOT {CENTRAL}", CENTRAL)
+    return joiner.crosswise(members.withColumns(described), *roles)
 
 
 def _grouped_rows(
@@ -198,39 +140,29 @@ def _grouped_rows(
     slice_shingles: int = SLICE_SHINGLES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Per row its ``rank``, its group's ``first`` (NULL without any partner) and its counts."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("need at least one word per shingle and a threshold in (0, 1]")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    """Per row its ``rank``, its group's ``first`` and its counts."""
+    exact = exact_threshold(shingle_words, threshold)
     narrow = docs.select(quoted(id_column), quoted(text_column))
     blocks = Blocks(narrow, id_column, text_column, block_bytes)
     count = partial(_count_shingles, width=shingle_words)
-    counted = blocks.ask(count, _frequencies, _BLOCKS_PER_SHARD * block_bytes)
+    counted = blocks.ask(count, _frequencies, blocks.n_shards(_BLOCKS_PER_SHARD * block_bytes))
     describe = partial(_describe, width=shingle_words, threshold=exact)
     described = blocks.with_columns(describe, _SETS, counted)
-    ranked = described.withColumn("rank", F.expr(_rank(id_column, text_column)))
+    ranked = described.withColumn("rank", F.expr(row_rank(id_column, text_column)))
     rows = stored(ranked.drop(id_column, text_column), "shingle-sets")
 
-    merged = rows.dropna(subset="set_key").groupBy("set_key", "n_shingles", "n_prefix").agg(
-        F.expr("first(shared) AS shared"), F.expr("min(rank) AS rank"), F.expr("count(*) AS copies")
-    )
-    sets = stored(merged.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
-    neighbourhoods = _Neighbourhoods(sets, exact, slice_shingles)
-    labels = sets.selectExpr("set_id", "set_key", "rank", "copies - 1 AS n_links")
-    if count_links:
-        edges = neighbourhoods.all_links()
-        found = connected_components(edges.select("set_id", "root"))
-        others = edges.groupBy("set_id").agg(F.expr("sum(n_links) AS n_others"))
-        labels = labels.join(others, "set_id", "left")
-        labels = labels.withColumn("n_links", F.expr("n_links + coalesce(n_others, 0)"))
-    else:
-        found = neighbourhoods.components()
-
-    labels = labels.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-    labels = stored(labels.withColumn("root", F.coalesce("root", "set_id")), "components")
-    firsts = stored(labels.groupBy("root").agg(F.expr("min(rank) AS first")), "first-documents")
-    groups = stored(attach(labels, firsts, "root").select("set_key", "first", "n_links"), "groups")
-    return attach(rows.select("rank", "n_shingles", "set_key"), groups, "set_key")
+    sets = distinct_sets(rows, "n_prefix", "shared")
+    members, join = _neighbourhoods(sets, exact), partial(_join_tile, threshold=exact)
+    contents, schema = sets.select("set_id", "shared", "copies"), f"{EDGES}, n_links bigint"
+    joiner = Tiles(contents, join, slice_shingles, schema)
+    if not count_links:
+        return with_first_of_group(rows, sets, joiner.components(members))
+    edges = _all_links(joiner, members)
+    others = edges.groupBy("set_id").agg(F.expr("sum(n_links) AS n_others"))
+    sets = sets.join(others, "set_id", "left")
+    sets = sets.withColumn("n_links", F.expr("copies - 1 + coalesce(n_others, 0)"))
+    components = connected_components(edges.select("set_id", "root"))
+    return with_first_of_group(rows, sets, components, "n_links")
 
 
 def similar_documents(
@@ -253,13 +185,14 @@ def similar_documents(
 
     A text that is NULL or has no words links with nothing. Every row is a document, so repeated
     rows link with each other; a component without any id has a NULL one. Other columns are ignored.
+    A very long text is compared whole, at eight bytes a word, and an empty table stays empty.
     """
     options = count_links, slice_shingles, block_bytes
     rows = _grouped_rows(docs, shingle_words, threshold, id_column, text_column, *options)
     return rows.selectExpr(
         f"rank.id AS {quoted(id_column)}",
         "n_shingles",
-        "coalesce(first, rank).id AS component_id",
+        "first.id AS component_id",
         *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
@@ -282,7 +215,8 @@ def drop_near_duplicates(
         "id": F.expr("coalesce(bigint(rank.id), 0)"),
         "text": F.col("rank.text"),
     }
-    keepers = rows.filter("first IS NULL OR first = rank").withColumns(key).select(*key).distinct()
-    ranked = docs.selectExpr(f"{_rank(id_column, text_column)} AS rank", "struct(*) AS row")
+    keepers = rows.filter("first = rank").withColumns(key).select(*key).distinct()
+    rank = row_rank(id_column, text_column)
+    ranked = docs.selectExpr(f"{rank} AS rank", "struct(*) AS row")
     once = ranked.withColumns(key).groupBy(*key).agg(F.first("row").alias("row"))
     return once.join(keepers.hint("shuffle_hash"), list(key), "left_semi").select("row.*")

@@ -13,44 +13,8 @@ from tallyfit.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tallyfit.llm.set_join import SetCollection
 from tallyfit.llm.support.arrays import Ragged, offsets_of
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import documents, edited, lower_ascii, prose, repetitive_texts, words_of
-
-
-def shingles(text, width):
-    tokens = words_of(lower_ascii(text))
-    starts = range(max(len(tokens) - width + 1, 1 if tokens else 0))
-    return {tuple(tokens[start : start + width]) for start in starts}
-
-
-def links_of(sets, threshold):
-    def linked(a, b):
-        return a and len(a & b) >= threshold * len(a | b)
-
-    return [[j for j, b in enumerate(sets) if i != j and linked(a, b)] for i, a in enumerate(sets)]
-
-
-def brute_force(texts, width, threshold):
-    sets = [shingles(text, width) for text in texts]
-    links, components = links_of(sets, Fraction(str(threshold))), {}
-    for first in range(len(texts)):
-        reached = [first]
-        while reached:
-            if (number := reached.pop()) not in components:
-                components[number] = first
-                reached += links[number]
-    return [(i, len(sets[i]), components[i], len(links[i])) for i in range(len(texts))]
-
-
-def texts_with_large_groups(seed):
-    """Besides the usual: many near copies of one text, and a chain that drifts away from it."""
-    rng = random.Random(seed)
-    chain = [prose(rng, 120)]
-    for _ in range(25):
-        chain.append(edited(rng, chain[-1], 1))
-    variants = [edited(rng, chain[0], rng.randint(0, 3)) for _ in range(50)]
-    texts = [*repetitive_texts(seed), *chain, *variants, "ONE", "a b", "A  b", "É", "é"]
-    rng.shuffle(texts)
-    return texts
+from tests.llm.corpora import documents, prose
+from tests.llm.similarity import brute_force, links_of, templated_pages, texts_with_large_groups
 
 
 @pytest.mark.parametrize("threshold", ["1/3", "1/2", "4/5", "9/10", "1"])
@@ -80,6 +44,23 @@ def test_every_link_is_counted_once(spark):
     assert_rows(found, brute_force(texts, 5, 0.8))
 
 
+def test_pages_that_only_share_a_template_need_no_tile(spark, tile_rows):
+    texts = templated_pages([7] * 300)
+    found = similar_documents(documents(spark, texts), 3, 0.9, slice_shingles=8_000)
+    assert_rows(found, [row[:3] for row in brute_force(texts, 3, 0.9)])
+    assert sum(tile_rows) == 0
+
+
+def test_tiles_grow_linearly_where_only_the_bare_template_links_the_pages(spark, tile_rows):
+    totals = []
+    for n_pages in (250, 500):
+        texts = templated_pages([7, 8, 9, 12, 20] * (n_pages // 5) + [0])
+        found = similar_documents(documents(spark, texts), 3, 0.9, slice_shingles=8_000)
+        assert_rows(found, [row[:3] for row in brute_force(texts, 3, 0.9)])
+        totals.append(sum(tile_rows) - sum(totals))
+    assert 0 < totals[1] <= 2.2 * totals[0]
+
+
 def test_one_row_of_each_group_stays_with_odd_rows_and_a_very_long_text(spark):
     long, other = prose(random.Random(3), 60_000), prose(random.Random(4), 60_000)
     kept = [(1, long, "x"), (3, f"{long} {other}", None), (4, "same row", "y"), (5, None, "z")]
