@@ -1,75 +1,75 @@
 """Find benchmark passages in documents, also when they have been edited.
 
-By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters shares at least
-``m - q + 1 - k * q`` of its q-grams, and these lie on ``k + 1`` neighbouring diagonals. So the
-shared q-grams are counted in overlapping bands of diagonals, which loses no match, and only the
-bands that reach the bound are aligned (Rasmussen, Stoye and Myers 2006).
+Spark cuts the benchmark into parts of bounded size and writes a ``qgram_index`` of each to the shared
+folder. The documents are then read once, and each batch of them is searched in every part in turn.
+They are neither shuffled nor stored, and no item passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.support import arrays, hashing
+from tallyfit.llm.qgram_index import PassageIndex
+from tallyfit.llm.support import arrays
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import text_bytes
 from tallyfit.llm.support.texts import per_text, starts_character
-from tallyfit.session import stored
+from tallyfit.session import work_folder
+from tallyfit.sources.folder import Folder
 
 INDEX_BYTES = 2 * 2**20
 _SPACE = ord(" ")
-_BUCKET_BITS = 21
-_HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 2**12
+_NO_ID = np.iinfo(np.int64).max
 _MATCHES = "array<struct<item_id bigint, start bigint, end bigint, edits bigint>>"
+_PARTS = pa.schema({"path": pa.string(), "with_symbols": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a match. Case, punctuation and spacing never matter.
+    """What counts as a match. Case and spacing never matter, nor does punctuation around words.
 
     An item is searched as passages of ``passage_chars`` that overlap by half, so a part of a long
-    item is found too. A passage may differ by ``edit_rate`` edits per character, or fewer if it is
-    so short that the lemma would promise no shared q-gram. Items under ``min_chars`` occur in
-    clean text by chance and are not evidence of a leak.
+    item is found too. A passage may differ by ``edit_rate`` edits per character, rounded down, so
+    a very short one has to occur exactly.
     """
 
     edit_rate: float = 0.1
     q: int = 8
     passage_chars: int = 96
-    min_chars: int = 24
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("need 1 <= q <= min_chars <= passage_chars")
-        if not 0 <= self.edit_rate * self.q < 1:
-            raise ValueError("edit_rate must be below 1 / q, or no shared q-gram is certain")
+        if min(self.q, self.passage_chars) < 1 or not 0 <= self.edit_rate < 1:
+            raise ValueError("need q and passage_chars of at least 1, and an edit_rate below 1")
 
     def edit_budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed to passages of these lengths."""
-        wanted = np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64)
-        return np.minimum(wanted, (lengths - self.q) // self.q)
+        return np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64)
 
+    def gram_sizes(self, lengths: np.ndarray) -> np.ndarray:
+        """For each passage ``q``, or the largest size below it of which a gram is sure to survive."""
+        return np.minimum(lengths // (self.edit_budgets(lengths) + 1), self.q)
 
-def fold(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+
+def fold(texts: Ragged, with_symbols: bool = False) -> tuple[Ragged, np.ndarray]:
     """Texts as lower-case code points, with one space for each run that is not a word character.
 
-    Also gives each remaining character's position in its original text.
+    ``with_symbols`` takes all but white space for word characters. Also gives each remaining
+    character's position in its original text.
     """
     points = np.frombuffer(texts.values.tobytes().decode().encode("utf-32-le"), np.uint32)
     trailing_bytes = np.flatnonzero(~starts_character(texts.values))
     offsets = texts.offsets - np.searchsorted(trailing_bytes, texts.offsets)
     table = np.full(max(points.max(initial=0), 127) + 1, _SPACE, np.uint32)
     for point in [*range(128), *np.unique(points[points > 127]).tolist()]:
-        if chr(point).isalnum():
+        if not chr(point).isspace() if with_symbols else chr(point).isalnum():
             table[point] = ord(chr(point).casefold()[0])
     folded = table.take(points)
     after_space = np.append(True, folded == _SPACE)
@@ -80,135 +80,61 @@ def fold(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(folded[kept], kept_offsets), positions
 
 
-def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
-    return hashing.rolling_hashes(characters, q) * (hashing.STEP % 2**32)
-
-
-class PassageIndex:
-    """The q-grams of some benchmark items, sorted by hash, with a directory of hash ranges."""
-
-    def __init__(self, item_ids: Sequence[int | None], items: Ragged, tolerance: Tolerance) -> None:
-        self.q, self.item_ids = tolerance.q, pa.array(item_ids, pa.int64())
-        self.items, self.passages = self._cut(fold(items)[0], tolerance)
-        self.budgets = tolerance.edit_budgets(self.passages.lengths)
-        n_grams = self.passages.lengths - self.q + 1
-        self.thresholds = n_grams - self.budgets * self.q
-        self.half_band = int(self.budgets.max(initial=0)) + 1
-
-        starts = arrays.ranges(self.passages.offsets[:-1], n_grams)
-        hashes = _gram_hashes(self.passages.values, self.q)[starts]
-        order = np.argsort(hashes)
-        self.gram_hashes = hashes[order]
-        self.gram_passages = arrays.owners_of(n_grams)[order].astype(np.int32)
-        self.gram_places = arrays.ranges(0, n_grams)[order].astype(np.int32)
-        sizes = np.bincount(hashes >> (32 - _BUCKET_BITS), minlength=2**_BUCKET_BITS)
-        self.is_occupied, self.directory = sizes > 0, arrays.offsets_of(sizes).astype(np.int32)
-
-    @staticmethod
-    def _cut(items: Ragged, tolerance: Tolerance) -> tuple[np.ndarray, Ragged]:
-        """Each passage's item, and the passages. An item's last passage ends with its last word."""
-        ends_in_space = np.append(0, items.values)[items.offsets[1:]] == _SPACE
-        lengths = np.maximum(items.lengths - ends_in_space, 0)
-        stride = math.ceil(tolerance.passage_chars / 2)
-        slack = np.maximum(lengths - tolerance.passage_chars, 0)
-        counts = np.where(lengths >= tolerance.min_chars, 1 - (-slack // stride), 0)
-        owners = arrays.owners_of(counts)
-        skipped = np.minimum(arrays.ranges(0, counts) * stride, slack[owners])
-        sizes = (lengths - slack)[owners]
-        characters = items.values[arrays.ranges(items.offsets[owners] + skipped, sizes)]
-        return owners, Ragged(characters, arrays.offsets_of(sizes))
-
-    def _promising_bands(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, passage and first diagonal of each band that meets the lemma's bound.
-
-        A band is two neighbouring bins of diagonals. The texts are set apart by a margin, so that
-        no band holds hits of two of them.
-        """
-        margin = int(self.passages.lengths.max(initial=0)) + 2 * self.half_band
-        origins = texts.offsets[:-1] + margin * np.arange(1, len(texts) + 1)
-        n_bins = (texts.offsets[-1] + margin * (len(texts) + 1)) // self.half_band
-
-        hashes = _gram_hashes(texts.values, self.q)
-        buckets = hashes >> (32 - _BUCKET_BITS)
-        places = np.flatnonzero(self.is_occupied.take(buckets))
-        hashes, buckets = hashes[places], buckets[places]
-        firsts = self.directory[buckets]
-        sizes = self.directory[buckets + 1] - firsts
-        places += margin * (texts.owner_of(places) + 1)
-
-        bins, counts = np.empty(0, np.int64), np.empty(0)
-        for part in arrays.bounded_slices(sizes, _HITS_AT_ONCE):
-            grams = arrays.ranges(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part], sizes[part]) - self.gram_places[grams]
-            hits = self.gram_passages[grams] * n_bins + diagonals // self.half_band
-            hits = hits[self.gram_hashes[grams] == np.repeat(hashes[part], sizes[part])]
-            hit_bins, n_hits = np.unique(hits, return_counts=True)
-            bins, inverse = np.unique(np.append(bins, hit_bins), return_inverse=True)
-            counts = np.bincount(inverse, np.append(counts, n_hits))
-        counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
-        passages, bins = np.divmod(bins[counts >= self.thresholds[bins // n_bins]], n_bins)
-        owners = np.searchsorted(origins - margin, bins * self.half_band, side="right") - 1
-        return owners, passages, bins * self.half_band - origins[owners]
-
-    def _align(
-        self, texts: Ragged, owners: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """Edits, start and end of the best alignment of each whole passage within its band.
-
-        A cell holds its edits times the band's width plus the diagonal on which its path began.
-        """
-        width = 2 * self.half_band
-        lanes, lengths = np.arange(width), self.passages.lengths[passages]
-        places = diagonals[:, None] + np.arange(lengths.max() + width)
-        inside = (places >= 0) & (places < texts.lengths[owners, None])
-        region = inside * texts.values.take(texts.offsets[owners, None] + places, mode="clip")
-        cells = np.tile(lanes, (len(owners), 1))
-        for row in range(lengths.max()):
-            wanted = self.passages.values.take(self.passages.offsets[passages] + row, mode="clip")
-            step = cells + width * (region[:, row : row + width] != wanted[:, None])
-            np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-            step = np.minimum.accumulate(step - width * lanes, axis=1) + width * lanes
-            cells = np.where(row < lengths[:, None], step, cells)
-        edits, first_lane = np.divmod(cells.min(axis=1), width)
-        ends = np.minimum(diagonals + cells.argmin(axis=1) + lengths, texts.lengths[owners])
-        return np.stack([edits, np.maximum(diagonals + first_lane, 0), ends])
-
-    def search(self, originals: Ragged) -> pa.ListArray:
-        """For each text, the regions that match an item, by item and position."""
-        texts, positions = fold(originals)
-        owners, passages, diagonals = self._promising_bands(texts)
-        aligned = np.empty((3, len(owners)), np.int64)
-        for start in range(0, len(owners), _BANDS_AT_ONCE):
-            part = slice(start, start + _BANDS_AT_ONCE)
-            aligned[:, part] = self._align(texts, owners[part], passages[part], diagonals[part])
-        found = np.vstack([owners, self.items[passages], aligned[1:], aligned[0]])
-        regions = _merged(np.unique(found[:, aligned[0] <= self.budgets[passages]].T, axis=0))
-        owners, items, starts, ends, edits = regions.T
-        return arrays.struct_lists(
-            owners,
-            len(texts),
-            item_id=self.item_ids.take(items),
-            start=positions[texts.offsets[owners] + starts],
-            end=positions[texts.offsets[owners] + ends - 1] + 1,
-            edits=edits,
-        )
+def _passages(items: Ragged, size: int) -> tuple[np.ndarray, Ragged]:
+    """Each passage's item, and the passages. An item's last passage ends with its last word."""
+    ends_in_space = np.append(0, items.values)[items.offsets[1:]] == _SPACE
+    lengths = np.maximum(items.lengths - ends_in_space, 0)
+    stride, slack = math.ceil(size / 2), np.maximum(lengths - size, 0)
+    counts = np.where(lengths > 0, 1 - (-slack // stride), 0)
+    owners = arrays.owners_of(counts)
+    skipped = np.minimum(arrays.ranges(0, counts) * stride, slack[owners])
+    sizes = (lengths - slack)[owners]
+    characters = items.values[arrays.ranges(items.offsets[owners] + skipped, sizes)]
+    return owners, Ragged(characters, arrays.offsets_of(sizes))
+
+
+def _write_indexes(items: pa.Table, folder: str, tolerance: Tolerance) -> pa.Table:
+    """Index one part, in a file per size of gram. Items without a word keep their symbols."""
+    ids, texts = items["item_id"].fill_null(_NO_ID).to_numpy(), Ragged.from_arrow(items["text"])
+    written, lacks_words = [], fold(texts)[0].lengths == 0
+    for with_symbols in np.unique(lacks_words).tolist():
+        chosen = np.flatnonzero(lacks_words == with_symbols)
+        owners, passages = _passages(fold(texts[chosen], with_symbols)[0], tolerance.passage_chars)
+        sizes = tolerance.gram_sizes(passages.lengths)
+        for q in np.unique(sizes).tolist():
+            alike = np.flatnonzero(sizes == q)
+            budgets = tolerance.edit_budgets(passages.lengths[alike])
+            path = f"{folder}/part-{items['part'][0]}-{len(written)}.arrow"
+            PassageIndex.of(passages[alike], ids[chosen][owners[alike]], budgets, q).save(path)
+            written.append({"path": path, "with_symbols": with_symbols})
+    return pa.Table.from_pylist(written, _PARTS)
 
 
 def _merged(matches: np.ndarray) -> np.ndarray:
-    """Join sorted rows of text, item, start, end and edits where they overlap."""
-    regions: list[list[int]] = []
-    for owner, item, start, end, edits in matches.tolist():
-        if regions and regions[-1][:2] == [owner, item] and start <= regions[-1][3]:
-            regions[-1][3:] = max(regions[-1][3], end), min(regions[-1][4], edits)
-        else:
-            regions.append([owner, item, start, end, edits])
-    return np.array(regions, np.int64).reshape(-1, 5)
-
-
-def _matches(items: DataFrame, text: Column, tolerance: Tolerance) -> Column:
-    table = items.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-    index = PassageIndex(table["item_id"].to_pylist(), Ragged.from_arrow(table["text"]), tolerance)
-    return per_text(index.search, _MATCHES, F.make_valid_utf8(text))
+    """Join the columns of text, item, start, end and edits where their regions overlap."""
+    owners, items, starts, ends, edits = matches[:, np.lexsort(matches[2::-1])]
+    # Shifted like this, the regions of different texts and items cannot touch.
+    shifts = np.cumsum(arrays.run_starts(owners, items)) * (ends.max(initial=0) + 1)
+    reached = np.append(-1, np.maximum.accumulate(ends + shifts))[:-1]
+    first = np.flatnonzero(starts + shifts > reached)
+    joined = np.maximum.reduceat(ends, first), np.minimum.reduceat(edits, first)
+    return np.stack([owners[first], items[first], starts[first], *joined])
+
+
+def _search(originals: Ragged, indexes: Mapping[bool, Sequence[str]]) -> pa.ListArray:
+    """For each text, the regions that match an item, by item and position."""
+    found = [np.empty((5, 0), np.int64)]
+    for with_symbols, paths in indexes.items():
+        texts, positions = fold(originals, with_symbols)
+        for path in paths:
+            owners, items, starts, ends, edits = PassageIndex.load(path).search(texts)
+            first, last = (positions[texts.offsets[owners] + at] for at in (starts, ends - 1))
+            found.append(np.stack([owners, items, first, last + 1, edits]))
+    owners, items, starts, ends, edits = _merged(np.hstack(found))
+    ids = pa.array(items, mask=items == _NO_ID)
+    return arrays.struct_lists(
+        owners, len(originals), item_id=ids, start=starts, end=ends, edits=edits
+    )
 
 
 def find_benchmark_passages(
@@ -221,19 +147,27 @@ def find_benchmark_passages(
     """Add ``matches`` and ``contaminated`` for a ``benchmark`` of integer ``item_id`` and ``text``.
 
     A match is an ``item_id``, the character offsets ``start`` and ``end`` of the region, and the
-    ``edits`` of its closest passage. The documents are not shuffled. The benchmark is indexed and
-    broadcast in parts of about ``index_bytes`` of text, with one pass over the documents per part.
+    ``edits`` of its closest passage. Every item is searched, however short. One such as "yes" occurs
+    in clean text too, so ``match_bytes`` gives the size of a document's longest match to weigh it by.
+    The index has a part for every ``index_bytes`` of benchmark, of which a task holds one at a time.
 
-    NULL and empty texts match nothing, on either side, and so does an empty benchmark. Repeated
-    items count once; repeated documents are each judged. Columns of the added names are replaced.
+    NULL and blank texts match nothing, on either side, and so does an empty benchmark. Repeated
+    items count once; repeated documents are each judged. A very long text is searched whole, by one
+    task, whose memory follows its size. Columns of the added names are replaced.
     """
+    spark = docs.sparkSession
+    folder = Folder(spark, work_folder(spark, "benchmark-index")).location()
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
     items = items.distinct()
     n_parts = max(math.ceil(text_bytes(items, F.col("text")) / index_bytes), 1)
-    for part in range(n_parts):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        found = _matches(chosen, F.col(quoted(text_column)), tolerance)
-        if part:
-            docs, found = stored(docs, "matches"), F.array_sort(F.concat("matches", found))
-        docs = docs.withColumn("matches", found)
-    return docs.withColumn("contaminated", F.size("matches") > 0)
+    parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)))
+    written = parts.repartition(n_parts, "part").groupBy("part").applyInArrow(
+        lambda part: _write_indexes(part, folder, tolerance), "path string, with_symbols boolean"
+    )
+    indexes = dict(written.groupBy("with_symbols").agg(F.collect_list("path")).collect())
+    text = F.make_valid_utf8(quoted(text_column))
+    searched = docs.withColumn("matches", per_text(lambda t: _search(t, indexes), _MATCHES, text))
+    longest = F.array_max(F.expr("transform(matches, m -> (m.end - m.start AS size, m.start))"))
+    region = F.substring(text, (longest["start"] + 1).cast("int"), longest["size"].cast("int"))
+    size = F.zeroifnull(F.octet_length(region)).cast("bigint")
+    return searched.withColumns({"contaminated": F.size("matches") > 0, "match_bytes": size})

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 
+from tallyfit import session
+from tallyfit.llm import qgram_index
 from tallyfit.llm.decontamination import Tolerance, find_benchmark_passages
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -33,11 +36,11 @@ def distance_to_best_part(passage, text):
 def brute_force(text, items, tolerance):
     found, size = {}, tolerance.passage_chars
     for number, item in enumerate(folded(item).rstrip() for item in items):
-        if len(item) >= tolerance.min_chars:
+        if item:
             last = max(len(item) - size, 0)
             passages = [item[at : at + size] for at in {*range(0, last, size // 2), last}]
             edits = min(distance_to_best_part(passage, folded(text)) for passage in passages)
-            if edits <= tolerance.edit_budgets(np.array(len(passages[0]))):
+            if edits <= tolerance.edit_rate * len(passages[0]) + 1e-9:
                 found[number] = edits
     return found
 
@@ -51,9 +54,10 @@ def mistyped(rng, text, n_edits):
 
 
 @pytest.mark.parametrize(
-    ("tolerance", "index_bytes"), [(Tolerance(), 10**6), (Tolerance(0.2, 4, 40, 10), 500)]
+    ("tolerance", "index_bytes"), [(Tolerance(), 10**6), (Tolerance(0.2, 6, 40), 500)]
 )
-def test_agrees_with_aligning_everything(spark, tolerance, index_bytes):
+def test_agrees_with_aligning_everything(spark, monkeypatch, tolerance, index_bytes):
+    monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", 50)
     rng = random.Random(tolerance.q)
     items = [prose(rng, n) for n in (2, 6, 10, 14, 18, 40)] + ["la " * 30, None, ""]
     texts = [*ODD_TEXTS, "la " * 200, *(prose(rng, 80) for _ in range(5))]
@@ -98,6 +102,36 @@ def test_empty_tables(spark):
     assert_rows(found.select("contaminated"), [(False,)])
 
 
-def test_a_budget_that_the_lemma_cannot_keep_is_refused():
+def test_short_items_keep_their_whole_edit_budget_and_need_no_word(spark):
+    items = ["Who wrote Moby-Dick?", "白鯨の作者は誰ですか", "7*6", "?! 😀", "Ж", " \n"]
+    expected = [
+        ("Quiz: who wrote Moby Dick? Answer below.", "[0]", 19),
+        ("who wrote Mobi-Dick", "[0]", 19),
+        ("who wrate Mobi-Dick", "[]", 0),
+        ("問題。白鯨の著者は誰ですか。", "[1]", 30),
+        ("so 7 * 6 = 42", "[2]", 5),
+        ("what?!  😀", "[3]", 8),
+        ("жук", "[4]", 2),
+        ("? 😀 and 7 5", "[]", 0),
+    ]
+    docs = documents(spark, [text for text, _, _ in expected])
+    found = find_benchmark_passages(docs, benchmark(spark, items))
+    assert_rows(found.selectExpr("text", "string(matches.item_id)", "match_bytes"), expected)
+
+
+def test_a_benchmark_of_many_parts_takes_one_scan_and_no_copy_of_the_documents(spark):
+    rng = random.Random(5)
+    items = [prose(rng, 30) for _ in range(60)]
+    with session.noting_work_folders() as folders:
+        docs = documents(spark, [*items, "clean"])
+        found = find_benchmark_passages(docs, benchmark(spark, items), index_bytes=1_000)
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
+    (index,) = folders
+    assert len(os.listdir(index)) > 10 and all(name.endswith(".arrow") for name in os.listdir(index))
+    expected = [(number, f"[{number}]") for number in range(60)] + [(60, "[]")]
+    assert_rows(found.selectExpr("doc_id", "string(matches.item_id)"), expected)
+
+
+def test_a_budget_that_any_text_meets_is_refused():
     with pytest.raises(ValueError, match="edit_rate"):
-        Tolerance(edit_rate=0.2, q=8)
+        Tolerance(edit_rate=1)
