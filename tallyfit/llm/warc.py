@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfit.errors import StorageError
 from tallyfit.llm import warc_records
-from tallyfit.llm.support import arrays, files
+from tallyfit.llm.support import arrays
 from tallyfit.llm.support.blocks import parts_for
 from tallyfit.llm.support.joins import attach
 from tallyfit.llm.warc_records import DamagedArchive
-from tallyfit.session import stored
+from tallyfit.session import fetch, small_frame, stored
+from tallyfit.sources import task_files
+from tallyfit.sources.folder import Folder
 
 ARCHIVE_BYTES = 2**30
 SPLIT_BYTES = 4 * 2**20
+MAX_SOURCE_FOLDERS = 50_000
 INDEX_SUFFIX = ".idx"
 PAGE_ID_FIELD = "Page-ID"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -85,7 +89,7 @@ def _page_record(page: dict, date: str) -> bytes:
 def _write_streams(records: Iterator[bytes], folder: str, archive_bytes: int) -> Iterator[dict]:
     for first in records:
         path, n_records = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0
-        with files.create_file(path) as file, gzip.GzipFile("", "wb", 1, file) as stream:
+        with task_files.create_file(path) as file, gzip.GzipFile("", "wb", 1, file) as stream:
             for record in chain([first], records):
                 stream.write(record)
                 n_records += 1
@@ -101,7 +105,8 @@ def write_archives(
 
     Of the pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id
     is a response and the others revisit it. Rows that tie for it are all responses, and a missing
-    id is the smallest. NULL html is an empty payload, and other columns are ignored.
+    id is the smallest. NULL html is an empty payload, and other columns are ignored. A very long
+    page is one record, which a task holds whole. An empty table gives no file.
 
     The result lists each file's ``path`` and ``n_records``. Use it rather than the folder, where
     a task that was lost and repeated can leave a second copy of a file.
@@ -118,6 +123,7 @@ def write_archives(
     planned = attach(rows, stored(latest.drop("n"), "repeated-payloads"), "content").selectExpr(
         "page_id", "url", "payload", "digest", "nullif(latest, page_id) AS original_id"
     )
+    folder = Folder(pages.sparkSession, folder).location()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +157,9 @@ def normalise_file(source: str, folder: str, level: int = 6) -> dict:
     outcome = {"source": source, "path": f"{folder}/{name}", "n_records": 0, "problem": None}
     # The index is completed last, so an archive that has one is whole.
     with (
-        files.open_file(source) as file,
-        files.create_file(outcome["path"] + INDEX_SUFFIX) as index,
-        files.create_file(outcome["path"]) as archive,
+        task_files.open_file(source) as file,
+        task_files.create_file(outcome["path"] + INDEX_SUFFIX) as index,
+        task_files.create_file(outcome["path"]) as archive,
     ):
         try:
             for member, entry in _members(gzip.GzipFile("", "rb", fileobj=file), level):
@@ -166,29 +172,50 @@ def normalise_file(source: str, folder: str, level: int = 6) -> dict:
     return outcome
 
 
-def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
+def _located(paths: DataFrame) -> DataFrame:
+    """Each ``path`` as tasks can open it. Spark's driver looks up their few distinct folders."""
+    spark, name = paths.sparkSession, "substring_index(path, '/', -1)"
+    split = paths.selectExpr(f"left(path, length(path) - length({name})) AS folder", f"{name} AS name")
+    folders = fetch(split.select("folder").distinct(), MAX_SOURCE_FOLDERS, "folders of archives")
+    found = [
+        {"folder": folder, "location": Folder(spark, folder or ".").location()}
+        for folder in folders[0].to_pylist()
+    ]
+    locations = small_frame(spark, found, dict.fromkeys(["folder", "location"], pa.string()))
+    return split.join(F.broadcast(locations), "folder").selectExpr("location || '/' || name AS path")
+
+
+def normalise_archives(
+    archives: DataFrame, folder: str, level: int = 4, salvage: bool = False
+) -> DataFrame:
     """Rewrite the gzip WARC files named in ``path`` into ``folder``, with a member per record.
 
     Next to each lies its index, with a line of JSON per record. The result has each file's
-    ``source``, new ``path`` and ``n_records``. A damaged file keeps the records before the damage,
-    and ``problem`` says what is wrong. NULL and repeated paths are left out. The names follow from
-    the sources, so doing a file again replaces its earlier output.
+    ``source``, new ``path`` and ``n_records``. A damaged file is an error. With ``salvage`` it
+    keeps the records before the damage instead, and ``problem`` says what is wrong. NULL and
+    repeated paths are left out. The names follow from the sources, so doing a file again replaces
+    its earlier output.
     """
-    schema = _arrow(_NORMALISED)
+    schema, target = _arrow(_NORMALISED), Folder(archives.sparkSession, folder)
+    target.create()
+    folder = target.location()
 
     def normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             yield pa.RecordBatch.from_pylist([normalise_file(source, folder, level)], schema)
 
-    paths = archives.select("path").dropna().distinct()
+    paths = _located(archives.select("path").dropna()).distinct()
     spread = paths.repartitionByRange(max(paths.count(), 1), "path")
-    return stored(spread.mapInArrow(normalise, _NORMALISED), "normalised-archives")
+    outcomes = stored(spread.mapInArrow(normalise, _NORMALISED), "normalised-archives")
+    if not salvage and (damaged := outcomes.dropna(subset="problem").first()):
+        raise StorageError(f"{damaged.source} is damaged: {damaged.problem}")
+    return outcomes
 
 
 def _read_members(entries: pa.Table, folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The records at some index entries of one archive, in batches of bounded size."""
     entries = entries.sort_by("offset")
-    with files.open_file(f"{folder}/{entries['archive'][0]}") as file:
+    with task_files.open_file(f"{folder}/{entries['archive'][0]}") as file:
         stream = io.BufferedReader(file, 2**20)
         for part in arrays.bounded_slices(entries["size"].to_numpy(), SPLIT_BYTES):
             rows = [_read_member(stream, entry) for entry in entries[part].to_pylist()]
@@ -209,11 +236,8 @@ def _read_member(stream: BinaryIO, entry: dict) -> dict:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecar indexes of a folder of normalised archives, with a row per record."""
-    system, within = files.locate(folder)
-    if system.get_file_info(within).type == pa.fs.FileType.NotFound:
-        return spark.createDataFrame(_arrow(_INDEX).empty_table())
-    return spark.read.json(folder, _INDEX, pathGlobFilter=f"*{INDEX_SUFFIX}")
+    """The sidecar indexes of a folder, with a row per record. A missing folder is an error."""
+    return spark.read.json(folder, _INDEX, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
 
 
 def read_archives(index: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -221,7 +245,7 @@ def read_archives(index: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES)
 
     A task reads about ``split_bytes`` of an archive at a time, however large the archive is.
     """
-    schema = _arrow(_RECORDS)
+    schema, folder = _arrow(_RECORDS), Folder(index.sparkSession, folder).location()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _read_members(pa.Table.from_batches(batches), folder, schema)
@@ -254,3 +278,24 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     resolved = attach(revisits, stored(targets, "revisited"), "refers_to_record")
     return described.filter(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+
+
+def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write pages to splittable archives in a new folder, and return the records as read back.
+
+    The pages are counted against the records written, normalised and read. Any difference is an
+    error, also where a file has lost whole records and still looks sound.
+    """
+    written, indexed = write_archives(pages, f"{folder}/streams"), f"{folder}/indexed"
+    normalised = normalise_archives(written, indexed)
+    records = resolve_revisits(read_archives(read_index(pages.sparkSession, indexed), indexed))
+    counts = {
+        "given": pages.count(),
+        "written": written.agg(F.sum("n_records")).first()[0] or 0,
+        "normalised": normalised.agg(F.sum("n_records")).first()[0] or 0,
+        "read": records.count(),
+    }
+    if len(set(counts.values())) > 1:
+        account = ", ".join(f"{n:,} {step}" for step, n in counts.items())
+        raise StorageError(f"the records in {folder} do not add up: {account}")
+    return records

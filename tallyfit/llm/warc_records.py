@@ -7,7 +7,6 @@ from typing import BinaryIO, NamedTuple
 
 VERSION = b"WARC/1.1"
 RECORD_END = b"\r\n\r\n"
-_MAX_HEAD_BYTES = 2**24
 _READ_BYTES = 2**20
 
 
@@ -40,7 +39,7 @@ def _block(stream: BinaryIO, size: int) -> Iterator[bytes]:
 
 def _head(stream: BinaryIO, first_line: bytes) -> tuple[bytes, dict[str, str]]:
     head, fields, name = bytearray(first_line), {}, None
-    while (line := stream.readline(_MAX_HEAD_BYTES - len(head))) not in (b"\r\n", b"\n"):
+    while (line := stream.readline()) not in (b"\r\n", b"\n"):
         if not line.endswith(b"\n"):
             raise DamagedArchive("a record's head does not end")
         head += line

@@ -9,7 +9,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from tallyfit.errors import StorageError
 from tallyfit.llm import warc
 from tallyfit.llm.warc_records import record_bytes
 from tests.helpers import assert_rows, column, frame
@@ -25,8 +27,9 @@ RECORDS = [
 
 def normalised(tmp_path, content):
     (tmp_path / "in.warc.gz").write_bytes(content)
-    outcome = warc.normalise_file(f"file://{tmp_path}/in.warc.gz", f"{tmp_path}/out")
-    archive, index = Path(outcome["path"]).read_bytes(), Path(outcome["path"] + warc.INDEX_SUFFIX)
+    outcome = warc.normalise_file(f"file://{tmp_path}/in.warc.gz", f"file:{tmp_path}/out")
+    path = outcome["path"].removeprefix("file:")
+    archive, index = Path(path).read_bytes(), Path(path + warc.INDEX_SUFFIX)
     entries = [json.loads(line) for line in index.read_text().splitlines()]
     members = [gzip.decompress(archive[e["offset"] :][: e["length"]]) for e in entries]
     assert sum(entry["length"] for entry in entries) == len(archive)
@@ -97,3 +100,46 @@ def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     assert_rows(warc.resolve_revisits(round_trip(spark, [], tmp_path)), [])
+
+
+def without_last_record(content):
+    return gzip.compress(gzip.decompress(content).rpartition(b"WARC/1.1")[0])
+
+
+@pytest.mark.parametrize(
+    ("damage", "message"),
+    [
+        (lambda content: content[: len(content) // 2], "is damaged"),
+        (without_last_record, "20 given, 20 written, 19 normalised, 19 read"),
+    ],
+    ids=["cut in half", "a whole record gone"],
+)
+def test_a_lost_record_is_an_error(spark, tmp_path, monkeypatch, damage, message):
+    write = warc.write_archives
+
+    def write_and_damage(pages, folder):
+        written, victim = write(pages, folder), next(Path(folder).iterdir())
+        victim.write_bytes(damage(victim.read_bytes()))
+        return written
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    pages = frame(spark, PAGES, [(number, None, f"page {number}", 0) for number in range(20)])
+    with pytest.raises(StorageError, match=message):
+        warc.archive_pages(pages, str(tmp_path))
+
+
+def test_a_damaged_archive_is_salvaged_only_on_request(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS))[:-5_000])
+    paths = frame(spark, "path string", [f"{tmp_path}/cut.warc.gz", f"file:{tmp_path}/cut.warc.gz"])
+    outcomes = warc.normalise_archives(paths, f"{tmp_path}/out", salvage=True)
+    assert_rows(outcomes.selectExpr("n_records", "problem IS NOT NULL"), [(3, True)])
+
+
+def test_a_head_of_any_size_is_read(tmp_path):
+    record = record_bytes({"WARC-Target-URI": "x" * 20_000_000}, b"body")
+    assert normalised(tmp_path, gzip.compress(record * 2, 1))[2] == [record] * 2
+
+
+def test_a_missing_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warc.read_index(spark, f"{tmp_path}/nowhere")
