@@ -3,8 +3,8 @@
 Tokens are the words of a text with A to Z in lower case, then an end mark, which also serves as the
 context of the first word. An n-gram that was seen has its Good-Turing discounted count over the
 count of its context. Any other has the context's backoff weight times the probability under the
-next shorter context, and what the unigrams leave over is the probability of an unknown word
-(Katz 1987). Nothing is pruned.
+next shorter context (Katz 1987). What the unigrams leave over is shared among all unknown words by
+their ``spelling``. Nothing is pruned.
 
 Each order has three Parquet tables with matching rows: ``grams``, ``probabilities`` and, below the
 highest order, ``backoffs``. They are partitioned by a hash of the whole n-gram, so a frequent
@@ -14,8 +14,9 @@ reads that partition whole, and writing it again gives the same file. ``katz_sco
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,25 +26,26 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.support import arrays, files, hashing, packets, texts
+from tallyfit.llm.spelling import N_PAIRS, Spelling, byte_pairs
+from tallyfit.llm.support import arrays, hashing, packets, texts
 from tallyfit.llm.support.arrays import Ragged
-from tallyfit.llm.support.blocks import parts_for, text_bytes
+from tallyfit.llm.support.blocks import BLOCK_BYTES, parts_for, text_bytes
 from tallyfit.llm.support.memory import reuse_freed_memory
+from tallyfit.llm.support.routing import MESSAGE, PACKETS, Route, add_up, received
 from tallyfit.session import stored, work_folder
+from tallyfit.sources import task_files
+from tallyfit.sources.folder import Folder
 
-END = "\n"
+END = b"\n"
 SHARD_BYTES = 8 * 2**20
-CHUNK_BYTES = 4 * 2**20
 # Taken from counts that Good-Turing leaves whole, so that no context rules out a continuation.
 RESERVE = 0.01
-# ``token_count`` is how often the n-gram's last token occurs at all.
 _TABLES = {
     "grams": pa.schema({"gram": pa.large_binary(), "count": pa.int64()}),
-    "probabilities": pa.schema({"log_prob": pa.float64(), "token_count": pa.int64()}),
+    "probabilities": pa.schema({"log_prob": pa.float64()}),
     "backoffs": pa.schema({"log_backoff": pa.float64()}),
 }
-_PACKETS = "shard bigint, packet binary"
-_MESSAGES = f"{_PACKETS}, sender bigint, is_note boolean"
+_TALLIES = "length bigint, count bigint, n_grams bigint, n_tokens bigint"
 
 
 @dataclass(frozen=True)
@@ -53,170 +55,168 @@ class Level:
     order: int
     folder: str
     n_shards: int
-    n_tokens: int
-    n_distinct: int
-    discounts: tuple[float, ...]
+    n_tokens: int = 0
+    n_distinct: int = 0
+    discounts: tuple[float, ...] = (RESERVE,)
     """What is taken from a count of 1, 2 and so on; the last holds for all higher counts."""
-    left_over: float
-    """The share of all counts that the discounts take; for unigrams, that of an unknown word."""
-    heavy_shards: Mapping[int, float]
-    """The share of the tokens in each partition that has more than twice its due."""
+    left_over: float = 1.0
+    """The share of all counts that the discounts take; for unigrams, that of the unknown words."""
+
+    def _path(self, table: str, shard: int) -> str:
+        return f"{self.folder}/order-{self.order}/{table}/shard={shard}/rows.parquet"
+
+    def write(self, table: str, shard: int, *columns: pa.Array | np.ndarray) -> None:
+        """Write one partition of a table."""
+        rows = pa.table(list(columns), schema=_TABLES[table])
+        task_files.write_parquet(self._path(table, shard), rows)
 
     def column(self, shard: int, name: str) -> pa.Array:
         """A column of one partition, from the table that has it."""
         table = next(table for table, schema in _TABLES.items() if name in schema.names)
-        return files.read_parquet(_path(self.folder, table, shard), [name])[0].combine_chunks()
+        return task_files.read_parquet(self._path(table, shard), [name])[0].combine_chunks()
 
     def discounts_of(self, counts: np.ndarray) -> np.ndarray:
         """What is taken from each of these counts."""
         return np.take(self.discounts, counts - 1, mode="clip")
 
-
-def _path(folder: str, table: str, shard: int) -> str:
-    return f"{folder}/{table}/shard={shard}/rows.parquet"
+    def log_probs(self, counts: np.ndarray, context_counts: np.ndarray | int) -> np.ndarray:
+        """The log10 probabilities of n-grams that were seen, as their contexts were, so often."""
+        return np.log10((counts - self.discounts_of(counts)) / context_counts)
 
 
-def _write(folder: str, table: str, shard: int, *columns: pa.Array | np.ndarray) -> None:
-    files.write_parquet(_path(folder, table, shard), pa.table(list(columns), schema=_TABLES[table]))
-
-
-def shards_of(grams: pa.Array, n_shards: int) -> np.ndarray:
+@dataclass(frozen=True)
+class KatzModel:
+    """A level per order, and how the words are spelt."""
+
+    levels: tuple[Level, ...]
+    spelling: Spelling
+    known_share: float
+    """The probability that ``spelling`` gives to the words that were seen."""
+
+    def up_to(self, order: int) -> KatzModel:
+        """The model without its higher orders."""
+        return replace(self, levels=self.levels[:order])
+
+    def unknown_log_probs(self, words: pa.Array) -> np.ndarray:
+        """The log10 probabilities of words that were not seen, without any context."""
+        share = math.log10(self.levels[0].left_over / (1 - self.known_share))
+        return share + self.spelling.scores(Ragged.from_arrow(words))
+
+
+class Grams:
+    """The n-grams of some texts, each of which is laid out as the end mark, words and end mark."""
+
+    def __init__(self, chunk: Ragged, order: int) -> None:
+        words = texts.words(texts.lower_ascii(chunk))
+        vocabulary, codes = arrays.distinct_strings(words.strings())
+        self.vocabulary = pa.concat_arrays([pa.array([END], vocabulary.type), vocabulary])
+        self.offsets = arrays.offsets_of(words.counts + 2)
+        tokens = np.zeros(self.offsets[-1], np.int64)
+        tokens[arrays.ranges(self.offsets[:-1] + 1, words.counts)] = codes + 1
+        # Per order, the number of the n-gram that ends at each place; -1 too close to the start.
+        self.numbers, self._parts = [tokens], []
+        n_before = arrays.ranges(0, words.counts + 2)
+        for length in range(1, order):
+            places, numbers = np.flatnonzero(n_before >= length), np.full_like(tokens, -1)
+            pairs = self.numbers[-1][places - 1] << 32 | tokens[places]
+            parts, numbers[places] = np.unique(pairs, return_inverse=True)
+            self.numbers.append(numbers)
+            self._parts.append(parts)
+
+    @property
+    def n_distinct(self) -> np.ndarray:
+        """How many distinct n-grams there are of each order."""
+        return np.array([len(self.vocabulary), *map(len, self._parts)])
+
+    def counts(self) -> np.ndarray:
+        """How often each distinct n-gram occurs, order by order."""
+        counts = np.concatenate([np.bincount(numbers[numbers >= 0]) for numbers in self.numbers])
+        counts[0] -= len(self.offsets) - 1
+        return counts
+
+    def spelt(self) -> tuple[Ragged, np.ndarray]:
+        """The distinct n-grams, order by order, with spaces between their tokens; and the orders."""
+        grams, space = [self.vocabulary], pa.scalar(b" ", self.vocabulary.type)
+        for parts in self._parts:
+            halves = grams[-1].take(parts >> 32), self.vocabulary.take(parts & 0xFFFFFFFF)
+            grams.append(pc.binary_join_element_wise(*halves, space))
+        orders = (arrays.owners_of(self.n_distinct) + 1).astype(np.uint8)
+        return Ragged.from_arrow(pa.concat_arrays(grams)), orders
+
+
+def shards_of(grams: Ragged, n_shards: int) -> np.ndarray:
     """The partition of each n-gram."""
-    return hashing.shard_of(hashing.string_hashes(Ragged.from_arrow(grams)), n_shards)
-
-
-def contexts_of(grams: pa.Array) -> pa.Array:
-    """Each n-gram without its last token."""
-    return pc.list_element(pc.split_pattern(grams, " ", max_splits=1, reverse=True), 0)
-
-
-def shortened(grams: pa.Array) -> pa.Array:
-    """Each n-gram without its first token."""
-    return pc.list_element(pc.split_pattern(grams, " ", max_splits=1), 1)
-
-
-def has_order(grams: pa.Array, order: int) -> np.ndarray:
-    """Which n-grams have this many tokens. Those at the start of a text can have fewer."""
-    if order <= 2:
-        return np.ones(len(grams), bool)
-    return pc.count_substring(grams, " ").to_numpy() == order - 1
-
-
-def grams_of(chunk: Ragged, order: int) -> tuple[pa.Array, Ragged]:
-    """The distinct n-grams of some texts, and per text the number of the one at each token."""
-    words = texts.words(texts.lower_ascii(chunk))
-    vocabulary, codes = arrays.distinct_strings(words.strings())
-    end, absent = len(vocabulary), len(vocabulary) + 1
-    vocabulary = pa.concat_arrays([vocabulary, pa.array([END, None], vocabulary.type)])
-    # Each text is laid out as: no token (order times), the end mark, its words, the end mark.
-    layout = arrays.offsets_of(words.counts + order + 2)
-    firsts = layout[:-1] + order + 1
-    tokens = np.full(layout[-1], absent)
-    tokens[firsts - 1] = tokens[layout[1:] - 1] = end
-    tokens[arrays.ranges(firsts, words.counts)] = codes
-
-    places = arrays.ranges(firsts, words.counts + 1)
-    numbers = tokens[places - order + 1]
-    columns = [np.arange(absent if order == 1 else absent + 1)]
-    for back in reversed(range(order - 1)):
-        pairs, numbers = np.unique(numbers << 32 | tokens[places - back], return_inverse=True)
-        columns = [*(column[pairs >> 32] for column in columns), pairs & 0xFFFFFFFF]
-    space = pa.scalar(b" ", vocabulary.type)
-    grams = pc.binary_join_element_wise(*map(vocabulary.take, columns), space, null_handling="skip")
-    return grams, Ragged(numbers, arrays.offsets_of(words.counts + 1))
-
-
-def _by_shard(grams: pa.Array, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts n-grams by partition and otherwise leaves them, and those partitions."""
-    keys = np.sort(shards_of(grams, n_shards) << 32 | np.arange(len(grams)))
-    return keys & 0xFFFFFFFF, keys >> 32
+    return hashing.shard_of(hashing.string_hashes(grams), n_shards)
 
 
 def _count(
-    batches: Iterable[pa.RecordBatch], order: int, n_shards: int
+    batches: Iterable[pa.RecordBatch], order: int, n_shards: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     reuse_freed_memory()
     for batch in batches:
-        for chunk in Ragged.from_arrow(batch["text"]).chunks(CHUNK_BYTES):
-            grams, numbers = grams_of(chunk, order)
-            whole = has_order(grams, order)
-            grams, counts = grams.filter(whole), np.bincount(numbers.values)[whole]
-            places, shards = _by_shard(grams, n_shards)
-            records = [Ragged.from_arrow(grams.take(places)), counts[places].astype(np.uint32)]
-            yield pa.record_batch(packets.deal(shards, records))
+        for chunk in Ragged.from_arrow(batch["text"]).chunks(BLOCK_BYTES):
+            found = Grams(chunk, order)
+            grams, orders = found.spelt()
+            places, shards = arrays.sorted_stably(shards_of(grams, n_shards))
+            records = [grams, orders, found.counts().astype(np.uint32)]
+            yield pa.record_batch(route.deal(shards, [column[places] for column in records]))
 
 
-def _store_counts(partial_counts: pa.Table, folder: str, max_count: int) -> pa.Table:
-    """Write a partition, and tally its tokens, its n-grams, and those with each small count."""
+def _store_counts(partial_counts: pa.Table, levels: Iterable[Level], max_count: int) -> pa.Table:
+    """Write a partition, and tally its n-grams and tokens by count, with all high counts as one."""
     reuse_freed_memory()
-    shard = partial_counts["shard"][0].as_py()
-    (grams, counts), _ = packets.gather(partial_counts.sort_by("packet")["packet"])
-    distinct, numbers = arrays.distinct_strings(grams.to_binary())
-    counts = np.bincount(numbers, counts).astype(np.int64)
-    _write(folder, "grams", shard, distinct, counts)
-    n_small = np.bincount(counts[counts <= max_count + 1], minlength=max_count + 2)[1:]
-    return pa.table({"shard": [shard], "tallies": [[counts.sum(), len(counts), *n_small]]})
-
-
-def _messages(shards: pa.Array, contents: pa.Array, sender: int, is_note: bool = False) -> pa.Table:
-    columns = [shards, contents, pa.repeat(sender, len(shards)), pa.repeat(is_note, len(shards))]
-    return pa.table(columns, ["shard", "packet", "sender", "is_note"])
-
-
-def _ask_for_parts(shard: int, level: Level) -> pa.Table:
+    shard, tallies = partial_counts["shard"][0].as_py(), []
+    (grams, orders, counts), _ = packets.gather(partial_counts["packet"])
+    for level in levels:
+        distinct, numbers = arrays.distinct_strings(grams.to_binary().filter(orders == level.order))
+        totals = np.bincount(numbers, counts[orders == level.order]).astype(np.int64)
+        # In the order of their hashes, the rows do not depend on how the counts arrived.
+        places = hashing.string_hashes(Ragged.from_arrow(distinct), seed=1).argsort()
+        level.write("grams", shard, distinct.take(places), totals[places])
+        classes = np.minimum(totals, max_count + 2)
+        sizes = np.bincount(classes), np.bincount(classes, totals).astype(np.int64)
+        keys = np.full(len(sizes[0]), level.order), np.arange(len(sizes[0]))
+        tallies.append(pa.table([*keys, *sizes], ["length", "count", "n_grams", "n_tokens"]))
+    return pa.concat_tables(tallies)
+
+
+def _ask_for_parts(shard: int, level: Level, route: Route) -> pa.Table:
     """Send the distinct contexts and shortened forms of a partition to those of the order below.
 
-    A note to the partition itself says which two of them each n-gram has.
+    The notes say which two of them each n-gram has, and where they went.
     """
     reuse_freed_memory()
     grams = level.column(shard, "gram")
-    parts, numbers = arrays.distinct_strings(
-        pa.concat_arrays([contexts_of(grams), shortened(grams)])
-    )
-    places, shards = _by_shard(parts, level.n_shards)
-    asked = packets.deal(shards, [Ragged.from_arrow(parts.take(places))])
-    note = packets.pack(np.split(np.argsort(places).astype(np.uint32)[numbers], 2))
-    return pa.concat_tables(
-        [
-            _messages(*asked.values(), shard),
-            _messages(pa.array([shard]), pa.array([note]), shard, True),
-        ]
-    )
-
-
-def _describe_parts(messages: pa.Table, below: Level) -> pa.Table:
-    """Answer with each part's row in this partition, its count, probability and token count."""
-    shard, (asked, notes) = messages["shard"][0].as_py(), packets.split_notes(messages, "sender")
-    if len(asked) == 0:
-        return notes
-    (parts,), offsets = packets.gather(asked["packet"])
+    contexts = pc.list_element(pc.split_pattern(grams, " ", max_splits=1, reverse=True), 0)
+    shortened = pc.list_element(pc.split_pattern(grams, " ", max_splits=1), 1)
+    distinct, numbers = arrays.distinct_strings(pa.concat_arrays([contexts, shortened]))
+    parts = Ragged.from_arrow(distinct)
+    places, shards = arrays.sorted_stably(shards_of(parts, level.n_shards))
+    notes = [*np.split(places.argsort()[numbers], 2), shards]
+    return route.send(shard, shards, [parts[places]], [note.astype(np.uint32) for note in notes])
+
+
+def _describe_parts(parts: Ragged, below: Level) -> np.ndarray:
+    """Each part's row in its partition, its count and its probability."""
+    shard = shards_of(parts[0:1], below.n_shards)[0]
     rows = pc.index_in(parts.to_binary(), below.column(shard, "gram")).to_numpy()
-    known = (below.column(shard, name).to_numpy() for name in ("count", "log_prob", "token_count"))
-    answers = packets.pack_runs([rows, *(column[rows] for column in known)], offsets)
-    return pa.concat_tables([_messages(asked["sender"], answers, shard), notes])
+    known = (below.column(shard, name).to_numpy()[rows] for name in ("count", "log_prob"))
+    return np.rec.fromarrays([rows, *known])
 
 
-def _store_probabilities(messages: pa.Table, level: Level) -> pa.Table:
+def _store_probabilities(messages: pa.Table, level: Level, route: Route) -> pa.Table:
     """Write a partition's probabilities, and send each context two sums for its backoff weight.
 
     They are the mass that the discounts free, and what the order below gives the same tokens.
     """
-    shard, (answers, notes) = messages["shard"][0].as_py(), packets.split_notes(messages, "sender")
-    if len(answers) == 0:
-        _write(level.folder, "probabilities", shard, [], [])
-        return answers.select(["shard", "packet"])
-    (rows, part_counts, log_probs, token_counts), offsets = packets.gather(answers["packet"])
-    contexts, rests = packets.unpack(notes["packet"][0].as_py())
+    shard, (parts, (contexts, rests, shards)) = messages["block"][0].as_py(), received(messages)
+    rows, part_counts, log_probs = packets.fields(np.empty(0, "i4,i8,f8") if parts is None else parts)
     counts = level.column(shard, "count").to_numpy()
-    discounts = level.discounts_of(counts)
-    own_log_probs = np.log10((counts - discounts) / part_counts[contexts])
-    _write(level.folder, "probabilities", shard, own_log_probs, token_counts[rests])
-
-    freed = np.bincount(contexts, discounts, len(rows)) / part_counts
+    level.write("probabilities", shard, level.log_probs(counts, part_counts[contexts]))
+    freed = np.bincount(contexts, level.discounts_of(counts), len(rows)) / part_counts
     covered = np.bincount(contexts, (10**log_probs)[rests], len(rows))
     used = np.flatnonzero(freed)
-    sums = packets.pack_runs([rows[used], freed[used], covered[used]], used.searchsorted(offsets))
-    return pa.table({"shard": answers["sender"], "packet": sums})
+    return pa.table(route.deal(shards[used], [rows[used], freed[used], covered[used]]))
 
 
 def _store_backoffs(sums: pa.Table, below: Level) -> pa.Table:
@@ -226,15 +226,21 @@ def _store_backoffs(sums: pa.Table, below: Level) -> pa.Table:
     n_rows = len(below.column(shard, "count"))
     freed, covered = (np.bincount(rows, share, n_rows) for share in shares)
     weights = np.where(freed > 0, freed, 1) / np.maximum(1 - covered, np.finfo(float).eps)
-    _write(below.folder, "backoffs", shard, np.log10(weights))
+    below.write("backoffs", shard, np.log10(weights))
     return pa.table({"shard": [shard]})
 
 
-def _store_unigram_probabilities(shard: int, level: Level) -> pa.Table:
-    counts = level.column(shard, "count").to_numpy()
-    log_probs = np.log10((counts - level.discounts_of(counts)) / level.n_tokens)
-    _write(level.folder, "probabilities", shard, log_probs, counts)
-    return pa.table({"shard": [shard]})
+def _words(shard: int, unigrams: Level) -> Ragged:
+    tokens = unigrams.column(shard, "gram")
+    return Ragged.from_arrow(tokens.filter(pc.not_equal(tokens, END)))
+
+
+def _store_unigram_probabilities(shard: int, unigrams: Level) -> pa.Table:
+    """Write a partition's probabilities, and count the pairs of bytes in its distinct words."""
+    counts = unigrams.column(shard, "count").to_numpy()
+    unigrams.write("probabilities", shard, unigrams.log_probs(counts, unigrams.n_tokens))
+    pairs = np.unique(byte_pairs(_words(shard, unigrams)).values, return_counts=True)
+    return pa.table(list(pairs), ["pair", "n"])
 
 
 def good_turing_discounts(n_with_count: Mapping[int, int], max_count: int) -> tuple[float, ...]:
@@ -252,47 +258,69 @@ def good_turing_discounts(n_with_count: Mapping[int, int], max_count: int) -> tu
 
 
 def _with_every_shard(
-    messages: DataFrame, n_shards: int, *no_records: np.ndarray | Ragged
+    dealt: DataFrame, n_shards: int, *no_records: np.ndarray | Ragged
 ) -> GroupedData:
     """Packets grouped by partition, with an empty one for each so that all are written."""
-    shards = messages.sparkSession.range(n_shards).toDF("shard")
-    return messages.union(shards.select("*", F.lit(packets.pack(no_records)))).groupBy("shard")
+    shards = dealt.sparkSession.range(n_shards).toDF("shard")
+    return dealt.union(shards.select("*", F.lit(packets.pack(no_records)))).groupBy("shard")
+
+
+def _for_each_shard(
+    spark: SparkSession, level: Level, work: Callable[[int, Level], pa.Table], schema: str
+) -> DataFrame:
+    shards = spark.range(level.n_shards).repartitionByRange(level.n_shards, "id").groupBy("id")
+    return shards.applyInArrow(lambda key, _: work(key[0].as_py(), level), schema)
 
 
-def _counted(corpus: DataFrame, order: int, folder: str, n_shards: int, max_count: int) -> Level:
-    counts = corpus.mapInArrow(partial(_count, order=order, n_shards=n_shards), _PACKETS)
-    no_grams = Ragged.from_arrow(pa.array([], pa.binary()))
-    tallies = _with_every_shard(counts, n_shards, no_grams, np.empty(0, np.uint32)).applyInArrow(
-        lambda rows: _store_counts(rows, folder, max_count), "shard bigint, tallies array<bigint>"
+def _counted(corpus: DataFrame, levels: list[Level], max_count: int) -> Iterator[Level]:
+    """Write the n-grams of all levels from one scan, and give the levels their numbers."""
+    n_shards, route = levels[0].n_shards, Route.to(levels[0].n_shards)
+    count = partial(_count, order=len(levels), n_shards=n_shards, route=route)
+    counts = route.delivered(corpus.mapInArrow(count, PACKETS), add_up)
+    nothing = Ragged.from_arrow(pa.array([], pa.binary())), np.empty(0, "u1"), np.empty(0, "u4")
+    tallies = _with_every_shard(counts, n_shards, *nothing).applyInArrow(
+        lambda rows: _store_counts(rows, levels, max_count), _TALLIES
     )
-    by_shard = np.array(stored(tallies, "gram-tallies").toArrow().sort_by("shard")[1].to_pylist())
-    n_tokens, n_distinct, *n_small = by_shard.sum(axis=0).tolist()
-    discounts = good_turing_discounts(dict(enumerate(n_small, 1)), max_count)
-    taken = np.dot(discounts, [*n_small[:-1], n_distinct - sum(n_small[:-1])])
-    shares = (by_shard[:, 0] / max(n_tokens, 1)).tolist()
-    heavy = {shard: share for shard, share in enumerate(shares) if share > 2 / n_shards}
-    left_over = taken / n_tokens if n_tokens else 1.0
-    return Level(order, folder, n_shards, n_tokens, n_distinct, discounts, left_over, heavy)
+    totals = stored(tallies, "gram-tallies").groupBy("length", "count").sum("n_grams", "n_tokens")
+    totals = totals.collect()
+    for level in levels:
+        n_with_count = {count: n for order, count, n, _ in totals if order == level.order}
+        n_tokens = sum(n for order, _, _, n in totals if order == level.order)
+        discounts = good_turing_discounts(n_with_count, max_count)
+        taken = sum(n * discounts[min(count - 1, max_count)] for count, n in n_with_count.items())
+        yield replace(
+            level,
+            n_tokens=n_tokens,
+            n_distinct=sum(n_with_count.values()),
+            discounts=discounts,
+            left_over=taken / n_tokens if n_tokens else 1.0,
+        )
+
+
+def _spelling(spark: SparkSession, unigrams: Level) -> tuple[Spelling, float]:
+    """Write the unigram probabilities; learn the spelling, and what it gives to the known words."""
+    pairs = _for_each_shard(spark, unigrams, _store_unigram_probabilities, "pair bigint, n bigint")
+    totals = pairs.groupBy("pair").sum("n").toArrow().columns
+    spelling = Spelling.of(np.bincount(*(column.to_numpy() for column in totals), N_PAIRS))
+
+    def share(shard: int, level: Level) -> pa.Table:
+        return pa.table({"share": [np.sum(10 ** spelling.scores(_words(shard, level)))]})
+
+    shares = _for_each_shard(spark, unigrams, share, "share double")
+    return spelling, shares.agg(F.sum("share")).first()[0]
 
 
-def _normalise(spark: SparkSession, level: Level, below: Level | None) -> None:
+def _normalise(spark: SparkSession, level: Level, below: Level) -> None:
     """Write the probabilities of one order and the backoff weights of the order below."""
-    shards = spark.range(level.n_shards).repartitionByRange(level.n_shards, "id").groupBy("id")
-    if below is None:
-        done = shards.applyInArrow(
-            lambda key, _: _store_unigram_probabilities(key[0].as_py(), level), "shard bigint"
-        )
-    else:
-        asked = shards.applyInArrow(lambda key, _: _ask_for_parts(key[0].as_py(), level), _MESSAGES)
-        answers = asked.groupBy("shard").applyInArrow(
-            lambda m: _describe_parts(m, below), _MESSAGES
-        )
-        sums = answers.groupBy("shard").applyInArrow(
-            lambda m: _store_probabilities(m, level), _PACKETS
-        )
-        grouped = _with_every_shard(sums, level.n_shards, np.empty(0, np.int32), *np.empty((2, 0)))
-        done = grouped.applyInArrow(lambda rows: _store_backoffs(rows, below), "shard bigint")
-    stored(done, "written-partitions")
+    route = Route.to(level.n_shards)
+    asked = _for_each_shard(spark, level, partial(_ask_for_parts, route=route), MESSAGE)
+    answers = route.answered(asked, partial(_describe_parts, below=below), partial(add_up, n_sums=0))
+    sums = answers.groupBy("block").applyInArrow(
+        lambda messages: _store_probabilities(messages, level, route), PACKETS
+    )
+    sums = route.delivered(sums, partial(add_up, n_sums=2))
+    grouped = _with_every_shard(sums, level.n_shards, np.empty(0, np.int32), *np.empty((2, 0)))
+    stored(grouped.applyInArrow(lambda rows: _store_backoffs(rows, below), "shard bigint"), "written")
 
 
 def fit_katz_model(
@@ -302,21 +330,22 @@ def fit_katz_model(
     folder: str | None = None,
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
-) -> tuple[Level, ...]:
-    """Count all n-grams up to ``order`` and store the model; the result has a level per order.
+) -> KatzModel:
+    """Count all n-grams up to ``order`` and store the model.
 
     The tables go to ``folder``, by default a new one in the shared folder, with a partition for
     every ``shard_bytes`` of text. Every row counts, repeated ones too, and a NULL text is empty, so
-    it has just the end mark. A model of no rows knows no word and gives each probability 1.
+    it has just the end mark. A very long text is counted whole, by one task, whose memory follows
+    its size. A model of no rows judges words by their length alone and takes the end for certain.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
-    folder = folder or work_folder(docs.sparkSession, "language-model")
-    corpus = docs.select(F.col(quoted(text_column)).alias("text"))
+    if not 1 <= order < 256:
+        raise ValueError("the order must be from 1 to 255")
+    spark, corpus = docs.sparkSession, docs.select(F.col(quoted(text_column)).alias("text"))
+    folder = Folder(spark, folder or work_folder(spark, "language-model")).location()
     n_shards = parts_for(corpus, text_bytes(corpus, F.col("text")), shard_bytes)
-    levels: list[Level] = []
-    for n in range(1, order + 1):
-        level = _counted(corpus, n, f"{folder}/order-{n}", n_shards, max_discounted_count)
-        _normalise(docs.sparkSession, level, levels[-1] if levels else None)
-        levels.append(level)
-    return tuple(levels)
+    empty = [Level(n, folder, n_shards) for n in range(1, order + 1)]
+    levels = tuple(_counted(corpus, empty, max_discounted_count))
+    spelling, known_share = _spelling(spark, levels[0])
+    for below, level in zip(levels, levels[1:]):
+        _normalise(spark, level, below)
+    return KatzModel(levels, spelling, known_share)

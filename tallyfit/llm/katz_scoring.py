@@ -1,181 +1,108 @@
 """Score texts with the partitioned tables of ``katz_model``.
 
-Every token is sent, as its n-gram, to that n-gram's partition. If it is not found there, its
-context goes on to fetch the backoff weight and its shortened form to be looked up in turn, both
-one order lower. So the recursion takes one shuffle per order, and no text is shuffled. The tokens
-of a partition that is asked much more than others are spread over several tasks by document.
+Each block of documents asks the partitions once for its distinct n-grams of all orders, so even the
+commonest word costs one record per block. With their counts and backoff weights the block then
+evaluates the recursion at every token, from the unigram up.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.katz_model import (
-    CHUNK_BYTES,
-    Level,
-    contexts_of,
-    grams_of,
-    has_order,
-    shards_of,
-    shortened,
-)
+from tallyfit.llm.katz_model import Grams, KatzModel, Level, shards_of
 from tallyfit.llm.support import arrays, hashing, packets
 from tallyfit.llm.support.arrays import Ragged
-from tallyfit.llm.support.blocks import text_bytes
-from tallyfit.llm.support.memory import reuse_freed_memory
-from tallyfit.session import stored
-
-LANE_BYTES = 32 * 2**20
-_PACKET_BYTES_AT_ONCE = 8 * 2**20
-_SUMMING_SHARDS_PER_LANE = 2
-_NO_ID = np.iinfo(np.int64).max
-_REQUESTS = "shard bigint, lane bigint, packet binary"
-_RESULT = "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-
-
-def _requests(
-    level: Level,
-    n_lanes: float,
-    grams: pa.Array,
-    as_context: np.ndarray,
-    numbers: np.ndarray,
-    ids: np.ndarray,
-) -> pa.Table:
-    """Packets for tokens, each given by the number of its n-gram and the id of its document.
-
-    A partition has its share of ``n_lanes``, and a document always uses the same one of those.
-    """
-    shards = shards_of(grams, level.n_shards)
-    shares = np.full(len(grams), 1 / level.n_shards)
-    heavy = np.flatnonzero(np.isin(shards, list(level.heavy_shards)))
-    shares[heavy] = [level.heavy_shards[shard] for shard in shards[heavy].tolist()]
-    lanes = hashing.shard_of(hashing.mix(ids), np.ceil(shares * n_lanes).astype(np.uint64)[numbers])
-    order = np.argsort((lanes * level.n_shards + shards[numbers]) * len(grams) + numbers)
-    lanes, numbers = lanes[order], numbers[order]
-    runs = arrays.run_offsets(lanes, numbers)
-    lanes, numbers = lanes[runs[:-1]], numbers[runs[:-1]]
-    records = [
-        Ragged.from_arrow(grams.take(numbers)), as_context[numbers], Ragged(ids[order], runs)
-    ]
-    offsets = arrays.run_offsets(lanes, shards[numbers])
-    places = {"shard": shards[numbers[offsets[:-1]]], "lane": lanes[offsets[:-1]]}
-    return pa.table(places | {"packet": packets.pack_runs(records, offsets)})
-
-
-def _first_requests(
-    docs: DataFrame, level: Level, id_column: str, text_column: str, lane_bytes: int
-) -> tuple[DataFrame, float]:
-    ids = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(_NO_ID))
-    corpus = docs.select(ids.alias("id"), F.col(quoted(text_column)).alias("text"))
-    n_lanes = text_bytes(corpus, F.col("text")) / lane_bytes
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_freed_memory()
-        for batch in batches:
-            texts = Ragged.from_arrow(batch["text"])
-            for part in arrays.bounded_slices(texts.lengths + 1, CHUNK_BYTES):
-                grams, numbers = grams_of(texts[part], level.order)
-                askers = np.repeat(batch["id"].to_numpy()[part], numbers.lengths)
-                no = np.zeros(len(grams), bool)
-                yield from _requests(level, n_lanes, grams, no, numbers.values, askers).to_batches()
-
-    return corpus.mapInArrow(ask, _REQUESTS), n_lanes
-
-
-def _per_document(ids: np.ndarray, terms: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """The distinct ids, followed by their sums of each kind of term."""
-    encoded = pa.array(ids).dictionary_encode()
-    documents = encoded.indices.to_numpy().astype(np.int64)
-    sums = (np.bincount(documents, values).astype(values.dtype) for values in terms)
-    return [encoded.dictionary.to_numpy(), *sums]
-
-
-def _settled(ids: Ragged, per_gram: Sequence[np.ndarray], n_lanes: float) -> pa.Table:
-    """Packets of each document's sums over its tokens, addressed by document."""
-    grams = arrays.owners_of(ids.lengths)
-    sums = _per_document(ids.values, (values[grams] for values in per_gram))
-    shards = hashing.shard_of(hashing.mix(sums[0]), math.ceil(_SUMMING_SHARDS_PER_LANE * n_lanes))
-    order = np.lexsort((sums[0], shards))
-    return pa.table(packets.deal(shards[order], [column[order] for column in sums]))
-
-
-def _added_up(settled: pa.Table) -> pa.Table:
-    (ids, *terms), _ = packets.gather(settled["packet"])
-    return pa.table(_per_document(ids, terms), ["id", "n_tokens", "n_known", "base_score", "score"])
-
-
-def _back_off(shard: int, requests: pa.Array, model: Sequence[Level], n_lanes: float) -> pa.Table:
-    """The terms that the highest order settles, which have no lane, and the requests onward."""
-    (grams, as_context, ids), _ = packets.gather(requests)
-    (*lower, level), grams = model, grams.to_binary()
-    rows = pc.index_in(grams, level.column(shard, "gram"))
-
-    def look_up(name: str) -> np.ndarray:
-        return level.column(shard, name).take(rows).fill_null(0).to_numpy()
-
-    token_counts = look_up("token_count") * ~as_context
-    known = token_counts > 0
-    settled = known if lower else ~as_context
-    scores = np.where(known, look_up("log_prob"), settled * math.log10(level.left_over))
-    if as_context.any():
-        scores += as_context * look_up("log_backoff")
-    smoothed_total = model[0].n_tokens + model[0].n_distinct + 1
-    baseline = settled * np.log10((token_counts + 1) / smoothed_total)
-    terms = _settled(ids, [1 * settled, 1 * known, baseline, scores], n_lanes)
-    terms = terms.add_column(1, "lane", pa.nulls(len(terms), pa.int64()))
-    if not lower:
-        return terms
-
-    whole = has_order(grams, level.order)
-    short, unseen = np.flatnonzero(~whole), np.flatnonzero(whole & ~known & ~as_context)
-    missed = grams.take(unseen)
-    passed = pa.concat_arrays([contexts_of(missed), shortened(missed), grams.take(short)])
-    askers = ids[np.concatenate([unseen, unseen, short])]
-    contexts, numbers = np.arange(len(passed)) < len(unseen), arrays.owners_of(askers.lengths)
-    onward = _requests(lower[-1], n_lanes, passed, contexts, numbers, askers.values)
-    return pa.concat_tables([terms, onward])
-
-
-def _answered(requests: DataFrame, model: Sequence[Level], n_lanes: float) -> DataFrame:
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_freed_memory()
-        for batch in batches:
-            shard, sizes = batch["shard"][0].as_py(), pc.binary_length(batch["packet"]).to_numpy()
-            for part in arrays.bounded_slices(sizes, _PACKET_BYTES_AT_ONCE):
-                yield from _back_off(shard, batch["packet"][part], model, n_lanes).to_batches()
-
-    return requests.groupBy("shard", "lane").applyInArrow(answer, _REQUESTS)
+from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
+from tallyfit.llm.support.routing import add_up
+
+_BLOCKS_PER_SHARD = 3
+_RESULT = "n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+def _ask(block: Block, _: None, order: int, n_shards: int) -> Request:
+    """The block's distinct n-grams. The note of their shards tells in what order they went."""
+    grams, orders = Grams(block.texts, order).spelt()
+    hashes = hashing.string_hashes(grams)
+    shards = hashing.shard_of(hashes, n_shards)
+    places, _ = arrays.sorted_stably(shards)
+    return Request(hashes[places], [grams[places], orders[places]], [shards.astype(np.uint32)])
+
+
+def _look_up(grams: Ragged, orders: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
+    """The count and the log10 backoff weight of n-grams of one partition; 0 if they are not there."""
+    shard = shards_of(grams[0:1], levels[0].n_shards)[0]
+    counts, weights = np.zeros(len(grams), np.int64), np.zeros(len(grams))
+    for level in levels:
+        chosen = orders == level.order
+        rows = pc.index_in(grams.to_binary().filter(chosen), level.column(shard, "gram"))
+        counts[chosen] = level.column(shard, "count").take(rows).fill_null(0)
+        if level is not levels[-1]:
+            weights[chosen] = level.column(shard, "log_backoff").take(rows).fill_null(0)
+    return np.rec.fromarrays([counts, weights])
+
+
+def _score(block: Block, reply: Reply, model: KatzModel) -> dict[str, np.ndarray]:
+    grams, unigrams = Grams(block.texts, len(model.levels)), model.levels[0]
+    found = np.empty_like(reply.values)
+    found[arrays.sorted_stably(reply.notes[0])[0]] = reply.values
+    counts, weights = (np.split(c, np.cumsum(grams.n_distinct)[:-1]) for c in packets.fields(found))
+
+    known = counts[0] > 0
+    of_word = np.zeros(len(known))
+    of_word[known] = unigrams.log_probs(counts[0][known], unigrams.n_tokens)
+    unknown = np.flatnonzero(~known[1:]) + 1
+    of_word[unknown] = model.unknown_log_probs(grams.vocabulary.take(unknown))
+    scores = of_word[grams.numbers[0]]
+    for n, level in enumerate(model.levels[1:], 1):
+        places = np.flatnonzero(grams.numbers[n] >= 0)
+        own, contexts = counts[n][grams.numbers[n][places]], grams.numbers[n - 1][places - 1]
+        scores[places] += weights[n - 1][contexts]
+        scores[places[own > 0]] = level.log_probs(own[own > 0], counts[n - 1][contexts[own > 0]])
+
+    def per_text(terms: np.ndarray) -> np.ndarray:
+        terms[grams.offsets[:-1]] = 0
+        return np.add.reduceat(terms, grams.offsets[:-1])
+
+    baseline = np.log10((counts[0] + 1) / (unigrams.n_tokens + unigrams.n_distinct + 1))
+    return {
+        "n_tokens": np.diff(grams.offsets) - 1,
+        "n_known": per_text(known.astype(np.int64)[grams.numbers[0]]),
+        "base_score": per_text(baseline[grams.numbers[0]]),
+        "score": per_text(scores),
+    }
 
 
 def katz_scores(
     docs: DataFrame,
-    model: Sequence[Level],
+    model: KatzModel,
     id_column: str = "doc_id",
     text_column: str = "text",
-    lane_bytes: int = LANE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Each integer id with ``score``, the log10 probability of its words and the end mark.
+    """Each id with ``score``, the log10 probability of its words and the end mark.
 
     ``n_known`` of these ``n_tokens`` were seen in training. ``base_score`` is a baseline: the log10
     probability without context, when one is added to the count of every token and of the unknown.
 
-    A NULL text is empty. Rows with the same id, or without one, are parts of one document: each
-    is scored as a text of its own, and the results are added. Other columns are ignored.
+    A NULL text is empty, and an empty table stays so. Rows with the same id, or without one, are
+    parts of one document: each is scored as a text of its own, and the results are added. A very
+    long text is scored whole, by one task, whose memory follows its size. Other columns are ignored.
     """
-    requests, n_lanes = _first_requests(docs, model[-1], id_column, text_column, lane_bytes)
-    steps = []
-    for order in range(len(model), 0, -1):
-        steps.append(stored(_answered(requests, model[:order], n_lanes), "backoff"))
-        requests = steps[-1].filter("lane IS NOT NULL")
-    settled = reduce(DataFrame.union, steps).filter("lane IS NULL")
-    scores = settled.groupBy("shard").applyInArrow(_added_up, _RESULT)
-    return scores.select(F.nullif("id", F.lit(_NO_ID)).alias(id_column), *scores.columns[1:])
+    corpus = docs.select(quoted(id_column), quoted(text_column)).toDF("key", "text")
+    blocks, partitions = Blocks(corpus, "key", "text", block_bytes), model.levels[0].n_shards
+    # A corpus much larger than the model's gets several tasks for each of its partitions.
+    needed = max(blocks.size / (_BLOCKS_PER_SHARD * block_bytes), 1)
+    n_shards = partitions * math.ceil(needed / partitions)
+    ask = partial(_ask, order=len(model.levels), n_shards=n_shards)
+    look_up = partial(_look_up, levels=model.levels)
+    replies = blocks.ask(ask, look_up, n_shards, combine=partial(add_up, n_sums=0))
+    scored = blocks.with_columns(partial(_score, model=model), _RESULT, replies, keep_text=False)
+    totals = (F.sum(name).alias(name) for name in scored.columns[1:])
+    return scored.groupBy(F.col("key").alias(id_column)).agg(*totals)

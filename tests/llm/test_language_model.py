@@ -6,13 +6,18 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyfit.llm.katz_model import RESERVE, fit_katz_model, good_turing_discounts
 from tallyfit.llm.katz_scoring import katz_scores
+from tallyfit.llm.support import routing
+from tallyfit.llm.support.arrays import Ragged
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_ascii, prose, words_of
 
 RNG = random.Random(1)
 TRAINING = [*(prose(RNG, RNG.randint(1, 150)) for _ in range(60)), "la " * 3_000, *ODD_TEXTS]
@@ -23,6 +28,20 @@ def tokens_of(text):
     return [None, *words_of(lower_ascii(text)), None]
 
 
+def textbook_spelling(known):
+    """The probability of an unknown word among all unknown ones."""
+    pairs = Counter(pair for word in known for pair in pairwise(f" {word} ".encode()))
+    firsts = Counter(first for first, _ in pairs.elements())
+
+    def spelt(word):
+        # A word can hold 224 different bytes, and end after any of them.
+        steps = pairwise(f" {word} ".encode())
+        return math.prod((pairs[a, b] + 1) / (firsts[a] + 224 + (a != 32)) for a, b in steps)
+
+    unknown_share = 1 - sum(map(spelt, known))
+    return lambda word: spelt(word) / unknown_share
+
+
 def textbook_model(texts, order):
     """The probability of an n-gram's last token, by Katz's recursion."""
     followers = defaultdict(Counter)
@@ -32,6 +51,8 @@ def textbook_model(texts, order):
                 followers[tuple(tokens[start:end])][tokens[end]] += 1
     n_with = Counter((len(c), count) for c, after in followers.items() for count in after.values())
 
+    unknown = textbook_spelling(set(followers[()]) - {None})
+
     def discounted(length, count):
         if count > 5 or not n_with[length, 1]:
             return count - RESERVE
@@ -54,7 +75,7 @@ def textbook_model(texts, order):
         context = gram[:-1]
         if gram[-1] in seen(context):
             return seen(context)[gram[-1]]
-        return backoff(context) * (probability(gram[1:]) if context else 1)
+        return backoff(context) * (probability(gram[1:]) if context else unknown(gram[-1]))
 
     return probability
 
@@ -72,21 +93,57 @@ def model(spark):
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_the_textbook_recursion(spark, model, order):
-    assert model[0].heavy_shards
     probability = textbook_model(TRAINING, order)
     expected = [(i, textbook_score(text, probability, order)) for i, text in enumerate(SCORED)]
-    found = katz_scores(documents(spark, SCORED), model[:order], lane_bytes=20_000)
+    found = katz_scores(documents(spark, SCORED), model.up_to(order), block_bytes=5_000)
     assert_rows(found.select("doc_id", "score"), expected)
 
 
-@pytest.mark.parametrize(
-    "context", [(), (None,), ("the",), ("la", "la"), ("of", "the"), ("?", "a")]
-)
-def test_that_recursion_is_a_distribution_over_the_vocabulary_and_the_unknown_word(context):
-    probability = textbook_model(TRAINING, 3)
-    vocabulary = {token for text in TRAINING for token in tokens_of(text)} | {"unknown word"}
-    total = sum(probability((*context, token)) for token in vocabulary)
-    assert total == pytest.approx(1, abs=1e-12)
+def test_relays_change_neither_the_model_nor_the_scores(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", 3)
+    relayed = fit_katz_model(documents(spark, TRAINING).repartition(4), shard_bytes=6_000)
+    probability = textbook_model(TRAINING, 2)
+    expected = [(i, textbook_score(text, probability, 2)) for i, text in enumerate(SCORED)]
+    assert_rows(katz_scores(documents(spark, SCORED), relayed).select("doc_id", "score"), expected)
+
+
+def test_the_stored_probabilities_after_every_context_add_up_to_one(model):
+    log_probs, weights = {}, {}
+    for level in model.levels:
+        for shard in range(level.n_shards):
+            grams = [tuple(gram.split(b" ")) for gram in level.column(shard, "gram").to_pylist()]
+            log_probs.update(zip(grams, level.column(shard, "log_prob").to_pylist()))
+            if level.order < 3:
+                weights.update(zip(grams, level.column(shard, "log_backoff").to_pylist()))
+
+    def probability(gram):
+        if gram in log_probs:
+            return 10 ** log_probs[gram]
+        shorter = probability(gram[1:]) if len(gram) > 1 else model.levels[0].left_over
+        return 10 ** weights.get(gram[:-1], 0) * shorter
+
+    tokens = [gram[0] for gram in log_probs if len(gram) == 1] + ["all unknown words"]
+    chosen = [(), (b"\n",), (b"the",), (b"la", b"la"), (b"of", b"the"), (b"?", b"a")]
+    for context in chosen + random.Random(1).sample(sorted(weights), 200):
+        assert sum(probability((*context, token)) for token in tokens) == pytest.approx(1, abs=1e-12)
+
+
+def test_the_unknown_words_share_exactly_what_is_left_over(model):
+    steps, mark = 10 ** model.spelling.log_probs.reshape(256, 256), ord(" ")
+    going_on = steps * (np.arange(256) != mark)
+    assert np.linalg.solve(np.eye(256) - going_on, steps[:, mark])[mark] == pytest.approx(1)
+    known = pa.array({word for text in TRAINING for word in words_of(lower_ascii(text))})
+    spelt = model.spelling.scores(Ragged.from_arrow(known))
+    scale = 10 ** (model.unknown_log_probs(known) - spelt)
+    assert scale * (1 - np.sum(10**spelt)) == pytest.approx(model.levels[0].left_over)
+
+
+def test_gibberish_scores_below_all_held_out_prose(spark, model):
+    rng, letters = random.Random(2), "abcdefghijklmnopqrstuvwxyz    "
+    texts = [prose(rng, 200) for _ in range(20)] + ["".join(rng.choices(letters, k=1_000))]
+    scores = by_id(katz_scores(documents(spark, texts), model))
+    *held_out, gibberish = (row["score"] / row["n_tokens"] for row in scores)
+    assert gibberish < 2 * min(held_out)
 
 
 def test_discounts_by_hand():
@@ -108,12 +165,14 @@ def test_the_baseline_adds_one_to_every_count(spark, model):
 def test_rows_of_one_id_are_added_and_other_columns_ignored(spark, model):
     rows = [(1, "the la", "x"), (1, "the la", "x"), (None, "the la", None)]
     once = textbook_score("the la", textbook_model(TRAINING, 2), 2)
-    scores = katz_scores(frame(spark, "doc_id bigint, text string, score string", rows), model[:2])
+    docs = frame(spark, "doc_id bigint, text string, score string", rows)
+    scores = katz_scores(docs, model.up_to(2))
     assert_rows(scores.select("doc_id", "score"), [(1, 2 * once), (None, once)])
 
 
 def test_empty_tables(spark, model):
-    assert_rows(katz_scores(documents(spark, []), model[:2]), [])
+    assert_rows(katz_scores(documents(spark, []), model.up_to(2)), [])
     ignorant = fit_katz_model(documents(spark, []))
     scores = katz_scores(documents(spark, ["any words", None]), ignorant)
-    assert_rows(scores, [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)])
+    spelt = math.log10(math.prod(map(textbook_spelling([]), ["any", "words"])))
+    assert_rows(scores, [(0, 3, 0, 0.0, spelt), (1, 1, 0, 0.0, 0.0)])
