@@ -1,12 +1,13 @@
 """Encode texts to SentencePiece ids with the ``tokenizers`` library, and decode ids to text.
 
 Where the vocabulary allows it, a batch of texts is cut into words and each distinct word is encoded
-once. The SentencePiece library verifies every row: its normalised text, and the ids of its words.
+once. The SentencePiece library also encodes every whole text, and the two results are compared.
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +18,19 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.sentencepiece_model import MARKER, PieceModel
-from tallyfit.llm.support import arrays, files, texts
+from tallyfit.llm.support import arrays, texts
 from tallyfit.llm.support.arrays import Ragged
+from tallyfit.sources import task_files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNK_BYTES = 4 * 2**20
 _UNITS_AT_ONCE = 2**15
 _WORDS_PER_STRING = 32
 _REMEMBERED_BYTES = 32 * 2**20
-_UNITS = pa.schema({"unit": pa.large_binary(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
+_VERIFIED_BYTES = 2**18
+_IDS = pa.list_(pa.int32())
+_UNITS = pa.schema({"unit": pa.large_binary(), "ids": _IDS})
 _SPACE = ord(" ")
-# Appended to a model file, these fields turn off its character map, prefix and trimming of spaces.
-_NO_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _ENCODED = "struct<token_ids array<int>, parity boolean, round_trip boolean>"
 
 
@@ -39,8 +41,7 @@ class Codec:
         model = PieceModel.parse(content)
         self._tokenizer, self._normaliser = model.tokenizer(), model.normaliser()
         self._original = SentencePieceProcessor(model_proto=content)
-        self._original_pieces = SentencePieceProcessor(model_proto=content + _NO_NORMALISING)
-        self._prefix, self._by_word = " " * model.adds_prefix, model.keeps_words_apart
+        self._by_word = model.keeps_words_apart
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         self._is_marked = np.array([piece.text[0] == MARKER for piece in model.pieces])
         self._only_markers = np.array([not piece.text.strip(MARKER) for piece in model.pieces])
@@ -49,14 +50,9 @@ class Codec:
         self._blank_at_start = trimmed | (Ragged.from_arrow(self._surfaces).lengths == 0)
         self._threads, self._remembered = threads, _UNITS.empty_table()
 
-    def _normalise(self, chunk: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The texts as the model sees them, with spaces for markers, and which are verified."""
-        originals = arrays.as_text(chunk.to_binary()).to_pylist()
-        mapped = map(self._normaliser.normalize_str, originals) if self._normaliser else originals
-        ours = [text and self._prefix + text.replace(MARKER, " ") for text in mapped]
-        theirs = (self._original.normalize(text).replace(MARKER, " ") for text in originals)
-        verified = np.fromiter(map(str.__eq__, ours, theirs), bool)
-        return Ragged.from_arrow(pa.array(ours, pa.large_string())), verified
+    def _normalise(self, chunk: Ragged) -> Ragged:
+        strings = map(self._normaliser, arrays.as_text(chunk.to_binary()).to_pylist())
+        return Ragged.from_arrow(pa.array(strings, pa.large_string()))
 
     def _units(self, normalised: Ragged) -> tuple[pa.Array, np.ndarray]:
         """The words with the spaces before them, and the offsets of each text's words."""
@@ -68,29 +64,24 @@ class Codec:
         starts = np.flatnonzero(begins)
         return Ragged(data, starts).to_binary(), np.searchsorted(starts, offsets)
 
-    def _encode_strings(self, batch: pa.Array) -> tuple[pa.ListArray, list[bool]]:
-        """Each string's ids, and whether the SentencePiece library gives other ones."""
+    def _encode_strings(self, batch: pa.Array) -> pa.ListArray:
         # The library sizes its thread pool when it is first used in a process.
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
         strings = arrays.as_text(batch).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        expected = self._original_pieces.encode(strings, num_threads=1)
-        return pa.array(ids, pa.list_(pa.int32())), list(map(list.__ne__, ids, expected))
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _encode_units(self, units: pa.Array) -> pa.Table:
         """A table of ``_UNITS``. Words go several to a string, as each string has a fixed cost."""
-        if self._by_word:
-            words = Ragged.from_arrow(units)
-            inner, is_space = words.offsets[1:-1], words.values == _SPACE
-            joins = is_space[inner] & ~is_space[inner - 1]
-            joins[::_WORDS_PER_STRING] = False
-            strings = Ragged(words.values, np.delete(words.offsets, np.flatnonzero(joins) + 1))
-            joined, differs = self._encode_strings(strings.to_binary())
-            if not any(differs):
-                ids = self._per_word(Ragged.from_arrow(joined)).to_lists()
-                return pa.table([units, ids, np.zeros(len(units), bool)], schema=_UNITS)
-        return pa.table([units, *self._encode_strings(units)], schema=_UNITS)
+        if not self._by_word:
+            return pa.table([units, self._encode_strings(units)], schema=_UNITS)
+        words = Ragged.from_arrow(units)
+        inner, is_space = words.offsets[1:-1], words.values == _SPACE
+        joins = is_space[inner] & ~is_space[inner - 1]
+        joins[::_WORDS_PER_STRING] = False
+        strings = Ragged(words.values, np.delete(words.offsets, np.flatnonzero(joins) + 1))
+        ids = self._per_word(Ragged.from_arrow(self._encode_strings(strings.to_binary())))
+        return pa.table([units, ids.to_lists()], schema=_UNITS)
 
     def _per_word(self, ids: Ragged) -> Ragged:
         """A word starts with a marked piece, unless the piece before consists of markers alone."""
@@ -111,15 +102,19 @@ class Codec:
             self._remembered = known = known.combine_chunks()
         return known.take(places)
 
-    def encode(self, chunk: Ragged) -> pa.StructArray:
+    def _original_ids(self, chunk: Ragged) -> Ragged:
+        strings = arrays.as_text(chunk.to_binary()).to_pylist()
+        return Ragged.from_arrow(pa.array(self._original.encode(strings, num_threads=1), _IDS))
+
+    def encode(self, chunk: Ragged, repair: bool = False) -> pa.StructArray:
         """Each text's ids, whether they are verified, and whether they decode to the text."""
-        normalised, same_text = self._normalise(chunk)
-        units, offsets = self._units(normalised)
+        units, offsets = self._units(self._normalise(chunk))
         distinct, numbers = arrays.distinct_strings(units)
-        encoded = self._look_up(distinct).drop_columns("unit").take(numbers)
-        by_unit = Ragged.from_arrow(encoded["ids"])
+        by_unit = Ragged.from_arrow(self._look_up(distinct)["ids"].take(numbers))
         ids = Ragged(by_unit.values, by_unit.offsets[offsets])
-        parity = pa.array(same_text & (arrays.sums(encoded["differs"].to_numpy(), offsets) == 0))
+        expected = Ragged.concatenate([*map(self._original_ids, chunk.chunks(_VERIFIED_BYTES))])
+        both = (Ragged(r.values.view(np.uint8), r.offsets * r.values.itemsize) for r in (ids, expected))
+        parity, ids = pc.equal(*map(Ragged.to_binary, both)), expected if repair else ids
         round_trip = pc.equal(self.decode(ids), chunk.to_binary())
         columns = {"token_ids": ids.to_lists(), "parity": parity, "round_trip": round_trip}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
@@ -139,24 +134,35 @@ class Codec:
 
 
 def _load(model_path: str | None, threads: int = 1) -> Codec:
+    """Only Spark's driver reads the model, so a path without a scheme is one of its own files."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    with files.open_file(path) as file:
+    with task_files.open_file(path if ":/" in path else f"file:{os.path.abspath(path)}") as file:
         return Codec(file.read(), threads)
 
 
 def encode_texts(
-    docs: DataFrame, model_path: str | None = None, text_column: str = "text", threads: int = 2
+    docs: DataFrame,
+    model_path: str | None = None,
+    text_column: str = "text",
+    threads: int = 2,
+    repair: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, ``parity`` and ``round_trip``, replacing any columns of those names.
 
-    ``parity`` says that the SentencePiece library gives the same ids, and ``round_trip`` that they
-    decode to the very text, which fails where the model normalises it or the text holds U+2581.
+    ``parity`` says that the SentencePiece library gives the whole text the same ids. With a unigram
+    model they can differ where two ways to cut a word score alike; ``repair`` gives such a row that
+    library's ids instead and leaves it flagged. ``round_trip`` says that the ids decode to the very
+    text, which fails where the model normalises it or the text holds U+2581.
+
     The model defaults to ``DEFAULT_MODEL`` in the folder named by TOKENIZER_DIR. Each Python worker
     encodes with ``threads`` threads. No start or end ids are added, and the spelling of a special
-    piece is ordinary text. A NULL text has no ids; invalid UTF-8 is read as U+FFFD.
+    piece is ordinary text. A NULL text has no ids; invalid UTF-8 is read as U+FFFD. Repeated rows
+    are each encoded, and an empty table stays so. A very long text is encoded whole, by one task,
+    whose memory follows its size.
     """
     text = F.make_valid_utf8(F.col(quoted(text_column)))
-    encoded = texts.per_text(_load(model_path, threads).encode, _ENCODED, text, _CHUNK_BYTES)
+    encode = partial(_load(model_path, threads).encode, repair=repair)
+    encoded = texts.per_text(encode, _ENCODED, text, _CHUNK_BYTES)
     return texts.with_fields(docs, encoded, ["token_ids", "parity", "round_trip"])
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+from tallyfit.llm.character_map import CharacterMap
 
 MARKER = "▁"
 # The kinds of piece and of model, as numbered in SentencePiece's protocol buffer.
@@ -105,12 +108,18 @@ class PieceModel:
             for text, _, kind in self.pieces
         ]
 
-    def normaliser(self) -> normalizers.Normalizer | None:
-        """The model's character map and handling of spaces, or None if it leaves texts alone."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.trims_spaces:
-            steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
-        return normalizers.Sequence(steps) if steps else None
+    def normaliser(self) -> Callable[[str], str]:
+        """The function that gives a text as the model sees it, with spaces for markers."""
+        character_map = CharacterMap(self.character_map) if self.character_map else None
+        trims, prefix = self.trims_spaces, " " * self.adds_prefix
+
+        def normalise(text: str) -> str:
+            mapped = character_map.apply(text) if character_map else text
+            if trims:
+                text = mapped = re.sub("  +", " ", mapped).lstrip(" ").rstrip(f" {MARKER}")
+            return text and prefix + mapped.replace(MARKER, " ")
+
+        return normalise
 
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text that already has its leading space."""

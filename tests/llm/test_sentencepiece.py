@@ -9,16 +9,29 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyfit.llm.sentencepiece_codec import DEFAULT_MODEL, Codec, decode_tokens, encode_texts
-from tallyfit.llm.sentencepiece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED
+from tallyfit.llm.sentencepiece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 from tallyfit.llm.support.arrays import Ragged
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 CONTENT = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).read_bytes()
+BASIC_PIECES = "▁ a b c t h e ab abc bc ▁a ▁the th é =".split()
 FRAGMENTS = [*"abc .=-\n\t1é字😀▁", "  ", "ab", "the", "<s>", "<unk>", "<0x41>", "\x00"]
+# What the usual character map composes, splits, widens, turns into a space or drops.
+FRAGMENTS += [*"ｶﾞｷﬁ①㍿¨Ａ\u0301\u0323\u1100\u1161\u3000\u200b\x01", "ｶﾞｷﾞ", "\r\n"]
+USUAL_MAP = PieceModel.parse(
+    CONTENT + SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+).character_map
 
 
 def tricky_texts(n):
@@ -28,9 +41,10 @@ def tricky_texts(n):
 
 
 def field(number, content):
-    size = len(content)
-    length = [size] if size < 128 else [size & 127 | 128, size >> 7]
-    return bytes([number << 3 | 2, *length]) + content
+    size, length = len(content), []
+    while size >= 128:
+        size, length = size >> 7, [*length, size & 127 | 128]
+    return bytes([number << 3 | 2, *length, size]) + content
 
 
 def unigram_model(byte_fallback, normaliser=b"", more_pieces=()):
@@ -38,7 +52,7 @@ def unigram_model(byte_fallback, normaliser=b"", more_pieces=()):
     rng = random.Random(1)
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), ("</s>", CONTROL), *more_pieces]
     pieces += [(f"<0x{byte:02X}>", BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(text, NORMAL) for text in "▁ a b c t h e ab abc bc ▁a ▁the th é =".split()]
+    pieces += [(text, NORMAL) for text in BASIC_PIECES]
     scores = (struct.pack("<f", -rng.uniform(1, 9) * (kind == NORMAL)) for _, kind in pieces)
     entries = (
         field(1, field(1, text.encode()) + b"\x15" + score + bytes([0x18, kind]))
@@ -54,6 +68,8 @@ MODELS = {
     "unigram with bytes": unigram_model(True),
     "unigram without bytes": unigram_model(False),
     "unigram without prefix or trimming": unigram_model(True, b"\x18\x00\x20\x00"),
+    "unigram with a character map": unigram_model(True, field(2, USUAL_MAP)),
+    "unigram with a map but no trimming": unigram_model(True, field(2, USUAL_MAP) + b"\x20\x00"),
     "unigram across words": unigram_model(True, more_pieces=[("a▁b", NORMAL)]),
 }
 
@@ -69,6 +85,23 @@ def test_ids_and_decoding_equal_the_original_library(name):
     assert [text.decode() for text in decoded] == original.decode(original.encode(texts))
 
 
+def test_parity_holds_exactly_where_whole_texts_agree_and_repair_mends_the_others():
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(1, 600)) + "." * rng.randint(0, 9) for _ in range(300)]
+    marked = "▁".join(texts[:20]).replace(" ", "▁")
+    pieces = {marked[at : at + size] for size in range(1, 5) for at in range(len(marked) - 4)}
+    new = sorted(p for p in pieces - set(BASIC_PIECES) if "▁" not in p[1:] and "\n" not in p)
+    model = unigram_model(True, field(2, USUAL_MAP), [(piece, NORMAL) for piece in new])
+    codec, expected = Codec(model), SentencePieceProcessor(model_proto=model).encode(texts)
+    # A fault on purpose, so that some rows differ even where no two cuts of a word score alike.
+    normalise = codec._normaliser
+    codec._normaliser = lambda text: normalise(text).replace("." * 9, "")
+    encoded, repaired = (codec.encode(Ragged.from_arrow(pa.array(texts)), r) for r in (False, True))
+    agreeing = list(map(list.__eq__, encoded.field("token_ids").to_pylist(), expected))
+    assert encoded.field("parity").to_pylist() == repaired.field("parity").to_pylist() == agreeing
+    assert 150 < sum(agreeing) < 300 and repaired.field("token_ids").to_pylist() == expected
+
+
 def test_a_table_makes_the_round_trip(spark):
     rng = random.Random(1)
     texts = [
