@@ -1,7 +1,8 @@
 """The corpus operators as functions of a session and a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, quality), each as ``NAME.parquet``.
+``benchmark`` (item_id, text) and ``labels`` (doc_id, quality), each as ``NAME.parquet``. It may
+also hold ``url_labels`` (url, blocked).
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
 from tallyfit.llm.sentencepiece_codec import encode_texts
 from tallyfit.llm.substring_dedup import remove_repeated_windows
 from tallyfit.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
+from tallyfit.llm.url_examples import starter_urls
+from tallyfit.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls
 from tallyfit.session import stored, work_folder
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.folder import Folder
+from tallyfit.sources.tables import read_table, table_path
+
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -38,10 +44,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, of which items, and where."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_benchmark_passages(_documents(spark, data_dir), benchmark).selectExpr(
-        "doc_id", "contaminated", "array_distinct(matches.item_id) AS item_ids", "matches"
+        "doc_id",
+        "contaminated",
+        "array_distinct(matches.item_id) AS item_ids",
+        "match_bytes",
+        "matches",
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's address, allowed or blocked by ``URL_RULES`` or else by a learnt model.
+
+    The model learns from the folder's ``url_labels`` or, without that table, from ``starter_urls``.
+    """
+    has_labels = Folder(spark, table_path(data_dir, "url_labels")).exists()
+    labelled = read_table(spark, data_dir, "url_labels") if has_labels else starter_urls(spark)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, verified against SentencePiece and by decoding them again."""
     return encode_texts(_documents(spark, data_dir)).selectExpr(
@@ -58,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model[0].n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.levels[0].n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         F.expr("pow(10, -score / n_tokens) AS perplexity"),
@@ -92,11 +114,8 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back after being archived and the archives normalised."""
-    folder = work_folder(spark, "warc")
-    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
-    warc.normalise_archives(written, f"{folder}/indexed")
-    records = warc.read_archives(warc.read_index(spark, f"{folder}/indexed"), f"{folder}/indexed")
-    return warc.resolve_revisits(records).select(
+    pages = read_table(spark, data_dir, "pages")
+    return warc.archive_pages(pages, work_folder(spark, "warc")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

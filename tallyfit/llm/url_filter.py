@@ -118,7 +118,8 @@ def judge_urls(
     NULL and the address is blocked if its probability is above 0.5.
 
     A NULL address has an empty host and path and is left to the model. Each row is judged alone,
-    and columns of the added names are replaced.
+    repeated or not, and a very long address by all its n-grams, in time that follows its length.
+    Columns of the added names are replaced, and an empty table stays so.
     """
     parsed = pages.withColumns(host_and_path(F.col(quoted(url_column))))
     scored = parsed.withColumns(
@@ -128,3 +129,20 @@ def judge_urls(
     return scored.withColumns(
         {"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", by_model)}
     )
+
+
+def accuracy_on_unseen_hosts(labelled: DataFrame, n_folds: int = 5) -> DataFrame:
+    """One row of ``n_urls``, ``precision`` and ``recall`` of blocking, for a table of labels.
+
+    One in ``n_folds`` of the hosts is held out with all its addresses and judged by a model of the
+    others. A measure is NULL if nothing was blocked, or should have been.
+    """
+    held_out = F.pmod(F.xxhash64(host_and_path(F.col("url"))["host"]), F.lit(n_folds)) == 0
+    examples = labelled.select("url", "blocked").dropna()
+    judged = judge_urls(examples.filter(held_out), fit_url_model(examples.filter(~held_out)), {})
+    blocks = f"verdict = '{BLOCK}'"
+    return judged.selectExpr(
+        "count(*) AS n_urls",
+        f"try_divide(count_if(blocked AND {blocks}), count_if({blocks})) AS precision",
+        f"try_divide(count_if(blocked AND {blocks}), count_if(blocked)) AS recall",
+    )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 
-from tallyfit.llm.url_filter import fit_url_model, judge_urls
-from tests.helpers import assert_rows, frame, plan_of
+from tallyfit.llm.url_examples import starter_urls
+from tallyfit.llm.url_filter import accuracy_on_unseen_hosts, fit_url_model, judge_urls
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.corpora import word
 
 RULES = {
@@ -39,6 +42,38 @@ def test_held_out_addresses_are_classified_without_python_or_a_shuffle(spark, mo
     assert not any(step in plan_of(judged) for step in ("Python", "Arrow", "Exchange"))
 
 
+def test_scores_equal_those_of_newton_steps_on_a_dense_table_of_features(spark):
+    rows, n_training, n_buckets = sorted(set(labelled(3, 150))), 100, 256
+    grams = [
+        (number, part, f"^{text}$"[at : at + size])
+        for number, (url, _) in enumerate(rows)
+        for part, text in zip(["host", "path"], urlsplit(url)[1:3])
+        for size in (3, 4, 5)
+        for at in range(len(text) + 3 - size)
+    ]
+    hashed = frame(spark, "row int, part string, gram string", grams)
+    features = np.zeros((len(rows), n_buckets + 1))
+    features[:, -1] = 1
+    for number, code in rows_of(hashed.selectExpr("row", "hash(part, gram)")):
+        features[number, code % n_buckets] = 1
+    seen, labels = features[:n_training], np.array([blocked for _, blocked in rows[:n_training]])
+    weights = np.zeros(n_buckets + 1)
+    for _ in range(20):
+        fitted = 1 / (1 + np.exp(-seen @ weights))
+        curvature = seen.T * (fitted * (1 - fitted)) @ seen + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, seen.T @ (fitted - labels) + weights)
+
+    learnt = fit_url_model(frame(spark, LABELLED, rows[:n_training]), n_buckets=n_buckets)
+    judged = judge_urls(frame(spark, LABELLED, rows), learnt, {}).select("url", "block_probability")
+    expected = zip(dict(rows), 1 / (1 + np.exp(-features @ weights)))
+    assert dict(rows_of(judged)) == pytest.approx(dict(expected), abs=1e-3)
+
+
+def test_the_starter_table_teaches_a_model_that_holds_on_unseen_hosts(spark):
+    n_urls, precision, recall = accuracy_on_unseen_hosts(starter_urls(spark)).first()
+    assert n_urls > 400 and precision > 0.95 and recall > 0.9
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     long_path = "/" + "é" * 200_000
     expected = [
