@@ -6,12 +6,16 @@ item labelled ``a`` that is followed by one labelled ``b``. Many chains are hand
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyfit.llm.support.arrays import offsets_of, ranges
 from tallyfit.llm.support.fitting import logistic, minimise
 
+SEGMENT_ITEMS = 64
+
 
 class ChainModel(NamedTuple):
     """The weights that turn an item's features into its evidence, and the 2 x 2 transitions."""
@@ -20,32 +24,49 @@ class ChainModel(NamedTuple):
     transitions: np.ndarray
 
 
-def _messages(
-    evidence: np.ndarray,
-    firsts: np.ndarray,
-    lengths: np.ndarray,
-    step: int,
-    transitions: np.ndarray,
-) -> np.ndarray:
-    """The log-odds that each item gets from those passed on a walk along its chain."""
+def _passed(beliefs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The scores of both labels further on, given the log-odds here and the scores in between."""
+    return np.logaddexp(scores[0], scores[1] + beliefs)
+
+
+def _steps(firsts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk along many runs at once: at each step, the runs that are not over and their places."""
     order = np.argsort(-lengths)
-    n_walking = np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0)))
-    messages, places = np.zeros(len(evidence)), firsts[order]
-    for n in n_walking:
-        places = places[:n]
-        belief = evidence[places] + messages[places]
-        to_bad, to_good = np.logaddexp(transitions[0, :, None], transitions[1, :, None] + belief)
-        places = places + step
-        messages[places] = to_good - to_bad
+    for step, n in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))):
+        yield order[:n], firsts[order[:n]] + step
+
+
+def _messages(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The log-odds that each item gets from those before it in its chain.
+
+    A long chain is cut into segments that are walked side by side: once to find the scores across
+    each, from which follows what enters the next, and once more with that.
+    """
+    n_segments = -(-np.diff(offsets) // SEGMENT_ITEMS)
+    firsts = np.repeat(offsets[:-1], n_segments) + ranges(0, n_segments) * SEGMENT_ITEMS
+    lengths, chains = np.diff(firsts, append=offsets[-1]), offsets_of(n_segments)
+    continued = ranges(chains[:-1], np.maximum(n_segments - 1, 0))
+    across = np.repeat(np.where(np.eye(2), 0, -np.inf)[..., None], len(firsts), axis=2)
+    for runs, places in _steps(firsts[continued], lengths[continued]):
+        so_far = across[:, :, continued[runs]].swapaxes(0, 1)[:, :, None]
+        across[:, :, continued[runs]] = _passed(evidence[places], so_far + transitions[:, None, :, None])
+
+    entering, messages = np.zeros(len(firsts)), np.empty(len(evidence))
+    for _, segments in _steps(chains[:-1], n_segments - 1):
+        to_bad, to_good = _passed(entering[segments], across[:, :, segments])
+        entering[segments + 1] = to_good - to_bad
+    for segments, places in _steps(firsts, lengths):
+        messages[places] = entering[segments]
+        to_bad, to_good = _passed(evidence[places] + messages[places], transitions[..., None])
+        entering[segments] = to_good - to_bad
     return messages
 
 
 def _forward_backward(
     evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.diff(offsets)
-    forward = _messages(evidence, offsets[:-1], lengths, 1, transitions)
-    return forward, _messages(evidence, offsets[1:] - 1, lengths, -1, transitions.T)
+    backward = _messages(evidence[::-1], offsets[-1] - offsets[::-1], transitions.T)
+    return _messages(evidence, offsets, transitions), backward[::-1]
 
 
 def marginals(model: ChainModel, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:

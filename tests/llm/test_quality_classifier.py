@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tallyfit.llm import line_crf
 from tallyfit.llm.line_crf import ChainModel, marginals, negative_log_likelihood
 from tallyfit.llm.quality_classifier import fit_line_classifier, score_quality
 from tests.helpers import assert_rows, frame
@@ -21,7 +22,9 @@ MODEL = ChainModel(PARAMETERS[:3], PARAMETERS[3:].reshape(2, 2))
 LABEL_TABLE = "doc_id bigint, quality int"
 
 
-def test_marginals_and_loss_equal_a_sum_over_all_labellings():
+@pytest.mark.parametrize("segment_items", [1, 2, 3, 64])
+def test_marginals_and_loss_equal_a_sum_over_all_labellings(monkeypatch, segment_items):
+    monkeypatch.setattr(line_crf, "SEGMENT_ITEMS", segment_items)
     expected, loss = [], 0.0
     for start, end in pairwise(OFFSETS):
         evidence = FEATURES[start:end] @ MODEL.weights
