@@ -1,24 +1,27 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given. An empty table passes through every stage.
+but the last return the columns they were given. An empty table passes through every stage, and a
+very long text is handled whole, by one task, whose memory follows its size.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm.decontamination import find_benchmark_passages
 from tallyfit.llm.jaccard_join import drop_near_duplicates
-from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
+from tallyfit.llm.quality_rules import MIN_WORDS, apply_quality_rules, measure_texts
 from tallyfit.llm.sentencepiece_codec import encode_texts
-from tallyfit.llm.suffix_dedup import remove_repeated_bytes
-from tallyfit.session import stored
+from tallyfit.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
+from tallyfit.sources.folder import stored_alone
 from tallyfit.sources.tables import read_table
 
-# Short enough for a passage of fifty words, even if they average only three letters.
-MIN_PASSAGE_BYTES = 200
+# A benchmark item of a word or two, such as "yes" or "42", occurs in clean text by chance.
+MIN_LEAK_BYTES = 12
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -27,7 +30,7 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def keep_usual_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes NULL and empty texts."""
+    """Drop what the quality rules reject, such as NULL and empty texts; repeated rows fare alike."""
     judged = apply_quality_rules(measure_texts(_wrapped(docs, "text", "lang", "source")))
     return judged.filter("kept").select("document.*")
 
@@ -38,30 +41,42 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all occurrences of repeated passages, and drop a document only if that leaves nothing.
+    """Cut all occurrences of repeated passages, and drop a document that this leaves a stub.
 
-    ``n_chars`` is counted again where text was cut. Other rows, also those without text, stay.
+    A stub has fewer words than the quality rules ask for. ``n_chars`` is counted again where text
+    was cut. Other rows, also those without text, stay; a repeated row repeats its own passages.
     """
     without_text = F.col("document").withField("text", F.lit(""))
     wrapped = _wrapped(docs, "doc_id", "text").withColumn("document", without_text)
-    cut = remove_repeated_bytes(wrapped, MIN_PASSAGE_BYTES, whole_characters=True)
+    cut = remove_repeated_bytes(wrapped, PASSAGE_BYTES, whole_characters=True)
     text = F.expr("IF(n_removed = 0, text, string(kept))")
     n_chars = F.when(F.col("n_removed") == 0, F.col("document.n_chars")).otherwise(F.length(text))
     document = F.col("document").withField("text", text).withField("n_chars", n_chars)
-    left = cut.filter("n_removed = 0 OR n_removed < n_bytes")
+    n_words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    left = cut.filter((F.col("n_removed") == 0) | (n_words >= MIN_WORDS))
     return left.select(document.alias("document")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark. NULL texts hold none."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Every item is searched, but a match under ``MIN_LEAK_BYTES`` does not drop a document. NULL texts
+    hold no passage, and repeated rows fare alike.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = find_benchmark_passages(_wrapped(docs, "text"), benchmark)
-    return searched.filter("NOT contaminated").select("document.*")
+    return searched.filter(F.col("match_bytes") < MIN_LEAK_BYTES).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's verified SentencePiece ids and their number; a NULL text has none."""
-    return encode_texts(docs).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Add ``token_ids``, ``n_tokens``, ``parity`` and ``round_trip``, replacing any of those names.
+
+    Every row leaves with the ids that the SentencePiece library gives its whole text; ``parity`` is
+    false where the faster encoder's had to be replaced for that. A NULL text has no ids, and
+    repeated rows are each encoded.
+    """
+    encoded = encode_texts(docs, repair=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
@@ -74,8 +89,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
+    """Apply the stages to the folder's ``documents``, keeping only their results, as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
