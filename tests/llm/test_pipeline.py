@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 import corpus_pipeline
+from tallyfit.llm import sentencepiece_codec
+from tallyfit.session import shared_folder
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import by_id, edited, junk, prose
+from tests.llm.corpora import by_id, documents, edited, junk, prose
 from tests.made_up import write_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
@@ -42,10 +45,14 @@ def test_planted_cases_are_caught_and_clean_documents_stay_whole(spark, tmp_path
         (3, clean[3]),
         (None, clean[4]),
         (130, f"{prose(rng, 90)} {item} {prose(rng, 90)}"),
+        (135, f"{prose(rng, 20)} {passage}"),
         (140, None),
         (141, ""),
     ]
-    rows = run(spark, tmp_path, [*planted, *clean.items()], [item])
+    before = set(os.listdir(shared_folder(spark)))
+    rows = run(spark, tmp_path, [*planted, *clean.items()], [item, "the"])
+    left = (name.rpartition("-")[0] for name in set(os.listdir(shared_folder(spark))) - before)
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
     expected = clean | {doc_id: "".join(parts) for doc_id, parts in around.items()}
     assert [(row["doc_id"], row["text"]) for row in rows] == list(expected.items())
     for row in rows:
@@ -90,6 +97,21 @@ def test_a_stage_alone_leaves_the_odd_rows_it_keeps_as_they_were(
 
 
 def test_the_last_stage_alone_gives_tokens_to_every_row_with_text(spark, tmp_path, odd_rows):
-    encoded = apply_alone(spark, tmp_path, corpus_pipeline.encode_documents, odd_rows)
+    def encode_over_own_columns(spark, docs, folder):
+        own = dict.fromkeys(["n_tokens", "token_ids", "parity", "round_trip"], docs["kept"])
+        return corpus_pipeline.encode_documents(spark, docs.withColumns(own), folder)
+
+    encoded = apply_alone(spark, tmp_path, encode_over_own_columns, odd_rows)
     found = encoded.selectExpr("doc_id", "n_tokens > 0", "parity AND round_trip", "document")
     assert_rows(found, [(doc_id, bool(text), True, "document") for doc_id, text, *_ in odd_rows])
+
+
+def test_ids_that_fail_verification_never_leave_the_last_stage(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ["plain words", "Capital Words"])
+    sound = by_id(corpus_pipeline.encode_documents(spark, docs, str(tmp_path)))
+    # An encoder that is wrong on purpose.
+    faulty = sentencepiece_codec._load(None)
+    faulty._normaliser = lambda text: " " + text.lower()
+    monkeypatch.setattr(sentencepiece_codec, "_load", lambda *_: faulty)
+    found = by_id(corpus_pipeline.encode_documents(spark, docs, str(tmp_path)))
+    assert found == [sound[0], sound[1] | {"parity": False}]
