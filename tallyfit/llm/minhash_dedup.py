@@ -22,7 +22,7 @@ from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.hyper_minhash import N_BUCKETS, Sketches, band_keys, band_width, registers_of
 from tallyfit.llm.support import arrays
 from tallyfit.llm.support.arrays import Ragged
-from tallyfit.llm.support.joins import attach
+from tallyfit.llm.support.joins import attach, with_aggregates
 from tallyfit.llm.support.shingles import (
     distinct_sets,
     exact_threshold,
@@ -74,9 +74,9 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction, miss_rate: float) -> D
         "set_id", "n_shingles", per_text(keys, "array<bigint>", F.col("registers")).alias("bands")
     )
     postings = stored(banded, "bands").selectExpr("set_id", "n_shingles", "explode(bands) AS band")
-    buckets = postings.groupBy("band").agg(F.expr("min(set_id) AS leader"), F.expr("count(*) AS n"))
-    led = attach(postings, stored(buckets.filter("n > 1").drop("n"), "buckets"), "band")
-    return stored(led.select("leader", "set_id", "n_shingles").dropna().distinct(), "neighbourhoods")
+    led = with_aggregates(postings, "band", {"leader": F.min("set_id"), "n": F.count("*")})
+    members = led.filter("n > 1").select("leader", "set_id", "n_shingles")
+    return stored(members.distinct(), "neighbourhoods")
 
 
 def _screened(
@@ -138,10 +138,9 @@ def _link_tile(tile: pa.Table, threshold: Fraction, miss_rate: float) -> pa.Tabl
 def _with_reach(members: DataFrame, full_sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A set can join another component only by shingles that occur in several components."""
     holders = members.select("set_id", "root").distinct().join(full_sets, "set_id")
-    postings = stored(holders, "unsettled").selectExpr("* EXCEPT (shingles)", "explode(shingles) AS s")
-    spread = postings.groupBy("s").agg(F.expr("min(root) != max(root) AS crosses"))
-    marked = attach(postings, stored(spread.filter("crosses"), "crossing-shingles"), "s")
-    counts = stored(marked.groupBy("set_id").agg(F.count("crosses").alias("n")), "overlaps")
+    postings = stored(holders, "unsettled").selectExpr("set_id", "root", "explode(shingles) AS key")
+    marked = with_aggregates(postings, "key", {"low": F.min("root"), "high": F.max("root")})
+    counts = stored(marked.groupBy("set_id").agg(F.expr("count_if(low < high) AS n")), "overlaps")
     reach = F.expr(reach_sql("n", threshold))
     return members.join(counts, "set_id").withColumn("reach", reach).drop("n")
 

@@ -1,13 +1,26 @@
-"""A join for rows of which a large share may have the same key."""
+"""Joins and group values for rows of which a large share may have the same key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.session import stored
 
 BROADCAST_ROWS = 100_000
+_SAMPLED_PER_HOT_KEY = 8
+
+
+def _hot_keys(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
+    """At most ``max_keys`` keys: those that a sample shows in over one in that many of the rows.
+
+    They decide only which way a row takes, never the result.
+    """
+    share = min(_SAMPLED_PER_HOT_KEY * max_keys / max(rows.count(), 1), 1.0)
+    sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    return sizes.filter(F.col("count") > _SAMPLED_PER_HOT_KEY).select(key).limit(max_keys)
 
 
 def attach(
@@ -15,15 +28,26 @@ def attach(
 ) -> DataFrame:
     """Left-join ``values``, a stored table with one fixed-width row per key, to ``rows``.
 
-    Up to ``broadcast_rows`` values are broadcast. If there are more, only those are whose key has
-    over one in ``broadcast_rows`` of the rows, and there cannot be more such keys than that. The
-    other rows are joined by a shuffle, in which no key is then large.
+    Up to ``broadcast_rows`` values are broadcast. If there are more, only those of the hot keys are.
+    The other rows are joined by a shuffle, in which no key is then large.
     """
     if values.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return rows.join(F.broadcast(values), key, "left")
-    sizes = rows.groupBy(key).count().filter(F.col("count") > rows.count() / broadcast_rows)
-    hot = F.broadcast(stored(sizes.select(key).join(values, key, "left"), "hot-keys"))
-    keyed = F.col(key).isNotNull()
+    hot = _hot_keys(rows, key, broadcast_rows).join(values, key, "left")
+    hot, keyed = F.broadcast(stored(hot, "hot-keys")), F.col(key).isNotNull()
     cold = rows.filter(keyed).join(hot, key, "left_anti").join(values, key, "left")
     joined = rows.join(hot, key).unionByName(cold)
     return joined.unionByName(rows.filter(~keyed), allowMissingColumns=True)
+
+
+def with_aggregates(rows: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add fixed-width aggregates over the rows of each key, where most keys have only a row or two.
+
+    These take one shuffle. The hot keys are aggregated where they lie, and their values broadcast.
+    """
+    of_hot_keys = rows.join(F.broadcast(_hot_keys(rows, key, BROADCAST_ROWS)), key).groupBy(key)
+    hot = of_hot_keys.agg(*(value.alias(name) for name, value in aggregates.items()))
+    hot, group = F.broadcast(stored(hot, "hot-keys")), Window.partitionBy(key)
+    cold = rows.join(hot, key, "left_anti")
+    cold = cold.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    return rows.join(hot, key).unionByName(cold)
