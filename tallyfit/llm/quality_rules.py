@@ -113,6 +113,8 @@ def apply_quality_rules(
     or with more than ``max_repeat_percent`` of them repeated. All others enter a robust estimate
     of the ``FEATURES`` of their group and get a Mahalanobis ``distance`` from it. They are kept
     unless a normal distribution exceeds that distance with probability ``false_alarm_rate``.
+    Shares scatter more in fewer words, so for a text shorter than is typical the covariance is
+    widened in proportion.
 
     Every group has its own estimate, shrunk by ``prior_rows`` towards that of the group without the
     last column of ``by``, and so on up to the whole table. NULL is a group value like any other.
@@ -141,5 +143,8 @@ def apply_quality_rules(
         "kept": f"NOT ({failed}) AND squared_distance <= {limit}D",
     }
     others = [f"row.{quoted(name)}" for name in measured.columns if name.lower() not in verdicts]
-    judged = with_squared_distance(keyed, estimates, list(FEATURES))
+    per_word = passed.selectExpr("coalesce(avg(1 / n_words), 1)").first()[0]
+    judged = with_squared_distance(keyed, estimates, list(FEATURES)).withColumn(
+        "squared_distance", F.expr(f"squared_distance * least(n_words * {per_word}D, 1)")
+    )
     return judged.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in verdicts.items()))
