@@ -50,7 +50,7 @@ class CharacterMap:
             at += len(key)
 
     def apply(self, text: str) -> str:
-        """The text after the rules. Only where a rule can have several characters is it searched."""
+        """The text after the rules, which are searched only where a longer one can apply."""
         parts = self._sequences.split(text)
         parts[::2] = [part.translate(self._singles) for part in parts[::2]]
         parts[1::2] = ["".join(self._replacements(part)) for part in parts[1::2]]

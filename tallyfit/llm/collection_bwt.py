@@ -133,7 +133,7 @@ def _common_remainders(buffers: Buffers, links: np.ndarray, neighbours: np.ndarr
 def _merge(
     buffers: Buffers, added: np.ndarray, numbers: np.ndarray, deeper: np.ndarray, strings: Ragged
 ) -> Iterator[np.ndarray]:
-    """The rows with those ``added`` under their ``numbers``, and the prefixes around them renewed."""
+    """The rows with those ``added`` at their ``numbers``, and new common prefixes around them."""
     n_old_before, last_suffix, start = numbers - np.arange(len(numbers)), 0, 0
     for old in chain((rows for _, rows in buffers), [added[:0]]):
         part = slice(*n_old_before.searchsorted([start, start + max(len(old), 1)]))

@@ -33,9 +33,9 @@ class Trie(NamedTuple):
 
     nodes: DataFrame
     """Per ``node``: its ``parent``, ``depth``, ``n_children`` and the ``n_words`` of its last turn;
-    the ``n_convs`` that pass through it, of which ``conv_id`` is the smallest, as ``parent_conv_id``
-    is for the parent; and over its subtree ``n_leaves`` and ``saved_tokens``, the words that need
-    not be processed again."""
+    the ``n_convs`` that pass through it, of which ``conv_id`` is the smallest, as
+    ``parent_conv_id`` is for the parent; and over its subtree ``n_leaves`` and ``saved_tokens``,
+    the words that need not be processed again."""
     ends: DataFrame
     """Each ``conv_id`` with the ``node`` at which it ends."""
     turns: DataFrame
@@ -43,7 +43,8 @@ class Trie(NamedTuple):
 
     def nodes_with_texts(self) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn; NULL for the root."""
-        return self.nodes.join(self.turns.selectExpr("place AS node", "role", "text"), "node", "left")
+        contents = self.turns.selectExpr("place AS node", "role", "text")
+        return self.nodes.join(contents, "node", "left")
 
     def end_digests(self) -> DataFrame:
         """For each ``node`` with ends, ``ends_sha256`` of their ascending ids joined by commas.
@@ -87,7 +88,9 @@ def number_turns(conversations: DataFrame) -> DataFrame:
         "coalesce(text, '') AS text",
     )
     placed = number_rows(rows, rows.columns, "place", keep=lambda df: stored(df, "turns"))
-    spans = placed.groupBy("conv_id").agg(F.expr("min(place) AS start"), F.expr("count(*) AS n_turns"))
+    spans = placed.groupBy("conv_id").agg(
+        F.expr("min(place) AS start"), F.expr("count(*) AS n_turns")
+    )
     return attach(placed, stored(spans, "conversations"), "conv_id").selectExpr(
         "conv_id", "role", "text", "place - start + 1 AS depth", "n_turns", "place"
     )
@@ -147,13 +150,20 @@ def build_prefix_trie(
     prefixes = prefixes.unionByName(_empty_prefixes(turns, known), allowMissingColumns=True)
     prefixes = stored(prefixes, "prefixes")
     distinct = prefixes.groupBy("key", "parent_key", "depth", "n_words").agg(
-        F.expr("min(place) AS node"), F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_convs")
+        F.expr("min(place) AS node"),
+        F.expr("min(conv_id) AS conv_id"),
+        F.expr("count(*) AS n_convs"),
     )
     distinct = stored(distinct, "distinct-prefixes")
-    parents = distinct.selectExpr("key AS parent_key", "node AS parent", "conv_id AS parent_conv_id")
+    parents = distinct.selectExpr(
+        "key AS parent_key", "node AS parent", "conv_id AS parent_conv_id"
+    )
     linked = stored(attach(distinct, parents, "parent_key").drop("key", "parent_key"), "links")
     nodes = stored(with_child_counts(linked), "nodes")
-    values = {"n_leaves": F.expr("n_children = 0"), "saved_tokens": F.expr("(n_convs - 1) * n_words")}
+    values = {
+        "n_leaves": F.expr("n_children = 0"),
+        "saved_tokens": F.expr("(n_convs - 1) * n_words"),
+    }
     ends = prefixes.filter("is_end").select("conv_id", "key")
     ends = attach(ends, distinct.select("key", "node"), "key").drop("key")
     return Trie(nodes.join(subtree_totals(nodes, values), "node"), ends, turns)

@@ -1,8 +1,8 @@
 """Find benchmark passages in documents, also when they have been edited.
 
-Spark cuts the benchmark into parts of bounded size and writes a ``qgram_index`` of each to the shared
-folder. The documents are then read once, and each batch of them is searched in every part in turn.
-They are neither shuffled nor stored, and no item passes through the driver.
+Spark cuts the benchmark into parts of bounded size and writes a ``qgram_index`` of each to the
+shared folder. The documents are then read once, and each batch of them is searched in every part in
+turn. They are neither shuffled nor stored, and no item passes through the driver.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class Tolerance:
         return np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64)
 
     def gram_sizes(self, lengths: np.ndarray) -> np.ndarray:
-        """For each passage ``q``, or the largest size below it of which a gram is sure to survive."""
+        """For each passage, the largest size up to ``q`` of which a gram survives any edits."""
         return np.minimum(lengths // (self.edit_budgets(lengths) + 1), self.q)
 
 
@@ -147,9 +147,10 @@ def find_benchmark_passages(
     """Add ``matches`` and ``contaminated`` for a ``benchmark`` of integer ``item_id`` and ``text``.
 
     A match is an ``item_id``, the character offsets ``start`` and ``end`` of the region, and the
-    ``edits`` of its closest passage. Every item is searched, however short. One such as "yes" occurs
-    in clean text too, so ``match_bytes`` gives the size of a document's longest match to weigh it by.
-    The index has a part for every ``index_bytes`` of benchmark, of which a task holds one at a time.
+    ``edits`` of its closest passage. Every item is searched, however short. One such as "yes"
+    occurs in clean text too, so ``match_bytes`` gives the size of a document's longest match to
+    weigh it by. The index has a part for every ``index_bytes`` of benchmark, of which a task holds
+    one at a time.
 
     NULL and blank texts match nothing, on either side, and so does an empty benchmark. Repeated
     items count once; repeated documents are each judged. A very long text is searched whole, by one

@@ -36,8 +36,9 @@ def registers_of(sets: Ragged) -> np.ndarray:
 
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers to a band with which sets this similar share none only that rarely."""
-    widths = range(1, N_BUCKETS + 1)
-    return max((w for w in widths if (1 - threshold**w) ** (N_BUCKETS // w) <= miss_rate), default=1)
+    widths = np.arange(1, N_BUCKETS + 1)
+    misses = (1 - threshold**widths) ** (N_BUCKETS // widths)
+    return int(widths[misses <= miss_rate].max(initial=1))
 
 
 def _lenders(registers: np.ndarray) -> np.ndarray:

@@ -105,10 +105,10 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """
     roots, n_links = tile["root"].to_numpy().copy(), np.zeros(len(tile), np.int64)
     if counting := "earlier" in tile.column_names:
-        earlier, central = (Ragged.from_arrow(tile[name]) for name in ("earlier", "earlier_central"))
+        earlier, central = map(Ragged.from_arrow, (tile["earlier"], tile["earlier_central"]))
         weights = tile["copies"].to_numpy() * tile["is_target"].to_numpy()
-    sets = SetCollection(tile["n_shingles"].to_numpy(), Ragged.from_arrow(tile["shared"]), threshold)
-    for member, partners in sets.answers():
+    sizes, shared = tile["n_shingles"].to_numpy(), Ragged.from_arrow(tile["shared"])
+    for member, partners in SetCollection(sizes, shared, threshold).answers():
         unite(roots, member, partners)
         if counting and tile["is_probe"][member].as_py():
             met = _have_in_common(central.item(member), earlier[partners])

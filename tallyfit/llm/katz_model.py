@@ -135,7 +135,7 @@ class Grams:
         return counts
 
     def spelt(self) -> tuple[Ragged, np.ndarray]:
-        """The distinct n-grams, order by order, with spaces between their tokens; and the orders."""
+        """The distinct n-grams, order by order, with spaces between tokens; and their orders."""
         grams, space = [self.vocabulary], pa.scalar(b" ", self.vocabulary.type)
         for parts in self._parts:
             halves = grams[-1].take(parts >> 32), self.vocabulary.take(parts & 0xFFFFFFFF)
@@ -210,7 +210,8 @@ def _store_probabilities(messages: pa.Table, level: Level, route: Route) -> pa.T
     They are the mass that the discounts free, and what the order below gives the same tokens.
     """
     shard, (parts, (contexts, rests, shards)) = messages["block"][0].as_py(), received(messages)
-    rows, part_counts, log_probs = packets.fields(np.empty(0, "i4,i8,f8") if parts is None else parts)
+    parts = np.empty(0, "i4,i8,f8") if parts is None else parts
+    rows, part_counts, log_probs = packets.fields(parts)
     counts = level.column(shard, "count").to_numpy()
     level.write("probabilities", shard, level.log_probs(counts, part_counts[contexts]))
     freed = np.bincount(contexts, level.discounts_of(counts), len(rows)) / part_counts
@@ -314,13 +315,15 @@ def _normalise(spark: SparkSession, level: Level, below: Level) -> None:
     """Write the probabilities of one order and the backoff weights of the order below."""
     route = Route.to(level.n_shards)
     asked = _for_each_shard(spark, level, partial(_ask_for_parts, route=route), MESSAGE)
-    answers = route.answered(asked, partial(_describe_parts, below=below), partial(add_up, n_sums=0))
+    describe = partial(_describe_parts, below=below)
+    answers = route.answered(asked, describe, partial(add_up, n_sums=0))
     sums = answers.groupBy("block").applyInArrow(
         lambda messages: _store_probabilities(messages, level, route), PACKETS
     )
     sums = route.delivered(sums, partial(add_up, n_sums=2))
     grouped = _with_every_shard(sums, level.n_shards, np.empty(0, np.int32), *np.empty((2, 0)))
-    stored(grouped.applyInArrow(lambda rows: _store_backoffs(rows, below), "shard bigint"), "written")
+    done = grouped.applyInArrow(lambda rows: _store_backoffs(rows, below), "shard bigint")
+    stored(done, "written-partitions")
 
 
 def fit_katz_model(

@@ -36,7 +36,7 @@ def _ask(block: Block, _: None, order: int, n_shards: int) -> Request:
 
 
 def _look_up(grams: Ragged, orders: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
-    """The count and the log10 backoff weight of n-grams of one partition; 0 if they are not there."""
+    """The count and the log10 backoff weight of n-grams of one partition; 0 if unseen."""
     shard = shards_of(grams[0:1], levels[0].n_shards)[0]
     counts, weights = np.zeros(len(grams), np.int64), np.zeros(len(grams))
     for level in levels:
@@ -93,7 +93,8 @@ def katz_scores(
 
     A NULL text is empty, and an empty table stays so. Rows with the same id, or without one, are
     parts of one document: each is scored as a text of its own, and the results are added. A very
-    long text is scored whole, by one task, whose memory follows its size. Other columns are ignored.
+    long text is scored whole, by one task, whose memory follows its size. Other columns are
+    ignored.
     """
     corpus = docs.select(quoted(id_column), quoted(text_column)).toDF("key", "text")
     blocks, partitions = Blocks(corpus, "key", "text", block_bytes), model.levels[0].n_shards

@@ -48,8 +48,10 @@ def _messages(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
     continued = ranges(chains[:-1], np.maximum(n_segments - 1, 0))
     across = np.repeat(np.where(np.eye(2), 0, -np.inf)[..., None], len(firsts), axis=2)
     for runs, places in _steps(firsts[continued], lengths[continued]):
+        # By the label here, the segment's first label, the next label and the segment.
         so_far = across[:, :, continued[runs]].swapaxes(0, 1)[:, :, None]
-        across[:, :, continued[runs]] = _passed(evidence[places], so_far + transitions[:, None, :, None])
+        paths = so_far + transitions[:, None, :, None]
+        across[:, :, continued[runs]] = _passed(evidence[places], paths)
 
     entering, messages = np.zeros(len(firsts)), np.empty(len(evidence))
     for _, segments in _steps(chains[:-1], n_segments - 1):

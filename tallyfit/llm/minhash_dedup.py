@@ -4,8 +4,8 @@
 2. Sets that agree in a band of registers share a bucket. All buckets with the same first set, their
    leader, form a neighbourhood.
 3. The collision-corrected estimate clears the members that can have no partner there.
-4. Only the others get their full sets. Within ``tiles``, a pair that passes the estimate is verified
-   on those, unless its sets are connected already.
+4. Only the others get their full sets. Within ``tiles``, a pair that passes the estimate is
+   verified on those, unless its sets are connected already.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def _screened(
 
     def screen(rows: pa.Table) -> pa.Table:
         registers = _as_registers(Ragged.from_arrow(rows["registers"]))
-        sketches, everyone = Sketches(registers, rows["n_shingles"].to_numpy()), np.arange(len(rows))
-        hopeful = np.zeros(len(rows), bool)
+        sketches = Sketches(registers, rows["n_shingles"].to_numpy())
+        everyone, hopeful = np.arange(len(rows)), np.zeros(len(rows), bool)
         for member in everyone:
             if not hopeful[member]:
                 others = np.delete(everyone, member)
@@ -118,7 +118,8 @@ def _full_sets(corpus: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 def _link_tile(tile: pa.Table, threshold: Fraction, miss_rate: float) -> pa.Table:
     """Each set with the smallest root that it reaches by links verified on the full sets."""
     sets = Ragged.from_arrow(tile["shingles"])
-    sketches = Sketches(registers_of(Ragged(sets.values.view(np.uint64), sets.offsets)), sets.lengths)
+    hashes = Ragged(sets.values.view(np.uint64), sets.offsets)
+    sketches = Sketches(registers_of(hashes), sets.lengths)
     distinct, numbers = np.unique(sets.values, return_inverse=True)
     sets, sizes = Ragged(numbers, sets.offsets), sets.lengths
     roots, waiting = tile["root"].to_numpy().copy(), np.ones(len(tile), bool)

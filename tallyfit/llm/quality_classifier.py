@@ -125,9 +125,9 @@ def score_quality(docs: DataFrame, model: ChainModel, text_column: str = "text")
     """Add ``line_scores``, each non-empty line's probability of being good, and ``score``.
 
     The score is their mean, weighted by the lines' lengths in bytes, and 0 for a text that is NULL
-    or has no such line. It depends on the text alone, so repeated rows score alike. A very long text
-    is scored whole, by one task, at some 400 bytes a line. Columns of the added names are replaced,
-    and an empty table stays so.
+    or has no such line. It depends on the text alone, so repeated rows score alike. A very long
+    text is scored whole, by one task, at some 400 bytes a line. Columns of the added names are
+    replaced, and an empty table stays so.
     """
     result_type = "struct<score double, line_scores array<double>>"
     text = F.col(quoted(text_column))

@@ -1,14 +1,15 @@
 """Regularised minimum-covariance-determinant estimates for nested groups of any number and size.
 
 Each group starts from its medians and quartiles. A concentration step keeps the rows nearest to the
-current estimate and estimates again from those (Rousseeuw and Van Driessen 1999). Here a step is one
-Spark aggregation: all rows add their moments to narrow bins of distance, and each group then sums
-its nearest bins. No group's rows meet in one task, and a group whose determinant has stopped
+current estimate and estimates again from those (Rousseeuw and Van Driessen 1999). Here a step is
+one Spark aggregation: all rows add their moments to narrow bins of distance, and each group then
+sums its nearest bins. No group's rows meet in one task, and a group whose determinant has stopped
 falling takes no part in later steps.
 
-Few rows say little about a covariance, so each estimate is finally mixed with that of the next wider
-group, which weighs as much as ``prior_rows`` rows. A small group also rests on a smaller share of
-its own rows, so that a lone outlier cannot vouch for itself. Both change smoothly with its size.
+Few rows say little about a covariance, so each estimate is finally mixed with that of the next
+wider group, which weighs as much as ``prior_rows`` rows. A small group also rests on a smaller
+share of its own rows, so that a lone outlier cannot vouch for itself. Both change smoothly with its
+size.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def chi_square_quantile(probability: float, dimensions: int) -> float:
 
 
 def _inflation(share: float, dimensions: int) -> float:
-    """By how much keeping only the nearest ``share`` of a normal distribution lowers its variance."""
+    """By what factor the nearest ``share`` of a normal distribution falls short in variance."""
     return share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
 
 
@@ -162,7 +163,8 @@ class Estimator:
                 center = center + own * gap
             known = {"stratum": batch["stratum"], "n_used": n_used[:, -1].ravel()}
             settled = np.array(levels.field("settled")).reshape(len(batch), -1).all(axis=1)
-            yield pa.record_batch(known | _described(center[..., 0], covariance) | {"settled": settled})
+            columns = known | _described(center[..., 0], covariance) | {"settled": settled}
+            yield pa.record_batch(columns)
 
 
 def _start(rows: DataFrame, estimator: Estimator) -> DataFrame:

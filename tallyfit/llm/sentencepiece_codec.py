@@ -113,8 +113,8 @@ class Codec:
         by_unit = Ragged.from_arrow(self._look_up(distinct)["ids"].take(numbers))
         ids = Ragged(by_unit.values, by_unit.offsets[offsets])
         expected = Ragged.concatenate([*map(self._original_ids, chunk.chunks(_VERIFIED_BYTES))])
-        both = (Ragged(r.values.view(np.uint8), r.offsets * r.values.itemsize) for r in (ids, expected))
-        parity, ids = pc.equal(*map(Ragged.to_binary, both)), expected if repair else ids
+        parity = pc.equal(ids.to_binary(), expected.to_binary())
+        ids = expected if repair else ids
         round_trip = pc.equal(self.decode(ids), chunk.to_binary())
         columns = {"token_ids": ids.to_lists(), "parity": parity, "round_trip": round_trip}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -181,7 +181,7 @@ def _only(buffers: Iterable[np.ndarray], wanted: np.ndarray) -> np.ndarray:
 
 
 def _by_ending(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol's rank if read backwards, and how many last bytes each rank shares with the last."""
+    """Each symbol's rank if read backwards, and the bytes each rank shares with the one before."""
     backwards = np.ascontiguousarray(bytes_of(symbols)[:, ::-1]).view(symbols.dtype)[:, 0]
     distinct, ranks = np.unique(backwards, return_inverse=True)
     return ranks, np.append(0, shared_bytes(distinct[:-1], distinct[1:]))
@@ -200,10 +200,11 @@ def _repeated_windows(*records: np.ndarray | Ragged, folder: str) -> Ragged:
     symbols = _as_symbols(contents, margins, width)
     owners = arrays.owners_of(symbols.lengths)
     places = arrays.ranges(0, symbols.lengths) * width - margins[owners]
-    index = _only(build_index(symbols, folder), (places >= 0) & (places - width < n_windows[owners]))
+    follows_a_start = (places >= 0) & (places - width < n_windows[owners])
+    index = _only(build_index(symbols, folder), follows_a_start)
 
-    owners, places, common = owners[index["suffix"]], places[index["suffix"]], index["common"].copy()
-    endings, shared_ends = _by_ending(index["preceding"])
+    owners, places = owners[index["suffix"]], places[index["suffix"]]
+    common, (endings, shared_ends) = index["common"].copy(), _by_ending(index["preceding"])
     repeated = Ragged(np.zeros(n_windows.sum(), bool), arrays.offsets_of(n_windows))
     for window in np.unique(windows):
         limits = np.where(windows == window, n_windows, 0)[owners]
@@ -282,7 +283,8 @@ def remove_repeated_bytes(
     A NULL text is empty, and an empty table stays so. Every row is a document, whatever its id, so
     a repeated row repeats its own text. A very long text is cut up by one task, whose memory
     follows its size. The index files pass through ``scratch_folder``, by default in the shared
-    folder. ``max_pieces_per_anchor`` (below 65,536) and ``block_bytes`` bound a task, not the result.
+    folder. ``max_pieces_per_anchor`` (below 65,536) and ``block_bytes`` bound a task, not the
+    result.
     """
     measured = min_bytes if measured_bytes is None else measured_bytes
     if min(min_bytes, measured) < 1:

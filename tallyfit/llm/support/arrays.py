@@ -48,7 +48,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def sorted_stably(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts numbers below 2**31 and leaves equal ones as they are; and the numbers."""
+    """The stable order of some numbers below 2**31, and those numbers in that order."""
     tagged = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     return tagged & 0xFFFFFFFF, tagged >> 32
 
@@ -112,9 +112,8 @@ class Ragged:
             offsets = self.offsets[chosen.start : chosen.stop + 1]
             return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
         if self.values.itemsize == 1 and len(chosen):
-            # Arrow copies whole sequences, where NumPy would need an index of eight bytes per value.
-            as_bytes = Ragged(np.ascontiguousarray(self.values).view(np.uint8), self.offsets)
-            taken = Ragged.from_arrow(as_bytes.to_binary().take(chosen))
+            # Arrow copies whole sequences; NumPy would need an index of eight bytes per value.
+            taken = Ragged.from_arrow(self.to_binary().take(chosen))
             return Ragged(taken.values.view(self.values.dtype), taken.offsets)
         lengths = self.offsets[chosen + 1] - self.offsets[chosen]
         return Ragged(self.values[ranges(self.offsets[chosen], lengths)], offsets_of(lengths))
@@ -137,8 +136,9 @@ class Ragged:
         return (self[part] for part in bounded_slices(self.lengths + 1, limit))
 
     def to_binary(self) -> pa.Array:
-        """Sequences of bytes as an Arrow column, without a copy."""
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.values)]
+        """The bytes of the sequences as an Arrow column, without a copy."""
+        offsets, values = self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def to_lists(self) -> pa.ListArray:

@@ -37,7 +37,7 @@ class Block(NamedTuple):
 
 
 class Request(NamedTuple):
-    """Records with 64-bit ``keys`` in the order of their shards, and ``notes`` for the next pass."""
+    """Records with 64-bit ``keys`` in shard order, and ``notes`` for the block's next pass."""
 
     keys: np.ndarray
     records: Columns

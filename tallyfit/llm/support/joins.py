@@ -28,8 +28,8 @@ def attach(
 ) -> DataFrame:
     """Left-join ``values``, a stored table with one fixed-width row per key, to ``rows``.
 
-    Up to ``broadcast_rows`` values are broadcast. If there are more, only those of the hot keys are.
-    The other rows are joined by a shuffle, in which no key is then large.
+    Up to ``broadcast_rows`` values are broadcast. If there are more, only those of the hot keys
+    are. The other rows are joined by a shuffle, in which no key is then large.
     """
     if values.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return rows.join(F.broadcast(values), key, "left")

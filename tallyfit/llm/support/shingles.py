@@ -63,7 +63,7 @@ def distinct_sets(rows: DataFrame, *described_by: str) -> DataFrame:
 def with_first_of_group(
     rows: DataFrame, sets: DataFrame, components: DataFrame, *carried: str
 ) -> DataFrame:
-    """Each row's ``rank`` and ``n_shingles``, its group's ``first`` rank, and columns of its set."""
+    """Each row's ``rank``, ``n_shingles`` and ``carried`` columns, and its group's ``first``."""
     labels = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     labels = labels.selectExpr("set_key", "rank", "coalesce(root, set_id) AS root", *carried)
     labels = stored(labels, "components")

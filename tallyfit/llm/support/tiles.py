@@ -80,7 +80,8 @@ class Tiles:
         """Link neighbouring slices, which for one or two slices is the whole neighbourhood."""
         home = F.expr("min(IF(n_slices > 2, leader, NULL))").over(Window.partitionBy("set_id"))
         bridges = f"pmod(xxhash64(leader, set_id), {_BRIDGE_SPACING}) = 0"
-        chosen = members.withColumn("home", home).filter(f"n_slices <= 2 OR leader = home OR {bridges}")
+        enters = f"n_slices <= 2 OR leader = home OR {bridges}"
+        chosen = members.withColumn("home", home).filter(enters)
         own = "pmod(xxhash64(set_id), n_slices)"
         chain = f"sequence(greatest({own} - 1, 0), least({own}, greatest(n_slices - 2, 0)))"
         described = "named_struct('tile', tile, 'is_probe', true, 'is_target', true)"

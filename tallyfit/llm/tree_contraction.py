@@ -47,7 +47,7 @@ def _rake(alive: DataFrame, n_values: int) -> DataFrame:
 
 
 def _compress(inner: DataFrame, n_values: int, seed: int) -> DataFrame:
-    """The nodes that stay. One whose parent was ``spliced`` notes that parent's ``lead`` over it."""
+    """The nodes that stay. One whose parent was ``spliced`` notes that parent's ``lead``."""
     own, *neighbours = (f"xxhash64({name}, {seed})" for name in ("node", "parent", "child"))
     goes = f"n_children = 1 AND parent IS NOT NULL AND {own} > greatest({', '.join(neighbours)})"
     above = inner.filter(goes).select(F.struct("*").alias("above"), F.col("child").alias("node"))
@@ -91,9 +91,9 @@ def contract(nodes: DataFrame, values: Mapping[str, Column]) -> list[DataFrame]:
 def subtree_totals(nodes: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Each ``node`` with the sums of some whole numbers over itself and all its descendants.
 
-    ``nodes`` is a stored result of ``with_child_counts``, in which a root's parent is NULL. Children
-    are summed before they are shuffled and all joins are one to one, so a node may have any number
-    of them. Every round is stored, so a lost executor repeats one at most.
+    ``nodes`` is a stored result of ``with_child_counts``, in which a root's parent is NULL.
+    Children are summed before they are shuffled and all joins are one to one, so a node may have
+    any number of them. Every round is stored, so a lost executor repeats one at most.
     """
     rounds, n_values = contract(nodes, values), len(values)
     leaves = [alive.filter("is_leaf").select("node", *_each("own#", n_values)) for alive in rounds]

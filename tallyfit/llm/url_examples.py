@@ -1,8 +1,8 @@
 """A starter table of labelled addresses, for a crawl that has no reviewed ones of its own yet.
 
 The addresses are composed from the topics below, under reserved domains. A blocked one shows its
-topic in the host, in the path or in both. Everything else about them is drawn alike for both labels,
-so a model learns nothing from subdomains, endings, languages or numbers.
+topic in the host, in the path or in both. Everything else about them is drawn alike for both
+labels, so a model learns nothing from subdomains, endings, languages or numbers.
 """
 
 from __future__ import annotations
@@ -41,11 +41,13 @@ _ENDINGS = ("", "/", ".html", ".php")
 def _example(rng: random.Random) -> dict:
     def name(topics: list[str]) -> str:
         brand = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 7)))
-        plain = topics is ALLOWED_TOPICS and rng.random() < 0.4
-        return brand if plain else rng.choice(["", "-"]).join(rng.sample([brand, rng.choice(topics)], 2))
+        if topics is ALLOWED_TOPICS and rng.random() < 0.4:
+            return brand
+        return rng.choice(["", "-"]).join(rng.sample([brand, rng.choice(topics)], 2))
 
     shown_in = rng.choice([(), (), (), (), ("host",), ("path",), ("host", "path")])
-    host, page = (name(BLOCKED_TOPICS if p in shown_in else ALLOWED_TOPICS) for p in ("host", "path"))
+    host = name(BLOCKED_TOPICS if "host" in shown_in else ALLOWED_TOPICS)
+    page = name(BLOCKED_TOPICS if "path" in shown_in else ALLOWED_TOPICS)
     path = f"{rng.choice(_SECTIONS)}/{page}/{rng.randrange(10_000)}{rng.choice(_ENDINGS)}"
     url = f"https://{rng.choice(_SUBDOMAINS)}{host}.{rng.choice(_DOMAINS)}{path}"
     return {"url": url, "blocked": bool(shown_in)}

@@ -175,14 +175,16 @@ def normalise_file(source: str, folder: str, level: int = 6) -> dict:
 def _located(paths: DataFrame) -> DataFrame:
     """Each ``path`` as tasks can open it. Spark's driver looks up their few distinct folders."""
     spark, name = paths.sparkSession, "substring_index(path, '/', -1)"
-    split = paths.selectExpr(f"left(path, length(path) - length({name})) AS folder", f"{name} AS name")
+    parent = f"left(path, length(path) - length({name}))"
+    split = paths.selectExpr(f"{parent} AS folder", f"{name} AS name")
     folders = fetch(split.select("folder").distinct(), MAX_SOURCE_FOLDERS, "folders of archives")
     found = [
         {"folder": folder, "location": Folder(spark, folder or ".").location()}
         for folder in folders[0].to_pylist()
     ]
     locations = small_frame(spark, found, dict.fromkeys(["folder", "location"], pa.string()))
-    return split.join(F.broadcast(locations), "folder").selectExpr("location || '/' || name AS path")
+    located = split.join(F.broadcast(locations), "folder")
+    return located.selectExpr("location || '/' || name AS path")
 
 
 def normalise_archives(

@@ -126,8 +126,8 @@ def test_a_benchmark_of_many_parts_takes_one_scan_and_no_copy_of_the_documents(s
         docs = documents(spark, [*items, "clean"])
         found = find_benchmark_passages(docs, benchmark(spark, items), index_bytes=1_000)
     assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
-    (index,) = folders
-    assert len(os.listdir(index)) > 10 and all(name.endswith(".arrow") for name in os.listdir(index))
+    (written,) = map(os.listdir, folders)
+    assert len(written) > 10 and all(name.endswith(".arrow") for name in written)
     expected = [(number, f"[{number}]") for number in range(60)] + [(60, "[]")]
     assert_rows(found.selectExpr("doc_id", "string(matches.item_id)"), expected)
 

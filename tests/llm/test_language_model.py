@@ -125,7 +125,8 @@ def test_the_stored_probabilities_after_every_context_add_up_to_one(model):
     tokens = [gram[0] for gram in log_probs if len(gram) == 1] + ["all unknown words"]
     chosen = [(), (b"\n",), (b"the",), (b"la", b"la"), (b"of", b"the"), (b"?", b"a")]
     for context in chosen + random.Random(1).sample(sorted(weights), 200):
-        assert sum(probability((*context, token)) for token in tokens) == pytest.approx(1, abs=1e-12)
+        total = sum(probability((*context, token)) for token in tokens)
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 def test_the_unknown_words_share_exactly_what_is_left_over(model):

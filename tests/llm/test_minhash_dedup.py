@@ -57,7 +57,8 @@ def test_bands_and_estimate_let_pairs_at_the_threshold_through(n_common, n_own):
 
 
 def test_the_estimate_clears_pairs_that_are_far_below_the_threshold():
-    pairs = (Sketches(np.stack(pair), np.full(2, 900)) for pair in zip(*random_pairs(200, 600, 300)))
+    first, second = random_pairs(200, 600, 300)
+    pairs = (Sketches(np.stack(pair), np.full(2, 900)) for pair in zip(first, second))
     assert not any(len(pair.plausible(0, np.array([1]), 0.85, 1e-6)) for pair in pairs)
 
 
@@ -65,11 +66,11 @@ def expected_groups(texts, width, threshold):
     return [(i, n, first, i == first) for i, n, first, _ in brute_force(texts, width, threshold)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "slice_shingles"), [(5, 0.85, 6_000), (2, 1, 10**6)])
-def test_agrees_with_comparing_every_pair(spark, width, threshold, slice_shingles):
+@pytest.mark.parametrize(("width", "threshold", "slice_size"), [(5, 0.85, 6_000), (2, 1, 10**6)])
+def test_agrees_with_comparing_every_pair(spark, width, threshold, slice_size):
     at_the_limit = [" ".join(f"w{place}" for place in range(n)) for n in (21, 24, 28, 10, 11)]
     texts = texts_with_large_groups(width) + at_the_limit
-    found = near_duplicates(documents(spark, texts), width, threshold, slice_shingles=slice_shingles)
+    found = near_duplicates(documents(spark, texts), width, threshold, slice_shingles=slice_size)
     assert_rows(found, expected_groups(texts, width, threshold))
 
 

@@ -131,7 +131,8 @@ def test_a_text_that_is_usual_in_each_feature_but_breaks_their_correlation_goes(
     shares = [rng.uniform(0.04, 0.2) for _ in range(200)]
     texts = [sentences(rng, share, share * rng.uniform(0.95, 1.05)) for share in shares]
     texts += [sentences(rng, 0.08, 0.16), sentences(rng, 0.16, 0.08)]
-    measured, distances = measure_texts(documents(spark, texts)), quality_rules.with_squared_distance
+    measured = measure_texts(documents(spark, texts))
+    distances = quality_rules.with_squared_distance
 
     def recorded(*arguments):
         fitted.extend(arguments)

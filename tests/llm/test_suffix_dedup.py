@@ -44,11 +44,13 @@ def results(df):
 @pytest.mark.parametrize("seed", range(8))
 def test_the_index_is_that_of_sorting_all_suffixes(seed, buffer_rows, tmp_path):
     rng, width = random.Random(seed), [8, 1, 32, 3][seed % 4]
-    alphabet = [bytes(rng.choices(b"\x00 a\xff", k=width)) for _ in range(seed + 1)] + [bytes(width)]
+    alphabet = [bytes(rng.choices(b"\x00 a\xff", k=width)) for _ in range(seed + 1)]
+    alphabet.append(bytes(width))
     strings = [rng.choices(alphabet, k=rng.randint(0, 12)) for _ in range(30)]
     offsets = offsets_of([len(string) for string in strings])
     symbols = np.frombuffer(b"".join(map(b"".join, strings)), f"S{width}")
-    index = np.concatenate([*build_index(Ragged(symbols, offsets), f"file:{tmp_path}", buffer_rows)])
+    buffers = build_index(Ragged(symbols, offsets), f"file:{tmp_path}", buffer_rows)
+    index = np.concatenate(list(buffers))
 
     expected = sorted(
         (b"".join(string[at:]), offsets[number] + at, string[at - 1].rstrip(b"\0") if at else b"")
