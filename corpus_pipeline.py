@@ -30,7 +30,7 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def keep_usual_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, such as NULL and empty texts; repeated rows fare alike."""
+    """Drop what the quality rules reject, NULL and empty texts too; repeated rows fare alike."""
     judged = apply_quality_rules(measure_texts(_wrapped(docs, "text", "lang", "source")))
     return judged.filter("kept").select("document.*")
 
@@ -60,8 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark.
 
-    Every item is searched, but a match under ``MIN_LEAK_BYTES`` does not drop a document. NULL texts
-    hold no passage, and repeated rows fare alike.
+    Every item is searched, but a match under ``MIN_LEAK_BYTES`` does not drop a document. NULL
+    texts hold no passage, and repeated rows fare alike.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = find_benchmark_passages(_wrapped(docs, "text"), benchmark)
