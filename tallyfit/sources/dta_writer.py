@@ -59,8 +59,11 @@ class _Writer(StataWriterUTF8):
     """pandas' writer, without the limit that older formats set on all labels of a variable."""
 
     def _prepare_non_cat_value_labels(self, data: pd.DataFrame) -> list[_LabelTable]:
-        named = self._non_cat_value_labels.items()
-        return [_LabelTable(self._converted_names.get(n, n), labels) for n, labels in named if labels]
+        return [
+            _LabelTable(self._converted_names.get(name, name), labels)
+            for name, labels in self._non_cat_value_labels.items()
+            if labels
+        ]
 
 
 def _storable(column: pa.ChunkedArray) -> np.ndarray | pd.api.extensions.ExtensionArray:
@@ -138,5 +141,7 @@ def write_dta(
     sized = ops.with_group_values(hashed, ["_all", *by], {"_size": F.count("*")})
     part = F.expr(f"pmod(_hash, ceil(_size / {records_per_file}))")
     parts = sized.select(*map(quoted, df.columns), part.alias("_part"))
-    listing = StructType([df.schema[name] for name in by]).add("path", "string").add("n_records", "long")
-    return stored(parts.groupBy(*map(quoted, by), "_part").applyInArrow(write, listing), "dta-files")
+    keys = StructType([df.schema[name] for name in by])
+    files = parts.groupBy(*map(quoted, by), "_part")
+    listing = files.applyInArrow(write, keys.add("path", "string").add("n_records", "long"))
+    return stored(listing, "dta-files")

@@ -21,7 +21,8 @@ def _comparisons(decoded: DataFrame) -> DataFrame:
     editions = decoded.filter("problem IS NULL").groupBy("batch_id", "edition")
     taken = editions.agg(F.max("file_id").alias("file_id"))
     previous = F.lag("file_id").over(Window.partitionBy("batch_id").orderBy("edition"))
-    return stored(taken.withColumn("old_file_id", previous).dropna(subset="old_file_id"), "editions")
+    paired = taken.withColumn("old_file_id", previous).dropna(subset="old_file_id")
+    return stored(paired, "editions")
 
 
 def _matched(decoded: DataFrame, comparisons: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def _summary(outcomes: DataFrame, comparisons: DataFrame) -> DataFrame:
 
 
 def compare_editions(files: DataFrame, output: str) -> DataFrame:
-    """Compare each edition in a table of deliveries with the one before, and return the differences.
+    """The differences between each edition in a table of deliveries and the one before.
 
     An edition is its readable file with the highest ``file_id``, whenever it arrived. Respondents
     are matched by exact ``cntry`` and ``idno``; a record without both is skipped, and of several
@@ -96,8 +97,8 @@ def compare_editions(files: DataFrame, output: str) -> DataFrame:
     Three tables under ``output`` are replaced: ``differences``, ``comparisons`` with the counts of
     respondents and of skipped and repeated records, and ``unreadable`` with each file's problem.
     """
-    parts = dta.decode_files(files.select(*_FILE, dta.CONTENT), ["numbers"], "cntry string, idno bigint")
-    decoded = stored(parts, "decoded-files")
+    named, key = files.select(*_FILE, dta.CONTENT), "cntry string, idno bigint"
+    decoded = stored(dta.decode_files(named, ["numbers"], key), "decoded-files")
     comparisons = _comparisons(decoded)
     outcomes = stored(_outcomes(_matched(decoded, comparisons)), "respondent-changes")
     tables = {

@@ -26,20 +26,21 @@ _REASON = f"""CASE
 
 def _codebook(decoded: DataFrame, coded: list[str]) -> DataFrame:
     """Each country's counts and weights per variable and code, with the labels of its files."""
-    answers = decoded.selectExpr("inline(records)").withColumn("w", F.expr(usable_weight("pspwght")))
     counts = (
-        answers.unpivot(["cntry", "w"], coded, "var_name", "value_code")
+        decoded.selectExpr("inline(records)")
+        .withColumn("w", F.expr(usable_weight("pspwght")))
+        .unpivot(["cntry", "w"], coded, "var_name", "value_code")
         .groupBy("cntry", "var_name", "value_code")
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(w), 0D) AS weight_sum"))
     )
     labels = decoded.selectExpr("records[0].cntry AS cntry", "inline(labels)").distinct()
-    names = labels.filter(F.col("code") == VARIABLE_LABEL)
+    names = labels.filter(F.col("code") == VARIABLE_LABEL).drop("code")
     # In a table of labels, the highest integers stand for the missing codes.
     place = F.nullifzero(F.array_position(F.lit(list(MISSING_CODES)), F.col("code")))
     code = F.coalesce(F.col("code").try_cast("int"), place + (2**31 - 1 - len(MISSING_CODES)))
     texts = labels.withColumn("value_code", code).drop("code")
     return (
-        counts.join(names.selectExpr("cntry", "var_name", "label AS var_label"), ["cntry", "var_name"], "left")
+        counts.join(names.withColumnRenamed("label", "var_label"), ["cntry", "var_name"], "left")
         .join(texts.withColumnRenamed("label", "value_label"), counts.columns[:3], "left")
         .select("cntry", "var_name", "value_code", "var_label", "value_label", "n", "weight_sum")
     )
@@ -71,9 +72,10 @@ def publish_country_files(
 ) -> DataFrame:
     """Save the answers of some survey rounds as ``.dta`` files per country; return their codebook.
 
-    Three tables under ``output`` are replaced for these rounds: ``files`` lists each file's country,
-    path and record count; ``set_apart`` has the rows without a country or with a number that the
-    format cannot hold; and ``codebook`` has counts, weights and labels as read back from the files.
+    Three tables under ``output`` are replaced for these rounds: ``files`` lists each file's
+    country, path and record count; ``set_apart`` has the rows without a country or with a number
+    that the format cannot hold; and ``codebook`` has counts, weights and labels as read back from
+    the files.
 
     Every run writes its files to a release folder of its own, and lists them only once they have
     been read back whole. So a stopped run leaves the listed files sound, and earlier releases stay

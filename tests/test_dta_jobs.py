@@ -1,4 +1,4 @@
-"""Comparing editions and publishing files. Respondents and damaged files are made up for the tests."""
+"""Comparing editions and publishing files. The respondents and damaged files are made up."""
 
 from __future__ import annotations
 
@@ -77,10 +77,11 @@ def test_edition_changes_by_hand_with_their_report_and_a_rerun(spark, tmp_path):
         (1, 3, 4, "", 2, "withdrawn", *[None] * 5),
         (1, 3, 4, "", 4, "added", *[None] * 5),
         (1, 3, 4, "", 3, "changed", "x", ".a", ".", None, None),
-        *((1, 1, 3, "", idno, "changed", "w", "absent", "number", None, weight) for idno in (1, 3, 4)),
+        *((1, 1, 3, "", i, "changed", "w", "absent", "number", None, weight) for i in (1, 3, 4)),
     ]
     assert_rows(found, expected, tolerance=0)
-    report = spark.read.parquet(f"{tmp_path}/comparisons").drop("batch_id", "edition", "old_file_id")
+    report = spark.read.parquet(f"{tmp_path}/comparisons")
+    report = report.drop("batch_id", "edition", "old_file_id")
     assert_rows(report, [(3, 1, 1, 1, 1, 1, 1, 2, 0), (1, 0, 0, 3, 0, 2, 0, 0, 0), (8, *[0] * 8)])
     problems = spark.read.parquet(f"{tmp_path}/unreadable")
     assert_rows(problems.selectExpr("file_id", "problem LIKE '%labels%'"), [(5, True), (6, False)])
@@ -148,7 +149,7 @@ def publish(spark, rounds, folder):
     return publication.publish_country_files(respondents, names, texts, str(folder), 50)
 
 
-def test_files_never_mix_countries_and_a_rerun_replaces_only_its_round(spark, tmp_path, monkeypatch):
+def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_path, monkeypatch):
     countries = ["AT"] * 200 + ["at", "AT ", "../x", None, ""]
     rows = [(number, country, 1, 1.0) for number, country in enumerate(countries)]
     publish(spark, {3: [*rows, (2**53 + 1, "AT", 1, 1.0)], 9: rows}, tmp_path)
