@@ -6,7 +6,7 @@ import hashlib
 import io
 import re
 import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pandas.io.stata import StataWriterUTF8
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructType
 
 from tallyfit import operators as ops
 from tallyfit.functions.sql_text import quoted
 from tallyfit.session import stored
+from tallyfit.sources.dta import list_files
 from tallyfit.sources.folder import Folder
 from tallyfit.sources.task_files import create_file
 from tallyfit.variables import Variable
@@ -29,6 +31,7 @@ from tallyfit.variables import Variable
 RECORDS_PER_FILE = 500_000
 # The format has no 64-bit integers, and a double holds those up to this size exactly.
 LARGEST_INTEGER = 2**53
+_OWN_NAME = r"^\w+-[0-9a-f]{16}-\d{5,}\.dta$"
 _LABEL_CHARS = 80
 _FIXED_TEXT_BYTES = 2_045
 _FIRST_MISSING_DOUBLE = 2.0**1023
@@ -110,16 +113,37 @@ def _file_name(group: Sequence[object], part: int) -> str:
     return f"{readable or 'records'}-{digest}-{part:05d}.dta"
 
 
+def _empty_the_rest(df: DataFrame, listing: DataFrame, location: str) -> None:
+    """Write the files that an earlier run filled, and this one has no records for, without any."""
+    name = "substring_index(path, '/', -1) AS name"
+    present = list_files(df.sparkSession, location).selectExpr(name)
+    spare = present.filter(F.col("name").rlike(_OWN_NAME)).subtract(listing.selectExpr(name))
+    no_records = to_arrow_schema(df.schema).empty_table()
+    content = dta_bytes(no_records, [Variable.of(df, column) for column in df.columns])
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name in batch["name"].to_pylist():
+                with create_file(f"{location}/{file_name}") as file:
+                    file.write(content)
+            yield batch
+
+    spare.mapInArrow(write, spare.schema).count()
+
+
 def write_dta(
     df: DataFrame, folder: str, by: Sequence[str] = (), records_per_file: int = RECORDS_PER_FILE
 ) -> DataFrame:
-    """Write number and text columns to files in a new folder, each whole and with all labels.
+    """Write number and text columns to files in a folder, each whole and with all labels.
 
     No file mixes values of ``by``, and a large group is dealt over files of about
     ``records_per_file`` records, each written by one task. NULL, NaN and magnitudes from 2**1023
     become the missing code '.', NULL text becomes empty, and a variable's label is cut to 80
     characters. An integer beyond ``LARGEST_INTEGER`` is an error. The result lists each file's
     group, ``path`` and ``n_records``.
+
+    File names follow from the groups, so a rerun, also after a stop, replaces the earlier files.
+    Those that it no longer needs are left without records and unlisted.
     """
     storable = (IntegralType, FloatType, DoubleType, StringType)
     if others := [field.name for field in df.schema if not isinstance(field.dataType, storable)]:
@@ -144,4 +168,6 @@ def write_dta(
     keys = StructType([df.schema[name] for name in by])
     files = parts.groupBy(*map(quoted, by), "_part")
     listing = files.applyInArrow(write, keys.add("path", "string").add("n_records", "long"))
-    return stored(listing, "dta-files")
+    listing = stored(listing, "dta-files")
+    _empty_the_rest(df, listing, location)
+    return listing

@@ -64,9 +64,9 @@ def read_parquet(path: str, columns: list[str]) -> pa.Table:
 
 
 def write_parquet(path: str, table: pa.Table) -> None:
-    """Write one Parquet file, whose numbers may repeat and whose other values are distinct."""
+    """Write one Parquet file, of numbers that may repeat and strings of bytes that do not."""
     numbers = [field.name for field in table.schema if pa.types.is_primitive(field.type)]
+    others = {name: "DELTA_LENGTH_BYTE_ARRAY" for name in table.column_names if name not in numbers}
+    encodings = {"use_dictionary": numbers, "column_encoding": others}
     with create_file(path) as file:
-        pq.write_table(
-            table, file, compression="zstd", use_dictionary=numbers, write_statistics=False
-        )
+        pq.write_table(table, file, compression="zstd", write_statistics=False, **encodings)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -72,22 +71,19 @@ def publish_country_files(
 ) -> DataFrame:
     """Save the answers of some survey rounds as ``.dta`` files per country; return their codebook.
 
-    Three tables under ``output`` are replaced for these rounds: ``files`` lists each file's
-    country, path and record count; ``set_apart`` has the rows without a country or with a number
-    that the format cannot hold; and ``codebook`` has counts, weights and labels as read back from
-    the files.
-
-    Every run writes its files to a release folder of its own, and lists them only once they have
-    been read back whole. So a stopped run leaves the listed files sound, and earlier releases stay
-    for those who cite them.
+    The files go to ``dta/roundN`` under ``output``. Three tables go with them: ``files`` lists each
+    file's country, path and record count; ``set_apart`` has the rows without a country or with a
+    number that the format cannot hold; and ``codebook`` has counts, weights and labels as read back
+    from the files. It is an error if these do not hold all other rows. A rerun, also after a stop,
+    replaces the files and tables of its own survey rounds.
     """
-    spark, release = value_labels.sparkSession, f"{output}/releases/{uuid.uuid4().hex}"
+    spark = value_labels.sparkSession
 
     def publish(number: int) -> DataFrame:
         of_round = F.col(ROUND) == number
         rows = ops.attach_value_labels(respondents[number], value_labels.filter(of_round))
         rows = ops.attach_variable_labels(rows, variable_labels.filter(of_round))
-        tables = _publish_round(rows, f"{release}/round{number}", records_per_file)
+        tables = _publish_round(rows, f"{output}/dta/round{number}", records_per_file)
         for name, table in tables.items():
             sources.write_results(table, f"{output}/{name}/{ROUND}={number}")
         return sources.read_partition(spark, f"{output}/codebook", **{ROUND: number})

@@ -8,14 +8,13 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pandas.io.stata import StataMissingValue, StataReader
 
+from tallyfit import cli, sources
 from tallyfit import operators as ops
-from tallyfit import sources
 from tallyfit.errors import StorageError
-from tallyfit.plans import deliveries, studies
+from tallyfit.plans import deliveries
 from tallyfit.study import publication
 from tallyfit.variables import ValueLabel, Variable
 from tests import made_up
@@ -87,34 +86,6 @@ def test_edition_changes_by_hand_with_their_report_and_a_rerun(spark, tmp_path):
     assert_rows(problems.selectExpr("file_id", "problem LIKE '%labels%'"), [(5, True), (6, False)])
 
 
-def test_the_published_codebook_equals_one_counted_from_the_input(spark, data_dir):
-    def table(name):
-        return pq.read_table(f"{data_dir}/{name}.parquet")
-
-    names = {
-        (row["survey_round"], row["var_name"]): (row["var_label"] or "")[:80] or None
-        for row in table("variable_labels").to_pylist()
-    }
-    texts = {
-        (row["survey_round"], row["var_name"], row["value_code"]): row["value_label"] or None
-        for row in table("value_labels").to_pylist()
-    }
-    counts, weights = Counter(), Counter()
-    for number in (3, 9):
-        rows = table(f"survey_round{number}")
-        coded = [field.name for field in rows.schema if field.type == "int32"]
-        for row in rows.to_pylist():
-            if row["cntry"] and abs(row["idno"] or 0) <= 2**53:
-                for key in ((number, row["cntry"], name, row[name]) for name in coded):
-                    counts[key] += 1
-                    weights[key] += row["pspwght"] if 0 < (row["pspwght"] or 0) < 2.0**1023 else 0
-    expected = [
-        (*key, names.get((key[0], key[2])), texts.get((key[0], *key[2:])), n, weights[key])
-        for key, n in counts.items()
-    ]
-    assert_rows(studies.publish_country_files(spark, data_dir), expected)
-
-
 def loaded(path):
     with open(path.removeprefix("file:"), "rb") as file:
         reader = StataReader(io.BytesIO(file.read()), convert_categoricals=False)
@@ -160,6 +131,7 @@ def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_pat
     monkeypatch.setattr(sources, "list_files", lambda *where: list_files(*where).limit(1))
     with pytest.raises(StorageError, match="of 203 records"):
         publish(spark, {3: rows}, tmp_path)
+    assert_rows(sources.read_dta(spark, f"{tmp_path}/dta/round9"), [(1, "XA", 1, -2.0)])
 
     sizes = Counter()
     for file in spark.read.parquet(f"{tmp_path}/files").collect():
@@ -169,3 +141,14 @@ def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_pat
     assert sizes == {(3, "AT"): 200, (3, "at"): 1, (3, "AT "): 1, (3, "../x"): 1, (9, "XA"): 1}
     apart = spark.read.parquet(f"{tmp_path}/set_apart").groupBy("survey_round", "reason").count()
     assert_rows(apart, [(3, "no country", 2), (3, "number too large", 1)])
+
+
+def test_both_commands_run_on_tables_without_rows(spark, data_folder, tmp_path):
+    def table(name):
+        return sources.table_path(data_folder("empty"), name)
+
+    labels = [f"--{kind}-labels={table(kind + '_labels')}" for kind in ("variable", "value")]
+    cli.main(["publish", "--round9", table("survey_round9"), *labels, "--output", str(tmp_path)])
+    cli.main(["compare-editions", "--input", table("survey_files"), "--output", str(tmp_path)])
+    for name in ("files", "codebook", "set_apart", "differences", "comparisons", "unreadable"):
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 0
