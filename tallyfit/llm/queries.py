@@ -2,11 +2,13 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
 ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality), each as ``NAME.parquet``. It may
-also hold ``url_labels`` (url, blocked).
+also hold ``url_labels`` (url, blocked). The SQL beside a query states its result for DuckDB.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from tallyfit.sources.folder import Folder
 from tallyfit.sources.tables import read_table, table_path
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+_LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -112,6 +115,38 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+def _components_sql(shingle_words: int, percent: int) -> str:
+    return rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS list FROM documents
+), words AS (
+    SELECT doc_id, len(list) AS n, unnest(list) AS word, unnest(range(len(list))) AS place
+    FROM texts
+), postings AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS {shingle_words - 1} PRECEDING) AS shingle
+    FROM words QUALIFY place + 1 >= least({shingle_words}, n)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN postings USING (doc_id) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS overlap
+        FROM postings a JOIN postings b USING (shingle) GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * overlap >= {percent} * (a.n_shingles + b.n_shingles - overlap)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+SIMILARITY_COMPONENTS_SQL = _components_sql(3, 90)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back after being archived and the archives normalised."""
     pages = read_table(spark, data_dir, "pages")
@@ -120,6 +155,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           CASE WHEN strlen(payload) >= 1000
+                THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       IF(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
+
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word windows that occurred before."""
     return remove_repeated_windows(_documents(spark, data_dir), window=20).selectExpr(
@@ -157,6 +205,44 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_collocations(score_collocations(_documents(spark, data_dir, "lang")), 2_000)
 
 
+TOP_COLLOCATIONS_SQL = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWER_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+    ) AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, count(*) AS f FROM (
+        SELECT lang, unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
+        FROM clauses, range(1, 4) sizes(size)
+    ) GROUP BY ALL
+), totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(phrase) = 1 GROUP BY ALL
+), held AS (
+    SELECT lang, unnest([phrase[1:2], phrase[2:3]]) AS phrase, f
+    FROM counts WHERE len(phrase) = 3 AND f >= 10
+), cuts AS (
+    SELECT lang, phrase, f AS a, unnest(range(1, len(phrase))) AS k FROM counts c
+    WHERE f >= 10 AND NOT EXISTS (
+        FROM held h WHERE h.lang = c.lang AND h.phrase = c.phrase AND 100 * h.f >= 50 * c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.phrase, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = c.phrase[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = c.phrase[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between sets of 5-word shingles."""
     return near_duplicates(_documents(spark, data_dir), shingle_words=5, threshold=0.85)
+
+
+NEAR_DUPLICATE_GROUPS_SQL = (
+    f"SELECT *, doc_id = component_id AS kept FROM ({_components_sql(5, 85)})"
+)

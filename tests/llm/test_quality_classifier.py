@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallyfit.llm import line_crf
 from tallyfit.llm.line_crf import ChainModel, marginals, negative_log_likelihood
 from tallyfit.llm.quality_classifier import fit_line_classifier, score_quality
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, words_of
 
 RANDOM = np.random.default_rng(1)
 OFFSETS = np.array([0, 4, 4, 5, 11])
@@ -75,6 +76,32 @@ def test_the_score_is_the_share_of_the_text_in_good_lines_also_in_a_very_long_on
     assert row["score"] == pytest.approx(len(good) / len(row["text"]), abs=0.05)
 
 
+def score_by_enumeration(text, model):
+    lines, own = [line for line in text.split("\n") if line], []
+    sizes = [len(line.encode()) for line in lines]
+    kinds = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>{}[]=_~^\\")
+    for number, (line, size) in enumerate(zip(lines, sizes)):
+        tokens = words_of(line) or [""]
+        lengths = np.log([size / 100, (size / len(tokens) / 6) ** 2, len(text.encode()) / 1000]) / 2
+        repeats = [2 - 2 * len(set(tokens)) / len(tokens), line in lines[:number]]
+        shares = [4 * (sum(map(line.count, kind)) / size) ** 0.5 for kind in kinds]
+        own.append([1, *lengths, *repeats, line[-1] in ".!?\"'", *shares])
+    padded = np.pad(own, [(1, 1), (0, 0)])
+    evidence = np.hstack([own, padded[:-2], padded[2:]]) @ model.weights
+    labellings = list(product((0, 1), repeat=len(lines)))
+    totals = [evidence @ ls + sum(model.transitions[p] for p in pairwise(ls)) for ls in labellings]
+    return np.average(np.average(labellings, axis=0, weights=np.exp(totals)), weights=sizes)
+
+
+def test_scores_equal_a_plain_computation_from_the_text(spark, model):
+    rng = random.Random(4)
+    lines = [make(rng)[:40].replace("\n", " ") for make in [junk, lambda r: prose(r, 9)] * 4]
+    texts = ["\n".join(rng.choices([*lines, " ", "42 42!"], k=n % 7 + 1)) for n in range(30)]
+    expected = [(number, score_by_enumeration(text, model)) for number, text in enumerate(texts)]
+    scores = score_quality(documents(spark, texts), model).select("doc_id", "score")
+    assert_rows(scores, expected, tolerance=1e-4)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = frame(spark, "text string, score string", [(text, "x") for text in ODD_TEXTS * 2])
     scores = [row["score"] for row in score_quality(docs, model).collect()]

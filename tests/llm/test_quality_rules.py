@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 from tallyfit.errors import ConvergenceWarning
 from tallyfit.llm import quality_rules
 from tallyfit.llm.quality_rules import apply_quality_rules, measure_texts
-from tallyfit.llm.robust_covariance import Estimator, chi_square_quantile, fit_robust_covariances
+from tallyfit.llm.robust_covariance import (
+    Estimator,
+    chi_square_cdf,
+    chi_square_quantile,
+    fit_robust_covariances,
+)
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import by_id, documents, junk, prose, repetitive_texts, words_of
 
@@ -159,3 +165,50 @@ def test_the_base_rules_at_their_limits(spark):
 
 def test_an_empty_table(spark):
     assert_rows(apply_quality_rules(measure_texts(frame(spark, SCHEMA, []))), [])
+
+
+def features_by_hand(text, more=0):
+    """A text's features if each count were greater by so many occurrences."""
+    n_words, n_chars, n_symbols, n_duplicates, n_repeated = counted_by_hand(text)
+    kinds = (sum(map(text.count, kind)) for kind in (string.ascii_uppercase, string.punctuation))
+    shares = [(count + more) / n_chars for count in (n_symbols, *kinds)]
+    shares += [(n_duplicates + more) / len(text.split("\n")), (n_repeated + 6 * more) / n_words]
+    return [np.log((n_chars + more) / n_words), *np.sqrt(shares)]
+
+
+def estimate_by_sorting(points, ridge):
+    """The rows used, the center and the covariance."""
+    share = 0.75 * len(points) / (len(points) + 30)
+    inflation = share / chi_square_cdf(chi_square_quantile(share, 6), 8)
+    lower, center, upper = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    spread = np.diag(((upper - lower) / 1.349) ** 2) + ridge
+    weights = np.clip(share * len(points) - np.arange(len(points)), 0, 1)
+    for _ in range(30):
+        distances = ((points - center) @ np.linalg.inv(spread) * (points - center)).sum(1)
+        nearest = points[np.argsort(distances)]
+        center = np.average(nearest, axis=0, weights=weights)
+        spread = inflation * np.cov(nearest.T, aweights=weights, bias=True) + ridge
+    return weights.sum(), center, spread
+
+
+def test_distances_and_verdicts_are_those_of_the_whole_method_on_sorted_rows(spark):
+    rng = random.Random(4)
+    langs = np.repeat(["en", "de", "fr"], [500, 150, 4])
+    texts = [junk(rng) if n % 15 == 0 else prose(rng, rng.randint(60, 500)) for n in range(654)]
+    docs = frame(spark, "doc_id bigint, text string, lang string", zip(range(654), texts, langs))
+    rows = by_id(apply_quality_rules(measure_texts(docs), ["lang"]).filter("NOT base_failed"))
+    langs, n_words = (np.array([row[name] for row in rows]) for name in ("lang", "n_words"))
+    points, shifted = (np.array([features_by_hand(r["text"], n) for r in rows]) for n in (0, 1))
+    ridge = np.diag(((shifted - points).mean(axis=0) / 2) ** 2)
+
+    (_, pooled_center, pooled), squares = estimate_by_sorting(points, ridge), np.empty(len(rows))
+    for chosen in (langs == lang for lang in set(langs)):
+        n_used, center, spread = estimate_by_sorting(points[chosen], ridge)
+        own, gap = n_used / (n_used + 30), center - pooled_center
+        spread = own * spread + (1 - own) * pooled + own * (1 - own) * np.outer(gap, gap)
+        deviations = points[chosen] - pooled_center - own * gap
+        squares[chosen] = (deviations @ np.linalg.inv(spread) * deviations).sum(1)
+    squares *= np.minimum(n_words * np.mean(1 / n_words), 1)
+    # The library bins its distances and stops once the determinant hardly falls.
+    assert [row["distance"] for row in rows] == pytest.approx(np.sqrt(squares), rel=0.15, abs=0.2)
+    assert [row["kept"] for row in rows] == list(squares <= 38.2583)
