@@ -26,6 +26,7 @@ from tallyfit.session import work_folder
 from tallyfit.sources.folder import Folder
 
 INDEX_BYTES = 2 * 2**20
+_KEPT_INDEX_BYTES = 192 * 2**20
 _SPACE = ord(" ")
 _NO_ID = np.iinfo(np.int64).max
 _MATCHES = "array<struct<item_id bigint, start bigint, end bigint, edits bigint>>"
@@ -121,20 +122,33 @@ def _merged(matches: np.ndarray) -> np.ndarray:
     return np.stack([owners[first], items[first], starts[first], *joined])
 
 
-def _search(originals: Ragged, indexes: Mapping[bool, Sequence[str]]) -> pa.ListArray:
-    """For each text, the regions that match an item, by item and position."""
-    found = [np.empty((5, 0), np.int64)]
-    for with_symbols, paths in indexes.items():
-        texts, positions = fold(originals, with_symbols)
-        for path in paths:
-            owners, items, starts, ends, edits = PassageIndex.load(path).search(texts)
-            first, last = (positions[texts.offsets[owners] + at] for at in (starts, ends - 1))
-            found.append(np.stack([owners, items, first, last + 1, edits]))
-    owners, items, starts, ends, edits = _merged(np.hstack(found))
-    ids = pa.array(items, mask=items == _NO_ID)
-    return arrays.struct_lists(
-        owners, len(originals), item_id=ids, start=starts, end=ends, edits=edits
-    )
+class _Searcher:
+    """Searches saved indexes. A task keeps what it has loaded, up to ``_KEPT_INDEX_BYTES``."""
+
+    def __init__(self, paths: Mapping[bool, Sequence[str]]) -> None:
+        self._paths, self._room = paths, _KEPT_INDEX_BYTES
+        self._kept: dict[str, PassageIndex] = {}
+
+    def _index(self, path: str) -> PassageIndex:
+        index = self._kept.get(path) or PassageIndex.load(path)
+        if path not in self._kept and index.n_bytes <= self._room:
+            self._kept[path], self._room = index, self._room - index.n_bytes
+        return index
+
+    def search(self, originals: Ragged) -> pa.ListArray:
+        """For each text, the regions that match an item, by item and position."""
+        found = [np.empty((5, 0), np.int64)]
+        for with_symbols, paths in self._paths.items():
+            texts, positions = fold(originals, with_symbols)
+            for path in paths:
+                owners, items, starts, ends, edits = self._index(path).search(texts)
+                first, last = (positions[texts.offsets[owners] + at] for at in (starts, ends - 1))
+                found.append(np.stack([owners, items, first, last + 1, edits]))
+        owners, items, starts, ends, edits = _merged(np.hstack(found))
+        ids = pa.array(items, mask=items == _NO_ID)
+        return arrays.struct_lists(
+            owners, len(originals), item_id=ids, start=starts, end=ends, edits=edits
+        )
 
 
 def find_benchmark_passages(
@@ -149,8 +163,8 @@ def find_benchmark_passages(
     A match is an ``item_id``, the character offsets ``start`` and ``end`` of the region, and the
     ``edits`` of its closest passage. Every item is searched, however short. One such as "yes"
     occurs in clean text too, so ``match_bytes`` gives the size of a document's longest match to
-    weigh it by. The index has a part for every ``index_bytes`` of benchmark, of which a task holds
-    one at a time.
+    weigh it by. The index has a part for every ``index_bytes`` of benchmark, and a task holds only
+    a few parts at a time.
 
     NULL and blank texts match nothing, on either side, and so does an empty benchmark. Repeated
     items count once; repeated documents are each judged. A very long text is searched whole, by one
@@ -167,7 +181,7 @@ def find_benchmark_passages(
     )
     indexes = dict(written.groupBy("with_symbols").agg(F.collect_list("path")).collect())
     text = F.make_valid_utf8(quoted(text_column))
-    searched = docs.withColumn("matches", per_text(lambda t: _search(t, indexes), _MATCHES, text))
+    searched = docs.withColumn("matches", per_text(_Searcher(indexes).search, _MATCHES, text))
     longest = F.array_max(F.expr("transform(matches, m -> (m.end - m.start AS size, m.start))"))
     region = F.substring(text, (longest["start"] + 1).cast("int"), longest["size"].cast("int"))
     size = F.zeroifnull(F.octet_length(region)).cast("bigint")

@@ -79,6 +79,11 @@ class PassageIndex:
         q, *columns = pa.ipc.open_file(task_files.mapped(path)).get_batch(0).columns
         return PassageIndex(q[0].as_py(), *(column.values.to_numpy() for column in columns))
 
+    @property
+    def n_bytes(self) -> int:
+        """The room that the index takes."""
+        return sum(np.asarray(value).nbytes for value in vars(self).values())
+
     @property
     def passages(self) -> Ragged:
         """The characters of each passage."""
