@@ -1,4 +1,4 @@
-"""Find near duplicates from HyperMinHash sketches, shuffling only the texts that may have one.
+"""Find near duplicates from HyperMinHash sketches, and build full sets only to verify them.
 
 1. Each text is sketched where it is read, and equal sets are merged.
 2. Sets that agree in a band of registers share a bucket. All buckets with the same first set, their

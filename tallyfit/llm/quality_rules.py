@@ -30,6 +30,7 @@ STATISTICS = (
     "n_lines",
     "n_capitals",
     "n_punctuation",
+    "words_hash",
 )
 MIN_WORDS = 50
 _REPEAT_WINDOW = 3
@@ -55,7 +56,8 @@ def _statistics(chunk: Ragged) -> pa.StructArray:
     in_words = texts.starts_character(data) & ~texts.is_space(data)
     has_word = lines.count_within(words.starts) > 0
     line_seen, _ = texts.repeats_within(lines.hashes())
-    starts, windows = hashing.window_hashes(words.hashes(), _REPEAT_WINDOW)
+    hashes = words.hashes()
+    starts, windows = hashing.window_hashes(hashes, _REPEAT_WINDOW)
     repeated = np.zeros(len(words.starts), bool)
     repeated[starts[texts.repeats_within(windows)[1], None] + np.arange(_REPEAT_WINDOW)] = True
     counts = {
@@ -64,6 +66,7 @@ def _statistics(chunk: Ragged) -> pa.StructArray:
         "n_dup_lines": arrays.sums(has_word & line_seen, lines.offsets),
         "n_repeat_words": arrays.sums(repeated, words.offsets),
         "n_lines": arrays.sums(has_word, lines.offsets),
+        "words_hash": arrays.sums(hashes.values.view(np.int64), hashes.offsets),
         **{
             name: arrays.sums(kind.take(data), chunk.offsets)
             for name, kind in _BYTE_CLASSES.items()
@@ -78,7 +81,8 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``#*$%&|<>``.
     ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
     lie in three consecutive words that occur twice. Capitals and punctuation are those of ASCII.
-    A very long text is measured whole, by one task, whose memory follows its size.
+    ``words_hash`` is equal for texts of the same words. A very long text is measured whole, by one
+    task, whose memory follows its size.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
     measured = texts.per_text(_statistics, f"struct<{fields}>", F.col(quoted(text_column)))
@@ -118,7 +122,7 @@ def apply_quality_rules(
 
     Every group has its own estimate, shrunk by ``prior_rows`` towards that of the group without the
     last column of ``by``, and so on up to the whole table. NULL is a group value like any other.
-    Rows with the same group and statistics count once in the estimates, so that copies cannot set
+    Rows with the same group and text count once in the estimates, so that copies cannot set
     the norm, and each gets the verdict. Columns of the added names are replaced, and an empty table
     stays so.
     """
