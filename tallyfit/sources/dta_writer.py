@@ -28,7 +28,7 @@ from tallyfit.sources.folder import Folder
 from tallyfit.sources.task_files import create_file
 from tallyfit.variables import Variable
 
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 200_000
 # The format has no 64-bit integers, and a double holds those up to this size exactly.
 LARGEST_INTEGER = 2**53
 _OWN_NAME = r"^\w+-[0-9a-f]{16}-\d{5,}\.dta$"
