@@ -6,10 +6,10 @@ count of its context. Any other has the context's backoff weight times the proba
 next shorter context (Katz 1987). What the unigrams leave over is shared among all unknown words by
 their ``spelling``. Nothing is pruned.
 
-Each order has three Parquet tables with matching rows: ``grams``, ``probabilities`` and, below the
-highest order, ``backoffs``. They are partitioned by a hash of the whole n-gram, so a frequent
-context is spread over all partitions. The task that Spark gives a partition's records writes or
-reads that partition whole, and writing it again gives the same file. ``katz_scoring`` uses them.
+Each order has a Parquet table of ``grams`` with their counts and, below the highest order, matching
+rows of ``probabilities`` and ``backoffs``. They are partitioned by a hash of the whole n-gram, so a
+frequent context is spread over all partitions. The task that Spark gives a partition's records
+writes or reads that partition whole, and writing it again gives the same file.
 """
 
 from __future__ import annotations
@@ -204,8 +204,8 @@ def _describe_parts(parts: Ragged, below: Level) -> np.ndarray:
     return np.rec.fromarrays([rows, *known])
 
 
-def _store_probabilities(messages: pa.Table, level: Level, route: Route) -> pa.Table:
-    """Write a partition's probabilities, and send each context two sums for its backoff weight.
+def _sums_for_contexts(messages: pa.Table, level: Level, route: Route, highest: bool) -> pa.Table:
+    """Send each context two sums for its backoff weight; write what a higher order will need.
 
     They are the mass that the discounts free, and what the order below gives the same tokens.
     """
@@ -213,7 +213,8 @@ def _store_probabilities(messages: pa.Table, level: Level, route: Route) -> pa.T
     parts = np.empty(0, "i4,i8,f8") if parts is None else parts
     rows, part_counts, log_probs = packets.fields(parts)
     counts = level.column(shard, "count").to_numpy()
-    level.write("probabilities", shard, level.log_probs(counts, part_counts[contexts]))
+    if not highest:
+        level.write("probabilities", shard, level.log_probs(counts, part_counts[contexts]))
     freed = np.bincount(contexts, level.discounts_of(counts), len(rows)) / part_counts
     covered = np.bincount(contexts, (10**log_probs)[rests], len(rows))
     used = np.flatnonzero(freed)
@@ -311,14 +312,14 @@ def _spelling(spark: SparkSession, unigrams: Level) -> tuple[Spelling, float]:
     return spelling, shares.agg(F.sum("share")).first()[0]
 
 
-def _normalise(spark: SparkSession, level: Level, below: Level) -> None:
-    """Write the probabilities of one order and the backoff weights of the order below."""
+def _normalise(spark: SparkSession, level: Level, below: Level, highest: bool) -> None:
+    """Write the backoff weights of the order below, from the n-grams that extend its own."""
     route = Route.to(level.n_shards)
     asked = _for_each_shard(spark, level, partial(_ask_for_parts, route=route), MESSAGE)
     describe = partial(_describe_parts, below=below)
     answers = route.answered(asked, describe, partial(add_up, n_sums=0))
     sums = answers.groupBy("block").applyInArrow(
-        lambda messages: _store_probabilities(messages, level, route), PACKETS
+        lambda messages: _sums_for_contexts(messages, level, route, highest), PACKETS
     )
     sums = route.delivered(sums, partial(add_up, n_sums=2))
     grouped = _with_every_shard(sums, level.n_shards, np.empty(0, np.int32), *np.empty((2, 0)))
@@ -350,5 +351,5 @@ def fit_katz_model(
     levels = tuple(_counted(corpus, empty, max_discounted_count))
     spelling, known_share = _spelling(spark, levels[0])
     for below, level in zip(levels, levels[1:]):
-        _normalise(spark, level, below)
+        _normalise(spark, level, below, highest=level.order == order)
     return KatzModel(levels, spelling, known_share)

@@ -1,8 +1,9 @@
 """Score texts with the partitioned tables of ``katz_model``.
 
 Each block of documents asks the partitions once for its distinct n-grams of all orders, so even the
-commonest word costs one record per block. With their counts and backoff weights the block then
-evaluates the recursion at every token, from the unigram up.
+commonest word costs one record per block. It names them by their 64-bit hashes, which take about
+half the room of their text. With their counts and backoff weights the block then evaluates the
+recursion at every token, from the unigram up.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.katz_model import Grams, KatzModel, Level, shards_of
-from tallyfit.llm.support import arrays, hashing, packets
+from tallyfit.llm.katz_model import Grams, KatzModel, Level
+from tallyfit.llm.support import hashing, packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
 from tallyfit.llm.support.routing import add_up
@@ -26,32 +28,33 @@ _BLOCKS_PER_SHARD = 3
 _RESULT = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _ask(block: Block, _: None, order: int, n_shards: int) -> Request:
-    """The block's distinct n-grams. The note of their shards tells in what order they went."""
-    grams, orders = Grams(block.texts, order).spelt()
-    hashes = hashing.string_hashes(grams)
-    shards = hashing.shard_of(hashes, n_shards)
-    places, _ = arrays.sorted_stably(shards)
-    return Request(hashes[places], [grams[places], orders[places]], [shards.astype(np.uint32)])
+def _keys(grams: Grams) -> np.ndarray:
+    return hashing.string_hashes(grams.spelt()[0])
 
 
-def _look_up(grams: Ragged, orders: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
+def _ask(block: Block, _: None, order: int) -> Request:
+    keys = np.sort(_keys(Grams(block.texts, order)))
+    return Request(keys, [keys])
+
+
+def _look_up(keys: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
     """The count and the log10 backoff weight of n-grams of one partition; 0 if unseen."""
-    shard = shards_of(grams[0:1], levels[0].n_shards)[0]
-    counts, weights = np.zeros(len(grams), np.int64), np.zeros(len(grams))
-    for level in levels:
-        chosen = orders == level.order
-        rows = pc.index_in(grams.to_binary().filter(chosen), level.column(shard, "gram"))
-        counts[chosen] = level.column(shard, "count").take(rows).fill_null(0)
-        if level is not levels[-1]:
-            weights[chosen] = level.column(shard, "log_backoff").take(rows).fill_null(0)
-    return np.rec.fromarrays([counts, weights])
+    shard = hashing.shard_of(keys[:1], levels[0].n_shards)[0]
+
+    def column(name: str, of_levels: tuple[Level, ...]) -> list[pa.Array]:
+        return [level.column(shard, name) for level in of_levels]
+
+    known = hashing.string_hashes(Ragged.from_arrow(pa.concat_arrays(column("gram", levels))))
+    rows = pc.index_in(keys, pa.array(known)).fill_null(len(known)).to_numpy()
+    counts = np.concatenate([*column("count", levels), [0]])
+    weights = np.concatenate([*column("log_backoff", levels[:-1]), [0.0]])
+    return np.rec.fromarrays([counts[rows], weights.take(rows, mode="clip")])
 
 
 def _score(block: Block, reply: Reply, model: KatzModel) -> dict[str, np.ndarray]:
     grams, unigrams = Grams(block.texts, len(model.levels)), model.levels[0]
     found = np.empty_like(reply.values)
-    found[arrays.sorted_stably(reply.notes[0])[0]] = reply.values
+    found[_keys(grams).argsort()] = reply.values
     counts, weights = (np.split(c, np.cumsum(grams.n_distinct)[:-1]) for c in packets.fields(found))
 
     known = counts[0] > 0
@@ -101,7 +104,7 @@ def katz_scores(
     # A corpus much larger than the model's gets several tasks for each of its partitions.
     needed = max(blocks.size / (_BLOCKS_PER_SHARD * block_bytes), 1)
     n_shards = partitions * math.ceil(needed / partitions)
-    ask = partial(_ask, order=len(model.levels), n_shards=n_shards)
+    ask = partial(_ask, order=len(model.levels))
     look_up = partial(_look_up, levels=model.levels)
     replies = blocks.ask(ask, look_up, n_shards, combine=partial(add_up, n_sums=0))
     scored = blocks.with_columns(partial(_score, model=model), _RESULT, replies, keep_text=False)

@@ -107,12 +107,14 @@ def test_relays_change_neither_the_model_nor_the_scores(spark, monkeypatch):
     assert_rows(katz_scores(documents(spark, SCORED), relayed).select("doc_id", "score"), expected)
 
 
-def test_the_stored_probabilities_after_every_context_add_up_to_one(model):
-    log_probs, weights = {}, {}
+def test_the_models_own_probabilities_after_every_context_add_up_to_one(model):
+    counts, log_probs, weights = {(): model.levels[0].n_tokens}, {}, {}
     for level in model.levels:
         for shard in range(level.n_shards):
             grams = [tuple(gram.split(b" ")) for gram in level.column(shard, "gram").to_pylist()]
-            log_probs.update(zip(grams, level.column(shard, "log_prob").to_pylist()))
+            own = level.column(shard, "count").to_numpy()
+            counts.update(zip(grams, own))
+            log_probs.update(zip(grams, level.log_probs(own, [counts[g[:-1]] for g in grams])))
             if level.order < 3:
                 weights.update(zip(grams, level.column(shard, "log_backoff").to_pylist()))
 
