@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ _DEFAULTS = {
 }
 _WRITE_AND_RELEASE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _folder_lock = threading.Lock()
+_writing_sessions: WeakKeyDictionary[SparkSession, tuple[dict, SparkSession]] = WeakKeyDictionary()
 _new_folders: ContextVar[list[str]] = ContextVar("new_folders")
 
 
@@ -87,27 +89,45 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def with_settings(df: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
-    """``df`` in a session of its own, which has the caller's settings apart from these.
-
-    The caller's session is not changed, so jobs planned at the same time are not affected.
-    """
-    spark, own = df.sparkSession, df.sparkSession.newSession()
+def _session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    own = spark.newSession()
     defaults = own.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in settings.items():
         if defaults.get(key) != value:
             own.conf.set(key, value)
+    return own
+
+
+def _moved(df: DataFrame, target: SparkSession) -> DataFrame:
     view = f"tallyfit_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return target.table(f"{target.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        df.sparkSession.catalog.dropGlobalTempView(view)
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """``df`` in a session of its own, which has the caller's settings apart from these.
+
+    The caller's session is not changed, so jobs planned at the same time are not affected.
+    """
+    return _moved(df, _session_with(df.sparkSession, {**df.sparkSession.conf.getAll, **settings}))
+
+
+def _writing_session(spark: SparkSession) -> SparkSession:
+    """Iterative jobs store many small tables, so it is kept until the caller's settings change."""
+    settings = spark.conf.getAll | _WRITE_AND_RELEASE
+    made_for, session = _writing_sessions.get(spark, (None, None))
+    if made_for != settings:
+        session = _session_with(spark, settings)
+        _writing_sessions[spark] = settings, session
+    return session
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet table and read it back. Its shuffle files are freed at once."""
-    writer = with_settings(df, _WRITE_AND_RELEASE).write.partitionBy(*partition_by)
+    writer = _moved(df, _writing_session(df.sparkSession)).write.partitionBy(*partition_by)
     writer.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
