@@ -32,7 +32,7 @@ def _codebook(decoded: DataFrame, coded: list[str]) -> DataFrame:
         .groupBy("cntry", "var_name", "value_code")
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(w), 0D) AS weight_sum"))
     )
-    labels = decoded.selectExpr("records[0].cntry AS cntry", "inline(labels)").distinct()
+    labels = decoded.selectExpr("get(records, 0).cntry AS cntry", "inline(labels)").distinct()
     names = labels.filter(F.col("code") == VARIABLE_LABEL).drop("code")
     # In a table of labels, the highest integers stand for the missing codes.
     place = F.nullifzero(F.array_position(F.lit(list(MISSING_CODES)), F.col("code")))
