@@ -30,10 +30,11 @@ STATISTICS = (
     "n_lines",
     "n_capitals",
     "n_punctuation",
-    "words_hash",
+    "min_hash",
 )
 MIN_WORDS = 50
 _REPEAT_WINDOW = 3
+_COPY_WINDOW = 8
 # The statistics as roughly normal features: a logarithm for the ratio and square roots for the
 # shares. Each has its count, and the least by which that count can grow from 0.
 FEATURES = {
@@ -51,6 +52,14 @@ _BYTE_CLASSES = {
 }
 
 
+def _min_hashes(words: Ragged) -> np.ndarray:
+    """The least hash of each text's windows; a text without one gets a hash of its words."""
+    windows = hashing.window_hashes(words, _COPY_WINDOW)[1]
+    least, has_any = arrays.sums(words.values.view(np.int64), words.offsets), windows.lengths > 0
+    least[has_any] = np.minimum.reduceat(windows.values, windows.offsets[:-1][has_any])
+    return least
+
+
 def _statistics(chunk: Ragged) -> pa.StructArray:
     data, words, lines = chunk.values, texts.words(chunk), texts.lines(chunk)
     in_words = texts.starts_character(data) & ~texts.is_space(data)
@@ -66,7 +75,7 @@ def _statistics(chunk: Ragged) -> pa.StructArray:
         "n_dup_lines": arrays.sums(has_word & line_seen, lines.offsets),
         "n_repeat_words": arrays.sums(repeated, words.offsets),
         "n_lines": arrays.sums(has_word, lines.offsets),
-        "words_hash": arrays.sums(hashes.values.view(np.int64), hashes.offsets),
+        "min_hash": _min_hashes(hashes),
         **{
             name: arrays.sums(kind.take(data), chunk.offsets)
             for name, kind in _BYTE_CLASSES.items()
@@ -81,8 +90,8 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``#*$%&|<>``.
     ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
     lie in three consecutive words that occur twice. Capitals and punctuation are those of ASCII.
-    ``words_hash`` is equal for texts of the same words. A very long text is measured whole, by one
-    task, whose memory follows its size.
+    ``min_hash`` is equal for copies and for most near copies. A very long text is measured whole,
+    by one task, whose memory follows its size.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
     measured = texts.per_text(_statistics, f"struct<{fields}>", F.col(quoted(text_column)))
@@ -122,8 +131,8 @@ def apply_quality_rules(
 
     Every group has its own estimate, shrunk by ``prior_rows`` towards that of the group without the
     last column of ``by``, and so on up to the whole table. NULL is a group value like any other.
-    Rows with the same group and text count once in the estimates, so that copies cannot set
-    the norm, and each gets the verdict. Columns of the added names are replaced, and an empty table
+    A group's rows with one ``min_hash`` count once in the estimates, so that copies cannot set the
+    norm, and each gets its verdict. Columns of the added names are replaced, and an empty table
     stays so.
     """
     repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
@@ -136,7 +145,9 @@ def apply_quality_rules(
     rows = measured.select(
         F.struct("*").alias("row"), *STATISTICS, *(key.alias(name) for name, key in strata.items())
     )
-    passed = stored(rows.filter(f"NOT ({failed})").drop("row").distinct(), "distinct-statistics")
+    copies = rows.filter(f"NOT ({failed})").groupBy(*strata, "min_hash")
+    chosen = copies.agg(F.min_by(F.struct(*STATISTICS), F.xxhash64(*STATISTICS)).alias("one"))
+    passed = stored(chosen.select(*strata, "one.*"), "distinct-statistics")
     estimator = Estimator(list(FEATURES), _resolutions(passed), support, prior_rows)
     estimates = fit_robust_covariances(passed.withColumns(features), list(strata), estimator)
     keyed = rows.withColumns(features | {"stratum": F.col(f"stratum{len(by)}")})

@@ -7,9 +7,9 @@ sums its nearest bins. No group's rows meet in one task, and a group whose deter
 falling takes no part in later steps.
 
 Few rows say little about a covariance, so each estimate is finally mixed with that of the next
-wider group, which weighs as much as ``prior_rows`` rows. A small group also rests on a smaller
-share of its own rows, so that a lone outlier cannot vouch for itself. Both change smoothly with its
-size.
+wider group, which weighs as much as ``prior_rows`` rows. The widest group has none to lean on; its
+spread is divided by its own weight instead. A small group also rests on a smaller share of its
+rows, so that a lone outlier cannot vouch for itself. All three change smoothly with its size.
 """
 
 from __future__ import annotations
@@ -154,10 +154,10 @@ class Estimator:
             n_used = levels.field("n_used").to_numpy().reshape(len(batch), -1, 1, 1)
             centers = _matrix(levels.field("center")).reshape(len(batch), -1, dimensions, 1)
             covariances = _matrix(levels.field("covariance")).reshape(*centers.shape[:3], -1)
-            center, covariance = centers[:, 0], covariances[:, 0]
+            weights = n_used / (n_used + self.prior_rows)
+            center, covariance = centers[:, 0], covariances[:, 0] / weights[:, 0] ** 2
             for level in range(1, n_used.shape[1]):
-                own = n_used[:, level] / (n_used[:, level] + self.prior_rows)
-                gap = centers[:, level] - center
+                own, gap = weights[:, level], centers[:, level] - center
                 between = own * gap * gap.transpose(0, 2, 1)
                 covariance = own * covariances[:, level] + (1 - own) * (covariance + between)
                 center = center + own * gap

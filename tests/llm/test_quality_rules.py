@@ -20,7 +20,7 @@ from tallyfit.llm.robust_covariance import (
     fit_robust_covariances,
 )
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import by_id, documents, junk, prose, repetitive_texts, words_of
+from tests.llm.corpora import by_id, documents, edited, junk, prose, repetitive_texts, words_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string"
@@ -122,6 +122,21 @@ def test_junk_goes_and_prose_stays_judged_by_its_own_origin(spark):
     assert_rows(verdicts, [("stays", True, True, 296), ("goes", False, True, 39)])
 
 
+def test_a_mass_of_near_copies_does_not_set_the_norm_for_the_prose_around_it(spark):
+    rng = random.Random(5)
+    page = prose(rng, 400)
+    texts = [prose(rng, 400) for _ in range(150)] + [edited(rng, page, 1) for _ in range(900)]
+    judged = apply_quality_rules(measure_texts(documents(spark, texts)), by=[])
+    assert_rows(judged.groupBy("kept").count(), [(True, len(texts))])
+
+
+def test_a_corpus_of_a_dozen_clean_texts_keeps_them_all(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [prose(rng, rng.randint(60, 400)) for _ in range(12)])
+    judged = apply_quality_rules(measure_texts(docs), by=[])
+    assert_rows(judged.selectExpr("kept", "distance >= 0"), [(True, True)] * 12)
+
+
 def sentences(rng, capitals_share, stops_share):
     """Made-up words, of which such shares start with a capital and end with a full stop."""
     tokens = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(600)]
@@ -201,7 +216,8 @@ def test_distances_and_verdicts_are_those_of_the_whole_method_on_sorted_rows(spa
     points, shifted = (np.array([features_by_hand(r["text"], n) for r in rows]) for n in (0, 1))
     ridge = np.diag(((shifted - points).mean(axis=0) / 2) ** 2)
 
-    (_, pooled_center, pooled), squares = estimate_by_sorting(points, ridge), np.empty(len(rows))
+    n_used, pooled_center, pooled = estimate_by_sorting(points, ridge)
+    pooled, squares = pooled * (1 + 30 / n_used) ** 2, np.empty(len(rows))
     for chosen in (langs == lang for lang in set(langs)):
         n_used, center, spread = estimate_by_sorting(points[chosen], ridge)
         own, gap = n_used / (n_used + 30), center - pooled_center
