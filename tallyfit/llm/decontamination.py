@@ -2,7 +2,7 @@
 
 Spark cuts the benchmark into parts of bounded size and writes a ``qgram_index`` of each to the
 shared folder. The documents are then read once, and each batch of them is searched in every part in
-turn. They are neither shuffled nor stored, and no item passes through the driver.
+turn. They are neither shuffled nor stored, and no item passes through Spark's driver.
 """
 
 from __future__ import annotations

@@ -26,10 +26,13 @@ from tallyfit.session import stored
 SLICE_SHINGLES = 2**18
 CENTRAL = "(reach >= n_shingles)"
 EDGES = "set_id bigint, root bigint"
-# What a set weighs besides its shingles, which bounds the number of sets in a tile.
-_SET_WEIGHT = 256
-# Small tiles make a chain no longer in all and are quicker to join; a grid would grow.
-_LINKS_PER_SLICE = 4
+# A set weighs more than its shingles, which bounds the number of sets in a tile.
+_WEIGHT = "n_shingles + 256"
+# A chain's slices are this much lighter than a grid's, which makes them quicker to join. But an
+# empty slice would break the chain, so a set counts with a limited weight, and slices of long texts
+# may instead get this much heavier.
+_CHAIN_LEEWAY = 4
+_CHAIN_SET_WEIGHT = 2_048
 # A set enters the chain of one large neighbourhood, and one in so many of the others as a bridge.
 _BRIDGE_SPACING = 16
 
@@ -47,9 +50,9 @@ def unite(roots: np.ndarray, member: int, partners: np.ndarray) -> None:
         roots[np.isin(roots, merged)] = merged.min()
 
 
-def _n_slices(condition: str, slice_shingles: float) -> Column:
-    weight = f"sum(IF({condition}, n_shingles + {_SET_WEIGHT}, 0))"
-    return F.expr(f"least(ceil({weight} / {slice_shingles}D), count_if({condition}))")
+def _n_slices(condition: str, slice_shingles: float, weight: str = _WEIGHT) -> Column:
+    total = f"sum(IF({condition}, {weight}, 0))"
+    return F.expr(f"least(ceil({total} / {slice_shingles}D), count_if({condition}))")
 
 
 class Tiles:
@@ -76,12 +79,24 @@ class Tiles:
         linked = rows.groupBy("grid", "tile").applyInArrow(lambda tile: link(tile), self._schema)
         return stored(linked, "tiles")
 
+    def _sliced(self, members: DataFrame) -> DataFrame:
+        """The members that are not alone, with the ``n_slices`` of their neighbourhood's chain."""
+        limited = f"least({_WEIGHT}, {_CHAIN_SET_WEIGHT})"
+        n_slices = F.greatest(
+            _n_slices("true", self._slice_shingles / _CHAIN_LEEWAY, limited),
+            _n_slices("true", self._slice_shingles * _CHAIN_LEEWAY),
+        )
+        slices = members.groupBy("leader").agg(n_slices.alias("n_slices"), F.expr("count(*) AS n"))
+        slices = stored(slices.filter("n > 1").drop("n"), "slices")
+        return attach(members, slices, "leader").dropna(subset="n_slices")
+
     def _chained(self, members: DataFrame) -> DataFrame:
         """Link neighbouring slices, which for one or two slices is the whole neighbourhood."""
         home = F.expr("min(IF(n_slices > 2, leader, NULL))").over(Window.partitionBy("set_id"))
         bridges = f"pmod(xxhash64(leader, set_id), {_BRIDGE_SPACING}) = 0"
         enters = f"n_slices <= 2 OR leader = home OR {bridges}"
-        chosen = members.withColumn("home", home).filter(enters)
+        chosen = members.withColumn("home", home).filter(enters).drop("n_slices")
+        chosen = self._sliced(stored(chosen, "chain"))
         own = "pmod(xxhash64(set_id), n_slices)"
         chain = f"sequence(greatest({own} - 1, 0), least({own}, greatest(n_slices - 2, 0)))"
         described = "named_struct('tile', tile, 'is_probe', true, 'is_target', true)"
@@ -121,11 +136,8 @@ class Tiles:
 
         If the stored ``members`` have no ``reach``, ``with_reach`` adds it to those that need one.
         """
-        n_slices = _n_slices("true", self._slice_shingles / _LINKS_PER_SLICE).alias("n_slices")
-        slices = members.groupBy("leader").agg(n_slices, F.expr("count(*) AS n")).filter("n > 1")
-        sliced = attach(members, stored(slices.drop("n"), "slices"), "leader")
-        edges = self._chained(sliced.dropna(subset="n_slices"))
-        found = connected_components(edges.select("set_id", "root"))
+        sliced = self._sliced(members)
+        found = connected_components(self._chained(sliced).select("set_id", "root"))
 
         large = sliced.filter("n_slices > 2")
         if large.isEmpty():

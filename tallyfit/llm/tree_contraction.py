@@ -70,7 +70,7 @@ def _expand(totals: DataFrame, alive: DataFrame, n_values: int) -> DataFrame:
     return totals.join(splices, "node", "left").selectExpr(both).dropna(subset="node")
 
 
-def contract(nodes: DataFrame, values: Mapping[str, Column]) -> list[DataFrame]:
+def _contract(nodes: DataFrame, values: Mapping[str, Column]) -> list[DataFrame]:
     """The forest before the first round and after each, until only its roots are left."""
     start = nodes.select(
         *("node", "parent", F.expr("n_children = 0 AS is_leaf")),
@@ -95,7 +95,7 @@ def subtree_totals(nodes: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     Children are summed before they are shuffled and all joins are one to one, so a node may have
     any number of them. Every round is stored, so a lost executor repeats one at most.
     """
-    rounds, n_values = contract(nodes, values), len(values)
+    rounds, n_values = _contract(nodes, values), len(values)
     leaves = [alive.filter("is_leaf").select("node", *_each("own#", n_values)) for alive in rounds]
     totals = leaves[-1]
     for number in range(len(rounds) - 1, 0, -1):

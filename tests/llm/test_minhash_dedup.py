@@ -12,7 +12,7 @@ from tallyfit.llm.hyper_minhash import N_BUCKETS, Sketches, registers_of
 from tallyfit.llm.minhash_dedup import near_duplicates
 from tallyfit.llm.support.arrays import Ragged
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 from tests.llm.similarity import brute_force, templated_pages, texts_with_large_groups
 
 
@@ -82,6 +82,14 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, tile_rows):
     assert sum(tile_rows) < 15 * len(texts)
 
 
+def test_near_copies_of_a_very_long_text_are_linked_by_the_chain_alone(spark, tile_rows):
+    rng = random.Random(5)
+    long = prose(rng, 20_000)
+    found = near_duplicates(documents(spark, [edited(rng, long, 40) for _ in range(150)]))
+    assert_rows(found.groupBy("component_id").count(), [(0, 150)])
+    assert len(tile_rows) == 1
+
+
 def test_odd_rows_clashing_columns_and_a_very_long_text(spark):
     long, other = prose(random.Random(3), 60_000), prose(random.Random(4), 60_000)
     groups = [
