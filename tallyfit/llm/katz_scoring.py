@@ -9,7 +9,7 @@ recursion at every token, from the unigram up.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +19,27 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.katz_model import Grams, KatzModel, Level
-from tallyfit.llm.support import hashing, packets
+from tallyfit.llm.support import arrays, hashing, packets
 from tallyfit.llm.support.arrays import Ragged
 from tallyfit.llm.support.blocks import BLOCK_BYTES, Block, Blocks, Reply, Request
 from tallyfit.llm.support.routing import add_up
+from tallyfit.session import stored
 
 _BLOCKS_PER_SHARD = 3
 _RESULT = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _keys(grams: Grams) -> np.ndarray:
-    return hashing.string_hashes(grams.spelt()[0])
+def _keys(grams: Grams, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams' hashes, and their sequence by shard, order and hash, which compresses best."""
+    spelt, orders = grams.spelt()
+    keys = hashing.string_hashes(spelt)
+    ascending, groups = keys.argsort(), hashing.shard_of(keys, n_shards) * orders[-1] + orders
+    return keys, ascending[arrays.sorted_stably(groups[ascending])[0]]
 
 
-def _ask(block: Block, _: None, order: int) -> Request:
-    keys = np.sort(_keys(Grams(block.texts, order)))
-    return Request(keys, [keys])
+def _ask(block: Block, _: None, order: int, n_shards: int) -> Request:
+    keys, sequence = _keys(Grams(block.texts, order), n_shards)
+    return Request(keys[sequence], [keys[sequence]])
 
 
 def _look_up(keys: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
@@ -51,10 +56,10 @@ def _look_up(keys: np.ndarray, levels: tuple[Level, ...]) -> np.ndarray:
     return np.rec.fromarrays([counts[rows], weights.take(rows, mode="clip")])
 
 
-def _score(block: Block, reply: Reply, model: KatzModel) -> dict[str, np.ndarray]:
+def _score(block: Block, reply: Reply, model: KatzModel, n_shards: int) -> dict[str, np.ndarray]:
     grams, unigrams = Grams(block.texts, len(model.levels)), model.levels[0]
     found = np.empty_like(reply.values)
-    found[_keys(grams).argsort()] = reply.values
+    found[_keys(grams, n_shards)[1]] = reply.values
     counts, weights = (np.split(c, np.cumsum(grams.n_distinct)[:-1]) for c in packets.fields(found))
 
     known = counts[0] > 0
@@ -82,17 +87,32 @@ def _score(block: Block, reply: Reply, model: KatzModel) -> dict[str, np.ndarray
     }
 
 
+def _scored(corpus: DataFrame, model: KatzModel, block_bytes: int) -> DataFrame:
+    blocks, partitions = Blocks(corpus, "key", "text", block_bytes), model.levels[0].n_shards
+    # A corpus much larger than the model's gets several tasks for each of its partitions.
+    needed = max(blocks.size / (_BLOCKS_PER_SHARD * block_bytes), 1)
+    n_shards = partitions * math.ceil(needed / partitions)
+    ask = partial(_ask, order=len(model.levels), n_shards=n_shards)
+    look_up = partial(_look_up, levels=model.levels)
+    replies = blocks.ask(ask, look_up, n_shards, combine=partial(add_up, n_sums=0))
+    score = partial(_score, model=model, n_shards=n_shards)
+    return stored(blocks.with_columns(score, _RESULT, replies, keep_text=False), "scores")
+
+
 def katz_scores(
     docs: DataFrame,
     model: KatzModel,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    n_waves: int = 2,
 ) -> DataFrame:
     """Each id with ``score``, the log10 probability of its words and the end mark.
 
     ``n_known`` of these ``n_tokens`` were seen in training. ``base_score`` is a baseline: the log10
     probability without context, when one is added to the count of every token and of the unknown.
+    The documents are scored in ``n_waves`` parts, one after the other, which divides the room that
+    their shuffles take on disk.
 
     A NULL text is empty, and an empty table stays so. Rows with the same id, or without one, are
     parts of one document: each is scored as a text of its own, and the results are added. A very
@@ -100,13 +120,8 @@ def katz_scores(
     ignored.
     """
     corpus = docs.select(quoted(id_column), quoted(text_column)).toDF("key", "text")
-    blocks, partitions = Blocks(corpus, "key", "text", block_bytes), model.levels[0].n_shards
-    # A corpus much larger than the model's gets several tasks for each of its partitions.
-    needed = max(blocks.size / (_BLOCKS_PER_SHARD * block_bytes), 1)
-    n_shards = partitions * math.ceil(needed / partitions)
-    ask = partial(_ask, order=len(model.levels))
-    look_up = partial(_look_up, levels=model.levels)
-    replies = blocks.ask(ask, look_up, n_shards, combine=partial(add_up, n_sums=0))
-    scored = blocks.with_columns(partial(_score, model=model), _RESULT, replies, keep_text=False)
+    wave = F.pmod(F.hash("key", "text"), F.lit(n_waves))
+    waves = (_scored(corpus.filter(wave == n), model, block_bytes) for n in range(n_waves))
+    scored = reduce(DataFrame.union, waves)
     totals = (F.sum(name).alias(name) for name in scored.columns[1:])
     return scored.groupBy(F.col("key").alias(id_column)).agg(*totals)
