@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.llm.stripes import MAX_WIDTH, OTHER, count_stripes
-from tallyfit.llm.support.blocks import BLOCK_BYTES
+from tallyfit.llm.stripes import CHUNK_BYTES, MAX_WIDTH, OTHER, count_stripes
 from tallyfit.llm.support.joins import attach
 from tallyfit.llm.support.ranking import first_of_each
 from tallyfit.session import stored
@@ -67,7 +66,7 @@ def score_collocations(
     subsumed_percent: int = 50,
     text_column: str = "text",
     language_column: str = "lang",
-    chunk_bytes: int = BLOCK_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
     max_stripe_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """Per ``lang``, each ``phrase`` of 2 to ``max_words`` words that occurs ``min_count`` times.

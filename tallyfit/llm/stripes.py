@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.support import arrays, hashing, packets, texts
 from tallyfit.llm.support.arrays import Ragged
-from tallyfit.llm.support.blocks import BLOCK_BYTES, parts_for, text_bytes
+from tallyfit.llm.support.blocks import parts_for, text_bytes
 from tallyfit.llm.support.memory import reuse_freed_memory
 from tallyfit.llm.support.routing import PACKETS, Combined, Route
 
 # The entry for the end of a clause, and for all words that follow too rarely to be listed.
 OTHER = ""
 MAX_WIDTH = 2_048
+# Building or merging stripes takes some fifty times the room of their text.
+CHUNK_BYTES = 5 * 2**19
 _CLAUSE_ENDS = texts.byte_set(b".,;:!?\n\x0b\x0c\r")
 _SPACE = pa.scalar(b" ", pa.large_binary())
 _STRIPES = "prefix string, stripe map<string, bigint>"
@@ -103,8 +105,8 @@ class Stripes:
             Ragged.from_arrow(self.prefixes.take(chosen)),
             (self.is_part | is_wide)[chosen],
             Ragged(words.values, words.offsets[offsets]),
-            Ragged(words.lengths.astype(np.uint32), offsets),
-            Ragged(self.counts[entries], offsets),
+            Ragged(_narrowed(words.lengths), offsets),
+            Ragged(_narrowed(self.counts[entries]), offsets),
         ]
         return Combined(shards[order], columns)
 
@@ -120,6 +122,10 @@ class Stripes:
         return pa.table({"prefix": arrays.as_text(self.prefixes.filter(kept)), "stripe": stripes})
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _coded(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     other = pa.array([OTHER], words.type)
     vocabulary, codes = arrays.distinct_strings(pa.concat_arrays([other, words]))
@@ -139,7 +145,7 @@ def count_stripes(
     corpus: DataFrame,
     max_prefix_words: int,
     min_count: int,
-    chunk_bytes: int = BLOCK_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
     max_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """The merged stripes of a table of ``group`` and ``text``, as ``prefix``, ``word``, ``count``.
