@@ -2,19 +2,21 @@
 
 A node is a distinct sequence of first turns. Its fingerprint is the exclusive or of 128-bit hashes
 of each turn and its depth. That can be accumulated in segments, so no conversation has to fit in a
-task, and one aggregation finds the nodes of all depths. ``tree_contraction`` sums their subtrees.
+task, and one aggregation finds the nodes of all depths. Most nodes have one member, whose turns
+say what lies below them, so only the shared nodes are looked up as parents. ``tree_contraction``
+then sums the subtrees of all nodes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.support.joins import attach
@@ -24,6 +26,10 @@ from tallyfit.session import stored
 
 SEGMENT_TURNS = 4_096
 _HALVES = ("upper", "lower")
+_TURN_ORDER = ("has_turn", "turn", "role", "text")
+_NUMBERED = ("conv_id", "role", "text", "depth", "n_turns")
+# The places of long conversations lie below that of the root, and those of the others above it.
+_FIRST_LONG_PLACE = -(2**62)
 _RUN_BITS = 16
 _DIGESTS_AT_ONCE = 10_000
 
@@ -43,8 +49,8 @@ class Trie(NamedTuple):
 
     def nodes_with_texts(self) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn; NULL for the root."""
-        contents = self.turns.selectExpr("place AS node", "role", "text")
-        return self.nodes.join(contents, "node", "left")
+        found = self.nodes.join(self.turns, ["conv_id", "depth"], "left")
+        return found.select(*self.nodes.columns, "role", "text")
 
     def end_digests(self) -> DataFrame:
         """For each ``node`` with ends, ``ends_sha256`` of their ascending ids joined by commas.
@@ -74,12 +80,36 @@ def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(part)
 
 
-def number_turns(conversations: DataFrame) -> DataFrame:
-    """Each turn's ``conv_id``, ``role``, ``text`` and ``depth`` among ``n_turns``, from 1.
+class _Turns(NamedTuple):
+    """Numbered turns, each with a unique ``place`` that is one more than the turn's before it."""
 
-    Turns are in the order of ``turn``, NULL first, and then of role and text, for which NULL is
-    empty. ``place`` numbers them over all conversations. A row without a ``conv_id`` is in none.
-    """
+    short: DataFrame
+    """Those of the conversations that fit in a segment."""
+    long: DataFrame
+    """Those of all others."""
+
+    def together(self) -> DataFrame:
+        """All turns, without their places."""
+        return self.short.select(*_NUMBERED).union(self.long.select(*_NUMBERED))
+
+
+def _numbered_in_windows(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    depth, n_turns = F.row_number().over(in_order).cast("bigint"), F.count("*").over(whole)
+    numbered = rows.withColumns({"depth": depth, "n_turns": n_turns})
+    return numbered.selectExpr(*_NUMBERED, "monotonically_increasing_id() + 1 AS place")
+
+
+def _numbered_in_ranges(sized: DataFrame) -> DataFrame:
+    order = ["conv_id", *_TURN_ORDER]
+    placed = number_rows(sized, order, "place", keep=lambda df: stored(df, "turns"))
+    starts = stored(placed.groupBy("conv_id").agg(F.expr("min(place) AS start")), "first-turns")
+    numbered = attach(placed, starts, "conv_id").withColumn("depth", F.expr("place - start + 1"))
+    return numbered.selectExpr(*_NUMBERED, f"{_FIRST_LONG_PLACE} + place AS place")
+
+
+def _numbered(conversations: DataFrame, segment_turns: int) -> _Turns:
     rows = conversations.dropna(subset="conv_id").selectExpr(
         "bigint(conv_id) AS conv_id",
         "turn IS NOT NULL AS has_turn",
@@ -87,46 +117,71 @@ def number_turns(conversations: DataFrame) -> DataFrame:
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    placed = number_rows(rows, rows.columns, "place", keep=lambda df: stored(df, "turns"))
-    spans = placed.groupBy("conv_id").agg(
-        F.expr("min(place) AS start"), F.expr("count(*) AS n_turns")
-    )
-    return attach(placed, stored(spans, "conversations"), "conv_id").selectExpr(
-        "conv_id", "role", "text", "place - start + 1 AS depth", "n_turns", "place"
-    )
+    sizes = rows.groupBy("conv_id").agg(F.expr("count(*) AS n_turns"))
+    too_long = stored(sizes.filter(F.col("n_turns") > segment_turns), "long-conversations")
+    if too_long.isEmpty():
+        short = _numbered_in_windows(rows)
+        return _Turns(short, short.filter(F.lit(False)))
+    sized = attach(rows, too_long, "conv_id")
+    short, long = sized.filter("n_turns IS NULL"), sized.filter("n_turns IS NOT NULL")
+    return _Turns(_numbered_in_windows(short), _numbered_in_ranges(long))
 
 
-def _prefixes(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Each turn with the fingerprints of its conversation up to it, ``key``, and before it."""
+def number_turns(conversations: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Each turn's ``conv_id``, ``role``, ``text`` and ``depth`` among ``n_turns``, from 1.
+
+    Turns are in the order of ``turn``, NULL first, and then of role and text, for which NULL is
+    empty. A row without a ``conv_id`` is in no conversation. One task numbers a conversation of up
+    to ``segment_turns``; a longer one is spread over many by a range sort.
+    """
+    return _numbered(conversations, segment_turns).together()
+
+
+def _hashed(turns: DataFrame) -> DataFrame:
+    """The turns with their ``n_words`` and the halves of their hash in place of their contents."""
     digested = turns.selectExpr(
         "* EXCEPT (role, text)",
-        "concat(sha2(role, 256), sha2(text, 256)) AS digest",
-        r"bigint(regexp_count(text, r'[^\x20\x09-\x0D]+')) AS n_words",
-        f"(depth - 1) DIV {segment_turns} AS segment",
+        "sha2(concat(octet_length(role), ':', role, text), 256) AS digest",
+        r"bigint(regexp_count(text, r'\S+')) AS n_words",
     )
     halves = {half: F.xxhash64(F.lit(half), "depth", "digest") for half in _HALVES}
-    hashed = digested.withColumns(halves).drop("digest")
-    segments = hashed.filter(F.col("n_turns") > segment_turns).groupBy("conv_id", "segment")
+    return digested.withColumns(halves).drop("digest")
+
+
+def _fingerprinted(hashed: DataFrame, running: Mapping[str, Column]) -> DataFrame:
+    return hashed.withColumns({f"running_{half}": running[half] for half in _HALVES}).selectExpr(
+        *("conv_id", "place", "depth", "n_words", "depth = n_turns AS is_end"),
+        f"({', '.join(f'running_{half} AS {half}' for half in _HALVES)}) AS key",
+        f"({', '.join(f'running_{half} ^ {half} AS {half}' for half in _HALVES)}) AS parent_key",
+    )
+
+
+def _prefixes(turns: _Turns, segment_turns: int) -> DataFrame:
+    """Each turn with the fingerprints of its conversation up to it, ``key``, and before it."""
+
+    def accumulated(half: str, *within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy("depth")
+        return F.bit_xor(half).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+
+    long = _hashed(turns.long).withColumn("segment", F.expr(f"(depth - 1) DIV {segment_turns}"))
     earlier = Window.partitionBy("conv_id").orderBy("segment")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = segments.agg(
+    carried = long.groupBy("conv_id", "segment").agg(
         *(F.bit_xor(F.bit_xor(half)).over(earlier).alias(f"carried_{half}") for half in _HALVES)
     )
-    so_far = Window.partitionBy("conv_id", "segment").orderBy("depth")
-    running = {
-        half: F.bit_xor(half).over(so_far).bitwiseXOR(F.zeroifnull(f"carried_{half}"))
+    in_segments = {
+        half: accumulated(half, "conv_id", "segment").bitwiseXOR(F.zeroifnull(f"carried_{half}"))
         for half in _HALVES
     }
-    return hashed.join(carried, ["conv_id", "segment"], "left").select(
-        *("conv_id", "place", "depth", "n_words", F.expr("depth = n_turns AS is_end")),
-        F.struct(*(running[half].alias(half) for half in _HALVES)).alias("key"),
-        F.struct(*(running[h].bitwiseXOR(F.col(h)).alias(h) for h in _HALVES)).alias("parent_key"),
+    at_once = {half: accumulated(half, "conv_id") for half in _HALVES}
+    return _fingerprinted(_hashed(turns.short), at_once).union(
+        _fingerprinted(long.join(carried, ["conv_id", "segment"]), in_segments)
     )
 
 
-def _empty_prefixes(turns: DataFrame, known: DataFrame | None) -> DataFrame:
+def _empty_prefixes(prefixes: DataFrame, known: DataFrame | None) -> DataFrame:
     """The row with which each conversation is a member of the root."""
-    members = turns.filter("depth = 1").selectExpr("conv_id", "false AS is_end")
+    members = prefixes.filter("depth = 1").selectExpr("conv_id", "false AS is_end")
     if known is not None:
         listed = members.union(known.selectExpr("bigint(conv_id)", "true").dropna())
         members = listed.groupBy("conv_id").agg(F.bool_and("is_end").alias("is_end"))
@@ -134,6 +189,16 @@ def _empty_prefixes(turns: DataFrame, known: DataFrame | None) -> DataFrame:
     return members.selectExpr("*", "0L AS place", "0L AS depth", "0L AS n_words", f"({key}) AS key")
 
 
+def _linked(distinct: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add each node's parent: a ``shared`` node, or else its only member's turn before."""
+    parents = shared.selectExpr("key AS parent_key", "node AS parent", "conv_id AS parent_conv_id")
+    return attach(distinct, parents, "parent_key").selectExpr(
+        *("node", "conv_id", "depth", "n_words", "n_convs"),
+        "IF(depth > 0, coalesce(parent, node - 1), NULL) AS parent",
+        "IF(depth > 0, coalesce(parent_conv_id, conv_id), NULL) AS parent_conv_id",
+    )
+
+
 def build_prefix_trie(
     conversations: DataFrame, known: DataFrame | None = None, segment_turns: int = SEGMENT_TURNS
 ) -> Trie:
@@ -145,25 +210,25 @@ def build_prefix_trie(
     and then carried as its fingerprint. With no conversation at all there is no node, not even a
     root. ``segment_turns`` bounds a task, not the result.
     """
-    turns = number_turns(conversations)
-    prefixes = _prefixes(turns, segment_turns)
-    prefixes = prefixes.unionByName(_empty_prefixes(turns, known), allowMissingColumns=True)
-    prefixes = stored(prefixes, "prefixes")
+    turns = _numbered(conversations, segment_turns)
+    prefixes = stored(_prefixes(turns, segment_turns), "prefixes")
+    prefixes = prefixes.unionByName(_empty_prefixes(prefixes, known), allowMissingColumns=True)
     distinct = prefixes.groupBy("key", "parent_key", "depth", "n_words").agg(
         F.expr("min(place) AS node"),
         F.expr("min(conv_id) AS conv_id"),
         F.expr("count(*) AS n_convs"),
     )
     distinct = stored(distinct, "distinct-prefixes")
-    parents = distinct.selectExpr(
-        "key AS parent_key", "node AS parent", "conv_id AS parent_conv_id"
-    )
-    linked = stored(attach(distinct, parents, "parent_key").drop("key", "parent_key"), "links")
-    nodes = stored(with_child_counts(linked), "nodes")
+    shared = distinct.filter("n_convs > 1 OR depth = 0")
+    nodes = stored(with_child_counts(_linked(distinct, shared)), "nodes")
     values = {
         "n_leaves": F.expr("n_children = 0"),
         "saved_tokens": F.expr("(n_convs - 1) * n_words"),
     }
-    ends = prefixes.filter("is_end").select("conv_id", "key")
-    ends = attach(ends, distinct.select("key", "node"), "key").drop("key")
-    return Trie(nodes.join(subtree_totals(nodes, values), "node"), ends, turns)
+    ends = prefixes.filter("is_end").select("conv_id", "key", "place")
+    ends = attach(ends, shared.select("key", "node"), "key")
+    return Trie(
+        nodes.join(subtree_totals(nodes, values), "node"),
+        ends.selectExpr("conv_id", "coalesce(node, place) AS node"),
+        turns.together(),
+    )

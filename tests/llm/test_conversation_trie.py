@@ -60,12 +60,15 @@ def made_up_turns(seed):
     return rows + rng.sample(rows, 20) + long + shifted
 
 
-def test_agrees_with_a_trie_of_dictionaries_when_conversations_span_segments(spark):
+@pytest.mark.parametrize("segment_turns", [2, 100])
+def test_agrees_with_a_trie_of_dictionaries_whether_or_not_conversations_span_segments(
+    spark, segment_turns
+):
     rows = made_up_turns(1)
     table = frame(spark, TURNS, [*rows, (None, 0, "user", "no conversation")])
     clashing = table.withColumns({name: F.lit("x") for name in ("depth", "place", "node", "key")})
     known = frame(spark, "conv_id bigint", [-99, 3, None, -99])
-    trie = build_prefix_trie(clashing, known, segment_turns=2)
+    trie = build_prefix_trie(clashing, known, segment_turns)
     found = trie.nodes_with_texts().join(trie.end_digests(), "node", "left")
     found = found.selectExpr(*COLUMNS, "coalesce(ends_sha256, sha2('', 256))", "role", "text")
     expected = brute_force(in_order(rows) | {-99: []})
@@ -78,6 +81,14 @@ def test_an_empty_table_has_no_nodes(spark):
     assert trie.nodes.count() == trie.end_digests().count() == 0
 
 
+def test_a_single_conversation_hangs_from_the_root(spark):
+    rows = [(7, 0, "user", "hi there"), (7, 1, "assistant", "hello")]
+    trie = build_prefix_trie(frame(spark, TURNS, rows))
+    expected = [row[:-1] for row in brute_force(in_order(rows)).values()]
+    assert_rows(trie.nodes.select(*COLUMNS), expected)
+    assert_rows(trie.ends.join(trie.nodes, ["node", "conv_id"]).select("depth"), [(2,)])
+
+
 def test_a_deep_and_wide_forest_contracts_in_few_rounds(spark, monkeypatch):
     rng, parents = random.Random(2), {0: None, 1: None, 2: None, 3: 2}
     for node in range(4, 600):
