@@ -4,6 +4,10 @@ By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters
 ``m - q + 1 - k * q`` of its q-grams, and these lie on ``k + 1`` neighbouring diagonals. So the
 shared q-grams are counted in overlapping bands of diagonals, which loses no match, and only the
 bands that reach the bound are aligned (Rasmussen, Stoye and Myers 2006).
+
+A common q-gram occurs in many passages and many texts, and listing all those pairs would be nearly
+the whole work. So only a passage's seeds are looked up: its rarest q-grams that do not overlap. An
+edit spoils one seed at most, so a band that lacks more than ``k`` of them need not be counted.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from tallyfit.sources import task_files
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
+# How many seeds should outlast all edits. With more, there is less choice of rare ones.
+_SPARE_SEEDS = 2
 
 
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
@@ -30,9 +36,34 @@ def _bucket_bits(n_grams: int) -> int:
     return min(n_grams.bit_length() + 4, 22)
 
 
+def cheapest_disjoint(costs: np.ndarray, n_grams: int, q: int) -> np.ndarray:
+    """For each row of costs, the ``n_grams`` places, at least ``q`` apart, with the least total."""
+    shifts = np.arange(costs.shape[1] - (n_grams - 1) * q)
+    totals = [costs[:, shifts]]
+    for number in range(1, n_grams):
+        totals.append(costs[:, number * q + shifts] + np.minimum.accumulate(totals[-1], axis=1))
+    places, shift = np.empty((len(costs), n_grams), np.int64), np.full(len(costs), shifts[-1])
+    for number in reversed(range(n_grams)):
+        shift = np.where(shifts <= shift[:, None], totals[number], np.inf).argmin(axis=1)
+        places[:, number] = number * q + shift
+    return places
+
+
+def _seeds(passages: Ragged, hashes: np.ndarray, budgets: np.ndarray, q: int) -> np.ndarray:
+    """Where the seeds start. A q-gram counts as rare if it is so among these passages."""
+    _, numbers, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
+    lengths, seeds = passages.lengths, []
+    counts = np.minimum(lengths // q, budgets + _SPARE_SEEDS)
+    for length, count in np.unique([lengths, counts], axis=1).T:
+        starts = passages.offsets[:-1][(lengths == length) & (counts == count), None]
+        costs = frequencies[numbers[starts + np.arange(length - q + 1)]]
+        seeds.append((starts + cheapest_disjoint(costs, count, q)).ravel())
+    return np.concatenate(seeds)
+
+
 @dataclass(frozen=True)
 class PassageIndex:
-    """The q-grams of some passages, sorted by hash, with a directory of hash ranges.
+    """Some passages, their q-grams, and their seeds sorted by hash with a directory of hash ranges.
 
     It consists of flat arrays only, so a saved index is used straight from its file.
     """
@@ -43,22 +74,27 @@ class PassageIndex:
     characters: np.ndarray
     offsets: np.ndarray
     gram_hashes: np.ndarray
-    gram_passages: np.ndarray
-    gram_places: np.ndarray
+    seeds_needed: np.ndarray
+    seed_hashes: np.ndarray
+    seed_passages: np.ndarray
+    seed_places: np.ndarray
     is_occupied: np.ndarray
     directory: np.ndarray
 
     @staticmethod
     def of(passages: Ragged, item_ids: np.ndarray, budgets: np.ndarray, q: int) -> PassageIndex:
         """Index passages that each keep a q-gram after as many edits as their ``budgets`` allow."""
-        n_grams = passages.lengths - q + 1
-        hashes = _gram_hashes(passages.values, q)[arrays.ranges(passages.offsets[:-1], n_grams)]
-        order, bits = np.argsort(hashes), _bucket_bits(len(hashes))
-        sizes = np.bincount(hashes >> (32 - bits), minlength=2**bits)
+        hashes = _gram_hashes(passages.values, q)
+        seeds = _seeds(passages, hashes, budgets, q)
+        seeds = seeds[np.argsort(hashes[seeds])]
+        owners, bits = passages.owner_of(seeds), _bucket_bits(len(seeds))
+        sizes = np.bincount(hashes[seeds] >> (32 - bits), minlength=2**bits)
         return PassageIndex(
-            *(q, item_ids, budgets, passages.values, passages.offsets, hashes[order]),
-            gram_passages=arrays.owners_of(n_grams)[order].astype(np.int32),
-            gram_places=arrays.ranges(0, n_grams)[order].astype(np.int32),
+            *(q, item_ids, budgets, passages.values, passages.offsets, hashes),
+            seeds_needed=np.bincount(owners) - budgets,
+            seed_hashes=hashes[seeds],
+            seed_passages=owners.astype(np.int32),
+            seed_places=(seeds - passages.offsets[owners]).astype(np.int32),
             is_occupied=(sizes > 0).view(np.uint8),
             directory=arrays.offsets_of(sizes).astype(np.int32),
         )
@@ -94,8 +130,8 @@ class PassageIndex:
         """How many neighbouring diagonals the q-grams of one match can lie on."""
         return int(self.budgets.max(initial=0)) + 1
 
-    def _promising_bands(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, passage and first diagonal of each band that meets the lemma's bound.
+    def _seeded_bands(self, texts: Ragged, hashes: np.ndarray) -> np.ndarray:
+        """The text, passage and first diagonal of each band that has enough seeds, as three rows.
 
         A band is two neighbouring bins of diagonals. The texts are set apart by a margin, so that
         no band holds hits of two of them.
@@ -104,35 +140,57 @@ class PassageIndex:
         origins = texts.offsets[:-1] + margin * np.arange(1, len(texts) + 1)
         n_bins = (texts.offsets[-1] + margin * (len(texts) + 1)) // self.half_band
 
-        hashes = _gram_hashes(texts.values, self.q)
-        buckets = hashes >> (32 - _bucket_bits(len(self.gram_hashes)))
+        buckets = hashes >> (32 - _bucket_bits(len(self.seed_hashes)))
         places = np.flatnonzero(self.is_occupied.view(bool).take(buckets))
         hashes, buckets = hashes[places], buckets[places]
         firsts = self.directory[buckets]
         sizes = self.directory[buckets + 1] - firsts
         places += margin * (texts.owner_of(places) + 1)
 
-        needed = self.passages.lengths - self.q + 1 - self.budgets * self.q
         bins, counts = np.empty(0, np.int64), np.empty(0)
         promising = [bins]
         for part in arrays.bounded_slices(sizes, _HITS_AT_ONCE):
-            grams = arrays.ranges(firsts[part], sizes[part])
-            diagonals = np.repeat(places[part], sizes[part]) - self.gram_places[grams]
-            hits = self.gram_passages[grams] * n_bins + diagonals // self.half_band
-            hits = hits[self.gram_hashes[grams] == np.repeat(hashes[part], sizes[part])]
+            seeds = arrays.ranges(firsts[part], sizes[part])
+            diagonals = np.repeat(places[part], sizes[part]) - self.seed_places[seeds]
+            hits = self.seed_passages[seeds] * n_bins + diagonals // self.half_band
+            hits = hits[self.seed_hashes[seeds] == np.repeat(hashes[part], sizes[part])]
             hit_bins, n_hits = np.unique(hits, return_counts=True)
             bins, inverse = np.unique(np.append(bins, hit_bins), return_inverse=True)
             counts = np.bincount(inverse, np.append(counts, n_hits))
             in_band = counts + np.append(np.where(np.diff(bins) == 1, counts[1:], 0), 0)
             # A match may stray into the bin before its hits, even if that has none.
-            bounds = needed[bins // n_bins]
+            bounds = self.seeds_needed[bins // n_bins]
             promising += [bins[in_band >= bounds], bins[counts >= bounds] - 1]
             # Later hits cannot fall into the bands that lie more than a margin behind.
             is_open = bins % n_bins * self.half_band >= places[part][-1] - margin
             bins, counts = bins[is_open], counts[is_open]
         passages, bins = np.divmod(np.unique(np.concatenate(promising)), n_bins)
         owners = np.searchsorted(origins - margin, bins * self.half_band, side="right") - 1
-        return owners, passages, bins * self.half_band - origins[owners]
+        return np.stack([owners, passages, bins * self.half_band - origins[owners]])
+
+    def _meets_lemma(
+        self, hashes: np.ndarray, passages: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether each passage shares enough q-grams with its band, which starts in ``hashes``."""
+        width, n_grams = 2 * self.half_band, self.passages.lengths[passages] - self.q + 1
+        places = np.arange(n_grams.max())
+        own = self.gram_hashes.take(self.offsets[passages, None] + places, mode="clip")
+        region = hashes.take(starts[:, None] + np.arange(len(places) + width), mode="clip")
+        shared = np.zeros(own.shape, bool)
+        for lane in range(width):
+            shared |= region[:, lane : lane + len(places)] == own
+        n_shared = np.count_nonzero(shared & (places < n_grams[:, None]), axis=1)
+        return n_shared >= n_grams - self.budgets[passages] * self.q
+
+    def _promising_bands(self, texts: Ragged) -> np.ndarray:
+        """The seeded bands that meet the lemma's bound."""
+        hashes = _gram_hashes(texts.values, self.q)
+        owners, passages, diagonals = bands = self._seeded_bands(texts, hashes)
+        starts, kept = texts.offsets[owners] + diagonals, np.empty(len(owners), bool)
+        for start in range(0, len(owners), _BANDS_AT_ONCE):
+            part = slice(start, start + _BANDS_AT_ONCE)
+            kept[part] = self._meets_lemma(hashes, passages[part], starts[part])
+        return bands[:, kept]
 
     def _align(
         self, texts: Ragged, owners: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
@@ -140,21 +198,25 @@ class PassageIndex:
         """Edits, start and end of the best alignment of each whole passage within its band.
 
         A cell holds its edits times the band's width plus the diagonal on which its path began.
+        Each band is a column of cells, so that every step runs along all the bands at once.
         """
-        width = 2 * self.half_band
-        lanes, lengths = np.arange(width), self.passages.lengths[passages]
-        places = diagonals[:, None] + np.arange(lengths.max() + width)
-        inside = (places >= 0) & (places < texts.lengths[owners, None])
-        region = inside * texts.values.take(texts.offsets[owners, None] + places, mode="clip")
-        cells = np.tile(lanes, (len(owners), 1))
+        width, lengths = 2 * self.half_band, self.passages.lengths[passages]
+        rows = np.arange(lengths.max() + width)[:, None]
+        wanted = self.characters.take(self.offsets[passages] + rows, mode="clip")
+        inside = (diagonals + rows >= 0) & (diagonals + rows < texts.lengths[owners])
+        region = inside * texts.values.take(texts.offsets[owners] + diagonals + rows, mode="clip")
+        edit = np.min_scalar_type((len(rows) + 1) * width).type(width)
+        cells = np.tile(rows[:width].astype(edit.dtype), len(owners))
+        last = cells.copy()
         for row in range(lengths.max()):
-            wanted = self.passages.values.take(self.passages.offsets[passages] + row, mode="clip")
-            step = cells + width * (region[:, row : row + width] != wanted[:, None])
-            np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-            step = np.minimum.accumulate(step - width * lanes, axis=1) + width * lanes
-            cells = np.where(row < lengths[:, None], step, cells)
-        edits, first_lane = np.divmod(cells.min(axis=1), width)
-        ends = np.minimum(diagonals + cells.argmin(axis=1) + lengths, texts.lengths[owners])
+            above, cells = cells, cells + edit * (region[row : row + width] != wanted[row])
+            np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
+            for lane in range(1, width):
+                np.minimum(cells[lane], cells[lane - 1] + edit, out=cells[lane])
+            if (ended := lengths == row + 1).any():
+                last[:, ended] = cells[:, ended]
+        edits, first_lane = np.divmod(last.min(axis=0).astype(np.int64), width)
+        ends = np.minimum(diagonals + last.argmin(axis=0) + lengths, texts.lengths[owners])
         return np.stack([edits, np.maximum(diagonals + first_lane, 0), ends])
 
     def search(self, texts: Ragged) -> np.ndarray:

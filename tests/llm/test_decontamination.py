@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from tallyfit import session
 from tallyfit.llm import qgram_index
 from tallyfit.llm.decontamination import Tolerance, find_benchmark_passages
+from tallyfit.llm.support.arrays import Ragged
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -135,3 +137,30 @@ def test_a_benchmark_of_many_parts_takes_one_scan_and_no_copy_of_the_documents(s
 def test_a_budget_that_any_text_meets_is_refused():
     with pytest.raises(ValueError, match="edit_rate"):
         Tolerance(edit_rate=1)
+
+
+@pytest.mark.parametrize(("n_grams", "q"), [(1, 4), (3, 2), (4, 3), (10, 1)])
+def test_seeds_are_the_cheapest_of_all_disjoint_choices(n_grams, q):
+    costs = np.random.default_rng(q).integers(1, 9, (40, 10))
+    choices = [c for c in combinations(range(10), n_grams) if (np.diff(c) >= q).all()]
+    places = qgram_index.cheapest_disjoint(costs, n_grams, q)
+    assert set(map(tuple, places)) <= set(choices)
+    totals = np.take_along_axis(costs, places, 1).sum(axis=1)
+    assert (totals == costs[:, choices].sum(axis=2).min(axis=1)).all()
+
+
+def test_a_leak_is_found_when_every_allowed_edit_spoils_another_seed(spark):
+    rng = random.Random(6)
+    item = "".join(rng.choices("abcdefghijklmnop", k=96))
+    passage = Ragged(np.array(list(map(ord, item)), np.uint32), np.array([0, 96]))
+    index = qgram_index.PassageIndex.of(passage, np.array([0]), np.array([9]), 8)
+    texts = []
+    for spoilt in combinations(sorted(index.seed_places, reverse=True), 9):
+        for edit in ("x", "", "x{}"):
+            characters = list(item)
+            for place in spoilt:
+                characters[place + 4] = edit.format(characters[place + 4])
+            texts.append(rng.choice(["", "zz ", "z" * 17]) + "".join(characters))
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, [item]))
+    assert len(texts) > 100
+    assert_rows(found.select("contaminated"), [(True,)] * len(texts))
