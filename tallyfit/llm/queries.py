@@ -175,6 +175,31 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_WINDOWS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS list
+    FROM documents
+), words AS (
+    SELECT doc_id, len(list) AS n, unnest(list) AS word, unnest(range(len(list))) AS place
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS content
+    FROM words
+), judged AS (
+    SELECT doc_id, place, word, place + 20 <= n
+           AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality under a line classifier that learns from two thirds of the labels."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
