@@ -84,11 +84,17 @@ class Folder:
         self._files.delete(self._new_path(self._root), True)
 
 
-def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """Store the result of ``build``, then remove the work folders that it made on the way."""
-    path = work_folder(spark, purpose)
+def store_alone(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Store the result of ``build`` at a new path, then remove the work folders that it made."""
+    if Folder(spark, path).exists():
+        raise StorageError(f"{path} already exists")
     with noting_work_folders() as intermediate:
         result = store(build(), path)
     for folder in intermediate:
         Folder(spark, folder)._remove()
     return result
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like ``store_alone``, into a table in the shared folder."""
+    return store_alone(spark, build, work_folder(spark, purpose))
