@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from tallyfit import operators as ops
 from tallyfit import sources
@@ -21,10 +21,21 @@ from tallyfit.study.schemas import ITEMS, RECORD_TYPES
 _REASON = f"""CASE
     WHEN cntry IS NULL OR cntry = '' THEN 'no country'
     WHEN idno NOT BETWEEN -{LARGEST_INTEGER} AND {LARGEST_INTEGER} THEN 'number too large' END"""
+_RECORDS_PER_ROW = 2_000
 
 
-def _codebook(decoded: DataFrame, coded: list[str]) -> DataFrame:
-    """Each country's counts and weights per variable and code, with the labels of its files."""
+def _saved_labels(saved: DataFrame) -> DataFrame:
+    """Per country and set of ``labels`` in its files, the number of records that they hold."""
+    decoded = sources.decode_files(saved, ["labels"], "cntry string", _RECORDS_PER_ROW)
+    alike = decoded.groupBy(F.expr("get(records, 0).cntry AS cntry"), "labels")
+    return stored(alike.agg(F.expr("sum(size(records)) AS n_records")), "saved-labels")
+
+
+def _saved_counts(saved: DataFrame, schema: StructType) -> DataFrame:
+    """Each country's counts and weights per variable and code, summed as its files are decoded."""
+    coded = [field.name for field in schema if field.dataType == IntegerType()]
+    record = StructType([schema[name] for name in ("cntry", "pspwght", *coded)])
+    decoded = sources.decode_files(saved, records=record, records_per_row=_RECORDS_PER_ROW)
     counts = (
         decoded.selectExpr("inline(records)")
         .withColumn("w", F.expr(usable_weight("pspwght")))
@@ -32,7 +43,12 @@ def _codebook(decoded: DataFrame, coded: list[str]) -> DataFrame:
         .groupBy("cntry", "var_name", "value_code")
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(w), 0D) AS weight_sum"))
     )
-    labels = decoded.selectExpr("get(records, 0).cntry AS cntry", "inline(labels)").distinct()
+    return stored(counts, "saved-counts")
+
+
+def _codebook(counts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each country's counts with the labels of its files."""
+    labels = labelled.selectExpr("cntry", "inline(labels)").distinct()
     names = labels.filter(F.col("code") == VARIABLE_LABEL).drop("code")
     # In a table of labels, the highest integers stand for the missing codes.
     place = F.nullifzero(F.array_position(F.lit(list(MISSING_CODES)), F.col("code")))
@@ -52,14 +68,13 @@ def _publish_round(rows: DataFrame, folder: str, records_per_file: int) -> dict[
     listing = sources.write_dta(fit, folder, ["cntry"], records_per_file)
     apart = rows.withColumn("reason", F.expr(_REASON)).dropna(subset="reason")
 
-    coded = [field.name for field in fit.schema if field.dataType == IntegerType()]
-    schema = fit.select("cntry", "pspwght", *coded).schema
     saved = sources.list_files(rows.sparkSession, folder)
-    decoded = stored(sources.decode_files(saved, ["n_records", "labels"], schema), "decoded-files")
-    n_saved, n_due = decoded.agg(F.sum("n_records")).first()[0] or 0, fit.count()
+    labelled = _saved_labels(saved)
+    n_saved, n_due = labelled.agg(F.sum("n_records")).first()[0] or 0, fit.count()
     if n_saved != n_due:
         raise StorageError(f"the files in {folder} hold {n_saved:,} of {n_due:,} records")
-    return {"codebook": _codebook(decoded, coded), "set_apart": apart, "files": listing}
+    codebook = _codebook(_saved_counts(saved, fit.schema), labelled)
+    return {"codebook": codebook, "set_apart": apart, "files": listing}
 
 
 def publish_country_files(

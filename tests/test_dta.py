@@ -109,6 +109,15 @@ def test_values_that_do_not_fit_the_column_become_null(spark, monkeypatch):
     assert_rows(sources.explode_records(decoded, ["id"]), expected)
 
 
+def test_a_large_file_is_shared_out_over_rows_and_no_file_is_lost(spark):
+    contents = [dta_bytes(pd.DataFrame({"x": np.arange(n, dtype="i")})) for n in (5, 0, 4)]
+    files = frame(spark, "id int, file_bytes binary", enumerate([*contents, None])).coalesce(1)
+    decoded = sources.decode_files(files, ["n_records"], "x int", records_per_row=2)
+    runs = [(0, 5, [0, 1]), (0, 5, [2, 3]), (0, 5, [4]), (1, 0, []), (2, 4, [0, 1]), (2, 4, [2, 3])]
+    expected = [*((*run, None) for run in runs), (3, None, [], "no content")]
+    assert_rows(decoded.select("id", "n_records", "records.x", "problem"), expected)
+
+
 def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.dta").write_bytes(dta_bytes(TABLE[["code"]], **LABELS))

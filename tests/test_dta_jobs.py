@@ -108,7 +108,7 @@ def test_values_and_labels_survive_writing(spark, tmp_path):
     assert names["small"] == "字" * 80 and texts == {"small": {e.code: e.text for e in labels}}
 
 
-def publish(spark, rounds, folder):
+def publish(spark, rounds, folder, per_file=50):
     respondents = {
         number: frame(spark, "idno bigint, cntry string, gndr int, pspwght double", rows)
         for number, rows in rounds.items()
@@ -117,7 +117,7 @@ def publish(spark, rounds, folder):
     names = frame(spark, f"{key}, var_label string", [("gndr", 9, "Sex")])
     entry = "value_code int, value_label string, sort_order int, is_missing boolean"
     texts = frame(spark, f"{key}, {entry}", [("gndr", 9, 1, "man", 0, False)])
-    return publication.publish_country_files(respondents, names, texts, str(folder), 50)
+    return publication.publish_country_files(respondents, names, texts, str(folder), per_file)
 
 
 def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_path, monkeypatch):
@@ -143,6 +143,23 @@ def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_pat
     assert_rows(apart, [(3, "no country", 2), (3, "number too large", 1)])
 
 
+def test_a_large_published_file_is_never_read_back_as_one_row(spark, tmp_path, monkeypatch):
+    decode_files, lengths = sources.decode_files, []
+
+    def measured(*args, **options):
+        decoded = decode_files(*args, **options)
+        lengths.extend(column(decoded.selectExpr("size(records) AS n"), "n"))
+        return decoded
+
+    monkeypatch.setattr(sources, "decode_files", measured)
+    rows = [(number, "AT", 1 + number % 2, 0.5) for number in range(20_001)]
+    codebook = publish(spark, {9: rows}, tmp_path, per_file=len(rows))
+    counts = [(1, "Sex", "man", 10_001, 5_000.5), (2, "Sex", None, 10_000, 5_000.0)]
+    assert_rows(codebook, [(9, "AT", "gndr", *count) for count in counts], tolerance=0)
+    assert column(spark.read.parquet(f"{tmp_path}/files"), "n_records") == [len(rows)]
+    assert max(lengths) <= 2_000
+
+
 def test_both_commands_run_on_tables_without_rows(spark, data_folder, tmp_path):
     def table(name):
         return sources.table_path(data_folder("empty"), name)
