@@ -20,6 +20,7 @@ from tallyfit.plans import deliveries, studies
 from tallyfit.session import concurrently
 from tallyfit.sources import dta
 from tallyfit.sources.dta_file import DtaFile, UnreadableFile
+from tallyfit.study import missing_answers
 from tallyfit.study.schemas import RECORD_TYPES, record_schema
 from tallyfit.variables import ValueLabel, Variable
 from tests import brute_force, made_up
@@ -118,6 +119,28 @@ def test_a_large_file_is_shared_out_over_rows_and_no_file_is_lost(spark):
     assert_rows(decoded.select("id", "n_records", "records.x", "problem"), expected)
 
 
+def test_a_worker_gets_few_files_at_a_time_however_many_its_task_has(spark, tmp_path, monkeypatch):
+    def small_only(batch):
+        if batch.nbytes > 3 * 2**20:
+            raise MemoryError(f"got {batch.nbytes:,} bytes at once")
+        return [batch]
+
+    monkeypatch.setattr(dta, "_slices", small_only)
+    monkeypatch.setattr(dta, "_spread", lambda files: files.coalesce(1))
+    content = dta_bytes(pd.DataFrame({"cntry": "AT", "gndr": [1, NAN] * 100, "note": "x" * 1_000}))
+    rows = [(n, "a.dta", 3, n, 1, None, content) for n in range(40)]
+    files, settings = frame(spark, sources.DELIVERY_SCHEMA, rows), spark.conf.getAll
+    report = missing_answers.report_missing_answers(files, str(tmp_path))
+    states = report.filter("var_name = 'gndr'").select("state", "n")
+    assert_rows(states, [("usable", 4_000), (".", 4_000)])
+    assert spark.conf.getAll == settings
+
+
+def test_files_read_as_a_table_stay_in_the_callers_session(spark, tmp_path):
+    (tmp_path / "a.dta").write_bytes(dta_bytes(TABLE))
+    assert sources.read_dta(spark, str(tmp_path)).sparkSession is spark
+
+
 def test_a_folder_of_files_is_one_labelled_table(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.dta").write_bytes(dta_bytes(TABLE[["code"]], **LABELS))
