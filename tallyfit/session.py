build_respondent_archive: count the account while merging and writing

Symptom: The archive read all interviews three times and its saved tables once more, partly just to get the four numbers of its account.
Evidence: On 3.1 million interviews and 8,000 files it read 17,368,130 rows with 20 Parquet scans and 11 exchanges; 7.1 million of those rows fed only counts.
Fix: Observe the pooled records on their way into the merge, and the kept, superseded and set-apart ones as they are saved. They must still add up; the input is counted anew only if they do not, as after a repeated task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1056 -> 1044 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 14.27 -> 8.21 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4014 -> 3529 s, shuffle 10.05 -> 10.05 GB, spill 0.68 -> 0.26 GB, read 86.02 -> 49.62 GB, longest task 83 -> 69 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1082 -> 933 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 14.27 -> 8.21 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,14 +7,16 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.errors import SizeLimitError, StorageError
 
@@ -151,6 +153,25 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+class RowCounter:
+    """Counts a table during the first job that reads ``rows``, instead of in a scan of its own."""
+
+    def __init__(self, df: DataFrame) -> None:
+        self._df, self._seen = df, Observation()
+        self.rows = df.observe(self._seen, F.expr("count(*) AS n"))
+
+    def count(self, expected: int) -> int:
+        """The number of rows, once that job has run in the table's own session.
+
+        Ahead of a shuffle, Spark counts the rows of a repeated task twice, and it drops the count
+        if the shuffle stays empty. So anything but the ``expected`` number is settled by a scan.
+        """
+        with suppress(Py4JJavaError):
+            if self._seen.get == {"n": expected}:
+                return expected
+        return self._df.count()
+
+
 def fetch(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that has to be small. A larger one is an error, never cut short."""
     table = df.limit(max_rows + 1).toArrow()

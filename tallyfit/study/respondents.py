@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.errors import StorageError
 from tallyfit.functions import finite
-from tallyfit.session import cached, concurrently, small_frame
+from tallyfit.session import RowCounter, cached, concurrently, small_frame
 from tallyfit.streaming import MergeRule
 from tallyfit.study.coding import CODINGS, ESSENTIAL, FACTORS, OUTCOME, ROUND, WEIGHT, Coding
 from tallyfit.study.fieldwork import RESPONDENT_KEY
 from tallyfit.variables import require_columns
 
+_MERGED_FATES = ("coalesce(sum(n_records - 1), 0) AS n_superseded", "count(*) AS n_kept")
+
 
 def _answers(coding: Coding) -> list[str]:
     """The stored columns that are archived, in the order in which they break ties."""
@@ -44,14 +46,12 @@ def _one_per_person(pooled: DataFrame, coding: Coding) -> DataFrame:
     )
 
 
-def _account(pooled: DataFrame, apart: DataFrame, people: DataFrame) -> DataFrame:
-    """What became of a survey round's records, counted in the input and in the saved tables."""
-    kept, superseded = people.selectExpr("count(*)", "coalesce(sum(n_records - 1), 0)").first()
-    fates = {"n_set_apart": apart.count(), "n_superseded": superseded, "n_kept": kept}
-    counts = {"n_pooled": pooled.count(), **fates}
+def _account(pooled: RowCounter, fates: Mapping[str, int]) -> DataFrame:
+    """What became of a survey round's records, counted as they were read and as they were saved."""
+    counts = {"n_pooled": pooled.count(expected=sum(fates.values())), **fates}
     if counts["n_pooled"] != sum(fates.values()):
         raise StorageError(f"the records do not add up; did the input change meanwhile? {counts}")
-    return small_frame(pooled.sparkSession, [counts], dict.fromkeys(counts, pa.int64()))
+    return small_frame(pooled.rows.sparkSession, [counts], dict.fromkeys(counts, pa.int64()))
 
 
 def build_archive(interviews: Mapping[int, DataFrame], files: DataFrame, output: str) -> DataFrame:
@@ -69,15 +69,19 @@ def build_archive(interviews: Mapping[int, DataFrame], files: DataFrame, output:
         sources.list_unreadable(decoded, list(interviews), f"{output}/unreadable_files")
         current = sources.newest_editions(decoded)
         pooled = {n: _pooled(table, current, CODINGS[n]) for n, table in interviews.items()}
-        kept = {number: _one_per_person(rows, CODINGS[number]) for number, rows in pooled.items()}
+        counted = {number: RowCounter(rows) for number, rows in pooled.items()}
+        merged, kept = {number: Observation() for number in pooled}, {}
+        for number, counter in counted.items():
+            latest = _one_per_person(counter.rows, CODINGS[number])
+            kept[number] = latest.observe(merged[number], *map(F.expr, _MERGED_FATES))
         people = sources.write_partitions(kept, f"{output}/respondents", ROUND)
 
         def account(number: int) -> DataFrame:
-            rows = pooled[number]
+            rows, set_apart = pooled[number], Observation()
             path = sources.partition_path(f"{output}/without_key", survey_round=number)
-            sources.write_results(rows.filter(~ops.is_complete(rows, RESPONDENT_KEY)), path)
-            apart = sources.read_results(files.sparkSession, path, rows.schema)
-            return _account(rows, apart, people.filter(F.col(ROUND) == number))
+            apart = rows.filter(~ops.is_complete(rows, RESPONDENT_KEY))
+            sources.write_results(apart.observe(set_apart, F.expr("count(*) AS n_set_apart")), path)
+            return _account(counted[number], set_apart.get | merged[number].get)
 
         accounts = dict(zip(pooled, concurrently(files.sparkSession, account, pooled)))
         sources.write_partitions(accounts, f"{output}/account", ROUND)

@@ -35,6 +35,15 @@ def test_no_partition_value_leads_out_of_the_folder():
     assert sources.partition_path("/out/", country="../..", n=3) == "/out/country=..%2F../n=3"
 
 
+def test_rows_are_counted_again_only_if_the_job_saw_an_unexpected_number(spark, monkeypatch):
+    table = frame(spark, "k int", [1, 1, None])
+    monkeypatch.setattr(table, "count", Mock(wraps=table.count))
+    counter = session.RowCounter(table)
+    counter.rows.distinct().collect()
+    assert counter.count(expected=3) == 3 and not table.count.called
+    assert counter.count(expected=2) == 3 and table.count.called
+
+
 def cluster_session(settings):
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return Mock(sparkContext=context, conf=settings)
