publish_country_files: count the rows due while sizing the files

Symptom: Each interview table was scanned four times, once only to learn how many records the saved files must hold.
Evidence: On 3.1 million interviews the job read 12,454,306 rows; 3,100,000 of them went to that count.
Fix: Take the count during the scan that sizes the countries' files. A mismatch is confirmed by a fresh count and still stops the job before any table is replaced.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 932 -> 863 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.85 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3305 -> 3497 s, shuffle 15.60 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 26.58 -> 17.83 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 735 -> 982 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.84 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,7 +12,7 @@ from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.errors import StorageError
 from tallyfit.functions.sql_text import usable_weight
-from tallyfit.session import concurrently, stored
+from tallyfit.session import RowCounter, concurrently, stored
 from tallyfit.sources.dta_file import MISSING_CODES, VARIABLE_LABEL
 from tallyfit.sources.dta_writer import LARGEST_INTEGER, RECORDS_PER_FILE
 from tallyfit.study.coding import ROUND
@@ -65,12 +65,14 @@ def _publish_round(rows: DataFrame, folder: str, records_per_file: int) -> dict[
     """Write one survey round's files, and make its tables from what they turn out to hold."""
     published = [name for name in rows.columns if name in (*RECORD_TYPES, *ITEMS)]
     fit = rows.filter(f"{_REASON} IS NULL").select(*published)
-    listing = sources.write_dta(fit, folder, ["cntry"], records_per_file)
+    due = RowCounter(fit)
+    listing = sources.write_dta(due.rows, folder, ["cntry"], records_per_file)
     apart = rows.withColumn("reason", F.expr(_REASON)).dropna(subset="reason")
 
     saved = sources.list_files(rows.sparkSession, folder)
     labelled = _saved_labels(saved)
-    n_saved, n_due = labelled.agg(F.sum("n_records")).first()[0] or 0, fit.count()
+    n_saved = labelled.agg(F.sum("n_records")).first()[0] or 0
+    n_due = due.count(expected=n_saved)
     if n_saved != n_due:
         raise StorageError(f"the files in {folder} hold {n_saved:,} of {n_due:,} records")
     codebook = _codebook(_saved_counts(saved, fit.schema), labelled)

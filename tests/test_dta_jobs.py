@@ -143,6 +143,14 @@ def test_files_never_mix_countries_and_a_rerun_replaces_its_round(spark, tmp_pat
     assert_rows(apart, [(3, "no country", 2), (3, "number too large", 1)])
 
 
+def test_copies_are_all_published_and_a_round_may_be_set_apart_in_full(spark, tmp_path):
+    unfit = [(1, None, 1, 1.0), (1, None, 1, 1.0), (-(2**53) - 1, "AT", 1, 1.0)]
+    codebook = publish(spark, {3: unfit, 9: [(None, "AT", 1, 1.0)] * 3}, tmp_path)
+    assert_rows(codebook, [(9, "AT", "gndr", 1, "Sex", "man", 3, 3.0)])
+    apart = spark.read.parquet(f"{tmp_path}/set_apart").drop("reason")
+    assert_rows(apart, [(*row, 3) for row in unfit])
+
+
 def test_a_large_published_file_is_never_read_back_as_one_row(spark, tmp_path, monkeypatch):
     decode_files, lengths = sources.decode_files, []
 
