publish_country_files: decode the saved files once for the codebook

Symptom: Every saved .dta file was read and parsed twice, first for its labels and then for its counts.
Evidence: For 3.1 million interviews, four stages read 248 MB from 124 MB of files; the plans had 6 binary-file scans and 20 exchanges.
Fix: One aggregation over one decoding now tallies the codes, the records and the labels. Records still arrive in short runs and are never stored.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 932 -> 863 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.85 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3305 -> 3497 s, shuffle 15.60 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 26.58 -> 17.83 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 735 -> 982 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.84 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -11,7 +11,8 @@ from pyspark.sql.types import IntegerType, StructType
 from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.errors import StorageError
-from tallyfit.functions.sql_text import usable_weight
+from tallyfit.functions.sql_text import literal, usable_weight
+from tallyfit.operators.reshape import PLACE, by_place, lengthen
 from tallyfit.session import RowCounter, concurrently, stored
 from tallyfit.sources.dta_file import MISSING_CODES, VARIABLE_LABEL
 from tallyfit.sources.dta_writer import LARGEST_INTEGER, RECORDS_PER_FILE
@@ -24,26 +25,35 @@ _REASON = f"""CASE
 _RECORDS_PER_ROW = 2_000
 
 
-def _saved_labels(saved: DataFrame) -> DataFrame:
-    """Per country and set of ``labels`` in its files, the number of records that they hold."""
-    decoded = sources.decode_files(saved, ["labels"], "cntry string", _RECORDS_PER_ROW)
-    alike = decoded.groupBy(F.expr("get(records, 0).cntry AS cntry"), "labels")
-    return stored(alike.agg(F.expr("sum(size(records)) AS n_records")), "saved-labels")
+def _read_back(saved: DataFrame, schema: StructType) -> DataFrame:
+    """Decode the files once, and tally their records per country, variable and code.
 
-
-def _saved_counts(saved: DataFrame, schema: StructType) -> DataFrame:
-    """Each country's counts and weights per variable and code, summed as its files are decoded."""
+    Every record is also tallied without a ``var_name``. Only those rows have ``labels``, from the
+    first record of each run, so that the labels are not compared again for every answer.
+    """
     coded = [field.name for field in schema if field.dataType == IntegerType()]
     record = StructType([schema[name] for name in ("cntry", "pspwght", *coded)])
-    decoded = sources.decode_files(saved, records=record, records_per_row=_RECORDS_PER_ROW)
-    counts = (
-        decoded.selectExpr("inline(records)")
-        .withColumn("w", F.expr(usable_weight("pspwght")))
-        .unpivot(["cntry", "w"], coded, "var_name", "value_code")
-        .groupBy("cntry", "var_name", "value_code")
+    decoded = sources.decode_files(saved, ["labels"], record, _RECORDS_PER_ROW)
+    records = sources.explode_records(decoded, ["labels"])
+    keep = ["cntry", f"{usable_weight('pspwght')} AS w", "IF(row_no = 1, labels, NULL) AS labels"]
+    tally = (
+        lengthen(records, ["0", *coded], "value_code", keep)
+        .groupBy("cntry", PLACE, "value_code", F.expr(f"IF({PLACE} = 0, labels, NULL) AS labels"))
         .agg(F.expr("count(*) AS n"), F.expr("coalesce(sum(w), 0D) AS weight_sum"))
+        .withColumn("var_name", F.expr(by_place(["string(NULL)", *map(literal, coded)])))
     )
-    return stored(counts, "saved-counts")
+    return stored(tally.drop(PLACE), "saved-tally")
+
+
+def _saved_labels(tally: DataFrame) -> DataFrame:
+    """Per country, the sets of ``labels`` in its files. ``n_records`` adds up to their records."""
+    return tally.filter("var_name IS NULL").selectExpr("cntry", "labels", "n AS n_records")
+
+
+def _saved_counts(tally: DataFrame) -> DataFrame:
+    """Each country's counts and weights per variable and code."""
+    counts = tally.filter("var_name IS NOT NULL")
+    return counts.select("cntry", "var_name", "value_code", "n", "weight_sum")
 
 
 def _codebook(counts: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -69,13 +79,13 @@ def _publish_round(rows: DataFrame, folder: str, records_per_file: int) -> dict[
     listing = sources.write_dta(due.rows, folder, ["cntry"], records_per_file)
     apart = rows.withColumn("reason", F.expr(_REASON)).dropna(subset="reason")
 
-    saved = sources.list_files(rows.sparkSession, folder)
-    labelled = _saved_labels(saved)
+    tally = _read_back(sources.list_files(rows.sparkSession, folder), fit.schema)
+    labelled = _saved_labels(tally)
     n_saved = labelled.agg(F.sum("n_records")).first()[0] or 0
     n_due = due.count(expected=n_saved)
     if n_saved != n_due:
         raise StorageError(f"the files in {folder} hold {n_saved:,} of {n_due:,} records")
-    codebook = _codebook(_saved_counts(saved, fit.schema), labelled)
+    codebook = _codebook(_saved_counts(tally), labelled)
     return {"codebook": codebook, "set_apart": apart, "files": listing}
 
 

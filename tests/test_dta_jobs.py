@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -151,6 +152,18 @@ def test_copies_are_all_published_and_a_round_may_be_set_apart_in_full(spark, tm
     assert_rows(apart, [(*row, 3) for row in unfit])
 
 
+def test_one_decoding_gives_the_counts_and_the_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "decode_files", Mock(wraps=sources.decode_files))
+    rows = [(1, "AT", 0, 2.0), (1, "AT", 1, NAN), (2, "AT", 1, 0.5), (None, "XA", None, None)]
+    expected = [
+        (9, "AT", "gndr", 0, "Sex", None, 1, 2.0),
+        (9, "AT", "gndr", 1, "Sex", "man", 2, 0.5),
+        (9, "XA", "gndr", None, "Sex", None, 1, 0.0),
+    ]
+    assert_rows(publish(spark, {9: rows}, tmp_path), expected, tolerance=0)
+    assert sources.decode_files.call_count == 1
+
+
 def test_a_large_published_file_is_never_read_back_as_one_row(spark, tmp_path, monkeypatch):
     decode_files, lengths = sources.decode_files, []
 
