study_missing_answers: read the table of deliveries only once

Symptom: The deliveries were scanned a second time to find their survey rounds, and all decoded records were read again to list a few unreadable files.
Evidence: For 8,000 files the job read 18,611 rows with 7 Parquet scans, and 1,115 MB from a cache of 279 MB.
Fix: The decoding pass now leaves a catalogue of the files without their records. The rounds and the unreadable files both come from it.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 489 -> 592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 25 -> 41 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1919 -> 2633 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 44.87 -> 11.26 GB, longest task 66 -> 107 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 487 -> 591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -11,7 +11,7 @@ from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.functions import percent
 from tallyfit.functions.sql_text import literal
-from tallyfit.session import cached
+from tallyfit.session import cached, checkpointed
 from tallyfit.sources.dta import CODE_SUFFIX
 from tallyfit.study.coding import CODINGS, ESSENTIAL, FACTORS, OUTCOME, ROUND, Coding
 
@@ -68,8 +68,9 @@ def report_missing_answers(files: DataFrame, output: str) -> DataFrame:
     that has deliveries, even if none of them can be read.
     """
     with cached(decode_with_reasons(files, CODINGS.values())) as decoded:
-        rounds = [number for number in sources.delivered_rounds(files) if number in CODINGS]
-        sources.list_unreadable(decoded, rounds, f"{output}/unreadable_files")
+        catalogue = checkpointed(decoded.drop("records", "reasons"))
+        rounds = [number for number in sources.delivered_rounds(catalogue) if number in CODINGS]
+        sources.list_unreadable(catalogue, rounds, f"{output}/unreadable_files")
         current = sources.newest_editions(decoded)
         reports = {n: answer_states(current.filter(f"{ROUND} = {n}"), CODINGS[n]) for n in CODINGS}
         if not rounds:
