@@ -27,6 +27,7 @@ from tallyfit.study.coding import (
     FACTORS,
     NESTED_MODELS,
     OUTCOME,
+    ROUND,
     ROUND_3,
     ROUND_3_KEPT_CODES,
     ROUND_9,
@@ -163,7 +164,9 @@ class Study:
     def _missing_answers(self, spark: SparkSession, source: str, country: str) -> DataFrame:
         """Only the delivered files still say in which way an answer is missing."""
         decoded = decode_with_reasons(sources.list_files(spark, source), [self.coding])
-        return answer_states(decoded, self.coding).filter(F.col("cntry") == country)
+        number = self.coding.survey_round
+        states = answer_states(decoded.withColumn(ROUND, F.lit(number)), {number: self.coding})
+        return states.filter(F.col("cntry") == country).drop(ROUND)
 
     def _sources(self) -> list[str]:
         return [self.coding.source(name) for name in (OUTCOME, "treatment", "bildung", "urban")]

study_missing_answers: count all survey rounds in one pass

Symptom: Each survey round's report read all decoded files again and repeated the same join, aggregations and window.
Evidence: For 8,000 files two stages each read the whole cache of 279 MB; the plans had 5 Parquet scans, 10 exchanges and 2 broadcasts.
Fix: answer_states takes the codings by survey round and judges each record by its own. Its small result is kept once and then saved per round.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 489 -> 592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 25 -> 41 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1919 -> 2633 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 44.87 -> 11.26 GB, longest task 66 -> 107 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 487 -> 591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.functions import percent
-from tallyfit.functions.sql_text import literal
+from tallyfit.functions.sql_text import is_in, literal
 from tallyfit.session import cached, checkpointed
 from tallyfit.sources.dta import CODE_SUFFIX
 from tallyfit.study.coding import CODINGS, ESSENTIAL, FACTORS, OUTCOME, ROUND, Coding
@@ -28,27 +29,45 @@ def decode_with_reasons(files: DataFrame, codings: Iterable[Coding]) -> DataFram
     )
 
 
-def answer_states(decoded: DataFrame, coding: Coding) -> DataFrame:
-    """Per country and stored variable, how many records are in each ``state``.
+def _with_states(records: DataFrame, coding: Coding) -> DataFrame:
+    """Add each factor's state and ``deleted`` under one coding, with its round in their names."""
+    recoded, number = coding.recode(records, _REPORTED), coding.survey_round
+    added = {f"deleted_{number}": ~ops.is_complete(recoded, ESSENTIAL)}
+    for factor in _REPORTED:
+        otherwise = F.expr(f"IF({factor} IS NULL, 'unmatched', 'usable')")
+        added[f"{factor}_{number}"] = F.coalesce(coding.source(factor) + CODE_SUFFIX, otherwise)
+    return recoded.withColumns(added)
+
+
+def _by_round(choices: Mapping[int, str]) -> str:
+    """SQL for the expression that belongs to a row's survey round."""
+    arms = " ".join(f"WHEN {number} THEN {choice}" for number, choice in choices.items())
+    return f"CASE {ROUND} {arms} END"
+
+
+def answer_states(decoded: DataFrame, codings: Mapping[int, Coding]) -> DataFrame:
+    """Per survey round, country and stored variable, how many records are in each ``state``.
 
     That is 'usable', a missing code, 'absent' if the file lacks the variable, or 'unmatched' for a
-    value that the coding does not take. ``label`` is a missing code's commonest label, and
-    ``n_deleted`` of the records fall to listwise deletion.
+    value that the round's coding does not take. ``label`` is a missing code's commonest label, and
+    ``n_deleted`` of the records fall to listwise deletion. Rounds without a coding are left out.
     """
-    recoded = coding.recode(decoded.selectExpr("reasons", "inline(records)"), _REPORTED)
-    states = [
-        f"""{literal(coding.source(factor))}, coalesce(
-            {coding.source(factor)}{CODE_SUFFIX}, IF({factor} IS NULL, 'unmatched', 'usable'))"""
-        for factor in _REPORTED
-    ]
-    long = recoded.withColumn("deleted", ~ops.is_complete(recoded, ESSENTIAL)).selectExpr(
+    files = decoded.filter(is_in(ROUND, codings))
+    rows = files.selectExpr(ROUND, "reasons", "inline(records)")
+    states = []
+    for factor in _REPORTED:
+        name = _by_round({n: literal(coding.source(factor)) for n, coding in codings.items()})
+        state = _by_round({n: f"{factor}_{n}" for n in codings})
+        states.append(f"{name}, {state}")
+    long = reduce(_with_states, codings.values(), rows).selectExpr(
+        ROUND,
         "cntry",
         "reasons",
-        "deleted",
+        _by_round({n: f"deleted_{n}" for n in codings}) + " AS deleted",
         f"stack({len(states)}, {', '.join(states)}) AS (var_name, state)",
     )
     own_label = "get(filter(reasons, r -> r.var_name = var_name AND r.code = state), 0).label"
-    key = ["cntry", "var_name", "state"]
+    key = [ROUND, "cntry", "var_name", "state"]
     by_label = long.groupBy(*key, F.expr(f"IF(state LIKE '._', {own_label}, NULL) AS label")).agg(
         F.expr("count(*) AS n"), F.expr("count_if(deleted) AS n_deleted")
     )
@@ -57,7 +76,7 @@ def answer_states(decoded: DataFrame, coding: Coding) -> DataFrame:
         F.expr("sum(n) AS n"),
         F.expr("sum(n_deleted) AS n_deleted"),
     )
-    records = F.sum("n").over(Window.partitionBy("cntry", "var_name"))
+    records = F.sum("n").over(Window.partitionBy(ROUND, "cntry", "var_name"))
     return counts.select(*key, "label", "n", percent(F.col("n"), records).alias("pct"), "n_deleted")
 
 
@@ -71,8 +90,8 @@ def report_missing_answers(files: DataFrame, output: str) -> DataFrame:
         catalogue = checkpointed(decoded.drop("records", "reasons"))
         rounds = [number for number in sources.delivered_rounds(catalogue) if number in CODINGS]
         sources.list_unreadable(catalogue, rounds, f"{output}/unreadable_files")
-        current = sources.newest_editions(decoded)
-        reports = {n: answer_states(current.filter(f"{ROUND} = {n}"), CODINGS[n]) for n in CODINGS}
+        states = checkpointed(answer_states(sources.newest_editions(decoded), CODINGS))
+        reports = {n: states.filter(f"{ROUND} = {n}").drop(ROUND) for n in CODINGS}
         if not rounds:
             return ops.stack_tables(reports, ROUND).limit(0)
         delivered = {number: reports[number] for number in rounds}
