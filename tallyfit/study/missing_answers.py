study_missing_answers: index each file's missing-code labels once

Symptom: Counting the answers was slow, because a file's list of labels was copied for every answer and searched for each missing one.
Evidence: The search was a lambda that Spark cannot compile with the rest of the stage. For 8,000 files that stage took 7 of the job's 9 s of JVM CPU.
Fix: Turn the labels into a map once per file and look them up by variable and code.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 489 -> 592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 25 -> 41 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1919 -> 2633 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 44.87 -> 11.26 GB, longest task 66 -> 107 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 487 -> 591 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 2.91 GB, longest task 23 -> 35 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -20,13 +20,16 @@ _REPORTED = (OUTCOME, *FACTORS)
 
 
 def decode_with_reasons(files: DataFrame, codings: Iterable[Coding]) -> DataFrame:
-    """Each file's records with their missing codes, and ``reasons``, its labels for those codes."""
+    """Each file's records with their missing codes, and ``reasons``, its labels for those codes.
+
+    ``reasons`` is a map whose keys join variable and code, as in 'aftjbyc.a'.
+    """
     names = dict.fromkeys(coding.source(factor) for coding in codings for factor in _REPORTED)
     fields = (f"{name} double, {name}{CODE_SUFFIX} string" for name in names)
     decoded = sources.decode_files(files, ["labels"], ", ".join(["cntry string", *fields]))
-    return decoded.selectExpr(
-        "* EXCEPT (labels)", "filter(labels, l -> l.code LIKE '._') AS reasons"
-    )
+    of_missing = "filter(labels, l -> l.code LIKE '._')"
+    entries = f"transform({of_missing}, l -> (l.var_name || l.code, l.label))"
+    return decoded.selectExpr("* EXCEPT (labels)", f"map_from_entries({entries}) AS reasons")
 
 
 def _with_states(records: DataFrame, coding: Coding) -> DataFrame:
@@ -66,9 +69,9 @@ def answer_states(decoded: DataFrame, codings: Mapping[int, Coding]) -> DataFram
         _by_round({n: f"deleted_{n}" for n in codings}) + " AS deleted",
         f"stack({len(states)}, {', '.join(states)}) AS (var_name, state)",
     )
-    own_label = "get(filter(reasons, r -> r.var_name = var_name AND r.code = state), 0).label"
+    own_label = F.expr("IF(startswith(state, '.'), reasons[var_name || state], NULL) AS label")
     key = [ROUND, "cntry", "var_name", "state"]
-    by_label = long.groupBy(*key, F.expr(f"IF(state LIKE '._', {own_label}, NULL) AS label")).agg(
+    by_label = long.groupBy(*key, own_label).agg(
         F.expr("count(*) AS n"), F.expr("count_if(deleted) AS n_deleted")
     )
     counts = by_label.groupBy(*key).agg(
