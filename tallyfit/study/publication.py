publish_country_files: take the labels out of the tally once

Symptom: Each round's tally of saved answers was scanned four times, and its labels were shuffled twice to remove duplicates that the tally had already merged.
Evidence: On 310,000 interviews the job ran 47 stages with 24 Parquet scans and 18 exchanges; 8 of those scans and 6 of the exchanges were on the tally.
Fix: Keep the one row of labels per country, add up the saved records in the same pass, and join the labels without deduplicating them again.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 932 -> 863 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.85 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3305 -> 3497 s, shuffle 15.60 -> 15.59 GB, spill 0.00 -> 0.00 GB, read 26.58 -> 17.83 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 735 -> 982 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.84 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -13,7 +13,7 @@ from tallyfit import sources
 from tallyfit.errors import StorageError
 from tallyfit.functions.sql_text import literal, usable_weight
 from tallyfit.operators.reshape import PLACE, by_place, lengthen
-from tallyfit.session import RowCounter, concurrently, stored
+from tallyfit.session import RowCounter, checkpointed, concurrently, stored
 from tallyfit.sources.dta_file import MISSING_CODES, VARIABLE_LABEL
 from tallyfit.sources.dta_writer import LARGEST_INTEGER, RECORDS_PER_FILE
 from tallyfit.study.coding import ROUND
@@ -57,8 +57,11 @@ def _saved_counts(tally: DataFrame) -> DataFrame:
 
 
 def _codebook(counts: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each country's counts with the labels of its files."""
-    labels = labelled.selectExpr("cntry", "inline(labels)").distinct()
+    """Each country's counts with the labels of its files.
+
+    A round's files all carry the same labels, so the tally has left one set of them per country.
+    """
+    labels = labelled.selectExpr("cntry", "inline(labels)")
     names = labels.filter(F.col("code") == VARIABLE_LABEL).drop("code")
     # In a table of labels, the highest integers stand for the missing codes.
     place = F.nullifzero(F.array_position(F.lit(list(MISSING_CODES)), F.col("code")))
@@ -80,8 +83,9 @@ def _publish_round(rows: DataFrame, folder: str, records_per_file: int) -> dict[
     apart = rows.withColumn("reason", F.expr(_REASON)).dropna(subset="reason")
 
     tally = _read_back(sources.list_files(rows.sparkSession, folder), fit.schema)
-    labelled = _saved_labels(tally)
-    n_saved = labelled.agg(F.sum("n_records")).first()[0] or 0
+    saved = Observation()
+    labelled = checkpointed(_saved_labels(tally).observe(saved, F.expr("sum(n_records) AS n")))
+    n_saved = saved.get["n"] or 0
     n_due = due.count(expected=n_saved)
     if n_saved != n_due:
         raise StorageError(f"the files in {folder} hold {n_saved:,} of {n_due:,} records")

@@ -19,7 +19,7 @@ from tallyfit.plans import deliveries
 from tallyfit.study import publication
 from tallyfit.variables import ValueLabel, Variable
 from tests import made_up
-from tests.helpers import INF, NAN, assert_rows, column, frame
+from tests.helpers import INF, NAN, assert_rows, column, frame, plan_of
 from tests.test_dta import readable, with_offset
 
 MORE_DATA = ["empty"]
@@ -164,6 +164,19 @@ def test_one_decoding_gives_the_counts_and_the_labels(spark, tmp_path, monkeypat
     assert sources.decode_files.call_count == 1
 
 
+def test_labels_of_many_files_are_taken_from_the_tally_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "write_results", Mock(wraps=sources.write_results))
+    # The codes need different storage types, so the country's files are not all alike.
+    codes = [1] * 20 + [None, 1_000, 2**31 - 1]
+    codebook = publish(spark, {9: [(None, "AT", code, 1.0) for code in codes]}, tmp_path, 3)
+    counts = [(1, "Sex", "man", 20, 20.0), *((code, "Sex", None, 1, 1.0) for code in codes[20:])]
+    assert_rows(codebook, [(9, "AT", "gndr", *count) for count in counts], tolerance=0)
+    assert spark.read.parquet(f"{tmp_path}/files").count() > 1
+    written = {call.args[1]: call.args[0] for call in sources.write_results.call_args_list}
+    plan = plan_of(written[f"{tmp_path}/codebook/survey_round=9"])
+    assert plan.count("FileScan") == 1 and "Aggregate" not in plan
+
+
 def test_a_large_published_file_is_never_read_back_as_one_row(spark, tmp_path, monkeypatch):
     decode_files, lengths = sources.decode_files, []
 
