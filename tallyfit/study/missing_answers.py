@@ -93,7 +93,7 @@ def report_missing_answers(files: DataFrame, output: str) -> DataFrame:
         catalogue = checkpointed(decoded.drop("records", "reasons"))
         rounds = [number for number in sources.delivered_rounds(catalogue) if number in CODINGS]
         sources.list_unreadable(catalogue, rounds, f"{output}/unreadable_files")
-        states = checkpointed(answer_states(sources.newest_editions(decoded), CODINGS))
+        states = checkpointed(answer_states(sources.newest_editions(decoded, catalogue), CODINGS))
         reports = {n: states.filter(f"{ROUND} = {n}").drop(ROUND) for n in CODINGS}
         if not rounds:
             return ops.stack_tables(reports, ROUND).limit(0)
