build_respondent_archive: list and pick files from a catalogue

Symptom: All decoded records were read from the cache twice more, only to see which rounds have unreadable files and which editions are newest.
Evidence: On 3.1 million interviews and 8,000 files the plans had 7 scans of a 152 MB cache; 3 of them used no record.
Fix: The decoding pass leaves a catalogue of the files without their records, and the listing and the choice of editions read that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1056 -> 1044 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 14.27 -> 8.21 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4014 -> 3529 s, shuffle 10.05 -> 10.05 GB, spill 0.68 -> 0.26 GB, read 86.02 -> 49.62 GB, longest task 83 -> 69 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1082 -> 933 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 14.27 -> 8.21 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,7 +12,7 @@ from tallyfit import operators as ops
 from tallyfit import sources
 from tallyfit.errors import StorageError
 from tallyfit.functions import finite
-from tallyfit.session import RowCounter, cached, concurrently, small_frame
+from tallyfit.session import RowCounter, cached, checkpointed, concurrently, small_frame
 from tallyfit.streaming import MergeRule
 from tallyfit.study.coding import CODINGS, ESSENTIAL, FACTORS, OUTCOME, ROUND, WEIGHT, Coding
 from tallyfit.study.fieldwork import RESPONDENT_KEY
@@ -66,8 +66,9 @@ def build_archive(interviews: Mapping[int, DataFrame], files: DataFrame, output:
     schema = ", ".join(["cntry string", "idno bigint", *(f"{name} double" for name in names)])
     delivered = files.filter(F.col(ROUND).isin(*interviews))
     with cached(sources.decode_files(delivered, records=schema)) as decoded:
-        sources.list_unreadable(decoded, list(interviews), f"{output}/unreadable_files")
-        current = sources.newest_editions(decoded)
+        catalogue = checkpointed(decoded.drop("records"))
+        sources.list_unreadable(catalogue, list(interviews), f"{output}/unreadable_files")
+        current = sources.newest_editions(decoded, catalogue)
         pooled = {n: _pooled(table, current, CODINGS[n]) for n, table in interviews.items()}
         counted = {number: RowCounter(rows) for number, rows in pooled.items()}
         merged, kept = {number: Observation() for number in pooled}, {}
